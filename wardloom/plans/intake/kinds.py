@@ -22,6 +22,12 @@ IN_PREFERRED_ROOM = "Observación Preferencial"
 IN_FALLBACK_ROOM = "Observación Estándar (Fallback)"
 IN_RESERVED_ROOM = "Ingreso Bloqueado Seguro"
 
+# Why a person cannot be registered. For a kind that registers, these come before its own obstacles.
+REGISTRATION_OBSTACLES = {
+    "invalid_patient": "person_faults IS NOT NULL",
+    "duplicate_dni": "stored_patient_id IS NOT NULL OR registered_by < request_id",
+}
+
 
 @dataclass(frozen=True)
 class RequestKind:

@@ -7,7 +7,7 @@ those that could. That is an aggregation, and everything else is a lookup.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from wardloom.operators.joins import lookup
 from wardloom.operators.numbering import highest_id, number_rows
 from wardloom.operators.sizes import with_known_size
 from wardloom.operators.validation import reason, row_rules
-from wardloom.plans.intake.kinds import BY_NATURAL_KEY, FROM_APPOINTMENT, RequestKind
+from wardloom.plans.intake.kinds import BY_NATURAL_KEY, FROM_APPOINTMENT, REGISTRATION_OBSTACLES, RequestKind
 from wardloom.schema import (
     ADMISSIONS,
     APPOINTMENTS,
@@ -116,7 +116,7 @@ def _with_registrations(resolved: DataFrame, kinds: Sequence[RequestKind]) -> Da
     resolved = with_known_size(resolved)
     registrations = (
         resolved.where("wants_to_register AND person_faults IS NULL AND stored_patient_id IS NULL")
-        .where(f"{_by_kind(registering, _first_obstacle)} IS NULL")
+        .where(f"{_by_kind(registering, lambda kind: _first_true(kind.obstacles))} IS NULL")
         .groupBy("dni")
         .agg(F.min("request_id").alias("registered_by"))
     )
@@ -132,11 +132,10 @@ def _decide(resolved: DataFrame, kinds: Sequence[RequestKind]) -> DataFrame:
             f"CAST({kind.room or 'NULL'} AS {_ROOM_TYPE}) AS room, string({kind.diagnosis}) AS diagnosis)"
         )
 
-    obstacle = f"""CASE
-        WHEN person_faults IS NOT NULL THEN 'invalid_patient'
-        WHEN wants_to_register AND (stored_patient_id IS NOT NULL OR registered_by < request_id) THEN 'duplicate_dni'
-        ELSE {_by_kind(kinds, _first_obstacle, "'unknown_kind'")} END"""
-    return resolved.withColumn("obstacle", F.expr(obstacle)).selectExpr(
+    def first_obstacle(kind: RequestKind) -> str:
+        return _first_true({**(REGISTRATION_OBSTACLES if kind.registers else {}), **kind.obstacles})
+
+    return resolved.withColumn("obstacle", F.expr(_by_kind(kinds, first_obstacle, "'unknown_kind'"))).selectExpr(
         *INTAKE_REQUESTS.columns,
         "person_faults",
         "registered_by",
@@ -171,8 +170,8 @@ def _with_ids(decided: DataFrame, tables: Snapshot, kinds: Sequence[RequestKind]
     return lookup(numbered, {"dni": newcomers}, "left").withColumn("patient_id", patient_id)
 
 
-def _first_obstacle(kind: RequestKind) -> str:
-    branches = " ".join(f"WHEN {condition} THEN '{outcome}'" for outcome, condition in kind.obstacles.items())
+def _first_true(obstacles: Mapping[str, str]) -> str:
+    branches = " ".join(f"WHEN {condition} THEN '{outcome}'" for outcome, condition in obstacles.items())
     return f"CASE {branches} END"
 
 

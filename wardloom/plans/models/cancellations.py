@@ -61,19 +61,16 @@ def predict_cancellation(
     neutral = array_to_vector(F.array_repeat(F.lit(0.0), len(_FEATURES)))
     model = LogisticRegression(regParam=1e-3, tol=1e-4).fit(with_prior(examples, neutral, [0.0, 1.0]))
 
-    tables = publish_model(database, MODEL, model, Change(replace=histories))
-    return _score(model, tables, tables, cutoff)
+    trained = publish_model(database, MODEL, model, Change(replace=histories))
+    return score_cancellation(spark, trained, trained=trained, since=cutoff)
 
 
 def score_cancellation(
-    spark: SparkSession, source: Source, *, trained: Folder, since: datetime = DEFAULT_CUTOFF
+    spark: SparkSession, source: Source, *, trained: Source, since: datetime = DEFAULT_CUTOFF
 ) -> DataFrame:
     """Score the appointments from ``since`` on with the model that ``predict_cancellation`` saved in ``trained``."""
-    saved = open_tables(spark, trained)
-    return _score(load_model(saved, MODEL, LogisticRegressionModel), open_tables(spark, source), saved, since)
-
-
-def _score(model: LogisticRegressionModel, tables: Snapshot, saved: Snapshot, since: datetime) -> DataFrame:
+    tables, saved = open_tables(spark, source), open_tables(spark, trained)
+    model = load_model(saved, MODEL, LogisticRegressionModel)
     upcoming = tables["appointments"].where(F.col("date_time") >= timestamp(since)).drop("status")
     rows = _with_features(upcoming.selectExpr("*", "0 AS own_decided", "0 AS own_cancelled"), tables, saved)
     return model.transform(rows).select("appointment_id", vector_to_array("probability")[1].alias("cancel_probability"))

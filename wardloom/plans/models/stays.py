@@ -46,18 +46,16 @@ def predict_stay_length(
     examples = _with_tokens(past, database.tables).select("tokens", F.log(_length_in_days()).alias("label"))
     regression = LinearRegression(regParam=1e-3, standardization=False, tol=1e-4)
     model = regression.fit(hash_tokens(materialize(with_prior(examples, F.array(), [0.0, 1.0]))))
-    return _score_length(model, publish_model(database, LENGTH_MODEL, model), cutoff)
+    trained = publish_model(database, LENGTH_MODEL, model)
+    return score_stay_length(spark, trained, trained=trained, since=cutoff)
 
 
 def score_stay_length(
-    spark: SparkSession, source: Source, *, trained: Folder, since: datetime = LENGTH_CUTOFF
+    spark: SparkSession, source: Source, *, trained: Source, since: datetime = LENGTH_CUTOFF
 ) -> DataFrame:
     """Predict the stays admitted from ``since`` on with the model that ``predict_stay_length`` saved in ``trained``."""
     model = load_model(open_tables(spark, trained), LENGTH_MODEL, LinearRegressionModel)
-    return _score_length(model, open_tables(spark, source), since)
-
-
-def _score_length(model: LinearRegressionModel, tables: Snapshot, since: datetime) -> DataFrame:
+    tables = open_tables(spark, source)
     admitted = tables["admissions"].where(F.col("admission_date") >= timestamp(since)).drop("discharge_date")
     scored = model.transform(hash_tokens(_with_tokens(admitted, tables)))
     return scored.select("admission_id", F.exp("prediction").alias("predicted_days"))
@@ -82,19 +80,18 @@ def predict_readmission(
     examples = discharges.where(F.col("discharge_date") < timestamp(cutoff)).join(outcomes, "admission_id")
     regression = LogisticRegression(regParam=2e-3, standardization=False, tol=1e-4)
     model = regression.fit(hash_tokens(with_prior(examples.select("tokens", "label"), F.array(), [0.0, 1.0])))
-    publish_model(database, READMISSION_MODEL, model)
-    return _score_readmission(model, discharges, since)
+    return _score_readmission(publish_model(database, READMISSION_MODEL, model), discharges, since)
 
 
 def score_readmission(
-    spark: SparkSession, source: Source, *, trained: Folder, since: datetime = READMISSION_START
+    spark: SparkSession, source: Source, *, trained: Source, since: datetime = READMISSION_START
 ) -> DataFrame:
     """Score the discharges from ``since`` on with the model that ``predict_readmission`` saved in ``trained``."""
-    model = load_model(open_tables(spark, trained), READMISSION_MODEL, LogisticRegressionModel)
-    return _score_readmission(model, _described_discharges(open_tables(spark, source)), since)
+    return _score_readmission(open_tables(spark, trained), _described_discharges(open_tables(spark, source)), since)
 
 
-def _score_readmission(model: LogisticRegressionModel, discharges: DataFrame, since: datetime) -> DataFrame:
+def _score_readmission(trained: Snapshot, discharges: DataFrame, since: datetime) -> DataFrame:
+    model = load_model(trained, READMISSION_MODEL, LogisticRegressionModel)
     scored = model.transform(hash_tokens(discharges.where(F.col("discharge_date") >= timestamp(since))))
     return scored.select("admission_id", vector_to_array("probability")[1].alias("readmit_probability"))
 

@@ -42,6 +42,11 @@ def publish_model(database: Database, name: str, model: Model, alongside: Change
 
 
 def load_model(tables: Snapshot, name: str, kind: type[Fitted]) -> Fitted:
+    """The current model of that name.
+
+    Scoring always uses a loaded model. A freshly fitted one holds its training summary, and through it the session,
+    which Spark cannot always ship to executors.
+    """
     if name not in tables.manifest.properties:
         raise LookupError(f"no {name} has been trained in this database")
     return kind.load(tables.manifest.properties[name])
