@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from wardloom.schema import CORE_TABLES, INPUT_TABLES, TABLES
+from wardloom.sources.database import Database, Manifest, open_tables
 
 # Makes tiny inputs take the paths meant for huge ones: no broadcasts, and any key of a few dozen rows is hot. The
 # zone is one whose clocks jumped forward at midnight, on 3 September 2023.
@@ -104,3 +108,29 @@ def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
     for got, wanted in zip(sorted(actual_rows, key=_sort_key), sorted(expected_rows, key=_sort_key)):
         same = (math.isclose(a, b, abs_tol=1e-12) if isinstance(b, float) else a == b for a, b in zip(got, wanted))
         assert all(same), (got, wanted)
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopped_at_publication(number: int = 1, *, just_after: bool = False) -> Iterator[None]:
+    """The job inside must fail: it is stopped once all data of its ``number``-th change has been written."""
+    publish, calls = Database._publish, itertools.count(1)
+
+    def publish_or_stop(database: Database, manifest: Manifest) -> None:
+        due = next(calls) == number
+        if just_after or not due:
+            publish(database, manifest)
+        if due:
+            raise Stopped("stopped on purpose")
+
+    with mock.patch.object(Database, "_publish", publish_or_stop), pytest.raises(Exception, match="stopped on purpose"):
+        yield
+
+
+def contents(spark: SparkSession, source: str, *names: str) -> dict[str, list[tuple]]:
+    """The rows of the named tables, or of all that jobs have written."""
+    tables = open_tables(spark, source)
+    return {name: rows_of(tables[name]) for name in names or tables.manifest.tables}

@@ -20,6 +20,8 @@ MONTH_NAMES = {
 
 def timestamp(value: datetime | date) -> Column:
     """A wall-clock literal; a date stands for its midnight."""
+    if getattr(value, "tzinfo", None):
+        raise ValueError(f"stored times have no zone, so {value} cannot be compared with them")
     return F.expr(f"TIMESTAMP_NTZ '{value.isoformat()}'")
 
 

@@ -78,7 +78,8 @@ def _candidates(texts: DataFrame, max_edits: int, crowded_above: int) -> DataFra
 
 def _sharing_a_signature(left: DataFrame, right: DataFrame) -> DataFrame:
     # Signatures far outnumber the rows from which Spark estimates their size, so it must not broadcast them.
-    return left.toDF("x", "signature").join(right.toDF("y", "signature").hint("merge"), "signature").select("x", "y")
+    right = right.withColumnRenamed("text_id", "y").hint("merge")
+    return left.withColumnRenamed("text_id", "x").join(right, "signature").select("x", "y")
 
 
 def _segment_signatures(texts: DataFrame, max_edits: int, places: list[tuple[int, int, int]]) -> DataFrame:
