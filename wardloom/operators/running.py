@@ -41,8 +41,8 @@ class Running:
         """The window aggregate; it is applied to rows and to slice summaries alike."""
         raise NotImplementedError
 
-    def summary(self) -> Column:
-        """The aggregate of a whole slice, from its rows in any order."""
+    def summary(self, order: Sequence[Column]) -> Column:
+        """The aggregate of a whole slice, from its rows as they come."""
         return self.aggregate(self.value)
 
     def combine(self, within: Column, carried: Column) -> Column:
@@ -76,9 +76,9 @@ class Nearest(Running):
     def aggregate(self, value: Column) -> Column:
         return F.last(value, ignorenulls=True)
 
-    def summary(self) -> Column:
+    def summary(self, order: Sequence[Column]) -> Column:
         outermost = F.min_by if self.backward else F.max_by
-        return outermost(self.value, F.when(self.value.isNotNull(), F.col(_POSITION)))
+        return outermost(self.value, F.when(self.value.isNotNull(), F.struct(*order)))
 
     def combine(self, within: Column, carried: Column) -> Column:
         return F.coalesce(within, carried)
@@ -104,10 +104,12 @@ def with_running(
     columns = [*rows.columns, *(name for aggregates in passes for name in aggregates)]
     hot_groups = ", ".join(f"{group}L" for group in sorted({group for group, _ in cuts}))
     is_hot = F.expr(f"xxhash64({', '.join(keys)}) IN ({hot_groups})")
-    sliced = _with_slice(rows.withColumn(_POSITION, _position(keys, order)), is_hot, [cut for _, cut in cuts])
+    position = _position(keys, order)
+    slice_number = _cuts_passed(position, rows.select(position).schema[0].dataType, [cut for _, cut in cuts])
+    rows = rows.withColumn(_SLICE, F.when(is_hot, slice_number))
     for aggregates in passes:
-        sliced = _run_sliced(sliced, keys, order, is_hot, aggregates)
-    return sliced.select(*columns)
+        rows = _run_sliced(rows, keys, order, is_hot, aggregates)
+    return rows.select(*columns)
 
 
 def _frame(keys: Sequence[str], order: Sequence[Column], backward: bool, exclusive: bool) -> WindowSpec:
@@ -137,8 +139,8 @@ def _cut_positions(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]
     group = F.col(f"{_POSITION}.p0")
     # The sample has about _SAMPLES_PER_SLICE rows per slice, so it is bounded however large the input is.
     cuts = (
-        rows.select(_position(keys, order).alias(_POSITION))
-        .sample(fraction=fraction, seed=0)
+        rows.sample(fraction=fraction, seed=0)
+        .select(_position(keys, order).alias(_POSITION))
         .repartition(1)
         .withColumn("nth", F.row_number().over(Window.partitionBy(group).orderBy(_POSITION)))
         .where(F.col("nth") % round(fraction * slice_rows) == 0)
@@ -148,39 +150,31 @@ def _cut_positions(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]
     return [tuple(cut) for cut in cuts.collect()]
 
 
-def _with_slice(rows: DataFrame, is_hot: Column, cuts: list[str]) -> DataFrame:
-    """Number a row of a hot group by the cuts at or before its position; other rows get slice 0.
-
-    This is a binary search with one projection per step, so that it stays within generated code.
-    """
-    positions = T.ArrayType(rows.schema[_POSITION].dataType)
-    rows = rows.withColumns({_SLICE: F.lit(0), "_is_hot": is_hot})
-    for level in reversed(range(len(cuts).bit_length())):
-        stride = 1 << level
-        pivots = F.from_json(F.lit(f"[{','.join(cuts[stride - 1 :: 2 * stride])}]"), positions, _JSON_OPTIONS)
-        passed = F.col("_is_hot") & (F.get(pivots, F.col(_SLICE)) <= F.col(_POSITION))
-        rows = rows.withColumn(_SLICE, 2 * F.col(_SLICE) + F.when(passed, 1).otherwise(0))
-    return rows.drop("_is_hot")
+def _cuts_passed(position: Column, position_type: T.DataType, cuts: list[str]) -> Column:
+    """The number of cuts at or before a position, by a walk down the binary search tree of the cuts."""
+    strides = (1 << height for height in reversed(range(len(cuts).bit_length())))
+    levels = ",".join(f"[{','.join(cuts[stride - 1 :: 2 * stride])}]" for stride in strides)
+    tree = F.from_json(F.lit(f"[{levels}]"), T.ArrayType(T.ArrayType(position_type)), _JSON_OPTIONS)
+    return F.aggregate(tree, F.lit(0), lambda at, level: 2 * at + F.when(F.get(level, at) <= position, 1).otherwise(0))
 
 
 def _run_sliced(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column], is_hot: Column, aggregates: Mapping[str, Running]
 ) -> DataFrame:
     slice_keys = [*keys, _SLICE]
-    summaries = rows.where(is_hot).groupBy(*slice_keys).agg(*(r.summary().alias(n) for n, r in aggregates.items()))
-    earlier = [
-        run.aggregate(F.col(name)).over(_frame(keys, [F.col(_SLICE)], run.backward, exclusive=True)).alias(name)
-        for name, run in aggregates.items()
-    ]
-    # Joining on a struct lets a null key match itself, as it does in a window.
-    carried = summaries.select(F.struct(*slice_keys).alias("_of"), *earlier).select(
-        "_of", F.struct(*aggregates).alias("_carried")
+    summaries = (
+        rows.where(is_hot).groupBy(*slice_keys).agg(*(run.summary(order).alias(name) for name, run in aggregates.items()))
     )
-    results = {
-        name: run.combine(_within(run, slice_keys, order), F.col("_carried")[name]) for name, run in aggregates.items()
+    earlier_slices = {
+        f"_before_{name}": run.aggregate(F.col(name)).over(_frame(keys, [F.col(_SLICE)], run.backward, exclusive=True))
+        for name, run in aggregates.items()
     }
+    # Joining on a struct lets a null key match itself, as it does in a window.
+    slice_id = F.when(F.col(_SLICE).isNotNull(), F.struct(*slice_keys))
+    carried = summaries.withColumns(earlier_slices).select(slice_id.alias("_of"), *earlier_slices)
     return (
-        rows.join(F.broadcast(carried), F.struct(*slice_keys) == F.col("_of"), "left")
-        .withColumns(results)
-        .drop("_of", "_carried")
+        rows.withColumns({name: _within(run, slice_keys, order) for name, run in aggregates.items()})
+        .join(F.broadcast(carried), slice_id == F.col("_of"), "left")
+        .withColumns({name: run.combine(F.col(name), F.col(f"_before_{name}")) for name, run in aggregates.items()})
+        .drop("_of", *earlier_slices)
     )

@@ -84,14 +84,14 @@ def _sharing_a_signature(left: DataFrame, right: DataFrame) -> DataFrame:
 
 def _segment_signatures(texts: DataFrame, max_edits: int, places: list[tuple[int, int, int]]) -> DataFrame:
     """For each place, hash what stands ``shift`` after the start of a ``segment`` of a text that is ``shorter``."""
-
-    def signature(shorter: int, segment: int, shift: int) -> str:
-        start, end = (f"(size - {shorter}) * {cut} DIV {max_edits + 1}" for cut in (segment, segment + 1))
-        return f"xxhash64(block, size - {shorter}, {segment}, substr(text, {start} + {shift + 1}, {end} - {start}))"
-
-    signatures = ", ".join(signature(*place) for place in places)
-    sized = texts.withColumn("size", F.char_length("text"))
-    return sized.selectExpr("text_id", f"explode(array({signatures})) AS signature")
+    listed = ", ".join(str(number) for place in places for number in place)
+    start, end = (f"size * {cut} DIV {max_edits + 1}" for cut in ("segment", "(segment + 1)"))
+    return (
+        texts.selectExpr("*", f"stack({len(places)}, {listed}) AS (shorter, segment, shift)")
+        .selectExpr("*", "char_length(text) - shorter AS size")
+        .selectExpr("text_id", f"xxhash64(block, size, segment, substr(text, {start} + shift + 1, {end} - {start}))")
+        .toDF("text_id", "signature")
+    )
 
 
 def _deletion_signatures(texts: DataFrame, max_edits: int) -> DataFrame:

@@ -121,37 +121,52 @@ def _key_violations(tables: Mapping[Table, DataFrame], keep: Sequence[str], scop
     A key value should have exactly one owner. With several, the owners are in breach; with none, the rows that
     refer to it are. Only such values are joined back to the rows, so sound tables are read just once.
     """
-    names = {table.name for table in tables}
-    uses = reduce(DataFrame.union, (_key_uses(table, rows, names, keep) for table, rows in tables.items()))
-    value = (*scope, "domain", "number", "text")
-    faulty, count = materialize_measuring(
-        uses.groupBy(*value)
-        .agg(F.count_if("owns").alias("owners"))
-        .where("owners <> 1")
-        .selectExpr(*value, "owners > 1 AS owns"),
-        F.count("*"),
+    keys = _declared_keys(tables)
+    uses = reduce(DataFrame.union, (_key_uses(rows, keys, table, keep) for table, rows in tables.items()))
+    value = (*scope, "owning_key", "number", "text")
+    owners = uses.groupBy(*value).agg(F.count_if("owns").alias("owners"))
+    faulty = owners.where("owners <> 1").selectExpr(*value, "owners > 1 AS owns")
+    faulty, any_faulty = materialize_measuring(faulty, F.count("*"))
+    involved = lookup(uses, {(*value, "owns"): faulty}, "left_semi") if any_faulty else uses.limit(0)
+    labels = ", ".join(f"named_struct('kind', '{key.kind}', 'column_name', '{key.field.name}')" for key in keys)
+    return involved.selectExpr(*keep, f"array({labels})[key] AS label").select(*keep, "label.*")
+
+
+class _Key(NamedTuple):
+    """A key column of ``table``, whose values are owned by the column of the same name in table ``owner``."""
+
+    kind: str
+    table: Table
+    field: Field
+    owner: str
+
+
+def _declared_keys(tables: Mapping[Table, DataFrame]) -> list[_Key]:
+    names, keys = {table.name for table in tables}, []
+    for table, rows in tables.items():
+        if table.key in rows.columns:
+            keys.append(_Key("primary_key", table, table.fields[0], table.name))
+        for field in table.fields:
+            if field.unique:
+                keys.append(_Key("unique", table, field, table.name))
+            if field.foreign_key and field.foreign_key.parent in names:
+                keys.append(_Key("foreign_key", table, field, field.foreign_key.parent))
+    return keys
+
+
+def _key_uses(rows: DataFrame, keys: list[_Key], table: Table, keep: Sequence[str]) -> DataFrame:
+    """One row per key value that a row of ``table`` owns or refers to. Keys go by their index, to keep rows narrow."""
+    owning = {(key.owner, key.field.name): index for index, key in enumerate(keys) if key.kind != "foreign_key"}
+    uses = []
+    for index, key in enumerate(keys):
+        if key.table is table:
+            value = f"0L, {key.field.name}" if key.field.type == TEXT else f"{key.field.name}, ''"
+            uses.append(f"{index}, {owning[key.owner, key.field.name]}, {value}")
+    return (
+        rows.selectExpr(*keep, f"stack({len(uses)}, {', '.join(uses)}) AS (key, owning_key, number, text)")
+        .where("number IS NOT NULL AND text IS NOT NULL")
+        .selectExpr("*", "key = owning_key AS owns")
     )
-    involved = lookup(uses, {(*value, "owns"): faulty}, "left_semi") if count else uses.limit(0)
-    return involved.select(*keep, "kind", "column_name")
-
-
-def _key_uses(table: Table, rows: DataFrame, parents: Collection[str], keep: Sequence[str]) -> DataFrame:
-    """One row per key value that a row owns or refers to. ``domain`` names the column that owns such values."""
-
-    def use(kind: str, field: Field, owner: str) -> str:
-        number, text = ("0L", field.name) if field.type == TEXT else (field.name, "''")
-        return (
-            f"named_struct('kind', '{kind}', 'column_name', '{field.name}', 'domain', '{owner}.{field.name}', "
-            f"'number', {number}, 'text', {text}, 'owns', {kind != 'foreign_key'})"
-        )
-
-    uses = [use("primary_key", table.fields[0], table.name)] if table.key in rows.columns else []
-    for field in table.fields:
-        if field.unique:
-            uses.append(use("unique", field, table.name))
-        if field.foreign_key and field.foreign_key.parent in parents:
-            uses.append(use("foreign_key", field, field.foreign_key.parent))
-    return rows.selectExpr(*keep, f"inline(array({', '.join(uses)}))").where("number IS NOT NULL AND text IS NOT NULL")
 
 
 def orphans(children: DataFrame, parents: DataFrame, column: str) -> DataFrame:

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from wardloom.operators.graphs import nearest_sources, page_rank
 from wardloom.operators.joins import lookup
 from wardloom.operators.running import Nearest, with_running
-from wardloom.operators.sizes import with_known_size
 from wardloom.operators.temporal import overlap_hubs
 from wardloom.plans.stays import stay_intervals
 from wardloom.schema import COMPLETED, DEFAULT_AS_OF
@@ -30,7 +29,7 @@ def room_contact_hops(
     admissions = open_tables(spark, source)["admissions"]
     isolated = admissions.where(F.lower("diagnosis").contains(marker.lower())).selectExpr("patient_id AS node")
     stays = stay_intervals(admissions, "room_id", F.col("patient_id").alias("node"), open_until=as_of)
-    hubs = with_known_size(overlap_hubs(stays.where("end > start"), "room_id", "node"))
+    hubs = overlap_hubs(stays.where("end > start"), "room_id", "node")
     reached = nearest_sources(hubs, ["room_id", "level", "block"], isolated.distinct())
     return reached.toDF("patient_id", "hops", "source_patient_id")
 

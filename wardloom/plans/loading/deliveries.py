@@ -8,7 +8,6 @@ Spark jobs does not grow with their number and one large delivery is spread like
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +18,9 @@ from wardloom.operators.running import Total, with_running
 from wardloom.operators.validation import split_by_reason, violations
 from wardloom.schema import ADMISSIONS, APPOINTMENTS, CORE_TABLES, PATIENTS, Field, Table
 from wardloom.session import concurrently
-from wardloom.sources.csv import RECORD, has_line_break, parse_records, with_file_position
+from wardloom.sources.csv import RECORD, has_line_break, parse_mixed_records, parse_records, with_file_position
 from wardloom.sources.database import Change, Database, Folder, Snapshot, Source, open_tables
+from wardloom.sources.files import RemotePath
 from wardloom.sources.scratch import materialize, new_folder, temporary_folder
 
 # Delivered without ids; their rows are numbered in file order.
@@ -87,13 +87,8 @@ def _parse_once(records: DataFrame) -> DataFrame:
 
 def parse_deliveries(lines: DataFrame) -> DataFrame:
     """All records in one wide table, in which each has the columns of its own table filled."""
-    strays = lines.where(~_is_for_core_table()).withColumn("reason", F.lit("malformed:target_table"))
-    parts = [*(parse_file(lines, table) for table in CORE_TABLES), strays]
-    return _parse_once(reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts))
-
-
-def _is_for_core_table() -> Column:
-    return F.col("target_table").isin([table.name for table in CORE_TABLES])
+    layouts = {table.name: delivered_fields(table) for table in CORE_TABLES}
+    return _parse_once(parse_mixed_records(lines, "target_table", layouts))
 
 
 def _well_formed(records: DataFrame, table: Table) -> DataFrame:
@@ -166,16 +161,14 @@ def _through_files(lines: DataFrame) -> DataFrame:
     """
     spark, folders = lines.sparkSession, ["load_id", "target_table"]
     folder = temporary_folder(spark)
-    portable = _is_for_core_table() & fits_on_a_line()
+    portable = F.col("target_table").isin([table.name for table in CORE_TABLES]) & fits_on_a_line()
     ordered = lines.where(portable).orderBy(*folders, "line_id").select(*folders, RECORD)
     ordered.write.partitionBy(*folders).mode("append").text(folder)
-    files = with_file_position(spark.read.text(folder, recursiveFileLookup=True))
-    folder_values = {
-        name: F.regexp_extract("_metadata.file_path", f".*/{name}=([^/]+)/", 1).cast(lines.schema[name].dataType)
-        for name in folders
-    }
-    unpacked = files.withColumns(folder_values)
-    return unpacked.unionByName(lines.where(~portable).drop("line_id"), allowMissingColumns=True)
+    if any(name.startswith("load_id=") for name in RemotePath(spark, folder).list_names()):
+        files = spark.read.schema("value string, load_id bigint, target_table string").text(folder)
+    else:
+        files = spark.read.text(folder)  # without subfolders there are no columns to take from their names
+    return with_file_position(files).unionByName(lines.where(~portable).drop("line_id"), allowMissingColumns=True)
 
 
 def _as_tables(records: DataFrame) -> dict[str, DataFrame]:

@@ -1,7 +1,8 @@
 """How likely an appointment is to be cancelled.
 
 A logistic regression on the weekday, the hour, the patient's age, and how often the patient and the doctor had
-cancellations before.
+cancellations before. Age and rates are taken in coarse steps, so any number of appointments collapses into a bounded
+number of weighted examples, and only those are iterated over.
 """
 
 from __future__ import annotations
@@ -11,14 +12,16 @@ from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardloom.functions.dates import timestamp
 from wardloom.operators.joins import lookup
+from wardloom.operators.sizes import with_known_size
 from wardloom.plans.models.training import load_model, publish_model, with_prior
 from wardloom.schema import CANCELLED, COMPLETED
 from wardloom.sources.database import Change, Database, Folder, Snapshot, Source, open_tables
+from wardloom.sources.scratch import materialize
 
 MODEL = "cancellation_model"
 DEFAULT_CUTOFF = datetime(2023, 8, 1)
@@ -26,16 +29,24 @@ DEFAULT_CUTOFF = datetime(2023, 8, 1)
 _HISTORIES = {"patient_id": "cancellations_by_patient", "doctor_id": "cancellations_by_doctor"}
 # A person's rate starts from this many appointments at the usual rate, so that a short history says little.
 _PRIOR_APPOINTMENTS, _USUAL_RATE = 5, 0.25
-_FEATURES = (
-    *(f"weekday(date_time) = {day}" for day in range(1, 7)),
-    "hour(date_time) - 12",
-    "coalesce(least(greatest(year(date_time) - birth_year, 0), 100) - 45, 0) * int(birth_year IS NOT NULL)",
-    *(
-        f"coalesce(({key}_cancelled - own_cancelled + {_PRIOR_APPOINTMENTS * _USUAL_RATE}D)"
-        f" / ({key}_decided - own_decided + {_PRIOR_APPOINTMENTS}) - {_USUAL_RATE}D, 0)"
-        for key in _HISTORIES
-    ),
-)
+_RATE_STEP = 0.05
+
+
+def _rate_feature(key: str) -> str:
+    cancelled = f"{key}_cancelled - own_cancelled + {_PRIOR_APPOINTMENTS * _USUAL_RATE}D"
+    rate = f"({cancelled}) / ({key}_decided - own_decided + {_PRIOR_APPOINTMENTS})"
+    return f"coalesce(rint(({rate} - {_USUAL_RATE}D) / {_RATE_STEP}D), 0)"
+
+
+# Each is 0 for an ordinary or unknown value.
+_FEATURES = {
+    "weekday": "weekday(date_time)",
+    "hours_after_noon": "hour(date_time) - 12",
+    "decades_over_forty": "least(greatest(coalesce(year(date_time) - birth_year, 40), 0), 100) DIV 10 - 4",
+    "patient_rate": _rate_feature("patient_id"),
+    "doctor_rate": _rate_feature("doctor_id"),
+}
+_VECTOR = [*(f"weekday = {day}" for day in range(1, 7)), *(name for name in _FEATURES if name != "weekday")]
 
 
 def predict_cancellation(
@@ -51,15 +62,23 @@ def predict_cancellation(
         .where((F.col("date_time") < timestamp(cutoff)) & F.col("status").isin(COMPLETED, CANCELLED))
         .withColumn("label", (F.col("status") == CANCELLED).cast("double"))
     )
-    histories = {
-        name: decided.groupBy(key).agg(F.count("*").alias(f"{key}_decided"), F.sum("label").alias(f"{key}_cancelled"))
-        for key, name in _HISTORIES.items()
-    }
+
+    def history(key: str) -> DataFrame:
+        counts = decided.groupBy(key).agg(F.count("*").alias(f"{key}_decided"), F.sum("label").alias(f"{key}_cancelled"))
+        return with_known_size(counts)
+
+    histories = {name: history(key) for key, name in _HISTORIES.items()}
     # A training row is taken out of its own history; otherwise the feature would give its label away.
     own = {"own_decided": F.lit(1), "own_cancelled": F.col("label")}
-    examples = _with_features(decided.withColumns(own), database.tables, histories).select("features", "label")
-    neutral = array_to_vector(F.array_repeat(F.lit(0.0), len(_FEATURES)))
-    model = LogisticRegression(regParam=1e-3, tol=1e-4).fit(with_prior(examples, neutral, [0.0, 1.0]))
+    examples = (
+        _with_features(decided.withColumns(own), database.tables, histories)
+        .groupBy(*_FEATURES, "label")
+        .agg(F.count("*").alias("weight"))
+        .select(_feature_array().alias("features"), "label", "weight")
+    )
+    examples = materialize(with_prior(examples, F.array_repeat(F.lit(0.0), len(_VECTOR))))
+    regression = LogisticRegression(weightCol="weight", regParam=1e-3, tol=1e-4)
+    model = regression.fit(examples.withColumn("features", array_to_vector("features")))
 
     trained = publish_model(database, MODEL, model, Change(replace=histories))
     return score_cancellation(spark, trained, trained=trained, since=cutoff)
@@ -73,12 +92,16 @@ def score_cancellation(
     model = load_model(saved, MODEL, LogisticRegressionModel)
     upcoming = tables["appointments"].where(F.col("date_time") >= timestamp(since)).drop("status")
     rows = _with_features(upcoming.selectExpr("*", "0 AS own_decided", "0 AS own_cancelled"), tables, saved)
-    return model.transform(rows).select("appointment_id", vector_to_array("probability")[1].alias("cancel_probability"))
+    scored = model.transform(rows.withColumn("features", array_to_vector(_feature_array())))
+    return scored.select("appointment_id", vector_to_array("probability")[1].alias("cancel_probability"))
 
 
 def _with_features(rows: DataFrame, tables: Snapshot, histories: Snapshot | Mapping[str, DataFrame]) -> DataFrame:
     births = tables["patients"].selectExpr("patient_id", "year(birth_date) AS birth_year")
     known = {key: histories[name] for key, name in _HISTORIES.items()}
     known["patient_id"] = births.join(known["patient_id"], "patient_id", "left")
-    values = ", ".join(f"double({feature})" for feature in _FEATURES)
-    return lookup(rows, known, "left").withColumn("features", array_to_vector(F.expr(f"array({values})")))
+    return lookup(rows, known, "left").selectExpr("*", *(f"{value} AS {name}" for name, value in _FEATURES.items()))
+
+
+def _feature_array() -> Column:
+    return F.expr(f"array({', '.join(f'double({entry})' for entry in _VECTOR)})")

@@ -1,13 +1,13 @@
 """How long a stay will last, and whether its patient will be back soon.
 
-Both are linear models over hashed tokens: the words of the diagnosis, and labels such as ``room=UCI`` for all else.
-The penalty is left unstandardised, so that a word seen in few stays gets little weight.
+Both are linear models over tokens: the words of the diagnosis, and labels such as ``room=UCI`` for all else.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
@@ -19,9 +19,16 @@ from wardloom.functions.text import words
 from wardloom.operators.joins import lookup
 from wardloom.operators.temporal import count_covering
 from wardloom.plans.analytics.journeys import readmissions_30_days
-from wardloom.plans.models.training import hash_tokens, load_model, publish_model, with_prior
+from wardloom.plans.models.training import (
+    count_tokens,
+    known_tokens,
+    learn_vocabulary,
+    load_model,
+    publish_model,
+    with_prior,
+)
 from wardloom.plans.stays import finished_stays, stay_intervals
-from wardloom.sources.database import Database, Folder, Snapshot, Source, open_tables
+from wardloom.sources.database import Change, Database, Folder, Snapshot, Source, open_tables
 from wardloom.sources.scratch import materialize
 
 LENGTH_MODEL, READMISSION_MODEL = "stay_length_model", "readmission_model"
@@ -31,6 +38,7 @@ READMISSION_CUTOFF, READMISSION_START = datetime(2023, 6, 1), datetime(2023, 7,
 
 _SHORTEST_DAYS = 1 / 24
 _RECENT_DAYS = 180
+_FEWEST_STAYS_PER_TOKEN = 20
 
 
 def predict_stay_length(
@@ -44,9 +52,8 @@ def predict_stay_length(
     database = Database(spark, source, target)
     past = finished_stays(database.tables["admissions"]).where(F.col("discharge_date") < timestamp(cutoff))
     examples = _with_tokens(past, database.tables).select("tokens", F.log(_length_in_days()).alias("label"))
-    regression = LinearRegression(regParam=1e-3, standardization=False, tol=1e-4)
-    model = regression.fit(hash_tokens(materialize(with_prior(examples, F.array(), [0.0, 1.0]))))
-    trained = publish_model(database, LENGTH_MODEL, model)
+    regression = LinearRegression(weightCol="weight", regParam=1e-3, solver="normal")
+    trained = _train(database, LENGTH_MODEL, regression, examples)
     return score_stay_length(spark, trained, trained=trained, since=cutoff)
 
 
@@ -54,10 +61,9 @@ def score_stay_length(
     spark: SparkSession, source: Source, *, trained: Source, since: datetime = LENGTH_CUTOFF
 ) -> DataFrame:
     """Predict the stays admitted from ``since`` on with the model that ``predict_stay_length`` saved in ``trained``."""
-    model = load_model(open_tables(spark, trained), LENGTH_MODEL, LinearRegressionModel)
     tables = open_tables(spark, source)
     admitted = tables["admissions"].where(F.col("admission_date") >= timestamp(since)).drop("discharge_date")
-    scored = model.transform(hash_tokens(_with_tokens(admitted, tables)))
+    scored = _apply(open_tables(spark, trained), LENGTH_MODEL, LinearRegressionModel, _with_tokens(admitted, tables))
     return scored.select("admission_id", F.exp("prediction").alias("predicted_days"))
 
 
@@ -78,9 +84,8 @@ def predict_readmission(
     discharges = materialize(_described_discharges(database.tables))
     outcomes = readmissions_30_days(spark, database.tables).selectExpr("admission_id", "double(readmitted) AS label")
     examples = discharges.where(F.col("discharge_date") < timestamp(cutoff)).join(outcomes, "admission_id")
-    regression = LogisticRegression(regParam=2e-3, standardization=False, tol=1e-4)
-    model = regression.fit(hash_tokens(with_prior(examples.select("tokens", "label"), F.array(), [0.0, 1.0])))
-    return _score_readmission(publish_model(database, READMISSION_MODEL, model), discharges, since)
+    regression = LogisticRegression(weightCol="weight", regParam=0.02, tol=1e-4)
+    return _score_readmission(_train(database, READMISSION_MODEL, regression, examples), discharges, since)
 
 
 def score_readmission(
@@ -91,11 +96,35 @@ def score_readmission(
 
 
 def _score_readmission(trained: Snapshot, discharges: DataFrame, since: datetime) -> DataFrame:
-    model = load_model(trained, READMISSION_MODEL, LogisticRegressionModel)
-    scored = model.transform(hash_tokens(discharges.where(F.col("discharge_date") >= timestamp(since))))
+    due = discharges.where(F.col("discharge_date") >= timestamp(since))
+    scored = _apply(trained, READMISSION_MODEL, LogisticRegressionModel, due)
     return scored.select("admission_id", vector_to_array("probability")[1].alias("readmit_probability"))
 
 
+def _train(database: Database, name: str, regression: Estimator, examples: DataFrame) -> Snapshot:
+    """Fit a regression to ``tokens`` and ``label``, and publish it with its vocabulary.
+
+    Stays with the same known tokens become one weighted example: one per class for a classifier, and for least
+    squares one with their mean label, which has the same optimum.
+    """
+    examples = materialize(examples.select("tokens", "label"))
+    vocabulary = list(learn_vocabulary(examples, _FEWEST_STAYS_PER_TOKEN))
+    alike = ["tokens", "label"] if isinstance(regression, LogisticRegression) else ["tokens"]
+    weighted = (
+        examples.select(known_tokens(vocabulary), "label")
+        .groupBy(*alike)
+        .agg(F.avg("label").alias("mean_label"), F.count("*").alias("weight"))
+        .selectExpr("tokens", "mean_label AS label", "weight")
+    )
+    model = regression.fit(count_tokens(materialize(with_prior(weighted, F.array())), vocabulary))
+    return publish_model(database, name, model, Change(properties={f"{name}_vocabulary": vocabulary}))
+
+
+def _apply(trained: Snapshot, name: str, kind: type[Model], stays: DataFrame) -> DataFrame:
+    model = load_model(trained, name, kind)
+    return model.transform(count_tokens(stays, trained.manifest.properties[f"{name}_vocabulary"]))
+
+
 def _described_discharges(tables: Snapshot) -> DataFrame:
     """Finished stays with ``tokens``, including their length and how often the patient was admitted lately."""
     admissions = tables["admissions"]

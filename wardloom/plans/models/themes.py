@@ -4,20 +4,20 @@ from __future__ import annotations
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer, StopWordsRemover
+from pyspark.ml.feature import ElementwiseProduct, Normalizer, StopWordsRemover
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardloom.functions.text import words
+from wardloom.operators.joins import lookup
+from wardloom.plans.models.training import count_tokens, known_tokens, learn_vocabulary
 from wardloom.sources.database import Change, Database, Folder, Snapshot, Source
-from wardloom.sources.scratch import materialize_measuring
+from wardloom.sources.scratch import materialize
 
 # Stays whose diagnosis has no recurring word form a theme of their own.
 NO_THEME, NO_THEME_LABEL = 0, "(unspecified)"
 
-_VOCABULARY_SIZE = 5000
-_RAREST_SHARE = 0.001
 # A diagnosis opens with the condition and goes on to severity and treatment, so its first words count more.
 _OPENING_WORDS, _OPENING_WEIGHT = 2, 4
 _LABEL_WORDS, _LABEL_SHARE = 3, 0.4
@@ -34,53 +34,41 @@ def diagnosis_themes(
     """
 
     def plan(tables: Snapshot) -> Change:
-        stays, stay_count = materialize_measuring(_with_terms(tables["admissions"]), F.count("*"))
-        frequencies = _recurring_words(stays, max(2, _RAREST_SHARE * stay_count))
-        recognised = F.exists("terms", lambda term: term.isin(list(frequencies)))
-        assigned = stays.where(~recognised).select(
-            "admission_id", F.lit(NO_THEME).alias("theme_id"), F.lit(NO_THEME_LABEL).alias("theme")
+        stays = tables["admissions"].select("admission_id", F.array_distinct(words(F.col("diagnosis"))).alias("tokens"))
+        stop_words = set(StopWordsRemover.loadDefaultStopWords("spanish"))
+        shares = {word: share for word, share in learn_vocabulary(stays, 2).items() if word not in stop_words}
+        # Far fewer wordings than stays remain once rare words are gone, and only the wordings are clustered.
+        stays = materialize(stays.select("admission_id", F.array_join(known_tokens(shares), " ").alias("wording")))
+        wordings = stays.groupBy("wording").agg(F.count("*").alias("stay_count"))
+        themed = wordings.where("wording = ''").withColumns({"theme_id": F.lit(NO_THEME), "theme": F.lit(NO_THEME_LABEL)})
+        if shares:
+            themed = themed.union(_clustered(wordings.where("wording <> ''"), shares, themes, seed))
+        themed = materialize(themed)
+        return Change(
+            replace={
+                "stay_themes": lookup(stays, {"wording": themed}).select("admission_id", "theme_id", "theme"),
+                "diagnosis_themes": themed.groupBy("theme_id", "theme").agg(F.sum("stay_count").alias("stay_count")),
+            }
         )
-        if frequencies:
-            vectors = _with_vectors(stays.where(recognised), frequencies, stay_count)
-            assigned = assigned.union(_clustered(vectors, list(frequencies), themes, seed))
-        sizes = assigned.groupBy("theme_id", "theme").agg(F.count("*").alias("stay_count"))
-        return Change(replace={"stay_themes": assigned, "diagnosis_themes": sizes})
 
     return Database(spark, source, target).apply("diagnosis_themes", plan)["stay_themes"]
 
 
-def _with_terms(admissions: DataFrame) -> DataFrame:
-    """Each stay's distinct words in order of appearance, without Spanish stop words."""
-    stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("spanish"))), " ")
-    return admissions.select("admission_id", F.array_except(words(F.col("diagnosis")), stop_words).alias("terms"))
+def _clustered(wordings: DataFrame, shares: dict[str, float], themes: int, seed: int) -> DataFrame:
+    """Add each wording's theme id and label."""
+    tokens = F.split("wording", " ")
+    emphasis = F.flatten(F.array_repeat(F.slice(tokens, 1, _OPENING_WORDS), _OPENING_WEIGHT - 1))
+    counts = count_tokens(wordings.withColumn("tokens", F.concat(tokens, emphasis)), shares)
+    rarity = Vectors.dense(np.log1p(1 / np.array(list(shares.values()))))
+    weighted = ElementwiseProduct(scalingVec=rarity, inputCol="features", outputCol="weights").transform(counts)
+    points = Normalizer(inputCol="weights", outputCol="point").transform(weighted)
 
-
-def _recurring_words(stays: DataFrame, fewest_stays: float) -> dict[str, int]:
-    """The model's vocabulary, with the number of stays that have each word."""
-    counts = stays.select(F.explode("terms").alias("word")).groupBy("word").count()
-    return dict(counts.where(F.col("count") >= fewest_stays).orderBy(F.desc("count"), "word").take(_VOCABULARY_SIZE))
-
-
-def _with_vectors(stays: DataFrame, frequencies: dict[str, int], stay_count: int) -> DataFrame:
-    emphasis = F.flatten(F.array_repeat(F.slice("terms", 1, _OPENING_WORDS), _OPENING_WEIGHT - 1))
-    rarity = np.log1p(stay_count / np.array(list(frequencies.values())))
-    rows = stays.withColumn("terms", F.concat("terms", emphasis))
-    for step in (
-        CountVectorizerModel.from_vocabulary(list(frequencies), inputCol="terms", outputCol="counts"),
-        ElementwiseProduct(scalingVec=Vectors.dense(rarity), inputCol="counts", outputCol="weights"),
-        Normalizer(inputCol="weights", outputCol="features"),
-    ):
-        rows = step.transform(rows)
-    return rows.select("admission_id", "features")
-
-
-def _clustered(vectors: DataFrame, vocabulary: list[str], themes: int, seed: int) -> DataFrame:
-    model = KMeans(k=themes, seed=seed, tol=0.01).fit(vectors)
-    labels = [_label(centre, vocabulary) for centre in model.clusterCenters()]
+    model = KMeans(featuresCol="point", weightCol="stay_count", k=themes, seed=seed, tol=0.01).fit(points)
+    labels = [_label(centre, list(shares)) for centre in model.clusterCenters()]
     ids = {label: number for number, label in enumerate(sorted(set(labels)), start=NO_THEME + 1)}
     cluster = F.col("prediction")
-    return model.transform(vectors).select(
-        "admission_id", F.get(F.lit([ids[label] for label in labels]), cluster), F.get(F.lit(labels), cluster)
+    return model.transform(points).select(
+        *wordings.columns, F.get(F.lit([ids[label] for label in labels]), cluster), F.get(F.lit(labels), cluster)
     )
 
 

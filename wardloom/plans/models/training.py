@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection
 from dataclasses import replace
 from typing import TypeVar
 
 from pyspark.ml import Model
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,21 +16,40 @@ from wardloom.sources.database import Change, Database, Snapshot
 
 Fitted = TypeVar("Fitted", bound=Model)
 
-_HASHED_FEATURES = 1 << 14
+# A vocabulary is part of its model, so it has a fixed largest size. A rarer token has too few examples to learn from.
+MAX_VOCABULARY, RAREST_TOKEN_SHARE = 1000, 0.002
 
 
-def with_prior(examples: DataFrame, neutral: Column, labels: Sequence[float]) -> DataFrame:
-    """Add to ``examples`` (one input column, then ``label``) a pseudo-observation per label with a ``neutral`` input.
+def with_prior(examples: DataFrame, neutral: Column) -> DataFrame:
+    """Add to ``examples`` (an input, ``label`` and ``weight``) one with label 0 and one with 1 for a ``neutral`` input.
 
     They vanish among real examples, and keep a model defined when there are none or all have the same label.
     """
-    prior = examples.sparkSession.range(1, numPartitions=1).select(neutral, F.explode(F.lit(list(labels))))
+    prior = examples.sparkSession.range(2, numPartitions=1).select(neutral, F.col("id").cast("double"), F.lit(1))
     return examples.union(prior)
 
 
-def hash_tokens(rows: DataFrame) -> DataFrame:
-    """Turn the string array ``tokens`` into a sparse 0/1 vector ``features``. There is no vocabulary to learn."""
-    return HashingTF(inputCol="tokens", outputCol="features", numFeatures=_HASHED_FEATURES, binary=True).transform(rows)
+def learn_vocabulary(rows: DataFrame, fewest_rows: int) -> dict[str, float]:
+    """The frequent entries of the arrays of distinct ``tokens``, commonest first, with the share of rows of each."""
+    frequent = (
+        rows.select(F.explode("tokens").alias("token"))
+        .groupBy("token")
+        .count()
+        .withColumn("share", F.col("count") / rows.agg(F.count("*")).scalar())
+        .where((F.col("count") >= fewest_rows) & (F.col("share") >= RAREST_TOKEN_SHARE))
+    )
+    return {row.token: row.share for row in frequent.orderBy(F.desc("share"), "token").take(MAX_VOCABULARY)}
+
+
+def known_tokens(vocabulary: Collection[str]) -> Column:
+    """Column ``tokens`` without those outside the vocabulary. Many rows then agree, and can be one weighted example."""
+    return F.filter("tokens", lambda token: token.isin(list(vocabulary))).alias("tokens")
+
+
+def count_tokens(rows: DataFrame, vocabulary: Collection[str]) -> DataFrame:
+    """Add ``features``, the sparse vector of how often each entry of the vocabulary occurs in ``tokens``."""
+    entries = list(vocabulary) or [""]  # a vector needs at least one dimension
+    return CountVectorizerModel.from_vocabulary(entries, inputCol="tokens", outputCol="features").transform(rows)
 
 
 def publish_model(database: Database, name: str, model: Model, alongside: Change | None = None) -> Snapshot:

@@ -40,7 +40,7 @@ class Setting:
 # Inputs up to this many bytes are not searched for hot keys; Spark would not even split such a file.
 SMALL_INPUT_BYTES = Setting("spark.wardloom.smallInputBytes", 4 * 1024 * 1024)
 # A hot key is not cut into pieces smaller than this many rows.
-MIN_SLICE_ROWS = Setting("spark.wardloom.minSliceRows", 50_000)
+MIN_SLICE_ROWS = Setting("spark.wardloom.minSliceRows", 20_000)
 # A stream takes a backlog of files in batches of about this many bytes.
 MAX_BATCH_BYTES = Setting("spark.wardloom.maxBatchBytes", 64 * 1024**3)
 

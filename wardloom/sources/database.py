@@ -20,6 +20,7 @@ import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import reduce
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,7 +67,7 @@ class Manifest:
     version: int = 0
     tables: dict[str, StoredTable] = field(default_factory=dict)
     runs: dict[str, list[str]] = field(default_factory=dict)
-    properties: dict[str, str | float] = field(default_factory=dict)
+    properties: dict[str, Any] = field(default_factory=dict)
 
 
 class Snapshot:
@@ -127,7 +128,7 @@ class Change:
 
     ``replace`` gives a table's whole new contents and ``append`` further rows. ``drop_partitions`` first takes out
     of an appended table what ``Snapshot.partitions`` reads for those values. Tables in ``clear`` are emptied, or
-    created empty. ``properties`` are small values to keep in the manifest. ``verify`` sees the written state before
+    created empty. ``properties`` are small JSON values to keep in the manifest. ``verify`` sees the written state before
     anyone else does, and stops the change by raising.
     """
 
@@ -135,7 +136,7 @@ class Change:
     append: Mapping[str, DataFrame] = field(default_factory=dict)
     drop_partitions: Mapping[str, Sequence[object]] = field(default_factory=dict)
     clear: Sequence[Table] = ()
-    properties: Mapping[str, str | float] = field(default_factory=dict)
+    properties: Mapping[str, Any] = field(default_factory=dict)
     verify: Callable[[Snapshot], None] | None = None
 
 
