@@ -1,6 +1,6 @@
 """A small database that is as awkward as its schema allows.
 
-It has ids beyond 32 bits, unknown references, ties, boundary times, reversed dates, odd text, and keys that hold a
+It has ids beyond 32 bits, unknown parent ids, ties, boundary times, reversed dates, odd text, and keys that hold a
 third of a table. Every name, document, address and corrupted record here is made up for the tests.
 """
 
@@ -15,8 +15,8 @@ from tests.helpers import at
 NAMES = ["Ana", "ana", " Ana ", "Anna", "Ána", "Ána", "Luis", "Luís", "Li", "", 'O"Neil, Jr', "😀😀", "ｚ", "x" * 50]
 EMAILS = [None, "", "a@example.com", " A@EXAMPLE.COM", "a@example.com\n", "a@example.com@example.com", "a@", "none"]
 BIRTHS = [date(1900, 1, 1)] * 6 + [
-    date(*day)
-    for day in [(2004, 2, 29), (2005, 11, 1), (2005, 11, 2), (1957, 11, 1), (1957, 11, 2), (2024, 10, 31), (2028, 2, 29)]
+    date.fromisoformat(day)
+    for day in "2004-02-29 2005-11-01 2005-11-02 1957-11-01 1957-11-02 2024-10-31 2028-02-29".split()
 ]
 STATUSES = ["Programada", "Completada", "Cancelada"] * 4 + [None, "completada", ""]
 ROOM_TYPES = ["General", "UCI", "Privada"] * 4 + ["uci", "General "]
@@ -50,7 +50,7 @@ def awkward_tables(seed: int) -> dict[str, list]:
     def ids(count: int) -> list[int]:
         return rng.sample([*range(-3, 2 * count), *range(2**40, 2**40 + count)], count)
 
-    def reference(known: list) -> object:
+    def link_to(known: list) -> object:
         return rng.choices([known[0], pick(known), 7_777_777], [35, 60, 5])[0]
 
     def maybe(value: object) -> object:
@@ -68,7 +68,8 @@ def awkward_tables(seed: int) -> dict[str, list]:
         return maybe(start), end if rng.random() < 0.97 else None, diagnosis
 
     def person() -> tuple:
-        dni = rng.choices(["PENDIENTE", pick(patients)[1], f"N-{rng.randrange(40)}", "", "9" * 21], [33, 20, 40, 3, 4])[0]
+        documents = ["PENDIENTE", pick(patients)[1], f"N-{rng.randrange(40)}", "", "9" * 21]
+        dni = rng.choices(documents, [33, 20, 40, 3, 4])[0]
         names = maybe(pick([*NAMES, "😀" * 50, "y" * 51])), maybe(pick(NAMES))
         gender = pick(["M", "F", "O", None] * 4 + ["m", "", "MF"])
         return maybe(dni), *names, maybe(pick(BIRTHS)), gender, pick([*EMAILS, *EMAILS, "e" * 101])
@@ -79,9 +80,11 @@ def awkward_tables(seed: int) -> dict[str, list]:
 
     department_ids = [3, 4, 10, *range(2**33, 2**33 + 17)]
     locations = ["Edificio C", "Edificio D", "Edificio C", "edificio c", "Edificio D ", None, "Edificio A"]
-    departments = [(key, f"D{key}", locations[n % 7], pick([True, False, None])) for n, key in enumerate(department_ids)]
+    departments = [
+        (key, f"D{key}", locations[n % 7], pick([True, False, None])) for n, key in enumerate(department_ids)
+    ]
     doctor_ids, patient_ids, room_ids = ids(25), ids(120), ids(30)
-    doctors = [(key, pick(NAMES), pick(NAMES), f"L{key}", None, reference(department_ids[:9])) for key in doctor_ids]
+    doctors = [(key, pick(NAMES), pick(NAMES), f"L{key}", None, link_to(department_ids[:9])) for key in doctor_ids]
     patients = []
     for n, key in enumerate(patient_ids):
         dni = ["D-{}", "d {}", " D{}-"][n % 3].format(n // 3 if n < 30 else n)
@@ -92,25 +95,26 @@ def awkward_tables(seed: int) -> dict[str, list]:
     room_numbers = ["R-0"] * 15 + [f"R-{n}" for n in range(0, 40, 2)] + ["r-1", "", None, "R-123456789"]
 
     def visit() -> tuple:
-        return time(), pick(STATUSES), reference(patient_ids), reference(doctor_ids)
+        return time(), pick(STATUSES), link_to(patient_ids), link_to(doctor_ids)
 
     def parents() -> tuple:
-        return reference(patient_ids), reference(room_ids), reference(doctor_ids)
+        return link_to(patient_ids), link_to(room_ids), link_to(doctor_ids)
 
     appointment_ids, admission_ids = ids(700), ids(300)
     visits = [visit() for _ in range(900)]
     appointments = [(key, *pick(visits)) for key in appointment_ids]
     stays = [(*stay(), *parents()) for _ in range(600)]
     admissions = [(key, *pick(stays)) for key in admission_ids]
-    admissions[0] = (admission_ids[0], at("2023-03-25"), at("2023-04-05"), "Aislamiento", patient_ids[5], *parents()[1:])
+    isolated = at("2023-03-25"), at("2023-04-05"), "Aislamiento", patient_ids[5], *parents()[1:]
+    admissions[0] = (admission_ids[0], *isolated)
 
     omissions = [None, [], [], ["admission_date"], ["discharge_date", None], ["diagnosis", "Admission_date"]]
     staged_admissions = [
-        (key, pick([None, reference(admission_ids)]), *map(maybe, (*stay(), *parents())), pick(omissions), time())
+        (key, pick([None, link_to(admission_ids)]), *map(maybe, (*stay(), *parents())), pick(omissions), time())
         for key in ids(200)
     ]
     staged_patients = [
-        (key, pick([None, None, reference(patient_ids)]), *(person() if n % 8 else pick(patients)[1:]))
+        (key, pick([None, None, link_to(patient_ids)]), *(person() if n % 8 else pick(patients)[1:]))
         for n, key in enumerate(ids(240))
     ]
     room_changes = [
@@ -118,10 +122,11 @@ def awkward_tables(seed: int) -> dict[str, list]:
         for key in ids(300)
         for rate in [pick(LISTED_RATES)]
     ]
-    kinds = ["from_appointment", "with_fallback", "by_natural_key", "register_and_book"] * 5 + ["transfer", "WITH_FALLBACK"]
+    kinds = ["from_appointment", "with_fallback", "by_natural_key", "register_and_book"] * 5
+    kinds += ["transfer", "WITH_FALLBACK"]
     intake_requests = [
-        (key, pick(kinds), time(), maybe(reference(appointment_ids)), *person())
-        + (maybe(reference(room_ids)), pick(room_numbers), maybe(reference(doctor_ids)))
+        (key, pick(kinds), time(), maybe(link_to(appointment_ids)), *person())
+        + (maybe(link_to(room_ids)), pick(room_numbers), maybe(link_to(doctor_ids)))
         for key in ids(400)
     ]
     appointment_feed = []
@@ -129,7 +134,7 @@ def awkward_tables(seed: int) -> dict[str, list]:
         happened, kind = time(), pick(["insert", "update", "update"] * 3 + ["delete", "delete", "UPDATE"])
         received = happened + timedelta(hours=1, microseconds=pick([-1, 0, 1, 10**12]))
         row = (None,) * 4 if kind == "delete" else tuple(map(maybe, visit()))
-        appointment_feed.append((key, happened, received, kind, reference(appointment_ids[:60]), *row))
+        appointment_feed.append((key, happened, received, kind, link_to(appointment_ids[:60]), *row))
 
     return {
         "departments": departments,
@@ -149,7 +154,8 @@ def awkward_tables(seed: int) -> dict[str, list]:
 
 def _deliveries(rng: random.Random) -> list[tuple]:
     """Two sound deliveries, and two whose fields are drawn from sound, borderline and corrupted spellings."""
-    key = ["1", "2", "3", '"3"', "003", "NULL"] * 8 + ["-9223372036854775808", "9223372036854775808", "+1", " 1", "", "٣"]
+    key = ["1", "2", "3", '"3"', "003", "NULL"] * 8
+    key += ["-9223372036854775808", "9223372036854775808", "+1", " 1", "", "٣"]
     text = ["a", "b", "", "NULL", '"NULL"', '"x,""y"""', " \\ ", "ñ" * 51, "😀" * 20]
     day = ["2020-02-29", "0001-01-01", '"1582-10-10"', "NULL"] * 5 + ["2021-02-29", "0000-01-01", "2020-1-1", '"NULL"']
     time = ["2023-09-03 00:30:00", "2023-01-01 23:59:59.000001", "9999-12-31 00:00:00.5", "NULL"] * 7

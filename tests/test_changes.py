@@ -25,7 +25,8 @@ def test_delete_keeps_rows_whose_condition_is_null(spark):
 
 def test_repeated_keys_match_a_row_once(spark):
     rows, keys = frame(spark, "k int, v int", [(1, 1), (2, 1), (None, 1)]), frame(spark, "k int", [(1,), (1,), (None,)])
-    assert rows_of(changes.update_matching(rows, keys, F.lit(True), {"v": F.col("v") + 1})) == [(None, 1), (1, 2), (2, 1)]
+    incremented = changes.update_matching(rows, keys, F.lit(True), {"v": F.col("v") + 1})
+    assert rows_of(incremented) == [(None, 1), (1, 2), (2, 1)]
     assert rows_of(changes.delete_matching(rows, keys, F.lit(True))) == [(None, 1), (2, 1)]
 
 
@@ -36,9 +37,10 @@ def test_update_from_can_set_null_and_ignores_unknown_keys(spark):
 
 def test_defaults_fill_absent_columns_but_not_nulls(spark):
     now = timestamp(at("2023-05-06 07:08"))
-    assert rows_of(changes.fill_defaults(spark.range(1), APPOINTMENTS, now), "status", "date_time") == [("Programada", None)]
-    assert rows_of(changes.fill_defaults(spark.range(1), DOCTORS, now), "hire_date") == [(date(2023, 5, 6),)]
-    assert rows_of(changes.fill_defaults(frame(spark, "status string", [(None,)]), APPOINTMENTS, now), "status") == [(None,)]
+    bare, sent_null = spark.range(1), frame(spark, "status string", [(None,)])
+    assert rows_of(changes.fill_defaults(bare, APPOINTMENTS, now), "status", "date_time") == [("Programada", None)]
+    assert rows_of(changes.fill_defaults(bare, DOCTORS, now), "hire_date") == [(date(2023, 5, 6),)]
+    assert rows_of(changes.fill_defaults(sent_null, APPOINTMENTS, now), "status") == [(None,)]
 
 
 rooms_by_number = st.dictionaries(
@@ -56,7 +58,11 @@ def test_upsert_acts_like_a_dictionary_update_and_is_idempotent(spark, stored, i
     ids |= {n: key for key, n in enumerate(sorted(incoming.keys() - ids.keys()), start=10 * len(stored) + 1)}
     expected = sorted((ids[number], number, *values) for number, values in (stored | incoming).items())
 
+    effects = dict.fromkeys(stored, "untouched") | {
+        n: "inserted" if n not in stored else "confirmed" if stored[n] == new else "changed"
+        for n, new in incoming.items()
+    }
+
     once = changes.upsert(before, batch, ROOMS, on="room_number")
-    assert rows_of(once.merged) == expected
-    assert rows_of(once.touched) == sorted((ids[n], n not in stored, stored.get(n) != new) for n, new in incoming.items())
-    assert rows_of(changes.upsert(once.merged, batch, ROOMS, on="room_number").merged) == expected
+    assert rows_of(once) == [(*row, effects[row[1]]) for row in expected]
+    assert rows_of(changes.upsert(once, batch, ROOMS, on="room_number"), *ROOMS.columns) == expected

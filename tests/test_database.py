@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from tests.helpers import contents, frame, rows_of, stopped_at_publication, write_database
 from wardloom.schema import APPOINTMENTS_ARCHIVE, ROOMS
+from wardloom.session import concurrently
 from wardloom.sources.database import PARTITION, Change, ConcurrentChangeError, Database, open_tables, register_views
+from wardloom.sources.files import RemotePath
 from wardloom.sources.scratch import materialize, shared_folder
 
 ROOM = (1, "R-1", "UCI", Decimal("10.00"))
@@ -120,3 +122,15 @@ def test_a_cluster_must_name_its_checkpoint_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_change_discards_its_own_intermediate_results_and_no_others(spark, source, target):
+    earlier, made = materialize(spark.range(3)), []
+
+    def plan(tables):
+        made.extend(concurrently(spark, materialize, [tables["rooms"], tables["departments"]]))
+        return Change(replace={"rooms": made[0]})
+
+    assert rows_of(Database(spark, source, target).apply("job", plan)["rooms"]) == [ROOM]
+    assert not any(RemotePath(spark, file).exists() for table in made for file in table.inputFiles())
+    assert earlier.count() == 3

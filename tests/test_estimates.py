@@ -31,7 +31,8 @@ def test_repeating_and_reordering_bookings_changes_no_estimate(spark, large_hosp
 
     repeated = Database(spark, large_hospital).apply("repeat", repeat)
     columns = ["department_id", "period", "patient_estimate"]
-    before, after = (rows_of(approx_distinct_patients(spark, source), *columns) for source in (large_hospital, repeated))
+    before = rows_of(approx_distinct_patients(spark, large_hospital), *columns)
+    after = rows_of(approx_distinct_patients(spark, repeated), *columns)
     assert before == after
 
 
@@ -39,7 +40,8 @@ def test_repeating_and_reordering_bookings_changes_no_estimate(spark, large_hosp
 def test_cost_percentiles_are_real_costs_close_to_their_rank(spark, request, database):
     source = request.getfixturevalue(database)
     exact = duck(source).sql(
-        """SELECT room_type, list_sort(list((epoch_us(discharge_date) - epoch_us(admission_date)) // 86400000000 * daily_rate))
+        """SELECT room_type,
+                  list_sort(list((epoch_us(discharge_date) - epoch_us(admission_date)) // 86400000000 * daily_rate))
            FROM admissions JOIN rooms USING (room_id) WHERE discharge_date >= admission_date GROUP BY room_type"""
     )
     costs_of = dict(exact.fetchall())

@@ -94,7 +94,8 @@ def test_full_name_is_null_if_a_part_is(spark):
 
 @pytest.mark.parametrize("digits", [1, 3, 4])
 def test_distinct_numbers_are_a_shuffled_permutation(spark, digits):
-    drawn = [row[0] for row in spark.range(10**digits).select(Draws(F.col("id"), 5).distinct_number("n", digits)).collect()]
+    number = Draws(F.col("id"), 5).distinct_number("n", digits)
+    drawn = [row[0] for row in spark.range(10**digits).select(number).collect()]
     assert sorted(drawn) == list(range(10**digits))
     assert digits == 1 or len({b - a for a, b in zip(drawn, drawn[1:])}) > 100
 

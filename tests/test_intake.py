@@ -1,4 +1,3 @@
-from collections import Counter
 from datetime import date
 from decimal import Decimal
 from types import SimpleNamespace
@@ -38,14 +37,17 @@ def one_by_one(tables):
         )
         if r.request_kind == "from_appointment" and r.appointment_id in visits:
             *_, patient, doctor = visits[r.appointment_id]
-            stays.append((r.requested_at, "Ingreso de Urgencia - Derivado de Consulta", patient, first_room["UCI"], doctor))
+            diagnosis = "Ingreso de Urgencia - Derivado de Consulta"
+            stays.append((r.requested_at, diagnosis, patient, first_room["UCI"], doctor))
             completed.add(r.appointment_id)
         elif r.request_kind == "by_natural_key" and r.dni in patient_of and r.room_number in room_of:
-            stays.append((r.requested_at, "Ingreso Bloqueado Seguro", patient_of[r.dni], room_of[r.room_number], min(doctors)))
+            diagnosis = "Ingreso Bloqueado Seguro"
+            stays.append((r.requested_at, diagnosis, patient_of[r.dni], room_of[r.room_number], min(doctors)))
         elif r.request_kind == "with_fallback" and registrable:
             preferred = r.room_id in room_of.values()
             diagnosis = "Observación Preferencial" if preferred else "Observación Estándar (Fallback)"
-            stays.append((r.requested_at, diagnosis, r.dni, r.room_id if preferred else first_room["General"], min(doctors)))
+            room = r.room_id if preferred else first_room["General"]
+            stays.append((r.requested_at, diagnosis, r.dni, room, min(doctors)))
             persons.append(row[4:10])
             patient_of[r.dni] = r.dni
         elif r.request_kind == "register_and_book" and registrable and r.doctor_id in doctors:
@@ -64,15 +66,16 @@ def test_the_written_tables_equal_those_of_handling_requests_one_by_one(spark, a
         old[name], new[name] = rows[: len(awkward_rows[name])], rows[len(awkward_rows[name]) :]
     dni_of = {patient[0]: patient[1] for patient in new["patients"]}
 
-    assert (old["patients"], old["admissions"]) == (sorted(awkward_rows["patients"]), sorted(awkward_rows["admissions"]))
+    assert old["patients"] == sorted(awkward_rows["patients"])
+    assert old["admissions"] == sorted(awkward_rows["admissions"])
     assert old["appointments"] == [
         (key, time, "Completada" if key in completed else status, *rest)
         for key, time, status, *rest in sorted(awkward_rows["appointments"])
     ]
     assert [patient[1:] for patient in new["patients"]] == persons
-    assert [(time, status, dni_of[patient], doctor) for _, time, status, patient, doctor in new["appointments"]] == bookings
+    assert [(*visit[1:3], dni_of[visit[3]], visit[4]) for visit in new["appointments"]] == bookings
     assert [(s[1], s[3], dni_of.get(s[4], s[4]), *s[5:]) for s in new["admissions"] if s[2] is None] == stays
-    assert any(diagnosis == "Ingreso Bloqueado Seguro" and isinstance(patient, str) for _, diagnosis, patient, *_ in stays)
+    assert any(stay[1] == "Ingreso Bloqueado Seguro" and stay[2] in dni_of.values() for stay in stays)
 
 
 def test_restarts_and_later_runs_apply_each_request_once(spark, tmp_path):
@@ -98,7 +101,7 @@ def test_restarts_and_later_runs_apply_each_request_once(spark, tmp_path):
         ([DOCTOR], "Privada", ["no_room", "unavailable", "unknown_kind"]),
     ],
 )
-def test_missing_rooms_and_doctors_reject_requests_without_a_trace(spark, tmp_path, target, doctors, room_type, reasons):
+def test_missing_rooms_and_doctors_reject_requests_whole(spark, tmp_path, target, doctors, room_type, reasons):
     source = write_database(
         tmp_path,
         doctors=doctors,
@@ -116,5 +119,5 @@ def test_missing_rooms_and_doctors_reject_requests_without_a_trace(spark, tmp_pa
     process_intake_queue(spark, source, target)
     tables = open_tables(spark, target)
     assert [reason for _, reason in rows_of(tables["rejected_intake_requests"], "request_id", "reason")] == reasons
-    assert Counter(row.status for row in tables["appointments"].collect()) == Counter({None: 1, "Programada": len(doctors)})
+    assert rows_of(tables["appointments"], "status") == [(None,)] + [("Programada",)] * len(doctors)
     assert (tables["patients"].count(), tables["admissions"].count()) == (1 + len(doctors), len(doctors))

@@ -18,7 +18,8 @@ def facts(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_equals_a_plain_join(spark, at_any_size, facts, how):
-    table = frame(spark, "key int, label string", [(7, "a"), (7, "b"), (None, "c"), *((n, "d") for n in range(10, 900))])
+    labels = [(7, "a"), (7, "b"), (None, "c"), *((n, "d") for n in range(10, 900))]
+    table = frame(spark, "key int, label string", labels)
     assert rows_of(lookup(facts, {"key": table}, how)) == rows_of(facts.join(table, "key", how))
 
 
@@ -75,7 +76,8 @@ def test_asof_join_equals_a_search_of_all_entries(spark, as_if_huge, forward, st
     def match(key, time):
         if key is None or time is None:
             return None
-        gaps = [(since - time if forward else time - since, e) for e, k, since in history if k == key and since is not None]
+        dated = [(entry, since) for entry, owner, since in history if owner == key and since is not None]
+        gaps = [(since - time if forward else time - since, entry) for entry, since in dated]
         return max(((-gap, entry) for gap, entry in gaps if gap >= strict), default=(0, None))[1]
 
     assert rows_of(joined, "id", "entry") == [(n, match(key, time)) for n, key, time in rows]

@@ -70,7 +70,8 @@ def test_hubs_link_exactly_the_overlapping_owners_in_few_rows(spark, as_if_huge)
         for n in range(600)
         for start in [rng.randrange(400)]
     ]
-    rows = overlap_hubs(frame(spark, "key int, owner int, id int, start int, end int", intervals), "key", "owner").collect()
+    table = frame(spark, "key int, owner int, id int, start int, end int", intervals)
+    rows = overlap_hubs(table, "key", "owner").collect()
     hubs = defaultdict(set)
     for row in rows:
         hubs[row.key, row.level, row.block].add((row.owner, row.is_core))
@@ -99,7 +100,8 @@ def test_referral_rank_equals_a_plain_power_iteration(spark, request, database,
         request.getfixturevalue("as_if_huge")
     doctors = [key for (key,) in duck(source).sql("SELECT doctor_id FROM doctors ORDER BY 1").fetchall()]
     paths = duck(source).sql(
-        """SELECT list(doctor_id ORDER BY date_time, appointment_id) FROM appointments SEMI JOIN doctors USING (doctor_id)
+        """SELECT list(doctor_id ORDER BY date_time, appointment_id)
+           FROM appointments SEMI JOIN doctors USING (doctor_id)
            WHERE status = 'Completada' GROUP BY patient_id"""
     )
     steps = [(a, b) for (path,) in paths.fetchall() for a, b in pairwise(path) if a != b]

@@ -25,7 +25,7 @@ CORE = [table.name for table in CORE_TABLES]
         (admissions.append_admissions, "admissions", "rejected_new_admissions"),
     ],
 )
-def test_appended_and_rejected_rows_add_up_and_are_taken_once(spark, awkward, awkward_rows, target, job, table, rejected):
+def test_each_row_is_appended_or_rejected_exactly_once(spark, awkward, awkward_rows, target, job, table, rejected):
     with stopped_at_publication():
         job(spark, awkward, target)
     log = rows_of(job(spark, awkward, target))
@@ -69,7 +69,7 @@ def test_every_record_is_loaded_or_set_aside_with_its_text(spark, awkward, awkwa
     assert others and rows_of(open_tables(spark, target)[f"malformed_{table}"], "line_id", "csv_line") == others
 
 
-def test_bulk_load_numbers_rows_in_file_order_and_survives_bad_deliveries(spark, as_if_huge, awkward_rows, tmp_path, target):
+def test_bulk_load_keeps_file_order_and_survives_bad_deliveries(spark, as_if_huge, awkward_rows, tmp_path, target):
     lines = awkward_rows["load_lines"]
     sound = write_database(tmp_path / "sound", load_lines=lines)
     with stopped_at_publication(2):
@@ -83,7 +83,8 @@ def test_bulk_load_numbers_rows_in_file_order_and_survives_bad_deliveries(spark,
     assert loaded["patients"] == [(7, "NULL", "", "Paz", date(2020, 2, 29), None, "")]
     assert loaded["rooms"] == [(1, "R1", "UCI", Decimal("100.01"))]
 
-    faulty = write_database(tmp_path / "faulty", load_lines=[(1, 9, "rooms", "1,R1,UCI,1"), (2, 9, "rooms", "2,R1,UCI,1")])
+    same_number_twice = [(1, 9, "rooms", "1,R1,UCI,1"), (2, 9, "rooms", "2,R1,UCI,1")]
+    faulty = write_database(tmp_path / "faulty", load_lines=same_number_twice)
     assert rows_of(deliveries.bulk_load_all_or_nothing(spark, faulty, target)) == [(9, "rooms", 2, False, 0)]
     assert contents(spark, target, *CORE) == loaded
     assert contents(spark, target, "load_refusals") == {"load_refusals": [(9, "rooms", "unique", "room_number", 2)]}
@@ -113,7 +114,8 @@ def test_a_sample_has_all_rows_of_its_patients_and_no_others(spark, awkward, awk
     for name, column in [("patients", 0), ("appointments", 3), ("admissions", 4)]:
         expected[name] = [row for row in expected[name] if row[column] in chosen]
     assert contents(spark, target, *CORE) == expected
-    visits, stays = Counter(row[3] for row in expected["appointments"]), Counter(row[4] for row in expected["admissions"])
+    visits = Counter(row[3] for row in expected["appointments"])
+    stays = Counter(row[4] for row in expected["admissions"])
     assert counts == [(key, visits[key], stays[key]) for key in sorted(chosen)]
     with configured(spark, AS_IF_HUGE):
         assert rows_of(copies.sample_consistent_database(spark, awkward, fraction=0.5)) == counts
@@ -126,7 +128,7 @@ def test_a_tenth_of_low_and_of_high_ids_is_sampled(spark, hospital):
         assert abs(len(chosen.intersection(part)) - 0.1 * len(part)) <= 4 * math.sqrt(0.09 * len(part))
 
 
-def test_every_kind_of_breach_in_stored_tables_is_named(spark, at_any_size, tmp_path):
+def test_every_kind_of_breach_in_stored_tables_is_named(spark, at_any_size, tmp_path, target):
     source = write_database(
         tmp_path,
         departments=[(1, "Same"), (2, "Same"), (3, "same", "x" * 51), (None, "Other")],
@@ -134,7 +136,11 @@ def test_every_kind_of_breach_in_stored_tables_is_named(spark, at_any_size, tmp_
         rooms=[(1, "R", "Suite", Decimal("-0.01"))],
         admissions=[(8, at("2023-01-02"), at("2023-01-01"), "", 1, 1, 1)],
     )
-    assert rows_of(check_stored_tables(spark, source)) == [
+    scorecard = rows_of(check_stored_tables(spark, source, target))
+    assert {("departments", "unique", "name", 4, 2), ("patients", "check", "gender", 0, 0)} < set(scorecard)
+    assert sum(row[-1] for row in scorecard) == 12
+    found = open_tables(spark, target)["stored_violations"]
+    assert rows_of(found, "table_name", "row_key", "kind", "column_name") == [
         ("admissions", 8, "check", "discharge_date"),
         ("admissions", 8, "foreign_key", "patient_id"),
         ("departments", None, "primary_key", "department_id"),

@@ -7,7 +7,9 @@ from tests.helpers import add_file, at, contents, rows_of, stopped_at_publicatio
 from wardloom.operators.validation import IntegrityError
 from wardloom.plans.maintenance import appointments, departments, patients, rooms
 from wardloom.plans.maintenance.run import maintenance_run
-from wardloom.sources.database import open_tables
+from wardloom.plans.maintenance.tables import compact_tables, create_tables, truncate_tables
+from wardloom.schema import TABLES
+from wardloom.sources.database import PARTITION, Change, Database, open_tables
 
 ROOM = (7, "R-7", "General", Decimal("100.10"))
 DEAREST_ROOM = (8, "R-8", "UCI", Decimal("99999999.99"))
@@ -115,3 +117,31 @@ def test_a_maintenance_run_stopped_between_any_two_changes_ends_in_the_same_tabl
     maintenance_run(spark, awkward, interrupted)
     assert open_tables(spark, interrupted).manifest.version == 11
     assert contents(spark, interrupted) == contents(spark, straight)
+
+
+def test_creating_tables_adds_only_the_missing_ones(spark, tmp_path):
+    add_file(tmp_path, "rooms", [ROOM])
+    counts = dict(create_tables(spark, tmp_path, tmp_path).collect())
+    assert len(counts) == 9 and {name for name, count in counts.items() if count} == {"rooms"}
+    assert all(open_tables(spark, tmp_path)[name].schema == TABLES[name].schema for name in counts)
+
+
+def test_truncating_cascades_to_dependants_only(spark, awkward, target):
+    emptied = dict(truncate_tables(spark, awkward, target, names=["departments"]).collect())
+    assert emptied == dict.fromkeys(["departments", "doctors", "appointments", "admissions"], 0)
+    assert contents(spark, target, "patients", "rooms") == contents(spark, awkward, "patients", "rooms")
+    with pytest.raises(ValueError, match="wards"):
+        truncate_tables(spark, awkward, target, names=["wards"])
+
+
+def test_compacting_merges_scattered_folders_and_keeps_every_row(spark, target):
+    database = Database(spark, target, target)
+    for partition in (1, 1, 2):
+        rows = spark.range(3)
+        change = Change(append={"plain": rows, "parted": rows.selectExpr("id", f"{partition} AS {PARTITION}")})
+        before = database.apply("fill", lambda tables, change=change: change)
+    compact_tables(spark, target, target, most_folders=1)
+    after = open_tables(spark, target)
+    assert contents(spark, after) == contents(spark, before)
+    assert [len(after.stored(name).folders) for name in ("plain", "parted")] == [1, 2]
+    assert after.stored("parted").folders_for([2]) == before.stored("parted").folders_for([2])

@@ -51,7 +51,6 @@ def test_cancellation_scores_rank_and_are_calibrated_on_held_out_months(spark, r
            WHERE date_time < '2023-11-01' AND status IN ('Cancelada', 'Completada')""",
     )
     mean_score, share_cancelled = np.mean(scored, axis=0)
-    print("METRIC cancel", area_under_roc(scored), mean_score, share_cancelled)
     assert area_under_roc(scored) >= 0.68 and abs(mean_score - share_cancelled) <= 0.03
 
 
@@ -64,7 +63,6 @@ def test_stay_lengths_beat_the_median_on_held_out_months(spark, realistic):
                   avg(abs(days - (SELECT median(days) FROM stays WHERE discharge_date < '2023-08-01')))
            FROM result JOIN stays USING (admission_id) WHERE days >= 0""",
     )
-    print("METRIC length", error / error_of_median)
     assert error <= 0.7 * error_of_median
 
 
@@ -77,7 +75,6 @@ def test_readmission_scores_rank_held_out_discharges(spark, realistic):
                                               AND n.admission_date <= s.discharge_date + INTERVAL 720 HOURS)
            FROM result JOIN admissions s USING (admission_id) WHERE discharge_date < '2023-10-01'""",
     )
-    print("METRIC readmit", area_under_roc(scored), len(scored))
     assert area_under_roc(scored) >= 0.6
 
 
@@ -92,7 +89,6 @@ def test_the_forecast_beats_the_recent_mean(spark, realistic):
            SELECT sum(abs(coalesce(n, 0) - predicted_count)), sum(abs(coalesce(n, 0) - coalesce(mean, 0)))
            FROM result LEFT JOIN demand USING (department_id, forecast_date) LEFT JOIN recent USING (department_id)""",
     )
-    print("METRIC forecast", error / error_of_mean)
     assert error <= 0.85 * error_of_mean
 
 
@@ -137,16 +133,19 @@ def test_admissions_after_a_discharge_do_not_influence_its_score(spark, awkward)
     day = "TIMESTAMP_NTZ '2023-10-01'"
     changed = altered(spark, awkward, "admissions", lambda rows: delete(rows, F.expr(f"admission_date > {day}")))
     earlier = changed["admissions"].where(f"discharge_date <= {day}")
-    assert_same_scores(*(predict_readmission(spark, s).join(earlier, "admission_id", "left_semi") for s in (awkward, changed)))
+    both = (predict_readmission(spark, source) for source in (awkward, changed))
+    assert_same_scores(*(scores.join(earlier, "admission_id", "left_semi") for scores in both))
 
 
 def test_the_forecast_covers_each_department_and_day_and_ignores_the_future(spark, awkward, empty):
     past = altered(spark, awkward, "appointments", lambda rows: rows.where("date_time < TIMESTAMP_NTZ '2023-10-01'"))
     forecast = rows_of(forecast_department_demand(spark, awkward))
     departments = rows_of(past["appointments"].join(past["doctors"], "doctor_id").select("department_id").distinct())
-    assert [row[:2] for row in forecast] == [(key, date(2023, 10, day)) for (key,) in departments for day in range(1, 29)]
+    days = [date(2023, 10, day) for day in range(1, 29)]
+    assert [row[:2] for row in forecast] == [(key, day) for (key,) in departments for day in days]
     assert all(0 <= row[2] < math.inf for row in forecast)
-    assert [row[2] for row in rows_of(forecast_department_demand(spark, past))] == pytest.approx([row[2] for row in forecast])
+    without_future = rows_of(forecast_department_demand(spark, past))
+    assert [row[2] for row in without_future] == pytest.approx([row[2] for row in forecast])
     assert forecast_department_demand(spark, empty).collect() == []
 
 
@@ -164,7 +163,6 @@ def test_five_segments_explain_over_half_of_the_variance(spark, request, target,
     segments, points = np.array(rows)[:, 0], np.array(rows)[:, 1:]
     points /= points.std(axis=0)
     within = sum(points[segments == n].var(axis=0).sum() * (segments == n).sum() for n in range(5))
-    print("METRIC segments", within / points.size)
     assert within <= 0.5 * points.size
     tables = open_tables(spark, target)
     assert len(rows) == tables["patients"].count()
@@ -184,18 +182,17 @@ def test_themes_follow_the_condition_rather_than_the_wording_around_it(spark, tm
     conditions = ["Fractura de cadera", "Infección urinaria", "Crisis asmática", "Sepsis"]
     endings = ["leve", "grave, con fiebre", "leve. Revisar mañana", "grave"]
     texts = [f"{conditions[n % 4]} {endings[n // 4 % 4]}" for n in range(320)] + ["", "123", "de la", "únicamente"]
-    source = write_database(tmp_path, admissions=[{"admission_id": n, "diagnosis": text} for n, text in enumerate(texts)])
+    source = write_database(tmp_path, admissions=[(n, None, None, text) for n, text in enumerate(texts)])
     themes = [theme for _, theme in rows_of(diagnosis_themes(spark, source, target, themes=4), "admission_id", "theme")]
     assert themes[320:] == ["(unspecified)"] * 4
     for n, condition in enumerate(conditions):
         (theme,) = set(themes[n:320:4])
         assert set(theme.split()) == set(condition.lower().split()) - {"de"}
-    assert [count for (count,) in rows_of(open_tables(spark, target)["diagnosis_themes"], "stay_count")] == [4] + [80] * 4
+    assert rows_of(open_tables(spark, target)["diagnosis_themes"], "stay_count") == [(4,)] + [(80,)] * 4
 
 
 @pytest.mark.parametrize("database", ["hospital", "awkward", "empty"])
 def test_every_stay_gets_one_theme(spark, request, database):
     source = request.getfixturevalue(database)
     themes = diagnosis_themes(spark, source)
-    print("METRIC themes", Counter(row.theme for row in themes.collect()))
     assert rows_of(themes.dropna(), "admission_id") == rows_of(open_tables(spark, source)["admissions"], "admission_id")

@@ -1,6 +1,9 @@
 from decimal import Decimal
 
+import pytest
+
 from tests.helpers import assert_matches_sql, at, rows_of, write_database
+from wardloom.plans.reports.ad_hoc import run_sql
 from wardloom.plans.reports.appointments import busy_doctors, monthly_appointment_share
 from wardloom.plans.reports.departments import department_performance
 from wardloom.plans.reports.publishing import publish_reports
@@ -63,3 +66,19 @@ def test_publishing_again_replaces_the_edition_and_keeps_empty_reports_typed(spa
     (folder,) = open_tables(spark, target).stored("busy_doctors").folders
     assert folder.endswith("/busy_doctors")
     assert spark.read.parquet(folder).columns == busy_doctors(spark, empty).columns
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        "SELECT patient_id FROM patients WHERE email LIKE '_@%.com' AND gender IN ('F', 'O')",
+        "SELECT room_id FROM rooms WHERE room_id NOT IN (SELECT room_id FROM staged_admissions)",
+        """SELECT room_id FROM rooms r
+           WHERE daily_rate = (SELECT max(daily_rate) FROM rooms WHERE room_type = r.room_type)""",
+        """WITH staff AS (SELECT location FROM doctors d, departments p WHERE d.department_id = p.department_id)
+           SELECT location, count(*) AS n FROM staff GROUP BY 1 HAVING n > 1 ORDER BY n DESC, 1 NULLS LAST LIMIT 3""",
+    ],
+    ids=["pattern", "not_in_with_nulls", "correlated", "named_subquery"],
+)
+def test_ad_hoc_sql(spark, awkward, query):
+    assert_matches_sql(run_sql(spark, awkward, query=query), awkward, query)

@@ -60,7 +60,8 @@ def test_a_hot_key_is_spread_over_tasks_even_if_all_its_times_tie(spark, as_if_h
 def test_number_rows_is_dense_and_ordered_across_partitions(spark, at_any_size):
     rows = spark.range(3000, numPartitions=5).selectExpr("id", "string(id * 7919 % 3001) AS text")
     numbered = number_rows(rows, "n", ["text"], after=2**40)
-    assert rows_of(numbered, "n", "text") == list(enumerate(sorted(str(n * 7919 % 3001) for n in range(3000)), 2**40 + 1))
+    texts = sorted(str(n * 7919 % 3001) for n in range(3000))
+    assert rows_of(numbered, "n", "text") == list(enumerate(texts, start=2**40 + 1))
 
 
 def test_number_rows_can_skip_rows(spark, at_any_size):

@@ -14,7 +14,10 @@ from wardloom.streaming.feed import stream_ingest_feed, stream_merge_appointment
 from wardloom.streaming.totals import stream_department_activity, stream_department_revenue
 
 ONE_FILE_PER_BATCH = {"spark.wardloom.maxBatchBytes": "1"}
-QUARANTINES = {stream_ingest_feed: "rejected_appointment_events", stream_merge_appointments: "unmerged_appointment_events"}
+QUARANTINES = {
+    stream_ingest_feed: "rejected_appointment_events",
+    stream_merge_appointments: "unmerged_appointment_events",
+}
 
 
 @pytest.mark.parametrize(
@@ -27,7 +30,7 @@ QUARANTINES = {stream_ingest_feed: "rejected_appointment_events", stream_merge_a
         (stream_department_revenue, "admissions"),
     ],
 )
-def test_batches_stops_and_later_arrivals_do_not_change_the_result(spark, awkward_rows, tmp_path, target, job, streamed):
+def test_batches_stops_and_late_files_do_not_change_the_result(spark, awkward_rows, tmp_path, target, job, streamed):
     rows = awkward_rows[streamed]
     source = write_database(tmp_path / "source", **{**awkward_rows, streamed: rows[0::3]})
     add_file(source, streamed, rows[1::3])
@@ -44,7 +47,8 @@ def test_batches_stops_and_later_arrivals_do_not_change_the_result(spark, awkwar
     tables = open_tables(spark, target)
     assert tables.manifest.version == 3
     if job in QUARANTINES:
-        invalid = f"SELECT event_id FROM appointment_feed EXCEPT SELECT event_id FROM ({equivalent_sql(stream_ingest_feed)})"
+        valid = equivalent_sql(stream_ingest_feed)
+        invalid = f"SELECT event_id FROM appointment_feed EXCEPT SELECT event_id FROM ({valid})"
         assert_matches_sql(tables[QUARANTINES[job]].where("reason IS NOT NULL").select("event_id"), source, invalid)
 
 
@@ -63,7 +67,8 @@ def test_a_late_event_does_not_revive_a_deleted_row_and_other_partitions_are_lef
     assert rows_of(stream_merge_appointments(spark, source, target), "appointment_id") == [(far_id,)]
     assert open_tables(spark, target).stored("appointments").folders == folders
 
-    add_file(source, "appointment_feed", [(10, noon, noon, "insert", 1, noon, None, 1, 1), (11, noon, noon, "delete", far_id)])
+    newer = [(10, noon, noon, "insert", 1, noon, None, 1, 1), (11, noon, noon, "delete", far_id)]
+    add_file(source, "appointment_feed", newer)
     assert rows_of(stream_merge_appointments(spark, source, target), "appointment_id") == [(1,)]
 
 

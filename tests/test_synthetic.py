@@ -76,7 +76,8 @@ def test_appointments(spark, hospital):
     statuses = ["Programada", "Completada", "Cancelada"]
     cells = [(doctor, status) for doctor in ids_up_to_size_of(hospital, "doctors") for status in statuses]
     assert_spread_like(((row.doctor_id, row.status) for row in rows), cells)
-    assert_spread_like((row.patient_id // 100 for row in rows), (n // 100 for n in ids_up_to_size_of(hospital, "patients")))
+    patient_ids = ids_up_to_size_of(hospital, "patients")
+    assert_spread_like((row.patient_id // 100 for row in rows), (key // 100 for key in patient_ids))
 
 
 def test_admissions(spark, hospital):
@@ -121,7 +122,9 @@ def test_the_tier_comes_from_the_argument_then_the_environment(monkeypatch):
     monkeypatch.delenv(tiers.TIER_VARIABLE, raising=False)
     assert tiers.choose_tier(None) is tiers.LIGHT
     monkeypatch.setenv(tiers.TIER_VARIABLE, "masivo")
-    assert [tiers.choose_tier(name) for name in (None, "moderado", "MASIVO")] == [tiers.MASSIVE, tiers.MODERATE, tiers.LIGHT]
+    assert tiers.choose_tier(None) is tiers.MASSIVE
+    assert tiers.choose_tier("moderado") is tiers.MODERATE
+    assert tiers.choose_tier("MASIVO") is tiers.LIGHT
 
 
 def test_populating_is_repeatable_and_never_publishes_invalid_tables(spark, target, monkeypatch):

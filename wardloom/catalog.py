@@ -52,6 +52,7 @@ from wardloom.plans.maintenance.departments import soft_delete_department
 from wardloom.plans.maintenance.patients import delete_orphan_patients, migrate_email_domain
 from wardloom.plans.maintenance.rooms import insert_rooms, project_room_budget, reprice_rooms, upsert_rooms
 from wardloom.plans.maintenance.run import maintenance_run
+from wardloom.plans.maintenance.tables import compact_tables, create_tables, truncate_tables
 from wardloom.plans.models.cancellations import predict_cancellation, score_cancellation
 from wardloom.plans.models.demand import forecast_department_demand
 from wardloom.plans.models.segments import segment_patients
@@ -59,6 +60,7 @@ from wardloom.plans.models.stays import predict_readmission, predict_stay_length
 from wardloom.plans.models.themes import diagnosis_themes
 from wardloom.plans.quality.staged import check_foreign_keys, check_primary_keys, check_row_rules, check_unique_dni
 from wardloom.plans.quality.stored import check_delete_restrict, check_stored_tables
+from wardloom.plans.reports.ad_hoc import run_sql
 from wardloom.plans.reports.appointments import (
     appointment_details,
     busy_doctors,
@@ -91,6 +93,7 @@ from wardloom.streaming.totals import stream_department_activity, stream_departm
 
 _ALL = (
     # Reports
+    run_sql,
     appointment_details,
     busy_doctors,
     patient_visit_sequence,
@@ -143,6 +146,9 @@ _ALL = (
     reprice_rooms,
     project_room_budget,
     maintenance_run,
+    create_tables,
+    truncate_tables,
+    compact_tables,
     # Intake requests
     admit_from_appointments,
     admit_with_fallback,

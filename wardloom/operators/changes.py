@@ -6,7 +6,6 @@ As in SQL, new values are computed from the old row, and a row whose condition i
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -88,28 +87,17 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return rows.groupBy(*keys).agg(latest.alias("_latest")).select(*keys, "_latest.*").select(*rows.columns)
 
 
-class Upsert(NamedTuple):
-    """``merged`` is the table afterwards. ``touched`` has the id of each incoming row, ``inserted`` and ``changed``."""
-
-    merged: DataFrame
-    touched: DataFrame
-
-
-def upsert(stored: DataFrame, incoming: DataFrame, table: Table, on: str) -> Upsert:
+def upsert(stored: DataFrame, incoming: DataFrame, table: Table, on: str) -> DataFrame:
     """Merge ``incoming``, which has one row per natural key ``on``, into ``stored``.
 
     A stored row with that key keeps its id and takes all the incoming values; other rows are inserted under the
-    next free ids.
+    next free ids. Returns the whole table, with each row's ``effect``: ``inserted``, ``changed``, ``confirmed`` if
+    it was overwritten with equal values, or ``untouched``.
     """
-    values = F.struct(*table.value_columns)
-    before = stored.select(on, F.col(table.key).alias("_stored_id"), values.alias("_before"))
-    matched = lookup(conform(incoming.withColumn(table.key, F.lit(None)), table), {on: before}, "left").select(
-        *table.value_columns,
-        "_stored_id",
-        F.col("_stored_id").isNull().alias("inserted"),
-        (~values.eqNullSafe(F.col("_before"))).alias("changed"),
-    )
-    numbered = with_next_ids(matched, stored, table, [on], where=F.col("inserted"))
-    written = numbered.withColumn(table.key, F.coalesce("_stored_id", table.key))
-    untouched = stored.join(numbered.select(F.col("_stored_id").alias(table.key)), table.key, "left_anti")
-    return Upsert(untouched.unionByName(conform(written, table)), written.select(table.key, "inserted", "changed"))
+    values, new = F.struct(*table.value_columns), F.col("_new")
+    incoming = with_known_size(conform(incoming.withColumn(table.key, F.lit(None)), table))
+    effect = F.when(new.isNull(), "untouched").when(new == values, "confirmed").otherwise("changed")
+    matched = stored.join(incoming.select(on, values.alias("_new")), on, "left").withColumn("effect", effect)
+    updated = update(matched, new.isNotNull(), {name: new[name] for name in table.value_columns})
+    inserted = with_next_ids(lookup(incoming, {on: stored.select(on)}, "left_anti"), stored, table, [on])
+    return updated.select(*table.columns, "effect").unionByName(inserted.withColumn("effect", F.lit("inserted")))

@@ -6,15 +6,17 @@ part of one iteration at most. Nodes of very high degree are pre-aggregated and
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardloom.operators.joins import lookup
+from wardloom.operators.joins import Salting, lookup
 from wardloom.operators.sizes import with_known_size
-from wardloom.sources.scratch import materialize, materialize_measuring
+from wardloom.session import shuffle_partitions
+from wardloom.sources.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -26,8 +28,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     analysis", 2020). The rest take it by id, which collapses a star around its lowest id at once.
     """
     merges = []
-    edges, remaining = materialize_measuring(edges.where("a <> b"), F.count("*"))
-    while remaining or not merges:
+    edges = materialize(edges.where("a <> b"))
+    while not merges or not edges.isEmpty():
         priority = F.xxhash64("neighbour", F.lit(len(merges))) if len(merges) % 2 else F.col("neighbour")
         neighbourhoods = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
         merge = materialize(neighbourhoods.groupBy("node").agg(F.min_by("neighbour", priority).alias("leader")))
@@ -37,7 +39,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .where("new_a <> new_b")
             .selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
         )
-        edges, remaining = materialize_measuring(contracted.distinct(), F.count("*"))
+        edges = materialize(contracted.distinct())
 
     members = merges.pop()
     for merge in reversed(merges):
@@ -56,17 +58,15 @@ def nearest_sources(memberships: DataFrame, hub: Sequence[str], sources: DataFra
     reached ``node`` its ``hops`` to the nearest source, and the lowest such ``source``.
     """
     reached = with_known_size(sources).selectExpr("node", "node AS source")
-    layers = [reached]
+    layers = [reached.withColumn("hops", F.lit(0))]
     unreached = memberships
-    while True:
+    for hops in itertools.count():
         # Only the frontier, which has a source, and the nodes beyond it are carried along, so the state shrinks.
-        state, frontier_size = materialize_measuring(lookup(unreached, {"node": reached}, "left"), F.count("source"))
-        if not frontier_size:
+        state = materialize(lookup(unreached, {"node": reached}, "left"))
+        frontier, unreached = state.where("source IS NOT NULL"), state.where("source IS NULL").drop("source")
+        if frontier.isEmpty():
             break
-        frontier = state.where("source IS NOT NULL")
-        if unreached is not memberships:
-            layers.append(frontier.select("node", "source"))
-        unreached = state.where("source IS NULL").drop("source")
+        layers.append(frontier.selectExpr("node", "source", f"{hops} AS hops"))
         offers = frontier.groupBy(*hub).agg(
             F.expr("min(source) AS to_core"), F.expr("min(IF(is_core, source, NULL)) AS to_others")
         )
@@ -75,8 +75,7 @@ def nearest_sources(memberships: DataFrame, hub: Sequence[str], sources: DataFra
             .groupBy("node")
             .agg(F.expr("min(IF(is_core, to_core, to_others)) AS source"))
         )
-    numbered = (layer.selectExpr("node", f"{hops} AS hops", "source") for hops, layer in enumerate(layers))
-    return reduce(DataFrame.union, numbered).distinct()
+    return reduce(DataFrame.union, layers).select("node", "hops", "source").distinct()
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, *, iterations: int, damping: float) -> DataFrame:
@@ -84,21 +83,23 @@ def page_rank(nodes: DataFrame, edges: DataFrame, *, iterations: int, damping: f
 
     ``edges`` has one row per ``origin`` and ``destination``, both among the nodes, with a ``weight``. Nodes without
     outgoing edges spread their score over all. Since scores add up to 1, that share and the random jump together are
-    whatever the edges did not deliver, which is measured while an iteration is written.
+    whatever the edges did not deliver.
     """
     node_count = max(nodes.count(), 1)
     outgoing = with_known_size(edges.groupBy("origin").agg(F.sum("weight").alias("total")))
-    shares = materialize(
-        lookup(edges, {"origin": outgoing}).selectExpr("origin AS node", "destination", "weight / total AS share")
-    )
-    received, evenly = nodes.selectExpr("node", "0D AS received").limit(0), 1 / node_count
-
-    def with_score(rows: DataFrame) -> DataFrame:
-        score = f"{evenly!r}D + {damping!r}D * coalesce(received, 0) AS score"
-        return lookup(rows, {"node": received}, "left").selectExpr(*rows.columns, score)
-
-    for _ in range(iterations):
-        delivered = with_score(shares).groupBy("destination").agg(F.expr("sum(score * share)")).toDF("node", "received")
-        received, total = materialize_measuring(delivered, F.sum("received"))
-        evenly = (1 - damping * (total or 0)) / node_count
-    return with_score(nodes)
+    shares = lookup(edges, {"origin": outgoing}).selectExpr("origin AS node", "destination", "weight / total AS share")
+    salting = Salting.for_rows(edges.selectExpr("origin AS node"), ["node"])
+    # The edges are partitioned for the join once and kept, so that each iteration moves only scores to them.
+    links = salting.scatter(shares).repartition(shuffle_partitions(nodes.sparkSession), *salting.join_keys)
+    links = links.sortWithinPartitions(*salting.join_keys).persist()
+
+    received, score = nodes.selectExpr("node", "0D AS received").limit(0), F.lit(1 / node_count)
+    try:
+        for _ in range(iterations):
+            sent = salting.join(links, received, "left").groupBy("destination").agg(F.sum(score * F.col("share")))
+            received = materialize(sent.toDF("node", "received"))
+            delivered = F.zeroifnull(received.agg(F.sum("received")).scalar())
+            score = (1 - damping * delivered) / node_count + damping * F.zeroifnull("received")
+    finally:
+        links.unpersist()
+    return nodes.join(received, "node", "left").select("node", score.alias("score"))

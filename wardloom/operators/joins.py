@@ -8,9 +8,10 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardloom.operators.sizes import is_broadcastable, is_small
@@ -50,12 +51,50 @@ def lookup(
         if how != "inner" and is_broadcastable(profiled):
             # The left side of such a join cannot be broadcast, but its keys can, which spares shuffling the table.
             table = table.join(profiled.select(*keys), keys, "left_semi")
-        salts = {} if is_small(profiled) else hot_keys(profiled, keys)
-        joined = _salted_join(joined, table, keys, how, salts) if salts else joined.join(table, keys, how)
+        salting = Salting.for_rows(profiled, keys)
+        joined = salting.join(salting.scatter(joined), table, how)
     return joined
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+@dataclass(frozen=True)
+class Salting:
+    """How a join on ``keys`` spreads hot keys. ``tasks`` gives a key's number of salts, or is None if none is hot."""
+
+    keys: Sequence[str]
+    tasks: Column | None
+
+    @classmethod
+    def for_rows(cls, rows: DataFrame, keys: Sequence[str]) -> Salting:
+        hot = {} if is_small(rows) else _hot_keys(rows, keys)
+        if not hot:
+            return cls(keys, None)
+        # Equal values of different types hash differently, so both sides hash the key in the type that rows have.
+        key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+        tasks = F.expr(f"map({', '.join(f'{hashed}L, {count}' for hashed, count in hot.items())})")
+        return cls(keys, F.when(key_hash.isin(list(hot)), F.element_at(tasks, key_hash)).otherwise(1))
+
+    @property
+    def join_keys(self) -> list[str]:
+        return [*self.keys] if self.tasks is None else [*self.keys, _SALT]
+
+    def scatter(self, rows: DataFrame) -> DataFrame:
+        """Give each row one of its key's salts.
+
+        The partition id spreads rows that are exact copies. Unlike a random number, it and the row's values are the
+        same when a lost task is rerun, so each row goes to the same place again.
+        """
+        if self.tasks is None:
+            return rows
+        return rows.withColumn(_SALT, F.pmod(F.hash(*rows.columns, F.spark_partition_id()), self.tasks))
+
+    def join(self, scattered: DataFrame, table: DataFrame, how: JoinType) -> DataFrame:
+        """Join scattered rows with a table, giving every salt of a key a copy of that key's rows in the table."""
+        if self.tasks is not None:
+            table = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self.tasks - 1)))
+        return scattered.join(table, self.join_keys, how).drop(_SALT)
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """Estimate from a sample which keys are too large for one task: key hash -> number of tasks to use."""
     spark = rows.sparkSession
     slice_rows = MIN_SLICE_ROWS.get(spark)
@@ -72,17 +111,3 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     )
     most_tasks = 4 * shuffle_partitions(spark)
     return {key.key_hash: min(most_tasks, math.ceil(key.sampled / sampled_per_slice)) for key in heaviest}
-
-
-def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: JoinType, salts: dict[int, int]) -> DataFrame:
-    """Scatter the rows of each hot key over its salts, and give every salt a copy of that key's table rows."""
-    # Equal values of different types hash differently, so both sides hash the key in the type that rows have.
-    typed_keys = [F.col(key).try_cast(rows.schema[key].dataType) for key in keys]
-    key_hash = F.xxhash64(*typed_keys)
-    salt_counts = F.expr("map({})".format(", ".join(f"{hashed}L, {count}" for hashed, count in salts.items())))
-    salt_count = F.when(key_hash.isin(list(salts)), F.element_at(salt_counts, key_hash)).otherwise(1)
-    # The partition id spreads rows that are exact copies. Unlike a random salt, it and the row's values are the
-    # same when a lost task is rerun, so each row goes to the same place again.
-    scattered = rows.withColumn(_SALT, F.pmod(F.hash(*rows.columns, F.spark_partition_id()), salt_count))
-    copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salt_count - 1)))
-    return scattered.join(copied, [*keys, _SALT], how).drop(_SALT)

@@ -31,15 +31,20 @@ def number_rows(
     indexed = materialize(
         rows.orderBy(*order).withColumns({name: F.monotonically_increasing_id(), "_after": F.lit(after)})
     )
-    partition = F.shiftright(name, _INDEX_BITS).cast("int")
     index = F.col(name).bitwiseAND((1 << _INDEX_BITS) - 1)
-
-    sizes = dict(indexed.groupBy(partition).count().collect())  # one row per shuffle partition
-    starts = accumulate((sizes.get(earlier, 0) for earlier in range(max(sizes, default=0))), initial=1)
-    number = F.col("_after") + F.get(F.from_json(F.lit(json.dumps(list(starts))), "array<bigint>"), partition) + index
+    number = F.col("_after") + _rows_before(indexed, F.shiftright(name, _INDEX_BITS).cast("int")) + index + 1
     return indexed.withColumn(name, number if where is None else F.when(where, number)).drop("_after")
 
 
+def _rows_before(table: DataFrame, partition: Column) -> Column:
+    """The number of rows in the partitions before a row's own."""
+    if len(table.inputFiles()) <= 1:
+        return F.lit(0)
+    sizes = dict(table.groupBy(partition).count().collect())  # one row per shuffle partition
+    totals = accumulate((sizes.get(earlier, 0) for earlier in range(max(sizes))), initial=0)
+    return F.get(F.from_json(F.lit(json.dumps(list(totals))), "array<bigint>"), partition)
+
+
 def highest_id(column: str, *tables: DataFrame) -> Column:
     """The largest value of ``column`` in any of the tables, or 0 if there is none, as a scalar subquery."""
     ids = reduce(DataFrame.union, (table.select(column) for table in tables))

@@ -36,4 +36,6 @@ def describe_exactly(rows: DataFrame, keys: Sequence[str], column: str, percenti
         for name, level in percentiles.items()
     ]
     mean = F.sum(value.cast("double") * copies) / F.sum(copies)
-    return ranked.groupBy(*keys).agg(F.sum(copies).alias("count"), mean.alias("mean"), *picks, F.max(value).alias("max"))
+    return ranked.groupBy(*keys).agg(
+        F.sum(copies).alias("count"), mean.alias("mean"), *picks, F.max(value).alias("max")
+    )

@@ -162,9 +162,8 @@ def _run_sliced(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column], is_hot: Column, aggregates: Mapping[str, Running]
 ) -> DataFrame:
     slice_keys = [*keys, _SLICE]
-    summaries = (
-        rows.where(is_hot).groupBy(*slice_keys).agg(*(run.summary(order).alias(name) for name, run in aggregates.items()))
-    )
+    per_slice = [run.summary(order).alias(name) for name, run in aggregates.items()]
+    summaries = rows.where(is_hot).groupBy(*slice_keys).agg(*per_slice)
     earlier_slices = {
         f"_before_{name}": run.aggregate(F.col(name)).over(_frame(keys, [F.col(_SLICE)], run.backward, exclusive=True))
         for name, run in aggregates.items()

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from wardloom.operators.joins import lookup
 from wardloom.operators.sizes import with_known_size
 from wardloom.session import shuffle_partitions
-from wardloom.sources.scratch import materialize, materialize_measuring
+from wardloom.sources.scratch import materialize
 
 # Rows with one and the same text are paired in tiles of about this many rows a side.
 _TILE_ROWS = 1000
@@ -63,9 +63,8 @@ def _candidates(texts: DataFrame, max_edits: int, crowded_above: int) -> DataFra
     ]
     sought = _segment_signatures(texts, max_edits, places)
 
-    sizes = own.groupBy("signature").count()
-    crowded, any_crowded = materialize_measuring(sizes.where(F.col("count") > crowded_above), F.count("*"))
-    if any_crowded:
+    crowded = materialize(own.groupBy("signature").count().where(F.col("count") > crowded_above))
+    if not crowded.isEmpty():
         in_crowd = lookup(sought, {"signature": crowded}, "left_semi").select("text_id").distinct()
         variants = _deletion_signatures(texts.join(in_crowd, "text_id", "left_semi"), max_edits)
         pairs = _sharing_a_signature(

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from wardloom.operators.joins import lookup
 from wardloom.schema import TEXT, Field, Table
 from wardloom.sources.database import Snapshot
-from wardloom.sources.scratch import materialize_measuring
+from wardloom.sources.scratch import materialize
 
 
 class IntegrityError(ValueError):
@@ -115,6 +115,12 @@ def violations(tables: Mapping[Table, DataFrame], keep: Sequence[str] = (), scop
     return reduce(DataFrame.unionByName, [*found, _key_violations(tables, keep, scope)])
 
 
+def checked_rules(tables: Mapping[Table, DataFrame]) -> list[tuple[str, str, str]]:
+    """The table name, kind and column name of each rule that ``violations`` checks."""
+    of_rows = [(table.name, rule.kind, rule.column) for table in tables for rule in row_rules(table)]
+    return of_rows + [(key.table.name, key.kind, key.field.name) for key in _declared_keys(tables)]
+
+
 def _key_violations(tables: Mapping[Table, DataFrame], keep: Sequence[str], scope: Sequence[str]) -> DataFrame:
     """Settle all primary, unique and foreign keys with one aggregation.
 
@@ -125,9 +131,8 @@ def _key_violations(tables: Mapping[Table, DataFrame], keep: Sequence[str], scop
     uses = reduce(DataFrame.union, (_key_uses(rows, keys, table, keep) for table, rows in tables.items()))
     value = (*scope, "owning_key", "number", "text")
     owners = uses.groupBy(*value).agg(F.count_if("owns").alias("owners"))
-    faulty = owners.where("owners <> 1").selectExpr(*value, "owners > 1 AS owns")
-    faulty, any_faulty = materialize_measuring(faulty, F.count("*"))
-    involved = lookup(uses, {(*value, "owns"): faulty}, "left_semi") if any_faulty else uses.limit(0)
+    faulty = materialize(owners.where("owners <> 1").selectExpr(*value, "owners > 1 AS owns"))
+    involved = uses.limit(0) if faulty.isEmpty() else lookup(uses, {(*value, "owns"): faulty}, "left_semi")
     labels = ", ".join(f"named_struct('kind', '{key.kind}', 'column_name', '{key.field.name}')" for key in keys)
     return involved.selectExpr(*keep, f"array({labels})[key] AS label").select(*keep, "label.*")
 

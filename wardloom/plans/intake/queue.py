@@ -83,11 +83,12 @@ def plan_intake(tables: Snapshot, requests: DataFrame, kinds: Sequence[RequestKi
 def _resolve(requests: DataFrame, tables: Snapshot, kinds: Sequence[RequestKind]) -> DataFrame:
     """Add the stored rows that requests name, and the ``person_faults`` of those that want to register a person."""
     rooms, doctors = tables["rooms"], tables["doctors"]
+    # Should a stored dni or room number repeat, the lowest id is taken rather than the request carried out twice.
     sources = {
-        "dni": tables["patients"].selectExpr("dni", "patient_id AS stored_patient_id"),
+        "dni": tables["patients"].groupBy("dni").agg(F.min("patient_id").alias("stored_patient_id")),
         "appointment_id": tables["appointments"].selectExpr("appointment_id", "struct(patient_id, doctor_id) AS visit"),
         "room_id": rooms.selectExpr("room_id", f"{_ROOM} AS room_by_id"),
-        "room_number": rooms.selectExpr("room_number", f"{_ROOM} AS room_by_number"),
+        "room_number": rooms.groupBy("room_number").agg(F.expr(f"min({_ROOM}) AS room_by_number")),
         "doctor_id": doctors.selectExpr("doctor_id", "doctor_id AS named_doctor_id"),
     }
     needed = {column: sources[column] for kind in kinds for column in kind.looks_up}

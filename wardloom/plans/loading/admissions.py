@@ -83,7 +83,8 @@ def record_discharges(
         notices = tables["staged_admissions"].select("row_id", "admission_id", "discharge_date").dropna()
         starts = stored.selectExpr("admission_id", "admission_date", "true AS is_stored")
         rules = [Rule("foreign_key", "admission_id", "is_stored IS NULL"), *row_rules(ADMISSIONS, ["discharge_date"])]
-        judged = lookup(notices, {"admission_id": starts}, "left").select(*notices.columns, reason(rules).alias("reason"))
+        matched = lookup(notices, {"admission_id": starts}, "left")
+        judged = matched.select(*notices.columns, reason(rules).alias("reason"))
         usable, unusable = split_by_reason(with_known_size(judged))
         winners = latest_per_key(usable, ["admission_id"], ["row_id"]).drop("row_id")
         return Change(

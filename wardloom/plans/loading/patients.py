@@ -58,13 +58,11 @@ def upsert_patients(
 
     def plan(tables: Snapshot) -> Change:
         valid, invalid = split_by_reason(with_reason(tables["staged_patients"], PATIENTS))
-        merged, touched = upsert(tables["patients"], latest_per_key(valid, ["dni"], ["row_id"]), PATIENTS, on="dni")
+        merged = upsert(tables["patients"], latest_per_key(valid, ["dni"], ["row_id"]), PATIENTS, on="dni")
+        outcome = "CASE effect WHEN 'inserted' THEN effect WHEN 'changed' THEN 'updated' ELSE 'unchanged' END"
         return Change(
-            replace={"patients": merged, "upserted_patients": touched},
+            replace={"patients": merged.selectExpr(*PATIENTS.columns, f"{outcome} AS outcome")},
             append={"rejected_patient_records": tables.not_yet_in("rejected_patient_records", invalid, "row_id")},
         )
 
-    after = Database(spark, source, target).apply("upsert_patients", plan, run_id)
-    outcome = "CASE WHEN inserted THEN 'inserted' WHEN changed THEN 'updated' ELSE 'unchanged' END AS outcome"
-    flagged = after["patients"].join(after["upserted_patients"], "patient_id", "left")
-    return flagged.selectExpr(*PATIENTS.columns, outcome)
+    return Database(spark, source, target).apply("upsert_patients", plan, run_id).annotated("patients")

@@ -24,7 +24,6 @@ from wardloom.schema import (
     TIMESTAMP,
 )
 from wardloom.sources.database import FIRST_RUN, Change, Database, Folder, Snapshot, Source
-from wardloom.sources.scratch import materialize
 
 
 def cancel_building_appointments(
@@ -100,20 +99,18 @@ def remove_repeated_bookings(
 ) -> DataFrame:
     """Delete appointments that equal one with a lower id in everything else.
 
-    Returns the appointments with ``copies_removed``; table ``repeated_bookings`` lists those that had copies.
+    Returns the appointments, each with the number of its ``copies_removed``.
     """
 
     def plan(tables: Snapshot) -> Change:
-        survivors = materialize(
+        survivors = (
             tables["appointments"]
             .groupBy(*APPOINTMENTS.value_columns)
             .agg(F.min("appointment_id").alias("appointment_id"), (F.count("*") - 1).alias("copies_removed"))
         )
-        repeated = survivors.where("copies_removed > 0").select("appointment_id", "copies_removed")
-        return Change(replace={"appointments": conform(survivors, APPOINTMENTS), "repeated_bookings": repeated})
+        return Change(replace={"appointments": survivors.select(*APPOINTMENTS.columns, "copies_removed")})
 
-    after = Database(spark, source, target).apply("remove_repeated_bookings", plan, run_id)
-    return after["appointments"].join(after["repeated_bookings"], "appointment_id", "left").fillna({"copies_removed": 0})
+    return Database(spark, source, target).apply("remove_repeated_bookings", plan, run_id).annotated("appointments")
 
 
 def audit_cancelled_appointments(

@@ -81,13 +81,12 @@ def upsert_rooms(
     def plan(tables: Snapshot) -> Change:
         valid, invalid = split_price_list(tables["room_changes"])
         latest = latest_per_key(valid, ["room_number"], ["changed_at", "change_id"])
-        merged, touched = upsert(tables["rooms"], latest, ROOMS, on="room_number")
+        outcome = "IF(effect IN ('changed', 'confirmed'), 'updated', effect) AS outcome"
+        merged = upsert(tables["rooms"], latest, ROOMS, on="room_number").selectExpr(*ROOMS.columns, outcome)
         rejected = tables.not_yet_in("rejected_room_changes", invalid.distinct(), "change_id")
-        return Change(replace={"rooms": merged, "upserted_rooms": touched}, append={"rejected_room_changes": rejected})
+        return Change(replace={"rooms": merged}, append={"rejected_room_changes": rejected})
 
-    after = Database(spark, source, target).apply("upsert_rooms", plan, run_id)
-    outcome = "CASE inserted WHEN true THEN 'inserted' WHEN false THEN 'updated' ELSE 'untouched' END AS outcome"
-    return after["rooms"].join(after["upserted_rooms"], "room_id", "left").selectExpr(*ROOMS.columns, outcome)
+    return Database(spark, source, target).apply("upsert_rooms", plan, run_id).annotated("rooms")
 
 
 def reprice_rooms(

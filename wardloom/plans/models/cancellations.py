@@ -64,8 +64,8 @@ def predict_cancellation(
     )
 
     def history(key: str) -> DataFrame:
-        counts = decided.groupBy(key).agg(F.count("*").alias(f"{key}_decided"), F.sum("label").alias(f"{key}_cancelled"))
-        return with_known_size(counts)
+        counts = F.count("*").alias(f"{key}_decided"), F.sum("label").alias(f"{key}_cancelled")
+        return with_known_size(decided.groupBy(key).agg(*counts))
 
     histories = {name: history(key) for key, name in _HISTORIES.items()}
     # A training row is taken out of its own history; otherwise the feature would give its label away.

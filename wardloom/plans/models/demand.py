@@ -17,7 +17,12 @@ _PRIOR_APPOINTMENTS = 500
 
 
 def forecast_department_demand(
-    spark: SparkSession, source: Source, *, start: date = date(2023, 10, 1), days: int = 28, half_life_weeks: float = 6.0
+    spark: SparkSession,
+    source: Source,
+    *,
+    start: date = date(2023, 10, 1),
+    days: int = 28,
+    half_life_weeks: float = 6.0,
 ) -> DataFrame:
     """Forecast each department's daily appointments for ``days`` from ``start``, from the appointments before it.
 

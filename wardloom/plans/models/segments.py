@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-import json
 from datetime import datetime
 
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardloom.functions.dates import timestamp
 from wardloom.plans.analytics.patients import with_activity_counts
+from wardloom.plans.models.training import k_means
 from wardloom.schema import DEFAULT_AS_OF
 from wardloom.sources.database import Change, Database, Folder, Snapshot, Source
-from wardloom.sources.scratch import materialize_measuring
+from wardloom.sources.scratch import materialize
 
 _TRAITS = ("age_days", "log_appointments", "log_admissions")
 
@@ -36,11 +35,12 @@ def segment_patients(
     def plan(tables: Snapshot) -> Change:
         values = (F.datediff(timestamp(as_of), "birth_date"), F.log1p("appointment_count"), F.log1p("admission_count"))
         counted = with_activity_counts(tables["patients"].select("patient_id", "birth_date"), tables)
-        patients, count = _with_standardised_point(counted.withColumns(dict(zip(_TRAITS, values))))
+        patients = _with_standardised_point(materialize(counted.withColumns(dict(zip(_TRAITS, values)))))
         centres = [[0.0] * len(_TRAITS)]
-        if count:
-            model = KMeans(k=segments, seed=seed, tol=0.01).fit(patients.select(array_to_vector("point").alias("features")))
-            centres = _without_idle_centres(patients, [centre.tolist() for centre in model.clusterCenters()], segments)
+        if not patients.isEmpty():
+            points = patients.select(array_to_vector("point").alias("features"))
+            fitted = k_means(segments, seed).fit(points).clusterCenters()
+            centres = _without_idle_centres(patients, [centre.tolist() for centre in fitted], segments)
 
         assigned = _assign(patients, centres)
         means = [F.avg(trait).alias(f"mean_{trait}") for trait in _TRAITS]
@@ -54,13 +54,11 @@ def segment_patients(
     return Database(spark, source, target).apply("segment_patients", plan)["patient_segments"]
 
 
-def _with_standardised_point(patients: DataFrame) -> tuple[DataFrame, int]:
-    """Add ``point``: the traits scaled to mean 0 and variance 1, or 0 if constant. Also returns the row count."""
-    moments = ", ".join(f"array(avg({t}), IF(min({t}) < max({t}), 1 / stddev_pop({t}), 0)) AS {t}" for t in _TRAITS)
-    patients, measured = materialize_measuring(patients, F.expr(f"to_json(struct(count(*) AS count, {moments}))"))
-    measured = json.loads(measured)
-    scaled = [(F.col(trait) - F.lit(measured[trait][0])) * measured[trait][1] for trait in _TRAITS]
-    return patients.withColumn("point", F.array(*scaled)), measured["count"]
+def _with_standardised_point(patients: DataFrame) -> DataFrame:
+    """Add ``point``: the traits scaled to mean 0 and variance 1, or to 0 if they are constant."""
+    moments = (f"array(avg({trait}), IF(min({trait}) < max({trait}), 1 / stddev_pop({trait}), 0))" for trait in _TRAITS)
+    measured = zip(_TRAITS, patients.selectExpr(*moments).first())
+    return patients.withColumn("point", F.array(*((F.col(trait) - mean) * scale for trait, (mean, scale) in measured)))
 
 
 def _assign(patients: DataFrame, centres: list[list[float]]) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import ElementwiseProduct, Normalizer, StopWordsRemover
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
@@ -11,12 +10,12 @@ from pyspark.sql import functions as F
 
 from wardloom.functions.text import words
 from wardloom.operators.joins import lookup
-from wardloom.plans.models.training import count_tokens, known_tokens, learn_vocabulary
+from wardloom.plans.models.training import count_tokens, k_means, known_tokens, learn_vocabulary
 from wardloom.sources.database import Change, Database, Folder, Snapshot, Source
 from wardloom.sources.scratch import materialize
 
 # Stays whose diagnosis has no recurring word form a theme of their own.
-NO_THEME, NO_THEME_LABEL = 0, "(unspecified)"
+NO_THEME, NO_LABEL = 0, "(unspecified)"
 
 # A diagnosis opens with the condition and goes on to severity and treatment, so its first words count more.
 _OPENING_WORDS, _OPENING_WEIGHT = 2, 4
@@ -39,8 +38,8 @@ def diagnosis_themes(
         shares = {word: share for word, share in learn_vocabulary(stays, 2).items() if word not in stop_words}
         # Far fewer wordings than stays remain once rare words are gone, and only the wordings are clustered.
         stays = materialize(stays.select("admission_id", F.array_join(known_tokens(shares), " ").alias("wording")))
-        wordings = stays.groupBy("wording").agg(F.count("*").alias("stay_count"))
-        themed = wordings.where("wording = ''").withColumns({"theme_id": F.lit(NO_THEME), "theme": F.lit(NO_THEME_LABEL)})
+        wordings = materialize(stays.groupBy("wording").agg(F.count("*").alias("stay_count")))
+        themed = wordings.where("wording = ''").selectExpr("*", f"{NO_THEME} AS theme_id", f"'{NO_LABEL}' AS theme")
         if shares:
             themed = themed.union(_clustered(wordings.where("wording <> ''"), shares, themes, seed))
         themed = materialize(themed)
@@ -63,15 +62,20 @@ def _clustered(wordings: DataFrame, shares: dict[str, float], themes: int, seed:
     weighted = ElementwiseProduct(scalingVec=rarity, inputCol="features", outputCol="weights").transform(counts)
     points = Normalizer(inputCol="weights", outputCol="point").transform(weighted)
 
-    model = KMeans(featuresCol="point", weightCol="stay_count", k=themes, seed=seed, tol=0.01).fit(points)
-    labels = [_label(centre, list(shares)) for centre in model.clusterCenters()]
-    ids = {label: number for number, label in enumerate(sorted(set(labels)), start=NO_THEME + 1)}
-    cluster = F.col("prediction")
-    return model.transform(points).select(
-        *wordings.columns, F.get(F.lit([ids[label] for label in labels]), cluster), F.get(F.lit(labels), cluster)
+    model = k_means(themes, seed).setFeaturesCol("point").setWeightCol("stay_count").fit(points)
+    clustered, centres = model.transform(points), model.clusterCenters()
+    commonest = clustered.groupBy("prediction").agg(F.max(F.struct("stay_count", "wording")).wording).collect()
+    labels = {cluster: _label(dict(zip(shares, centres[cluster])), wording) for cluster, wording in commonest}
+    ids = {label: number for number, label in enumerate(sorted(set(labels.values())), start=NO_THEME + 1)}
+    theme = F.coalesce(
+        *(F.when(F.col("prediction") == at, F.struct(F.lit(ids[label]), F.lit(label))) for at, label in labels.items())
     )
+    return clustered.withColumn("theme", theme).select(*wordings.columns, "theme.*")
 
 
-def _label(centre: np.ndarray, vocabulary: list[str]) -> str:
-    heaviest = np.argsort(-centre, kind="stable")[:_LABEL_WORDS]
-    return " ".join(vocabulary[at] for at in sorted(heaviest) if centre[at] >= _LABEL_SHARE * centre.max())
+def _label(centre: dict[str, float], commonest_wording: str) -> str:
+    """Those words of a cluster's commonest wording that weigh most in its centre, in their natural order."""
+    candidates = commonest_wording.split()
+    heaviest = sorted(candidates, key=centre.get, reverse=True)[:_LABEL_WORDS]
+    lightest_allowed = _LABEL_SHARE * centre[heaviest[0]]
+    return " ".join(word for word in candidates if word in heaviest and centre[word] >= lightest_allowed)

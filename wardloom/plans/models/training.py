@@ -8,6 +8,7 @@ from dataclasses import replace
 from typing import TypeVar
 
 from pyspark.ml import Model
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,6 +53,11 @@ def count_tokens(rows: DataFrame, vocabulary: Collection[str]) -> DataFrame:
     return CountVectorizerModel.from_vocabulary(entries, inputCol="tokens", outputCol="features").transform(rows)
 
 
+def k_means(clusters: int, seed: int) -> KMeans:
+    """K-means by rows. The block solver, which Spark prefers, fails on fewer distinct points than clusters."""
+    return KMeans(k=clusters, seed=seed, tol=0.01, solver="row")
+
+
 def publish_model(database: Database, name: str, model: Model, alongside: Change | None = None) -> Snapshot:
     """Save ``model`` to a new folder and make it the current one of its name, in one step with ``alongside``."""
     folder = f"{database.root}/models/{name}-{uuid.uuid4().hex[:12]}"
@@ -61,11 +67,6 @@ def publish_model(database: Database, name: str, model: Model, alongside: Change
 
 
 def load_model(tables: Snapshot, name: str, kind: type[Fitted]) -> Fitted:
-    """The current model of that name.
-
-    Scoring always uses a loaded model. A freshly fitted one holds its training summary, and through it the session,
-    which Spark cannot always ship to executors.
-    """
     if name not in tables.manifest.properties:
         raise LookupError(f"no {name} has been trained in this database")
     return kind.load(tables.manifest.properties[name])

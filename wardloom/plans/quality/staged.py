@@ -23,7 +23,11 @@ def check_primary_keys(spark: SparkSession, source: Source) -> DataFrame:
     return (
         reduce(DataFrame.union, keys)
         .groupBy("table_name", F.expr("IF(key_value IS NULL, 'missing', 'repeated') AS kind"), "key_value")
-        .agg(F.count("*").alias("row_count"), F.min("row_id").alias("first_row_id"), F.max("row_id").alias("last_row_id"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.min("row_id").alias("first_row_id"),
+            F.max("row_id").alias("last_row_id"),
+        )
         .where("key_value IS NULL OR row_count > 1")
     )
 
@@ -32,11 +36,12 @@ def check_unique_dni(spark: SparkSession, source: Source) -> DataFrame:
     """Find staged patients whose identity document repeats in the batch or belongs to another stored patient."""
     tables = open_tables(spark, source)
     staged = tables["staged_patients"].where("dni IS NOT NULL").select("row_id", "dni", "patient_id")
-    documents = lookup(
-        staged.groupBy("dni").agg(F.count("*").alias("staged_count")),
-        {"dni": tables["patients"].selectExpr("dni", "patient_id AS stored_patient_id")},
-        "left",
-        skewed_like=staged,
+    documents = (
+        staged.selectExpr("dni", "1 AS staged", "NULL AS stored_id")
+        .union(tables["patients"].selectExpr("dni", "0", "patient_id"))
+        .groupBy("dni")
+        .agg(F.sum("staged").alias("staged_count"), F.min("stored_id").alias("stored_patient_id"))
+        .where("staged_count > 1 OR staged_count = 1 AND stored_patient_id IS NOT NULL")
     )
     held_by_other = "stored_patient_id IS NOT NULL AND stored_patient_id IS DISTINCT FROM patient_id"
     return (

@@ -9,31 +9,61 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardloom.operators.joins import lookup
-from wardloom.operators.validation import IntegrityError, violations
-from wardloom.schema import CORE_TABLES
-from wardloom.sources.database import Snapshot, Source, open_tables
+from wardloom.operators.validation import IntegrityError, checked_rules, violations
+from wardloom.schema import CORE_TABLES, Table
+from wardloom.sources.database import Change, Database, Folder, Snapshot, Source, open_tables
 
+VIOLATIONS = "stored_violations"
 
-def check_stored_tables(spark: SparkSession, source: Source) -> DataFrame:
-    """Run every declared rule over the six stored tables, and list each breach with the id of its row."""
-    tables = open_tables(spark, source)
-    keyed = {table: tables[table.name].withColumn("row_key", F.col(table.key)) for table in CORE_TABLES}
-    return violations(keyed, keep=["row_key"]).select("table_name", "row_key", "kind", "column_name")
+_RULE = ["table_name", "kind", "column_name"]
+
+
+def check_stored_tables(spark: SparkSession, source: Source, target: Folder | None = None) -> DataFrame:
+    """Run every declared rule over the six stored tables, and report how many rows break each.
+
+    Parquet files enforce nothing, so this is how to vet tables that other tools wrote. Each breach is written to
+    ``stored_violations`` with the id of its row.
+    """
+
+    def plan(tables: Snapshot) -> Change:
+        return Change(replace={VIOLATIONS: violations(_keyed(tables), keep=["row_key"])})
+
+    after = Database(spark, source, target).apply("check_stored_tables", plan)
+    listed = ", ".join(map(str, checked_rules(_keyed(after))))
+    return (
+        spark.sql(f"VALUES {listed}")
+        .toDF(*_RULE)
+        .join(after.row_counts(table.name for table in CORE_TABLES), "table_name")
+        .join(after[VIOLATIONS].groupBy(*_RULE).count(), _RULE, "left")
+        .select(*_RULE, "row_count", F.zeroifnull("count").alias("violation_count"))
+    )
+
+
+def _keyed(tables: Snapshot) -> dict[Table, DataFrame]:
+    return {table: tables[table.name].withColumn("row_key", F.col(table.key)) for table in CORE_TABLES}
 
 
 def require_valid(tables: Snapshot) -> None:
     """Raise ``IntegrityError``, naming each broken rule, unless the six tables keep all their rules."""
-    rule = F.concat_ws(":", "table_name", "kind", "column_name")
-    broken = check_stored_tables(tables.spark, tables).groupBy(rule).count().collect()  # at most one row per rule
-    if broken:
-        raise IntegrityError("; ".join(f"{name} is broken by {count} rows" for name, count in sorted(broken)))
+    raise_if_broken(count_breaches(tables))
+
+
+def count_breaches(tables: Snapshot) -> dict[tuple[str, str, str], int]:
+    """The number of rows in breach, by the table name, kind and column name of each rule that has any."""
+    return {tuple(rule): count for *rule, count in violations(_keyed(tables)).groupBy(*_RULE).count().collect()}
+
+
+def raise_if_broken(breaches: Mapping[tuple[str, str, str], int]) -> None:
+    if breaches:
+        raise IntegrityError("; ".join(f"{':'.join(rule)} is broken by {n} rows" for rule, n in breaches.items()))
 
 
 def check_delete_restrict(spark: SparkSession, source: Source) -> DataFrame:
     """Before soft-deleted departments and their doctors are removed for good, count the rows that refer to them."""
     tables = open_tables(spark, source)
     departments = tables["departments"].where("NOT is_active").select("department_id")
-    doctors = lookup(tables["doctors"].select("doctor_id", "department_id"), {"department_id": departments}, "left_semi")
+    staff = tables["doctors"].select("doctor_id", "department_id")
+    doctors = lookup(staff, {"department_id": departments}, "left_semi")
     return blocking_references(tables, {"departments": departments, "doctors": doctors})
 
 
@@ -45,7 +75,10 @@ def blocking_references(tables: Snapshot, due: Mapping[str, DataFrame]) -> DataF
         .agg(F.count("*").alias("child_count"))
         .join(due[key.parent], column, "left_semi")
         .selectExpr(
-            f"'{key.parent}' AS parent_table", f"{column} AS parent_id", f"'{key.name}' AS constraint_name", "child_count"
+            f"'{key.parent}' AS parent_table",
+            f"{column} AS parent_id",
+            f"'{key.name}' AS constraint_name",
+            "child_count",
         )
         for child in CORE_TABLES
         for column, key in child.foreign_keys.items()

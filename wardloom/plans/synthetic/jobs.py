@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardloom.plans.quality.stored import require_valid
+from wardloom.plans.quality.stored import count_breaches, raise_if_broken
 from wardloom.plans.synthetic.rows import Generator
 from wardloom.plans.synthetic.tiers import MASSIVE, choose_tier
 from wardloom.schema import (
@@ -46,25 +46,32 @@ def populate(
     every declared rule and published only if they pass. Returns a summary of each.
     """
     generator = Generator(spark, choose_tier(tier).scaled(scale), seed, as_of)
+    breaches = {}
+
+    def verify(written: Snapshot) -> None:
+        breaches.update(count_breaches(written))
+        raise_if_broken(breaches)
 
     def plan(tables: Snapshot) -> Change:
-        return Change(replace={table.name: generator.table(table) for table in CORE_TABLES}, verify=require_valid)
+        return Change(replace={table.name: generator.table(table) for table in CORE_TABLES}, verify=verify)
 
     database = Database(spark, source, target)
     before = database.tables
     after = database.apply("populate", plan)
-    ids = [
-        tables[table.name].selectExpr(f"'{table.name}' AS table_name", f"{table.key if tables is after else 'NULL'} AS id")
-        for tables in (after, before)
-        for table in CORE_TABLES
-        if table.name in tables
-    ]
-    return reduce(DataFrame.union, ids).groupBy("table_name").agg(
-        F.count_if(F.col("id").isNull()).alias("rows_before"),
-        F.count("id").alias("row_count"),
-        F.min("id").alias("min_id"),
-        F.max("id").alias("max_id"),
-        F.lit(0).cast("bigint").alias("violations"),  # a single one would have stopped the change
+
+    new_ids = [after[t.name].selectExpr(f"'{t.name}' AS table_name", f"{t.key} AS id") for t in CORE_TABLES]
+    old_rows = [before[t.name].selectExpr(f"'{t.name}'", "NULL") for t in CORE_TABLES if t.name in before]
+    broken = [F.when(F.col("table_name") == rule[0], count).otherwise(0) for rule, count in breaches.items()]
+    return (
+        reduce(DataFrame.union, new_ids + old_rows)
+        .groupBy("table_name")
+        .agg(
+            F.count_if(F.col("id").isNull()).alias("rows_before"),
+            F.count("id").alias("row_count"),
+            F.min("id").alias("min_id"),
+            F.max("id").alias("max_id"),
+            sum(broken, F.lit(0)).cast("bigint").alias("violations"),
+        )
     )
 
 

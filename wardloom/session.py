@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from dataclasses import dataclass
 from typing import TypeVar
 
@@ -37,8 +38,8 @@ class Setting:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-# Inputs up to this many bytes are not searched for hot keys; Spark would not even split such a file.
-SMALL_INPUT_BYTES = Setting("spark.wardloom.smallInputBytes", 4 * 1024 * 1024)
+# Inputs up to this many bytes are not searched for hot keys; the search would take longer than the hot task.
+SMALL_INPUT_BYTES = Setting("spark.wardloom.smallInputBytes", 8 * 1024**2)
 # A hot key is not cut into pieces smaller than this many rows.
 MIN_SLICE_ROWS = Setting("spark.wardloom.minSliceRows", 20_000)
 # A stream takes a backlog of files in batches of about this many bytes.
@@ -66,6 +67,6 @@ def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: I
     if len(items) <= 1:
         return [action(item) for item in items]
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        # Wrapping once per item gives each thread its own copy of the caller's job group and tags.
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        # Wrapping once per item gives each thread its own copy of the caller's context, job group and tags.
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
     return [future.result() for future in futures]

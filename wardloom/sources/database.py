@@ -17,6 +17,7 @@ import json
 import logging
 import os
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import reduce
@@ -29,7 +30,7 @@ from pyspark.sql import types as T
 from wardloom.schema import DERIVED_TABLES, TABLES, Table
 from wardloom.session import concurrently
 from wardloom.sources.files import RemotePath
-from wardloom.sources.scratch import new_folder
+from wardloom.sources.scratch import new_folder, temporary_scope
 
 log = logging.getLogger(__name__)
 
@@ -52,11 +53,18 @@ class StoredTable:
     schema: dict
     folders: list[str]
 
+    def by_partition(self) -> dict[str | None, list[str]]:
+        """The folders of each partition value; under None, those that were written without one."""
+        groups = defaultdict(list)
+        for folder in self.folders:
+            column, _, value = folder.rsplit("/", 1)[-1].partition("=")
+            groups[value if column == PARTITION else None].append(folder)
+        return groups
+
     def folders_for(self, partitions: Iterable[object]) -> list[str]:
         """The folders that can hold rows of the given partitions."""
-        wanted = {f"{PARTITION}={value}" for value in partitions}
-        names = {folder: folder.rsplit("/", 1)[-1] for folder in self.folders}
-        return [folder for folder, name in names.items() if name in wanted or not name.startswith(f"{PARTITION}=")]
+        wanted = {None, *map(str, partitions)}
+        return [folder for value, folders in self.by_partition().items() if value in wanted for folder in folders]
 
 
 @dataclass(frozen=True)
@@ -81,13 +89,16 @@ class Snapshot:
         return name in self.manifest.tables or RemotePath(self.spark, self.input_path(name)).exists()
 
     def __getitem__(self, name: str) -> DataFrame:
+        return self._read(self._schema(name), self.stored(name).folders)
+
+    def annotated(self, name: str) -> DataFrame:
+        """A table with the extra columns, such as an outcome per row, that the last job to write it gave it."""
         stored = self.stored(name)
-        return self._read(stored.schema, stored.folders)
+        return self._read(T.StructType.fromJson(stored.schema), stored.folders)
 
     def partitions(self, name: str, values: Iterable[object]) -> DataFrame:
         """The given partitions of a table, and any of its rows that were written without a ``PARTITION`` column."""
-        stored = self.stored(name)
-        return self._read(stored.schema, stored.folders_for(values))
+        return self._read(self._schema(name), self.stored(name).folders_for(values))
 
     def not_yet_in(self, name: str, rows: DataFrame, key: str) -> DataFrame:
         """Those of ``rows`` whose ``key`` is not in table ``name``, which need not exist."""
@@ -113,9 +124,11 @@ class Snapshot:
         """The names of all tables that exist."""
         return [name for name in sorted({*TABLES, *self.manifest.tables}) if name in self]
 
-    def _read(self, schema: dict, folders: list[str]) -> DataFrame:
-        struct = T.StructType.fromJson(schema)
-        return self.spark.read.schema(struct).parquet(*folders) if folders else empty_table(self.spark, struct)
+    def _schema(self, name: str) -> T.StructType:
+        return TABLES[name].schema if name in TABLES else T.StructType.fromJson(self.stored(name).schema)
+
+    def _read(self, schema: T.StructType, folders: list[str]) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*folders) if folders else empty_table(self.spark, schema)
 
 
 Folder = str | os.PathLike
@@ -128,8 +141,8 @@ class Change:
 
     ``replace`` gives a table's whole new contents and ``append`` further rows. ``drop_partitions`` first takes out
     of an appended table what ``Snapshot.partitions`` reads for those values. Tables in ``clear`` are emptied, or
-    created empty. ``properties`` are small JSON values to keep in the manifest. ``verify`` sees the written state before
-    anyone else does, and stops the change by raising.
+    created empty. ``properties`` are small JSON values to keep in the manifest. ``verify`` sees the written state
+    before anyone else does, and stops the change by raising.
     """
 
     replace: Mapping[str, DataFrame] = field(default_factory=dict)
@@ -167,18 +180,19 @@ class Database:
             log.info("%s: run %s is already published in %s", job, run_id, self.root)
             return self.tables
 
-        change = plan(self.tables)
         runs = {} if run_id is None else {job: [*earlier_runs, run_id][-REMEMBERED_RUNS:]}
-        manifest = Manifest(
-            base=current.base,
-            version=current.version + 1,
-            tables={**current.tables, **self._write(change)},
-            runs={**current.runs, **runs},
-            properties={**current.properties, **change.properties},
-        )
-        candidate = Snapshot(self.spark, manifest)
-        if change.verify:
-            change.verify(candidate)
+        with temporary_scope():
+            change = plan(self.tables)
+            manifest = Manifest(
+                base=current.base,
+                version=current.version + 1,
+                tables={**current.tables, **self._write(change)},
+                runs={**current.runs, **runs},
+                properties={**current.properties, **change.properties},
+            )
+            candidate = Snapshot(self.spark, manifest)
+            if change.verify:
+                change.verify(candidate)
         self._publish(manifest)
         log.info("%s: published version %d of %s", job, manifest.version, self.root)
         self.tables = candidate
@@ -193,7 +207,8 @@ class Database:
             kept = []
             if name in change.append and name in self.tables:
                 before = self.tables.stored(name)
-                dropped = set(before.folders_for(change.drop_partitions[name]) if name in change.drop_partitions else ())
+                partitions = change.drop_partitions.get(name)
+                dropped = set() if partitions is None else set(before.folders_for(partitions))
                 kept = [folder for folder in before.folders if folder not in dropped]
             added = _write_parquet(new_rows[name], f"{data}/{name}")
             return StoredTable(new_rows[name].drop(PARTITION).schema.jsonValue(), kept + added)

@@ -23,9 +23,6 @@ class RemotePath:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
-    def is_folder(self) -> bool:
-        return self._fs.getFileStatus(self._path).isDirectory()
-
     def list_names(self) -> list[str]:
         """The names of the folder's entries, sorted."""
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
@@ -48,9 +45,17 @@ class RemotePath:
     def rename(self, destination: str) -> bool:
         return self._fs.rename(self._path, self._hadoop_path(destination))
 
-    def make_temporary_folder(self) -> None:
-        """Create a new folder that is removed, with its contents, when the application ends."""
+
+class TemporaryFolder(RemotePath):
+    """A folder that this object creates, and that lasts until it is discarded or the application ends."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
         if self.exists():
-            raise FileExistsError(self.qualified())
+            raise FileExistsError(path)
         self._fs.mkdirs(self._path)
         self._fs.deleteOnExit(self._path)
+
+    def discard(self) -> None:
+        self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)

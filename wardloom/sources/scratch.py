@@ -8,11 +8,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from typing import Any
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from wardloom.sources.files import RemotePath
+from wardloom.sources.files import TemporaryFolder
+
+_made_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("made_in_scope")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,10 +37,22 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def temporary_folder(spark: SparkSession) -> str:
-    """A new, empty folder inside the shared folder that lasts until the application ends."""
-    folder = new_folder(spark, "temporary")
-    RemotePath(spark, folder).make_temporary_folder()
-    return folder
+    """A new, empty folder that lasts until the enclosing ``temporary_scope``, or else the application, ends."""
+    path = new_folder(spark, "temporary")
+    _made_in_scope.get([]).append(TemporaryFolder(spark, path))
+    return path
+
+
+@contextmanager
+def temporary_scope() -> Iterator[None]:
+    """Discard on leaving the temporary folders that were made inside, so that long runs do not pile them up."""
+    token = _made_in_scope.set(made := [])
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            folder.discard()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -48,10 +64,3 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = temporary_folder(spark)
     rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder, mode="append")
     return spark.read.schema(rows.schema).parquet(folder)
-
-
-def materialize_measuring(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
-    """Like ``materialize``, and also return the value of one aggregate over the rows, taken in the same pass."""
-    observation = Observation()
-    table = materialize(rows.observe(observation, aggregate.alias("value")))
-    return table, observation.get["value"]

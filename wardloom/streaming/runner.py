@@ -1,4 +1,4 @@
-"""Driving a file stream into a database exactly once."""
+"""Publishing the batches of a file stream to a database exactly once."""
 
 from __future__ import annotations
 
