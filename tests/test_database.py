@@ -46,6 +46,15 @@ def test_a_target_can_be_the_source_itself_or_the_source_of_another(spark, sourc
     assert (sizes(spark, source), sizes(spark, target)) == ([2, 0], [3, 0])
 
 
+def test_a_target_follows_its_source_in_the_tables_that_it_has_not_changed(spark, source, target):
+    def copy_rooms(tables):
+        return Change(replace={"report": tables["rooms"]})
+
+    for rooms in (2, 3):
+        Database(spark, source, source).apply("job", add_a_room_and_drop_departments)
+        assert Database(spark, source, target).apply("report", copy_rooms)["report"].count() == rooms
+
+
 def test_a_snapshot_does_not_see_later_changes(spark, source):
     snapshot = open_tables(spark, source)
     Database(spark, source, source).apply("job", add_a_room_and_drop_departments)

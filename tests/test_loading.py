@@ -90,6 +90,26 @@ def test_bulk_load_keeps_file_order_and_survives_bad_deliveries(spark, as_if_hug
     assert contents(spark, target, "load_refusals") == {"load_refusals": [(9, "rooms", "unique", "room_number", 2)]}
 
 
+def test_delivered_files_are_numbered_in_natural_order_across_splits(spark, tmp_path, target):
+    files = {
+        "departments/all.csv": "1,One,NULL,True\n",
+        "doctors/all.csv": "1,A,B,L1,NULL,1\r\n",
+        "patients/all.csv": "1,D1,A,B,2000-01-01,NULL,NULL",
+        **{
+            f"appointments/part{day}.csv": "".join(f"2023-01-{day:02} 00:{n:02}:00,NULL,1,1\n" for n in range(60))
+            for day in (9, 10)
+        },
+    }
+    for name, text in files.items():
+        path = tmp_path / "in" / "load_id=1" / f"target_table={name}"
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(text)
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
+        assert all(row.accepted for row in deliveries.load_csv_deliveries(spark, tmp_path / "in", target).collect())
+    loaded = rows_of(open_tables(spark, target)["appointments"], "date_time", "appointment_id")
+    assert [key for _, key in loaded] == list(range(1, 121))
+
+
 def test_an_export_imports_as_the_same_database_unless_it_is_damaged(spark, hospital, tmp_path, target):
     export = tmp_path / "export"
     copies.export_csv_round_trip(spark, hospital, export)

@@ -36,6 +36,7 @@ from wardloom.plans.loading.copies import export_csv_round_trip, import_csv_expo
 from wardloom.plans.loading.deliveries import (
     bulk_load_all_or_nothing,
     load_appointments_csv,
+    load_csv_deliveries,
     load_patients_csv,
     validate_database,
 )
@@ -174,6 +175,7 @@ _ALL = (
     load_appointments_csv,
     validate_database,
     bulk_load_all_or_nothing,
+    load_csv_deliveries,
     append_patients,
     upsert_patients,
     # Invented data

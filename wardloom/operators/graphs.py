@@ -14,8 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardloom.operators.joins import Salting, lookup
-from wardloom.operators.sizes import with_known_size
-from wardloom.session import shuffle_partitions
+from wardloom.operators.sizes import task_count, with_known_size
 from wardloom.sources.scratch import materialize
 
 
@@ -90,7 +89,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, *, iterations: int, damping: f
     shares = lookup(edges, {"origin": outgoing}).selectExpr("origin AS node", "destination", "weight / total AS share")
     salting = Salting.for_rows(edges.selectExpr("origin AS node"), ["node"])
     # The edges are partitioned for the join once and kept, so that each iteration moves only scores to them.
-    links = salting.scatter(shares).repartition(shuffle_partitions(nodes.sparkSession), *salting.join_keys)
+    links = salting.scatter(shares).repartition(task_count(edges), *salting.join_keys)
     links = links.sortWithinPartitions(*salting.join_keys).persist()
 
     received, score = nodes.selectExpr("node", "0D AS received").limit(0), F.lit(1 / node_count)

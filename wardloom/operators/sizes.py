@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardloom.session import SMALL_INPUT_BYTES
+from wardloom.session import SMALL_INPUT_BYTES, shuffle_partitions
 from wardloom.sources.scratch import materialize
 
 
@@ -34,3 +34,10 @@ def with_known_size(rows: DataFrame) -> DataFrame:
     Otherwise Spark learns the size of an aggregate only after it has begun to shuffle the other side of the join.
     """
     return rows if is_broadcastable(rows) else materialize(rows)
+
+
+def task_count(rows: DataFrame) -> int:
+    """How many partitions to spread ``rows`` over for work that is heavy per row, up to that of a full shuffle."""
+    spark = rows.sparkSession
+    bytes_per_task = max(SMALL_INPUT_BYTES.get(spark) // 32, 1)
+    return min(input_bytes(rows) // bytes_per_task + 1, shuffle_partitions(spark))

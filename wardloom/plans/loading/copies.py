@@ -58,8 +58,7 @@ def import_csv_export(spark: SparkSession, source: Folder, target: Folder | None
         rows = concurrently(spark, lambda table: read_exported(spark, source, table), CORE_TABLES)
         return Change(replace={table.name: new for table, new in zip(CORE_TABLES, rows)}, verify=require_valid)
 
-    target = target or new_folder(spark, "database")
-    after = Database(spark, target, target).apply("import_csv_export", plan)
+    after = Database.standalone(spark, target).apply("import_csv_export", plan)
     return after.row_counts(table.name for table in CORE_TABLES)
 
 

@@ -7,6 +7,7 @@ Spark jobs does not grow with their number and one large delivery is spread like
 
 from __future__ import annotations
 
+import os
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,18 +17,20 @@ from wardloom.operators.changes import conform
 from wardloom.operators.numbering import number_rows
 from wardloom.operators.running import Total, with_running
 from wardloom.operators.validation import split_by_reason, violations
-from wardloom.schema import ADMISSIONS, APPOINTMENTS, CORE_TABLES, PATIENTS, Field, Table
+from wardloom.schema import ADMISSIONS, APPOINTMENTS, CORE_TABLES, LOAD_LINES, PATIENTS, Field, Table
 from wardloom.session import concurrently
 from wardloom.sources.csv import RECORD, has_line_break, parse_mixed_records, parse_records, with_file_position
-from wardloom.sources.database import Change, Database, Folder, Snapshot, Source, open_tables
+from wardloom.sources.database import Change, Database, Folder, Snapshot, Source, empty_table, open_tables
 from wardloom.sources.files import RemotePath
-from wardloom.sources.scratch import materialize, new_folder, temporary_folder
+from wardloom.sources.scratch import materialize, temporary_folder, temporary_scope
 
 # Delivered without ids; their rows are numbered in file order.
 NUMBERED_ON_LOAD = (APPOINTMENTS, ADMISSIONS)
 
 VIOLATIONS = "delivery_violations"
 
+_FILE = ("load_id", "target_table")
+
 
 def delivered_fields(table: Table) -> Sequence[Field]:
     return table.fields[1:] if table in NUMBERED_ON_LOAD else table.fields
@@ -96,12 +99,12 @@ def _well_formed(records: DataFrame, table: Table) -> DataFrame:
     return rows.drop(table.key) if table in NUMBERED_ON_LOAD else rows
 
 
-def delivery_violations(records: DataFrame, record_id: str) -> DataFrame:
+def delivery_violations(records: DataFrame, *keep: str) -> DataFrame:
     """Every breach among parsed ``records``. A malformed record is reported as such and ignored by all rules."""
     tables = {table: _well_formed(records, table) for table in CORE_TABLES}
-    columns = [record_id, "load_id", "target_table"]
-    broken = violations(tables, keep=[record_id], scope=["load_id"]).withColumnRenamed("table_name", "target_table")
-    malformed = records.where("reason IS NOT NULL").selectExpr(*columns, "'malformed' AS kind", "'' AS column_name")
+    broken = violations(tables, keep, scope=["load_id"]).withColumnRenamed("table_name", "target_table")
+    unreadable = records.where("reason IS NOT NULL")
+    malformed = unreadable.selectExpr(*keep, *_FILE, "'malformed' AS kind", "'' AS column_name")
     return malformed.unionByName(broken)
 
 
@@ -115,60 +118,73 @@ def validate_database(spark: SparkSession, source: Source, target: Folder | None
 
 
 def bulk_load_all_or_nothing(spark: SparkSession, source: Source, target: Folder | None = None) -> DataFrame:
-    """Replace the six tables in ``target`` by a delivery from ``source``, but only by one without a single fault.
-
-    Deliveries count in ascending ``load_id`` and each accepted one replaces everything, so only the last accepted
-    one is written. If there is none the database stays as it is; a new one has six empty tables. Table
-    ``load_refusals`` tells why each refused delivery was refused.
+    """Unpack the deliveries in ``load_lines`` into CSV files, and load those as ``load_csv_deliveries`` does.
 
-    Returns per delivery and file its ``record_count``, the verdict on the delivery, and its ``stored_rows``.
+    Records that no file can carry are passed on beside the files, so that they still refuse their delivery.
     """
-    target = target or new_folder(spark, "database")
-    database = Database(spark, target, target)
-    missing = [table for table in CORE_TABLES if table.name not in database.tables]
-    if missing:
-        database.apply("create_tables", lambda tables: Change(clear=missing))
+    lines = open_tables(spark, source)["load_lines"]
+    portable = F.col("target_table").isin([table.name for table in CORE_TABLES]) & fits_on_a_line()
+    with temporary_scope():
+        folder = temporary_folder(spark)
+        in_file_order = lines.where(portable).orderBy(*_FILE, "line_id").select(*_FILE, RECORD)
+        in_file_order.write.partitionBy(*_FILE).mode("append").text(folder)
+        unfit = lines.where(~portable).drop("line_id")
+        return _load(_read_deliveries(spark, folder).unionByName(unfit, allowMissingColumns=True), target)
 
-    records = parse_deliveries(_through_files(open_tables(spark, source)["load_lines"]))
-    refusals = materialize(
-        delivery_violations(records, "position")
-        .groupBy("load_id", "target_table", "kind", "column_name")
-        .agg(F.count("*").alias("record_count"))
-    )
-    verdicts = (
-        records.groupBy("load_id", "target_table")
-        .agg(F.count("*").alias("record_count"))
-        .join(refusals.selectExpr("load_id", "false AS accepted").distinct(), "load_id", "left")
-        .fillna({"accepted": True})
-    )
-    chosen = verdicts.where("accepted").agg(F.max("load_id")).first()[0]
-    is_chosen = F.col("load_id") == chosen
 
-    def plan(tables: Snapshot) -> Change:
-        loaded = {} if chosen is None else _as_tables(records.where(is_chosen))
-        return Change(replace={**loaded, "load_verdicts": verdicts, "load_refusals": refusals})
+def load_csv_deliveries(spark: SparkSession, source: Folder, target: Folder | None = None) -> DataFrame:
+    """Replace the six tables in ``target`` by a delivery of CSV files, but only by one without a single fault.
 
-    after = database.apply("bulk_load_all_or_nothing", plan)
-    stored = after.row_counts(table.name for table in CORE_TABLES).withColumnRenamed("table_name", "target_table")
-    stored_rows = F.when(is_chosen, F.col("row_count")).otherwise(0).alias("stored_rows")
-    return after["load_verdicts"].join(stored, "target_table", "left").select(*verdicts.columns, stored_rows)
+    The files are in ``source/load_id=N/target_table=NAME/``. Deliveries count in ascending ``load_id`` and each
+    accepted one replaces everything, so only the last accepted one is written. If there is none the database stays
+    as it is; a new one has six empty tables. Table ``load_refusals`` tells why deliveries were refused.
 
+    Returns per delivery and table its ``record_count``, the verdict on the delivery, and its ``stored_rows``.
+    """
+    return _load(_read_deliveries(spark, os.fspath(source)), target)
 
-def _through_files(lines: DataFrame) -> DataFrame:
-    """Unpack the deliveries into a folder of CSV files per delivery and table, and read those in file order.
 
-    Records that no file can carry are passed on beside the files, so that they still refuse their delivery.
-    """
-    spark, folders = lines.sparkSession, ["load_id", "target_table"]
-    folder = temporary_folder(spark)
-    portable = F.col("target_table").isin([table.name for table in CORE_TABLES]) & fits_on_a_line()
-    ordered = lines.where(portable).orderBy(*folders, "line_id").select(*folders, RECORD)
-    ordered.write.partitionBy(*folders).mode("append").text(folder)
+def _read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     if any(name.startswith("load_id=") for name in RemotePath(spark, folder).list_names()):
-        files = spark.read.schema("value string, load_id bigint, target_table string").text(folder)
-    else:
-        files = spark.read.text(folder)  # without subfolders there are no columns to take from their names
-    return with_file_position(files).unionByName(lines.where(~portable).drop("line_id"), allowMissingColumns=True)
+        return with_file_position(spark.read.schema("value string, load_id bigint, target_table string").text(folder))
+    if spark.read.text(folder).inputFiles():
+        raise ValueError(f"the files in {folder} must be in subfolders load_id=N/target_table=NAME")
+    return empty_table(spark, LOAD_LINES.schema).withColumnRenamed("line_id", "position")
+
+
+def _load(lines: DataFrame, target: Folder | None) -> DataFrame:
+    database = Database.standalone(lines.sparkSession, target)
+    missing = [table for table in CORE_TABLES if table.name not in database.tables]
+    if missing:
+        database.apply("create_tables", lambda tables: Change(clear=missing))
+
+    def plan(tables: Snapshot) -> Change:
+        records = parse_deliveries(lines)
+        # One tally has both the records of each file, under a null kind, and its breaches of each rule.
+        tally = materialize(
+            delivery_violations(records)
+            .unionByName(records.select(*_FILE), allowMissingColumns=True)
+            .groupBy(*_FILE, "kind", "column_name")
+            .agg(F.count("*").alias("record_count"))
+        )
+        refusals = tally.where("kind IS NOT NULL")
+        verdicts = (
+            tally.where("kind IS NULL")
+            .join(refusals.selectExpr("load_id", "true AS refused").distinct(), "load_id", "left")
+            .selectExpr(*_FILE, "record_count", "refused IS NULL AS accepted")
+        )
+        chosen = verdicts.where("accepted").agg(F.max("load_id")).first()[0]
+        is_chosen = F.col("load_id").eqNullSafe(chosen)
+        reports = {"load_verdicts": verdicts.withColumn("stored", is_chosen), "load_refusals": refusals}
+        return Change(replace=reports if chosen is None else _as_tables(records.where(is_chosen)) | reports)
+
+    after = database.apply("load_csv_deliveries", plan)
+    sizes = after.row_counts(table.name for table in CORE_TABLES).withColumnRenamed("table_name", "target_table")
+    return (
+        after["load_verdicts"]
+        .join(sizes, "target_table", "left")
+        .selectExpr(*_FILE, "record_count", "accepted", "IF(stored, row_count, 0) AS stored_rows")
+    )
 
 
 def _as_tables(records: DataFrame) -> dict[str, DataFrame]:

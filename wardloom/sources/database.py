@@ -19,7 +19,7 @@ import os
 import uuid
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 from typing import Any
 
@@ -69,13 +69,23 @@ class StoredTable:
 
 @dataclass(frozen=True)
 class Manifest:
-    """One version of a database. Tables that it does not list are the ``NAME.parquet`` files in ``base``."""
+    """One version of a database. Tables that it does not list are the ``NAME.parquet`` files in ``base``.
+
+    ``own`` names the tables and properties that were published here, as opposed to taken over from the source.
+    """
 
     base: str
     version: int = 0
     tables: dict[str, StoredTable] = field(default_factory=dict)
-    runs: dict[str, list[str]] = field(default_factory=dict)
     properties: dict[str, Any] = field(default_factory=dict)
+    own: list[str] = field(default_factory=list)
+    runs: dict[str, list[str]] = field(default_factory=dict)
+
+    def over(self, source: Manifest) -> Manifest:
+        """What was published here, on top of the present state of the source."""
+        tables = {name: table for name, table in self.tables.items() if name in self.own}
+        properties = {name: value for name, value in self.properties.items() if name in self.own}
+        return replace(self, base=source.base, tables=source.tables | tables, properties=source.properties | properties)
 
 
 class Snapshot:
@@ -163,10 +173,13 @@ class Database:
     def __init__(self, spark: SparkSession, source: Source, target: Folder | None = None):
         self.spark = spark
         self.root = RemotePath(spark, os.fspath(target or new_folder(spark, "database"))).qualified()
-        origin = open_tables(spark, source).manifest
-        own = _newest_manifest(spark, self.root)
-        tables, properties = {**origin.tables, **own.tables}, {**origin.properties, **own.properties}
-        self.tables = Snapshot(spark, Manifest(origin.base, own.version, tables, own.runs, properties))
+        self.tables = Snapshot(spark, _newest_manifest(spark, self.root).over(open_tables(spark, source).manifest))
+
+    @classmethod
+    def standalone(cls, spark: SparkSession, folder: Folder | None) -> Database:
+        """The database in ``folder``, or a new and empty one, for jobs whose source is not a database."""
+        folder = folder or new_folder(spark, "database")
+        return cls(spark, folder, folder)
 
     def apply(self, job: str, plan: Callable[[Snapshot], Change], run_id: str | None = None) -> Snapshot:
         """Publish the change that ``plan`` derives from the current tables, and return the tables afterwards.
@@ -183,12 +196,14 @@ class Database:
         runs = {} if run_id is None else {job: [*earlier_runs, run_id][-REMEMBERED_RUNS:]}
         with temporary_scope():
             change = plan(self.tables)
+            written = self._write(change)
             manifest = Manifest(
                 base=current.base,
                 version=current.version + 1,
-                tables={**current.tables, **self._write(change)},
-                runs={**current.runs, **runs},
+                tables=current.tables | written,
                 properties={**current.properties, **change.properties},
+                own=sorted({*current.own, *written, *change.properties}),
+                runs=current.runs | runs,
             )
             candidate = Snapshot(self.spark, manifest)
             if change.verify:

@@ -14,7 +14,6 @@ from wardloom.schema import ADMISSIONS
 from wardloom.sources.csv import RECORD, parse_records
 from wardloom.sources.database import FIRST_RUN, Change, Database, Folder, Snapshot, Source, open_tables
 from wardloom.sources.files import RemotePath
-from wardloom.sources.scratch import new_folder
 from wardloom.streaming.runner import file_stream, run_stream
 
 LOADED, MALFORMED = "delivered_admissions", "malformed_admissions"
@@ -28,10 +27,10 @@ def watch_admission_files(
     Each line is a record by itself, so a malformed one, which goes to ``malformed_admissions`` with its text, never
     affects the next. No declared rule is checked here. Returns the typed table.
     """
-    target = target or new_folder(spark, "database")
     lines = file_stream(spark).schema("value string, load_id bigint").text(os.fspath(source))
     records = lines.withColumnRenamed("value", RECORD)
-    return run_stream(Database(spark, target, target), "watch_admission_files", records, _load, poll_seconds)[LOADED]
+    database = Database.standalone(spark, target)
+    return run_stream(database, "watch_admission_files", records, _load, poll_seconds)[LOADED]
 
 
 def _load(tables: Snapshot, records: DataFrame) -> Change:
@@ -44,8 +43,7 @@ def stream_load_admissions_csv(spark: SparkSession, source: Source, target: Fold
 
     Unpacking happens once per target. Records that no file can carry are set aside as malformed on the spot.
     """
-    target = target or new_folder(spark, "database")
-    database = Database(spark, target, target)
+    database = Database.standalone(spark, target)
     lines = open_tables(spark, source)["load_lines"].where(F.col("target_table") == ADMISSIONS.name)
     records = lines.select("load_id", RECORD)
 
@@ -58,4 +56,4 @@ def stream_load_admissions_csv(spark: SparkSession, source: Source, target: Fold
     unfit = parse_records(records.where(~fits_on_a_line()), delivered_fields(ADMISSIONS))
     set_aside = Change(append={MALFORMED: unfit.select("load_id", RECORD, "reason")})
     database.apply("unpack_admissions", lambda tables: set_aside, FIRST_RUN)
-    return watch_admission_files(spark, inbox, target)
+    return watch_admission_files(spark, inbox, database.root)

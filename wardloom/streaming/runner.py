@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamReader
 from wardloom.schema import Table
 from wardloom.session import MAX_BATCH_BYTES
 from wardloom.sources.database import Change, Database, Snapshot, empty_table
+from wardloom.sources.files import RemotePath
 
 
 def file_stream(spark: SparkSession) -> DataStreamReader:
@@ -42,9 +43,11 @@ def run_stream(
     def publish(batch: DataFrame, batch_id: int) -> None:
         database.apply(job, lambda tables: plan(tables, batch), run_id=str(batch_id))
 
+    checkpoint = f"{database.root}/_streams/{job}"
+    if job in database.tables.manifest.runs and not RemotePath(database.spark, checkpoint).exists():
+        raise FileNotFoundError(f"{checkpoint} is gone, so there is no telling which files {job} has taken in")
     trigger = {"availableNow": True} if poll_seconds is None else {"processingTime": f"{poll_seconds} seconds"}
-    writer = stream.writeStream.foreachBatch(publish).option("checkpointLocation", f"{database.root}/_streams/{job}")
-    query = writer.trigger(**trigger).start()
+    query = stream.writeStream.foreachBatch(publish).trigger(**trigger).start(checkpointLocation=checkpoint)
     try:
         query.awaitTermination()
     finally:
