@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wardloom.operators.joins import lookup
 from wardloom.operators.numbering import highest_id, number_rows
-from wardloom.operators.sizes import with_known_size
+from wardloom.operators.sizes import is_broadcastable, materialize_if_large
 from wardloom.schema import Table
 
 _MATCHED = "_matched"
@@ -56,17 +56,21 @@ def delete(rows: DataFrame, where: Column) -> DataFrame:
 
 def update_matching(rows: DataFrame, keys: DataFrame, where: Column, values: Mapping[str, Column]) -> DataFrame:
     """Update the rows that meet ``where`` and agree with some row of ``keys`` in all of its columns."""
-    return update(_mark_matches(rows, keys), F.col(_MATCHED) & where, values).select(*rows.columns)
+    return update(_mark_matches(rows, keys, where), F.col(_MATCHED) & where, values).select(*rows.columns)
 
 
 def delete_matching(rows: DataFrame, keys: DataFrame, where: Column) -> DataFrame:
     """Delete the rows that meet ``where`` and agree with some row of ``keys`` in all of its columns."""
-    return delete(_mark_matches(rows, keys), F.col(_MATCHED) & where).select(*rows.columns)
+    return delete(_mark_matches(rows, keys, where), F.col(_MATCHED) & where).select(*rows.columns)
 
 
-def _mark_matches(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    marks = with_known_size(keys.distinct()).withColumn(_MATCHED, F.lit(True))
-    return lookup(rows, {tuple(keys.columns): marks}, "left")
+def _mark_matches(rows: DataFrame, keys: DataFrame, where: Column) -> DataFrame:
+    marks = materialize_if_large(keys.distinct()).withColumn(_MATCHED, F.lit(True))
+    if is_broadcastable(marks):
+        return rows.join(marks, keys.columns, "left")
+    # The join needs a shuffle, so the rows that cannot be affected go around it.
+    marked = lookup(rows.where(where), {tuple(keys.columns): marks}, "left")
+    return marked.unionByName(delete(rows, where), allowMissingColumns=True)
 
 
 def update_from(rows: DataFrame, updates: DataFrame, key: str) -> DataFrame:
@@ -95,7 +99,7 @@ def upsert(stored: DataFrame, incoming: DataFrame, table: Table, on: str) -> Dat
     it was overwritten with equal values, or ``untouched``.
     """
     values, new = F.struct(*table.value_columns), F.col("_new")
-    incoming = with_known_size(conform(incoming.withColumn(table.key, F.lit(None)), table))
+    incoming = materialize_if_large(conform(incoming.withColumn(table.key, F.lit(None)), table))
     effect = F.when(new.isNull(), "untouched").when(new == values, "confirmed").otherwise("changed")
     matched = stored.join(incoming.select(on, values.alias("_new")), on, "left").withColumn("effect", effect)
     updated = update(matched, new.isNotNull(), {name: new[name] for name in table.value_columns})

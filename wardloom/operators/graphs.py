@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardloom.operators.joins import Salting, lookup
-from wardloom.operators.sizes import task_count, with_known_size
+from wardloom.operators.sizes import materialize_if_large, task_count
 from wardloom.sources.scratch import materialize
 
 
@@ -44,7 +44,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for merge in reversed(merges):
         followed = lookup(merge, {"leader": members.toDF("leader", "final")}, "left")
         members = followed.selectExpr("node", "coalesce(final, leader) AS leader")
-    members = with_known_size(members)
+    members = materialize_if_large(members)
     components = members.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     return lookup(members, {"leader": components}).select("node", "component", "size")
 
@@ -56,7 +56,7 @@ def nearest_sources(memberships: DataFrame, hub: Sequence[str], sources: DataFra
     linked to all other members of their hub, so a hub of n nodes stands for up to n * n links. Returns for every
     reached ``node`` its ``hops`` to the nearest source, and the lowest such ``source``.
     """
-    reached = with_known_size(sources).selectExpr("node", "node AS source")
+    reached = materialize_if_large(sources).selectExpr("node", "node AS source")
     layers = [reached.withColumn("hops", F.lit(0))]
     unreached = memberships
     for hops in itertools.count():
@@ -69,8 +69,8 @@ def nearest_sources(memberships: DataFrame, hub: Sequence[str], sources: DataFra
         offers = frontier.groupBy(*hub).agg(
             F.expr("min(source) AS to_core"), F.expr("min(IF(is_core, source, NULL)) AS to_others")
         )
-        reached = with_known_size(
-            lookup(unreached, {tuple(hub): with_known_size(offers)})
+        reached = materialize_if_large(
+            lookup(unreached, {tuple(hub): materialize_if_large(offers)})
             .groupBy("node")
             .agg(F.expr("min(IF(is_core, to_core, to_others)) AS source"))
         )
@@ -85,7 +85,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, *, iterations: int, damping: f
     whatever the edges did not deliver.
     """
     node_count = max(nodes.count(), 1)
-    outgoing = with_known_size(edges.groupBy("origin").agg(F.sum("weight").alias("total")))
+    outgoing = materialize_if_large(edges.groupBy("origin").agg(F.sum("weight").alias("total")))
     shares = lookup(edges, {"origin": outgoing}).selectExpr("origin AS node", "destination", "weight / total AS share")
     salting = Salting.for_rows(edges.selectExpr("origin AS node"), ["node"])
     # The edges are partitioned for the join once and kept, so that each iteration moves only scores to them.

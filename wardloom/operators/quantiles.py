@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardloom.operators.running import Total, with_running
-from wardloom.operators.sizes import is_small
-from wardloom.sources.scratch import materialize
+from wardloom.operators.sizes import materialize_if_large
 
 
 def describe_exactly(rows: DataFrame, keys: Sequence[str], column: str, percentiles: Mapping[str, int]) -> DataFrame:
@@ -26,7 +25,7 @@ def describe_exactly(rows: DataFrame, keys: Sequence[str], column: str, percenti
     histogram = rows.dropna(subset=column).groupBy(*keys, column).agg(F.count("*").alias("_copies"))
     copies, value = F.col("_copies"), F.col(column)
     ranked = with_running(
-        histogram if is_small(histogram) else materialize(histogram),
+        materialize_if_large(histogram),
         keys,
         [column],
         {"_up_to": Total(copies), "_above": Total(copies, exclusive=True, backward=True)},

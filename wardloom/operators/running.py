@@ -90,7 +90,8 @@ def with_running(
     """Add running aggregates over the rows of each group of ``keys``, taken in ascending ``order``.
 
     ``order`` must tell the rows of a group apart. Each pass maps new column names to aggregates, and may use the
-    columns of earlier passes without a further shuffle.
+    columns of earlier passes without a further shuffle. A large input is scanned a few times to find and summarise
+    its hot groups, so materialize one that is costly to compute.
     """
     order = [F.col(column) if isinstance(column, str) else column for column in order]
     cuts = [] if is_small(rows) else _cut_positions(rows, keys, order)

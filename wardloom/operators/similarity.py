@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardloom.operators.joins import lookup
-from wardloom.operators.sizes import with_known_size
+from wardloom.operators.sizes import materialize_if_large
 from wardloom.session import shuffle_partitions
 from wardloom.sources.scratch import materialize
 
@@ -38,7 +38,7 @@ def similar_pairs(rows: DataFrame, max_edits: int, *, crowded_above: int = 64) -
     )
     sides = {f"text_id_{side}": texts.toDF(*(f"{name}_{side}" for name in texts.columns)) for side in "ab"}
     different = (
-        lookup(with_known_size(_candidates(texts, max_edits, crowded_above)), sides)
+        lookup(materialize_if_large(_candidates(texts, max_edits, crowded_above)), sides)
         .where("block_a = block_b")
         .selectExpr("text_id_a", "text_id_b", "tiles_a", "tiles_b", "levenshtein(text_a, text_b) AS distance")
         .where(F.col("distance") <= max_edits)
@@ -109,7 +109,7 @@ def _row_pairs(text_pairs: DataFrame, members: DataFrame) -> DataFrame:
         .repartition(shuffle_partitions(members.sparkSession), "text_id_a", "tile_a")
         .withColumn("tile_b", F.expr("explode(sequence(0, tiles_b - 1))"))
     )
-    members = with_known_size(members)
+    members = materialize_if_large(members)
     for side in "ab":
         tile = [f"text_id_{side}", f"tile_{side}"]
         tiles = tiles.join(members.toDF(*tile, f"id_{side}"), tile)

@@ -28,10 +28,11 @@ def is_small(rows: DataFrame) -> bool:
     return input_bytes(rows) <= SMALL_INPUT_BYTES.get(rows.sparkSession)
 
 
-def with_known_size(rows: DataFrame) -> DataFrame:
-    """Materialize a result computed from a large input, so that Spark can tell whether it fits a broadcast.
+def materialize_if_large(rows: DataFrame) -> DataFrame:
+    """Materialize a result unless its input is so small that computing it again is cheaper than writing it.
 
-    Otherwise Spark learns the size of an aggregate only after it has begun to shuffle the other side of the join.
+    This also tells Spark whether the result fits a broadcast. Otherwise it learns the size of an aggregate only
+    after it has begun to shuffle the other side of the join.
     """
     return rows if is_broadcastable(rows) else materialize(rows)
 

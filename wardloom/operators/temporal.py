@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wardloom.operators.joins import lookup
 from wardloom.operators.running import Maximum, Nearest, Total, with_running
-from wardloom.operators.sizes import with_known_size
+from wardloom.operators.sizes import materialize_if_large
 from wardloom.sources.scratch import materialize
 
 # A timeline is ordered by time, then by which kind of event goes first at equal times, then by row.
@@ -137,7 +137,7 @@ def overlap_hubs(intervals: DataFrame, key: str, owner: str) -> DataFrame:
     # At each level, the blocks from `first` up to `beyond` lie inside the range. Only an outermost one can lack its
     # sibling, and so fail to be covered by a block one level up.
     members = (
-        lookup(ranges, {key: with_known_size(ranges.groupBy(key).agg(F.max("top_level").alias("height")))})
+        lookup(ranges, {key: materialize_if_large(ranges.groupBy(key).agg(F.max("top_level").alias("height")))})
         .selectExpr("*", "explode(sequence(0, height)) AS level")
         .selectExpr("*", "shiftright(low - 1, level) + 1 AS first", "shiftright(high, level) AS beyond")
         .selectExpr(

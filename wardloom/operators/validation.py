@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wardloom.operators.joins import lookup
+from wardloom.operators.sizes import is_broadcastable
 from wardloom.schema import TEXT, Field, Table
 from wardloom.sources.database import Snapshot
 from wardloom.sources.scratch import materialize
@@ -80,12 +81,20 @@ def split_by_reason(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def with_parents_marked(rows: DataFrame, table: Table, parents: Snapshot) -> tuple[DataFrame, list[Rule]]:
-    """Look up the parents of ``rows``. Returns the rows with marker columns, and rules that read the markers."""
-    markers = {
-        column: parents[foreign_key.parent].selectExpr(column, f"true AS _found_{column}")
-        for column, foreign_key in table.foreign_keys.items()
-    }
-    rules = [Rule("foreign_key", column, f"{column} IS NOT NULL AND _found_{column} IS NULL") for column in markers]
+    """Look up the parents of ``rows``. Returns the rows with marker columns, and rules that read the markers.
+
+    Where a parent table is too large to broadcast, the ids that it lacks usually are not, so the rows are joined
+    with those and need not be shuffled.
+    """
+    markers, rules = {}, []
+    for column, foreign_key in table.foreign_keys.items():
+        parent, marker = parents[foreign_key.parent], f"_marker_{column}"
+        if is_broadcastable(parent):
+            marked, broken = parent, f"{column} IS NOT NULL AND {marker} IS NULL"
+        else:
+            marked, broken = materialize(orphans(rows, parent, column)), f"{marker} IS NOT NULL"
+        markers[column] = marked.selectExpr(column, f"true AS {marker}")
+        rules.append(Rule("foreign_key", column, broken))
     return lookup(rows, markers, "left"), rules
 
 
@@ -176,4 +185,7 @@ def _key_uses(rows: DataFrame, keys: list[_Key], table: Table, keep: Sequence[st
 
 def orphans(children: DataFrame, parents: DataFrame, column: str) -> DataFrame:
     """The distinct values of ``column`` that occur among the children but not among the parents."""
-    return children.select(column).dropna().distinct().join(parents, column, "left_anti")
+    used = children.select(column).dropna().distinct()
+    if is_broadcastable(children) and not is_broadcastable(parents):
+        parents = parents.join(used, column, "left_semi")  # a small batch should not shuffle a large table
+    return used.join(parents, column, "left_anti")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wardloom.operators.changes import latest_per_key
 from wardloom.operators.running import Nearest, with_running
+from wardloom.operators.sizes import materialize_if_large
 from wardloom.operators.temporal import asof_join
 from wardloom.operators.validation import split_by_reason, with_reason
 from wardloom.plans.stays import billed_stays
@@ -32,7 +33,7 @@ def room_rate_history(spark: SparkSession, source: Source, target: Folder | None
         terms = F.struct("room_type", "daily_rate")
         starts_period = ~terms.eqNullSafe(F.col("terms_before"))
         entries = with_running(
-            latest_per_key(valid, ["room_number", "changed_at"], ["change_id"]),
+            materialize_if_large(latest_per_key(valid, ["room_number", "changed_at"], ["change_id"])),
             ["room_number"],
             ["changed_at"],
             {"terms_before": Nearest(terms, exclusive=True)},
@@ -55,7 +56,7 @@ def rebill_stays_at_dated_rates(spark: SparkSession, source: Source) -> DataFram
     valid, _ = split_price_list(tables["room_changes"])
     stays = billed_stays(tables["admissions"], tables["rooms"], "admission_id", "admission_date")
     priced = asof_join(
-        stays.select("admission_id", "admission_date", "room_number", "daily_rate", "billed_days"),
+        materialize_if_large(stays.drop("room_id", "room_type", "amount")),
         valid.withColumnRenamed("daily_rate", "listed_rate"),
         "room_number",
         row_id="admission_id",

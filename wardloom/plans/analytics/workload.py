@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardloom.functions.dates import month_start
 from wardloom.operators.joins import lookup
-from wardloom.operators.sizes import with_known_size
+from wardloom.operators.sizes import materialize_if_large
 from wardloom.plans.reports.appointments import completed_per_doctor
 from wardloom.schema import CANCELLED, COMPLETED, SCHEDULED
 from wardloom.sources.database import Source, open_tables
@@ -20,7 +20,7 @@ def rank_doctors_in_department(spark: SparkSession, source: Source) -> DataFrame
     the square root of twice its appointments of those, so even a huge department makes a short window.
     """
     tables = open_tables(spark, source)
-    doctors = with_known_size(
+    doctors = materialize_if_large(
         tables["doctors"]
         .select("doctor_id", "department_id")
         .join(completed_per_doctor(tables["appointments"]), "doctor_id", "left")

@@ -16,6 +16,8 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
+from wardloom.schema import ADMISSIONS, APPOINTMENTS, PATIENTS, Table
+
 # The diagnosis with which each way of admitting opens a stay.
 REFERRED_FROM_CONSULTATION = "Ingreso de Urgencia - Derivado de Consulta"
 IN_PREFERRED_ROOM = "Observación Preferencial"
@@ -48,6 +50,10 @@ class RequestKind:
     room: str | None = None
     diagnosis: str = "NULL"
 
+    @property
+    def adds_to(self) -> list[Table]:
+        return [*([PATIENTS] if self.registers else []), ADMISSIONS if self.room else APPOINTMENTS]
+
 
 FROM_APPOINTMENT = RequestKind(
     "from_appointment",

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from wardloom.operators.changes import conform, update_matching
 from wardloom.operators.joins import lookup
 from wardloom.operators.numbering import highest_id, number_rows
-from wardloom.operators.sizes import with_known_size
+from wardloom.operators.sizes import materialize_if_large
 from wardloom.operators.validation import reason, row_rules
 from wardloom.plans.intake.kinds import BY_NATURAL_KEY, FROM_APPOINTMENT, REGISTRATION_OBSTACLES, RequestKind
 from wardloom.schema import (
@@ -28,6 +28,7 @@ from wardloom.schema import (
     INTENSIVE_CARE,
     PATIENTS,
     SCHEDULED,
+    Table,
 )
 from wardloom.sources.database import Change, Snapshot
 
@@ -42,7 +43,7 @@ _ROOM_TYPE = "struct<room_id: bigint, room_type: string, daily_rate: decimal(10,
 def plan_intake(tables: Snapshot, requests: DataFrame, kinds: Sequence[RequestKind]) -> Change:
     """The change that carries out those ``requests`` that are not in the log yet; kinds not listed are rejected."""
     pending = tables.not_yet_in(LOG, requests.distinct(), "request_id")  # resent requests are exact copies
-    resolved = _with_registrations(_resolve(with_known_size(pending), tables, kinds), kinds)
+    resolved = _with_registrations(_resolve(materialize_if_large(pending), tables, kinds), kinds)
     decided = _with_ids(_decide(resolved, kinds), tables, kinds)
 
     log = decided.selectExpr(
@@ -62,22 +63,24 @@ def plan_intake(tables: Snapshot, requests: DataFrame, kinds: Sequence[RequestKi
         "chosen.room.*",
     )
     rejected = decided.where("NOT accepted").selectExpr(*INTAKE_REQUESTS.columns, "outcome AS reason", "person_faults")
-    append, replace = {LOG: log, REJECTED: rejected}, {}
-    if any(kind.registers for kind in kinds):
-        append["patients"] = conform(decided.where("registers"), PATIENTS)
-    if any(kind.room for kind in kinds):
-        opened = {"admission_date": F.col("effective_at"), "discharge_date": F.lit(None)}
-        append["admissions"] = conform(log.where("admission_id IS NOT NULL").withColumns(opened), ADMISSIONS)
-
     scheduled = {"date_time": F.col("effective_at"), "status": F.lit(SCHEDULED)}
-    booked = conform(log.where("appointment_id IS NOT NULL").withColumns(scheduled), APPOINTMENTS)
-    if FROM_APPOINTMENT in kinds:
-        closed = decided.where(f"accepted AND request_kind = '{FROM_APPOINTMENT.name}'").select("appointment_id")
-        completed = update_matching(tables["appointments"], closed, F.lit(True), {"status": F.lit(COMPLETED)})
-        replace["appointments"] = completed.unionByName(booked)
-    elif not all(kind.room for kind in kinds):
-        append["appointments"] = booked
-    return Change(append=append, replace=replace)
+    opened = {"admission_date": F.col("effective_at"), "discharge_date": F.lit(None)}
+    new_rows = {
+        PATIENTS: decided.where("registers"),
+        APPOINTMENTS: log.where("appointment_id IS NOT NULL").withColumns(scheduled),
+        ADMISSIONS: log.where("admission_id IS NOT NULL").withColumns(opened),
+    }
+    append = {table.name: conform(new_rows[table], table) for kind in kinds for table in kind.adds_to}
+    append |= {LOG: log, REJECTED: rejected}
+    if FROM_APPOINTMENT not in kinds:
+        return Change(append=append)
+
+    closed = decided.where(f"accepted AND request_kind = '{FROM_APPOINTMENT.name}'").select("appointment_id")
+    still_open = ~F.col("status").eqNullSafe(COMPLETED)
+    appointments = update_matching(tables["appointments"], closed, still_open, {"status": F.lit(COMPLETED)})
+    if "appointments" in append:
+        appointments = appointments.unionByName(append.pop("appointments"))
+    return Change(append=append, replace={"appointments": appointments})
 
 
 def _resolve(requests: DataFrame, tables: Snapshot, kinds: Sequence[RequestKind]) -> DataFrame:
@@ -114,7 +117,7 @@ def _with_registrations(resolved: DataFrame, kinds: Sequence[RequestKind]) -> Da
     registering = [kind for kind in kinds if kind.registers]
     if not registering:
         return resolved.withColumn("registered_by", F.lit(None).cast("bigint"))
-    resolved = with_known_size(resolved)
+    resolved = materialize_if_large(resolved)
     registrations = (
         resolved.where("wants_to_register AND person_faults IS NULL AND stored_patient_id IS NULL")
         .where(f"{_by_kind(registering, lambda kind: _first_true(kind.obstacles))} IS NULL")
@@ -153,10 +156,16 @@ def _with_ids(decided: DataFrame, tables: Snapshot, kinds: Sequence[RequestKind]
     The n-th accepted request takes the n-th id after the largest one in each table that it adds to, so one
     numbering serves all three and ids ascend with the requests. Archived appointments keep their ids to themselves.
     """
+
+    def last(table: Table, *others: Table) -> Column:
+        if not any(table in kind.adds_to for kind in kinds):
+            return F.lit(0)
+        return highest_id(table.key, *(tables[holder.name] for holder in (table, *others)))
+
     largest = {
-        "last_patient": highest_id("patient_id", tables["patients"]),
-        "last_appointment": highest_id("appointment_id", tables["appointments"], tables[APPOINTMENTS_ARCHIVE.name]),
-        "last_admission": highest_id("admission_id", tables["admissions"]),
+        "last_patient": last(PATIENTS),
+        "last_appointment": last(APPOINTMENTS, APPOINTMENTS_ARCHIVE),
+        "last_admission": last(ADMISSIONS),
     }
     numbered = number_rows(decided.withColumns(largest), "turn", ["request_id"], where=F.col("accepted")).selectExpr(
         "*",

@@ -9,7 +9,7 @@ from wardloom.functions.text import folded, full_name
 from wardloom.operators.graphs import connected_components
 from wardloom.operators.joins import lookup
 from wardloom.operators.similarity import similar_pairs
-from wardloom.operators.sizes import with_known_size
+from wardloom.operators.sizes import materialize_if_large
 from wardloom.sources.database import Source, open_tables
 
 
@@ -46,7 +46,7 @@ def duplicate_patient_clusters(spark: SparkSession, source: Source) -> DataFrame
     )
     # Linking the holders of an identity to the lowest of them connects them as well as linking all to all would.
     shared = identities.groupBy(*identity).agg(F.min("patient_id").alias("lowest_id"), F.count("*").alias("holders"))
-    links = lookup(identities, {identity: with_known_size(shared.where("holders > 1"))})
+    links = lookup(identities, {identity: materialize_if_large(shared.where("holders > 1"))})
     clusters = connected_components(links.selectExpr("lowest_id AS a", "patient_id AS b"))
     return patients.join(clusters.withColumnRenamed("node", "patient_id"), "patient_id", "left").selectExpr(
         "patient_id", "coalesce(component, patient_id) AS cluster_id", "coalesce(size, 1) AS cluster_size"

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from wardloom.operators.graphs import nearest_sources, page_rank
 from wardloom.operators.joins import lookup
 from wardloom.operators.running import Nearest, with_running
+from wardloom.operators.sizes import materialize_if_large
 from wardloom.operators.temporal import overlap_hubs
+from wardloom.operators.validation import orphans
 from wardloom.plans.stays import stay_intervals
 from wardloom.schema import COMPLETED, DEFAULT_AS_OF
 from wardloom.sources.database import Source, open_tables
@@ -45,8 +47,10 @@ def doctor_referral_rank(
     tables = open_tables(spark, source)
     doctors = tables["doctors"].select("doctor_id")
     completed = tables["appointments"].where(F.col("status") == COMPLETED).drop("status")
+    # Unknown doctors are few, so excluding them needs no shuffle even where including the known ones would.
+    unknown = materialize_if_large(orphans(completed, doctors, "doctor_id"))
     visits = with_running(
-        lookup(completed, {"doctor_id": doctors}, "left_semi"),
+        lookup(completed, {"doctor_id": unknown}, "left_anti"),
         ["patient_id"],
         ["date_time", "appointment_id"],
         {"origin": Nearest(F.col("doctor_id"), exclusive=True)},

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardloom.operators.changes import conform, fill_defaults, latest_per_key, update_from, with_next_ids
 from wardloom.operators.joins import lookup
 from wardloom.operators.numbering import highest_id, number_rows
-from wardloom.operators.sizes import with_known_size
+from wardloom.operators.sizes import materialize_if_large
 from wardloom.operators.validation import Rule, reason, row_rules, split_by_reason, with_reason
 from wardloom.schema import ADMISSIONS
 from wardloom.sources.database import Change, Database, Folder, Snapshot, Source, open_tables
@@ -85,7 +85,7 @@ def record_discharges(
         rules = [Rule("foreign_key", "admission_id", "is_stored IS NULL"), *row_rules(ADMISSIONS, ["discharge_date"])]
         matched = lookup(notices, {"admission_id": starts}, "left")
         judged = matched.select(*notices.columns, reason(rules).alias("reason"))
-        usable, unusable = split_by_reason(with_known_size(judged))
+        usable, unusable = split_by_reason(materialize_if_large(judged))
         winners = latest_per_key(usable, ["admission_id"], ["row_id"]).drop("row_id")
         return Change(
             replace={"admissions": update_from(stored, winners, "admission_id")},

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from wardloom.functions.dates import timestamp
 from wardloom.operators.joins import lookup
-from wardloom.operators.sizes import with_known_size
+from wardloom.operators.sizes import materialize_if_large
 from wardloom.plans.models.training import load_model, publish_model, with_prior
 from wardloom.schema import CANCELLED, COMPLETED
 from wardloom.sources.database import Change, Database, Folder, Snapshot, Source, open_tables
@@ -65,7 +65,7 @@ def predict_cancellation(
 
     def history(key: str) -> DataFrame:
         counts = F.count("*").alias(f"{key}_decided"), F.sum("label").alias(f"{key}_cancelled")
-        return with_known_size(decided.groupBy(key).agg(*counts))
+        return materialize_if_large(decided.groupBy(key).agg(*counts))
 
     histories = {name: history(key) for key, name in _HISTORIES.items()}
     # A training row is taken out of its own history; otherwise the feature would give its label away.

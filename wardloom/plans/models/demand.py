@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardloom.functions.dates import timestamp
-from wardloom.operators.joins import lookup
-from wardloom.operators.sizes import with_known_size
+from wardloom.operators.sizes import materialize_if_large
 from wardloom.sources.database import Source, open_tables
 
 # A department's weekday pattern starts from this many appointments spread like the whole hospital's.
@@ -28,21 +27,31 @@ def forecast_department_demand(
 
     A day's forecast is the department's weekly volume times the weekday's share. The volume is a mean of past weeks
     in which a week counts half as much every ``half_life_weeks``. Small departments borrow their weekday pattern from
-    the hospital as a whole. The model is two aggregations, so all departments are fitted in one pass.
+    the hospital as a whole. The model consists of sums, so all departments are fitted in one pass.
     """
     tables = open_tables(spark, source)
     first_day = timestamp(start)
     decay = 0.5 ** (1 / half_life_weeks)
-    history = tables["appointments"].where(F.col("date_time") < first_day).select("doctor_id", "date_time")
-    departments = with_known_size(
-        lookup(history, {"doctor_id": tables["doctors"].select("doctor_id", "department_id")})
-        .withColumn("weeks_ago", F.floor((F.datediff(first_day, "date_time") - 1) / 7))
-        .groupBy("department_id")
+    doctors = (
+        tables["appointments"]
+        .where(F.col("date_time") < first_day)
+        .withColumns({"weeks_ago": F.ceil(F.datediff(first_day, "date_time") / 7), "weekday": F.weekday("date_time")})
+        .groupBy("doctor_id")
         .agg(
             F.count("*").alias("total"),
-            F.sum(F.pow(F.lit(decay), "weeks_ago")).alias("discounted"),
-            (F.max("weeks_ago") + 1).alias("weeks"),
-            F.array(*(F.expr(f"count_if(weekday(date_time) = {day})") for day in range(7))).alias("by_weekday"),
+            F.sum(F.pow(F.lit(decay), F.col("weeks_ago") - 1)).alias("discounted"),
+            F.max("weeks_ago").alias("weeks"),
+            *(F.expr(f"count_if(weekday = {day}) AS on_{day}") for day in range(7)),
+        )
+    )
+    departments = materialize_if_large(
+        doctors.join(tables["doctors"], "doctor_id")
+        .groupBy("department_id")
+        .agg(
+            F.sum("total").alias("total"),
+            F.sum("discounted").alias("discounted"),
+            F.max("weeks").alias("weeks"),
+            F.array(*(F.sum(f"on_{day}") for day in range(7))).alias("by_weekday"),
         )
     )
     hospital_shares = departments.agg(F.array(*(F.expr(f"sum(by_weekday[{day}]) / sum(total)") for day in range(7))))

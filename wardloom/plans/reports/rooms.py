@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wardloom.functions.dates import timestamp
 from wardloom.operators.joins import lookup
-from wardloom.operators.sizes import with_known_size
+from wardloom.operators.sizes import materialize_if_large
 from wardloom.schema import MONEY_TOTAL
 from wardloom.sources.database import Snapshot, Source, open_tables
 
@@ -22,7 +22,7 @@ def rooms_above_type_average(spark: SparkSession, source: Source) -> DataFrame:
     rooms = open_tables(spark, source)["rooms"].drop("room_id")
     types = rooms.groupBy("room_type").agg(F.count("*").alias("room_count"), F.sum("daily_rate").alias("rate_sum"))
     return (
-        lookup(rooms, {"room_type": with_known_size(types)})
+        lookup(rooms, {"room_type": materialize_if_large(types)})
         .where("daily_rate * room_count > rate_sum")  # exact, whereas a mean would be rounded
         .select(*rooms.columns)
         .orderBy("room_type", F.desc("daily_rate"))

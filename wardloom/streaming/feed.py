@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wardloom.functions.dates import elapsed_seconds, hours, timestamp
 from wardloom.operators.changes import conform, latest_per_key
 from wardloom.operators.joins import lookup
-from wardloom.operators.sizes import with_known_size
+from wardloom.operators.sizes import materialize_if_large
 from wardloom.operators.validation import split_by_reason, with_reason
 from wardloom.schema import APPOINTMENT_FEED, APPOINTMENTS, CANCELLED, DEFAULT_AS_OF
 from wardloom.sources.database import PARTITION, Change, Database, Folder, Snapshot, Source
@@ -29,7 +29,7 @@ def judge_events(events: DataFrame, tables: Snapshot) -> DataFrame:
     """Add ``reason``. A delete is always valid; an insert or update must carry a valid appointment."""
     by_kind = """CASE WHEN change_kind IN ('insert', 'update') THEN reason
                       WHEN change_kind <> 'delete' THEN 'check:change_kind' END"""
-    return with_known_size(with_reason(events, APPOINTMENTS, tables).withColumn("reason", F.expr(by_kind)))
+    return materialize_if_large(with_reason(events, APPOINTMENTS, tables).withColumn("reason", F.expr(by_kind)))
 
 
 def stream_ingest_feed(
@@ -68,7 +68,7 @@ def stream_merge_appointments(
 
     def plan(tables: Snapshot, batch: DataFrame) -> Change:
         valid, invalid = split_by_reason(judge_events(batch, tables))
-        newest = with_known_size(latest_per_key(valid, ["appointment_id"], recency))
+        newest = materialize_if_large(latest_per_key(valid, ["appointment_id"], recency))
         layout_rows = tables.manifest.properties.get(_LAYOUT_ROWS) or max(tables["appointments"].count(), 1)
         partition = _id_partition(layout_rows)
         touched = touched_partitions(batch, partition)
@@ -79,7 +79,7 @@ def stream_merge_appointments(
             versions = latest_per_key(known.unionByName(versions), ["appointment_id"], recency)
             decided = known.select("appointment_id", F.struct(*recency).alias("decided_by"))
             is_newer = F.col("decided_by").isNull() | (F.struct(*recency) > F.col("decided_by"))
-            newest = with_known_size(lookup(newest, {"appointment_id": decided}, "left").where(is_newer))
+            newest = materialize_if_large(lookup(newest, {"appointment_id": decided}, "left").where(is_newer))
         kept = tables.partitions("appointments", touched).join(newest, "appointment_id", "left_anti")
         merged = kept.unionByName(conform(newest.where("change_kind <> 'delete'"), APPOINTMENTS))
         return Change(
@@ -130,7 +130,7 @@ def stream_quick_cancellations(
             nearby = days.selectExpr("day", f"explode(sequence(-{reach}, {reach})) AS offset")
             weeks = touched_partitions(nearby, week_of(F.date_add("day", "offset")))
             concerned = {"appointment_id": new.select("appointment_id").distinct()}
-            old = with_known_size(lookup(tables.partitions(WATCHED, weeks), concerned, "left_semi"))
+            old = materialize_if_large(lookup(tables.partitions(WATCHED, weeks), concerned, "left_semi"))
             pairs = _pairs(new, new.unionByName(old), within_hours).union(_pairs(old, new, within_hours))
         else:
             pairs = _pairs(new, new, within_hours)

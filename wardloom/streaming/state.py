@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardloom.operators.joins import lookup
-from wardloom.operators.sizes import with_known_size
+from wardloom.operators.sizes import materialize_if_large
 from wardloom.sources.database import PARTITION, Change, Snapshot
 
 
@@ -34,7 +34,7 @@ def first_deliveries(batch: DataFrame, tables: Snapshot, *logs: str) -> DataFram
     for log in existing:
         seen = tables.partitions(log, weeks).select("event_id")
         events = lookup(events, {"event_id": seen}, "left_anti", skewed_like=batch)
-    return with_known_size(events)
+    return materialize_if_large(events)
 
 
 def add_to_totals(tables: Snapshot, name: str, increments: DataFrame, keys: Sequence[str], partition: Column) -> Change:
@@ -44,7 +44,7 @@ def add_to_totals(tables: Snapshot, name: str, increments: DataFrame, keys: Sequ
     """
     if name not in tables:
         return Change(append={name: increments.withColumn(PARTITION, partition)})
-    increments = with_known_size(increments)
+    increments = materialize_if_large(increments)
     touched = touched_partitions(increments, partition)
     sums = [F.sum(column).alias(column) for column in increments.columns if column not in keys]
     totals = tables.partitions(name, touched).unionByName(increments).groupBy(*keys).agg(*sums)
