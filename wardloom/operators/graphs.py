@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from wardloom.operators.joins import Salting, lookup
 from wardloom.operators.sizes import materialize_if_large, task_count
-from wardloom.sources.scratch import materialize
+from wardloom.sources.scratch import checkpoint, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -87,7 +87,8 @@ def page_rank(nodes: DataFrame, edges: DataFrame, *, iterations: int, damping: f
     node_count = max(nodes.count(), 1)
     outgoing = materialize_if_large(edges.groupBy("origin").agg(F.sum("weight").alias("total")))
     shares = lookup(edges, {"origin": outgoing}).selectExpr("origin AS node", "destination", "weight / total AS share")
-    salting = Salting.for_rows(edges.selectExpr("origin AS node"), ["node"])
+    shares = materialize(shares)
+    salting = Salting.for_rows(shares, ["node"])
     # The edges are partitioned for the join once and kept, so that each iteration moves only scores to them.
     links = salting.scatter(shares).repartition(task_count(edges), *salting.join_keys)
     links = links.sortWithinPartitions(*salting.join_keys).persist()
@@ -96,7 +97,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, *, iterations: int, damping: f
     try:
         for _ in range(iterations):
             sent = salting.join(links, received, "left").groupBy("destination").agg(F.sum(score * F.col("share")))
-            received = materialize(sent.toDF("node", "received"))
+            received = checkpoint(sent.toDF("node", "received"))
             delivered = F.zeroifnull(received.agg(F.sum("received")).scalar())
             score = (1 - damping * delivered) / node_count + damping * F.zeroifnull("received")
     finally:

@@ -10,6 +10,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardloom.operators.sizes import is_small
 from wardloom.sources.scratch import materialize
 
 # ``monotonically_increasing_id`` keeps a row's index within its partition in this many low bits.
@@ -38,10 +39,10 @@ def number_rows(
 
 def _rows_before(table: DataFrame, partition: Column) -> Column:
     """The number of rows in the partitions before a row's own."""
-    if len(table.inputFiles()) <= 1:
+    if is_small(table) and len(table.inputFiles()) <= 1:
         return F.lit(0)
     sizes = dict(table.groupBy(partition).count().collect())  # one row per shuffle partition
-    totals = accumulate((sizes.get(earlier, 0) for earlier in range(max(sizes))), initial=0)
+    totals = accumulate((sizes.get(earlier, 0) for earlier in range(max(sizes, default=0))), initial=0)
     return F.get(F.from_json(F.lit(json.dumps(list(totals))), "array<bigint>"), partition)
 
 

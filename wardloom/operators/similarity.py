@@ -30,21 +30,18 @@ def similar_pairs(rows: DataFrame, max_edits: int, *, crowded_above: int = 64) -
     Returns ``id_a``, the higher ``id_b`` and their ``distance``. An edit inserts, deletes or replaces a code point.
     ``crowded_above`` only chooses between the two filters and does not affect the result.
     """
-    texts = materialize(
-        rows.dropna()
-        .groupBy("block", "text")
-        .agg(F.min("id").alias("text_id"), F.count("*").alias("copies"))
-        .withColumn("tiles", F.ceil(F.col("copies") / _TILE_ROWS).cast("int"))
-    )
+    copies = F.min("id").alias("text_id"), F.count("*").alias("copies")
+    texts = materialize(rows.dropna().groupBy("block", "text").agg(*copies))
     sides = {f"text_id_{side}": texts.toDF(*(f"{name}_{side}" for name in texts.columns)) for side in "ab"}
     different = (
         lookup(materialize_if_large(_candidates(texts, max_edits, crowded_above)), sides)
         .where("block_a = block_b")
-        .selectExpr("text_id_a", "text_id_b", "tiles_a", "tiles_b", "levenshtein(text_a, text_b) AS distance")
-        .where(F.col("distance") <= max_edits)
+        .selectExpr("text_id_a", "text_id_b", f"levenshtein(text_a, text_b, {max_edits}) AS distance")
+        .where("distance > 0")  # -1 stands for too far apart
     )
-    equal = texts.where("copies > 1").selectExpr("text_id", "text_id", "tiles", "tiles", "0")
-    members = lookup(rows, {("block", "text"): texts}).selectExpr("text_id", "pmod(hash(id), tiles) AS tile", "id")
+    equal = texts.where("copies > 1").selectExpr("text_id", "text_id", "0")
+    tile = f"pmod(hash(id), ceil(copies / {_TILE_ROWS})) AS tile"
+    members = lookup(rows, {("block", "text"): texts}).selectExpr("text_id", tile, "id")
     return _row_pairs(different.union(equal), members)
 
 
@@ -104,15 +101,13 @@ def _deletion_signatures(texts: DataFrame, max_edits: int) -> DataFrame:
 
 def _row_pairs(text_pairs: DataFrame, members: DataFrame) -> DataFrame:
     """Turn pairs of texts into pairs of rows, tile by tile, so that a text with many copies occupies many tasks."""
-    tiles = (
-        text_pairs.withColumn("tile_a", F.expr("explode(sequence(0, tiles_a - 1))"))
-        .repartition(shuffle_partitions(members.sparkSession), "text_id_a", "tile_a")
-        .withColumn("tile_b", F.expr("explode(sequence(0, tiles_b - 1))"))
-    )
-    members = materialize_if_large(members)
-    for side in "ab":
-        tile = [f"text_id_{side}", f"tile_{side}"]
-        tiles = tiles.join(members.toDF(*tile, f"id_{side}"), tile)
-    return tiles.where("distance > 0 OR id_a < id_b").selectExpr(
-        "least(id_a, id_b) AS id_a", "greatest(id_a, id_b) AS id_b", "distance"
+    tiles = materialize_if_large(members.groupBy("text_id", "tile").agg(F.collect_list("id").alias("ids")))
+    sides = {f"text_id_{side}": tiles.toDF(f"text_id_{side}", f"tile_{side}", f"ids_{side}") for side in "ab"}
+    return (
+        lookup(materialize_if_large(text_pairs), sides)
+        .repartition(shuffle_partitions(members.sparkSession), *sides, "tile_a", "tile_b")
+        .selectExpr("distance", "ids_b", "explode(ids_a) AS a")
+        .selectExpr("distance", "a", "explode(ids_b) AS b")
+        .where("distance > 0 OR a < b")
+        .selectExpr("least(a, b) AS id_a", "greatest(a, b) AS id_b", "distance")
     )
