@@ -16,7 +16,7 @@ from wardloom.plans.models.themes import diagnosis_themes
 from wardloom.sources.database import Change, Database, open_tables
 
 
-def judge(source, result, sql):
+def query(source, result, sql):
     """Run SQL over the source's tables and the job's ``result``."""
     connection = duck(source)
     connection.register("result", result.toArrow())
@@ -44,7 +44,7 @@ def realistic(request):
 
 
 def test_cancellation_scores_rank_and_are_calibrated_on_held_out_months(spark, realistic):
-    scored = judge(
+    scored = query(
         realistic,
         predict_cancellation(spark, realistic),
         """SELECT cancel_probability, status = 'Cancelada' FROM result JOIN appointments USING (appointment_id)
@@ -55,7 +55,7 @@ def test_cancellation_scores_rank_and_are_calibrated_on_held_out_months(spark, r
 
 
 def test_stay_lengths_beat_the_median_on_held_out_months(spark, realistic):
-    ((error, error_of_median),) = judge(
+    ((error, error_of_median),) = query(
         realistic,
         predict_stay_length(spark, realistic),
         """WITH stays AS (SELECT *, epoch(discharge_date - admission_date) / 86400 AS days FROM admissions)
@@ -67,7 +67,7 @@ def test_stay_lengths_beat_the_median_on_held_out_months(spark, realistic):
 
 
 def test_readmission_scores_rank_held_out_discharges(spark, realistic):
-    scored = judge(
+    scored = query(
         realistic,
         predict_readmission(spark, realistic),
         """SELECT readmit_probability,
@@ -79,7 +79,7 @@ def test_readmission_scores_rank_held_out_discharges(spark, realistic):
 
 
 def test_the_forecast_beats_the_recent_mean(spark, realistic):
-    ((error, error_of_mean),) = judge(
+    ((error, error_of_mean),) = query(
         realistic,
         forecast_department_demand(spark, realistic),
         """WITH demand AS (SELECT department_id, date_time::DATE AS forecast_date, count(*) AS n
@@ -152,7 +152,7 @@ def test_the_forecast_covers_each_department_and_day_and_ignores_the_future(spar
 @pytest.mark.parametrize("database", ["hospital", "large_hospital", "awkward"])
 def test_five_segments_explain_over_half_of_the_variance(spark, request, target, database):
     source = request.getfixturevalue(database)
-    rows = judge(
+    rows = query(
         source,
         segment_patients(spark, source, target),
         """SELECT segment, DATE '2023-11-01' - birth_date, ln(1 + appointment_count), ln(1 + admission_count)
@@ -179,6 +179,7 @@ def test_equal_patients_share_a_segment_and_rare_ones_still_get_their_own(spark,
 
 
 def test_themes_follow_the_condition_rather_than_the_wording_around_it(spark, tmp_path, target):
+    # These diagnoses are made up for the test.
     conditions = ["Fractura de cadera", "Infección urinaria", "Crisis asmática", "Sepsis"]
     endings = ["leve", "grave, con fiebre", "leve. Revisar mañana", "grave"]
     texts = [f"{conditions[n % 4]} {endings[n // 4 % 4]}" for n in range(320)] + ["", "123", "de la", "únicamente"]

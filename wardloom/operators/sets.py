@@ -30,7 +30,7 @@ def _occurring_on(sides: int, left: DataFrame, right: DataFrame) -> DataFrame:
 
 
 def same_rows(left: DataFrame, right: DataFrame) -> bool:
-    """Whether two tables of one schema hold the same rows equally often, judged without shuffling any row.
+    """Whether two tables of one schema hold the same rows equally often, decided without shuffling any row.
 
     Row counts and the sums of 64-bit row hashes are compared, so a difference slips through once in 2 ** 64.
     """

@@ -66,7 +66,7 @@ def _any_broken(rules: Sequence[Rule]) -> str:
 def with_reason(rows: DataFrame, table: Table, parents: Snapshot | None = None) -> DataFrame:
     """Add ``reason``: why a row cannot go into ``table``, or null if it can.
 
-    Only the columns that ``rows`` has are judged. Foreign keys are judged too if ``parents`` is given.
+    Only the columns that ``rows`` has are checked. Foreign keys are checked too if ``parents`` is given.
     """
     rules = row_rules(table, rows.columns)
     if parents is None:
@@ -131,17 +131,26 @@ def checked_rules(tables: Mapping[Table, DataFrame]) -> list[tuple[str, str, str
 
 
 def _key_violations(tables: Mapping[Table, DataFrame], keep: Sequence[str], scope: Sequence[str]) -> DataFrame:
-    """Settle all primary, unique and foreign keys with one aggregation.
+    """Screen all primary, unique and foreign keys in one aggregation, and look closer only where it finds a fault.
 
-    A key value should have exactly one owner. With several, the owners are in breach; with none, the rows that
-    refer to it are. Only such values are joined back to the rows, so sound tables are read just once.
+    Key values are gathered into bitmaps of 64 neighbouring numbers, so dense ids shrink 64-fold before the shuffle.
+    A value repeats in a block that has more owners than owned bits, and is missing if its bit is used but not owned.
     """
     keys = _declared_keys(tables)
     uses = reduce(DataFrame.union, (_key_uses(rows, keys, table, keep) for table, rows in tables.items()))
-    value = (*scope, "owning_key", "number", "text")
-    owners = uses.groupBy(*value).agg(F.count_if("owns").alias("owners"))
-    faulty = materialize(owners.where("owners <> 1").selectExpr(*value, "owners > 1 AS owns"))
-    involved = uses.limit(0) if faulty.isEmpty() else lookup(uses, {(*value, "owns"): faulty}, "left_semi")
+    block = (*scope, "owning_key", "block")
+    faulty_blocks = materialize(
+        uses.groupBy(*block)
+        .agg(*map(F.expr, ["count_if(owns) AS owners", "bit_or(IF(owns, bit, 0)) AS owned", "bit_or(bit) AS used"]))
+        .where("owners > bit_count(owned) OR used <> owned")
+    )
+    involved = uses.limit(0)
+    if not faulty_blocks.isEmpty():
+        is_suspect = "IF(owns, owners > bit_count(owned), bit & owned = 0)"
+        suspects = materialize(lookup(uses, {block: faulty_blocks}).where(is_suspect).select(*uses.columns))
+        value, owners = (*block, "bit", "text"), suspects.where("owns")
+        repeated = owners.groupBy(*value).count().where("count > 1")
+        involved = suspects.where("NOT owns").unionByName(lookup(owners, {value: repeated}, "left_semi"))
     labels = ", ".join(f"named_struct('kind', '{key.kind}', 'column_name', '{key.field.name}')" for key in keys)
     return involved.selectExpr(*keep, f"array({labels})[key] AS label").select(*keep, "label.*")
 
@@ -174,12 +183,14 @@ def _key_uses(rows: DataFrame, keys: list[_Key], table: Table, keep: Sequence[st
     uses = []
     for index, key in enumerate(keys):
         if key.table is table:
-            value = f"0L, {key.field.name}" if key.field.type == TEXT else f"{key.field.name}, ''"
-            uses.append(f"{index}, {owning[key.owner, key.field.name]}, {value}")
+            name = key.field.name
+            value = f"xxhash64({name}), {name}" if key.field.type == TEXT else f"{name}, ''"
+            uses.append(f"{index}, {owning[key.owner, name]}, {value}")
+    place = "shiftright(number, 6) AS block", "shiftleft(1L, int(number & 63)) AS bit"
     return (
         rows.selectExpr(*keep, f"stack({len(uses)}, {', '.join(uses)}) AS (key, owning_key, number, text)")
         .where("number IS NOT NULL AND text IS NOT NULL")
-        .selectExpr("*", "key = owning_key AS owns")
+        .selectExpr(*keep, "key", "owning_key", "key = owning_key AS owns", *place, "text")
     )
 
 

@@ -55,8 +55,8 @@ def append_admissions(spark: SparkSession, source: Source, target: Folder | None
         for handled in (APPEND_LOG, REJECTED_STAYS):
             taken = tables.not_yet_in(handled, taken, "row_id")
         omitted_start = F.array_intersect("omitted_columns", F.array(F.lit("admission_date")))
-        judged = with_reason(fill_defaults(taken, ADMISSIONS, F.col("received_at"), omitted_start), ADMISSIONS, tables)
-        numbered = with_next_ids(judged, tables["admissions"], ADMISSIONS, ["row_id"], where=F.col("reason").isNull())
+        vetted = with_reason(fill_defaults(taken, ADMISSIONS, F.col("received_at"), omitted_start), ADMISSIONS, tables)
+        numbered = with_next_ids(vetted, tables["admissions"], ADMISSIONS, ["row_id"], where=F.col("reason").isNull())
         accepted, rejected = split_by_reason(numbered)
         return Change(
             append={
@@ -84,8 +84,8 @@ def record_discharges(
         starts = stored.selectExpr("admission_id", "admission_date", "true AS is_stored")
         rules = [Rule("foreign_key", "admission_id", "is_stored IS NULL"), *row_rules(ADMISSIONS, ["discharge_date"])]
         matched = lookup(notices, {"admission_id": starts}, "left")
-        judged = matched.select(*notices.columns, reason(rules).alias("reason"))
-        usable, unusable = split_by_reason(materialize_if_large(judged))
+        vetted = matched.select(*notices.columns, reason(rules).alias("reason"))
+        usable, unusable = split_by_reason(materialize_if_large(vetted))
         winners = latest_per_key(usable, ["admission_id"], ["row_id"]).drop("row_id")
         return Change(
             replace={"admissions": update_from(stored, winners, "admission_id")},

@@ -1,6 +1,6 @@
 WITH taken AS (
     SELECT row_id, dni, ({{valid_person}}) AS is_valid FROM staged_patients WHERE patient_id IS NULL
-), judged AS (
+), vetted AS (
     SELECT row_id, dni,
            CASE WHEN NOT is_valid THEN 'invalid'
                 WHEN dni IN (SELECT dni FROM patients)
@@ -11,4 +11,4 @@ WITH taken AS (
 SELECT *,
        if(outcome = 'appended', (SELECT coalesce(max(patient_id), 0) FROM patients)
                                 + row_number() OVER (PARTITION BY outcome ORDER BY row_id), NULL) AS patient_id
-FROM judged
+FROM vetted

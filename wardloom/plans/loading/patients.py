@@ -29,12 +29,12 @@ def append_patients(spark: SparkSession, source: Source, target: Folder | None =
         valid, _ = split_by_reason(checked)
         earliest = valid.groupBy("dni").agg(F.min("row_id").alias("row_id"))
         new = lookup(earliest, {"dni": stored.select("dni")}, "left_anti", skewed_like=taken)
-        judged = checked.join(new.selectExpr("row_id", "true AS is_new"), "row_id", "left").selectExpr(
+        vetted = checked.join(new.selectExpr("row_id", "true AS is_new"), "row_id", "left").selectExpr(
             *taken.columns,
             "CASE WHEN is_new THEN 'appended' WHEN reason IS NULL THEN 'duplicate' ELSE 'invalid' END AS outcome",
             "IF(is_new, NULL, coalesce(reason, 'unique:dni')) AS reason",
         )
-        numbered = with_next_ids(judged, stored, PATIENTS, ["row_id"], where=F.col("reason").isNull())
+        numbered = with_next_ids(vetted, stored, PATIENTS, ["row_id"], where=F.col("reason").isNull())
         accepted, rejected = split_by_reason(numbered)
         return Change(
             append={

@@ -30,9 +30,9 @@ def migrate_email_domain(
         patients = tables["patients"]
         affected = F.col("email").endswith(f"@{old}")
         moved = F.replace(F.col("email"), F.lit(f"@{old}"), F.lit(f"@{new}"))
-        judged = with_reason(patients.where(affected).select("patient_id", moved.alias("email")), PATIENTS)
+        vetted = with_reason(patients.where(affected).select("patient_id", moved.alias("email")), PATIENTS)
         change = Change(replace={"patients": update(patients, affected, {"email": moved})})
-        return unless_refused(change, judged, "refused_emails")
+        return unless_refused(change, vetted, "refused_emails")
 
     return Database(spark, source, target).apply("migrate_email_domain", plan, run_id)["patients"]
 

@@ -12,9 +12,9 @@ from wardloom.sources.database import Change
 log = logging.getLogger(__name__)
 
 
-def unless_refused(change: Change, judged: DataFrame, report: str) -> Change:
-    """``change`` if no row of ``judged`` has a ``reason``; otherwise one that only writes such rows to ``report``."""
-    _, offenders = split_by_reason(judged)
+def unless_refused(change: Change, vetted: DataFrame, report: str) -> Change:
+    """``change`` if no row of ``vetted`` has a ``reason``; otherwise one that only writes such rows to ``report``."""
+    _, offenders = split_by_reason(vetted)
     if offenders.isEmpty():
         return change
     log.warning("The change was refused; the rows at fault are in table %s", report)

@@ -62,9 +62,9 @@ def insert_rooms(
             .agg(F.count("*").alias("holders"))
         )
         rules = [*row_rules(ROOMS), Rule("unique", "room_number", "holders > 1")]
-        judged = new.join(holders, "room_number", "left").select(*ROOMS.value_columns, reason(rules).alias("reason"))
+        vetted = new.join(holders, "room_number", "left").select(*ROOMS.value_columns, reason(rules).alias("reason"))
         inserted = conform(new.withColumn("room_id", F.col("room_id") + highest_id("room_id", stored)), ROOMS)
-        return unless_refused(Change(append={"rooms": inserted}), judged, "refused_new_rooms")
+        return unless_refused(Change(append={"rooms": inserted}), vetted, "refused_new_rooms")
 
     return Database(spark, source, target).apply("insert_rooms", plan, run_id)["rooms"]
 

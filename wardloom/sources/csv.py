@@ -21,6 +21,7 @@ from wardloom.schema import DATE, FLAG, ID, MONEY, TEXT, TIMESTAMP, Field
 RECORD = "csv_line"
 
 _FIELD_AND_COMMA = r'\G("(?:[^"]++|"")*+"|[^,"]*+),'
+_UNQUOTED_CELL = """IF(startswith(cell, '"'), replace(substr(cell, 2, char_length(cell) - 2), '""', '"'), cell)"""
 _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 # How a field of each type must be written. The cast that follows rejects impossible days and ids beyond 64 bits.
 _FORMS = {
@@ -76,22 +77,18 @@ def _parse(records: DataFrame, places: Sequence[tuple[Field, str]], field_count:
         *((f"_{f.name} IS NOT NULL AND {f.name} IS NULL", f.name) for f, _ in places if f.type != TEXT),
     ]
     reason = " ".join(f"WHEN {condition} THEN 'malformed:{label}'" for condition, label in faults)
+    texts = [f"IF(get(_cells, {at}) <> 'NULL', get(_texts, {at}), NULL) AS _{field.name}" for field, at in places]
     names = ", ".join(field.name for field, _ in places)
     return (
         records.selectExpr("*", f"{split} AS _cells")
-        .selectExpr("*", f"transform(_cells, cell -> {_unquoted('cell')}) AS _values")
-        .selectExpr("*", *(f"get(_values, {at}) AS _{field.name}" for field, at in places))
+        .selectExpr("*", f"IF({has_quotes}, transform(_cells, cell -> {_UNQUOTED_CELL}), _cells) AS _texts")
+        .selectExpr("*", *texts)
         .selectExpr("*", *(f"{_typed(f'_{field.name}', field)} AS {field.name}" for field, _ in places))
         # Passing the results through a generator keeps later filters from being pushed down and parsing again.
         .selectExpr(*records.columns, f"inline(array(struct({names}, CASE {reason} END AS reason)))")
     )
 
 
-def _unquoted(cell: str) -> str:
-    inside = f"replace(substr({cell}, 2, char_length({cell}) - 2), '\"\"', '\"')"
-    return f"CASE WHEN startswith({cell}, '\"') THEN {inside} WHEN {cell} <> 'NULL' THEN {cell} END"
-
-
 def _typed(text: str, field: Field) -> str:
     if field.type == TEXT:
         return text

@@ -25,7 +25,7 @@ _LAYOUT_ROWS = "appointments.rows_when_partitioned"
 _FEWEST_IDS_PER_RANGE, _MOST_RANGES, _FEWEST_PARTITIONS = 1 << 20, 4096, 32
 
 
-def judge_events(events: DataFrame, tables: Snapshot) -> DataFrame:
+def check_events(events: DataFrame, tables: Snapshot) -> DataFrame:
     """Add ``reason``. A delete is always valid; an insert or update must carry a valid appointment."""
     by_kind = """CASE WHEN change_kind IN ('insert', 'update') THEN reason
                       WHEN change_kind <> 'delete' THEN 'check:change_kind' END"""
@@ -46,7 +46,7 @@ def stream_ingest_feed(
     """
 
     def plan(tables: Snapshot, batch: DataFrame) -> Change:
-        valid, invalid = split_by_reason(judge_events(first_deliveries(batch, tables, LANDED, REJECTED), tables))
+        valid, invalid = split_by_reason(check_events(first_deliveries(batch, tables, LANDED, REJECTED), tables))
         landed = valid.withColumn("is_late", F.col("received_at") - F.col("event_time") > hours(late_after_hours))
         return Change(append={LANDED: by_event_week(landed), REJECTED: by_event_week(invalid)})
 
@@ -67,7 +67,7 @@ def stream_merge_appointments(
     recency = ["event_time", "event_id"]
 
     def plan(tables: Snapshot, batch: DataFrame) -> Change:
-        valid, invalid = split_by_reason(judge_events(batch, tables))
+        valid, invalid = split_by_reason(check_events(batch, tables))
         newest = materialize_if_large(latest_per_key(valid, ["appointment_id"], recency))
         layout_rows = tables.manifest.properties.get(_LAYOUT_ROWS) or max(tables["appointments"].count(), 1)
         partition = _id_partition(layout_rows)
