@@ -73,7 +73,9 @@ def add_file(folder: Path | str, name: str, rows: list) -> None:
     table_folder = Path(folder) / f"{name}.parquet"
     table_folder.mkdir(parents=True, exist_ok=True)
     number = len(list(table_folder.iterdir()))
-    pq.write_table(arrow_table(TABLES[name].schema, rows), table_folder / f"part-{number}.parquet")
+    hidden = table_folder / f".part-{number}.parquet"  # so that a running stream never sees half a file
+    pq.write_table(arrow_table(TABLES[name].schema, rows), hidden)
+    hidden.rename(table_folder / f"part-{number}.parquet")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from tests.helpers import add_file, at, contents, rows_of, stopped_at_publication, write_database
-from wardloom.plans.intake.jobs import process_intake_queue, register_and_book
+from wardloom.plans.intake.jobs import admit_by_natural_key, process_intake_queue, register_and_book
 from wardloom.schema import INTAKE_REQUESTS
 from wardloom.sources.database import open_tables
 
@@ -121,3 +121,14 @@ def test_missing_rooms_and_doctors_reject_requests_whole(spark, tmp_path, target
     assert [reason for _, reason in rows_of(tables["rejected_intake_requests"], "request_id", "reason")] == reasons
     assert rows_of(tables["appointments"], "status") == [(None,)] + [("Programada",)] * len(doctors)
     assert (tables["patients"].count(), tables["admissions"].count()) == (1 + len(doctors), len(doctors))
+
+
+def test_a_repeated_stored_dni_or_room_number_does_not_double_an_admission(spark, tmp_path):
+    source = write_database(
+        tmp_path,
+        doctors=[DOCTOR],
+        patients=[(2, "N-1"), (1, "N-1")],
+        rooms=[(4, "R", "UCI", Decimal(1)), (3, "R", "UCI", Decimal(9))],
+        intake_requests=[request(1, "by_natural_key", room_number="R")],
+    )
+    assert rows_of(admit_by_natural_key(spark, source), "patient_id", "room_id", "daily_rate") == [(1, 3, 9)]

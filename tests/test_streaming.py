@@ -1,5 +1,7 @@
 """The corrupted records here are made up for the tests."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal
 from pathlib import Path
 
@@ -7,7 +9,7 @@ import pytest
 
 from tests.helpers import add_file, assert_matches_sql, at, configured, rows_of, stopped_at_publication, write_database
 from wardloom.plans.loading.admissions import record_discharges
-from wardloom.sources.database import open_tables
+from wardloom.sources.database import Change, Database, open_tables
 from wardloom.sql import equivalent_sql
 from wardloom.streaming.csv_files import stream_load_admissions_csv, watch_admission_files
 from wardloom.streaming.feed import stream_ingest_feed, stream_merge_appointments, stream_quick_cancellations
@@ -116,3 +118,32 @@ def test_an_unclosed_quote_does_not_swallow_the_next_record(spark, tmp_path, tar
     assert rows_of(watch_admission_files(spark, delivery.parent, target)) == [(3, None, None, "NULL", 1, 1, 1)]
     reasons = rows_of(open_tables(spark, target)["malformed_admissions"], "reason")
     assert reasons == [("malformed:field_count",), ("malformed:quoting",)]
+
+
+def test_a_polling_stream_takes_in_files_while_it_runs(spark, tmp_path, target):
+    noon = at("2023-11-02 12:00")
+    source = write_database(tmp_path / "source", appointment_feed=[(2, noon, noon, "update", 7, noon, "Cancelada")])
+
+    def wait_for_version(version):
+        deadline = time.monotonic() + 120
+        while open_tables(spark, target).manifest.version < version:
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_quick_cancellations, spark, source, target, poll_seconds=1)
+        try:
+            wait_for_version(1)
+            add_file(source, "appointment_feed", [(1, noon, noon, "insert", 7)])
+            wait_for_version(2)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert rows_of(running.result()) == [(1, 2, 7, noon, noon)]
+
+
+def test_a_stream_whose_checkpoint_is_gone_refuses_to_guess(spark, empty, target):
+    Database(spark, empty, target).apply("stream_ingest_feed", lambda tables: Change(), run_id="0")
+    with pytest.raises(FileNotFoundError, match="_streams"):
+        stream_ingest_feed(spark, empty, target)

@@ -14,6 +14,7 @@ from wardloom.operators.joins import lookup
 from wardloom.operators.numbering import highest_id, number_rows
 from wardloom.operators.sizes import is_broadcastable, materialize_if_large
 from wardloom.schema import Table
+from wardloom.sources.scratch import materialize
 
 _MATCHED = "_matched"
 
@@ -65,7 +66,9 @@ def delete_matching(rows: DataFrame, keys: DataFrame, where: Column) -> DataFram
 
 
 def _mark_matches(rows: DataFrame, keys: DataFrame, where: Column) -> DataFrame:
-    marks = materialize_if_large(keys.distinct()).withColumn(_MATCHED, F.lit(True))
+    marks = keys.distinct().withColumn(_MATCHED, F.lit(True))
+    if not is_broadcastable(marks):
+        marks = materialize(marks)  # the true size is often far below the estimate
     if is_broadcastable(marks):
         return rows.join(marks, keys.columns, "left")
     # The join needs a shuffle, so the rows that cannot be affected go around it.

@@ -42,15 +42,16 @@ def lookup(
     are then looked for there.
     """
     profiled = rows if skewed_like is None else skewed_like
+    few_rows = is_small(profiled)
     joined = rows
     for on, table in tables.items():
         keys = [on] if isinstance(on, str) else list(on)
-        if is_broadcastable(table):
+        if (few_rows and is_small(table)) or is_broadcastable(table):
             joined = joined.join(table, keys, how)
             continue
-        if how != "inner" and is_broadcastable(profiled):
+        if how != "inner" and is_broadcastable(wanted := profiled.select(*keys)):
             # The left side of such a join cannot be broadcast, but its keys can, which spares shuffling the table.
-            table = table.join(profiled.select(*keys), keys, "left_semi")
+            table = table.join(wanted, keys, "left_semi")
         salting = Salting.for_rows(profiled, keys)
         joined = salting.join(salting.scatter(joined), table, how)
     return joined

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from wardloom.session import SMALL_INPUT_BYTES, shuffle_partitions
 from wardloom.sources.scratch import materialize
 
+_TASKS_PER_SMALL_INPUT = 32
+
 
 def input_bytes(rows: DataFrame) -> int:
     """The stored size of everything that ``rows`` is computed from. A source of unknown size counts as huge."""
@@ -14,31 +16,28 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(leaves.apply(index).stats().sizeInBytes()) for index in range(leaves.size()))
 
 
-def broadcast_limit(spark: SparkSession) -> int:
-    """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasting is switched off."""
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
-def is_broadcastable(rows: DataFrame) -> bool:
-    return input_bytes(rows) <= broadcast_limit(rows.sparkSession)
-
-
 def is_small(rows: DataFrame) -> bool:
     """Whether the input is too small for a hot key to hold up a task."""
     return input_bytes(rows) <= SMALL_INPUT_BYTES.get(rows.sparkSession)
 
 
+def is_broadcastable(rows: DataFrame) -> bool:
+    """Whether Spark will broadcast ``rows`` of its own accord, going by ``spark.sql.autoBroadcastJoinThreshold``."""
+    estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return estimate <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def materialize_if_large(rows: DataFrame) -> DataFrame:
     """Materialize a result unless its input is so small that computing it again is cheaper than writing it.
 
     This also tells Spark whether the result fits a broadcast. Otherwise it learns the size of an aggregate only
     after it has begun to shuffle the other side of the join.
     """
-    return rows if is_broadcastable(rows) else materialize(rows)
+    return rows if is_small(rows) else materialize(rows)
 
 
 def task_count(rows: DataFrame) -> int:
     """How many partitions to spread ``rows`` over for work that is heavy per row, up to that of a full shuffle."""
     spark = rows.sparkSession
-    bytes_per_task = max(SMALL_INPUT_BYTES.get(spark) // 32, 1)
+    bytes_per_task = max(SMALL_INPUT_BYTES.get(spark) // _TASKS_PER_SMALL_INPUT, 1)
     return min(input_bytes(rows) // bytes_per_task + 1, shuffle_partitions(spark))

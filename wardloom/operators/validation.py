@@ -88,7 +88,7 @@ def with_parents_marked(rows: DataFrame, table: Table, parents: Snapshot) -> tup
     """
     markers, rules = {}, []
     for column, foreign_key in table.foreign_keys.items():
-        parent, marker = parents[foreign_key.parent], f"_marker_{column}"
+        parent, marker = parents[foreign_key.parent].select(column), f"_marker_{column}"
         if is_broadcastable(parent):
             marked, broken = parent, f"{column} IS NOT NULL AND {marker} IS NULL"
         else:
@@ -196,7 +196,7 @@ def _key_uses(rows: DataFrame, keys: list[_Key], table: Table, keep: Sequence[st
 
 def orphans(children: DataFrame, parents: DataFrame, column: str) -> DataFrame:
     """The distinct values of ``column`` that occur among the children but not among the parents."""
-    used = children.select(column).dropna().distinct()
-    if is_broadcastable(children) and not is_broadcastable(parents):
+    used, parents = children.select(column).dropna().distinct(), parents.select(column)
+    if is_broadcastable(used) and not is_broadcastable(parents):
         parents = parents.join(used, column, "left_semi")  # a small batch should not shuffle a large table
     return used.join(parents, column, "left_anti")

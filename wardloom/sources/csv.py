@@ -20,6 +20,7 @@ from wardloom.schema import DATE, FLAG, ID, MONEY, TEXT, TIMESTAMP, Field
 
 RECORD = "csv_line"
 
+_RECORDS_PER_FILE = 2_000_000
 _FIELD_AND_COMMA = r'\G("(?:[^"]++|"")*+"|[^,"]*+),'
 _UNQUOTED_CELL = """IF(startswith(cell, '"'), replace(substr(cell, 2, char_length(cell) - 2), '""', '"'), cell)"""
 _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
@@ -100,9 +101,9 @@ def _typed(text: str, field: Field) -> str:
 
 
 def write_csv(rows: DataFrame, fields: Sequence[Field], folder: str) -> None:
-    """Write the given fields of ``rows`` to a new folder, one file per task."""
+    """Write the given fields of ``rows`` to a new folder, in files small enough for one task to read."""
     cells = ", ".join(f"coalesce({_formatted(field)}, 'NULL')" for field in fields)
-    rows.selectExpr(f"concat_ws(',', {cells})").write.text(folder)
+    rows.selectExpr(f"concat_ws(',', {cells})").write.option("maxRecordsPerFile", _RECORDS_PER_FILE).text(folder)
 
 
 def _formatted(field: Field) -> str:
