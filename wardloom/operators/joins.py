@@ -81,12 +81,13 @@ class Salting:
     def scatter(self, rows: DataFrame) -> DataFrame:
         """Give each row one of its key's salts.
 
-        The partition id spreads rows that are exact copies. Unlike a random number, it and the row's values are the
+        The partition id spreads rows that are exact copies. Unlike a random number, it and the row's own ids are the
         same when a lost task is rerun, so each row goes to the same place again.
         """
         if self.tasks is None:
             return rows
-        return rows.withColumn(_SALT, F.pmod(F.hash(*rows.columns, F.spark_partition_id()), self.tasks))
+        ids = [name for name, kind in rows.dtypes if kind == "bigint"]
+        return rows.withColumn(_SALT, F.pmod(F.hash(*ids, F.spark_partition_id()), self.tasks))
 
     def join(self, scattered: DataFrame, table: DataFrame, how: JoinType) -> DataFrame:
         """Join scattered rows with a table, giving every salt of a key a copy of that key's rows in the table."""

@@ -1 +1 @@
-"""Read-only analyses of workload, patients' paths through care, room use, revenue and diagnoses."""
+"""Analyses of workload, patients' paths through care, room use, revenue and diagnoses. None changes a stored table."""

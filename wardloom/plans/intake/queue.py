@@ -31,6 +31,7 @@ from wardloom.schema import (
     Table,
 )
 from wardloom.sources.database import Change, Snapshot
+from wardloom.sources.scratch import materialize
 
 # Every request that was ever decided, with its outcome and what it wrote.
 LOG = "intake_log"
@@ -175,9 +176,11 @@ def _with_ids(decided: DataFrame, tables: Snapshot, kinds: Sequence[RequestKind]
     )
     if BY_NATURAL_KEY not in kinds or not any(kind.registers for kind in kinds):
         return numbered
-    newcomers = numbered.where("registers").selectExpr("dni", "patient_id AS newcomer_id")
-    patient_id = F.expr("IF(accepted, coalesce(patient_id, newcomer_id), NULL)")
-    return lookup(numbered, {"dni": newcomers}, "left").withColumn("patient_id", patient_id)
+    # An admission by dni may be for a person whom this very run registers, and who only now has an id.
+    newcomers = numbered.where("registers").select("dni", "patient_id")
+    awaits_id = F.expr("accepted AND patient_id IS NULL")
+    handed_on = materialize(lookup(numbered.where(awaits_id).drop("patient_id"), {"dni": newcomers}, "left"))
+    return numbered.where(~awaits_id).unionByName(handed_on)
 
 
 def _first_true(obstacles: Mapping[str, str]) -> str:

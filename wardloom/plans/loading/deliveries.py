@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from wardloom.operators.running import Total, with_running
 from wardloom.operators.validation import split_by_reason, violations
 from wardloom.schema import ADMISSIONS, APPOINTMENTS, CORE_TABLES, LOAD_LINES, PATIENTS, Field, Table
 from wardloom.session import concurrently
-from wardloom.sources.csv import RECORD, has_line_break, parse_mixed_records, parse_records, with_file_position
+from wardloom.sources.csv import RECORD, has_line_break, parse_records, with_file_position
 from wardloom.sources.database import Change, Database, Folder, Snapshot, Source, empty_table, open_tables
 from wardloom.sources.files import RemotePath
 from wardloom.sources.scratch import materialize, temporary_folder, temporary_scope
@@ -88,10 +89,23 @@ def _parse_once(records: DataFrame) -> DataFrame:
     return materialize(records.withColumn(RECORD, F.when(F.col("reason").isNotNull(), F.col(RECORD))))
 
 
-def parse_deliveries(lines: DataFrame) -> DataFrame:
-    """All records in one wide table, in which each has the columns of its own table filled."""
-    layouts = {table.name: delivered_fields(table) for table in CORE_TABLES}
-    return _parse_once(parse_mixed_records(lines, "target_table", layouts))
+def parse_deliveries(lines: DataFrame, *, from_files: bool = False) -> DataFrame:
+    """All records in one wide table, in which each has the columns of its own table filled.
+
+    Lines that come straight ``from_files`` get their ``position``. It is added after a table's files have been
+    picked, since Spark cannot push a filter past it.
+    """
+
+    def chosen(condition: Column) -> DataFrame:
+        return with_file_position(lines.where(condition)) if from_files else lines.where(condition)
+
+    parts = [parse_records(chosen(F.col("target_table") == t.name), delivered_fields(t)) for t in CORE_TABLES]
+    strays = chosen(~_is_for_core_table()).withColumn("reason", F.lit("malformed:target_table"))
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), [*parts, strays])
+
+
+def _is_for_core_table() -> Column:
+    return F.col("target_table").isin([table.name for table in CORE_TABLES])
 
 
 def _well_formed(records: DataFrame, table: Table) -> DataFrame:
@@ -112,7 +126,8 @@ def validate_database(spark: SparkSession, source: Source, target: Folder | None
     """Check each delivery by itself against every declared rule; writes and returns ``delivery_violations``."""
 
     def plan(tables: Snapshot) -> Change:
-        return Change(replace={VIOLATIONS: delivery_violations(parse_deliveries(tables["load_lines"]), "line_id")})
+        records = _parse_once(parse_deliveries(tables["load_lines"]))
+        return Change(replace={VIOLATIONS: delivery_violations(records, "line_id")})
 
     return Database(spark, source, target).apply("validate_database", plan)[VIOLATIONS]
 
@@ -123,12 +138,12 @@ def bulk_load_all_or_nothing(spark: SparkSession, source: Source, target: Folder
     Records that no file can carry are passed on beside the files, so that they still refuse their delivery.
     """
     lines = open_tables(spark, source)["load_lines"]
-    portable = F.col("target_table").isin([table.name for table in CORE_TABLES]) & fits_on_a_line()
+    portable = _is_for_core_table() & fits_on_a_line()
     with temporary_scope():
         folder = temporary_folder(spark)
         in_file_order = lines.where(portable).orderBy(*_FILE, "line_id").select(*_FILE, RECORD)
         in_file_order.write.partitionBy(*_FILE).mode("append").text(folder)
-        unfit = lines.where(~portable).drop("line_id")
+        unfit = lines.where(~portable).drop("line_id").withColumn("reason", F.lit("malformed:unwritable"))
         return _load(_read_deliveries(spark, folder).unionByName(unfit, allowMissingColumns=True), target)
 
 
@@ -146,20 +161,21 @@ def load_csv_deliveries(spark: SparkSession, source: Folder, target: Folder | No
 
 def _read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     if any(name.startswith("load_id=") for name in RemotePath(spark, folder).list_names()):
-        return with_file_position(spark.read.schema("value string, load_id bigint, target_table string").text(folder))
-    if spark.read.text(folder).inputFiles():
+        files = spark.read.schema("value string, load_id bigint, target_table string").text(folder)
+        return parse_deliveries(files, from_files=True)
+    if spark.read.text(folder, recursiveFileLookup=True).inputFiles():
         raise ValueError(f"the files in {folder} must be in subfolders load_id=N/target_table=NAME")
-    return empty_table(spark, LOAD_LINES.schema).withColumnRenamed("line_id", "position")
+    return parse_deliveries(empty_table(spark, LOAD_LINES.schema))
 
 
-def _load(lines: DataFrame, target: Folder | None) -> DataFrame:
-    database = Database.standalone(lines.sparkSession, target)
+def _load(parsed: DataFrame, target: Folder | None) -> DataFrame:
+    database = Database.standalone(parsed.sparkSession, target)
     missing = [table for table in CORE_TABLES if table.name not in database.tables]
     if missing:
         database.apply("create_tables", lambda tables: Change(clear=missing))
 
     def plan(tables: Snapshot) -> Change:
-        records = parse_deliveries(lines)
+        records = _parse_once(parsed)
         # One tally has both the records of each file, under a null kind, and its breaches of each rule.
         tally = materialize(
             delivery_violations(records)

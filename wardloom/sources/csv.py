@@ -10,8 +10,7 @@ and dates. So records travel through the text source and are split and typed wit
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -46,47 +45,24 @@ def parse_records(records: DataFrame, fields: Sequence[Field], *, multiline: boo
 
     The reason is null for a well-formed record. A line break makes a record malformed unless ``multiline``.
     """
-    return _parse(records, [(field, str(at)) for at, field in enumerate(fields)], str(len(fields)), multiline)
-
-
-def parse_mixed_records(records: DataFrame, layout: str, layouts: Mapping[str, Sequence[Field]]) -> DataFrame:
-    """Like ``parse_records``, in one pass over records whose column ``layout`` says which fields each has.
-
-    A column is null for the records whose layout lacks it, and a record of an unknown layout is malformed.
-    """
-
-    def by_layout(values: Mapping[str, int]) -> str:
-        return f"CASE {layout} {' '.join(f'WHEN {name!r} THEN {value}' for name, value in values.items())} END"
-
-    fields, places = {}, defaultdict(dict)
-    for name, layout_fields in layouts.items():
-        for at, field in enumerate(layout_fields):
-            fields[field.name], places[field.name][name] = field, at
-    field_count = by_layout({name: len(layout_fields) for name, layout_fields in layouts.items()})
-    return _parse(records, [(field, by_layout(places[name])) for name, field in fields.items()], field_count, False)
-
-
-def _parse(records: DataFrame, places: Sequence[tuple[Field, str]], field_count: str, multiline: bool) -> DataFrame:
-    """``places`` pairs each field with the SQL for its index in a record."""
     has_quotes = f"contains({RECORD}, '\"')"
     split = f"IF({has_quotes}, regexp_extract_all({RECORD} || ',', r'{_FIELD_AND_COMMA}', 1), split({RECORD}, ','))"
     faults = [
-        (f"{field_count} IS NULL", "layout"),
         *([] if multiline else [(f"contains({RECORD}, chr(10)) OR contains({RECORD}, chr(13))", "line_break")]),
         (f"{has_quotes} AND array_join(_cells, ',') <> {RECORD}", "quoting"),
-        (f"size(_cells) <> {field_count}", "field_count"),
-        *((f"_{f.name} IS NOT NULL AND {f.name} IS NULL", f.name) for f, _ in places if f.type != TEXT),
+        (f"size(_cells) <> {len(fields)}", "field_count"),
+        *((f"_{f.name} IS NOT NULL AND {f.name} IS NULL", f.name) for f in fields if f.type != TEXT),
     ]
     reason = " ".join(f"WHEN {condition} THEN 'malformed:{label}'" for condition, label in faults)
-    texts = [f"IF(get(_cells, {at}) <> 'NULL', get(_texts, {at}), NULL) AS _{field.name}" for field, at in places]
-    names = ", ".join(field.name for field, _ in places)
+    names = [field.name for field in fields]
+    texts = [f"IF(get(_cells, {at}) <> 'NULL', get(_texts, {at}), NULL) AS _{name}" for at, name in enumerate(names)]
     return (
         records.selectExpr("*", f"{split} AS _cells")
         .selectExpr("*", f"IF({has_quotes}, transform(_cells, cell -> {_UNQUOTED_CELL}), _cells) AS _texts")
         .selectExpr("*", *texts)
-        .selectExpr("*", *(f"{_typed(f'_{field.name}', field)} AS {field.name}" for field, _ in places))
+        .selectExpr("*", *(f"{_typed(f'_{field.name}', field)} AS {field.name}" for field in fields))
         # Passing the results through a generator keeps later filters from being pushed down and parsing again.
-        .selectExpr(*records.columns, f"inline(array(struct({names}, CASE {reason} END AS reason)))")
+        .selectExpr(*records.columns, f"inline(array(struct({', '.join(names)}, CASE {reason} END AS reason)))")
     )
 
 
@@ -144,12 +120,15 @@ def _join_continued_lines(lines: DataFrame, unbalanced: Column) -> DataFrame:
     """
     so_far = Window.partitionBy("path").orderBy("position.block", "position.line")
     so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    parts = F.sort_array(F.collect_list(F.struct("position", RECORD)))
-    return (
-        lines.withColumns({"path": F.col("position.path"), "unbalanced": unbalanced})
-        .withColumn("starts", (F.sum("unbalanced").over(so_far) - F.col("unbalanced")) % 2 == 0)
+    marked = lines.withColumns({"path": F.col("position.path"), "unbalanced": unbalanced}).withColumn(
+        "starts", (F.sum("unbalanced").over(so_far) - F.col("unbalanced")) % 2 == 0
+    )
+    is_whole = F.expr("starts AND unbalanced = 0")
+    joined = (
+        marked.where(~is_whole)
         .withColumn("record", F.count_if("starts").over(so_far))
         .groupBy("path", "record")
-        .agg(parts.alias("parts"))
-        .select(F.expr("parts[0].position AS position"), F.array_join(f"parts.{RECORD}", "\n").alias(RECORD))
+        .agg(F.sort_array(F.collect_list(F.struct("position", RECORD))).alias("parts"))
+        .select(F.expr("parts[0].position"), F.array_join(f"parts.{RECORD}", "\n"))
     )
+    return marked.where(is_whole).select("position", RECORD).union(joined)
