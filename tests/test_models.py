@@ -197,3 +197,14 @@ def test_every_stay_gets_one_theme(spark, request, database):
     source = request.getfixturevalue(database)
     themes = diagnosis_themes(spark, source)
     assert rows_of(themes.dropna(), "admission_id") == rows_of(open_tables(spark, source)["admissions"], "admission_id")
+
+
+def test_a_themes_label_is_true_of_its_stays(spark, large_hospital):
+    ((theme_count, share_described),) = query(
+        large_hospital,
+        diagnosis_themes(spark, large_hospital),
+        r"""SELECT count(DISTINCT theme),
+                   avg(list_has_all(regexp_extract_all(lower(diagnosis), '[\p{L}\p{M}]+'), split(theme, ' '))::INTEGER)
+            FROM result JOIN admissions USING (admission_id)""",
+    )
+    assert theme_count >= 15 and share_described >= 0.98

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from itertools import combinations
+
 import numpy as np
 from pyspark.ml.feature import ElementwiseProduct, Normalizer, StopWordsRemover
 from pyspark.ml.linalg import Vectors
@@ -19,6 +22,8 @@ NO_THEME, NO_LABEL = 0, "(unspecified)"
 
 # A diagnosis opens with the condition and goes on to severity and treatment, so its first words count more.
 _OPENING_WORDS, _OPENING_WEIGHT = 2, 4
+# With only one cluster per theme, k-means tends to spend some on oddities and lump real conditions together.
+_CLUSTERS_PER_THEME = 3
 _LABEL_WORDS, _LABEL_SHARE = 3, 0.4
 
 
@@ -27,8 +32,8 @@ def diagnosis_themes(
 ) -> DataFrame:
     """Discover up to ``themes`` recurring themes among the diagnoses and assign each stay to one.
 
-    Diagnoses become unit-length TF-IDF vectors over their recurring words and are clustered by k-means. A theme is
-    labelled with the heaviest words of its centre, and clusters with the same label are one theme. Returns table
+    Diagnoses become unit-length TF-IDF vectors over their recurring words. K-means divides them finely, the closest
+    clusters are merged into themes, and each theme is labelled with the heaviest words of its centre. Returns table
     ``stay_themes``; ``diagnosis_themes`` has the number of stays per theme.
     """
 
@@ -62,20 +67,46 @@ def _clustered(wordings: DataFrame, shares: dict[str, float], themes: int, seed:
     weighted = ElementwiseProduct(scalingVec=rarity, inputCol="features", outputCol="weights").transform(counts)
     points = Normalizer(inputCol="weights", outputCol="point").transform(weighted)
 
-    model = k_means(themes, seed).setFeaturesCol("point").setWeightCol("stay_count").fit(points)
+    model = k_means(_CLUSTERS_PER_THEME * themes, seed).setFeaturesCol("point").setWeightCol("stay_count").fit(points)
     clustered, centres = model.transform(points), model.clusterCenters()
-    commonest = clustered.groupBy("prediction").agg(F.max(F.struct("stay_count", "wording")).wording).collect()
-    labels = {cluster: _label(dict(zip(shares, centres[cluster])), wording) for cluster, wording in commonest}
+    summaries = clustered.groupBy("prediction").agg(F.sum("stay_count"), F.max(F.struct("stay_count", "wording")))
+    found = [_Theme([at], centres[at], stays, commonest) for at, stays, commonest in sorted(summaries.collect())]
+
+    labels = {at: theme.label(list(shares)) for theme in _merged(found, themes) for at in theme.clusters}
     ids = {label: number for number, label in enumerate(sorted(set(labels.values())), start=NO_THEME + 1)}
-    theme = F.coalesce(
-        *(F.when(F.col("prediction") == at, F.struct(F.lit(ids[label]), F.lit(label))) for at, label in labels.items())
-    )
-    return clustered.withColumn("theme", theme).select(*wordings.columns, "theme.*")
-
-
-def _label(centre: dict[str, float], commonest_wording: str) -> str:
-    """Those words of a cluster's commonest wording that weigh most in its centre, in their natural order."""
-    candidates = commonest_wording.split()
-    heaviest = sorted(candidates, key=centre.get, reverse=True)[:_LABEL_WORDS]
-    lightest_allowed = _LABEL_SHARE * centre[heaviest[0]]
-    return " ".join(word for word in candidates if word in heaviest and centre[word] >= lightest_allowed)
+    by_cluster = [labels.get(at, NO_LABEL) for at in range(len(centres))]
+    theme_id = F.get(F.lit([ids.get(label, NO_THEME) for label in by_cluster]), "prediction")
+    return clustered.select(*wordings.columns, theme_id, F.get(F.lit(by_cluster), "prediction"))
+
+
+@dataclass(eq=False)
+class _Theme:
+    """Some k-means clusters, with their joint centre, their stays, and the count and text of the commonest wording."""
+
+    clusters: list[int]
+    centre: np.ndarray
+    stays: int
+    commonest: tuple[int, str]
+
+    def __add__(self, other: _Theme) -> _Theme:
+        stays = self.stays + other.stays
+        centre = (self.centre * self.stays + other.centre * other.stays) / stays
+        return _Theme(self.clusters + other.clusters, centre, stays, max(self.commonest, other.commonest))
+
+    def merging_cost(self, other: _Theme) -> float:
+        """Ward's criterion: how much the summed squared distance to the centres would grow."""
+        return np.sum((self.centre - other.centre) ** 2) / (1 / self.stays + 1 / other.stays)
+
+    def label(self, vocabulary: list[str]) -> str:
+        """Those words of the commonest wording that weigh most in the centre, in their natural order."""
+        weight, candidates = dict(zip(vocabulary, self.centre)), self.commonest[1].split()
+        heaviest = sorted(candidates, key=weight.get, reverse=True)[:_LABEL_WORDS]
+        lightest_allowed = _LABEL_SHARE * weight[heaviest[0]]
+        return " ".join(word for word in candidates if word in heaviest and weight[word] >= lightest_allowed)
+
+
+def _merged(themes: list[_Theme], most: int) -> list[_Theme]:
+    while len(themes) > most:
+        first, second = min(combinations(themes, 2), key=lambda pair: _Theme.merging_cost(*pair))
+        themes = [theme for theme in themes if theme not in (first, second)] + [first + second]
+    return themes
