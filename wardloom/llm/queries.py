@@ -6,11 +6,14 @@ The folder holds ``documents.parquet`` (doc_id, text, source), ``labels.parquet`
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardloom.llm.cross_entropy import cross_entropy_difference
+from wardloom.llm.decontamination import find_contamination
 from wardloom.llm.mixing import plan_mix
+from wardloom.llm.pii.detector import find_pii, fit_detector
+from wardloom.llm.pii.examples import planted_examples
 from wardloom.llm.quality_rules import judge_quality
 from wardloom.llm.repeated_phrases import remove_repeated_phrases
 from wardloom.llm.rows import broadcast_if_few
@@ -54,3 +57,22 @@ def source_mix_plan(spark: SparkSession, folder: str) -> DataFrame:
     """The words ``taken`` of each document when the sources weigh 5, 2, 1 in turn, for 150% of the corpus."""
     plan = plan_mix(read_table(spark, folder, "documents"), **TRAINING_MIX)
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document holds a benchmark item with at most a quarter of its words edited, and which."""
+    return find_contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's base spans, counted by kind and as a SHA-256, and all its ``spans`` as ``kind:start:end``."""
+    docs = read_table(spark, folder, "documents")
+    found = find_pii(docs, fit_detector(planted_examples(docs))).selectExpr("*", "filter(spans, it -> it.is_base) AS base")
+    counts = (f"bigint(size(filter(base, it -> it.kind = '{kind}'))) AS n_{kind}" for kind in ("email", "ip", "card", "phone"))
+    return found.select(
+        "doc_id", *map(F.expr, counts), F.sha2(_listed("base"), 256).alias("base_sha256"), _listed("spans").alias("spans")
+    )
+
+
+def _listed(spans: str) -> Column:
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
