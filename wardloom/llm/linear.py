@@ -183,7 +183,7 @@ class _Fit:
             gaps = np.diff(self.cuts[cut - 1 : cut + 2])
             squeeze, counts = 1 / np.expm1(gaps), np.array([len(under), len(over)])
             slope = over.sum() - (1 - under).sum() + np.diff(counts * squeeze)[0]
-            curvature = under @ (1 - under) + over @ (1 - over) + counts @ (squeeze * (1 + squeeze)) + 1e-9
+            curvature = sum(map(np.sum, [under * (1 - under), over * (1 - over), counts * squeeze * (1 + squeeze), 1e-9]))
             self.cuts[cut] += np.clip(-slope / curvature, -min(gaps[0] / 2, 1), min(gaps[1] / 2, 1))
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from wardloom.llm.pii.features import CUES
-from wardloom.llm.pii.patterns import TRIGGER, Span, digits_of, passes_luhn
+from wardloom.llm.pii.patterns import Span, digits_of, passes_luhn
 from wardloom.llm.rows import draw
 from wardloom.llm.text import as_text
 
@@ -83,7 +83,7 @@ def planted_examples(docs: DataFrame, count: int = 4000, seed: int = 0) -> DataF
         for batch in batches:
             examples = []
             for key, text in zip(batch["draw"].to_pylist(), batch["text"].to_pylist()):
-                words, rng = (text or "").split(), random.Random(key)
+                words, rng = [word for word in (text or "").split() if _is_prose(word)], random.Random(key)
                 examples += [dict(zip(schema.names, _example(words, rng))) for _ in range(per_doc)]
             yield pa.RecordBatch.from_pylist(examples, schema)
 
@@ -102,9 +102,13 @@ def _example(words: list[str], rng: random.Random) -> tuple[str, list[Span]]:
 
 
 def _prose(words: list[str], rng: random.Random) -> str:
-    """A few consecutive words, without any that could be unannotated personal data."""
     start = rng.randrange(len(words) + 1)
-    return "".join(f"{word} " for word in words[start : start + rng.randrange(8)] if not re.search(TRIGGER, word))
+    return "".join(f"{word} " for word in words[start : start + rng.randrange(8)])
+
+
+def _is_prose(word: str) -> bool:
+    """Whether a word is ordinary enough that it cannot be personal data, which the example would fail to annotate."""
+    return len(word) < 16 and word.rstrip(".,;!?").isalpha()
 
 
 def _invent(rng: random.Random) -> tuple[str | None, str, str]:

@@ -43,7 +43,8 @@ def parse_records(raw: DataFrame) -> DataFrame:
         (F.octet_length(both_heads) + len(_BLANK_LINE)).alias("payload_at"),
     ).selectExpr("*", "make_valid_utf8(string(substring(record, block_at + 1, payload_at - block_at))) AS http_head")
     fields, size = F.col("fields"), F.octet_length("record")
-    block_end = F.try_add(_header(fields, "content-length").try_cast("int"), "block_at")
+    length = _header(fields, "content-length").try_cast("int")
+    block_end = F.when(length >= 0, F.try_add(length, "block_at"))
     status = F.regexp_extract("http_head", r"^HTTP/[0-9.]+ ([0-9]{3})\b", 1).try_cast("int")
     payload = F.substring("record", F.col("payload_at") + 1, block_end - F.col("payload_at"))
     return heads.select(
