@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardloom.llm.arrays import run_offsets, sigmoid
-from wardloom.llm.rows import doc_id
+from wardloom.llm.rows import column, doc_id, lowest_draws
 from wardloom.llm.text import map_texts, split_terms
 from wardloom.sources.scratch import materialize
 
@@ -61,9 +61,9 @@ def draw_sample(docs: DataFrame, labels: DataFrame, max_examples: int, seed: int
     ``labels`` has one row per ``doc_id``, and numbers in its other columns.
     """
     names = [name for name in labels.columns if name != "doc_id"]
-    values = F.array(*(labels[f"`{name}`"].cast("double") for name in names)).alias("values")
-    drawn = labels.select("doc_id", values, F.xxhash64(F.lit(seed), "doc_id").alias("draw")).orderBy("draw")
-    labelled = docs.select(doc_id(), "text").join(F.broadcast(drawn.limit(max_examples)), "doc_id")
+    values = F.array(*(column(name).cast("double") for name in names)).alias("values")
+    drawn = materialize(labels.select("doc_id", values, F.xxhash64(F.lit(seed), "doc_id").alias("draw")))
+    labelled = docs.select(doc_id(), "text").join(F.broadcast(lowest_draws(drawn, max_examples)), "doc_id")
     examples = materialize(labelled.select("draw", "values", map_texts(_feature_lists, "array<int>").alias("features")))
 
     entries = np.array(sorted(examples.groupBy("draw").agg(F.sum(F.size("features") + 1)).collect()), np.int64)
@@ -114,7 +114,7 @@ def fit_cumulative_logit(
     # An example pulls on a weight with a force below 1, so the penalty keeps that of a rarer feature at 0.
     eligible = np.flatnonzero(sizes > penalty)
 
-    def column(feature: int) -> tuple[np.ndarray, float]:
+    def holders_of(feature: int) -> tuple[np.ndarray, float]:
         """A feature that most examples have is fitted by its absence, which does not compete with the thresholds."""
         rows = sample.holders[sample.offsets[feature] : sample.offsets[feature + 1]]
         return (rows, 1.0) if 2 * len(rows) <= n_examples else (np.delete(np.arange(n_examples), rows), -1.0)
@@ -127,7 +127,7 @@ def fit_cumulative_logit(
         promise = (np.abs(pull) - penalty) / np.sqrt(spread)
         promising = np.flatnonzero(promise > 0)
         newcomers = eligible[promising[np.argsort(-promise[promising], kind="stable")][: _NEW_FEATURES * pass_number**2]]
-        columns = {feature: column(feature) for feature in (*weights, *newcomers.tolist())}
+        columns = {feature: holders_of(feature) for feature in (*weights, *newcomers.tolist())}
         for _ in range(_SWEEPS):
             for index, values in enumerate(inputs):
                 input_weights[index] = fit.move_weight(input_weights[index], slice(n_examples), values, penalty)

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from wardloom.llm.arrays import sigmoid
 from wardloom.llm.pii.features import features
 from wardloom.llm.pii.patterns import KINDS, TRIGGER, base_spans, candidate_spans
-from wardloom.llm.rows import doc_id
+from wardloom.llm.rows import doc_id, lowest_draws
 from wardloom.llm.text import as_text, map_texts
 from wardloom.llm.trees import Trees, best_threshold, boost_trees
+from wardloom.sources.scratch import materialize
 
 SPANS = "array<struct<kind: string, start: long, end: long, probability: double, is_base: boolean>>"
 _CANDIDATES = "array<struct<span: struct<kind: string, start: long, end: long>, features: array<double>>>"
@@ -72,7 +73,7 @@ def fit_detector(annotated: DataFrame, *, max_candidates: int = 20_000, miss_cos
     texts = annotated.select(F.xxhash64("text").alias("draw"), truth.alias("truth"), as_text().alias("text"))
     candidates = texts.select("draw", "truth", F.inline(map_texts(_describe, _CANDIDATES)))
     is_right = F.array_contains("truth", F.col("span")).eqNullSafe(True).alias("is_right")
-    sample = candidates.select("draw", "span", "features", is_right).orderBy("draw", "span").limit(max_candidates)
+    sample = lowest_draws(materialize(candidates.select("draw", "span", "features", is_right)), max_candidates, "span")
     table = sample.select("draw", "span.kind", "is_right", "features").toArrow()
 
     draws, kinds, is_right = (table[name].to_numpy() for name in ("draw", "kind", "is_right"))

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardloom.llm.arrays import gram_hashes
-from wardloom.llm.rows import doc_id, draw
+from wardloom.llm.rows import doc_id, draw, lowest_draws
 from wardloom.llm.text import WHITE_SPACE, Words, map_texts, split_words, utf8
 from wardloom.llm.trees import Trees, best_threshold, grow_isolation_forest
 from wardloom.operators.joins import lookup
@@ -109,7 +109,7 @@ def fit_quality_rules(
     bad examples the forests reject nothing.
     """
     passed = measured.where("NOT statistics.base_failed")
-    drawn = passed.select("draw", "statistics").orderBy("draw").limit(trees * subsample).toArrow()
+    drawn = lowest_draws(passed.select("draw", "statistics"), trees * subsample).toArrow()
     sample, rng = drawn["statistics"].combine_chunks(), np.random.default_rng(seed)
     forests = {family: grow_isolation_forest(_ratios(sample, family), trees, subsample, rng) for family in FAMILIES}
 

@@ -23,6 +23,16 @@ def draw(seed: int) -> Column:
     return F.xxhash64(F.lit(seed), doc_id(), "text")
 
 
+def lowest_draws(rows: DataFrame, count: int, *then_by: str) -> DataFrame:
+    """At most ``count`` rows with the lowest hash-random ``draw``. The rows are read twice, so materialize costly ones.
+
+    A threshold first leaves about twice as many in all, since every task would otherwise send its own ``count``.
+    """
+    share = (2 * count + 1000) / max(rows.count(), 1)
+    likely = rows if share >= 1 else rows.where(F.col("draw") < int(2**64 * share) - 2**63)
+    return likely.orderBy("draw", *then_by).limit(count)
+
+
 def tie_breaker(docs: DataFrame) -> Column:
     """Puts rows of equal id and text in an order that depends only on their other values."""
     return F.xxhash64(F.to_json(F.struct(*(column(name) for name in docs.columns if name != "text"))))
