@@ -76,4 +76,5 @@ def test_the_documents_that_quote_an_item_are_found(spark, corpus):
     items = [row.text.lower() for row in read_table(spark, corpus, "benchmark").collect()]
     docs = read_table(spark, corpus, "documents").collect()
     quoting = [(row.doc_id,) for row in docs if any(item in row.text.lower() for item in items)]
-    assert quoting and rows_of(benchmark_contamination(spark, corpus).where("contaminated"), "doc_id") == sorted(quoting)
+    flagged = benchmark_contamination(spark, corpus).where("contaminated")
+    assert quoting and rows_of(flagged, "doc_id") == sorted(quoting)

@@ -28,12 +28,14 @@ def brute_force(rows, window):
 @pytest.mark.parametrize(("window", "crowded_anchor"), [(1, 1000), (6, 3), (20, 1000), (20, 4)])
 def test_removal_matches_brute_force_on_texts_spliced_from_each_other(spark, window, crowded_anchor):
     rng, texts = random.Random(window), [prose(0, 80).split(), ["a", "b", "ab"] * 30]
+    fillers = ["a", "A", "é", "ab"]
     for _ in range(150):
         pieces = (rng.choice(texts)[rng.randrange(30) :][: rng.randrange(60)] for _ in range(2))
-        texts.append([word for piece in pieces for word in piece + rng.choices(["a", "A", "é", "ab"], k=rng.randrange(9))])
+        texts.append([word for piece in pieces for word in piece + rng.choices(fillers, k=rng.randrange(9))])
     rows = list(zip(rng.sample(range(-99, 999), len(texts)), (rng.choice([" ", "\n\t"]).join(text) for text in texts)))
+    docs = documents(spark, rows)
     with mock.patch.object(repeated_phrases, "AUTOMATON_BYTES", 2000):
-        cleaned = remove_repeated_phrases(documents(spark, rows), window=window, shard_bytes=6000, crowded_anchor=crowded_anchor)
+        cleaned = remove_repeated_phrases(docs, window=window, shard_bytes=6000, crowded_anchor=crowded_anchor)
     assert rows_of(cleaned, *COLUMNS) == brute_force(rows, window)
 
 

@@ -50,7 +50,8 @@ def test_a_dense_cloud_gives_few_edges(spark):
 
 def test_groups_match_plain_python_and_one_row_of_each_stays(spark):
     long = prose(1, 3000)
-    rows = ODD_ROWS + [(9, long), (7, long.upper()), (8, f"{long} more"), (None, long), (1, "a"), (2, "a  B"), (3, "A b")]
+    rows = ODD_ROWS + [(9, long), (7, long.upper()), (8, f"{long} more"), (None, long)]
+    rows += [(1, "a"), (2, "a  B"), (3, "A b")]
     prints = [fingerprint(text) for _, text, *_ in rows]
     group = groups(prints, close_pairs(prints, 2))
 

@@ -34,7 +34,7 @@ BLOCK_BYTES = 2 * 1024**2
 _KEYS_PER_WALK = 8
 _MAX_WALKS = 64
 _TRIALS = 400
-_KEYS_AT_ONCE = 1_000_000
+_VALUES_AT_ONCE = 1_000_000
 _MATCHES = "array<struct<item_id: long, distance: int, end_term: long>>"
 
 
@@ -50,7 +50,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, **options) -> Data
     rows = docs.select(doc_id(), "text", F.array().cast(_MATCHES).alias("matches"))
     for block, index in enumerate(index_benchmark(benchmark, **options)):
         rows = (materialize(rows) if block else rows).withColumn("matches", F.concat("matches", index.matches()))
-    return rows.select("doc_id", (F.size("matches") > 0).alias("contaminated"), F.sort_array("matches").alias("matches"))
+    return rows.selectExpr("doc_id", "size(matches) > 0 AS contaminated", "sort_array(matches) AS matches")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
@@ -136,7 +136,8 @@ class CgkHash:
         count, length = sequences.shape
         symbols = np.pad(sequences, ((0, 0), (0, 1))).ravel()
         at = np.tile(np.arange(count) * (length + 1), (len(self.coins), 1))
-        keys = np.arange(len(self.coins) * _KEYS_PER_WALK, dtype=np.uint64).reshape(-1, _KEYS_PER_WALK, 1).repeat(count, 2)
+        table_numbers = np.arange(len(self.coins) * _KEYS_PER_WALK, dtype=np.uint64)
+        keys = table_numbers.reshape(-1, _KEYS_PER_WALK, 1).repeat(count, axis=2)
         for step, coins in enumerate(self.coins.T):
             emitted = symbols[at]
             walk, key = np.nonzero((self.sampled_steps == step).any(axis=2))
@@ -231,7 +232,7 @@ class _EqualLength:
 
     def colliding_stretches(self, starts: np.ndarray, hashes: np.ndarray, offsets: np.ndarray) -> Iterator[list[int]]:
         """Text, item and range of terms around each cluster of windows that share a key with the item."""
-        at_once = max(_KEYS_AT_ONCE // max(len(self.family.coins) * _KEYS_PER_WALK, self.length, len(self.items) // 8), 1)
+        at_once = _VALUES_AT_ONCE // max(len(self.family.coins) * _KEYS_PER_WALK, self.length) + 1
         for windows in (starts[at : at + at_once] for at in range(0, len(starts), at_once)):
             texts = np.searchsorted(offsets, windows, side="right") - 1
             places = windows[:, None] + np.arange(self.length)

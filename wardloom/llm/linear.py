@@ -91,8 +91,10 @@ class CumulativeLogit:
     input_weights: np.ndarray
     thresholds: np.ndarray
 
-    def tails(self, n_texts: int, owners: np.ndarray, features: np.ndarray, inputs: Sequence[np.ndarray] = ()) -> np.ndarray:
-        """P(grade > k) by text and k, from ``hashed_features`` and the further inputs that the model was fitted with."""
+    def tails(
+        self, n_texts: int, owners: np.ndarray, features: np.ndarray, inputs: Sequence[np.ndarray] = ()
+    ) -> np.ndarray:
+        """P(grade > k) by text and k, from ``hashed_features`` and any further inputs that the model has."""
         places = np.searchsorted(self.features, features)
         known = np.append(self.features, -1)[places] == features
         scores = np.bincount(owners[known], self.weights[places[known]], n_texts)
@@ -126,7 +128,8 @@ def fit_cumulative_logit(
         spread = sizes[eligible] * (1 - sizes[eligible] / (n_examples + 1))
         promise = (np.abs(pull) - penalty) / np.sqrt(spread)
         promising = np.flatnonzero(promise > 0)
-        newcomers = eligible[promising[np.argsort(-promise[promising], kind="stable")][: _NEW_FEATURES * pass_number**2]]
+        best_first = promising[np.argsort(-promise[promising], kind="stable")]
+        newcomers = eligible[best_first[: _NEW_FEATURES * pass_number**2]]
         columns = {feature: holders_of(feature) for feature in (*weights, *newcomers.tolist())}
         for _ in range(_SWEEPS):
             for index, values in enumerate(inputs):
@@ -183,7 +186,8 @@ class _Fit:
             gaps = np.diff(self.cuts[cut - 1 : cut + 2])
             squeeze, counts = 1 / np.expm1(gaps), np.array([len(under), len(over)])
             slope = over.sum() - (1 - under).sum() + np.diff(counts * squeeze)[0]
-            curvature = sum(map(np.sum, [under * (1 - under), over * (1 - over), counts * squeeze * (1 + squeeze), 1e-9]))
+            bends = under * (1 - under), over * (1 - over), counts * squeeze * (1 + squeeze)
+            curvature = np.concatenate(bends).sum() + 1e-9
             self.cuts[cut] += np.clip(-slope / curvature, -min(gaps[0] / 2, 1), min(gaps[1] / 2, 1))
 
 

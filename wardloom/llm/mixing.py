@@ -23,7 +23,9 @@ Weights = Mapping[str | None, float] | Sequence[float]
 _RANGES_PER_PARTITION = 8
 
 
-def plan_mix(docs: DataFrame, weights: Weights, *, share: float = 1.0, max_epochs: float = 1.0, seed: int = 0) -> DataFrame:
+def plan_mix(
+    docs: DataFrame, weights: Weights, *, share: float = 1.0, max_epochs: float = 1.0, seed: int = 0
+) -> DataFrame:
     """For each row: ``doc_id``, ``source``, its ``size`` in words, ``source_size``, ``target`` and the words ``taken``.
 
     The sources divide ``share`` times all words by weight. No ``target`` exceeds ``max_epochs`` times its source's

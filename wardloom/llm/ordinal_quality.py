@@ -38,7 +38,9 @@ def fit_grader(
     return fit_cumulative_logit(sample, sample.labels["grade"], n_grades, penalty)[0]
 
 
-def grade_documents(docs: DataFrame, grader: CumulativeLogit, *, min_grade: int, min_probability: float = 0.5) -> DataFrame:
+def grade_documents(
+    docs: DataFrame, grader: CumulativeLogit, *, min_grade: int, min_probability: float = 0.5
+) -> DataFrame:
     """For each row: ``doc_id``, its ``expected_grade``, and the ``tail_probability`` of ``min_grade`` or better.
 
     It is ``kept`` if that is at least ``min_probability``. A null or empty text is graded as one without features,

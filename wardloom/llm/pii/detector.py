@@ -46,7 +46,8 @@ class PiiDetector:
         """The text with ``[EMAIL]`` and so on for each span; overlapping spans share the first one's. Null stays."""
 
         def redact(texts: pa.Array) -> list[str | None]:
-            return [_replace(text, found) if found else text for text, found in zip(texts.to_pylist(), self._find(texts))]
+            findings = zip(texts.to_pylist(), self._find(texts))
+            return [_replace(text, found) if found else text for text, found in findings]
 
         return map_texts(redact, "string", text)
 
@@ -64,7 +65,7 @@ class PiiDetector:
 
 
 def fit_detector(annotated: DataFrame, *, max_candidates: int = 20_000, miss_cost: float = 2.0) -> PiiDetector:
-    """Fit on at most ``max_candidates`` candidates of ``annotated``: ``text`` and its true ``spans`` (kind, start, end).
+    """Fit on at most ``max_candidates`` candidates of ``annotated``: ``text`` and true ``spans`` (kind, start, end).
 
     A candidate is right if it equals a true span. On held-out texts, each kind's threshold is set to cost least, with
     a missed span costing ``miss_cost`` wrong ones. A kind without examples adds nothing to the base spans.
@@ -82,7 +83,8 @@ def fit_detector(annotated: DataFrame, *, max_candidates: int = 20_000, miss_cos
     trees = boost_trees(points[~held_out], is_right[~held_out])
     probabilities, gains = sigmoid(trees.total(points[held_out])), np.where(is_right[held_out], miss_cost, -1)
     of_kind = {kind: kinds[held_out] == kind for kind in KINDS}
-    return PiiDetector(trees, {kind: best_threshold(probabilities[rows], gains[rows]) for kind, rows in of_kind.items()})
+    thresholds = {kind: best_threshold(probabilities[rows], gains[rows]) for kind, rows in of_kind.items()}
+    return PiiDetector(trees, thresholds)
 
 
 def find_pii(docs: DataFrame, detector: PiiDetector) -> DataFrame:

@@ -39,7 +39,9 @@ _EVIDENT = {
         "{a3-9}@{a4-9}.{a2-3}", "{a3-8}.{d2}@{a4}{d1}.{a7}.{a3}", "{a2-4}é{a2-5}@{a4-9}.{a2}", "{a3-9} @ {a4-9}.{a3}",
         "{a3-9} [at] {a4-9} [dot] {a3}", "{a3-6}.{a3-7}(at){a4-9}.{a2}", "{a3-9}{d2}[at]{a4-9}[dot]{a3}",
     ),
-    "ip": ("1{d2}.{d2}.1{d2}.{d1-2}", "2{x3}:{x3-4}:{x1-4}:{x1-4}:{x4}:{x2-4}:{x4}:{x1-4}", "2{x3}:{x3-4}::{x1-4}:{x4}"),
+    "ip": (
+        "1{d2}.{d2}.1{d2}.{d1-2}", "2{x3}:{x3-4}:{x1-4}:{x1-4}:{x4}:{x2-4}:{x4}:{x1-4}", "2{x3}:{x3-4}::{x1-4}:{x4}",
+    ),
     "card": ("4{d15}", "5{d15}", "4{d3} {d4} {d4} {d4}", "5{d3}-{d4}-{d4}-{d4}", "37{d2} {d6} {d5}", "34{d13}"),
     "phone": (
         "+1 ({n1}{d2}) {n1}{d2}-{d4}", "+{n1}{d1} {d2-3} {d3-4} {d4}", "+{n1}{d10}", "+33 {n1} {d2} {d2} {d2} {d2}",
@@ -64,7 +66,9 @@ _LOOK_ALIKES = {
     "isbn": ("978-{d1}-{d3}-{d5}-{d1}", "978{d10}", "{d1}-{d3}-{d5}-{d1}"),
     "version build": ("{d1-2}.{d1}.{n1}{d3}.{d2-3}", "{a4-8}@{d1}.{d1-2}.{d1}", "{a4-9}-{a4-9}-{d1}-{a3}{d2}_{d2}"),
     "total population": ("{n1} {d3} {d3}", "{n1}{d1}.{d3}.{d3}", "{d1-3}.{d6-12}", "{d5-7}.{d2}", "1{d9}"),
-    "scores years": ("{n1}{d1} {d2} {d2} {d2} {d1-2} {d1-3}", "19{d2} 19{d2} 20{d2} 20{d2}", "{d1} {d1-3} {d2-4} {d1-2}"),
+    "scores years": (
+        "{n1}{d1} {d2} {d2} {d2} {d1-2} {d1-3}", "19{d2} 19{d2} 20{d2} 20{d2}", "{d1} {d1-3} {d2-4} {d1-2}",
+    ),
     "commit sha checksum": ("{x40}", "{x32}", "{x64}", "{x8}-{x4}-{x4}-{x4}-{x12}"),
     "color name note type status": ("{a6-12}", "{a4-8}_{a4-8}", "{d3-4}px{a1-2}", "https://{a5-9}.{a3}/{a3-9}/{d1-4}"),
 }

@@ -67,10 +67,13 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's base spans, counted by kind and as a SHA-256, and all its ``spans`` as ``kind:start:end``."""
     docs = read_table(spark, folder, "documents")
-    found = find_pii(docs, fit_detector(planted_examples(docs))).selectExpr("*", "filter(spans, it -> it.is_base) AS base")
-    counts = (f"bigint(size(filter(base, it -> it.kind = '{kind}'))) AS n_{kind}" for kind in ("email", "ip", "card", "phone"))
-    return found.select(
-        "doc_id", *map(F.expr, counts), F.sha2(_listed("base"), 256).alias("base_sha256"), _listed("spans").alias("spans")
+    found = find_pii(docs, fit_detector(planted_examples(docs)))
+    kinds = ("email", "ip", "card", "phone")
+    return found.withColumn("base", F.expr("filter(spans, it -> it.is_base)")).select(
+        "doc_id",
+        *(F.expr(f"bigint(size(filter(base, it -> it.kind = '{kind}'))) AS n_{kind}") for kind in kinds),
+        F.sha2(_listed("base"), 256).alias("base_sha256"),
+        _listed("spans").alias("spans"),
     )
 
 

@@ -54,7 +54,7 @@ def near_duplicate_groups(
     """
     prints = materialize(docs.select(doc_id(), simhash("text", shingle_words).alias("fingerprint")))
     lowest = _lowest_in_group(prints, "doc_id", max_distance, task_rows)
-    return lookup(prints, {"fingerprint": lowest}).select("doc_id", "fingerprint", F.col("lowest").alias("component_id"))
+    return lookup(prints, {"fingerprint": lowest}).selectExpr("doc_id", "fingerprint", "lowest AS component_id")
 
 
 def drop_near_duplicates(

@@ -14,7 +14,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardloom.llm.linear import MAX_EXAMPLES, CumulativeLogit, Sample, draw_sample, fit_cumulative_logit, hashed_features
+from wardloom.llm.linear import (
+    MAX_EXAMPLES,
+    CumulativeLogit,
+    Sample,
+    draw_sample,
+    fit_cumulative_logit,
+    hashed_features,
+)
 from wardloom.llm.rows import column, doc_id
 from wardloom.llm.text import map_texts
 
@@ -55,7 +62,8 @@ def out_of_fold(sample: Sample, category: str, earlier: Sequence[np.ndarray], fo
     probabilities = np.empty(len(sample.draws))
     for fold in range(folds):
         held_out = sample.draws % folds == fold
-        _, tails = fit_cumulative_logit(sample, np.where(held_out, np.nan, sample.labels[category]), 2, penalty, earlier)
+        known = np.where(held_out, np.nan, sample.labels[category])
+        _, tails = fit_cumulative_logit(sample, known, 2, penalty, earlier)
         probabilities[held_out] = tails[held_out, 0]
     return probabilities
 
@@ -72,7 +80,8 @@ def score_toxicity(docs: DataFrame, chain: Chain, *, threshold: float = 0.5) ->
         features, probabilities = hashed_features(texts), []
         for model in chain.values():
             probabilities.append(model.tails(len(texts), *features, probabilities)[:, 0])
-        return pa.StructArray.from_arrays([*probabilities, np.max(probabilities, axis=0) > threshold], [*names, "flagged"])
+        flagged = np.max(probabilities, axis=0) > threshold
+        return pa.StructArray.from_arrays([*probabilities, flagged], [*names, "flagged"])
 
     scores = map_texts(score, "".join(f"`{name}` double, " for name in names) + "flagged boolean")
     return docs.select(doc_id(), scores.alias("scores")).select("doc_id", "scores.*")
