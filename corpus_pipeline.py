@@ -42,7 +42,7 @@ def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
-        row = row.withField("n_chars", F.when(F.col("text") != F.col("row.text"), length).otherwise(F.col("row.n_chars")))
+        row = row.withField("n_chars", F.when(F.expr("text <> row.text"), length).otherwise(F.col("row.n_chars")))
     return redacted.select(row.alias("row")).select("row.*")
 
 
