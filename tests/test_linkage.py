@@ -3,11 +3,12 @@ from collections import Counter, defaultdict
 from datetime import timedelta
 from itertools import combinations, pairwise, product
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.helpers import assert_matches_sql, at, duck, frame, rows_of, write_database
+from tests.helpers import assert_matches_sql, at, configured, duck, frame, rows_of, write_database
 from wardloom.operators import similarity
-from wardloom.operators.graphs import connected_components
+from wardloom.operators.graphs import connected_components, nearest_sources
 from wardloom.operators.temporal import overlap_hubs
 from wardloom.plans.linkage.duplicates import similar_patient_pairs
 from wardloom.plans.linkage.networks import doctor_referral_rank, room_contact_hops
@@ -115,3 +116,18 @@ def test_referral_rank_equals_a_plain_power_iteration(spark, request, database,
 
     expected = [(doctor, pytest.approx(score[doctor], rel=1e-9), received[doctor], given[doctor]) for doctor in doctors]
     assert rows_of(doctor_referral_rank(spark, source, iterations=iterations)) == expected
+
+
+def test_a_name_of_equal_letters_yields_each_signature_once(spark):
+    texts = frame(spark, "text_id bigint, block int, text string", [(1, 1, "x" * 50)])
+    assert similarity.deletion_signatures(texts, 2).count() == 3
+
+
+def test_the_rows_that_a_search_writes_grow_linearly_with_a_chain(spark, tmp_path):
+    length = 16
+    links = [(node + end, node, True) for node in range(length) for end in (0, 1)]
+    memberships, sources = frame(spark, "node bigint, hub int, is_core boolean", links), spark.range(1).toDF("node")
+    with configured(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with configured(spark, {"spark.checkpoint.dir": str(tmp_path)}):
+            assert rows_of(nearest_sources(memberships, ["hub"], sources)) == [(n, n, 0) for n in range(length + 1)]
+    assert sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")) <= 6 * length

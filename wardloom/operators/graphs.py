@@ -8,14 +8,13 @@ from __future__ import annotations
 
 import itertools
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardloom.operators.joins import Salting, lookup
 from wardloom.operators.sizes import materialize_if_large, task_count
-from wardloom.sources.scratch import checkpoint, materialize
+from wardloom.sources.scratch import checkpoint, materialize, temporary_folder, temporary_scope
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -55,26 +54,43 @@ def nearest_sources(memberships: DataFrame, hub: Sequence[str], sources: DataFra
     A row of ``memberships`` puts a ``node`` in the hub that the ``hub`` columns name. Members with ``is_core`` are
     linked to all other members of their hub, so a hub of n nodes stands for up to n * n links. Returns for every
     reached ``node`` its ``hops`` to the nearest source, and the lowest such ``source``.
+
+    A hop writes only its frontier. Links go both ways, so it need only keep clear of the last two frontiers. The
+    memberships are written once, and again without the nodes left behind whenever those are half of them.
     """
-    reached = materialize_if_large(sources).selectExpr("node", "node AS source")
-    layers = [reached.withColumn("hops", F.lit(0))]
-    unreached = memberships
+    spark, layers = sources.sparkSession, temporary_folder(sources.sparkSession)
+    first = sources.selectExpr("node", "node AS source")
+
+    def read_layers(*numbers: int) -> DataFrame:
+        return spark.read.schema(first.schema).parquet(*(f"{layers}/hops={number}" for number in numbers))
+
+    first.write.parquet(f"{layers}/hops=0")
+    memberships = materialize(memberships)
+    (nodes_held,) = memberships.agg(F.approx_count_distinct("node")).first()
+    oldest_held, nodes_passed = 0, 0
     for hops in itertools.count():
-        # Only the frontier, which has a source, and the nodes beyond it are carried along, so the state shrinks.
-        state = materialize(lookup(unreached, {"node": reached}, "left"))
-        frontier, unreached = state.where("source IS NOT NULL"), state.where("source IS NULL").drop("source")
-        if frontier.isEmpty():
+        frontier = read_layers(hops)
+        if not (frontier_size := frontier.count()):
             break
-        layers.append(frontier.selectExpr("node", "source", f"{hops} AS hops"))
-        offers = frontier.groupBy(*hub).agg(
-            F.expr("min(source) AS to_core"), F.expr("min(IF(is_core, source, NULL)) AS to_others")
-        )
-        reached = materialize_if_large(
-            lookup(unreached, {tuple(hub): materialize_if_large(offers)})
-            .groupBy("node")
-            .agg(F.expr("min(IF(is_core, to_core, to_others)) AS source"))
-        )
-    return reduce(DataFrame.union, layers).select("node", "hops", "source").distinct()
+        if 2 * nodes_passed > nodes_held > 0:
+            left_behind = read_layers(*range(oldest_held, hops))
+            memberships = materialize(lookup(memberships, {"node": left_behind}, "left_anti"))
+            oldest_held, nodes_held, nodes_passed = hops, nodes_held - nodes_passed, 0
+        nodes_passed += frontier_size
+        with temporary_scope():
+            offers = lookup(memberships, {"node": frontier}).groupBy(*hub).agg(
+                F.expr("min(source) AS to_core"), F.expr("min(IF(is_core, source, NULL)) AS to_others")
+            )
+            reached = (
+                lookup(memberships, {tuple(hub): materialize_if_large(offers)})
+                .groupBy("node")
+                .agg(F.expr("min(IF(is_core, to_core, to_others)) AS source"))
+                .where("source IS NOT NULL")
+                .join(read_layers(*range(max(hops - 1, 0), hops + 1)), "node", "left_anti")
+            )
+            reached.write.parquet(f"{layers}/hops={hops + 1}")
+    every_layer = spark.read.schema(first.withColumn("hops", F.lit(0)).schema).parquet(layers)
+    return every_layer.select("node", "hops", "source")
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, *, iterations: int, damping: float) -> DataFrame:
@@ -88,7 +104,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, *, iterations: int, damping: f
     outgoing = materialize_if_large(edges.groupBy("origin").agg(F.sum("weight").alias("total")))
     shares = lookup(edges, {"origin": outgoing}).selectExpr("origin AS node", "destination", "weight / total AS share")
     shares = materialize(shares)
-    salting = Salting.for_rows(shares, ["node"])
+    (salting,) = Salting.for_each(shares, [["node"]])
     # The edges are partitioned for the join once and kept, so that each iteration moves only scores to them.
     links = salting.scatter(shares).repartition(task_count(edges), *salting.join_keys)
     links = links.sortWithinPartitions(*salting.join_keys).persist()

@@ -43,17 +43,18 @@ def lookup(
     """
     profiled = rows if skewed_like is None else skewed_like
     few_rows = is_small(profiled)
+    tables = {(on,) if isinstance(on, str) else tuple(on): table for on, table in tables.items()}
+    large = [keys for keys, table in tables.items() if not ((few_rows and is_small(table)) or is_broadcastable(table))]
+    saltings = dict(zip(large, Salting.for_each(profiled, large)))
     joined = rows
-    for on, table in tables.items():
-        keys = [on] if isinstance(on, str) else list(on)
-        if (few_rows and is_small(table)) or is_broadcastable(table):
-            joined = joined.join(table, keys, how)
+    for keys, table in tables.items():
+        if keys not in saltings:
+            joined = joined.join(table, list(keys), how)
             continue
         if how != "inner" and is_broadcastable(wanted := profiled.select(*keys)):
             # The left side of such a join cannot be broadcast, but its keys can, which spares shuffling the table.
-            table = table.join(wanted, keys, "left_semi")
-        salting = Salting.for_rows(profiled, keys)
-        joined = salting.join(salting.scatter(joined), table, how)
+            table = table.join(wanted, list(keys), "left_semi")
+        joined = saltings[keys].join(saltings[keys].scatter(joined), table, how)
     return joined
 
 
@@ -65,8 +66,13 @@ class Salting:
     tasks: Column | None
 
     @classmethod
-    def for_rows(cls, rows: DataFrame, keys: Sequence[str]) -> Salting:
-        hot = {} if is_small(rows) else _hot_keys(rows, keys)
+    def for_each(cls, rows: DataFrame, key_sets: Sequence[Sequence[str]]) -> list[Salting]:
+        """A salting for each join of ``rows``, from a single pass over them."""
+        hot = [{} for _ in key_sets] if not key_sets or is_small(rows) else _hot_keys(rows, key_sets)
+        return [cls._of(rows, keys, tasks) for keys, tasks in zip(key_sets, hot)]
+
+    @classmethod
+    def _of(cls, rows: DataFrame, keys: Sequence[str], hot: Mapping[int, int]) -> Salting:
         if not hot:
             return cls(keys, None)
         # Equal values of different types hash differently, so both sides hash the key in the type that rows have.
@@ -89,27 +95,31 @@ class Salting:
         ids = [name for name, kind in rows.dtypes if kind == "bigint"]
         return rows.withColumn(_SALT, F.pmod(F.hash(*ids, F.spark_partition_id()), self.tasks))
 
+    def replicate(self, table: DataFrame) -> DataFrame:
+        """Give every salt of a key a copy of that key's rows."""
+        return table if self.tasks is None else table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self.tasks - 1)))
+
     def join(self, scattered: DataFrame, table: DataFrame, how: JoinType) -> DataFrame:
-        """Join scattered rows with a table, giving every salt of a key a copy of that key's rows in the table."""
-        if self.tasks is not None:
-            table = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self.tasks - 1)))
-        return scattered.join(table, self.join_keys, how).drop(_SALT)
+        return scattered.join(self.replicate(table), self.join_keys, how).drop(_SALT)
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """Estimate from a sample which keys are too large for one task: key hash -> number of tasks to use."""
+def _hot_keys(rows: DataFrame, key_sets: Sequence[Sequence[str]]) -> list[dict[int, int]]:
+    """Estimate from a sample which keys are too large for one task. Per key set: key hash -> number of tasks to use."""
     spark = rows.sparkSession
     slice_rows = MIN_SLICE_ROWS.get(spark)
     fraction = min(1.0, _SAMPLES_PER_SLICE / slice_rows)
     sampled_per_slice = fraction * slice_rows
     heaviest = (
-        rows.select(*keys)
+        rows.select(*dict.fromkeys(key for keys in key_sets for key in keys))
         .sample(fraction=fraction, seed=0)
-        .groupBy(F.xxhash64(*keys).alias("key_hash"))
+        .select(F.posexplode(F.array(*(F.xxhash64(*keys) for keys in key_sets))).alias("key_set", "key_hash"))
+        .groupBy("key_set", "key_hash")
         .agg(F.count("*").alias("sampled"))
         .where(F.col("sampled") > 2 * sampled_per_slice)
         .orderBy(F.desc("sampled"))
-        .take(MAX_SALTED_KEYS)
+        .take(MAX_SALTED_KEYS * len(key_sets))
     )
-    most_tasks = 4 * shuffle_partitions(spark)
-    return {key.key_hash: min(most_tasks, math.ceil(key.sampled / sampled_per_slice)) for key in heaviest}
+    hot, most_tasks = [{} for _ in key_sets], 4 * shuffle_partitions(spark)
+    for key in heaviest:
+        hot[key.key_set][key.key_hash] = min(most_tasks, math.ceil(key.sampled / sampled_per_slice))
+    return hot

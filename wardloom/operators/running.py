@@ -8,6 +8,7 @@ shuffled once, and groups of ordinary size pay for no more than the plain window
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -23,6 +24,7 @@ MAX_SLICES = 65_536
 _SAMPLES_PER_SLICE = 20
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 _SLICE = "_slice"
+_UNSLICED = -1
 _POSITION = "_position"
 
 
@@ -85,13 +87,20 @@ class Nearest(Running):
 
 
 def with_running(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], *passes: Mapping[str, Running]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    *passes: Mapping[str, Running],
+    joined_with: DataFrame | None = None,
 ) -> DataFrame:
     """Add running aggregates over the rows of each group of ``keys``, taken in ascending ``order``.
 
     ``order`` must tell the rows of a group apart. Each pass maps new column names to aggregates, and may use the
     columns of earlier passes without a further shuffle. A large input is scanned a few times to find and summarise
     its hot groups, so materialize one that is costly to compute.
+
+    ``joined_with`` is a table with the same ``keys`` to inner-join afterwards. It goes to where the groups and slices
+    already are, so the rows are not shuffled again.
     """
     order = [F.col(column) if isinstance(column, str) else column for column in order]
     cuts = [] if is_small(rows) else _cut_positions(rows, keys, order)
@@ -100,17 +109,26 @@ def with_running(
             rows = rows.withColumns(
                 {name: run.combine(_within(run, keys, order), F.lit(None)) for name, run in aggregates.items()}
             )
-        return rows
+        return rows if joined_with is None else rows.join(joined_with, list(keys))
 
     columns = [*rows.columns, *(name for aggregates in passes for name in aggregates)]
     hot_groups = ", ".join(f"{group}L" for group in sorted({group for group, _ in cuts}))
     is_hot = F.expr(f"xxhash64({', '.join(keys)}) IN ({hot_groups})")
     position = _position(keys, order)
     slice_number = _cuts_passed(position, rows.select(position).schema[0].dataType, [cut for _, cut in cuts])
-    rows = rows.withColumn(_SLICE, F.when(is_hot, slice_number))
+    rows = rows.withColumn(_SLICE, F.when(is_hot, slice_number).otherwise(_UNSLICED))
     for aggregates in passes:
         rows = _run_sliced(rows, keys, order, is_hot, aggregates)
-    return rows.select(*columns)
+    if joined_with is None:
+        return rows.select(*columns)
+    copies = joined_with.withColumn(_SLICE, F.explode(_slices_of_group(keys, [group for group, _ in cuts])))
+    return rows.select(*columns, _SLICE).join(copies, [*keys, _SLICE]).drop(_SLICE)
+
+
+def _slices_of_group(keys: Sequence[str], cut_groups: list[int]) -> Column:
+    """All slice numbers that a group's rows can have, given the ascending group hash of each cut."""
+    spans = (f"{g}L, sequence({bisect_left(cut_groups, g)}, {bisect_right(cut_groups, g)})" for g in set(cut_groups))
+    return F.expr(f"coalesce(try_element_at(map({', '.join(spans)}), xxhash64({', '.join(keys)})), array({_UNSLICED}))")
 
 
 def _frame(keys: Sequence[str], order: Sequence[Column], backward: bool, exclusive: bool) -> WindowSpec:
@@ -170,7 +188,7 @@ def _run_sliced(
         for name, run in aggregates.items()
     }
     # Joining on a struct lets a null key match itself, as it does in a window.
-    slice_id = F.when(F.col(_SLICE).isNotNull(), F.struct(*slice_keys))
+    slice_id = F.when(F.col(_SLICE) != _UNSLICED, F.struct(*slice_keys))
     carried = summaries.withColumns(earlier_slices).select(slice_id.alias("_of"), *earlier_slices)
     return (
         rows.withColumns({name: _within(run, slice_keys, order) for name, run in aggregates.items()})

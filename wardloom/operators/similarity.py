@@ -63,10 +63,10 @@ def _candidates(texts: DataFrame, max_edits: int, crowded_above: int) -> DataFra
     crowded = materialize(own.groupBy("signature").count().where(F.col("count") > crowded_above))
     if not crowded.isEmpty():
         in_crowd = lookup(sought, {"signature": crowded}, "left_semi").select("text_id").distinct()
-        variants = _deletion_signatures(texts.join(in_crowd, "text_id", "left_semi"), max_edits)
+        variants = deletion_signatures(texts.join(in_crowd, "text_id", "left_semi"), max_edits)
         pairs = _sharing_a_signature(
             lookup(sought, {"signature": crowded}, "left_anti"), lookup(own, {"signature": crowded}, "left_anti")
-        ).union(_sharing_a_signature(variants, variants))
+        ).union(_pairs_of_holders(variants))
     else:
         pairs = _sharing_a_signature(sought, own)
     return pairs.where("x <> y").selectExpr("least(x, y) AS text_id_a", "greatest(x, y) AS text_id_b").distinct()
@@ -90,13 +90,24 @@ def _segment_signatures(texts: DataFrame, max_edits: int, places: list[tuple[int
     )
 
 
-def _deletion_signatures(texts: DataFrame, max_edits: int) -> DataFrame:
+def deletion_signatures(texts: DataFrame, max_edits: int) -> DataFrame:
+    """Each ``text_id`` with the distinct hashes of its block and what up to ``max_edits`` deletions leave of it."""
     variants = texts.repartition(shuffle_partitions(texts.sparkSession), "text_id").withColumn("at", F.lit(1))
     for _ in range(max_edits):
         # Deletions go from left to right, so each set of them is made once. One beyond the end deletes nothing.
         variants = variants.withColumn("at", F.explode(F.sequence("at", F.char_length("text") + 1)))
         variants = variants.withColumn("text", F.overlay("text", F.lit(""), "at", 1))
-    return variants.select("text_id", F.xxhash64("block", "text").alias("signature"))
+    return variants.select("text_id", F.xxhash64("block", "text").alias("signature")).distinct()
+
+
+def _pairs_of_holders(signatures: DataFrame) -> DataFrame:
+    """The pairs of texts that share a signature. Most have one holder and are dropped; crowded ones are tiled."""
+    signatures = materialize_if_large(signatures)
+    shared = materialize(signatures.groupBy("signature").count().where("count > 1"))
+    tile = f"pmod(hash(text_id), ceil(count / {_TILE_ROWS}))"
+    holders = lookup(signatures, {"signature": shared}).selectExpr("signature", tile, "text_id")
+    with_itself = shared.selectExpr("signature AS text_id_a", "signature AS text_id_b", "0 AS distance")
+    return _row_pairs(with_itself, holders.toDF("text_id", "tile", "id")).drop("distance")
 
 
 def _row_pairs(text_pairs: DataFrame, members: DataFrame) -> DataFrame:

@@ -57,10 +57,9 @@ def patient_visit_sequence(spark: SparkSession, source: Source) -> DataFrame:
         ["patient_id"],
         ["date_time", F.bitwise_not("appointment_id")],
         {"orden_cita": Total(F.lit(1), backward=True)},
+        joined_with=tables["patients"].select("patient_id", "first_name", "last_name"),
     )
-    # Names are joined last so that they stay out of the sort.
-    names = tables["patients"].select("patient_id", "first_name", "last_name")
-    return lookup(numbered, {"patient_id": names}, skewed_like=tables["appointments"]).selectExpr(
+    return numbered.selectExpr(
         "appointment_id", "first_name", "last_name", "date_time AS fecha_cita", "status", "orden_cita"
     )
 
