@@ -38,7 +38,7 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep every row, with placeholders for personal data and secrets. ``n_chars`` follows a text that changed."""
     rows = docs.select(F.struct("*").alias("row"), "text")
-    redacted = redact_pii(rows, fit_detector(planted_examples(docs)))
+    redacted = redact_pii(rows, fit_detector(materialize(planted_examples(docs))))
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
