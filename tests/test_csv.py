@@ -3,10 +3,12 @@
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.helpers import at, configured, frame, rows_of
 from wardloom.schema import DATE, FLAG, ID, MONEY, TEXT, TIMESTAMP, Field
@@ -66,3 +68,19 @@ def test_written_records_use_the_dialect(spark, tmp_path):
 def test_files_may_end_their_records_with_carriage_returns(spark, tmp_path):
     (tmp_path / "windows.csv").write_bytes(b'1,a\r\n2,"b\r\nc"\r\n')
     assert rows_of(read_csv(spark, ID_AND_TEXT, str(tmp_path)), "id", "text") == [(1, "a"), (2, "b\r\nc")]
+
+
+def test_one_large_file_with_records_of_several_lines_is_read_by_many_tasks(spark, at_any_size, tmp_path):
+    rows = [(n, "a\n" * (n % 50 == 0) * 70) for n in range(1000)]
+    (tmp_path / "one.csv").write_text("".join(f'{key},"{text}"\n' for key, text in rows))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        records = read_csv(spark, ID_AND_TEXT, str(tmp_path)).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((record.id, record.text) for record in records) == rows
+    assert len({record.task for record in records if not record.text}) > 4
+
+
+def test_a_stray_quote_makes_one_malformed_record_without_gathering_the_rest(spark, tmp_path):
+    (tmp_path / "stray.csv").write_text('1,a\n2,"b\n' + "3,c\n" * 20)
+    with mock.patch("wardloom.sources.csv.MAX_RECORD_LINES", 10):
+        records = rows_of(read_csv(spark, ID_AND_TEXT, str(tmp_path)), "csv_line", "reason")
+    assert records == [("1,a", None), ('2,"b', "malformed:quoting")]

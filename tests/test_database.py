@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from tests.helpers import contents, frame, rows_of, stopped_at_publication, write_database
+from tests.helpers import add_file, contents, frame, rows_of, stopped_at_publication, write_database
 from wardloom.schema import APPOINTMENTS_ARCHIVE, ROOMS
 from wardloom.session import concurrently
 from wardloom.sources.database import PARTITION, Change, ConcurrentChangeError, Database, open_tables, register_views
@@ -61,6 +61,13 @@ def test_a_snapshot_does_not_see_later_changes(spark, source):
     assert rows_of(snapshot["rooms"]) == [ROOM]
 
 
+def test_a_file_that_arrives_is_in_all_reads_of_a_snapshot_or_in_none(spark, source):
+    snapshot = open_tables(spark, source)
+    assert snapshot["rooms"].count() == 1
+    add_file(source, "rooms", [ROOM])
+    assert (snapshot["rooms"].count(), open_tables(spark, source)["rooms"].count()) == (1, 2)
+
+
 def test_a_stopped_change_leaves_no_trace_and_a_restart_makes_it_once(spark, source):
     with stopped_at_publication():
         Database(spark, source, source).apply("job", add_a_room_and_drop_departments, "monday")

@@ -113,17 +113,17 @@ def test_delivered_files_are_numbered_in_natural_order_across_splits(spark, tmp_
 def test_an_export_imports_as_the_same_database_unless_it_is_damaged(spark, hospital, tmp_path, target):
     export = tmp_path / "export"
     copies.export_csv_round_trip(spark, hospital, export)
-    copies.import_csv_export(spark, export, target)
+    copies.load_csv_export(spark, export, target)
     original = contents(spark, hospital, *CORE)
     assert contents(spark, target, *CORE) == original
 
     extra = Path(export) / "rooms" / "extra.csv"
     extra.write_text("1,another,UCI,1\n")
     with pytest.raises(IntegrityError, match="rooms:primary_key:room_id is broken by 2 rows"):
-        copies.import_csv_export(spark, export, target)
+        copies.load_csv_export(spark, export, target)
     extra.write_text("one,another,UCI,1\n")
     with pytest.raises(Exception, match="malformed:room_id in .*extra.csv"):
-        copies.import_csv_export(spark, export, target)
+        copies.load_csv_export(spark, export, target)
     assert open_tables(spark, target).manifest.version == 1
 
 

@@ -51,7 +51,7 @@ def test_one_overflowing_rate_stops_the_whole_rise(spark, tmp_path, target):
 
 
 def test_an_overflowing_budget_row_is_set_aside(spark, tmp_path, target):
-    budget = rooms.project_room_budget(spark, write_database(tmp_path, rooms=[ROOM, DEAREST_ROOM]), target)
+    budget = rooms.project_standard_room_budget(spark, write_database(tmp_path, rooms=[ROOM, DEAREST_ROOM]), target)
     assert rows_of(budget) == [(1, "R-7", Decimal("100.10"), Decimal("16.02"), Decimal("116.12"))]
     assert rows_of(open_tables(spark, target)["rejected_budget_rows"], "reason") == [("bounds:total_estimated",)]
 
@@ -83,6 +83,22 @@ def test_any_appointment_or_stay_keeps_a_patient(spark, tmp_path):
     assert rows_of(patients.delete_orphan_patients(spark, source), "patient_id") == [(1,), (3,)]
 
 
+def test_merging_duplicates_loses_no_row_and_leaves_no_orphan(spark, as_if_huge, tmp_path, target):
+    people = [(1, "a-1"), (2, "A 1"), (3, "other")]
+    visits, stays = [(n, None, None, [2, 2, 1, 3, 9][n % 5]) for n in range(100)], [(1, None, None, "", 2)]
+    source = write_database(tmp_path / "source", patients=people, appointments=visits, admissions=stays)
+    with stopped_at_publication():
+        patients.merge_duplicate_patients(spark, source, source)
+    assert open_tables(spark, source)["patients"].count() == 3
+    assert rows_of(patients.merge_duplicate_patients(spark, source, target)) == [
+        ("admissions", 1, 1, 2),
+        *(("appointments", key, 1 if patient == 2 else patient, patient) for key, _, _, patient in visits),
+        ("patients", 1, 1, 1),
+        ("patients", 3, 3, 3),
+    ]
+    assert rows_of(open_tables(spark, target)["merged_patients"], "patient_id", "survivor_id") == [(2, 1)]
+
+
 def test_a_soft_deleted_department_stays_in_the_table(spark, tmp_path, target):
     source = write_database(tmp_path, departments=[(9, "A", None, True), (10, "B", None, True), (11, "C", None, None)])
     assert rows_of(departments.soft_delete_department(spark, source, target), "department_id") == [(9,)]

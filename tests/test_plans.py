@@ -2,17 +2,21 @@
 
 import inspect
 import re
+from unittest import mock
 
 import pytest
 
 from wardloom.catalog import JOBS
+from wardloom.operators import joins
 from wardloom.plans.analytics.journeys import care_episodes
 from wardloom.plans.analytics.patients import outpatient_only_pairs
-from wardloom.plans.reports.appointments import appointment_details, monthly_appointment_share
+from wardloom.plans.loading.deliveries import parse_deliveries
+from wardloom.plans.reports.appointments import appointment_details, monthly_appointment_share, patient_visit_sequence
 from wardloom.plans.reports.departments import department_performance
 from wardloom.plans.synthetic.rows import Generator
 from wardloom.plans.synthetic.tiers import MASSIVE
 from wardloom.schema import CORE_TABLES
+from wardloom.sources.database import open_tables
 
 READ_ONLY = [
     job
@@ -55,6 +59,21 @@ def test_windows_over_a_hot_patient_are_sliced(spark, awkward, as_if_huge, plan_
     assert windows and all("_slice" in partitioning for partitioning in windows)
 
 
+def test_numbering_and_naming_visits_shuffles_them_once(spark, awkward, as_if_huge, plan_of):
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan_of(patient_visit_sequence(spark, awkward)))
+    assert sum("appointment_id" in columns for columns in shuffled) == 1
+
+
+def test_the_hot_keys_of_several_joins_are_found_in_one_pass(spark, awkward, as_if_huge):
+    with mock.patch.object(joins, "_hot_keys", wraps=joins._hot_keys) as search:
+        appointment_details(spark, awkward)
+    assert search.call_count == 1
+
+
+def test_deliveries_are_parsed_in_one_scan(spark, awkward, plan_of):
+    assert plan_of(parse_deliveries(open_tables(spark, awkward)["load_lines"])).count("ReadSchema") == 1
+
+
 def test_a_set_difference_shuffles_once(spark, hospital, plan_of):
     assert plan_of(outpatient_only_pairs(spark, hospital)).count("hashpartitioning") == 1
 

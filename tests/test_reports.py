@@ -8,7 +8,6 @@ from wardloom.plans.reports.appointments import busy_doctors, monthly_appointmen
 from wardloom.plans.reports.departments import department_performance
 from wardloom.plans.reports.publishing import publish_reports
 from wardloom.plans.reports.rooms import room_lookup, rooms_above_type_average
-from wardloom.sources.database import open_tables
 from wardloom.sql import equivalent_sql
 
 
@@ -63,9 +62,7 @@ def test_publishing_again_replaces_the_edition_and_keeps_empty_reports_typed(spa
     publish_reports(spark, awkward, target)
     counts = dict(publish_reports(spark, empty, target).collect())
     assert len(counts) == 10 and {name for name, count in counts.items() if count} == {"reconciled_rate_report"}
-    (folder,) = open_tables(spark, target).stored("busy_doctors").folders
-    assert folder.endswith("/busy_doctors")
-    assert spark.read.parquet(folder).columns == busy_doctors(spark, empty).columns
+    assert spark.read.parquet(f"{target}/busy_doctors").columns == busy_doctors(spark, empty).columns
 
 
 @pytest.mark.parametrize(

@@ -8,7 +8,8 @@ from pathlib import Path
 import pytest
 
 from tests.helpers import add_file, assert_matches_sql, at, configured, rows_of, stopped_at_publication, write_database
-from wardloom.plans.loading.admissions import record_discharges
+from wardloom.plans.loading.admissions import append_admissions, record_discharges
+from wardloom.plans.maintenance.tables import compact_tables
 from wardloom.sources.database import Change, Database, open_tables
 from wardloom.sql import equivalent_sql
 from wardloom.streaming.csv_files import stream_load_admissions_csv, watch_admission_files
@@ -63,24 +64,30 @@ def test_a_late_event_does_not_revive_a_deleted_row_and_other_partitions_are_lef
         appointments=[(1, noon, None, 1, 1), (far_id, noon, None, 1, 1)],
         appointment_feed=[(9, noon, noon, "delete", 1)],
     )
+
+    def stored_folders():
+        return [open_tables(spark, target).stored(name).folders for name in ("appointments", "appointment_versions")]
+
     stream_merge_appointments(spark, source, target)
-    folders = open_tables(spark, target).stored("appointments").folders
-    add_file(source, "appointment_feed", [(8, noon, noon, "update", 1, noon, "Completada", 1, 1)])
+    folders = stored_folders()
+    outdated, invalid = (8, noon, noon, "update", 1, noon, "Completada", 1, 1), (7, noon, noon, "update", far_id)
+    add_file(source, "appointment_feed", [outdated, invalid])
     assert rows_of(stream_merge_appointments(spark, source, target), "appointment_id") == [(far_id,)]
-    assert open_tables(spark, target).stored("appointments").folders == folders
+    assert stored_folders() == folders
 
     newer = [(10, noon, noon, "insert", 1, noon, None, 1, 1), (11, noon, noon, "delete", far_id)]
     add_file(source, "appointment_feed", newer)
     assert rows_of(stream_merge_appointments(spark, source, target), "appointment_id") == [(1,)]
 
 
-def test_new_stays_rewrite_only_their_own_month(spark, tmp_path, target):
+def test_stays_that_arrive_or_are_appended_rewrite_only_their_own_month(spark, tmp_path, target):
     def stay(key, month):
         return key, at(f"2023-{month}-01"), at(f"2023-{month}-03"), "", 1, 1, 1
 
     source = write_database(
         tmp_path / "source",
         doctors=[{"doctor_id": 1, "department_id": 1}],
+        patients=[(1,)],
         rooms=[(1, "R", "UCI", Decimal(10))],
         admissions=[stay(1, "01"), stay(2, "02")],
     )
@@ -91,6 +98,11 @@ def test_new_stays_rewrite_only_their_own_month(spark, tmp_path, target):
     folders = open_tables(spark, target).stored("department_revenue").folders
     assert january in folders and february not in folders
 
+    add_file(source, "staged_admissions", [(1, *stay(None, "01"))])
+    append_admissions(spark, source, target)
+    for _ in range(2):
+        assert [row[-1] for row in rows_of(stream_department_revenue(spark, source, target))] == [40, 40]
+
 
 def test_a_rewritten_table_cannot_be_streamed(spark, empty, target):
     record_discharges(spark, empty, target)
@@ -110,6 +122,15 @@ def test_unpacked_records_are_loaded_or_set_aside_once_despite_stops(spark, awkw
     assert set(malformed) <= set(records) and loaded.count() + len(malformed) == len(records)
 
 
+def test_lines_added_since_the_last_run_are_loaded_too(spark, tmp_path, target):
+    source = write_database(tmp_path / "source", load_lines=[(1, 1, "admissions", "NULL,NULL,a,1,1,1")])
+    stream_load_admissions_csv(spark, source, target)
+    add_file(source, "load_lines", [(2, 1, "admissions", "NULL,NULL,a,1,1,1"), (3, 2, "admissions", "two\nlines")])
+    for _ in range(2):
+        assert rows_of(stream_load_admissions_csv(spark, source, target), "diagnosis") == [("a",), ("a",)]
+    assert rows_of(open_tables(spark, target)["malformed_admissions"], "csv_line") == [("two\nlines",)]
+
+
 def test_an_unclosed_quote_does_not_swallow_the_next_record(spark, tmp_path, target):
     delivery = Path(tmp_path / "inbox" / "load_id=3")
     delivery.mkdir(parents=True)
@@ -120,7 +141,7 @@ def test_an_unclosed_quote_does_not_swallow_the_next_record(spark, tmp_path, tar
     assert reasons == [("malformed:field_count",), ("malformed:quoting",)]
 
 
-def test_a_polling_stream_takes_in_files_while_it_runs(spark, tmp_path, target):
+def test_a_polling_stream_takes_in_files_and_survives_compaction(spark, tmp_path, target):
     noon = at("2023-11-02 12:00")
     source = write_database(tmp_path / "source", appointment_feed=[(2, noon, noon, "update", 7, noon, "Cancelada")])
 
@@ -134,8 +155,9 @@ def test_a_polling_stream_takes_in_files_while_it_runs(spark, tmp_path, target):
         running = pool.submit(stream_quick_cancellations, spark, source, target, poll_seconds=1)
         try:
             wait_for_version(1)
+            compact_tables(spark, source, target, most_folders=0)
             add_file(source, "appointment_feed", [(1, noon, noon, "insert", 7)])
-            wait_for_version(2)
+            wait_for_version(3)
         finally:
             for query in spark.streams.active:
                 query.processAllAvailable()
@@ -144,6 +166,6 @@ def test_a_polling_stream_takes_in_files_while_it_runs(spark, tmp_path, target):
 
 
 def test_a_stream_whose_checkpoint_is_gone_refuses_to_guess(spark, empty, target):
-    Database(spark, empty, target).apply("stream_ingest_feed", lambda tables: Change(), run_id="0")
+    Database(spark, empty, target).apply("stream_ingest_feed", lambda tables: Change(), batch=0)
     with pytest.raises(FileNotFoundError, match="_streams"):
         stream_ingest_feed(spark, empty, target)

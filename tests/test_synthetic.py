@@ -3,6 +3,7 @@ import re
 from collections import Counter
 from datetime import date, timedelta
 from decimal import Decimal
+from unittest import mock
 
 import pytest
 
@@ -137,3 +138,11 @@ def test_populating_is_repeatable_and_never_publishes_invalid_tables(spark, targ
     with pytest.raises(IntegrityError, match="patients:bounds:last_name"):
         jobs.populate(spark, target, target, tier="leve")
     assert open_tables(spark, target).manifest.version == 2
+
+
+def test_room_numbers_stay_unique_and_fit_at_any_count(spark):
+    some_ids = spark.range(99_999_800, 100_000_200).union(spark.range(10**12 - 100, 10**12))
+    with mock.patch.object(type(spark), "range", return_value=some_ids):
+        rooms = Generator(spark, tiers.MASSIVE.with_rows({"rooms": 10**12})).table(ROOMS)
+    numbers = {row.room_number for row in rooms.collect()}
+    assert len(numbers) == 500 and max(map(len, numbers)) == 10

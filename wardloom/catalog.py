@@ -32,7 +32,8 @@ from wardloom.plans.loading.admissions import (
     assign_surrogate_keys,
     record_discharges,
 )
-from wardloom.plans.loading.copies import export_csv_round_trip, import_csv_export, sample_consistent_database
+from wardloom.plans.loading.appends import append_csv_files, append_csv_to_table
+from wardloom.plans.loading.copies import export_csv_round_trip, load_csv_export, sample_consistent_database
 from wardloom.plans.loading.deliveries import (
     bulk_load_all_or_nothing,
     load_appointments_csv,
@@ -40,6 +41,7 @@ from wardloom.plans.loading.deliveries import (
     load_patients_csv,
     validate_database,
 )
+from wardloom.plans.loading.exports import import_csv_export
 from wardloom.plans.loading.patients import append_patients, upsert_patients
 from wardloom.plans.maintenance.appointments import (
     archive_appointments,
@@ -50,10 +52,17 @@ from wardloom.plans.maintenance.appointments import (
     remove_repeated_bookings,
 )
 from wardloom.plans.maintenance.departments import soft_delete_department
-from wardloom.plans.maintenance.patients import delete_orphan_patients, migrate_email_domain
-from wardloom.plans.maintenance.rooms import insert_rooms, project_room_budget, reprice_rooms, upsert_rooms
+from wardloom.plans.maintenance.patients import delete_orphan_patients, merge_duplicate_patients, migrate_email_domain
+from wardloom.plans.maintenance.rooms import (
+    insert_rooms,
+    project_room_budget,
+    project_standard_room_budget,
+    reprice_rooms,
+    upsert_rooms,
+)
 from wardloom.plans.maintenance.run import maintenance_run
-from wardloom.plans.maintenance.tables import compact_tables, create_tables, truncate_tables
+from wardloom.plans.maintenance.tables import compact_tables, create_tables, rehearse_truncations, truncate_tables
+from wardloom.plans.maintenance.versions import compare_databases, diff_database_versions
 from wardloom.plans.models.cancellations import predict_cancellation, score_cancellation
 from wardloom.plans.models.demand import forecast_department_demand
 from wardloom.plans.models.segments import segment_patients
@@ -142,13 +151,18 @@ _ALL = (
     soft_delete_department,
     migrate_email_domain,
     delete_orphan_patients,
+    merge_duplicate_patients,
     insert_rooms,
     upsert_rooms,
     reprice_rooms,
     project_room_budget,
+    project_standard_room_budget,
     maintenance_run,
+    compare_databases,
+    diff_database_versions,
     create_tables,
     truncate_tables,
+    rehearse_truncations,
     compact_tables,
     # Intake requests
     admit_from_appointments,
@@ -169,7 +183,10 @@ _ALL = (
     append_admissions,
     record_discharges,
     export_csv_round_trip,
+    load_csv_export,
     import_csv_export,
+    append_csv_files,
+    append_csv_to_table,
     sample_consistent_database,
     load_patients_csv,
     load_appointments_csv,

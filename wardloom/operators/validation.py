@@ -107,13 +107,15 @@ def breaches(rows: DataFrame, rules: Sequence[Rule], keep: Sequence[str]) -> Dat
     return rows.where(_any_broken(rules)).selectExpr(*keep, f"inline(array({found}))").where("kind IS NOT NULL")
 
 
-def violations(tables: Mapping[Table, DataFrame], keep: Sequence[str] = (), scope: Sequence[str] = ()) -> DataFrame:
+def violations(
+    tables: Mapping[Table, DataFrame], keep: Sequence[str] = (), scope: Sequence[str] = (), *, references: bool = True
+) -> DataFrame:
     """Check every declared rule on a set of tables, and list each breach by each row.
 
     The result has the ``scope`` and ``keep`` columns, which all tables must have, then ``table_name``, ``kind``
     and ``column_name``. Keys are compared only among rows that agree in ``scope``, so many databases can be
     checked at once. Rows that have no id yet may lack that column. A foreign key whose parent is not among the
-    tables is not checked.
+    tables is not checked, and without ``references`` none is.
     """
     keep = [*scope, *keep, "table_name"]
     tables = {table: rows.withColumn("table_name", F.lit(table.name)) for table, rows in tables.items()}
@@ -121,7 +123,8 @@ def violations(tables: Mapping[Table, DataFrame], keep: Sequence[str] = (), scop
     for table, rows in tables.items():
         id_rules = [Rule("primary_key", table.key, f"{table.key} IS NULL")] if table.key in rows.columns else []
         found.append(breaches(rows, id_rules + row_rules(table), keep))
-    return reduce(DataFrame.unionByName, [*found, _key_violations(tables, keep, scope)])
+    keys = [key for key in _declared_keys(tables) if references or key.kind != "foreign_key"]
+    return reduce(DataFrame.unionByName, [*found, _key_violations(tables, keys, keep, scope)])
 
 
 def checked_rules(tables: Mapping[Table, DataFrame]) -> list[tuple[str, str, str]]:
@@ -130,13 +133,14 @@ def checked_rules(tables: Mapping[Table, DataFrame]) -> list[tuple[str, str, str
     return of_rows + [(key.table.name, key.kind, key.field.name) for key in _declared_keys(tables)]
 
 
-def _key_violations(tables: Mapping[Table, DataFrame], keep: Sequence[str], scope: Sequence[str]) -> DataFrame:
+def _key_violations(
+    tables: Mapping[Table, DataFrame], keys: list[_Key], keep: Sequence[str], scope: Sequence[str]
+) -> DataFrame:
     """Screen all primary, unique and foreign keys in one aggregation, and look closer only where it finds a fault.
 
     Key values are gathered into bitmaps of 64 neighbouring numbers, so dense ids shrink 64-fold before the shuffle.
     A value repeats in a block that has more owners than owned bits, and is missing if its bit is used but not owned.
     """
-    keys = _declared_keys(tables)
     uses = reduce(DataFrame.union, (_key_uses(rows, keys, table, keep) for table, rows in tables.items()))
     block = (*scope, "owning_key", "block")
     faulty_blocks = materialize(

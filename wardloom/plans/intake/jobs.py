@@ -2,7 +2,7 @@
 
 All that a run writes is published together: the new patients, appointments and admissions, the rejected requests
 with their reasons, and the log. A request that is in the log is never taken again, so a job can be restarted, or run
-again when more requests have come in. Each job returns its part of the log.
+again when more requests have come in; without new ones it publishes nothing. Each job returns its part of the log.
 """
 
 from __future__ import annotations
@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardloom.operators.joins import lookup
 from wardloom.plans.intake import kinds
-from wardloom.plans.intake.queue import LOG, plan_intake
-from wardloom.schema import COMPLETED, SCHEDULED
+from wardloom.plans.intake.queue import plan_intake
+from wardloom.plans.logs import INTAKE_LOG
 from wardloom.sources.database import Change, Database, Folder, Snapshot, Source
 
 _ADMISSION = ("admission_id", "effective_at AS admission_date", "diagnosis", "patient_id", "room_id", "doctor_id")
@@ -23,12 +24,10 @@ def admit_from_appointments(spark: SparkSession, source: Source, target: Folder
 
     Outcomes: ``admitted``, ``unknown_appointment`` and ``no_room``.
     """
-    return _work_off(kinds.FROM_APPOINTMENT, Database(spark, source, target)).selectExpr(
-        "request_id",
-        "requested_appointment_id AS appointment_id",
-        "outcome",
-        f"IF(accepted, '{COMPLETED}', NULL) AS status",
-        *_ADMISSION,
+    database = Database(spark, source, target)
+    log = _work_off(kinds.FROM_APPOINTMENT, database).withColumn("appointment_id", F.col("requested_appointment_id"))
+    return _with_status(log, database.tables).selectExpr(
+        "request_id", "appointment_id", "outcome", "status", *_ADMISSION
     )
 
 
@@ -55,13 +54,15 @@ def register_and_book(spark: SparkSession, source: Source, target: Folder | None
 
     Outcomes: ``booked``, ``invalid_patient``, ``duplicate_dni``, ``missing_doctor`` and ``unknown_doctor``.
     """
-    return _work_off(kinds.REGISTER_AND_BOOK, Database(spark, source, target)).selectExpr(
+    database = Database(spark, source, target)
+    log = _work_off(kinds.REGISTER_AND_BOOK, database)
+    return _with_status(log, database.tables).selectExpr(
         "request_id",
         "dni",
         "outcome",
         "appointment_id",
         "effective_at AS date_time",
-        f"IF(accepted, '{SCHEDULED}', NULL) AS status",
+        "status",
         "patient_id",
         "doctor_id",
     )
@@ -73,10 +74,10 @@ def process_intake_queue(spark: SparkSession, source: Source, target: Folder | N
     Returns for each request whether it was accepted and how many rows it added to each table.
     """
 
-    def plan(tables: Snapshot) -> Change:
+    def plan(tables: Snapshot) -> Change | None:
         return plan_intake(tables, tables["intake_requests"], kinds.ALL_KINDS)
 
-    log = Database(spark, source, target).apply("process_intake_queue", plan)[LOG]
+    log = Database(spark, source, target).apply("process_intake_queue", plan)[INTAKE_LOG]
     return log.selectExpr(
         "request_id",
         "request_kind",
@@ -90,7 +91,14 @@ def process_intake_queue(spark: SparkSession, source: Source, target: Folder | N
 def _work_off(kind: kinds.RequestKind, database: Database) -> DataFrame:
     of_kind = F.col("request_kind") == kind.name
 
-    def plan(tables: Snapshot) -> Change:
+    def plan(tables: Snapshot) -> Change | None:
         return plan_intake(tables, tables["intake_requests"].where(of_kind), [kind])
 
-    return database.apply(kind.name, plan)[LOG].where(of_kind)
+    return database.apply(kind.name, plan)[INTAKE_LOG].where(of_kind)
+
+
+def _with_status(log: DataFrame, tables: Snapshot) -> DataFrame:
+    """Add the ``status`` that the appointment of each accepted request has in the written table."""
+    statuses = {"appointment_id": tables["appointments"].select("appointment_id", "status")}
+    accepted = lookup(log.where("accepted"), statuses, "left")
+    return accepted.unionByName(log.where("NOT accepted"), allowMissingColumns=True)

@@ -18,6 +18,8 @@ from wardloom.operators.numbering import highest_id, number_rows
 from wardloom.operators.sizes import materialize_if_large
 from wardloom.operators.validation import reason, row_rules
 from wardloom.plans.intake.kinds import BY_NATURAL_KEY, FROM_APPOINTMENT, REGISTRATION_OBSTACLES, RequestKind
+from wardloom.plans.logs import INTAKE_LOG, REJECTED_REQUESTS
+from wardloom.plans.rewrites import clustered, rewrite_appointments
 from wardloom.schema import (
     ADMISSIONS,
     APPOINTMENTS,
@@ -30,21 +32,21 @@ from wardloom.schema import (
     SCHEDULED,
     Table,
 )
-from wardloom.sources.database import Change, Snapshot
+from wardloom.sources.database import CLUSTER, Change, Snapshot
 from wardloom.sources.scratch import materialize
 
-# Every request that was ever decided, with its outcome and what it wrote.
-LOG = "intake_log"
-REJECTED = "rejected_intake_requests"
-
 _ROOM = "struct(room_id, room_type, daily_rate)"
 _ROOM_TYPE = "struct<room_id: bigint, room_type: string, daily_rate: decimal(10,2)>"
 
 
-def plan_intake(tables: Snapshot, requests: DataFrame, kinds: Sequence[RequestKind]) -> Change:
+def plan_intake(tables: Snapshot, requests: DataFrame, kinds: Sequence[RequestKind]) -> Change | None:
     """The change that carries out those ``requests`` that are not in the log yet; kinds not listed are rejected."""
-    pending = tables.not_yet_in(LOG, requests.distinct(), "request_id")  # resent requests are exact copies
-    resolved = _with_registrations(_resolve(materialize_if_large(pending), tables, kinds), kinds)
+    # Resent requests are exact copies.
+    pending = materialize_if_large(tables.not_yet_in(INTAKE_LOG, requests.distinct(), "request_id"))
+    is_idle = (pending if INTAKE_LOG in tables else requests).isEmpty()
+    if is_idle and INTAKE_LOG in tables:
+        return None
+    resolved = _with_registrations(_resolve(pending.limit(0) if is_idle else pending, tables, kinds), kinds)
     decided = _with_ids(_decide(resolved, kinds), tables, kinds)
 
     log = decided.selectExpr(
@@ -64,6 +66,9 @@ def plan_intake(tables: Snapshot, requests: DataFrame, kinds: Sequence[RequestKi
         "chosen.room.*",
     )
     rejected = decided.where("NOT accepted").selectExpr(*INTAKE_REQUESTS.columns, "outcome AS reason", "person_faults")
+    if is_idle:
+        return Change(clear=[Table.like(INTAKE_LOG, log.schema), Table.like(REJECTED_REQUESTS, rejected.schema)])
+
     scheduled = {"date_time": F.col("effective_at"), "status": F.lit(SCHEDULED)}
     opened = {"admission_date": F.col("effective_at"), "discharge_date": F.lit(None)}
     new_rows = {
@@ -72,16 +77,17 @@ def plan_intake(tables: Snapshot, requests: DataFrame, kinds: Sequence[RequestKi
         ADMISSIONS: log.where("admission_id IS NOT NULL").withColumns(opened),
     }
     append = {table.name: conform(new_rows[table], table) for kind in kinds for table in kind.adds_to}
-    append |= {LOG: log, REJECTED: rejected}
+    append |= {INTAKE_LOG: log, REJECTED_REQUESTS: rejected}
     if FROM_APPOINTMENT not in kinds:
         return Change(append=append)
 
-    closed = decided.where(f"accepted AND request_kind = '{FROM_APPOINTMENT.name}'").select("appointment_id")
-    still_open = ~F.col("status").eqNullSafe(COMPLETED)
-    appointments = update_matching(tables["appointments"], closed, still_open, {"status": F.lit(COMPLETED)})
-    if "appointments" in append:
-        appointments = appointments.unionByName(append.pop("appointments"))
-    return Change(append=append, replace={"appointments": appointments})
+    closed = decided.where(f"accepted AND request_kind = '{FROM_APPOINTMENT.name}'").select("appointment_id").distinct()
+    is_open, done = ~F.col("status").eqNullSafe(COMPLETED), {"status": F.lit(COMPLETED)}
+    closing = rewrite_appointments(tables, is_open, closed, lambda rows: update_matching(rows, closed, is_open, done))
+    if "appointments" in append and "appointments" in closing.append:
+        rewritten, booked = closing.append["appointments"], append["appointments"]
+        append["appointments"] = rewritten.unionByName(clustered(booked) if CLUSTER in rewritten.columns else booked)
+    return closing | Change(append=append)
 
 
 def _resolve(requests: DataFrame, tables: Snapshot, kinds: Sequence[RequestKind]) -> DataFrame:

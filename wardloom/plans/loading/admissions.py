@@ -10,11 +10,10 @@ from wardloom.operators.joins import lookup
 from wardloom.operators.numbering import highest_id, number_rows
 from wardloom.operators.sizes import materialize_if_large
 from wardloom.operators.validation import Rule, reason, row_rules, split_by_reason, with_reason
+from wardloom.plans.logs import ADMISSION_LOG, REJECTED_STAYS
 from wardloom.schema import ADMISSIONS
 from wardloom.sources.database import Change, Database, Folder, Snapshot, Source, open_tables
 
-APPEND_LOG = "admission_append_log"
-REJECTED_STAYS = "rejected_new_admissions"
 REJECTED_NOTICES = "rejected_discharge_notices"
 
 
@@ -45,28 +44,28 @@ def assign_surrogate_keys(spark: SparkSession, source: Source) -> DataFrame:
 def append_admissions(spark: SparkSession, source: Source, target: Folder | None = None) -> DataFrame:
     """Append the staged stays that have no id yet, if they keep the rules and their references exist.
 
-    An omitted admission date becomes the time of receipt, and ids follow arrival order. Returns the log of appended
-    rows; the others go to ``rejected_new_admissions``. Stays have no natural key, so it is these two tables that
-    keep a later run from taking a row again.
+    An omitted admission date becomes the time of receipt and an omitted discharge date null, and ids follow arrival
+    order. Returns the log of appended rows; the others go to ``rejected_new_admissions``. Stays have no natural key,
+    so it is these two tables that keep a later run from taking a row again.
     """
 
     def plan(tables: Snapshot) -> Change:
         taken = tables["staged_admissions"].where("admission_id IS NULL")
-        for handled in (APPEND_LOG, REJECTED_STAYS):
+        for handled in (ADMISSION_LOG, REJECTED_STAYS):
             taken = tables.not_yet_in(handled, taken, "row_id")
-        omitted_start = F.array_intersect("omitted_columns", F.array(F.lit("admission_date")))
-        vetted = with_reason(fill_defaults(taken, ADMISSIONS, F.col("received_at"), omitted_start), ADMISSIONS, tables)
+        omitted_dates = F.array_intersect("omitted_columns", F.lit(["admission_date", "discharge_date"]))
+        vetted = with_reason(fill_defaults(taken, ADMISSIONS, F.col("received_at"), omitted_dates), ADMISSIONS, tables)
         numbered = with_next_ids(vetted, tables["admissions"], ADMISSIONS, ["row_id"], where=F.col("reason").isNull())
         accepted, rejected = split_by_reason(numbered)
         return Change(
             append={
                 "admissions": conform(accepted, ADMISSIONS),
-                APPEND_LOG: accepted.select("row_id", *ADMISSIONS.columns),
+                ADMISSION_LOG: accepted.select("row_id", *ADMISSIONS.columns),
                 REJECTED_STAYS: rejected,
             }
         )
 
-    return Database(spark, source, target).apply("append_admissions", plan)[APPEND_LOG]
+    return Database(spark, source, target).apply("append_admissions", plan)[ADMISSION_LOG]
 
 
 def record_discharges(

@@ -14,31 +14,35 @@ from wardloom.operators.joins import lookup
 from wardloom.operators.sets import same_rows
 from wardloom.operators.validation import IntegrityError, orphans
 from wardloom.plans.analytics.patients import with_activity_counts
+from wardloom.plans.logs import forget_loads
 from wardloom.plans.quality.stored import require_valid
 from wardloom.schema import ADMISSIONS, CORE_TABLES, Table
 from wardloom.session import concurrently
 from wardloom.sources.csv import read_csv, write_csv
 from wardloom.sources.database import Change, Database, Folder, Snapshot, Source, open_tables
-from wardloom.sources.scratch import new_folder
+from wardloom.sources.files import new_edition
+from wardloom.sources.scratch import materialize, new_folder
 
 
 def export_csv_round_trip(spark: SparkSession, source: Source, target: Folder | None = None) -> DataFrame:
-    """Export the six tables as CSV, each to a new folder of its name in ``target``, and prove that nothing is lost.
+    """Export the six tables as CSV, each to the folder of its name in ``target``, and prove that nothing is lost.
 
-    Every folder is read back and compared with its table; a difference raises ``IntegrityError``. Returns the
-    admissions, whose free text is the hardest case, as read back.
+    Every folder is read back and compared with its table before the six replace an earlier export; a difference
+    raises ``IntegrityError``. Returns the admissions, whose free text is the hardest case, as read back.
     """
     tables = open_tables(spark, source)
-    export = os.fspath(target or new_folder(spark, "export"))
+    with new_edition(spark, os.fspath(target or new_folder(spark, "export"))) as draft:
 
-    def round_trip(table: Table) -> DataFrame:
-        write_csv(tables[table.name], table.fields, f"{export}/{table.name}")
-        read_back = read_exported(spark, export, table)
-        if not same_rows(tables[table.name], read_back):
-            raise IntegrityError(f"{export}/{table.name} does not read back as the table it was written from")
-        return read_back
+        def round_trip(table: Table) -> DataFrame:
+            write_csv(tables[table.name], table.fields, f"{draft}/{table.name}")
+            read_back = read_exported(spark, draft, table)
+            if table is ADMISSIONS:
+                read_back = materialize(read_back)
+            if not same_rows(tables[table.name], read_back):
+                raise IntegrityError(f"{draft}/{table.name} does not read back as the table it was written from")
+            return read_back
 
-    return dict(zip(CORE_TABLES, concurrently(spark, round_trip, CORE_TABLES)))[ADMISSIONS]
+        return dict(zip(CORE_TABLES, concurrently(spark, round_trip, CORE_TABLES)))[ADMISSIONS]
 
 
 def read_exported(spark: SparkSession, export: Folder, table: Table) -> DataFrame:
@@ -48,7 +52,7 @@ def read_exported(spark: SparkSession, export: Folder, table: Table) -> DataFram
     return conform(records.where(well_formed), table)
 
 
-def import_csv_export(spark: SparkSession, source: Folder, target: Folder | None = None) -> DataFrame:
+def load_csv_export(spark: SparkSession, source: Folder, target: Folder | None = None) -> DataFrame:
     """Replace the six tables in ``target`` by the CSV export in ``source``, if it keeps every declared rule.
 
     Returns the number of rows per table.
@@ -56,9 +60,10 @@ def import_csv_export(spark: SparkSession, source: Folder, target: Folder | None
 
     def plan(tables: Snapshot) -> Change:
         rows = concurrently(spark, lambda table: read_exported(spark, source, table), CORE_TABLES)
-        return Change(replace={table.name: new for table, new in zip(CORE_TABLES, rows)}, verify=require_valid)
+        change = Change(replace={table.name: new for table, new in zip(CORE_TABLES, rows)}, verify=require_valid)
+        return change | forget_loads(tables, CORE_TABLES)
 
-    after = Database.standalone(spark, target).apply("import_csv_export", plan)
+    after = Database.standalone(spark, target).apply("load_csv_export", plan)
     return after.row_counts(table.name for table in CORE_TABLES)
 
 

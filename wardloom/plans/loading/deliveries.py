@@ -8,8 +8,7 @@ Spark jobs does not grow with their number and one large delivery is spread like
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,9 +17,10 @@ from wardloom.operators.changes import conform
 from wardloom.operators.numbering import number_rows
 from wardloom.operators.running import Total, with_running
 from wardloom.operators.validation import split_by_reason, violations
-from wardloom.schema import ADMISSIONS, APPOINTMENTS, CORE_TABLES, LOAD_LINES, PATIENTS, Field, Table
+from wardloom.plans.logs import forget_loads
+from wardloom.schema import ADMISSIONS, APPOINTMENTS, CORE_FIELDS, CORE_TABLES, LOAD_LINES, PATIENTS, Field, Table
 from wardloom.session import concurrently
-from wardloom.sources.csv import RECORD, has_line_break, parse_records, with_file_position
+from wardloom.sources.csv import RECORD, has_line_break, parse_mixed_records, parse_records, with_file_position
 from wardloom.sources.database import Change, Database, Folder, Snapshot, Source, empty_table, open_tables
 from wardloom.sources.files import RemotePath
 from wardloom.sources.scratch import materialize, temporary_folder, temporary_scope
@@ -89,19 +89,21 @@ def _parse_once(records: DataFrame) -> DataFrame:
     return materialize(records.withColumn(RECORD, F.when(F.col("reason").isNotNull(), F.col(RECORD))))
 
 
-def parse_deliveries(lines: DataFrame, *, from_files: bool = False) -> DataFrame:
-    """All records in one wide table, in which each has the columns of its own table filled.
+def parse_deliveries(lines: DataFrame) -> DataFrame:
+    """All records, from one scan, in one wide table in which each has the columns of its own table filled."""
+    layouts = [[field.name for field in delivered_fields(table)] for table in CORE_TABLES]
 
-    Lines that come straight ``from_files`` get their ``position``. It is added after a table's files have been
-    picked, since Spark cannot push a filter past it.
-    """
+    def by_layout(values: Iterable[object]) -> str:
+        return f"get(array({', '.join(map(str, values))}), _layout)"
 
-    def chosen(condition: Column) -> DataFrame:
-        return with_file_position(lines.where(condition)) if from_files else lines.where(condition)
+    def places(name: str) -> str:
+        return by_layout(layout.index(name) if name in layout else "NULL" for layout in layouts)
 
-    parts = [parse_records(chosen(F.col("target_table") == t.name), delivered_fields(t)) for t in CORE_TABLES]
-    strays = chosen(~_is_for_core_table()).withColumn("reason", F.lit("malformed:target_table"))
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), [*parts, strays])
+    delivered = {field: places(field.name) for field in CORE_FIELDS if any(field.name in names for names in layouts)}
+    layout = " ".join(f"WHEN '{table.name}' THEN {number}" for number, table in enumerate(CORE_TABLES))
+    lines = lines.withColumn("_layout", F.expr(f"CASE target_table {layout} END"))
+    parsed = parse_mixed_records(lines, delivered, by_layout(map(len, layouts)))
+    return parsed.withColumn("reason", F.expr("IF(_layout IS NULL, 'malformed:target_table', reason)")).drop("_layout")
 
 
 def _is_for_core_table() -> Column:
@@ -162,7 +164,7 @@ def load_csv_deliveries(spark: SparkSession, source: Folder, target: Folder | No
 def _read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     if any(name.startswith("load_id=") for name in RemotePath(spark, folder).list_names()):
         files = spark.read.schema("value string, load_id bigint, target_table string").text(folder)
-        return parse_deliveries(files, from_files=True)
+        return parse_deliveries(with_file_position(files))
     if spark.read.text(folder, recursiveFileLookup=True).inputFiles():
         raise ValueError(f"the files in {folder} must be in subfolders load_id=N/target_table=NAME")
     return parse_deliveries(empty_table(spark, LOAD_LINES.schema))
@@ -192,7 +194,9 @@ def _load(parsed: DataFrame, target: Folder | None) -> DataFrame:
         chosen = verdicts.where("accepted").agg(F.max("load_id")).first()[0]
         is_chosen = F.col("load_id").eqNullSafe(chosen)
         reports = {"load_verdicts": verdicts.withColumn("stored", is_chosen), "load_refusals": refusals}
-        return Change(replace=reports if chosen is None else _as_tables(records.where(is_chosen)) | reports)
+        if chosen is None:
+            return Change(replace=reports)
+        return Change(replace=_as_tables(records.where(is_chosen)) | reports) | forget_loads(tables, CORE_TABLES)
 
     after = database.apply("load_csv_deliveries", plan)
     sizes = after.row_counts(table.name for table in CORE_TABLES).withColumnRenamed("table_name", "target_table")

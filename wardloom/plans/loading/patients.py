@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from wardloom.operators.changes import conform, latest_per_key, upsert, with_next_ids
 from wardloom.operators.joins import lookup
 from wardloom.operators.validation import split_by_reason, with_reason
+from wardloom.plans.logs import PATIENT_LOG, REJECTED_PATIENTS
 from wardloom.schema import PATIENTS
 from wardloom.sources.database import Change, Database, Folder, Snapshot, Source
 
-APPEND_LOG = "patient_append_log"
-
 
 def append_patients(spark: SparkSession, source: Source, target: Folder | None = None) -> DataFrame:
     """Append the staged patients that were sent as new, giving them ids in arrival order.
@@ -24,7 +23,7 @@ def append_patients(spark: SparkSession, source: Source, target: Folder | None =
 
     def plan(tables: Snapshot) -> Change:
         stored = tables["patients"]
-        taken = tables.not_yet_in(APPEND_LOG, tables["staged_patients"].where("patient_id IS NULL"), "row_id")
+        taken = tables.not_yet_in(PATIENT_LOG, tables["staged_patients"].where("patient_id IS NULL"), "row_id")
         checked = with_reason(taken, PATIENTS)
         valid, _ = split_by_reason(checked)
         earliest = valid.groupBy("dni").agg(F.min("row_id").alias("row_id"))
@@ -39,12 +38,12 @@ def append_patients(spark: SparkSession, source: Source, target: Folder | None =
         return Change(
             append={
                 "patients": conform(accepted, PATIENTS),
-                "rejected_new_patients": rejected,
-                APPEND_LOG: numbered.select("row_id", "dni", "outcome", "patient_id"),
+                REJECTED_PATIENTS: rejected,
+                PATIENT_LOG: numbered.select("row_id", "dni", "outcome", "patient_id"),
             }
         )
 
-    return Database(spark, source, target).apply("append_patients", plan)[APPEND_LOG]
+    return Database(spark, source, target).apply("append_patients", plan)[PATIENT_LOG]
 
 
 def upsert_patients(

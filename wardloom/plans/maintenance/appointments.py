@@ -11,7 +11,9 @@ from wardloom.functions.dates import timestamp
 from wardloom.functions.text import full_name
 from wardloom.operators.changes import conform, delete, delete_matching, fill_defaults, update_matching, with_next_ids
 from wardloom.operators.joins import lookup
+from wardloom.operators.sizes import materialize_if_large
 from wardloom.operators.validation import IntegrityError, split_by_reason, with_reason
+from wardloom.plans.rewrites import rewrite_appointments
 from wardloom.schema import (
     APPOINTMENTS,
     APPOINTMENTS_ARCHIVE,
@@ -77,8 +79,8 @@ def purge_building_cancellations(
     """Delete the cancelled appointments of all doctors who work at ``location``. Returns the appointments."""
 
     def plan(tables: Snapshot) -> Change:
-        kept = delete_matching(tables["appointments"], _doctors_at(tables, location), F.col("status") == CANCELLED)
-        return Change(replace={"appointments": kept})
+        doctors, cancelled = materialize_if_large(_doctors_at(tables, location)), F.col("status") == CANCELLED
+        return rewrite_appointments(tables, cancelled, doctors, lambda rows: delete_matching(rows, doctors, cancelled))
 
     return Database(spark, source, target).apply("purge_building_cancellations", plan, run_id)["appointments"]
 
@@ -91,7 +93,8 @@ def _doctors_at(tables: Snapshot, location: str) -> DataFrame:
 
 def _cancel_scheduled(tables: Snapshot, keys: DataFrame) -> Change:
     scheduled, cancelled = F.col("status") == SCHEDULED, {"status": F.lit(CANCELLED)}
-    return Change(replace={"appointments": update_matching(tables["appointments"], keys, scheduled, cancelled)})
+    keys = materialize_if_large(keys.distinct())
+    return rewrite_appointments(tables, scheduled, keys, lambda rows: update_matching(rows, keys, scheduled, cancelled))
 
 
 def remove_repeated_bookings(
@@ -169,7 +172,8 @@ def archive_appointments(
         clash = moved.join(tables[archive.name], archive.key, "left_semi").first()
         if clash:
             raise IntegrityError(f"appointment {clash.appointment_id} is already in {archive.name}")
-        return Change(replace={"appointments": delete(live, due)}, append={archive.name: conform(moved, archive)})
+        removal = rewrite_appointments(tables, due, None, lambda rows: delete(rows, due))
+        return removal | Change(append={archive.name: conform(moved, archive)})
 
     after = Database(spark, source, target).apply("archive_appointments", plan, run_id)
     archived = after[APPOINTMENTS_ARCHIVE.name].withColumn("stored_in", F.lit("archive"))

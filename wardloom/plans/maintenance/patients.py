@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardloom.operators.changes import update
-from wardloom.operators.validation import with_reason
+from wardloom.operators.joins import lookup
+from wardloom.operators.validation import IntegrityError, with_reason
+from wardloom.plans.linkage.duplicates import duplicate_patient_clusters
 from wardloom.plans.maintenance.refusals import unless_refused
-from wardloom.schema import PATIENTS
+from wardloom.schema import ADMISSIONS, APPOINTMENTS, PATIENTS
 from wardloom.sources.database import Change, Database, Folder, Snapshot, Source
+from wardloom.sources.scratch import materialize
 
 
 def migrate_email_domain(
@@ -32,7 +37,7 @@ def migrate_email_domain(
         moved = F.replace(F.col("email"), F.lit(f"@{old}"), F.lit(f"@{new}"))
         vetted = with_reason(patients.where(affected).select("patient_id", moved.alias("email")), PATIENTS)
         change = Change(replace={"patients": update(patients, affected, {"email": moved})})
-        return unless_refused(change, vetted, "refused_emails")
+        return unless_refused(tables, change, vetted, "refused_emails")
 
     return Database(spark, source, target).apply("migrate_email_domain", plan, run_id)["patients"]
 
@@ -47,3 +52,44 @@ def delete_orphan_patients(
         return Change(replace={"patients": tables["patients"].join(in_use.distinct(), "patient_id", "left_semi")})
 
     return Database(spark, source, target).apply("delete_orphan_patients", plan, run_id)["patients"]
+
+
+def merge_duplicate_patients(
+    spark: SparkSession, source: Source, target: Folder | None = None, *, run_id: str | None = None
+) -> DataFrame:
+    """Keep only the lowest id of each of the ``duplicate_patient_clusters``, and give it the others' visits and stays.
+
+    Nothing else changes. Table ``merged_patients`` keeps every deleted record with its ``survivor_id``. Returns each
+    row of the three tables as ``table_name`` and ``row_id``, with its ``patient_id`` and ``previous_patient_id``.
+    """
+    facts = (APPOINTMENTS, ADMISSIONS)
+
+    def plan(tables: Snapshot) -> Change:
+        clusters = duplicate_patient_clusters(spark, tables).where("patient_id <> cluster_id")
+        moves = materialize(clusters.selectExpr("patient_id", "cluster_id AS survivor_id"))
+        new_ids = {"patient_id": F.coalesce("survivor_id", "patient_id"), "previous_patient_id": F.col("patient_id")}
+        rewritten = {
+            table.name: lookup(tables[table.name], {"patient_id": moves}, "left")
+            .withColumns(new_ids)
+            .select(*table.columns, "previous_patient_id")
+            for table in facts
+        }
+        survivors = tables["patients"].join(moves, "patient_id", "left_anti")
+
+        def verify(written: Snapshot) -> None:
+            used = reduce(DataFrame.union, (written[name].select("patient_id") for name in rewritten)).distinct()
+            if left_behind := used.join(moves, "patient_id", "left_semi").first():
+                raise IntegrityError(f"a row still refers to the deleted patient {left_behind.patient_id}")
+
+        return Change(
+            replace=rewritten | {"patients": survivors.withColumn("previous_patient_id", F.col("patient_id"))},
+            append={"merged_patients": tables["patients"].join(moves, "patient_id")},
+            verify=verify,
+        )
+
+    after = Database(spark, source, target).apply("merge_duplicate_patients", plan, run_id)
+    shown = (
+        after.annotated(table.name).select(F.lit(table.name), table.key, "patient_id", "previous_patient_id")
+        for table in (PATIENTS, *facts)
+    )
+    return reduce(DataFrame.union, (rows.toDF("table_name", "row_id", *rows.columns[2:]) for rows in shown))

@@ -7,15 +7,18 @@ import logging
 from pyspark.sql import DataFrame
 
 from wardloom.operators.validation import split_by_reason
-from wardloom.sources.database import Change
+from wardloom.sources.database import Change, Snapshot
 
 log = logging.getLogger(__name__)
 
 
-def unless_refused(change: Change, vetted: DataFrame, report: str) -> Change:
-    """``change`` if no row of ``vetted`` has a ``reason``; otherwise one that only writes such rows to ``report``."""
+def unless_refused(tables: Snapshot, change: Change, vetted: DataFrame, report: str) -> Change:
+    """``change`` if no row of ``vetted`` has a ``reason``; otherwise a refusal that writes such rows to ``report``.
+
+    A refused run can be tried again under the same id, and one that succeeds empties the report.
+    """
     _, offenders = split_by_reason(vetted)
     if offenders.isEmpty():
-        return change
+        return change | Change(clear=[tables.described(report)]) if report in tables.manifest.tables else change
     log.warning("The change was refused; the rows at fault are in table %s", report)
-    return Change(replace={report: offenders})
+    return Change(replace={report: offenders}, refusal=True)

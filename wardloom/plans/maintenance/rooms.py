@@ -30,6 +30,8 @@ NEW_WING = (
 PRICE_FACTORS = {INTENSIVE_CARE: Decimal("1.15"), PRIVATE: Decimal("1.10")}
 OTHER_PRICE_FACTOR = Decimal("1.05")
 
+STANDARD_TAX_RATE = Decimal("0.16")
+
 
 def insert_rooms(
     spark: SparkSession,
@@ -64,7 +66,7 @@ def insert_rooms(
         rules = [*row_rules(ROOMS), Rule("unique", "room_number", "holders > 1")]
         vetted = new.join(holders, "room_number", "left").select(*ROOMS.value_columns, reason(rules).alias("reason"))
         inserted = conform(new.withColumn("room_id", F.col("room_id") + highest_id("room_id", stored)), ROOMS)
-        return unless_refused(Change(append={"rooms": inserted}), vetted, "refused_new_rooms")
+        return unless_refused(tables, Change(append={"rooms": inserted}), vetted, "refused_new_rooms")
 
     return Database(spark, source, target).apply("insert_rooms", plan, run_id)["rooms"]
 
@@ -109,7 +111,7 @@ def reprice_rooms(
         repriced = tables["rooms"].withColumn("daily_rate", rate)
         fits = [rule for rule in row_rules(ROOMS, ["daily_rate"]) if rule.kind == "bounds"]
         change = Change(replace={"rooms": conform(repriced, ROOMS)})
-        return unless_refused(change, repriced.withColumn("reason", reason(fits)), "refused_room_rates")
+        return unless_refused(tables, change, repriced.withColumn("reason", reason(fits)), "refused_room_rates")
 
     return Database(spark, source, target).apply("reprice_rooms", plan, run_id)["rooms"]
 
@@ -119,7 +121,7 @@ def project_room_budget(
     source: Source,
     target: Folder | None = None,
     *,
-    tax_rate: Decimal = Decimal("0.16"),
+    tax_rate: Decimal,
     run_id: str = FIRST_RUN,
 ) -> DataFrame:
     """Add the base rate, tax and total of every room to the budget table. Returns that table.
@@ -136,6 +138,11 @@ def project_room_budget(
     return Database(spark, source, target).apply("project_room_budget", plan, run_id)[budget.name]
 
 
+def project_standard_room_budget(spark: SparkSession, source: Source, target: Folder | None = None) -> DataFrame:
+    """Run ``project_room_budget`` at the standard rate of value-added tax, 16%."""
+    return project_room_budget(spark, source, target, tax_rate=STANDARD_TAX_RATE)
+
+
 def taxed_rates(rooms: DataFrame, tax_rate: Decimal) -> DataFrame:
     """Each room's ``base_rate``, its ``tax_amount`` rounded to cents, and their sum ``total_estimated``."""
     return (

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,23 +18,26 @@ def maintenance_run(
     """Make the eleven standing changes in order, each on the tables that the ones before it left.
 
     Each change is published by itself under an id made from ``as_of``. Started again with the same ``target`` and
-    ``as_of``, the run goes on after the last published change and repeats no audit row or price rise. Returns the
-    live and the archived appointments at the end.
+    ``as_of``, the run goes on after the last published change and repeats no audit row or price rise. Nor does it
+    come back to a refused change, which would then be out of order; call that job itself to retry it. Returns the live
+    and the archived appointments at the end.
     """
     origin = open_tables(spark, source)
     target = target or new_folder(spark, "database")
-    steps = (
-        partial(appointments.audit_cancelled_appointments, as_of=as_of),
-        rooms.insert_rooms,
-        rooms.upsert_rooms,
-        appointments.cancel_building_appointments,
-        rooms.reprice_rooms,
-        patients.migrate_email_domain,
-        partial(appointments.cancel_for_icu_patients, as_of=as_of),
-        patients.delete_orphan_patients,
-        appointments.purge_building_cancellations,
-        departments.soft_delete_department,
-        partial(appointments.archive_appointments, as_of=as_of),
-    )
-    results = [step(spark, origin, target, run_id=f"maintenance {as_of.isoformat()}") for step in steps]
-    return results[-1]
+    run_id, refusals = f"maintenance {as_of.isoformat()}", open_tables(spark, target).manifest.refusals
+    steps = {
+        appointments.audit_cancelled_appointments: {"as_of": as_of},
+        rooms.insert_rooms: {},
+        rooms.upsert_rooms: {},
+        appointments.cancel_building_appointments: {},
+        rooms.reprice_rooms: {},
+        patients.migrate_email_domain: {},
+        appointments.cancel_for_icu_patients: {"as_of": as_of},
+        patients.delete_orphan_patients: {},
+        appointments.purge_building_cancellations: {},
+        departments.soft_delete_department: {},
+    }
+    for step, options in steps.items():
+        if run_id not in refusals.get(step.__name__, []):
+            step(spark, origin, target, run_id=run_id, **options)
+    return appointments.archive_appointments(spark, origin, target, as_of=as_of, run_id=run_id)

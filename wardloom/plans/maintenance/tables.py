@@ -1,17 +1,24 @@
-"""Creating, emptying and compacting whole tables. Each job returns the number of rows per table afterwards."""
+"""Creating, emptying and compacting whole tables. Unless it says otherwise, a job returns the rows per table."""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardloom.schema import CORE_TABLES, DERIVED_TABLES
-from wardloom.sources.database import PARTITION, Change, Database, Folder, Snapshot, Source
+from wardloom.plans.logs import forget_loads
+from wardloom.schema import CORE_TABLES, DERIVED_TABLES, Table
+from wardloom.session import concurrently
+from wardloom.sources.database import CLUSTER, PARTITION, Change, Database, Folder, Snapshot, Source, open_tables
+from wardloom.sources.scratch import new_folder
 
 _STORED_TABLES = (*CORE_TABLES, *DERIVED_TABLES)
+# Stands for the six tables.
+ALL = "all"
+USUAL_TRUNCATIONS = ("departments", "rooms", "appointments", "doctors,patients", ALL)
 
 
 def create_tables(spark: SparkSession, source: Source, target: Folder | None = None) -> DataFrame:
@@ -27,16 +34,57 @@ def create_tables(spark: SparkSession, source: Source, target: Folder | None = N
 def truncate_tables(
     spark: SparkSession, source: Source, target: Folder | None = None, *, names: Sequence[str]
 ) -> DataFrame:
-    """Empty the named tables and all that refer to them, directly or not, so that their ids start at 1 again."""
-    unknown = set(names).difference(table.name for table in _STORED_TABLES)
+    """Empty the named tables, or ``all`` six, with all that refer to them, so that their ids start at 1 again.
+
+    What was loaded into them is forgotten in the same step, so a later append stores those rows again.
+    """
+    emptied = with_dependants(names)
+    database = Database(spark, source, target)
+    after = database.apply("truncate_tables", lambda tables: Change(clear=emptied) | forget_loads(tables, emptied))
+    return after.row_counts(table.name for table in emptied)
+
+
+def with_dependants(names: Sequence[str]) -> list[Table]:
+    """The named tables and all that refer to them, directly or through others."""
+    names = {*names, *(table.name for table in CORE_TABLES if ALL in names)} - {ALL}
+    unknown = names.difference(table.name for table in _STORED_TABLES)
     if unknown or not names:
         raise ValueError(f"name one or more stored tables; unknown: {sorted(unknown)}")
-    emptied = {}
     for table in _STORED_TABLES:  # parents come first, so one pass finds every dependant
-        if table.name in names or any(key.parent in emptied for key in table.foreign_keys.values()):
-            emptied[table.name] = table
-    change = Change(clear=list(emptied.values()))
-    return Database(spark, source, target).apply("truncate_tables", lambda tables: change).row_counts(emptied)
+        if any(key.parent in names for key in table.foreign_keys.values()):
+            names.add(table.name)
+    return [table for table in _STORED_TABLES if table.name in names]
+
+
+def rehearse_truncations(
+    spark: SparkSession, source: Source, target: Folder | None = None, *, requests: Sequence[str] = USUAL_TRUNCATIONS
+) -> DataFrame:
+    """Run ``truncate_tables`` once per request, a comma-separated list of names, each time on the source as it is.
+
+    Each result is a database of its own in ``target``. Returns for every request and table whether it was
+    ``truncated``, its ``rows_before`` and ``rows_after``, and the ``next_id`` that an inserted row would get.
+    """
+    before, target = open_tables(spark, source), target or new_folder(spark, "database")
+
+    def rehearse(request: str) -> DataFrame:
+        names = request.split(",")
+        folder = f"{target}/without-{'-'.join(names)}"
+        truncate_tables(spark, before, folder, names=names)
+        after, emptied = open_tables(spark, folder), with_dependants(names)
+        summaries = (
+            after[table.name]
+            .selectExpr("count(*) AS rows_after", f"coalesce(max({table.key}), 0) + 1 AS next_id")
+            .selectExpr("*", f"'{table.name}' AS table_name", f"{table in emptied} AS truncated")
+            for table in CORE_TABLES
+        )
+        return reduce(DataFrame.union, summaries).withColumn("request", F.lit(request))
+
+    sizes = before.row_counts(table.name for table in CORE_TABLES)
+    return (
+        reduce(DataFrame.union, concurrently(spark, rehearse, dict.fromkeys(requests)))
+        .join(sizes, "table_name")
+        .selectExpr("request", "table_name", "truncated", "row_count AS rows_before", "rows_after", "next_id")
+    )
 
 
 def compact_tables(
@@ -44,14 +92,14 @@ def compact_tables(
 ) -> DataFrame:
     """Rewrite as one each table, or partition of a table, that appends have spread over more than ``most_folders``.
 
-    Run this now and then between the runs of a stream, each batch of which adds folders. No row changes.
+    Run this now and then beside a stream, each batch of which adds folders. No row changes.
     """
 
     def plan(tables: Snapshot) -> Change:
         replace, append, drop = {}, {}, {}
         for name, stored in tables.manifest.tables.items():
             groups = stored.by_partition()
-            scattered = [value for value, folders in groups.items() if len(folders) > most_folders]
+            scattered = [value for value, folders in groups.items() if _count_writes(folders) > most_folders]
             if scattered and None in groups:
                 replace[name] = tables[name].hint("rebalance")
             elif scattered:
@@ -61,3 +109,8 @@ def compact_tables(
 
     after = Database(spark, source, target).apply("compact_tables", plan)
     return after.row_counts(after.names())
+
+
+def _count_writes(folders: Sequence[str]) -> int:
+    """The clusters and single files that are left of one write count as one folder."""
+    return len({re.sub(rf"(/{CLUSTER}=[^/]*)?(/[^/]*\.parquet)?$", "", folder) for folder in folders})

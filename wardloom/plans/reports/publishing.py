@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import os
 from datetime import datetime
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardloom.plans.reports import appointments, departments, people, rooms
 from wardloom.schema import DEFAULT_AS_OF
 from wardloom.session import concurrently
-from wardloom.sources.database import Change, Database, Folder, Snapshot, Source
+from wardloom.sources.database import Folder, Source, open_tables
+from wardloom.sources.files import new_edition
+from wardloom.sources.scratch import new_folder
 
 
 def publish_reports(
@@ -18,8 +21,8 @@ def publish_reports(
 ) -> DataFrame:
     """Run the ten standing reports on one state of the database and write each to a folder of its name.
 
-    The ten appear in ``target`` at once and replace the previous edition; read one back with
-    ``open_tables(spark, target)[name]``. Returns the number of rows written per report.
+    Once all are written they replace the previous edition as the Parquet folders ``target/NAME``. Returns the rows
+    written per report.
     """
     reports = {
         "appointment_details": appointments.appointment_details,
@@ -33,10 +36,11 @@ def publish_reports(
         "patient_email_domains": people.patient_email_domains,
         "reconciled_rate_report": rooms.reconciled_rate_report,
     }
-
-    def plan(tables: Snapshot) -> Change:
-        results = concurrently(spark, lambda report: report(spark, tables), reports.values())
-        return Change(replace=dict(zip(reports, results)))
-
-    written = Database(spark, source, target).apply("publish_reports", plan)
-    return written.row_counts(reports).withColumnRenamed("table_name", "report_name")
+    tables, target = open_tables(spark, source), os.fspath(target or new_folder(spark, "reports"))
+    with new_edition(spark, target) as draft:
+        concurrently(spark, lambda name: reports[name](spark, tables).write.parquet(f"{draft}/{name}"), reports)
+    counts = (
+        spark.read.parquet(f"{target}/{name}").selectExpr(f"'{name}' AS report_name", "count(*) AS row_count")
+        for name in reports
+    )
+    return reduce(DataFrame.union, counts)

@@ -10,7 +10,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardloom.plans.quality.stored import count_breaches, raise_if_broken
+from wardloom.plans.logs import forget_loads
+from wardloom.plans.quality.stored import count_breaches, raise_if_broken, require_row_rules
 from wardloom.plans.synthetic.rows import Generator
 from wardloom.plans.synthetic.tiers import MASSIVE, choose_tier
 from wardloom.schema import (
@@ -53,7 +54,8 @@ def populate(
         raise_if_broken(breaches)
 
     def plan(tables: Snapshot) -> Change:
-        return Change(replace={table.name: generator.table(table) for table in CORE_TABLES}, verify=verify)
+        invented = {table.name: generator.table(table) for table in CORE_TABLES}
+        return Change(replace=invented, verify=verify) | forget_loads(tables, CORE_TABLES)
 
     database = Database(spark, source, target)
     before = database.tables
@@ -140,11 +142,14 @@ def _stand_in(table: Table, database: Database, rows: int | None, seed: int) ->
     """Replace one table by invented rows that refer to the ids 1 to n of parents as large as the stored ones.
 
     Running all six jobs into one target therefore gives a valid database of the source's size without its data.
+    The rows are published only if they keep the table's row rules.
     """
 
     def plan(tables: Snapshot) -> Change:
         counted = [key.parent for key in table.foreign_keys.values()] + ([table.name] if rows is None else [])
         counts = {table.name: rows, **dict(tables.row_counts(counted).collect() if counted else [])}
-        return Change(replace={table.name: Generator(database.spark, MASSIVE.with_rows(counts), seed).table(table)})
+        invented = {table.name: Generator(database.spark, MASSIVE.with_rows(counts), seed).table(table)}
+        change = Change(replace=invented, verify=lambda written: require_row_rules(written, table))
+        return change | forget_loads(tables, [table])
 
     return database.apply(f"generate_{table.name}", plan)[table.name]

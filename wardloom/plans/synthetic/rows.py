@@ -70,7 +70,7 @@ class Generator:
         return {"name": name, "location": F.concat(F.lit("Edificio "), building)}
 
     def _doctor(self, draws: Draws, count: int) -> dict[str, Column]:
-        values = {**_names(draws), "license_number": _unique(self.tier.license_number, draws, count)}
+        values = {**_names(draws), "license_number": _unique(self.tier.license_number, draws, count, DOCTORS)}
         if self.tier.detailed:
             values["hire_date"] = self._day_since(draws, self._years_ago(LONGEST_SERVICE_YEARS))
         return values
@@ -78,7 +78,7 @@ class Generator:
     def _patient(self, draws: Draws, count: int) -> dict[str, Column]:
         values = {
             **_names(draws),
-            "dni": _unique(self.tier.dni, draws, count),
+            "dni": _unique(self.tier.dni, draws, count, PATIENTS),
             "birth_date": self._day_since(draws, self._years_ago(OLDEST_AGE + 1) + timedelta(days=1)),
         }
         if not self.tier.detailed:
@@ -89,7 +89,7 @@ class Generator:
 
     def _room(self, draws: Draws, count: int) -> dict[str, Column]:
         return {
-            "room_number": _unique(self.tier.room_number, draws, count),
+            "room_number": _unique(self.tier.room_number, draws, count, ROOMS),
             "room_type": draws.choice("room_type", self.tier.room_types),
             "daily_rate": draws.integer("cents", 100 * LOWEST_RATE, 100 * HIGHEST_RATE).cast("decimal(10,0)") / 100,
         }
@@ -136,8 +136,18 @@ def _names(draws: Draws) -> dict[str, Column]:
     }
 
 
-def _unique(code: Code, draws: Draws, count: int) -> Column:
+def _unique(code: Code, draws: Draws, count: int, table: Table) -> Column:
+    """The value of the table's unique column. Where the code would not fit, the row's number in base 36 stands in.
+
+    That has no hyphen, so it equals no code with a prefix.
+    """
+    (max_length,) = (field.max_length for field in table.fields if field.unique)
     if code.digits is None:
-        return F.concat(F.lit(code.prefix), (draws.key + code.start).cast("string"))
-    digits = max(code.digits, len(str(count - 1)))
-    return F.concat(F.lit(code.prefix), F.lpad(draws.distinct_number("code", digits).cast("string"), digits, "0"))
+        digits, number = len(str(count - 1 + code.start)), (draws.key + code.start).cast("string")
+    else:
+        digits = max(code.digits, len(str(count - 1)))
+        number = F.lpad(draws.distinct_number("code", digits).cast("string"), digits, "0")
+    text = F.concat(F.lit(code.prefix), number)
+    if len(code.prefix) + digits <= max_length:
+        return text
+    return F.when(F.length(text) <= max_length, text).otherwise(F.conv(draws.key.cast("string"), 10, 36))

@@ -63,6 +63,11 @@ class Table:
         self.name = name
         self.fields = fields
 
+    @classmethod
+    def like(cls, name: str, schema: T.StructType) -> Table:
+        """A table with these columns and no rules."""
+        return cls(name, *(Field(column.name, column.dataType) for column in schema))
+
     def __repr__(self) -> str:
         return f"Table({self.name!r})"
 
@@ -154,6 +159,9 @@ ADMISSIONS = Table(
 # Parents come before the tables that refer to them.
 CORE_TABLES = (DEPARTMENTS, DOCTORS, PATIENTS, ROOMS, APPOINTMENTS, ADMISSIONS)
 
+# Their columns, each once; columns of one name have one type.
+CORE_FIELDS = tuple({field.name: field for table in CORE_TABLES for field in table.fields}.values())
+
 CANCELLATION_AUDIT = Table(
     "audit_cancelled_appointments",
     Field("audit_id", ID),
@@ -190,6 +198,16 @@ LOAD_LINES = Table(
     Field("csv_line", TEXT),
 )
 
+EXPORT_LINES = Table(
+    "export_lines",
+    Field("line_id", ID),
+    Field("export_id", ID),
+    Field("folder", TEXT),
+    Field("column_list", T.ArrayType(TEXT)),
+    Field("file_id", ID),
+    Field("line_text", TEXT),
+)
+
 STAGED_PATIENTS = Table("staged_patients", Field("row_id", ID), *_unchecked(*PATIENTS.fields))
 
 STAGED_ADMISSIONS = Table(
@@ -231,6 +249,14 @@ APPOINTMENT_FEED = Table(
 )
 
 # Data on its way in, which may break any rule.
-INPUT_TABLES = (LOAD_LINES, STAGED_PATIENTS, STAGED_ADMISSIONS, ROOM_CHANGES, INTAKE_REQUESTS, APPOINTMENT_FEED)
+INPUT_TABLES = (
+    LOAD_LINES,
+    EXPORT_LINES,
+    STAGED_PATIENTS,
+    STAGED_ADMISSIONS,
+    ROOM_CHANGES,
+    INTAKE_REQUESTS,
+    APPOINTMENT_FEED,
+)
 
 TABLES = {table.name: table for table in (*CORE_TABLES, *DERIVED_TABLES, *INPUT_TABLES)}

@@ -10,16 +10,23 @@ and dates. So records travel through the text source and are split and typed wit
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wardloom.operators.joins import lookup
+from wardloom.operators.running import Nearest, Total, with_running
 from wardloom.schema import DATE, FLAG, ID, MONEY, TEXT, TIMESTAMP, Field
+from wardloom.sources.scratch import materialize
 
 RECORD = "csv_line"
 
+# A record of more lines than this, which only a stray quote makes, is malformed; it is never gathered in one task.
+MAX_RECORD_LINES = 1_000_000
+
 _RECORDS_PER_FILE = 2_000_000
+_LINES_PER_PAGE = 64
 _FIELD_AND_COMMA = r'\G("(?:[^"]++|"")*+"|[^,"]*+),'
 _UNQUOTED_CELL = """IF(startswith(cell, '"'), replace(substr(cell, 2, char_length(cell) - 2), '""', '"'), cell)"""
 _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
@@ -40,27 +47,51 @@ def has_line_break() -> Column:
     return F.col(RECORD).contains("\n") | F.col(RECORD).contains("\r")
 
 
+def has_odd_quotes() -> Column:
+    return F.expr(f"(octet_length({RECORD}) - octet_length(replace({RECORD}, '\"'))) % 2 = 1")
+
+
+def has_sound_quoting() -> Column:
+    """Whether every field is either wholly quoted or free of quotes and line breaks."""
+    return F.concat(RECORD, F.lit(",")).rlike(r'\A(?:(?:"(?:[^"]++|"")*+"|[^,"\r\n]*+),)++\z')
+
+
 def parse_records(records: DataFrame, fields: Sequence[Field], *, multiline: bool = False) -> DataFrame:
     """Split and type column ``csv_line``, adding a column per field and a ``reason`` for malformed records.
 
-    The reason is null for a well-formed record. A line break makes a record malformed unless ``multiline``.
+    The reason is null for a well-formed record. A line break makes a record malformed, unless it is within quotes and
+    records are ``multiline``.
+    """
+    places = {field: str(at) for at, field in enumerate(fields)}
+    return parse_mixed_records(records, places, str(len(fields)), multiline=multiline)
+
+
+def parse_mixed_records(
+    records: DataFrame, places: Mapping[Field, str], field_count: str, *, multiline: bool = False
+) -> DataFrame:
+    """Like ``parse_records``, in one pass over records of different layouts.
+
+    SQL expressions give for each record its ``field_count`` and the place of each field, from 0 or null if it lacks it.
     """
     has_quotes = f"contains({RECORD}, '\"')"
     split = f"IF({has_quotes}, regexp_extract_all({RECORD} || ',', r'{_FIELD_AND_COMMA}', 1), split({RECORD}, ','))"
+    line_break = f"(contains({RECORD}, chr(10)) OR contains({RECORD}, chr(13)))"
+    if multiline:
+        line_break += rf""" AND regexp_replace({RECORD}, '"[^"]*+("|$)', '') RLIKE r'[\r\n]'"""
     faults = [
-        *([] if multiline else [(f"contains({RECORD}, chr(10)) OR contains({RECORD}, chr(13))", "line_break")]),
+        (line_break, "line_break"),
         (f"{has_quotes} AND array_join(_cells, ',') <> {RECORD}", "quoting"),
-        (f"size(_cells) <> {len(fields)}", "field_count"),
-        *((f"_{f.name} IS NOT NULL AND {f.name} IS NULL", f.name) for f in fields if f.type != TEXT),
+        (f"size(_cells) <> {field_count}", "field_count"),
+        *((f"_{f.name} IS NOT NULL AND {f.name} IS NULL", f.name) for f in places if f.type != TEXT),
     ]
     reason = " ".join(f"WHEN {condition} THEN 'malformed:{label}'" for condition, label in faults)
-    names = [field.name for field in fields]
-    texts = [f"IF(get(_cells, {at}) <> 'NULL', get(_texts, {at}), NULL) AS _{name}" for at, name in enumerate(names)]
+    names = [field.name for field in places]
+    texts = [f"IF(get(_cells, {at}) <> 'NULL', get(_texts, {at}), NULL) AS _{f.name}" for f, at in places.items()]
     return (
         records.selectExpr("*", f"{split} AS _cells")
         .selectExpr("*", f"IF({has_quotes}, transform(_cells, cell -> {_UNQUOTED_CELL}), _cells) AS _texts")
         .selectExpr("*", *texts)
-        .selectExpr("*", *(f"{_typed(f'_{field.name}', field)} AS {field.name}" for field in fields))
+        .selectExpr("*", *(f"{_typed(f'_{field.name}', field)} AS {field.name}" for field in places))
         # Passing the results through a generator keeps later filters from being pushed down and parsing again.
         .selectExpr(*records.columns, f"inline(array(struct({', '.join(names)}, CASE {reason} END AS reason)))")
     )
@@ -94,12 +125,30 @@ def _formatted(field: Field) -> str:
 
 def read_csv(spark: SparkSession, fields: Sequence[Field], folder: str) -> DataFrame:
     """Read CSV files whose quoted text may span lines: ``position``, ``csv_line``, the fields and ``reason``."""
-    lines = with_file_position(spark.read.text(folder, lineSep="\n"))
-    unbalanced = F.expr(f"(octet_length({RECORD}) - octet_length(replace({RECORD}, '\"'))) % 2")
-    # Most tables have no line breaks in their text, and one scan to find that out is cheaper than a shuffle.
-    records = lines if lines.where(unbalanced == 1).isEmpty() else _join_continued_lines(lines, unbalanced)
-    crlf_as_lf = F.expr(f"IF(endswith({RECORD}, chr(13)), left({RECORD}, char_length({RECORD}) - 1), {RECORD})")
-    return parse_records(records.withColumn(RECORD, crlf_as_lf), fields, multiline=True)
+    records = without_final_return(read_records(spark.read.text(folder, lineSep="\n")))
+    return parse_records(records, fields, multiline=True)
+
+
+def without_final_return(records: DataFrame) -> DataFrame:
+    """Let records end in CR LF as well as in LF."""
+    text = F.expr(f"IF(endswith({RECORD}, chr(13)), left({RECORD}, char_length({RECORD}) - 1), {RECORD})")
+    return records.withColumn(RECORD, text)
+
+
+def read_records(scan: DataFrame) -> DataFrame:
+    """The records of a text scan, with their ``position``. A large file is read by many tasks, like any other text."""
+    lines = with_file_position(scan).withColumns({"_file": F.col("position.path"), "_block": F.col("position.block")})
+    splits = lines.groupBy("_file", "_block").agg(
+        F.min("position.line").alias("first"), F.count("*").alias("lines"), F.bool_or(has_odd_quotes()).alias("is_odd")
+    )
+    splits = materialize(splits)
+    if not splits.where("is_odd").isEmpty():
+        # A task numbers its lines from an arbitrary start. The sizes of the splits make that a number in the file.
+        lines_before = F.sum("lines").over(Window.partitionBy("_file").orderBy("_block")) - F.col("lines")
+        shifts = materialize(splits.select("_file", "_block", (lines_before - F.col("first")).alias("_shift")))
+        numbered = lookup(lines, {("_file", "_block"): shifts}).withColumn("line", F.expr("position.line + _shift"))
+        lines = join_continued_lines(numbered.drop("_shift"), ["_file"]).drop("line")
+    return lines.drop("_file", "_block")
 
 
 def with_file_position(lines: DataFrame) -> DataFrame:
@@ -113,22 +162,30 @@ def with_file_position(lines: DataFrame) -> DataFrame:
     return lines.select(position.alias("position"), "*").withColumnRenamed("value", RECORD)
 
 
-def _join_continued_lines(lines: DataFrame, unbalanced: Column) -> DataFrame:
-    """A line starts a record if the lines before it in its file hold an even number of quotes.
+def join_continued_lines(lines: DataFrame, file: Sequence[str]) -> DataFrame:
+    """Turn lines, numbered consecutively in ``line`` within each ``file``, into records with their first line's values.
 
-    As with Spark's own multi-line reader, each file is handled by one task.
+    The lines with an odd number of quotes take turns in opening and closing a record, and the end of a file closes
+    one too. Only those lines are sorted, and only the lines between them are gathered.
     """
-    so_far = Window.partitionBy("path").orderBy("position.block", "position.line")
-    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    marked = lines.withColumns({"path": F.col("position.path"), "unbalanced": unbalanced}).withColumn(
-        "starts", (F.sum("unbalanced").over(so_far) - F.col("unbalanced")) % 2 == 0
+    file = list(file)
+    marks = lines.groupBy(*file, F.when(has_odd_quotes(), F.col("line")).alias("odd")).agg(F.max("line").alias("line"))
+    turns = {"turn": Total(F.lit(1)), "next": Nearest(F.col("line"), exclusive=True, backward=True)}
+    pages = materialize(
+        with_running(materialize(marks), file, [F.isnull("odd"), "line"], turns)
+        .where("turn % 2 = 1 AND next > line")
+        .selectExpr("*", f"explode(sequence(line DIV {_LINES_PER_PAGE}, next DIV {_LINES_PER_PAGE})) AS _page")
+        .groupBy(*file, "_page")
+        .agg(F.expr("collect_list(struct(line AS first, next AS last)) AS _spans"))
     )
-    is_whole = F.expr("starts AND unbalanced = 0")
+    placed = lookup(lines.withColumn("_page", F.expr(f"line DIV {_LINES_PER_PAGE}")), {(*file, "_page"): pages}, "left")
+    placed = placed.withColumn("_span", F.expr("get(filter(_spans, it -> line BETWEEN it.first AND it.last), 0)"))
     joined = (
-        marked.where(~is_whole)
-        .withColumn("record", F.count_if("starts").over(so_far))
-        .groupBy("path", "record")
-        .agg(F.sort_array(F.collect_list(F.struct("position", RECORD))).alias("parts"))
-        .select(F.expr("parts[0].position"), F.array_join(f"parts.{RECORD}", "\n"))
+        placed.where(f"line = _span.first OR _span.last - _span.first < {MAX_RECORD_LINES}")
+        .groupBy(*file, "_span.first")
+        .agg(
+            F.min_by(F.struct(*lines.drop(RECORD).columns), "line").alias("opening"),
+            F.array_join(F.sort_array(F.collect_list(F.struct("line", RECORD)))[RECORD], "\n").alias(RECORD),
+        )
     )
-    return marked.where(is_whole).select("position", RECORD).union(joined)
+    return placed.where("_span IS NULL").select(*lines.columns).unionByName(joined.select("opening.*", RECORD))

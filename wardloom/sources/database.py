@@ -16,12 +16,15 @@ from __future__ import annotations
 import json
 import logging
 import os
+import re
+import threading
 import uuid
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 from typing import Any
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,8 +39,8 @@ log = logging.getLogger(__name__)
 
 # Rows that have a column of this name are stored in one subfolder per value of it.
 PARTITION = "part"
-# How many of a job's latest run ids are remembered in order to recognise a restart.
-REMEMBERED_RUNS = 1000
+# Likewise, but only to keep similar rows in the same files; nothing is looked up by this value.
+CLUSTER = "cluster"
 # The default run id of jobs that must not happen twice by accident.
 FIRST_RUN = "first"
 
@@ -48,7 +51,7 @@ class ConcurrentChangeError(RuntimeError):
 
 @dataclass(frozen=True)
 class StoredTable:
-    """The Parquet folders that make up a table, and its schema as JSON."""
+    """The Parquet folders, or single files, that make up a table, and its schema as JSON."""
 
     schema: dict
     folders: list[str]
@@ -57,8 +60,8 @@ class StoredTable:
         """The folders of each partition value; under None, those that were written without one."""
         groups = defaultdict(list)
         for folder in self.folders:
-            column, _, value = folder.rsplit("/", 1)[-1].partition("=")
-            groups[value if column == PARTITION else None].append(folder)
+            partition = re.search(rf"/{PARTITION}=([^/]*)(/[^/]*\.parquet)?$", folder)
+            groups[partition and partition[1]].append(folder)
         return groups
 
     def folders_for(self, partitions: Iterable[object]) -> list[str]:
@@ -72,6 +75,8 @@ class Manifest:
     """One version of a database. Tables that it does not list are the ``NAME.parquet`` files in ``base``.
 
     ``own`` names the tables and properties that were published here, as opposed to taken over from the source.
+    By job, ``runs`` has the ids of all finished runs, ``refusals`` those of runs whose change was refused, and
+    ``batches`` the latest batch of a stream.
     """
 
     base: str
@@ -80,6 +85,8 @@ class Manifest:
     properties: dict[str, Any] = field(default_factory=dict)
     own: list[str] = field(default_factory=list)
     runs: dict[str, list[str]] = field(default_factory=dict)
+    refusals: dict[str, list[str]] = field(default_factory=dict)
+    batches: dict[str, int] = field(default_factory=dict)
 
     def over(self, source: Manifest) -> Manifest:
         """What was published here, on top of the present state of the source."""
@@ -89,17 +96,29 @@ class Manifest:
 
 
 class Snapshot:
-    """One unchanging state of the database: ``snapshot["rooms"]`` is a DataFrame."""
+    """One unchanging state of the database: ``snapshot["rooms"]`` is a DataFrame.
+
+    A table's files are listed when it is first read, so a file that arrives later is seen by no read of this snapshot.
+    """
 
     def __init__(self, spark: SparkSession, manifest: Manifest):
         self.spark = spark
         self.manifest = manifest
+        self._listed: dict[str, DataFrame] = {}
+        self._listing = threading.Lock()
 
     def __contains__(self, name: str) -> bool:
         return name in self.manifest.tables or RemotePath(self.spark, self.input_path(name)).exists()
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._read(self._schema(name), self.stored(name).folders)
+        with self._listing:
+            if name not in self._listed:
+                self._listed[name] = self.read(name, self.stored(name).folders)
+        return self._listed[name]
+
+    def read(self, name: str, paths: list[str]) -> DataFrame:
+        """The rows in some of a table's folders or files."""
+        return self._read(self._schema(name), paths)
 
     def annotated(self, name: str) -> DataFrame:
         """A table with the extra columns, such as an outcome per row, that the last job to write it gave it."""
@@ -108,7 +127,31 @@ class Snapshot:
 
     def partitions(self, name: str, values: Iterable[object]) -> DataFrame:
         """The given partitions of a table, and any of its rows that were written without a ``PARTITION`` column."""
-        return self._read(self._schema(name), self.stored(name).folders_for(values))
+        return self.read(name, self.stored(name).folders_for(values))
+
+    def files(self, name: str) -> list[str]:
+        return [unquote(uri) for uri in self[name].inputFiles()]
+
+    def split_files(self, name: str, select: Callable[[DataFrame], DataFrame]) -> tuple[list[str], list[str]]:
+        """The files of a table that hold a row which ``select`` keeps, and the folders and files of all the rest."""
+        rows = self[name]
+        files = {_path_of(uri): unquote(uri) for uri in rows.inputFiles()}
+        if not files:
+            return [], []
+        # At most one row per file is collected, and Spark holds a list of those already.
+        holders = select(rows.withColumn("_file", F.col("_metadata.file_path"))).select("_file").distinct().collect()
+        touched = [files.pop(_path_of(uri)) for (uri,) in holders]
+        split_folders = {file.rpartition("/")[0] for file in touched}
+        whole = {urlsplit(folder).path: folder for folder in self.stored(name).folders}
+        rest = set()
+        for file in files.values():
+            folder = file.rpartition("/")[0]
+            rest.add(file if folder in split_folders else whole.get(urlsplit(folder).path, file))
+        return sorted(touched), sorted(rest)
+
+    def described(self, name: str) -> Table:
+        """A table's columns, for emptying it."""
+        return Table.like(name, self._schema(name))
 
     def not_yet_in(self, name: str, rows: DataFrame, key: str) -> DataFrame:
         """Those of ``rows`` whose ``key`` is not in table ``name``, which need not exist."""
@@ -141,6 +184,10 @@ class Snapshot:
         return self.spark.read.schema(schema).parquet(*folders) if folders else empty_table(self.spark, schema)
 
 
+def _path_of(uri: str) -> str:
+    return unquote(urlsplit(uri).path)
+
+
 Folder = str | os.PathLike
 Source = Folder | Snapshot
 
@@ -149,18 +196,31 @@ Source = Folder | Snapshot
 class Change:
     """New rows for several tables, by table name, to be published together.
 
-    ``replace`` gives a table's whole new contents and ``append`` further rows. ``drop_partitions`` first takes out
-    of an appended table what ``Snapshot.partitions`` reads for those values. Tables in ``clear`` are emptied, or
-    created empty. ``properties`` are small JSON values to keep in the manifest. ``verify`` sees the written state
-    before anyone else does, and stops the change by raising.
+    ``replace`` gives a table's whole new contents and ``append`` further rows. Of an appended table, ``keep`` can name
+    the only folders and files that stay, and ``drop_partitions`` takes out what ``Snapshot.partitions`` reads for
+    those values. Tables in ``clear`` are emptied, or created empty. ``properties`` are small JSON values to keep in the
+    manifest. ``verify`` sees the written state before anyone else does, and stops the change by raising. A change that
+    is a ``refusal`` only reports why the real one was not made, so its run does not count as finished.
     """
 
     replace: Mapping[str, DataFrame] = field(default_factory=dict)
     append: Mapping[str, DataFrame] = field(default_factory=dict)
+    keep: Mapping[str, Sequence[str]] = field(default_factory=dict)
     drop_partitions: Mapping[str, Sequence[object]] = field(default_factory=dict)
     clear: Sequence[Table] = ()
     properties: Mapping[str, Any] = field(default_factory=dict)
     verify: Callable[[Snapshot], None] | None = None
+    refusal: bool = False
+
+    def __or__(self, other: Change) -> Change:
+        """Both changes as one. They concern different tables, and at most one has a ``verify``."""
+        by_table = ("replace", "append", "keep", "drop_partitions", "properties")
+        return Change(
+            **{name: {**getattr(self, name), **getattr(other, name)} for name in by_table},
+            clear=[*self.clear, *other.clear],
+            verify=self.verify or other.verify,
+            refusal=self.refusal or other.refusal,
+        )
 
 
 class Database:
@@ -173,7 +233,13 @@ class Database:
     def __init__(self, spark: SparkSession, source: Source, target: Folder | None = None):
         self.spark = spark
         self.root = RemotePath(spark, os.fspath(target or new_folder(spark, "database"))).qualified()
-        self.tables = Snapshot(spark, _newest_manifest(spark, self.root).over(open_tables(spark, source).manifest))
+        self._source = source
+        self.refresh()
+
+    def refresh(self) -> None:
+        """Move ``tables`` on to what others have published, and to the files that have arrived, since."""
+        source = open_tables(self.spark, self._source).manifest
+        self.tables = Snapshot(self.spark, _newest_manifest(self.spark, self.root).over(source))
 
     @classmethod
     def standalone(cls, spark: SparkSession, folder: Folder | None) -> Database:
@@ -181,21 +247,24 @@ class Database:
         folder = folder or new_folder(spark, "database")
         return cls(spark, folder, folder)
 
-    def apply(self, job: str, plan: Callable[[Snapshot], Change], run_id: str | None = None) -> Snapshot:
-        """Publish the change that ``plan`` derives from the current tables, and return the tables afterwards.
+    def apply(
+        self, job: str, plan: Callable[[Snapshot], Change | None], run_id: str | None = None, batch: int | None = None
+    ) -> Snapshot:
+        """Publish the change, if any, that ``plan`` derives from the current tables, and return the tables afterwards.
 
-        A ``run_id`` is recorded in the same manifest as the change. When the job comes back with a recorded
-        one it is a restart, and nothing is done.
+        A ``run_id``, or the number of a stream's ``batch``, is recorded in the same manifest as the change. When the
+        job comes back with a recorded one it is a restart, and nothing is done.
         """
         current = self.tables.manifest
-        earlier_runs = current.runs.get(job, [])
-        if run_id in earlier_runs:
-            log.info("%s: run %s is already published in %s", job, run_id, self.root)
+        is_old_batch = batch is not None and job in current.batches and batch <= current.batches[job]
+        if is_old_batch or run_id in current.runs.get(job, []):
+            log.info("%s: %s is already published in %s", job, run_id or batch, self.root)
             return self.tables
 
-        runs = {} if run_id is None else {job: [*earlier_runs, run_id][-REMEMBERED_RUNS:]}
         with temporary_scope():
             change = plan(self.tables)
+            if change is None:
+                return self.tables
             written = self._write(change)
             manifest = Manifest(
                 base=current.base,
@@ -203,7 +272,9 @@ class Database:
                 tables=current.tables | written,
                 properties={**current.properties, **change.properties},
                 own=sorted({*current.own, *written, *change.properties}),
-                runs=current.runs | runs,
+                runs=_recorded(current.runs, job, None if change.refusal else run_id),
+                refusals=_recorded(current.refusals, job, run_id if change.refusal else None),
+                batches=current.batches | ({} if batch is None else {job: batch}),
             )
             candidate = Snapshot(self.spark, manifest)
             if change.verify:
@@ -224,7 +295,7 @@ class Database:
                 before = self.tables.stored(name)
                 partitions = change.drop_partitions.get(name)
                 dropped = set() if partitions is None else set(before.folders_for(partitions))
-                kept = [folder for folder in before.folders if folder not in dropped]
+                kept = [folder for folder in change.keep.get(name, before.folders) if folder not in dropped]
             added = _write_parquet(new_rows[name], f"{data}/{name}")
             return StoredTable(new_rows[name].drop(PARTITION).schema.jsonValue(), kept + added)
 
@@ -262,15 +333,20 @@ def empty_table(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.range(0).selectExpr(*columns).limit(0)
 
 
+def _recorded(runs: dict[str, list[str]], job: str, run_id: str | None) -> dict[str, list[str]]:
+    return runs if run_id is None else runs | {job: list(dict.fromkeys([*runs.get(job, []), run_id]))}
+
+
 def _write_parquet(rows: DataFrame, folder: str) -> list[str]:
-    """Write ``rows`` and return the folders that hold them: one, or one per partition."""
-    if PARTITION not in rows.columns:
+    """Write ``rows`` and return the folders that hold them: one, or one per partition or cluster."""
+    layout = next((name for name in (PARTITION, CLUSTER) if name in rows.columns), None)
+    if layout is None:
         rows.write.parquet(folder)
         return [folder]
     # Unlike a plain repartition, rebalancing splits a partition value that holds a large share of the rows.
-    rows.hint("rebalance", PARTITION).write.partitionBy(PARTITION).parquet(folder)
+    rows.hint("rebalance", layout).write.partitionBy(layout).parquet(folder)
     names = RemotePath(rows.sparkSession, folder).list_names()
-    return [f"{folder}/{name}" for name in names if name.startswith(f"{PARTITION}=")]
+    return [f"{folder}/{name}" for name in names if name.startswith(f"{layout}=")]
 
 
 def _newest_manifest(spark: SparkSession, root: str) -> Manifest:

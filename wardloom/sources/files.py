@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -45,6 +49,14 @@ class RemotePath:
     def rename(self, destination: str) -> bool:
         return self._fs.rename(self._path, self._hadoop_path(destination))
 
+    def make_folder(self) -> None:
+        self._fs.mkdirs(self._path)
+
+    def move_into(self, folder: str) -> None:
+        self._fs.mkdirs(self._hadoop_path(folder))
+        if not self.rename(f"{folder}/{self._path.getName()}"):
+            raise OSError(f"could not move {self.qualified()} into {folder}")
+
 
 class TemporaryFolder(RemotePath):
     """A folder that this object creates, and that lasts until it is discarded or the application ends."""
@@ -53,9 +65,27 @@ class TemporaryFolder(RemotePath):
         super().__init__(spark, path)
         if self.exists():
             raise FileExistsError(path)
-        self._fs.mkdirs(self._path)
+        self.make_folder()
         self._fs.deleteOnExit(self._path)
 
     def discard(self) -> None:
         self._fs.delete(self._path, True)
         self._fs.cancelDeleteOnExit(self._path)
+
+
+@contextmanager
+def new_edition(spark: SparkSession, target: str) -> Iterator[str]:
+    """Give a draft folder, whose entries take the place of their namesakes in ``target`` if the block ends well.
+
+    Plain readers thus find each output under one stable path, and never a mix of two editions. The earlier edition is
+    kept under ``_superseded``. A job that is stopped at any point can simply be run again.
+    """
+    edition = uuid.uuid4().hex
+    draft = f"{target}/_drafts/{edition}"
+    yield draft
+    names = RemotePath(spark, draft).list_names()
+    for earlier in (RemotePath(spark, f"{target}/{name}") for name in names):
+        if earlier.exists():
+            earlier.move_into(f"{target}/_superseded/{edition}")
+    for name in names:
+        RemotePath(spark, f"{draft}/{name}").move_into(target)

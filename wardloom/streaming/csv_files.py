@@ -12,11 +12,13 @@ from wardloom.operators.validation import split_by_reason
 from wardloom.plans.loading.deliveries import delivered_fields, fits_on_a_line
 from wardloom.schema import ADMISSIONS
 from wardloom.sources.csv import RECORD, parse_records
-from wardloom.sources.database import FIRST_RUN, Change, Database, Folder, Snapshot, Source, open_tables
+from wardloom.sources.database import Change, Database, Folder, Snapshot, Source, open_tables
 from wardloom.sources.files import RemotePath
+from wardloom.sources.scratch import materialize
 from wardloom.streaming.runner import file_stream, run_stream
 
 LOADED, MALFORMED = "delivered_admissions", "malformed_admissions"
+_UNPACKED, _LATEST_FOLDER = "unpacked_admission_lines", "unpacked_admission_lines.folder"
 
 
 def watch_admission_files(
@@ -41,19 +43,35 @@ def _load(tables: Snapshot, records: DataFrame) -> Change:
 def stream_load_admissions_csv(spark: SparkSession, source: Source, target: Folder | None = None) -> DataFrame:
     """Unpack the admission records of ``load_lines`` into CSV files in ``target/inbox``, and load that as a stream.
 
-    Unpacking happens once per target. Records that no file can carry are set aside as malformed on the spot.
+    Each run unpacks the lines that no earlier run into this target has. Records that no file can carry are set aside
+    as malformed on the spot.
     """
     database = Database.standalone(spark, target)
     lines = open_tables(spark, source)["load_lines"].where(F.col("target_table") == ADMISSIONS.name)
-    records = lines.select("load_id", RECORD)
 
+    def unpack(tables: Snapshot) -> Change | None:
+        new = tables.not_yet_in(_UNPACKED, lines, "line_id")
+        if _UNPACKED in tables and (new := materialize(new)).isEmpty():
+            return None
+        folder = f"{database.root}/unpacked/{uuid.uuid4().hex}"
+        new.where(fits_on_a_line()).select("load_id", RECORD).write.partitionBy("load_id").text(folder)
+        unfit = parse_records(new.where(~fits_on_a_line()), delivered_fields(ADMISSIONS))
+        return Change(
+            append={_UNPACKED: new.select("line_id"), MALFORMED: unfit.select("load_id", RECORD, "reason")},
+            properties={_LATEST_FOLDER: folder},
+        )
+
+    # Files reach the inbox only once their lines are on record, and a restart first hands over any that are left.
     inbox = f"{database.root}/inbox"
-    if not RemotePath(spark, inbox).exists():
-        # The folder gets its name only once it is complete, so a restart never finds half of the files.
-        draft = f"{inbox}-{uuid.uuid4().hex}"
-        records.where(fits_on_a_line()).write.partitionBy("load_id").text(draft)
-        RemotePath(spark, draft).rename(inbox)
-    unfit = parse_records(records.where(~fits_on_a_line()), delivered_fields(ADMISSIONS))
-    set_aside = Change(append={MALFORMED: unfit.select("load_id", RECORD, "reason")})
-    database.apply("unpack_admissions", lambda tables: set_aside, FIRST_RUN)
+    _hand_over(database.tables, inbox)
+    _hand_over(database.apply("unpack_admissions", unpack), inbox)
     return watch_admission_files(spark, inbox, database.root)
+
+
+def _hand_over(tables: Snapshot, inbox: str) -> None:
+    spark, folder = tables.spark, tables.manifest.properties.get(_LATEST_FOLDER)
+    RemotePath(spark, inbox).make_folder()
+    for load in RemotePath(spark, folder).list_names() if folder else []:
+        if load.startswith("load_id="):
+            for file in RemotePath(spark, f"{folder}/{load}").list_names():
+                RemotePath(spark, f"{folder}/{load}/{file}").move_into(f"{inbox}/{load}")

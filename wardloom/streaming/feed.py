@@ -12,13 +12,15 @@ from wardloom.operators.changes import conform, latest_per_key
 from wardloom.operators.joins import lookup
 from wardloom.operators.sizes import materialize_if_large
 from wardloom.operators.validation import split_by_reason, with_reason
+from wardloom.plans.logs import APPOINTMENT_VERSIONS
 from wardloom.schema import APPOINTMENT_FEED, APPOINTMENTS, CANCELLED, DEFAULT_AS_OF
 from wardloom.sources.database import PARTITION, Change, Database, Folder, Snapshot, Source
+from wardloom.sources.scratch import materialize
 from wardloom.streaming.runner import input_stream, run_stream
 from wardloom.streaming.state import by_event_week, first_deliveries, touched_partitions, week_of
 
 LANDED, REJECTED = "appointment_events", "rejected_appointment_events"
-VERSIONS, UNMERGED = "appointment_versions", "unmerged_appointment_events"
+UNMERGED = "unmerged_appointment_events"
 WATCHED, QUICK_CANCELLATIONS = "bookings_and_cancellations", "quick_cancellations"
 
 _LAYOUT_ROWS = "appointments.rows_when_partitioned"
@@ -62,33 +64,38 @@ def stream_merge_appointments(
 
     ``appointment_versions`` remembers the deciding event of each id, deletes included, so that an older one can
     neither overwrite it nor revive a row. Both tables are partitioned by id and a batch rewrites only the partitions
-    that it touches. Invalid events go to ``unmerged_appointment_events``.
+    in which one of its events wins. Invalid events go to ``unmerged_appointment_events``.
     """
     recency = ["event_time", "event_id"]
 
     def plan(tables: Snapshot, batch: DataFrame) -> Change:
         valid, invalid = split_by_reason(check_events(batch, tables))
-        newest = materialize_if_large(latest_per_key(valid, ["appointment_id"], recency))
+        winners = latest_per_key(valid, ["appointment_id"], recency)
         layout_rows = tables.manifest.properties.get(_LAYOUT_ROWS) or max(tables["appointments"].count(), 1)
         partition = _id_partition(layout_rows)
-        touched = touched_partitions(batch, partition)
-
-        versions = newest.select("appointment_id", *recency)
-        if VERSIONS in tables:
-            known = tables.partitions(VERSIONS, touched)
-            versions = latest_per_key(known.unionByName(versions), ["appointment_id"], recency)
+        if APPOINTMENT_VERSIONS in tables:
+            known = tables.partitions(APPOINTMENT_VERSIONS, touched_partitions(batch, partition))
             decided = known.select("appointment_id", F.struct(*recency).alias("decided_by"))
             is_newer = F.col("decided_by").isNull() | (F.struct(*recency) > F.col("decided_by"))
-            newest = materialize_if_large(lookup(newest, {"appointment_id": decided}, "left").where(is_newer))
-        kept = tables.partitions("appointments", touched).join(newest, "appointment_id", "left_anti")
-        merged = kept.unionByName(conform(newest.where("change_kind <> 'delete'"), APPOINTMENTS))
-        return Change(
-            append={
-                "appointments": merged.withColumn(PARTITION, partition),
-                VERSIONS: versions.withColumn(PARTITION, partition),
-                UNMERGED: by_event_week(first_deliveries(invalid, tables, UNMERGED)),
-            },
-            drop_partitions={"appointments": touched, VERSIONS: touched},
+            winners = winners.join(decided, "appointment_id", "left").where(is_newer)
+        winners = materialize(winners)
+        touched = touched_partitions(winners, partition)
+        set_aside = Change(append={UNMERGED: by_event_week(first_deliveries(invalid, tables, UNMERGED))})
+        if not touched:
+            return set_aside
+
+        def merged(name: str, rows: DataFrame) -> DataFrame:
+            if name in tables:
+                rows = rows.unionByName(tables.partitions(name, touched).join(winners, "appointment_id", "left_anti"))
+            return rows.withColumn(PARTITION, partition)
+
+        new_rows = {
+            "appointments": conform(winners.where("change_kind <> 'delete'"), APPOINTMENTS),
+            APPOINTMENT_VERSIONS: winners.select("appointment_id", *recency),
+        }
+        return set_aside | Change(
+            append={name: merged(name, rows) for name, rows in new_rows.items()},
+            drop_partitions=dict.fromkeys(new_rows, touched),
             properties={_LAYOUT_ROWS: layout_rows},
         )
 

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from wardloom.schema import Table
 from wardloom.session import MAX_BATCH_BYTES
-from wardloom.sources.database import Change, Database, Snapshot, empty_table
+from wardloom.sources.database import Change, ConcurrentChangeError, Database, Snapshot, empty_table
 from wardloom.sources.files import RemotePath
 
 
@@ -20,8 +22,7 @@ def file_stream(spark: SparkSession) -> DataStreamReader:
 
 def input_stream(tables: Snapshot, table: Table) -> DataFrame:
     """The rows of the source's ``NAME.parquet``, a file or a folder that files are added to, as a stream."""
-    if table.name in tables.manifest.tables:
-        raise ValueError(f"{table.name} was rewritten by a job, so its files no longer tell which rows are new")
+    _appended_folders(tables, table, [])
     folder, _, name = tables.input_path(table.name).rpartition("/")
     # A file source wants a folder or a pattern; this pattern matches the one file or folder of that name.
     return file_stream(tables.spark).schema(table.schema).parquet(f"{folder}/{{{name}}}")
@@ -33,25 +34,55 @@ def run_stream(
     stream: DataFrame,
     plan: Callable[[Snapshot, DataFrame], Change],
     poll_seconds: int | None = None,
+    *,
+    appends_to: Table | None = None,
 ) -> Snapshot:
     """Publish the change that ``plan`` derives from each batch of ``stream``, and return the tables at the end.
 
     Spark replays a batch that was under way when a job stopped. The batch id is published together with the batch's
-    change, so a replay either finds it and does nothing, or starts from the same tables as the first attempt.
+    change, so a replay either finds it and does nothing, or starts over. Every batch is planned on the newest tables,
+    and planned again if another job publishes first. The rows that jobs have added to the table ``appends_to`` are
+    taken in too, as batches of their own.
     """
+    one_at_a_time = threading.Lock()
+
+    def publish(change: Callable[[Snapshot], Change | None], batch_id: int | None = None) -> Snapshot:
+        with one_at_a_time:
+            while True:
+                database.refresh()
+                with suppress(ConcurrentChangeError):
+                    return database.apply(job, change, batch=batch_id)
+
+    def publish_batch(batch: DataFrame, batch_id: int) -> None:
+        publish(lambda tables: plan(tables, batch), batch_id)
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        database.apply(job, lambda tables: plan(tables, batch), run_id=str(batch_id))
+    def take_appends(tables: Snapshot) -> Change | None:
+        taken = tables.manifest.properties.get(f"{job}.folders", [])
+        new = _appended_folders(tables, appends_to, taken) if appends_to else []
+        if not new:
+            return None
+        change = plan(tables, tables.read(appends_to.name, new).select(*stream.columns))
+        return change | Change(properties={f"{job}.folders": taken + new})
 
     checkpoint = f"{database.root}/_streams/{job}"
-    if job in database.tables.manifest.runs and not RemotePath(database.spark, checkpoint).exists():
+    if job in database.tables.manifest.batches and not RemotePath(database.spark, checkpoint).exists():
         raise FileNotFoundError(f"{checkpoint} is gone, so there is no telling which files {job} has taken in")
     trigger = {"availableNow": True} if poll_seconds is None else {"processingTime": f"{poll_seconds} seconds"}
-    query = stream.writeStream.foreachBatch(publish).trigger(**trigger).start(checkpointLocation=checkpoint)
+    query = stream.writeStream.foreachBatch(publish_batch).trigger(**trigger).start(checkpointLocation=checkpoint)
     try:
+        while poll_seconds and not query.awaitTermination(poll_seconds):
+            publish(take_appends)
         query.awaitTermination()
     finally:
         query.stop()
-    if job not in database.tables.manifest.runs:
-        publish(empty_table(database.spark, stream.schema), -1)  # nothing has arrived yet; create the tables
-    return database.tables
+    if job not in database.tables.manifest.batches:
+        publish_batch(empty_table(database.spark, stream.schema), -1)  # nothing has arrived yet; create the tables
+    return publish(take_appends)
+
+
+def _appended_folders(tables: Snapshot, table: Table, taken: list[str]) -> list[str]:
+    """The folders that jobs have added to the source's files, apart from those ``taken`` already."""
+    known, folders = {tables.input_path(table.name), *taken}, tables.stored(table.name).folders
+    if not known <= set(folders):
+        raise ValueError(f"{table.name} was rewritten by a job, so its files no longer tell which rows are new")
+    return [folder for folder in folders if folder not in known]

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,7 +41,7 @@ def stream_department_activity(
         )
         change = add_to_totals(tables, ACTIVITY, counts, keys, week_of(F.col("window_start")))
         counted = by_event_week(events.select("event_id", "event_time"))
-        return replace(change, append={**change.append, COUNTED_EVENTS: counted})
+        return change | Change(append={COUNTED_EVENTS: counted})
 
     database = Database(spark, source, target)
     feed = (
@@ -59,7 +57,8 @@ def stream_department_revenue(
 ) -> DataFrame:
     """Add arriving stays to ``department_revenue``, by the admitting department and the month of discharge.
 
-    Earlier stays are never read again, and only the months that a batch adds to are rewritten. Returns that table.
+    Stays arrive as files in the source, or are appended by jobs. Earlier ones are never read again, and only the
+    months that a batch adds to are rewritten. Returns that table.
     """
     keys = ["department_id", "month_start"]
 
@@ -74,4 +73,4 @@ def stream_department_revenue(
 
     database = Database(spark, source, target)
     stays = input_stream(database.tables, ADMISSIONS).select("admission_date", "discharge_date", "room_id", "doctor_id")
-    return run_stream(database, "stream_department_revenue", stays, plan, poll_seconds)[REVENUE]
+    return run_stream(database, "stream_department_revenue", stays, plan, poll_seconds, appends_to=ADMISSIONS)[REVENUE]
