@@ -1,12 +1,13 @@
 import math
 from collections import Counter
 from datetime import date
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import duck, rows_of, write_database
+from tests.helpers import at, duck, rows_of, write_database
 from wardloom.operators.changes import delete, update
 from wardloom.plans.models.cancellations import predict_cancellation, score_cancellation
 from wardloom.plans.models.demand import forecast_department_demand
@@ -178,11 +179,13 @@ def test_equal_patients_share_a_segment_and_rare_ones_still_get_their_own(spark,
     assert {segment for _, segment in assigned} == set(range(min(kinds, 5)))
 
 
-def test_themes_follow_the_condition_rather_than_the_wording_around_it(spark, tmp_path, target):
+@pytest.mark.parametrize("order", ["{0} {1}", "{1} {0}"])
+def test_themes_follow_the_condition_rather_than_the_wording_around_it(spark, tmp_path, target, order):
     # These diagnoses are made up for the test.
     conditions = ["Fractura de cadera", "Infección urinaria", "Crisis asmática", "Sepsis"]
     endings = ["leve", "grave, con fiebre", "leve. Revisar mañana", "grave"]
-    texts = [f"{conditions[n % 4]} {endings[n // 4 % 4]}" for n in range(320)] + ["", "123", "de la", "únicamente"]
+    texts = [order.format(conditions[n % 4], endings[n // 4 % 4]) for n in range(320)]
+    texts += ["", "123", "de la", "únicamente"]
     source = write_database(tmp_path, admissions=[(n, None, None, text) for n, text in enumerate(texts)])
     themes = [theme for _, theme in rows_of(diagnosis_themes(spark, source, target, themes=4), "admission_id", "theme")]
     assert themes[320:] == ["(unspecified)"] * 4
@@ -192,6 +195,28 @@ def test_themes_follow_the_condition_rather_than_the_wording_around_it(spark, tm
     assert rows_of(open_tables(spark, target)["diagnosis_themes"], "stay_count") == [(4,)] + [(80,)] * 4
 
 
+def rare_conditions():
+    """Made-up names for 600 conditions."""
+    return [f"mal{first}{second}" for first in ascii_lowercase for second in ascii_lowercase][:600]
+
+
+def test_rare_recurring_conditions_get_themes_of_their_own(spark, tmp_path):
+    conditions = rare_conditions() * 4
+    stays = [(n, None, None, f"{['Leve', 'Grave'][n // 600 % 2]} {name}") for n, name in enumerate(conditions)]
+    themes = diagnosis_themes(spark, write_database(tmp_path, admissions=stays))
+    assert rows_of(themes, "admission_id", "theme") == list(enumerate(conditions))
+
+
+def test_rare_words_reach_the_stay_length_model(spark, tmp_path):
+    conditions = rare_conditions()
+    ends = at("2023-01-02"), at("2023-01-21")
+    past = [(n, at("2023-01-01"), ends[n % 2], conditions[n % 600]) for n in range(600, 6600)]
+    later = [(n, at("2023-09-01"), None, conditions[n]) for n in range(600)]
+    source = write_database(tmp_path, admissions=past + later)
+    days = np.array([days for _, days in rows_of(predict_stay_length(spark, source))])
+    assert np.mean(days[1::2] > 2 * days[::2]) > 0.95
+
+
 @pytest.mark.parametrize("database", ["hospital", "awkward", "empty"])
 def test_every_stay_gets_one_theme(spark, request, database):
     source = request.getfixturevalue(database)

@@ -1,6 +1,6 @@
 """How long a stay will last, and whether its patient will be back soon.
 
-Both are linear models over tokens: the words of the diagnosis, and labels such as ``room=UCI`` for all else.
+Both are linear models over hashed tokens: all words of the diagnosis, and labels such as ``room=UCI`` for all else.
 """
 
 from __future__ import annotations
@@ -19,16 +19,9 @@ from wardloom.functions.text import words
 from wardloom.operators.joins import lookup
 from wardloom.operators.temporal import count_covering
 from wardloom.plans.analytics.journeys import readmissions_30_days
-from wardloom.plans.models.training import (
-    count_tokens,
-    known_tokens,
-    learn_vocabulary,
-    load_model,
-    publish_model,
-    with_prior,
-)
+from wardloom.plans.models.training import hash_tokens, load_model, publish_model, with_prior
 from wardloom.plans.stays import finished_stays, stay_intervals
-from wardloom.sources.database import Change, Database, Folder, Snapshot, Source, open_tables
+from wardloom.sources.database import Database, Folder, Snapshot, Source, open_tables
 from wardloom.sources.scratch import materialize
 
 LENGTH_MODEL, READMISSION_MODEL = "stay_length_model", "readmission_model"
@@ -38,7 +31,9 @@ READMISSION_CUTOFF, READMISSION_START = datetime(2023, 6, 1), datetime(2023, 7,
 
 _SHORTEST_DAYS = 1 / 24
 _RECENT_DAYS = 180
-_FEWEST_STAYS_PER_TOKEN = 20
+# Each weight is drawn towards 0 as if by this many stays without an effect, so a rare word counts but little.
+_PRIOR_STAYS = 20
+_FITTING = {"weightCol": "weight", "standardization": False, "maxIter": 40, "tol": 1e-4}
 
 
 def predict_stay_length(
@@ -52,8 +47,7 @@ def predict_stay_length(
     database = Database(spark, source, target)
     past = finished_stays(database.tables["admissions"]).where(F.col("discharge_date") < timestamp(cutoff))
     examples = _with_tokens(past, database.tables).select("tokens", F.log(_length_in_days()).alias("label"))
-    regression = LinearRegression(weightCol="weight", regParam=1e-3, solver="normal")
-    trained = _train(database, LENGTH_MODEL, regression, examples)
+    trained = _train(database, LENGTH_MODEL, LinearRegression(solver="l-bfgs", **_FITTING), examples)
     return score_stay_length(spark, trained, trained=trained, since=cutoff)
 
 
@@ -84,8 +78,8 @@ def predict_readmission(
     discharges = materialize(_described_discharges(database.tables))
     outcomes = readmissions_30_days(spark, database.tables).selectExpr("admission_id", "double(readmitted) AS label")
     examples = discharges.where(F.col("discharge_date") < timestamp(cutoff)).join(outcomes, "admission_id")
-    regression = LogisticRegression(weightCol="weight", regParam=0.02, tol=1e-4)
-    return _score_readmission(_train(database, READMISSION_MODEL, regression, examples), discharges, since)
+    trained = _train(database, READMISSION_MODEL, LogisticRegression(**_FITTING), examples)
+    return _score_readmission(trained, discharges, since)
 
 
 def score_readmission(
@@ -102,27 +96,24 @@ def _score_readmission(trained: Snapshot, discharges: DataFrame, since: datetime
 
 
 def _train(database: Database, name: str, regression: Estimator, examples: DataFrame) -> Snapshot:
-    """Fit a regression to ``tokens`` and ``label``, and publish it with its vocabulary.
+    """Fit a regression to ``tokens`` and ``label``, and publish it.
 
-    Stays with the same known tokens become one weighted example: one per class for a classifier, and for least
-    squares one with their mean label, which has the same optimum.
+    Stays with the same tokens become one weighted example: one per class for a classifier, and for least squares one
+    with their mean label, which has the same optimum.
     """
-    examples = materialize(examples.select("tokens", "label"))
-    vocabulary = list(learn_vocabulary(examples, _FEWEST_STAYS_PER_TOKEN))
     alike = ["tokens", "label"] if isinstance(regression, LogisticRegression) else ["tokens"]
     weighted = (
-        examples.select(known_tokens(vocabulary), "label")
-        .groupBy(*alike)
+        examples.groupBy(*alike)
         .agg(F.avg("label").alias("mean_label"), F.count("*").alias("weight"))
         .selectExpr("tokens", "mean_label AS label", "weight")
     )
-    model = regression.fit(count_tokens(materialize(with_prior(weighted, F.array())), vocabulary))
-    return publish_model(database, name, model, Change(properties={f"{name}_vocabulary": vocabulary}))
+    weighted = materialize(with_prior(weighted, F.array()))
+    (stays,) = weighted.agg(F.sum("weight")).first()
+    return publish_model(database, name, regression.setRegParam(_PRIOR_STAYS / stays).fit(hash_tokens(weighted)))
 
 
 def _apply(trained: Snapshot, name: str, kind: type[Model], stays: DataFrame) -> DataFrame:
-    model = load_model(trained, name, kind)
-    return model.transform(count_tokens(stays, trained.manifest.properties[f"{name}_vocabulary"]))
+    return load_model(trained, name, kind).transform(hash_tokens(stays))
 
 
 def _described_discharges(tables: Snapshot) -> DataFrame:

@@ -1,112 +1,83 @@
-"""Recurring themes in free-text diagnoses, as a stand-in for the diagnosis codes that the schema lacks."""
+"""Recurring themes in free-text diagnoses, as a stand-in for the diagnosis codes that the schema lacks.
+
+What sets the name of a condition apart is not where it stands, but that it can make up a diagnosis almost alone. A
+severity is too common to say much, and a treatment is only ever written beside a condition. So a word weighs by the
+share that it has, at best, in the summed rarity of the words that it occurs with.
+"""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from itertools import combinations
+import math
 
-import numpy as np
-from pyspark.ml.feature import ElementwiseProduct, Normalizer, StopWordsRemover
-from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.feature import StopWordsRemover
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardloom.functions.text import words
 from wardloom.operators.joins import lookup
-from wardloom.plans.models.training import count_tokens, k_means, known_tokens, learn_vocabulary
+from wardloom.operators.numbering import number_rows
 from wardloom.sources.database import Change, Database, Folder, Snapshot, Source
 from wardloom.sources.scratch import materialize
 
-# Stays whose diagnosis has no recurring word form a theme of their own.
+# Stays whose diagnosis has no word that another has too form a theme of their own.
 NO_THEME, NO_LABEL = 0, "(unspecified)"
 
-# A diagnosis opens with the condition and goes on to severity and treatment, so its first words count more.
-_OPENING_WORDS, _OPENING_WEIGHT = 2, 4
-# With only one cluster per theme, k-means tends to spend some on oddities and lump real conditions together.
-_CLUSTERS_PER_THEME = 3
-_LABEL_WORDS, _LABEL_SHARE = 3, 0.4
+# A mean of this power follows a word's best shares without hanging on a single diagnosis.
+_POWER = 8
+# A label has the heaviest of the words that are in at least this share of a theme's stays.
+_LABEL_WORDS, _LABEL_SHARE = 3, 0.9
 
 
 def diagnosis_themes(
-    spark: SparkSession, source: Source, target: Folder | None = None, *, themes: int = 20, seed: int = 0
+    spark: SparkSession, source: Source, target: Folder | None = None, *, themes: int = 20
 ) -> DataFrame:
-    """Discover up to ``themes`` recurring themes among the diagnoses and assign each stay to one.
+    """Discover the recurring themes among the diagnoses and assign each stay to one.
 
-    Diagnoses become unit-length TF-IDF vectors over their recurring words. K-means divides them finely, the closest
-    clusters are merged into themes, and each theme is labelled with the heaviest words of its centre. Returns table
-    ``stay_themes``; ``diagnosis_themes`` has the number of stays per theme.
+    Stays with the same heaviest word share a theme, labelled with the words that nearly all of them have. Every word
+    but Spanish stop words is counted over all stays, so a rare condition gets a theme too. ``themes`` is about how many
+    main ones to expect: a word that is much rarer than they are, like a drug's name, gains no further weight by it.
+    Returns table ``stay_themes``; ``diagnosis_themes`` has the number of stays per theme, numbered from the largest.
     """
 
     def plan(tables: Snapshot) -> Change:
-        stays = tables["admissions"].select("admission_id", F.array_distinct(words(F.col("diagnosis"))).alias("tokens"))
-        stop_words = set(StopWordsRemover.loadDefaultStopWords("spanish"))
-        shares = {word: share for word, share in learn_vocabulary(stays, 2).items() if word not in stop_words}
-        # Far fewer wordings than stays remain once rare words are gone, and only the wordings are clustered.
-        stays = materialize(stays.select("admission_id", F.array_join(known_tokens(shares), " ").alias("wording")))
-        wordings = materialize(stays.groupBy("wording").agg(F.count("*").alias("stay_count")))
-        themed = wordings.where("wording = ''").selectExpr("*", f"{NO_THEME} AS theme_id", f"'{NO_LABEL}' AS theme")
-        if shares:
-            themed = themed.union(_clustered(wordings.where("wording <> ''"), shares, themes, seed))
-        themed = materialize(themed)
-        return Change(
-            replace={
-                "stay_themes": lookup(stays, {"wording": themed}).select("admission_id", "theme_id", "theme"),
-                "diagnosis_themes": themed.groupBy("theme_id", "theme").agg(F.sum("stay_count").alias("stay_count")),
-            }
-        )
+        stays = tables["admissions"]
+        distinct_words = F.array_distinct(words(F.col("diagnosis")))
+        uses = stays.select("admission_id", F.posexplode(distinct_words).alias("at", "word"))
+        uses = materialize(uses.where(~F.col("word").isin(StopWordsRemover.loadDefaultStopWords("spanish"))))
+        heaviest = F.max(F.struct("weight", "word")).over(Window.partitionBy("admission_id"))["word"]
+        weighted = lookup(uses, {"word": _word_weights(uses, stays.count(), themes)})
+        led = materialize(weighted.withColumn("lead", heaviest))
+
+        labels = _labels(led)
+        sizes = labels.groupBy("theme").agg(F.sum("stay_count").alias("stay_count"))
+        numbered = labels.join(number_rows(sizes, "theme_id", [F.desc("stay_count"), "theme"]), "theme")
+        leads = led.where("word = lead").select("admission_id", "lead")
+        themed = lookup(leads, {"lead": numbered.selectExpr("lead", "int(theme_id) AS theme_id", "theme")}).drop("lead")
+        assigned = stays.select("admission_id").join(themed, "admission_id", "left")
+        assigned = materialize(assigned.fillna({"theme_id": NO_THEME, "theme": NO_LABEL}))
+        summary = assigned.groupBy("theme_id", "theme").agg(F.count("*").alias("stay_count"))
+        return Change(replace={"stay_themes": assigned, "diagnosis_themes": summary})
 
     return Database(spark, source, target).apply("diagnosis_themes", plan)["stay_themes"]
 
 
-def _clustered(wordings: DataFrame, shares: dict[str, float], themes: int, seed: int) -> DataFrame:
-    """Add each wording's theme id and label."""
-    tokens = F.split("wording", " ")
-    emphasis = F.flatten(F.array_repeat(F.slice(tokens, 1, _OPENING_WORDS), _OPENING_WEIGHT - 1))
-    counts = count_tokens(wordings.withColumn("tokens", F.concat(tokens, emphasis)), shares)
-    rarity = Vectors.dense(np.log1p(1 / np.array(list(shares.values()))))
-    weighted = ElementwiseProduct(scalingVec=rarity, inputCol="features", outputCol="weights").transform(counts)
-    points = Normalizer(inputCol="weights", outputCol="point").transform(weighted)
-
-    model = k_means(_CLUSTERS_PER_THEME * themes, seed).setFeaturesCol("point").setWeightCol("stay_count").fit(points)
-    clustered, centres = model.transform(points), model.clusterCenters()
-    summaries = clustered.groupBy("prediction").agg(F.sum("stay_count"), F.max(F.struct("stay_count", "wording")))
-    found = [_Theme([at], centres[at], stays, commonest) for at, stays, commonest in sorted(summaries.collect())]
-
-    labels = {at: theme.label(list(shares)) for theme in _merged(found, themes) for at in theme.clusters}
-    ids = {label: number for number, label in enumerate(sorted(set(labels.values())), start=NO_THEME + 1)}
-    by_cluster = [labels.get(at, NO_LABEL) for at in range(len(centres))]
-    theme_id = F.get(F.lit([ids.get(label, NO_THEME) for label in by_cluster]), "prediction")
-    return clustered.select(*wordings.columns, theme_id, F.get(F.lit(by_cluster), "prediction"))
-
-
-@dataclass(eq=False)
-class _Theme:
-    """Some k-means clusters, with their joint centre, their stays, and the count and text of the commonest wording."""
-
-    clusters: list[int]
-    centre: np.ndarray
-    stays: int
-    commonest: tuple[int, str]
-
-    def __add__(self, other: _Theme) -> _Theme:
-        stays = self.stays + other.stays
-        centre = (self.centre * self.stays + other.centre * other.stays) / stays
-        return _Theme(self.clusters + other.clusters, centre, stays, max(self.commonest, other.commonest))
-
-    def merging_cost(self, other: _Theme) -> float:
-        """Ward's criterion: how much the summed squared distance to the centres would grow."""
-        return np.sum((self.centre - other.centre) ** 2) / (1 / self.stays + 1 / other.stays)
-
-    def label(self, vocabulary: list[str]) -> str:
-        """Those words of the commonest wording that weigh most in the centre, in their natural order."""
-        weight, candidates = dict(zip(vocabulary, self.centre)), self.commonest[1].split()
-        heaviest = sorted(candidates, key=weight.get, reverse=True)[:_LABEL_WORDS]
-        lightest_allowed = _LABEL_SHARE * weight[heaviest[0]]
-        return " ".join(word for word in candidates if word in heaviest and weight[word] >= lightest_allowed)
-
-
-def _merged(themes: list[_Theme], most: int) -> list[_Theme]:
-    while len(themes) > most:
-        first, second = min(combinations(themes, 2), key=lambda pair: _Theme.merging_cost(*pair))
-        themes = [theme for theme in themes if theme not in (first, second)] + [first + second]
-    return themes
+def _word_weights(uses: DataFrame, stay_count: int, themes: int) -> DataFrame:
+    """The ``weight`` of each ``word`` that is in more than one diagnosis."""
+    rarity = F.least(F.log((stay_count + 1) / F.col("count")), F.lit(math.log(2 * themes)))
+    recurring = materialize(uses.groupBy("word").count().where("count > 1").select("word", rarity.alias("rarity")))
+    share = F.col("rarity") / F.sum("rarity").over(Window.partitionBy("admission_id"))
+    shares = lookup(uses, {"word": recurring}).withColumn("share", share)
+    # Rounding lets words that always occur together tie, whatever the order of summing.
+    weight = F.round(F.avg(F.pow("share", _POWER)) ** (1 / _POWER), 6)
+    return materialize(shares.groupBy("word").agg(weight.alias("weight")))
+
+
+def _labels(led: DataFrame) -> DataFrame:
+    """For each ``lead`` word its ``stay_count`` and its ``theme``, whose words are in their usual order."""
+    by_word = led.groupBy("lead", "word", "weight")
+    counts = materialize(by_word.agg(F.count("*").alias("stays"), F.avg("at").alias("at")))
+    sizes = counts.where("word = lead").selectExpr("lead", "stays AS stay_count")
+    typical = lookup(counts, {"lead": sizes}).where(F.col("stays") >= _LABEL_SHARE * F.col("stay_count"))
+    heaviest = F.slice(F.sort_array(F.collect_list(F.struct("weight", "word", "at")), asc=False), 1, _LABEL_WORDS)
+    in_order = F.sort_array(F.transform(heaviest, lambda entry: F.struct(entry["at"], entry["word"].alias("word"))))
+    return materialize(typical.groupBy("lead", "stay_count").agg(F.array_join(in_order["word"], " ").alias("theme")))

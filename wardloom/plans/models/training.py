@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Collection
-from dataclasses import replace
 from typing import TypeVar
 
 from pyspark.ml import Model
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,8 +15,8 @@ from wardloom.sources.database import Change, Database, Snapshot
 
 Fitted = TypeVar("Fitted", bound=Model)
 
-# A vocabulary is part of its model, so it has a fixed largest size. A rarer token has too few examples to learn from.
-MAX_VOCABULARY, RAREST_TOKEN_SHARE = 1000, 0.002
+# Tokens are hashed, so a model has this fixed size without needing a vocabulary.
+HASHED_FEATURES = 1 << 16
 
 
 def with_prior(examples: DataFrame, neutral: Column) -> DataFrame:
@@ -30,27 +28,9 @@ def with_prior(examples: DataFrame, neutral: Column) -> DataFrame:
     return examples.union(prior)
 
 
-def learn_vocabulary(rows: DataFrame, fewest_rows: int) -> dict[str, float]:
-    """The frequent entries of the arrays of distinct ``tokens``, commonest first, with the share of rows of each."""
-    frequent = (
-        rows.select(F.explode("tokens").alias("token"))
-        .groupBy("token")
-        .count()
-        .withColumn("share", F.col("count") / rows.agg(F.count("*")).scalar())
-        .where((F.col("count") >= fewest_rows) & (F.col("share") >= RAREST_TOKEN_SHARE))
-    )
-    return {row.token: row.share for row in frequent.orderBy(F.desc("share"), "token").take(MAX_VOCABULARY)}
-
-
-def known_tokens(vocabulary: Collection[str]) -> Column:
-    """Column ``tokens`` without those outside the vocabulary. Many rows then agree, and can be one weighted example."""
-    return F.filter("tokens", lambda token: token.isin(list(vocabulary))).alias("tokens")
-
-
-def count_tokens(rows: DataFrame, vocabulary: Collection[str]) -> DataFrame:
-    """Add ``features``, the sparse vector of how often each entry of the vocabulary occurs in ``tokens``."""
-    entries = list(vocabulary) or [""]  # a vector needs at least one dimension
-    return CountVectorizerModel.from_vocabulary(entries, inputCol="tokens", outputCol="features").transform(rows)
+def hash_tokens(rows: DataFrame) -> DataFrame:
+    """Add ``features``, a sparse vector that marks every one of the ``tokens``, however rare."""
+    return HashingTF(numFeatures=HASHED_FEATURES, binary=True, inputCol="tokens", outputCol="features").transform(rows)
 
 
 def k_means(clusters: int, seed: int) -> KMeans:
@@ -62,8 +42,7 @@ def publish_model(database: Database, name: str, model: Model, alongside: Change
     """Save ``model`` to a new folder and make it the current one of its name, in one step with ``alongside``."""
     folder = f"{database.root}/models/{name}-{uuid.uuid4().hex[:12]}"
     model.save(folder)
-    change = alongside or Change()
-    return database.apply(name, lambda tables: replace(change, properties={**change.properties, name: folder}))
+    return database.apply(name, lambda tables: (alongside or Change()) | Change(properties={name: folder}))
 
 
 def load_model(tables: Snapshot, name: str, kind: type[Fitted]) -> Fitted:
