@@ -70,6 +70,14 @@ def test_one_bad_room_keeps_all_from_being_inserted(spark, tmp_path, target, sec
     assert [row.reason for row in open_tables(spark, target)["refused_new_rooms"].collect()] == reasons
 
 
+def test_listed_rooms_are_overwritten_or_inserted_unless_one_is_bad(spark, tmp_path):
+    source = write_database(tmp_path, rooms=[ROOM])
+    listed = [("R-7", "UCI", Decimal(1)), ("N-1", "UCI", Decimal(2)), ("R-7", "Privada", Decimal(3))]
+    merged = [(7, "R-7", "Privada", 3), (8, "N-1", "UCI", 2)]
+    assert rows_of(rooms.upsert_listed_rooms(spark, source, rooms=listed)) == merged
+    assert rows_of(rooms.upsert_listed_rooms(spark, source, rooms=[*listed, ("N-2", "Suite", Decimal(1))])) == [ROOM]
+
+
 def test_one_overlong_address_stops_the_whole_migration(spark, tmp_path, target):
     people = [(n, str(n), "A", "B", date(2000, 1, 1), None, "x" * n + "@example.com") for n in (79, 80)]
     assert rows_of(patients.migrate_email_domain(spark, write_database(tmp_path, patients=people), target)) == people

@@ -58,6 +58,7 @@ from wardloom.plans.maintenance.rooms import (
     project_room_budget,
     project_standard_room_budget,
     reprice_rooms,
+    upsert_listed_rooms,
     upsert_rooms,
 )
 from wardloom.plans.maintenance.run import maintenance_run
@@ -154,6 +155,7 @@ _ALL = (
     merge_duplicate_patients,
     insert_rooms,
     upsert_rooms,
+    upsert_listed_rooms,
     reprice_rooms,
     project_room_budget,
     project_standard_room_budget,

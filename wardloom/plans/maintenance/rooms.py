@@ -45,17 +45,10 @@ def insert_rooms(
 
     If one of them breaks a rule or has a number that is taken, none is inserted; see ``refused_new_rooms``.
     """
-    if not rooms:
-        raise ValueError("give at least one room")
+    new = _listed_rooms(spark, rooms)
 
     def plan(tables: Snapshot) -> Change:
         stored = tables["rooms"]
-        values = [
-            (F.lit(position), F.lit(number), F.lit(room_type), exact(rate))
-            for position, (number, room_type, rate) in enumerate(rooms, start=1)
-        ]
-        listed = F.array(*(F.struct(*(value.alias(name) for value, name in zip(row, ROOMS.columns))) for row in values))
-        new = spark.range(1, numPartitions=1).select(F.inline(listed))
         holders = (
             stored.select("room_number")
             .union(new.select("room_number"))
@@ -91,6 +84,41 @@ def upsert_rooms(
     return Database(spark, source, target).apply("upsert_rooms", plan, run_id).annotated("rooms")
 
 
+def upsert_listed_rooms(
+    spark: SparkSession,
+    source: Source,
+    target: Folder | None = None,
+    *,
+    rooms: Sequence[tuple[str, str, Decimal]],
+    run_id: str | None = None,
+) -> DataFrame:
+    """Set the type and rate of ``rooms``, given as number, type and rate, inserting new numbers. Returns all rooms.
+
+    Of two entries for a number the later counts. If one breaks a rule nothing changes; see ``refused_listed_rooms``.
+    """
+    listed = _listed_rooms(spark, rooms)
+
+    def plan(tables: Snapshot) -> Change:
+        vetted = with_reason(listed, ROOMS)
+        latest = latest_per_key(split_by_reason(vetted)[0], ["room_number"], ["room_id"])
+        change = Change(replace={"rooms": upsert(tables["rooms"], latest, ROOMS, on="room_number")})
+        return unless_refused(tables, change, vetted.drop("room_id"), "refused_listed_rooms")
+
+    return Database(spark, source, target).apply("upsert_listed_rooms", plan, run_id)["rooms"]
+
+
+def _listed_rooms(spark: SparkSession, rooms: Sequence[tuple[str, str, Decimal]]) -> DataFrame:
+    """The rooms as rows, with their positions from 1 for ids."""
+    if not rooms:
+        raise ValueError("give at least one room")
+    values = [
+        (F.lit(position), F.lit(number), F.lit(room_type), exact(rate))
+        for position, (number, room_type, rate) in enumerate(rooms, start=1)
+    ]
+    listed = F.array(*(F.struct(*(value.alias(name) for value, name in zip(row, ROOMS.columns))) for row in values))
+    return spark.range(1, numPartitions=1).select(F.inline(listed))
+
+
 def reprice_rooms(
     spark: SparkSession,
     source: Source,
