@@ -81,9 +81,8 @@ def add_file(folder: Path | str, name: str, rows: list) -> None:
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB connection with a view per table of a source folder."""
     connection = duckdb.connect()
-    for table in (*CORE_TABLES, *INPUT_TABLES):
-        path = Path(folder) / f"{table.name}.parquet"
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table.name)
+    for path in Path(folder).glob("*.parquet"):
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return connection
 
 
