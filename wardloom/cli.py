@@ -43,8 +43,9 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
         text = inspect.getdoc(job).replace("``", "")
+        summary = text.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(
-            name, help=text.splitlines()[0], description=text, formatter_class=argparse.RawDescriptionHelpFormatter
+            name, help=summary, description=text, formatter_class=argparse.RawDescriptionHelpFormatter
         )
         _add_options(command, job)
     return parser
