@@ -12,9 +12,9 @@ _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit values, one to one."""
-    values = (values ^ values >> 30) * _MULTIPLIERS[0]
-    values = (values ^ values >> 27) * _MULTIPLIERS[1]
-    return values ^ values >> 31
+    values = (values ^ (values >> 30)) * _MULTIPLIERS[0]
+    values = (values ^ (values >> 27)) * _MULTIPLIERS[1]
+    return values ^ (values >> 31)
 
 
 def gram_hashes(hashes: np.ndarray, length: int) -> np.ndarray:

@@ -152,7 +152,7 @@ def _held_out_bits(
     is_counted = np.array([in_target[owners], np.ones(len(owners), bool)])
 
     def count_elsewhere(places: np.ndarray) -> np.ndarray:
-        _, which, own = np.unique(owners << 32 | places, return_inverse=True, return_counts=True)
+        _, which, own = np.unique((owners << 32) | places, return_inverse=True, return_counts=True)
         return totals[:, places] - is_counted * own[which]
 
     counts = [count_elsewhere(places) for places in grams]

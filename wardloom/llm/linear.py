@@ -25,13 +25,14 @@ MAX_EXAMPLES = 20_000
 # Should the drawn documents be very long, fewer are taken, so that they have at most this many features between them.
 MAX_ENTRIES = 16_000_000
 _HASH_BITS = 31
+_FEATURE_MASK = (1 << _HASH_BITS) - 1
 _PASSES, _SWEEPS, _NEW_FEATURES, _TOLERANCE = 10, 6, 16, 0.02
 
 
 def hashed_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs of text number and feature, in order of text."""
     terms = split_terms(texts, punctuation=True)
-    pairs = np.sort(terms.owners() << _HASH_BITS | (terms.hashes() >> 64 - _HASH_BITS).view(np.int64))
+    pairs = np.sort((terms.owners() << _HASH_BITS) | (terms.hashes() >> (64 - _HASH_BITS)).view(np.int64))
     repeats = run_offsets(pairs)
     pairs = pairs[repeats[:-1]]
 
@@ -39,9 +40,10 @@ def hashed_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     bounds = run_offsets(pairs >> _HASH_BITS)
     firsts, n_tokens = bounds[:-1], np.diff(repeats[bounds])
     ratios = np.column_stack([n_tokens / np.diff(bounds), n_tokens / np.maximum.reduceat(np.diff(repeats), firsts)])
-    shapes = pairs[firsts, None] >> _HASH_BITS << _HASH_BITS | 2 * (2 * np.log2(ratios)).astype(np.int64) + [0, 1]
+    steps = (2 * np.log2(ratios)).astype(np.int64)
+    shapes = (pairs[firsts, None] & ~_FEATURE_MASK) | (2 * steps + [0, 1])
     pairs = np.insert(pairs, np.repeat(firsts, 2), shapes.ravel())
-    return pairs >> _HASH_BITS, (pairs & (1 << _HASH_BITS) - 1).astype(np.int32)
+    return pairs >> _HASH_BITS, (pairs & _FEATURE_MASK).astype(np.int32)
 
 
 @dataclass(frozen=True)

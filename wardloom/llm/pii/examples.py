@@ -125,7 +125,8 @@ def _invent(rng: random.Random) -> tuple[str | None, str, str]:
         return "".join(rng.choices(_ALPHABETS[field[1]], k=rng.randint(int(field[2]), int(field[3] or field[2]))))
 
     value = _FIELD.sub(fill, rng.choice(formats[name]))
-    if kind == "card" or kind is None and len(digits_of(value)) == 16 and value[-1].isdigit():
+    # A card passes the Luhn check, and a look-alike of its length does not.
+    if kind == "card" or (kind is None and len(digits_of(value)) == 16 and value[-1].isdigit()):
         endings = (value[:-1] + last for last in string.digits)
         value = next(number for number in endings if passes_luhn(digits_of(number)) == (kind == "card"))
     is_announced = formats is _ANNOUNCED or rng.random() < 0.5

@@ -154,7 +154,7 @@ def _walk(keys: np.ndarray, roots: np.ndarray, budget: int, at_once: int) -> Ite
     A node is a range of the sorted keys, and its children are the keys with a 0 and with a 1 in the next bit. A pair
     of nodes is a column of five numbers: the two ranges and the differing bits so far.
     """
-    ones_before = [offsets_of(keys >> bit & 1) for bit in range(64)]
+    ones_before = [offsets_of((keys >> bit) & 1) for bit in range(64)]
     pending = [(63, roots)]
     while pending:
         bit, pairs = pending.pop()
@@ -194,7 +194,7 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
 
     # Counting the values of each hash byte per text, and then the bits of each value, takes eight passes, not 64.
     cells = np.repeat(256 * np.arange(len(texts)), n_shingles)
-    bits_of_value = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(float)
+    bits_of_value = ((np.arange(256)[:, None] >> np.arange(8)) & 1).astype(float)
     votes = [
         np.bincount(cells + byte, minlength=256 * len(texts)).reshape(-1, 256) @ bits_of_value
         for byte in hashes.view(np.uint8).reshape(-1, 8).T

@@ -48,7 +48,7 @@ class Tally:
         return pa.table(
             {
                 "sender": np.full(len(pieces), sender, np.int64),
-                "receiver": prefixes[cuts[:-1]].astype(np.int64) << open_bits | sender % (1 << open_bits),
+                "receiver": (prefixes[cuts[:-1]].astype(np.int64) << open_bits) + sender % (1 << open_bits),
                 "keys": pa.array([pack_ascending(keys[piece]) for piece in pieces], pa.binary()),
                 "counts": pa.array([pack(counts[:, piece]) for piece in pieces], pa.binary()),
             }

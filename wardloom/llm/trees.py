@@ -51,7 +51,7 @@ def grow_isolation_forest(points: np.ndarray, count: int, subsample: int, rng: n
             varying = np.flatnonzero(low < high)
             if level == depth or not len(varying):
                 path = level + _usual_path(len(held))
-                forest.leaves[tree, position << depth - level] = path / _usual_path(subsample) / count
+                forest.leaves[tree, position << (depth - level)] = path / _usual_path(subsample) / count
                 continue
             feature, node = varying[rng.integers(len(varying))], 2**level - 1 + position
             forest.features[tree, node], forest.cuts[tree, node] = feature, rng.uniform(low[feature], high[feature])
