@@ -48,6 +48,14 @@ def test_items_edited_to_the_full_budget_reach_the_target_recall_and_nothing_els
     assert found <= expected and len(found) >= 0.99 * len(expected) and 560 <= len(expected) < 640
 
 
+def test_a_very_long_item_is_judged_as_a_whole(spark):
+    words = LONG_TEXT.split()[:4000]
+    edited = ["changed" if at % 5 == 0 else word for at, word in enumerate(words)]
+    docs = documents(spark, [(1, " ".join(edited)), (2, " ".join(words[:2000]))])
+    found = find_contamination(docs, benchmark_of(spark, [(7, " ".join(words))]))
+    assert rows_of(found, "doc_id", "matches") == [(1, [(7, 800, 4000)]), (2, [])]
+
+
 def test_odd_rows_on_both_sides(spark):
     item, tail = prose(7, 20), " ".join(LONG_TEXT.split()[-25:])
     benchmark = benchmark_of(spark, [(1, item), (1, item), (None, tail), (3, None), (4, ""), (5, "?!"), (6, "ÜNÏ")])

@@ -7,7 +7,8 @@ embedding make an LSH key. Walks are repeated until items edited to the full bud
 collision is then verified by exact edit distance.
 
 A window is embedded unless it provably cannot match: an edit breaks at most two of an item's pairs of neighbouring
-words, so a match keeps a known number of them (Ukkonen's q-gram bound).
+words, so a match keeps a known number of them (Ukkonen's q-gram bound). The walks drift apart over many edits, so a
+very long item is indexed as consecutive pieces, one of which has at most its share of the edits, and verified whole.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ log = logging.getLogger(__name__)
 
 # The benchmark is indexed in blocks of about this much text, and each block is one pass over the documents.
 BLOCK_BYTES = 2 * 1024**2
+MAX_WINDOW_TERMS = 128
 _KEYS_PER_WALK = 8
 _MAX_WALKS = 64
 _TRIALS = 400
@@ -82,11 +84,20 @@ def index_benchmark(
         rows = rows.sort_by([("item_id", "ascending"), ("text", "ascending")])
         terms, rng = split_terms(rows["text"].combine_chunks()), np.random.default_rng(seed)
         hashes, groups = terms.hashes(), []
-        for length in sorted(set(terms.counts().tolist()) - {0}):
-            members = np.flatnonzero(terms.counts() == length)
-            sequences = hashes[terms.offsets[members, None] + np.arange(length)]
+        owners, starts, lengths = _pieces(terms)
+        for length in np.unique(lengths).tolist():
+            members, sequences = owners[lengths == length], hashes[starts[lengths == length, None] + np.arange(length)]
             groups.append(_EqualLength.index(members, sequences, int(max_edit_share * length), target_recall, rng))
-        yield BenchmarkIndex(rows["item_id"].to_pylist(), terms, _Sieve.of(gram_hashes(hashes, 2)), groups)
+        word_pairs = _Sieve.of(gram_hashes(hashes, 2))
+        yield BenchmarkIndex(rows["item_id"].to_pylist(), terms, max_edit_share, word_pairs, groups)
+
+
+def _pieces(items: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The item, first term and length of each piece. An item of up to ``MAX_WINDOW_TERMS`` is one piece."""
+    n_pieces = -(-items.counts() // MAX_WINDOW_TERMS)
+    owners, nth = np.repeat(np.arange(len(n_pieces)), n_pieces), ranges(np.zeros_like(n_pieces), n_pieces)
+    first, beyond = (items.counts()[owners] * cut // n_pieces[owners] for cut in (nth, nth + 1))
+    return owners, items.offsets[owners] + first, beyond - first
 
 
 @dataclass(frozen=True)
@@ -95,6 +106,7 @@ class BenchmarkIndex:
 
     item_ids: list[int | None]
     terms: Words
+    max_edit_share: float
     word_pairs: _Sieve
     groups: list[_EqualLength]
 
@@ -106,16 +118,33 @@ class BenchmarkIndex:
         hashes = terms.hashes()
         pairs = gram_hashes(hashes, 2)
         known = np.flatnonzero(self.word_pairs.may_hold(pairs))
-        pairs, best = pairs[known], [{} for _ in range(len(texts))]
+        pairs, collisions = pairs[known], defaultdict(list)
         for group in self.groups:
             starts = group.possible_starts(known[group.word_pairs.may_hold(pairs)], len(terms))
-            for text, item, first, beyond in group.colliding_stretches(starts, hashes, terms.offsets):
-                wanted = self.terms.between(*self.terms.offsets[item : item + 2])
+            for text, item, *windows in group.collisions(starts, hashes, terms.offsets):
+                collisions[text, item].append(windows)
+
+        found = [[] for _ in range(len(texts))]
+        for (text, item), windows in collisions.items():
+            wanted = self.terms.between(*self.terms.offsets[item : item + 2])
+            text_start, text_end = terms.offsets[text : text + 2].tolist()
+            best = (len(wanted), 0)
+            for first, beyond in _surroundings(windows, 2 * len(wanted), text_start, text_end):
                 distance, end = closest_stretch(wanted, terms.between(first, beyond))
-                if distance <= group.max_edits:
-                    match = (distance, first + end - int(terms.offsets[text]))
-                    best[text][item] = min(match, best[text].get(item, match))
-        return [[(self.item_ids[item], *match) for item, match in found.items()] for found in best]
+                best = min(best, (distance, first + end - text_start))
+            if best[0] <= self.max_edit_share * len(wanted):
+                found[text].append((self.item_ids[item], *best))
+        return found
+
+
+def _surroundings(windows: list[list[int]], margin: int, text_start: int, text_end: int) -> list[list[int]]:
+    """The separate stretches of a text that lie within ``margin`` of some ranges of windows."""
+    stretches = []
+    for first, last in sorted(windows):
+        if not stretches or first - margin > stretches[-1][1]:
+            stretches.append([max(first - margin, text_start), first])
+        stretches[-1][1] = max(stretches[-1][1], min(last + margin, text_end))
+    return stretches
 
 
 @dataclass(frozen=True)
@@ -142,7 +171,7 @@ class CgkHash:
             emitted = symbols[at]
             walk, key = np.nonzero((self.sampled_steps == step).any(axis=2))
             keys[walk, key] = keys[walk, key] * GOLDEN + emitted[walk]
-            at += (emitted * coins[:, None] >> 63).view(np.int64)
+            at += ((emitted * coins[:, None]) >> 63).view(np.int64)
         return keys
 
 
@@ -170,7 +199,7 @@ def closest_stretch(wanted: Sequence, text: Sequence) -> tuple[int, int]:
     places = defaultdict(int)
     for place, symbol in enumerate(wanted):
         places[symbol] |= 1 << place
-    every, last = (1 << len(wanted)) - 1, 1 << len(wanted) - 1
+    every, last = (1 << len(wanted)) - 1, 1 << (len(wanted) - 1)
     up, down, distance = every, 0, len(wanted)
     best = (distance, 0)
     for end, symbol in enumerate(text, 1):
@@ -178,7 +207,7 @@ def closest_stretch(wanted: Sequence, text: Sequence) -> tuple[int, int]:
         level = (((equal & up) + up) ^ up) | equal | down
         rises, falls = down | ~(level | up), up & level
         distance += bool(rises & last) - bool(falls & last)
-        up, down = (falls << 1 | ~(level | rises << 1)) & every, rises << 1 & level & every
+        up, down = ((falls << 1) | ~(level | (rises << 1))) & every, (rises << 1) & level & every
         best = min(best, (distance, end))
     return best
 
@@ -192,11 +221,11 @@ class _Sieve:
     @classmethod
     def of(cls, hashes: np.ndarray) -> _Sieve:
         sieve = cls(np.zeros(16 << len(hashes).bit_length(), bool))
-        sieve.slots[hashes.view(np.int64) & len(sieve.slots) - 1] = True
+        sieve.slots[hashes.view(np.int64) & (len(sieve.slots) - 1)] = True
         return sieve
 
     def may_hold(self, hashes: np.ndarray) -> np.ndarray:
-        return self.slots[hashes.view(np.int64) & len(self.slots) - 1]
+        return self.slots[hashes.view(np.int64) & (len(self.slots) - 1)]
 
 
 @dataclass(frozen=True)
@@ -230,8 +259,8 @@ class _EqualLength:
         first[1:] = np.maximum(first[1:], beyond[:-1])
         return ranges(first, beyond - first)
 
-    def colliding_stretches(self, starts: np.ndarray, hashes: np.ndarray, offsets: np.ndarray) -> Iterator[list[int]]:
-        """Text, item and range of terms around each cluster of windows that share a key with the item."""
+    def collisions(self, starts: np.ndarray, hashes: np.ndarray, offsets: np.ndarray) -> Iterator[list[int]]:
+        """Text, item, and the first and last of each cluster of windows that share a key with the item."""
         at_once = _VALUES_AT_ONCE // max(len(self.family.coins) * _KEYS_PER_WALK, self.length) + 1
         for windows in (starts[at : at + at_once] for at in range(0, len(starts), at_once)):
             texts = np.searchsorted(offsets, windows, side="right") - 1
@@ -245,9 +274,7 @@ class _EqualLength:
             texts, windows = texts[which], windows[which]
             cuts = run_offsets(items, texts, np.cumsum(np.diff(windows, prepend=0) > self.length))
             opening, closing = cuts[:-1], cuts[1:] - 1
-            first = np.maximum(windows[opening] - self.length, offsets[texts[opening]])
-            beyond = np.minimum(windows[closing] + 2 * self.length, offsets[texts[opening] + 1])
-            yield from np.column_stack([texts[opening], items[opening], first, beyond]).tolist()
+            yield from np.column_stack([texts[opening], items[opening], windows[opening], windows[closing]]).tolist()
 
 
 def _edit_at_random(sequences: np.ndarray, edits: int, rng: np.random.Generator) -> np.ndarray:
