@@ -29,9 +29,9 @@ def number_rows(
     """
     if where is not None:
         order = [where.desc_nulls_last(), *order]
-    indexed = materialize(
-        rows.orderBy(*order).withColumns({name: F.monotonically_increasing_id(), "_after": F.lit(after)})
-    )
+    # Choosing ranges means computing the rows one more time, which a small input is not worth.
+    in_order = rows.repartition(1).sortWithinPartitions(*order) if is_small(rows) else rows.orderBy(*order)
+    indexed = materialize(in_order.withColumns({name: F.monotonically_increasing_id(), "_after": F.lit(after)}))
     index = F.col(name).bitwiseAND((1 << _INDEX_BITS) - 1)
     number = F.col("_after") + _rows_before(indexed, F.shiftright(name, _INDEX_BITS).cast("int")) + index + 1
     return indexed.withColumn(name, number if where is None else F.when(where, number)).drop("_after")
