@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardloom.operators.joins import lookup
+from wardloom.operators.joins import Salting
 from wardloom.operators.temporal import asof_join
 from wardloom.sources.scratch import materialize
 
@@ -94,14 +94,12 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     is_whole = ~F.col("is_truncated").eqNullSafe(True) & F.isnotnull("payload")
     role = F.when((kind == "revisit") & says_not_modified, kind).when((kind == "response") & is_whole, kind)
     # The as-of join moves only headers. A payload is fetched afterwards, by the hash of its record.
-    identity = F.struct("record_id", F.xxhash64("url", "date", "headers", "payload_digest", "payload").alias("digest"))
-    keyed = records.select(
-        "record_id", "url", "date", "status", "headers", "payload_digest", role.alias("role"), identity.alias("identity")
-    )
-    index = materialize(keyed).withColumn("canonical_url", canonical_url(F.col("url")))
-    stored = F.struct("identity", "date", "headers", "payload_digest").alias("stored")
+    identity = F.concat_ws(" ", "record_id", F.xxhash64("url", "date", "headers", "payload_digest", "payload"))
+    keys = role.alias("role"), identity.alias("identity"), canonical_url(F.col("url")).alias("canonical_url")
+    index = materialize(records.select("record_id", "url", "date", "status", "headers", "payload_digest", *keys))
+    stored = F.struct("identity", "record_id", "date", "headers", "payload_digest").alias("stored")
     matched = asof_join(
-        index.where("role = 'revisit'").withColumn("digest", F.col("identity.digest")).drop("identity"),
+        index.where("role = 'revisit'").withColumn("digest", F.xxhash64("identity")).drop("identity"),
         index.where("role = 'response' AND status = 200").select("canonical_url", "date", stored),
         "canonical_url",
         row_id="digest",
@@ -118,13 +116,21 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         "canonical_url",
         "date",
         "outcome",
-        F.col("stored.identity.record_id").alias("response_id"),
+        F.col("stored.record_id").alias("response_id"),
         F.col("stored.date").alias("response_date"),
         F.when(is_resolved, _merge_headers(F.col("stored.headers"), F.col("headers"))).alias("headers"),
         F.when(is_resolved, F.col("stored.identity")).alias("identity"),
+        "digest",
     )
-    payloads = records.where(kind == "response").select(identity.alias("identity"), "payload").dropDuplicates(["identity"])
-    return lookup(materialize(judged), {"identity": payloads}, "left").drop("identity")
+    payloads = records.where(kind == "response").select(identity.alias("identity"), "payload")
+    return _with_payloads(materialize(judged), payloads).drop("digest")
+
+
+def _with_payloads(revisits: DataFrame, payloads: DataFrame) -> DataFrame:
+    """Join on ``identity``, spreading a much revisited response. Repeats go in the join's own shuffle."""
+    (salting,) = Salting.for_each(revisits, [["identity"]])
+    copies = salting.replicate(payloads).dropDuplicates(salting.join_keys)
+    return salting.scatter(revisits).join(copies, salting.join_keys, "left").drop(*salting.join_keys)
 
 
 def _fields(head: Column) -> Column:
@@ -156,7 +162,9 @@ def _outcome() -> Column:
     same_algorithm = F.substring_index(digest, ":", 1) == F.substring_index(stored_digest, ":", 1)
     same_digest = F.when(same_algorithm, digest == stored_digest)
     has_none = F.coalesce(etag, stored_etag, modified, stored_modified).isNull()
-    agree = F.coalesce(F.when(~same_digest, False), same_etag, modified == stored_modified, same_digest, F.when(has_none, True))
+    agree = F.coalesce(
+        F.when(~same_digest, False), same_etag, modified == stored_modified, same_digest, F.when(has_none, True)
+    )
     return (
         F.when(F.isnull("canonical_url") | F.isnull("date"), "malformed")
         .when(F.isnull("stored"), "no_earlier_response")
