@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardloom.llm.arrays import gram_hashes, offsets_of, ranges, run_offsets
+from wardloom.llm.arrays import gram_hashes, mix, offsets_of, ranges, run_offsets
 from wardloom.llm.rows import doc_id
 from wardloom.llm.tally import REQUESTS, Tally
 from wardloom.llm.text import as_text, split_words
@@ -120,7 +120,8 @@ class _Shard:
         starts = self.words.window_starts(self.window)
         anchors = lowest[starts].astype(np.uint32)
         cuts = run_offsets(anchors)
-        return grams[anchors[cuts[:-1]]], starts[cuts[:-1]], np.diff(cuts)
+        # Anchors are the lowest hashes, so they are scrambled once more to spread evenly over the tally's groups.
+        return mix(grams[anchors[cuts[:-1]]]), starts[cuts[:-1]], np.diff(cuts)
 
     def passages(self, anchor_totals: np.ndarray, crowded_anchor: int) -> pa.Table:
         """The distinct passages around recurring anchors, each at its first place in the shard."""
