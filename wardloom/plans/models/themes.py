@@ -64,9 +64,9 @@ def diagnosis_themes(
 def _word_weights(uses: DataFrame, stay_count: int, themes: int) -> DataFrame:
     """The ``weight`` of each ``word`` that is in more than one diagnosis."""
     rarity = F.least(F.log((stay_count + 1) / F.col("count")), F.lit(math.log(2 * themes)))
-    recurring = materialize(uses.groupBy("word").count().where("count > 1").select("word", rarity.alias("rarity")))
+    rarities = materialize(uses.groupBy("word").count().withColumn("rarity", rarity))
     share = F.col("rarity") / F.sum("rarity").over(Window.partitionBy("admission_id"))
-    shares = lookup(uses, {"word": recurring}).withColumn("share", share)
+    shares = lookup(uses, {"word": rarities}).withColumn("share", share).where("count > 1")
     # Rounding lets words that always occur together tie, whatever the order of summing.
     weight = F.round(F.avg(F.pow("share", _POWER)) ** (1 / _POWER), 6)
     return materialize(shares.groupBy("word").agg(weight.alias("weight")))
