@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import io
 import random
 import re
 import string
+from contextlib import redirect_stdout
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,5 +49,12 @@ def documents(spark: SparkSession, rows: list) -> DataFrame:
     return docs.select("*", *(F.lit("extra").alias(name) for name in CLASHING))
 
 
+def shuffles_of(column: str, rows: DataFrame) -> int:
+    """How many shuffles in the plan carry the column."""
+    with redirect_stdout(io.StringIO()) as plan:
+        rows.explain("formatted")
+    return len(re.findall(rf"\) Exchange\nInput .*\b{column}#", plan.getvalue()))
+
+
 def in_order(rows: list) -> list[tuple]:
     return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])

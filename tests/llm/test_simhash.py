@@ -5,7 +5,7 @@ import pytest
 import xxhash
 
 from tests.helpers import frame, rows_of
-from tests.llm.corpus import ODD_ROWS, documents, in_order, prose, words_of
+from tests.llm.corpus import ODD_ROWS, documents, in_order, prose, shuffles_of, words_of
 from wardloom.llm.simhash import drop_near_duplicates, link_fingerprints, near_duplicate_groups
 
 
@@ -66,5 +66,9 @@ def test_groups_match_plain_python_and_one_row_of_each_stays(spark):
     assert rows_of(kept, "doc_id") == in_order([(lowest(min(members)),) for members in set(group.values())])
 
 
+def test_dropping_copies_shuffles_the_texts_once(spark, as_if_huge):
+    assert shuffles_of("row", drop_near_duplicates(documents(spark, [(1, "a")]))) == 1
+
+
 def test_no_rows_give_no_rows(spark):
     assert near_duplicate_groups(documents(spark, [])).count() == 0

@@ -64,13 +64,15 @@ def drop_near_duplicates(
 
     Null ids come last. Among equal ids a hash of the row decides, and of a repeated row one copy stays.
     """
-    identity = F.struct(F.isnull("doc_id").alias("lacks_id"), doc_id(), F.xxhash64("text").alias("digest"))
-    prints = materialize(docs.select(identity.alias("identity"), simhash("text", shingle_words).alias("fingerprint")))
-    lowest = _lowest_in_group(prints, "identity", max_distance, task_rows)
-    survivors = lowest.where("own = lowest").select(F.col("lowest").alias("identity"))
-    rows = docs.select(F.struct("*").alias("row"), identity.alias("identity"), tie_breaker(docs).alias("tie"))
-    copy = F.row_number().over(Window.partitionBy("identity").orderBy("tie"))
-    return rows.join(survivors, "identity", "left_semi").withColumn("copy", copy).where("copy = 1").select("row.*")
+    parts = {"lacks_id": F.isnull("doc_id"), "id": F.zeroifnull(doc_id()), "digest": F.xxhash64("text")}
+    keys = [part.alias(name) for name, part in parts.items()]
+    prints = docs.select(F.struct(*keys).alias("identity"), simhash("text", shingle_words).alias("fingerprint"))
+    survivors = _lowest_in_group(materialize(prints), "identity", max_distance, task_rows).where("own = lowest")
+    # With plain columns for keys, unlike with a struct, the window runs in the join's own shuffle.
+    rows = docs.select(F.struct("*").alias("row"), *keys, tie_breaker(docs).alias("tie"))
+    rows = rows.join(survivors.select("lowest.*"), list(parts), "left_semi")
+    copy = F.row_number().over(Window.partitionBy(*parts).orderBy("tie"))
+    return rows.withColumn("copy", copy).where("copy = 1").select("row.*")
 
 
 def _lowest_in_group(prints: DataFrame, value: str, max_distance: int, task_rows: int) -> DataFrame:
