@@ -225,11 +225,12 @@ def test_every_stay_gets_one_theme(spark, request, database):
 
 
 def test_a_themes_label_is_true_of_its_stays(spark, large_hospital):
-    ((theme_count, share_described),) = query(
+    ((theme_count, share_described, share_by_severity),) = query(
         large_hospital,
         diagnosis_themes(spark, large_hospital),
         r"""SELECT count(DISTINCT theme),
-                   avg(list_has_all(regexp_extract_all(lower(diagnosis), '[\p{L}\p{M}]+'), split(theme, ' '))::INTEGER)
+                   avg(list_has_all(regexp_extract_all(lower(diagnosis), '[\p{L}\p{M}]+'), split(theme, ' '))::INTEGER),
+                   avg((theme IN ('leve', 'grado medio', 'grave'))::INTEGER)
             FROM result JOIN admissions USING (admission_id)""",
     )
-    assert theme_count >= 15 and share_described >= 0.98
+    assert theme_count >= 15 and share_described >= 0.98 and share_by_severity < 0.01
