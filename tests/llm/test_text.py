@@ -22,6 +22,7 @@ def test_words_are_those_of_the_pattern_and_hash_alike_only_if_equal(texts):
     expected = [word.encode() for text in texts for word in words_of(text)]
     assert words.between(0, len(words)) == expected
     assert words.joined(np.arange(len(words))).to_pylist() == [" ".join(words_of(text)) for text in texts]
+    assert words.spaced()[0] == b" ".join([b"", *expected, b""])
     hashes = words.hashes().tolist()
     assert len(set(hashes)) == len(set(expected)) == len(set(zip(hashes, expected)))
 

@@ -20,6 +20,7 @@ from itertools import groupby, pairwise
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -113,7 +114,7 @@ class _Shard:
         anchor_words = max(2 * self.window // 5, 1)
         grams = gram_hashes(self.words.hashes(), anchor_words)
         # With the place in the low half, a sliding minimum finds the leftmost of the lowest hashes.
-        lowest = grams >> 32 << 32 | np.arange(len(grams), dtype=np.uint64)
+        lowest = (grams >> 32 << 32) | np.arange(len(grams), dtype=np.uint64)
         span, grams_per_window = 1, self.window - anchor_words + 1
         while step := min(span, grams_per_window - span):
             lowest, span = np.minimum(lowest[:-step], lowest[step:]), span + step
@@ -127,21 +128,21 @@ class _Shard:
         """The distinct passages around recurring anchors, each at its first place in the shard."""
         anchors, starts, n_windows = self.anchored_runs()
         totals = anchor_totals[np.unique(anchors, return_inverse=True)[1]]
-        runs = np.array([anchors.view(np.int64), starts, n_windows])[:, (totals > 1) & (totals <= crowded_anchor)]
-        if (crowded := totals > crowded_anchor).any():
-            alone = ranges(starts[crowded], n_windows[crowded])
-            routes = gram_hashes(self.words.hashes(), self.window)[alone].view(np.int64)
-            runs = np.hstack([runs, [routes, alone, np.ones_like(alone)]])
+        ordinary, crowded = (totals > 1) & (totals <= crowded_anchor), totals > crowded_anchor
+        alone = ranges(starts[crowded], n_windows[crowded])
+        starts, n_windows = np.append(starts[ordinary], alone), np.append(n_windows[ordinary], np.ones_like(alone))
 
-        routes, starts, n_windows = runs
         line, spaces = self.words.spaced()
         bounds = zip((spaces[starts] + 1).tolist(), spaces[starts + n_windows + self.window - 1].tolist())
         first_runs: dict[bytes, int] = {}
         repeats = [first_runs.setdefault(line[start:end], run) for run, (start, end) in enumerate(bounds)]
         firsts, copies = np.unique(np.array(repeats, np.int64), return_counts=True)
-        at = starts[firsts]
-        columns = [routes[firsts], *self.places(at), np.full_like(at, self.number), at, (copies == 1).astype(np.int64)]
-        return pa.table([*columns, pa.array(list(first_runs), pa.binary())], [*_PASSAGES, "passage"])
+
+        texts, at, by_anchor = list(first_runs), starts[firsts], anchors[ordinary][firsts[firsts < ordinary.sum()]]
+        by_text = np.fromiter(map(xxhash.xxh64_intdigest, texts[len(by_anchor) :]), np.uint64)
+        routes, is_single = np.append(by_anchor, by_text).view(np.int64), (copies == 1).astype(np.int64)
+        columns = [routes, *self.places(at), np.full_like(at, self.number), at, is_single]
+        return pa.table([*columns, pa.array(texts, pa.binary())], [*_PASSAGES, "passage"])
 
     def repeated_words(self, phrases: np.ndarray) -> np.ndarray:
         """Whether each word lies in an occurrence of one of the phrases, other than that at its origin."""

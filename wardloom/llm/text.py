@@ -21,6 +21,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 WHITE_SPACE = string.whitespace.encode()
 # Tasks work on this much text at a time, or on one text if that is longer.
 CHUNK_BYTES = 2 * 1024**2
+_WORDS_IN_CACHE = 8192
 
 # Byte classes: a token is a run of bytes of one class other than 0.
 _PUNCTUATION = string.punctuation.encode()
@@ -60,28 +61,42 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each whole word: the sum of the scrambled eight-byte pieces, each with its place."""
-        lengths = self.ends - self.starts
-        pieces = (lengths + 7) >> 3
-        place = 8 * ranges(np.zeros_like(pieces), pieces)
-        filled = np.minimum(np.repeat(lengths, pieces) - place, 8)
         eight_bytes_at = np.ndarray(len(self.data), "<u8", self.data + bytes(8), strides=1)
-        values = eight_bytes_at[np.repeat(self.starts, pieces) + place] << (64 - 8 * filled).view(np.uint64)
-        return np.add.reduceat(mix(values + (place + filled).view(np.uint64) * GOLDEN), offsets_of(pieces)[:-1])
+
+        def scrambled(starts: np.ndarray, lengths: np.ndarray, place: np.ndarray | int) -> np.ndarray:
+            filled = np.minimum(lengths - place, 8)
+            values = eight_bytes_at[starts + place] << (64 - 8 * filled).view(np.uint64)
+            return mix(values + (place + filled).view(np.uint64) * GOLDEN)
+
+        hashes = np.empty(len(self), np.uint64)
+        for some in (slice(at, at + _WORDS_IN_CACHE) for at in range(0, len(self), _WORDS_IN_CACHE)):
+            starts, lengths = self.starts[some], self.ends[some] - self.starts[some]
+            hashes[some] = scrambled(starts, lengths, 0)
+            longer = np.flatnonzero(lengths > 8)
+            n_more = (lengths[longer] - 1) >> 3
+            words, place = np.repeat(longer, n_more), 8 * ranges(np.ones_like(n_more), n_more)
+            np.add.at(hashes[some], words, scrambled(starts[words], lengths[words], place))
+        return hashes
 
     def joined(self, chosen: np.ndarray) -> pa.Array:
         """For each text, those of its words whose numbers are in the ascending ``chosen``, joined by one space."""
-        return self._join(chosen, np.searchsorted(chosen, self.offsets))
+        buffers = pa.py_buffer(self._edges()), pa.py_buffer(self.data)
+        words = pa.LargeStringArray.from_buffers(2 * len(self), *buffers).take(2 * chosen)
+        by_text = pa.LargeListArray.from_arrays(np.searchsorted(chosen, self.offsets), words)
+        return pc.binary_join(by_text, pa.scalar(" ", pa.large_string()))
 
     def spaced(self) -> tuple[bytes, np.ndarray]:
         """All words with one space around each, and the place of each space: word i follows space i."""
-        line = self._join(np.arange(len(self)), np.array([0, len(self)]))[0].as_buffer().to_pybytes()
-        return b" " + line + b" ", offsets_of(self.ends - self.starts + 1)
-
-    def _join(self, chosen: np.ndarray, offsets: np.ndarray) -> pa.Array:
-        edges = np.append(np.column_stack([self.starts, self.ends]), len(self.data))
-        with_gaps = pa.LargeStringArray.from_buffers(2 * len(self), pa.py_buffer(edges), pa.py_buffer(self.data))
-        groups = pa.LargeListArray.from_arrays(offsets, with_gaps.take(2 * chosen))
-        return pc.binary_join(groups, pa.scalar(" ", pa.large_string()))
+        spaces, stretches = offsets_of(self.ends - self.starts + 1), np.diff(self._edges(), prepend=0)
+        in_word = np.repeat(np.tile([False, True], len(self) + 1)[:-1], stretches)
+        line, is_filled = np.full(spaces[-1] + 1, ord(" "), np.uint8), np.ones(spaces[-1] + 1, bool)
+        is_filled[spaces] = False
+        line[is_filled] = np.frombuffer(self.data, np.uint8)[in_word]
+        return line.tobytes(), spaces
+
+    def _edges(self) -> np.ndarray:
+        """The start and the end of each word in turn, and the end of the data."""
+        return np.append(np.column_stack([self.starts, self.ends]), len(self.data))
 
 
 def utf8(texts: pa.Array) -> tuple[bytes, np.ndarray]:
