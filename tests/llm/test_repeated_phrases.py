@@ -44,6 +44,17 @@ def test_odd_rows(spark, rows):
     assert rows_of(remove_repeated_phrases(documents(spark, rows)), *COLUMNS) == brute_force(rows, 20)
 
 
+def test_rows_repeated_beyond_a_shard_are_dealt_once_and_all_returned(spark, at_any_size):
+    ordinary = [(n, f"{prose(n % 7, 25)} {prose(n, 10)}") for n in range(40)]
+    hot = [ordinary[3], (20, prose(5, 25)), (None, prose(1, 30)), (None, None)]
+    rows = [*ordinary, ordinary[9], *hot * 200]
+    with mock.patch.object(repeated_phrases, "_clean_in_shards", wraps=repeated_phrases._clean_in_shards) as clean:
+        cleaned = remove_repeated_phrases(documents(spark, rows), shard_bytes=6000)
+    assert clean.call_args.args[0].count() == len(set(rows)) + 1
+    assert cleaned.columns == ["doc_id", "n_words", "n_removed", "removed", "kept_text"]
+    assert rows_of(cleaned, *COLUMNS) == brute_force(rows, 20)
+
+
 def test_a_phrase_does_not_run_from_one_document_into_the_next(spark):
     rows = [(1, "a b c"), (2, "x a b c y a b c"), (3, "a b"), (4, "c")]
     removed = rows_of(remove_repeated_phrases(documents(spark, rows), window=3), "doc_id", "removed")

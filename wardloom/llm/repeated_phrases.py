@@ -21,13 +21,15 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardloom.llm.arrays import gram_hashes, mix, offsets_of, ranges, run_offsets
 from wardloom.llm.rows import doc_id
 from wardloom.llm.tally import REQUESTS, Tally
 from wardloom.llm.text import as_text, split_words
+from wardloom.operators.joins import lookup
+from wardloom.sources.scratch import materialize
 
 SHARD_BYTES = 3 * 1024**2
 # An anchor that occurs more often than this is given up, and its windows are routed one by one.
@@ -38,6 +40,8 @@ _MAX_STITCHED_WORDS = 4096
 _ROW_BYTES = 64
 _BYTES_PER_ANCHOR = 16
 
+# Rows that agree in these are repeats of one document. Neither is ever null, so they can be joined on.
+_DOCUMENT = ("key", "digest")
 # A place in the corpus is a document's rank and digest, which order the documents, and a word number.
 _PLACE = ("rank", "digest", "start")
 # ``at`` is where a shard first has the words, and ``is_single`` is 1 if it has that passage nowhere else.
@@ -61,11 +65,36 @@ def remove_repeated_phrases(
     """
     if window < 1:
         raise ValueError("window must be at least 1")
-    (corpus_bytes,) = docs.agg(F.zeroifnull(F.sum(F.zeroifnull(F.octet_length("text")) + _ROW_BYTES))).first()
-    texts = docs.select(doc_id(), as_text().alias("text"), F.xxhash64("text").alias("digest"))
-    shard = F.pmod(F.xxhash64("doc_id", "digest"), F.lit(corpus_bytes // shard_bytes + 1))
+    texts = docs.select(doc_id(), as_text().alias("text"), F.xxhash64("text").alias("digest")).withColumn("key", _key())
+    size = F.max(F.zeroifnull(F.octet_length("text"))).cast("long") + _ROW_BYTES
+    sizes = texts.groupBy(*_DOCUMENT).agg(size.alias("size"), (size * (F.count("*") - 1)).alias("in_repeats"))
+    overflows = F.col("in_repeats") > shard_bytes
+    dealt_bytes = F.col("size") + F.when(overflows, 0).otherwise(F.col("in_repeats"))
+    corpus_bytes, n_overflowing = sizes.agg(F.zeroifnull(F.sum(dealt_bytes)), F.count_if(overflows)).first()
+    if not n_overflowing:
+        return _clean_in_shards(texts, corpus_bytes, window, shard_bytes, crowded_anchor).drop("digest")
+
+    # The repeats of a row share a shard. Where they would overflow it, only one is dealt and the others get its result.
+    hot = {_DOCUMENT: materialize(sizes.where(overflows).select(*_DOCUMENT))}
+    repeats = lookup(texts, hot, "left_semi")
+    dealt = lookup(texts, hot, "left_anti").unionByName(materialize(repeats.distinct()))
+    cleaned = _clean_in_shards(dealt, corpus_bytes, window, shard_bytes, crowded_anchor)
+    cleaned = materialize(cleaned.withColumn("key", _key()))
+    copied = lookup(repeats.select(*_DOCUMENT), {_DOCUMENT: materialize(lookup(cleaned, hot, "left_semi"))})
+    return lookup(cleaned, hot, "left_anti").unionByName(copied).drop(*_DOCUMENT)
+
+
+def _key() -> Column:
+    return F.xxhash64("doc_id", "digest")
+
+
+def _clean_in_shards(
+    texts: DataFrame, corpus_bytes: int, window: int, shard_bytes: int, crowded_anchor: int
+) -> DataFrame:
+    """The result for each row of ``texts``, with its ``digest``."""
+    shard = F.pmod("key", F.lit(corpus_bytes // shard_bytes + 1))
     # All three passes group by shard, so Spark shuffles the texts once and reads that shuffle three times.
-    shards = texts.withColumn("shard", shard).groupBy("shard")
+    shards = texts.select("doc_id", "text", "digest", shard.alias("shard")).groupBy("shard")
     tally = Tally.for_keys(corpus_bytes // _BYTES_PER_ANCHOR)
 
     def count_anchors(rows: pa.Table) -> pa.Table:
@@ -84,7 +113,7 @@ def remove_repeated_phrases(
     passages = shards.cogroup(answers.groupBy("asker")).applyInArrow(propose, f"{_longs(_PASSAGES)}, passage binary")
     in_order = passages.repartition("route").sortWithinPartitions("route", *_PLACE)
     phrases = in_order.mapInArrow(lambda batches: _confirm(batches, window), _longs(_PHRASES))
-    return shards.cogroup(phrases.groupBy("home")).applyInArrow(locate, _RESULT)
+    return shards.cogroup(phrases.groupBy("home")).applyInArrow(locate, f"{_RESULT}, digest long")
 
 
 def _longs(names: tuple[str, ...]) -> str:
@@ -177,6 +206,7 @@ class _Shard:
                 "n_removed": np.diff(offsets_of(is_removed)[offsets]),
                 "removed": pa.ListArray.from_arrays(np.searchsorted(stretches[0], offsets), spans),
                 "kept_text": self.words.joined(np.flatnonzero(~is_removed)).cast(pa.string()),
+                "digest": self.digests,
             }
         )
 
