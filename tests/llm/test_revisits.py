@@ -41,6 +41,23 @@ def test_spellings_of_a_url_share_a_key(spark):
     assert dict(urls.select("url", canonical_url(F.col("url"))).collect()) == keys
 
 
+def test_record_fields_are_found_by_their_whole_name_in_any_case_and_only_in_the_warc_head(spark):
+    fields = ["X-WARC-Profile: no", "warc-PAYLOAD-digest:\tsha1:\r\n  A ", "WARC-Payload-Digest: B", "WARC-Truncated:"]
+    records = [(record("a", "İ", 1, 200, fields=fields),), (record("b", "", 1, 200, "WARC-Truncated: length"),)]
+    parsed = parse_records(frame(spark, "record binary", records))
+    assert rows_of(parsed, "record_id", "url", "profile", "payload_digest", "is_truncated") == [
+        ("a", "http://example.com/İ", None, "sha1: A", True),
+        ("b", "http://example.com/", None, None, False),
+    ]
+
+
+def test_responses_of_one_date_are_chosen_between_alike_in_any_order(spark):
+    tied = [record("same", "page", 1, 200, f"X-Version: {n}", payload=b"%d" % (n // 2)) for n in range(6)]
+    records = [*tied, record("again", "page", 2, 304)]
+    (forward,), (backward,) = resolve(spark, records).collect(), resolve(spark, records[::-1]).collect()
+    assert forward == backward and int(forward.payload) == int(forward.headers[0].value) // 2
+
+
 def test_validators_decide_and_only_permitted_headers_are_merged(spark):
     strong, weak, other, modified = 'ETag: "a"', 'etag: W/"a"', 'ETag: "b"', "Last-Modified: Monday"
     cases = {

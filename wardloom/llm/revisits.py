@@ -38,23 +38,23 @@ def parse_records(raw: DataFrame) -> DataFrame:
     warc_head, both_heads = (F.substring_index(F.col("record").cast("string"), _BLANK_LINE, count) for count in (1, 2))
     heads = raw.select(
         "record",
-        _fields(F.make_valid_utf8(warc_head)).alias("fields"),
+        _unfolded(F.make_valid_utf8(warc_head)).alias("warc_head"),
         (F.octet_length(warc_head) + len(_BLANK_LINE)).alias("block_at"),
         (F.octet_length(both_heads) + len(_BLANK_LINE)).alias("payload_at"),
     ).selectExpr("*", "make_valid_utf8(string(substring(record, block_at + 1, payload_at - block_at))) AS http_head")
-    fields, size = F.col("fields"), F.octet_length("record")
-    length = _header(fields, "content-length").try_cast("int")
+    head, size = F.col("warc_head"), F.octet_length("record")
+    length = _field(head, "content-length").try_cast("int")
     block_end = F.when(length >= 0, F.try_add(length, "block_at"))
     status = F.regexp_extract("http_head", r"^HTTP/[0-9.]+ ([0-9]{3})\b", 1).try_cast("int")
     payload = F.substring("record", F.col("payload_at") + 1, block_end - F.col("payload_at"))
     return heads.select(
-        _header(fields, "warc-record-id").alias("record_id"),
-        _header(fields, "warc-type").alias("warc_type"),
-        F.btrim(_header(fields, "warc-target-uri"), F.lit("<>")).alias("url"),
-        _header(fields, "warc-date").try_cast("timestamp").alias("date"),
-        _header(fields, "warc-profile").alias("profile"),
-        _header(fields, "warc-payload-digest").alias("payload_digest"),
-        (_header(fields, "warc-truncated").isNotNull() | ~(block_end <= size).eqNullSafe(True)).alias("is_truncated"),
+        _field(head, "warc-record-id").alias("record_id"),
+        _field(head, "warc-type").alias("warc_type"),
+        F.btrim(_field(head, "warc-target-uri"), F.lit("<>")).alias("url"),
+        _field(head, "warc-date").try_cast("timestamp").alias("date"),
+        _field(head, "warc-profile").alias("profile"),
+        _field(head, "warc-payload-digest").alias("payload_digest"),
+        (_field(head, "warc-truncated").isNotNull() | ~(block_end <= size).eqNullSafe(True)).alias("is_truncated"),
         status.alias("status"),
         F.when(status.isNotNull(), _fields(F.col("http_head"))).alias("headers"),
         F.when(status.isNotNull(), payload).alias("payload"),
@@ -93,19 +93,20 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     says_not_modified = F.coalesce(F.col("profile").endswith("/server-not-modified"), F.col("status") == 304)
     is_whole = ~F.col("is_truncated").eqNullSafe(True) & F.isnotnull("payload")
     role = F.when((kind == "revisit") & says_not_modified, kind).when((kind == "response") & is_whole, kind)
-    # The as-of join moves only headers. A payload is fetched afterwards, by the hash of its record.
-    identity = F.concat_ws(" ", "record_id", F.xxhash64("url", "date", "headers", "payload_digest", "payload"))
+    # The as-of join moves only headers. A payload is fetched afterwards, by a key for which none need be parsed again.
+    identity = F.concat_ws(" ", "record_id", F.xxhash64("url", "date", "payload"))
     keys = role.alias("role"), identity.alias("identity"), canonical_url(F.col("url")).alias("canonical_url")
     index = materialize(records.select("record_id", "url", "date", "status", "headers", "payload_digest", *keys))
+    index = index.withColumn("digest", F.xxhash64("identity", "headers", "payload_digest"))
     stored = F.struct("identity", "record_id", "date", "headers", "payload_digest").alias("stored")
     matched = asof_join(
-        index.where("role = 'revisit'").withColumn("digest", F.xxhash64("identity")).drop("identity"),
-        index.where("role = 'response' AND status = 200").select("canonical_url", "date", stored),
+        index.where("role = 'revisit'").drop("identity"),
+        index.where("role = 'response' AND status = 200").select("canonical_url", "date", "digest", stored),
         "canonical_url",
         row_id="digest",
         row_time="date",
         history_time="date",
-        preference=F.xxhash64("stored.identity"),
+        preference=F.col("digest"),
         values=["stored"],
         strict=True,
     )
@@ -133,9 +134,18 @@ def _with_payloads(revisits: DataFrame, payloads: DataFrame) -> DataFrame:
     return salting.scatter(revisits).join(copies, salting.join_keys, "left").drop(*salting.join_keys)
 
 
+def _unfolded(head: Column) -> Column:
+    return F.regexp_replace(head, r"\r\n[ \t]+", " ")
+
+
+def _field(unfolded_head: Column, name: str) -> Column:
+    """The value of the first line of this name. Unlike a search among ``_fields``, this is compiled code."""
+    return F.btrim(F.get(F.regexp_extract_all(unfolded_head, F.lit(rf"\n(?i){name}:([^\r\n]*)")), 0), F.lit(" \t"))
+
+
 def _fields(head: Column) -> Column:
     """The named lines after the first line of a head, with folded lines joined."""
-    lines = F.regexp_extract_all(F.regexp_replace(head, r"\r\n[ \t]+", " "), F.lit(r"\n([^:\r\n]+:[^\r\n]*)"))
+    lines = F.regexp_extract_all(_unfolded(head), F.lit(r"\n([^:\r\n]+:[^\r\n]*)"))
 
     def field(line: Column) -> Column:
         name = F.substring_index(line, ":", 1)
