@@ -49,6 +49,16 @@ def test_the_chain_catches_held_out_documents_and_leans_on_earlier_categories(sp
     assert verdicts == [(a, b, a or b) for a, b in [*flags[2400:], (True, False), (False, False)]]
 
 
+def test_the_chain_catches_forms_of_an_insult_that_no_label_shows(spark):
+    def word(n):
+        return ("grumzap" if n % 5 == 0 else "pleasant") + prose(-n, 3).replace(" ", "")
+
+    docs = documents(spark, [(n, f"{prose(n, 30)} {word(n)}") for n in range(600)])
+    labels = frame(spark, "doc_id bigint, toxic int", [(n, int(n % 5 == 0)) for n in range(400)])
+    held_out = rows_of(score_toxicity(docs, fit_chain(docs, labels, ["toxic"])), "doc_id", "flagged")[400:]
+    assert held_out == [(n, n % 5 == 0) for n in range(400, 600)]
+
+
 def test_the_sample_is_bounded_and_out_of_fold_predictions_know_nothing_of_their_own_labels(spark):
     docs = documents(spark, [(n, prose(n, 300)) for n in range(500)])
     coins = list(enumerate(np.random.default_rng(0).integers(0, 2, 500).tolist()))

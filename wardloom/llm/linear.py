@@ -8,7 +8,7 @@ Every feature of the sample can enter a model; an L1 penalty decides.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -29,10 +29,14 @@ _FEATURE_MASK = (1 << _HASH_BITS) - 1
 _PASSES, _SWEEPS, _NEW_FEATURES, _TOLERANCE = 10, 6, 16, 0.02
 
 
-def hashed_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of text number and feature, in order of text."""
+def hashed_features(texts: pa.Array, stem_bytes: Sequence[int] = ()) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of text number and feature, in order of text.
+
+    Besides itself, a term gives a stem of each length in ``stem_bytes`` that it exceeds, which its other forms share.
+    """
     terms = split_terms(texts, punctuation=True)
-    pairs = np.sort((terms.owners() << _HASH_BITS) | (terms.hashes() >> (64 - _HASH_BITS)).view(np.int64))
+    owners = terms.owners()
+    pairs = np.sort(_packed(owners, terms.hashes()))
     repeats = run_offsets(pairs)
     pairs = pairs[repeats[:-1]]
 
@@ -43,9 +47,19 @@ def hashed_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     steps = (2 * np.log2(ratios)).astype(np.int64)
     shapes = (pairs[firsts, None] & ~_FEATURE_MASK) | (2 * steps + [0, 1])
     pairs = np.insert(pairs, np.repeat(firsts, 2), shapes.ravel())
+
+    for length in stem_bytes:
+        longer = terms.ends - terms.starts > length
+        stems = replace(terms, ends=np.minimum(terms.starts + length, terms.ends))
+        pairs = np.sort(np.append(pairs, _packed(owners, stems.hashes())[longer]))
+        pairs = pairs[run_offsets(pairs)[:-1]]
     return pairs >> _HASH_BITS, (pairs & _FEATURE_MASK).astype(np.int32)
 
 
+def _packed(owners: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    return (owners << _HASH_BITS) | (hashes >> (64 - _HASH_BITS)).view(np.int64)
+
+
 @dataclass(frozen=True)
 class Sample:
     """Labelled examples. Feature i is in the examples ``holders[offsets[i]:offsets[i + 1]]``; NaN is no label."""
@@ -57,7 +71,9 @@ class Sample:
     holders: np.ndarray
 
 
-def draw_sample(docs: DataFrame, labels: DataFrame, max_examples: int, seed: int) -> Sample:
+def draw_sample(
+    docs: DataFrame, labels: DataFrame, max_examples: int, seed: int, stem_bytes: Sequence[int] = ()
+) -> Sample:
     """The features of the documents of at most ``max_examples`` rows of ``labels``, drawn by a hash of their id.
 
     ``labels`` has one row per ``doc_id``, and numbers in its other columns.
@@ -66,7 +82,8 @@ def draw_sample(docs: DataFrame, labels: DataFrame, max_examples: int, seed: int
     values = F.array(*(column(name).cast("double") for name in names)).alias("values")
     drawn = materialize(labels.select("doc_id", values, F.xxhash64(F.lit(seed), "doc_id").alias("draw")))
     labelled = docs.select(doc_id(), "text").join(F.broadcast(lowest_draws(drawn, max_examples)), "doc_id")
-    examples = materialize(labelled.select("draw", "values", map_texts(_feature_lists, "array<int>").alias("features")))
+    lists = map_texts(lambda texts: _feature_lists(texts, stem_bytes), "array<int>")
+    examples = materialize(labelled.select("draw", "values", lists.alias("features")))
 
     entries = np.array(sorted(examples.groupBy("draw").agg(F.sum(F.size("features") + 1)).collect()), np.int64)
     draws, sizes = entries.reshape(-1, 2).T
@@ -193,6 +210,6 @@ class _Fit:
             self.cuts[cut] += np.clip(-slope / curvature, -min(gaps[0] / 2, 1), min(gaps[1] / 2, 1))
 
 
-def _feature_lists(texts: pa.Array) -> pa.Array:
-    owners, features = hashed_features(texts)
+def _feature_lists(texts: pa.Array, stem_bytes: Sequence[int]) -> pa.Array:
+    owners, features = hashed_features(texts, stem_bytes)
     return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(len(texts) + 1)), features)

@@ -25,6 +25,8 @@ from wardloom.llm.linear import (
 from wardloom.llm.rows import column, doc_id
 from wardloom.llm.text import map_texts
 
+# Abuse comes in more inflections and compounds than the labels show, so words also count by stems of these lengths.
+STEM_BYTES = (4, 6)
 # The model of each category, in the order in which they are applied.
 Chain = Mapping[str, CumulativeLogit]
 
@@ -48,7 +50,7 @@ def fit_chain(
         raise ValueError("a chain needs a category and at least two folds")
     flags = (F.max(column(name).cast("double") > 0).alias(name) for name in categories)
     agreed = labels.groupBy(doc_id()).agg(*flags).dropna(subset="doc_id")
-    sample = draw_sample(docs, agreed, max_examples, seed)
+    sample = draw_sample(docs, agreed, max_examples, seed, STEM_BYTES)
     chain, earlier = {}, []
     for name in categories:
         chain[name], _ = fit_cumulative_logit(sample, sample.labels[name], 2, penalty, earlier)
@@ -77,7 +79,7 @@ def score_toxicity(docs: DataFrame, chain: Chain, *, threshold: float = 0.5) ->
     names = [f"p_{category}" for category in chain]
 
     def score(texts: pa.Array) -> pa.Array:
-        features, probabilities = hashed_features(texts), []
+        features, probabilities = hashed_features(texts, STEM_BYTES), []
         for model in chain.values():
             probabilities.append(model.tails(len(texts), *features, probabilities)[:, 0])
         flagged = np.max(probabilities, axis=0) > threshold
