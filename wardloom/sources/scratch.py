@@ -55,14 +55,15 @@ def temporary_scope() -> Iterator[None]:
             folder.discard()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a temporary Parquet table and return that table.
+def materialize(rows: DataFrame, **options: str) -> DataFrame:
+    """Compute ``rows`` once into a temporary Parquet table, written with ``options``, and return that table.
 
     Besides cutting the lineage, this gives later steps column pruning and a true size to plan joins by.
     """
     spark = rows.sparkSession
     folder = temporary_folder(spark)
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder, mode="append")
+    unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+    rows.write.options(**unmarked, **options).parquet(folder, mode="append")
     return spark.read.schema(rows.schema).parquet(folder)
 
 
