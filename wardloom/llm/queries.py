@@ -1,14 +1,17 @@
 """The corpus operators with their production settings, as functions of a session and a folder of tables.
 
-The folder holds ``documents.parquet`` (doc_id, text, source), ``labels.parquet`` (doc_id, quality) and
-``benchmark.parquet`` (item_id, text). Each function reports on every document; long outputs come as digests.
+The folder holds ``documents.parquet`` (doc_id, text, lang, source), ``labels.parquet`` (doc_id, quality) and
+``benchmark.parquet`` (item_id, text). Each function covers every document; long outputs come as digests.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardloom.llm.collocations import mine_collocations
 from wardloom.llm.cross_entropy import cross_entropy_difference
 from wardloom.llm.decontamination import find_contamination
 from wardloom.llm.mixing import plan_mix
@@ -18,6 +21,8 @@ from wardloom.llm.quality_rules import judge_quality
 from wardloom.llm.repeated_phrases import remove_repeated_phrases
 from wardloom.llm.rows import broadcast_if_few
 from wardloom.llm.simhash import near_duplicate_groups
+from wardloom.llm.token_files import read_token_files, write_token_files
+from wardloom.sources.scratch import temporary_folder
 
 NEAR_DUPLICATES = {"shingle_words": 3, "max_distance": 2}
 TRAINING_MIX = {"weights": (5, 2, 1), "share": 1.5, "max_epochs": 2}
@@ -77,5 +82,23 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of two or three words that hang together most closely in each language."""
+    return mine_collocations(read_table(spark, folder, "documents"), min_count=10, absorbing_percent=50, top=2000)
+
+
+def token_file_index(
+    spark: SparkSession, folder: str, *, target: str | None = None, tokenizer_file: str | None = None
+) -> DataFrame:
+    """Write the documents as token files, and list from the files each one's place, size and the CRC-32 of its ids.
+
+    The files stay in ``target`` if that is given. The default tokenizer is the byte-level one in ``$TOKENIZER_DIR``.
+    """
+    target = target or temporary_folder(spark)
+    tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    write_token_files(read_table(spark, folder, "documents"), target, tokenizer_file, end_id=2)
+    return read_token_files(spark, target).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 def _listed(spans: str) -> Column:
     return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")

@@ -78,6 +78,11 @@ class Words:
             np.add.at(hashes[some], words, scrambled(starts[words], lengths[words], place))
         return hashes
 
+    def strings(self) -> pa.Array:
+        """Each word by itself."""
+        buffers = pa.py_buffer(self._edges()), pa.py_buffer(self.data)
+        return pa.LargeStringArray.from_buffers(2 * len(self), *buffers).take(np.arange(0, 2 * len(self), 2))
+
     def joined(self, chosen: np.ndarray) -> pa.Array:
         """For each text, those of its words whose numbers are in the ascending ``chosen``, joined by one space."""
         buffers = pa.py_buffer(self._edges()), pa.py_buffer(self.data)
@@ -118,6 +123,11 @@ def split_terms(texts: pa.Array, *, punctuation: bool = False) -> Words:
     return _split(plain, _MARK_CLASSES if punctuation else _TERM_CLASSES)
 
 
+def split_at_marks(texts: pa.Array, marks: bytes) -> Words:
+    """The runs of the ASCII characters ``marks``, and the runs of anything else but white space."""
+    return _split(texts, bytes(2 if byte in marks else _WORD_CLASSES[byte] for byte in range(256)))
+
+
 def _split(texts: pa.Array, classes: bytes) -> Words:
     data, bounds = utf8(texts)
     kinds = np.frombuffer(data.translate(classes), np.uint8)
