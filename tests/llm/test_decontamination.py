@@ -1,4 +1,7 @@
 import random
+from collections import Counter
+from itertools import product
+from unittest import mock
 
 import pytest
 from hypothesis import given, settings
@@ -6,7 +9,8 @@ from hypothesis import strategies as st
 
 from tests.helpers import frame, rows_of
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, in_order, prose
-from wardloom.llm.decontamination import closest_stretch, drop_contaminated, find_contamination
+from wardloom.llm import decontamination
+from wardloom.llm.decontamination import calibrate, closest_stretch, drop_contaminated, find_contamination
 from wardloom.llm.queries import benchmark_contamination, read_table
 
 
@@ -48,6 +52,46 @@ def test_items_edited_to_the_full_budget_reach_the_target_recall_and_nothing_els
     assert found <= expected and len(found) >= 0.99 * len(expected) and 560 <= len(expected) < 640
 
 
+def test_every_pattern_of_edits_is_found_at_the_start_in_the_middle_and_at_the_end_of_a_text(spark):
+    rng, texts, cases = random.Random(1), [], []
+    items = [prose(n, length).split() for n, length in enumerate([5, 12, 24, 40, 64, 100, 128] * 5)]
+    for item, edit, where, place in product(items, range(3), ("head", "tail", "run", "spread"), range(3)):
+        words, n_edits = list(item), len(item) // 4
+        first = {"head": 0, "tail": len(item) - n_edits}.get(where, rng.randrange(len(item) - n_edits))
+        for at in reversed(range(3, len(item), 4) if where == "spread" else range(first, first + n_edits)):
+            words[at : at + 1] = [[], [f"new{at}"], [f"new{at}", words[at]]][edit]
+        around = prose(1000 + len(texts), 40).split()
+        texts.append(around[: 20 * place] + words + around[20 * place :])
+        cases.append((where, place))
+
+    # An item cannot match a text that lacks more than a quarter of its words.
+    vocabularies = list(map(set, texts))
+    pairs = product(enumerate(vocabularies), enumerate(items))
+    near = [(n, m) for (n, held), (m, item) in pairs if 4 * sum(word not in held for word in item) <= len(item)]
+    distances = {(n, m, closest_stretch(items[m], texts[n])[0]) for n, m in near}
+    expected = {(n, m, distance) for n, m, distance in distances if 4 * distance <= len(items[m])}
+
+    docs = documents(spark, [(n, " ".join(text)) for n, text in enumerate(texts)])
+    rows = find_contamination(docs, benchmark_of(spark, list(enumerate(map(" ".join, items))))).collect()
+    found = {(row.doc_id, match.item_id, match.distance) for row in rows for match in row.matches}
+    missed, due = Counter(cases[n] for n, _, _ in expected - found), Counter(cases[n] for n, _, _ in expected)
+    assert found <= expected and len(expected) >= len(texts) and all(missed[case] <= 0.01 * due[case] for case in due)
+
+
+def test_a_higher_target_or_budget_takes_more_walks():
+    assert calibrate(0, 0.99, 0) < calibrate(0.25, 0.99, 0) < calibrate(0.25, 0.9999, 0) < calibrate(0.49, 0.9999, 0)
+
+
+def test_further_blocks_of_the_benchmark_write_no_text(spark):
+    benchmark = benchmark_of(spark, [(n, prose(n, 20)) for n in range(9)])
+    docs = documents(spark, [*ODD_ROWS, *[(1, " ".join(prose(n, 20) for n in range(9)))] * 2, (2, prose(4, 20))])
+    with mock.patch.object(decontamination, "materialize", wraps=decontamination.materialize) as writing:
+        clean, found = (job(docs, benchmark, block_bytes=500) for job in (drop_contaminated, find_contamination))
+    assert writing.call_count > 4 and not any("text" in call.args[0].columns for call in writing.call_args_list)
+    assert clean.columns == docs.columns and rows_of(clean, "doc_id", "text", "source") == in_order(ODD_ROWS)
+    assert rows_of(found.where("contaminated"), "doc_id", "matches.item_id") == [*[(1, [*range(9)])] * 2, (2, [4])]
+
+
 def test_a_very_long_item_is_judged_as_a_whole(spark):
     words = LONG_TEXT.split()[:4000]
     edited = ["changed" if at % 5 == 0 else word for at, word in enumerate(words)]

@@ -3,40 +3,42 @@
 Texts are compared as sequences of lower-cased terms, so case, spacing and punctuation do not matter. The CGK random
 walk (Chakraborty, Goldenberg and Koucký, 2016) maps sequences that are few edits apart to sequences that differ in few
 places. Items and item-sized windows of documents are embedded by the same walks, and a few sampled places of an
-embedding make an LSH key. Walks are repeated until items edited to the full budget collide at the target recall. Each
-collision is then verified by exact edit distance.
+embedding make an LSH key. Walks are repeated until items edited to the full budget, in whatever pattern, collide at the
+target recall. Each collision is then verified by exact edit distance.
 
-A window is embedded unless it provably cannot match: an edit breaks at most two of an item's pairs of neighbouring
-words, so a match keeps a known number of them (Ukkonen's q-gram bound). The walks drift apart over many edits, so a
+A window is embedded for an item unless it provably cannot match: an edit breaks at most two of the item's pairs of
+neighbouring words, so a match keeps some of its rarest ones, nearly in line (Ukkonen's q-gram bound). The work for a
+document thus depends on the items that it resembles, not on their number. The walks drift apart over many edits, so a
 very long item is indexed as consecutive pieces, one of which has at most its share of the edits, and verified whole.
 """
 
 from __future__ import annotations
 
-import logging
+import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cache
+from itertools import count, islice, pairwise, product
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardloom.llm.arrays import GOLDEN, gram_hashes, ranges, run_offsets
-from wardloom.llm.rows import doc_id
-from wardloom.llm.text import Words, as_text, map_texts, split_terms
+from wardloom.llm.arrays import GOLDEN, gram_hashes, mix, offsets_of, ranges, run_offsets
+from wardloom.llm.rows import broadcast_if_few, doc_id
+from wardloom.llm.text import as_text, map_texts, split_terms
+from wardloom.operators.joins import lookup
 from wardloom.sources.scratch import materialize
 
-log = logging.getLogger(__name__)
-
 # The benchmark is indexed in blocks of about this much text, and each block is one pass over the documents.
-BLOCK_BYTES = 2 * 1024**2
+BLOCK_BYTES = 12 * 1024**2
 MAX_WINDOW_TERMS = 128
-_KEYS_PER_WALK = 8
-_MAX_WALKS = 64
-_TRIALS = 400
-_VALUES_AT_ONCE = 1_000_000
+_KEYS_PER_WALK, _STEPS_PER_KEY = 8, 3
+_GRAMS_NEEDED = 3
+_HITS_AT_ONCE, _WINDOWS_AT_ONCE = 1_000_000, 4096
+_TRIAL_LENGTHS, _TRIALS = (4, 9, 20, 48, MAX_WINDOW_TERMS), 20
 _MATCHES = "array<struct<item_id: long, distance: int, end_term: long>>"
 
 
@@ -44,22 +46,44 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, **options) -> Data
     """For each row: ``doc_id``, whether it is ``contaminated``, and its ``matches``, by item id.
 
     A match has the ``item_id``, the least edit ``distance`` in terms between the item and any stretch of the text, and
-    the ``end_term`` before which that stretch ends. ``benchmark`` and ``options`` are those of ``index_benchmark``.
+    the ``end_term`` before which that stretch ends; of equally close ones, that which ends first. ``benchmark`` and
+    ``options`` are those of ``index_benchmark``.
 
-    Null and empty texts match nothing. Ids are only passed on, repeated rows are each returned, and no rows give no
-    rows.
+    Null and empty texts match nothing, and very long ones are searched whole. Ids are only passed on, repeated rows are
+    each returned, other columns are ignored, and no rows give no rows.
     """
-    rows = docs.select(doc_id(), "text", F.array().cast(_MATCHES).alias("matches"))
-    for block, index in enumerate(index_benchmark(benchmark, **options)):
-        rows = (materialize(rows) if block else rows).withColumn("matches", F.concat("matches", index.matches()))
+    last, earlier = _up_to_last_block(docs, benchmark, options)
+    rows = docs.select(doc_id(), _digest().alias("digest"), last.matches().alias("matches"))
+    if earlier is not None:
+        by_text = earlier.groupBy("digest").agg(F.flatten(F.collect_list("matches")).alias("earlier"))
+        rows = lookup(materialize(rows), {"digest": materialize(by_text)}, "left")
+        rows = rows.withColumn("matches", F.coalesce(F.concat("matches", "earlier"), "matches"))
     return rows.selectExpr("doc_id", "size(matches) > 0 AS contaminated", "sort_array(matches) AS matches")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """The rows, unchanged, in which ``find_contamination`` finds nothing."""
-    for block, index in enumerate(index_benchmark(benchmark, **options)):
-        docs = (materialize(docs) if block else docs).where(F.size(index.matches()) == 0)
-    return docs
+    last, earlier = _up_to_last_block(docs, benchmark, options)
+    if earlier is not None:
+        rows = docs.select(F.struct("*").alias("row"), _digest().alias("digest"))
+        digests = broadcast_if_few(materialize(earlier.select("digest").distinct()))
+        docs = rows.join(digests, "digest", "left_anti").select("row.*")
+    return docs.where(F.size(last.matches()) == 0)
+
+
+def _up_to_last_block(docs: DataFrame, benchmark: DataFrame, options: dict) -> tuple[BenchmarkIndex, DataFrame | None]:
+    """The last block's index, and for any earlier blocks the ``matches`` by ``digest`` of the texts with some."""
+    indexes, earlier = index_benchmark(benchmark, **options), None
+    index = next(indexes)
+    for following in indexes:
+        found = docs.select(_digest().alias("digest"), index.matches().alias("matches")).where("size(matches) > 0")
+        found, index = materialize(found.distinct()), following
+        earlier = found if earlier is None else earlier.union(found)
+    return index, earlier
+
+
+def _digest() -> Column:
+    return F.struct(F.xxhash64("text").alias("high"), F.xxhash64(F.lit(1), "text").alias("low"))
 
 
 def index_benchmark(
@@ -72,68 +96,55 @@ def index_benchmark(
 ) -> Iterator[BenchmarkIndex]:
     """Index all rows of ``benchmark`` (``item_id``, ``text``), one block at a time.
 
-    An item of n terms matches within ``max_edit_share * n`` edits, and is found that far off with about
+    An item of n terms matches within ``max_edit_share * n`` edits, and is found that far off with at least
     ``target_recall``; an unedited one always is. Items without terms match nothing, and repeated rows count once.
     """
     if not 0 <= max_edit_share < 0.5 or not 0 < target_recall < 1:
         raise ValueError("max_edit_share must be from 0 to under 0.5, and target_recall between 0 and 1")
+    n_walks = calibrate(max_edit_share, target_recall, seed)
     items = benchmark.select(F.col("item_id").cast("long"), as_text().alias("text")).where("text <> ''")
     n_blocks = items.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0] // block_bytes + 1
     for block in range(n_blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block).distinct().toArrow()
         rows = rows.sort_by([("item_id", "ascending"), ("text", "ascending")])
-        terms, rng = split_terms(rows["text"].combine_chunks()), np.random.default_rng(seed)
-        hashes, groups = terms.hashes(), []
-        owners, starts, lengths = _pieces(terms)
-        for length in np.unique(lengths).tolist():
-            members, sequences = owners[lengths == length], hashes[starts[lengths == length, None] + np.arange(length)]
-            groups.append(_EqualLength.index(members, sequences, int(max_edit_share * length), target_recall, rng))
-        word_pairs = _Sieve.of(gram_hashes(hashes, 2))
-        yield BenchmarkIndex(rows["item_id"].to_pylist(), terms, max_edit_share, word_pairs, groups)
-
-
-def _pieces(items: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The item, first term and length of each piece. An item of up to ``MAX_WINDOW_TERMS`` is one piece."""
-    n_pieces = -(-items.counts() // MAX_WINDOW_TERMS)
-    owners, nth = np.repeat(np.arange(len(n_pieces)), n_pieces), ranges(np.zeros_like(n_pieces), n_pieces)
-    first, beyond = (items.counts()[owners] * cut // n_pieces[owners] for cut in (nth, nth + 1))
-    return owners, items.offsets[owners] + first, beyond - first
+        terms = split_terms(rows["text"].combine_chunks())
+        pieces = _Pieces.of(terms.hashes(), terms.offsets, max_edit_share)
+        spellings = terms.joined(np.arange(len(terms)))
+        yield BenchmarkIndex(rows["item_id"].combine_chunks(), spellings, pieces, max_edit_share, n_walks, seed)
 
 
 @dataclass(frozen=True)
 class BenchmarkIndex:
-    """One block of items, grouped by their number of terms."""
+    """One block of items: their ids, their terms joined by spaces, and their pieces."""
 
-    item_ids: list[int | None]
-    terms: Words
+    item_ids: pa.Array
+    spellings: pa.Array
+    pieces: _Pieces
     max_edit_share: float
-    word_pairs: _Sieve
-    groups: list[_EqualLength]
+    n_walks: int
+    seed: int
 
     def matches(self, text: Column | str = "text") -> Column:
         return map_texts(self._search, _MATCHES, text)
 
     def _search(self, texts: pa.Array) -> list[list[tuple]]:
-        terms = split_terms(texts)
+        terms, collisions = split_terms(texts), defaultdict(list)
         hashes = terms.hashes()
-        pairs = gram_hashes(hashes, 2)
-        known = np.flatnonzero(self.word_pairs.may_hold(pairs))
-        pairs, collisions = pairs[known], defaultdict(list)
-        for group in self.groups:
-            starts = group.possible_starts(known[group.word_pairs.may_hold(pairs)], len(terms))
-            for text, item, *windows in group.collisions(starts, hashes, terms.offsets):
-                collisions[text, item].append(windows)
+        for spans in self.pieces.possible_spans(hashes, terms.offsets):
+            for collided in islice(self.pieces.collisions(spans, hashes, terms.offsets, self.seed), self.n_walks):
+                for text, piece, *windows in collided.tolist():
+                    collisions[text, self.pieces.items[piece]].append(windows)
 
         found = [[] for _ in range(len(texts))]
         for (text, item), windows in collisions.items():
-            wanted = self.terms.between(*self.terms.offsets[item : item + 2])
+            wanted = self.spellings[item].as_py().encode().split()
             text_start, text_end = terms.offsets[text : text + 2].tolist()
             best = (len(wanted), 0)
             for first, beyond in _surroundings(windows, 2 * len(wanted), text_start, text_end):
                 distance, end = closest_stretch(wanted, terms.between(first, beyond))
                 best = min(best, (distance, first + end - text_start))
             if best[0] <= self.max_edit_share * len(wanted):
-                found[text].append((self.item_ids[item], *best))
+                found[text].append((self.item_ids[item].as_py(), *best))
         return found
 
 
@@ -147,48 +158,156 @@ def _surroundings(windows: list[list[int]], margin: int, text_start: int, text_e
     return stretches
 
 
+def cgk_keys(sequences: np.ndarray, lengths: np.ndarray, walk: np.random.Generator) -> np.ndarray:
+    """The LSH keys, by table and row, of rows of symbols under one random walk. Each row ends in at least one 0.
+
+    At every step the walk emits the symbol that it is on, and moves on if that step's coin for the symbol says so. It
+    stays two steps on a symbol on average, so keys sample the first ``2 * length`` steps.
+    """
+    n_rows, width = sequences.shape
+    sampled_steps = (walk.random((_STEPS_PER_KEY, _KEYS_PER_WALK, 1)) * 2 * lengths).astype(np.int64)
+    symbols, at, embedding = sequences.ravel(), np.arange(n_rows) * width, np.empty((2 * width, n_rows), np.uint64)
+    for emitted, coin in zip(embedding, walk.integers(0, 2**64, 2 * width, np.uint64) | 1):
+        emitted[:] = symbols[at]
+        at += (emitted * coin >> 63).view(np.int64)
+    keys = np.zeros((_KEYS_PER_WALK, n_rows), np.uint64)
+    for steps in sampled_steps:
+        keys = keys * GOLDEN + embedding[steps, np.arange(n_rows)]
+    return keys
+
+
 @dataclass(frozen=True)
-class CgkHash:
-    """Random walks, each with a coin per step, and for each walk the steps that its keys sample."""
+class _Pieces:
+    """Each piece's item, its range of the term ``hashes``, its edit budget, and the grams of it that a match keeps.
 
-    coins: np.ndarray
-    sampled_steps: np.ndarray
+    ``grams`` has the rarest of every piece in ascending order, with their ``owners`` and ``places`` in them, and
+    ``sieve`` says which low bits they have. They are word pairs, or words for a piece that might keep no pair.
+    """
+
+    hashes: np.ndarray
+    items: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
+    edits: np.ndarray
+    needed: np.ndarray
+    gram_sizes: list[int]
+    grams: np.ndarray
+    owners: np.ndarray
+    places: np.ndarray
+    sieve: np.ndarray
 
     @classmethod
-    def draw(cls, length: int, walks: int, steps_per_key: int, rng: np.random.Generator) -> CgkHash:
-        steps = 2 * length  # a walk stays two steps on a symbol on average, so later steps are mostly padding
-        coins = rng.integers(0, 2**64, (walks, steps), np.uint64) | 1
-        return cls(coins, rng.integers(0, steps, (walks, _KEYS_PER_WALK, steps_per_key)))
-
-    def keys(self, sequences: np.ndarray) -> np.ndarray:
-        """The keys of each row of symbols, by walk, key and row. Symbol 0 is padding, on which walks stay."""
-        count, length = sequences.shape
-        symbols = np.pad(sequences, ((0, 0), (0, 1))).ravel()
-        at = np.tile(np.arange(count) * (length + 1), (len(self.coins), 1))
-        table_numbers = np.arange(len(self.coins) * _KEYS_PER_WALK, dtype=np.uint64)
-        keys = table_numbers.reshape(-1, _KEYS_PER_WALK, 1).repeat(count, axis=2)
-        for step, coins in enumerate(self.coins.T):
-            emitted = symbols[at]
-            walk, key = np.nonzero((self.sampled_steps == step).any(axis=2))
-            keys[walk, key] = keys[walk, key] * GOLDEN + emitted[walk]
-            at += ((emitted * coins[:, None]) >> 63).view(np.int64)
-        return keys
-
-
-def calibrate(items: np.ndarray, edits: int, target_recall: float, rng: np.random.Generator) -> CgkHash:
-    """The most selective keys, and the fewest walks, with which randomly edited items collide at ``target_recall``."""
-    originals = items[np.arange(_TRIALS) % len(items)]
-    edited = _edit_at_random(originals, edits, rng)
-    for steps_per_key in (3, 2, 1):
-        family = CgkHash.draw(items.shape[1], _MAX_WALKS, steps_per_key, rng)
-        collides = (family.keys(originals) == family.keys(edited)).any(axis=1)
-        recall = np.logical_or.accumulate(collides).mean(axis=1)
-        if recall[-1] >= target_recall:
-            # Half as many again, since the trials only estimate the recall.
-            walks = 3 * (np.argmax(recall >= target_recall) + 1) // 2
-            return CgkHash(family.coins[:walks], family.sampled_steps[:walks])
-    log.warning("Items of %d terms reach a recall of only %.3f at %d edits", items.shape[1], recall[-1], edits)
-    return family
+    def of(cls, hashes: np.ndarray, offsets: np.ndarray, max_edit_share: float) -> _Pieces:
+        n_terms = np.diff(offsets)
+        n_pieces = -(-n_terms // MAX_WINDOW_TERMS)
+        items, nth = np.repeat(np.arange(len(n_pieces)), n_pieces), ranges(np.zeros_like(n_pieces), n_pieces)
+        first, beyond = (n_terms[items] * cut // n_pieces[items] for cut in (nth, nth + 1))
+        starts, lengths = offsets[items] + first, beyond - first
+        edits = (max_edit_share * lengths).astype(np.int64)
+        sizes = np.where(lengths - 1 > 2 * edits, 2, 1)
+        n_grams = lengths - sizes + 1
+        needed = np.minimum(n_grams - sizes * edits, _GRAMS_NEEDED)
+
+        owners, at = np.repeat(np.arange(len(items), dtype=np.int32), n_grams), ranges(starts, n_grams)
+        padded = np.append(hashes, np.uint64(0))
+        grams = np.where(sizes[owners] == 2, gram_hashes(padded, 2)[at], gram_hashes(padded, 1)[at])
+        commonness = _occurrences(padded)
+        rarest_first = np.lexsort([commonness[at] * commonness[at + 1], _occurrences(grams), owners])
+        chosen = rarest_first[ranges(offsets_of(n_grams)[:-1], sizes * edits + needed)]
+        chosen = chosen[np.argsort(grams[chosen])]
+        grams, owners, places = grams[chosen], owners[chosen], (at - starts[owners])[chosen].astype(np.uint8)
+        sieve = np.zeros(8 << len(grams).bit_length(), bool)
+        sieve[grams.view(np.int64) & (len(sieve) - 1)] = True
+        gram_sizes = np.unique(sizes).tolist()
+        return cls(hashes, items, starts, lengths, edits, needed, gram_sizes, grams, owners, places, sieve)
+
+    def possible_spans(self, hashes: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
+        """In batches, rows of a text, a piece, and the first and last term at which a match of it could start."""
+        for size in self.gram_sizes:
+            grams = gram_hashes(hashes, size)
+            at = np.flatnonzero(self.sieve[grams.view(np.int64) & (len(self.sieve) - 1)])
+            ascending, bounds = np.argsort(grams[at]), np.empty((2, len(at)), np.int64)
+            bounds[:, ascending] = [np.searchsorted(self.grams, grams[at][ascending], it) for it in ("left", "right")]
+            low, n_hits = bounds[0], bounds[1] - bounds[0]
+            for some in _batches(n_hits, _HITS_AT_ONCE):
+                some = slice(some.start, np.searchsorted(at, at[some.stop - 1] + 2 * MAX_WINDOW_TERMS))
+                spans = self._in_line(np.repeat(at[some], n_hits[some]), ranges(low[some], n_hits[some]), offsets)
+                yield from (spans[few] for few in _batches(spans[:, 3] - spans[:, 2] + 1, _WINDOWS_AT_ONCE))
+
+    def _in_line(self, at: np.ndarray, entries: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The spans near which enough hits agree, within the edit budget, on where their piece starts."""
+        texts = np.searchsorted(offsets, at, side="right") - 1
+        shifts = self.owners[entries].astype(np.int64) << 40 | 4 * MAX_WINDOW_TERMS * (texts + 1)  # keep these apart
+        order = np.argsort(starts := shifts + at - self.places[entries])
+        starts, pieces = np.append(starts[order], [1 << 62] * _GRAMS_NEEDED), self.owners[entries[order]]
+        latest, edits = starts[np.arange(len(order)) + self.needed[pieces] - 1], self.edits[pieces]
+        dense = np.flatnonzero(latest - starts[: len(order)] <= edits)
+        first, last = (latest - edits)[dense], starts[dense] + edits[dense]
+        first[1:] = np.maximum(first[1:], last[:-1] + 1)
+        texts, shifts = texts[order[dense]], shifts[order[dense]]
+        return np.column_stack([texts, pieces[dense], first - shifts, last - shifts])[first <= last]
+
+    def collisions(self, spans: np.ndarray, hashes: np.ndarray, offsets: np.ndarray, seed: int) -> Iterator[np.ndarray]:
+        """Walk after walk, the spans in which a window shares a key with their piece for the first time."""
+        for walk in count():
+            texts, pieces, first, last = spans.T
+            owners = np.repeat(np.arange(len(spans)), last - first + 1)
+            lengths = self.lengths[np.append(pieces, pieces[owners])]
+            steps = np.arange(lengths.max() + 1)
+            at = ranges(first, last - first + 1)[:, None] + steps
+            # An item that has lost words lines up only with a window that juts out of its text.
+            in_text = (at >= offsets[texts[owners], None]) & (at < offsets[texts[owners] + 1, None])
+            filler = mix((at - offsets[texts[owners], None]).view(np.uint64) + GOLDEN)
+            windows = np.where(in_text, hashes.take(at, mode="clip"), filler)
+            items = self.hashes.take(self.starts[pieces, None] + steps, mode="clip")
+            sequences = np.vstack([items, windows]) * (steps < lengths[:, None])
+            keys = cgk_keys(sequences, lengths, np.random.default_rng([seed, walk]))
+            collided = np.unique(owners[(keys[:, len(spans) :] == keys[:, owners]).any(axis=0)])
+            yield spans[collided]
+            spans = np.delete(spans, collided, axis=0)
+            if not len(spans):
+                return
+
+
+def _occurrences(values: np.ndarray) -> np.ndarray:
+    _, which, counts = np.unique(values, return_inverse=True, return_counts=True)
+    return counts[which]
+
+
+def _batches(sizes: np.ndarray, limit: int) -> Iterator[slice]:
+    return (slice(*bounds) for bounds in pairwise(run_offsets(offsets_of(sizes)[:-1] // limit).tolist()))
+
+
+@cache
+def calibrate(max_edit_share: float, target_recall: float, seed: int) -> int:
+    """The number of walks that finds items edited to the full budget at ``target_recall``. There is no upper limit.
+
+    Invented items get words deleted, inserted, replaced or all three, at the head, at the tail, in a run and all over.
+    Walks are added until all hundred of each pattern are found. That is scaled to the target, and doubled for safety.
+    """
+    rng, items, texts = np.random.default_rng(seed), [], []
+    for length, kinds, where, _ in product(_TRIAL_LENGTHS, ([0], [1], [2], [0, 1, 2]), range(4), range(_TRIALS)):
+        item, edits = rng.integers(1, 2**64, length, np.uint64), int(max_edit_share * length)
+        run = np.arange(edits)
+        places = (run, run + length - edits, run + rng.integers(length - edits), rng.permutation(length)[:edits])[where]
+        copies = np.ones(length, np.int64)
+        copies[places] = rng.choice(kinds, edits)
+        text, new = np.repeat(item, copies), offsets_of(copies)[places[copies[places] > 0]]
+        text[new] = rng.integers(1, 2**64, len(new), np.uint64)
+        items.append(item)
+        texts.append(text)
+
+    pieces = _Pieces.of(np.concatenate(items), offsets_of(list(map(len, items))), max_edit_share)
+    hashes, offsets, walks_needed = np.concatenate(texts), offsets_of(list(map(len, texts))), 1
+    spans = np.vstack(list(pieces.possible_spans(hashes, offsets)))
+    for some in np.split(spans, np.flatnonzero(np.diff(spans[:, 0] // (4 * _TRIALS))) + 1):
+        missing = set(some[:, 0].tolist())
+        for n_walks, collided in enumerate(pieces.collisions(some, hashes, offsets, seed), start=1):
+            missing.difference_update(collided[:, 0].tolist())
+            if not missing:
+                walks_needed = max(walks_needed, n_walks)
+                break
+    return math.ceil(2 * walks_needed * math.log(1 - target_recall, 0.01))
 
 
 def closest_stretch(wanted: Sequence, text: Sequence) -> tuple[int, int]:
@@ -210,80 +329,3 @@ def closest_stretch(wanted: Sequence, text: Sequence) -> tuple[int, int]:
         up, down = ((falls << 1) | ~(level | (rises << 1))) & every, (rises << 1) & level & every
         best = min(best, (distance, end))
     return best
-
-
-@dataclass(frozen=True)
-class _Sieve:
-    """A set of hashes that may hold a few more than were put in."""
-
-    slots: np.ndarray
-
-    @classmethod
-    def of(cls, hashes: np.ndarray) -> _Sieve:
-        sieve = cls(np.zeros(16 << len(hashes).bit_length(), bool))
-        sieve.slots[hashes.view(np.int64) & (len(sieve.slots) - 1)] = True
-        return sieve
-
-    def may_hold(self, hashes: np.ndarray) -> np.ndarray:
-        return self.slots[hashes.view(np.int64) & (len(self.slots) - 1)]
-
-
-@dataclass(frozen=True)
-class _EqualLength:
-    """The LSH tables of the items of one length, as their sorted ``keys`` with the item of each."""
-
-    length: int
-    max_edits: int
-    word_pairs: _Sieve
-    family: CgkHash
-    keys: np.ndarray
-    items: np.ndarray
-
-    @classmethod
-    def index(
-        cls, items: np.ndarray, sequences: np.ndarray, max_edits: int, target_recall: float, rng: np.random.Generator
-    ) -> _EqualLength:
-        family = calibrate(sequences, max_edits, target_recall, rng)
-        keys = family.keys(sequences).ravel()
-        order, word_pairs = np.argsort(keys), _Sieve.of(gram_hashes(sequences.ravel(), 2))
-        return cls(sequences.shape[1], max_edits, word_pairs, family, keys[order], items[order % len(items)])
-
-    def possible_starts(self, known_pairs: np.ndarray, n_terms: int) -> np.ndarray:
-        """The windows that hold enough of the ``known_pairs``, the ascending places of the items' word pairs."""
-        needed = self.length - 1 - 2 * self.max_edits
-        if needed <= 0:
-            return np.arange(n_terms)
-        earliest = np.maximum(known_pairs[needed - 1 :] - (self.length - 2), 0)
-        dense = np.flatnonzero(earliest <= known_pairs[: len(earliest)])
-        first, beyond = earliest[dense], known_pairs[dense] + 1
-        first[1:] = np.maximum(first[1:], beyond[:-1])
-        return ranges(first, beyond - first)
-
-    def collisions(self, starts: np.ndarray, hashes: np.ndarray, offsets: np.ndarray) -> Iterator[list[int]]:
-        """Text, item, and the first and last of each cluster of windows that share a key with the item."""
-        at_once = _VALUES_AT_ONCE // max(len(self.family.coins) * _KEYS_PER_WALK, self.length) + 1
-        for windows in (starts[at : at + at_once] for at in range(0, len(starts), at_once)):
-            texts = np.searchsorted(offsets, windows, side="right") - 1
-            places = windows[:, None] + np.arange(self.length)
-            keys = self.family.keys(hashes.take(places, mode="clip") * (places < offsets[texts + 1, None])).ravel()
-            low = np.searchsorted(self.keys, keys)
-            hits = np.flatnonzero(self.keys.take(low, mode="clip") == keys)
-            sizes = np.searchsorted(self.keys, keys[hits], side="right") - low[hits]
-            pairs = self.items[ranges(low[hits], sizes)] * len(windows) + np.repeat(hits % len(windows), sizes)
-            items, which = np.divmod(np.unique(pairs), len(windows))
-            texts, windows = texts[which], windows[which]
-            cuts = run_offsets(items, texts, np.cumsum(np.diff(windows, prepend=0) > self.length))
-            opening, closing = cuts[:-1], cuts[1:] - 1
-            yield from np.column_stack([texts[opening], items[opening], windows[opening], windows[closing]]).tolist()
-
-
-def _edit_at_random(sequences: np.ndarray, edits: int, rng: np.random.Generator) -> np.ndarray:
-    """The windows at the start of copies of the rows that have ``edits`` random edits each and go on at random."""
-    count, length = sequences.shape
-    places, rows = np.arange(length + edits), np.arange(count)[:, None]
-    edited = np.hstack([sequences, rng.integers(1, 2**64, (count, edits), np.uint64)])
-    for at in np.sort(np.argsort(rng.random((count, length)))[:, :edits]).T[::-1, :, None]:
-        shift = rng.integers(-1, 2, (count, 1))  # an insertion, a substitution or a deletion
-        edited = edited[rows, np.clip(places + shift * (places >= at), 0, places[-1])]
-        edited = np.where((places == at) & (shift <= 0), rng.integers(1, 2**64, (count, 1), np.uint64), edited)
-    return edited[:, :length]
