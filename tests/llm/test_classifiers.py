@@ -1,10 +1,13 @@
 """The words that stand for insults and threats here are nonsense, made up for the tests."""
 
+from unittest import mock
+
 import numpy as np
 import pytest
 
 from tests.helpers import frame, rows_of
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, in_order, prose
+from wardloom.llm import linear
 from wardloom.llm.linear import draw_sample, fit_cumulative_logit
 from wardloom.llm.ordinal_quality import fit_grader, grade_documents
 from wardloom.llm.toxicity import fit_chain, out_of_fold, score_toxicity
@@ -76,3 +79,56 @@ def test_odd_rows_and_labels_are_scored(spark, rows):
     scored = rows_of(score_toxicity(docs, fit_chain(docs, labels, ["text", "draw"])))
     assert [row[0] for row in scored] == [row[0] for row in in_order(rows)]
     assert all(known < 0.5 and unknown == 0.5 and not flagged for _, known, unknown, flagged in scored)
+
+
+def test_absent_documents_and_repeated_rows_leave_the_sample_unchanged(spark):
+    rows, labels = [(n, prose(n, 20)) for n in range(30)], spark.range(100_000).selectExpr("id AS doc_id", "1 AS y")
+    plain = draw_sample(documents(spark, rows), labels.where("doc_id < 30"), 10, seed=0)
+    padded = draw_sample(documents(spark, rows * 50), labels, 10, seed=0)
+    assert len(plain.draws) == 10
+    assert all(np.array_equal(getattr(plain, name), getattr(padded, name)) for name in ("draws", "features", "holders"))
+
+
+def test_the_bound_on_features_is_a_parameter_and_is_never_applied_silently(spark, caplog):
+    docs = documents(spark, [(n, " ".join(f"w{n + k}" for k in range(97))) for n in range(50)])
+    labels = spark.range(50).selectExpr("id AS doc_id", "id % 2 AS grade")
+    fit_grader(docs, labels, 2, max_entries=5000)
+    assert not caplog.messages
+    fit_grader(docs, labels, 2, max_entries=1000)
+    fit_chain(docs, labels, ["grade"], max_entries=1000)
+    assert caplog.messages == ["Fitting on 10 documents; max_entries leaves out 40 more"] * 2
+
+
+@pytest.mark.parametrize("n_grades", [2, 4])
+def test_the_sparse_solver_agrees_with_a_plain_dense_fit(spark, n_grades):
+    rng, words = np.random.default_rng(n_grades), np.array([f"w{n}" for n in range(10)])
+    present, given = rng.random((600, 10)) < np.linspace(0.1, 0.8, 10), rng.random(600)
+    scores = present @ rng.normal(0, 1.5, 10) + 2 * given + rng.logistic(size=600)
+    grades = np.searchsorted(np.quantile(scores, np.arange(1, n_grades) / n_grades), scores)
+    labels = frame(spark, "doc_id bigint, grade int, given double", [*zip(range(600), grades.tolist(), given.tolist())])
+    sample = draw_sample(documents(spark, [(n, " ".join(words[has])) for n, has in enumerate(present)]), labels, 600, 0)
+    grades, given = sample.labels["grade"], sample.labels["given"]
+    _, tails = fit_cumulative_logit(sample, grades, n_grades, 1.0, [given])
+    with mock.patch.multiple(linear, _TOLERANCE=0, _PASSES=40):
+        _, converged = fit_cumulative_logit(sample, grades, n_grades, 1.0, [given])
+
+    dense = np.zeros((600, len(sample.features)))
+    dense[sample.holders, np.repeat(np.arange(len(sample.features)), np.diff(sample.offsets))] = 1
+    blanks = np.tile([*(dense.mean(axis=0) > 0.5), 0], (n_grades, 1))
+    dense = np.vstack([np.column_stack([dense, given]), blanks])
+    dense -= dense.mean(axis=0)
+    own = np.eye(n_grades)[[*grades.astype(int), *range(n_grades)]]
+    weights, cuts = np.zeros(dense.shape[1]), np.arange(n_grades - 1.0)
+    for _ in range(3000):  # proximal gradient descent
+        plain = 1 / (1 + np.exp(cuts - (dense @ weights)[:, None]))
+        chances = (-np.diff(plain, prepend=1, append=0) * own).sum(axis=1, keepdims=True)
+        pulls = plain * (1 - plain) * np.diff(own) / chances
+        weights, cuts = weights + 0.002 * dense.T @ pulls.sum(axis=1), cuts - 0.002 * pulls.sum(axis=0)
+        weights = np.sign(weights) * np.maximum(np.abs(weights) - 0.002, 0)
+    assert np.abs(converged - plain[:600]).max() < 0.005 and np.abs(tails - plain[:600]).mean() < 0.03
+
+
+def test_a_probability_at_the_threshold_is_kept_and_not_flagged(spark):
+    docs, none = documents(spark, [(1, "text")]), frame(spark, "doc_id bigint, grade int", [])
+    assert rows_of(grade_documents(docs, fit_grader(docs, none, 2), min_grade=1)) == [(1, 0.5, 0.5, True)]
+    assert rows_of(score_toxicity(docs, fit_chain(docs, none, ["grade"]))) == [(1, 0.5, False)]

@@ -7,6 +7,7 @@ Every feature of the sample can enter a model; an L1 penalty decides.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -21,8 +22,10 @@ from wardloom.llm.rows import column, doc_id, lowest_draws
 from wardloom.llm.text import map_texts, split_terms
 from wardloom.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
+# The default bounds of a sample: its documents, and their distinct features added up.
 MAX_EXAMPLES = 20_000
-# Should the drawn documents be very long, fewer are taken, so that they have at most this many features between them.
 MAX_ENTRIES = 16_000_000
 _HASH_BITS = 31
 _FEATURE_MASK = (1 << _HASH_BITS) - 1
@@ -72,23 +75,35 @@ class Sample:
 
 
 def draw_sample(
-    docs: DataFrame, labels: DataFrame, max_examples: int, seed: int, stem_bytes: Sequence[int] = ()
+    docs: DataFrame,
+    labels: DataFrame,
+    max_examples: int,
+    seed: int,
+    stem_bytes: Sequence[int] = (),
+    max_entries: int = MAX_ENTRIES,
 ) -> Sample:
-    """The features of the documents of at most ``max_examples`` rows of ``labels``, drawn by a hash of their id.
+    """The features of at most ``max_examples`` labelled documents, drawn by a hash of their id.
 
-    ``labels`` has one row per ``doc_id``, and numbers in its other columns.
+    Should these be very long, fewer are taken, so that they have at most ``max_entries`` features between them; each
+    takes about 20 bytes where the model is fitted. ``labels`` has one row per ``doc_id``, and numbers in its other
+    columns. Labels of absent documents take up no room, and of several rows with one id a hash of the text picks one.
     """
-    names = [name for name in labels.columns if name != "doc_id"]
+    names, docs = [name for name in labels.columns if name != "doc_id"], docs.select(doc_id(), "text")
     values = F.array(*(column(name).cast("double") for name in names)).alias("values")
-    drawn = materialize(labels.select("doc_id", values, F.xxhash64(F.lit(seed), "doc_id").alias("draw")))
-    labelled = docs.select(doc_id(), "text").join(F.broadcast(lowest_draws(drawn, max_examples)), "doc_id")
+    usable = labels.select("doc_id", values).join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
+    drawn = materialize(usable.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id")))
+    labelled = docs.join(F.broadcast(lowest_draws(drawn, max_examples)), "doc_id")
     lists = map_texts(lambda texts: _feature_lists(texts, stem_bytes), "array<int>")
-    examples = materialize(labelled.select("draw", "values", lists.alias("features")))
+    rows = labelled.select("draw", F.xxhash64("text").alias("pick"), F.struct("values", lists.alias("features")))
+    examples = materialize(rows.toDF("draw", "pick", "example"))
+    examples = examples.groupBy("draw").agg(F.min_by("example", "pick").alias("example")).select("draw", "example.*")
 
-    entries = np.array(sorted(examples.groupBy("draw").agg(F.sum(F.size("features") + 1)).collect()), np.int64)
+    entries = np.array(sorted(examples.select("draw", F.size("features") + 1).collect()), np.int64)
     draws, sizes = entries.reshape(-1, 2).T
-    left_out = draws[np.cumsum(sizes) > MAX_ENTRIES]
+    left_out = draws[np.cumsum(sizes) > max_entries]
     table = (examples.where(F.col("draw") < int(left_out[0])) if len(left_out) else examples).toArrow()
+    level = logging.WARNING if len(left_out) else logging.INFO
+    log.log(level, "Fitting on %d documents; max_entries leaves out %d more", len(table), len(left_out))
 
     order = np.argsort(table["draw"].to_numpy(), kind="stable")
     pairs = pc.list_flatten(table["features"]).to_numpy().astype(np.int64)

@@ -11,7 +11,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardloom.llm.linear import MAX_EXAMPLES, CumulativeLogit, draw_sample, fit_cumulative_logit, hashed_features
+from wardloom.llm.linear import (
+    MAX_ENTRIES,
+    MAX_EXAMPLES,
+    CumulativeLogit,
+    draw_sample,
+    fit_cumulative_logit,
+    hashed_features,
+)
 from wardloom.llm.rows import doc_id
 from wardloom.llm.text import map_texts
 
@@ -22,11 +29,15 @@ def fit_grader(
     n_grades: int,
     *,
     max_examples: int = MAX_EXAMPLES,
+    max_entries: int = MAX_ENTRIES,
     penalty: float = 1.0,
     seed: int = 0,
 ) -> CumulativeLogit:
     """Fit on at most ``max_examples`` documents that ``ratings`` (``doc_id``, ``grade`` from 0 up) rates.
 
+    Fewer are taken, with a warning, if they would have more than ``max_entries`` distinct terms between them. Ratings
+    of absent documents and repeated document rows do not change the sample.
+
     Ratings with a null or a grade off the scale are ignored. Of several for one document the median counts, rounded
     down. Without any, all grades are equally likely.
     """
@@ -34,7 +45,7 @@ def fit_grader(
         raise ValueError("a scale needs at least two grades")
     valid = ratings.select(doc_id(), "grade").dropna().where(F.col("grade").between(0, n_grades - 1))
     agreed = valid.groupBy("doc_id").agg(F.floor(F.median("grade")).alias("grade"))
-    sample = draw_sample(docs, agreed, max_examples, seed)
+    sample = draw_sample(docs, agreed, max_examples, seed, max_entries=max_entries)
     return fit_cumulative_logit(sample, sample.labels["grade"], n_grades, penalty)[0]
 
 

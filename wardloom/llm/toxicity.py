@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardloom.llm.linear import (
+    MAX_ENTRIES,
     MAX_EXAMPLES,
     CumulativeLogit,
     Sample,
@@ -38,11 +39,15 @@ def fit_chain(
     *,
     folds: int = 3,
     max_examples: int = MAX_EXAMPLES,
+    max_entries: int = MAX_ENTRIES,
     penalty: float = 1.0,
     seed: int = 0,
 ) -> Chain:
     """Fit on at most ``max_examples`` documents of ``labels``, which has ``doc_id`` and a 0 or 1 per category.
 
+    Fewer are taken, with a warning, if they would have more than ``max_entries`` distinct terms and stems between them.
+    Labels of absent documents and repeated document rows do not change the sample.
+
     A null label leaves the document out of that category's fit only, and of several labels the highest counts. A
     category without any labels gets probability one half.
     """
@@ -50,7 +55,7 @@ def fit_chain(
         raise ValueError("a chain needs a category and at least two folds")
     flags = (F.max(column(name).cast("double") > 0).alias(name) for name in categories)
     agreed = labels.groupBy(doc_id()).agg(*flags).dropna(subset="doc_id")
-    sample = draw_sample(docs, agreed, max_examples, seed, STEM_BYTES)
+    sample = draw_sample(docs, agreed, max_examples, seed, STEM_BYTES, max_entries)
     chain, earlier = {}, []
     for name in categories:
         chain[name], _ = fit_cumulative_logit(sample, sample.labels[name], 2, penalty, earlier)
@@ -73,8 +78,8 @@ def out_of_fold(sample: Sample, category: str, earlier: Sequence[np.ndarray], fo
 def score_toxicity(docs: DataFrame, chain: Chain, *, threshold: float = 0.5) -> DataFrame:
     """For each row: ``doc_id``, a probability ``p_<category>`` each, and ``flagged`` if one exceeds ``threshold``.
 
-    A null or empty text is scored as one without features. Ids are only passed on, repeated rows are each returned,
-    and no rows give no rows.
+    A probability that equals the threshold does not flag. A null or empty text is scored as one without features. Ids
+    are only passed on, repeated rows are each returned, and no rows give no rows.
     """
     names = [f"p_{category}" for category in chain]
 
