@@ -49,6 +49,7 @@ def read_back(spark, folder):
 @thorough
 @given(st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS), max_size=40).map("".join), min_size=1))
 @example(["".join(four) for four in product(" \n\xa0\u2003a.'", repeat=4)])
+@example([f"a{chr(code)}b {chr(code) * 2}" for code in range(0x500)])
 def test_encoding_pieces_once_gives_the_ids_of_whole_texts(texts):
     assert encoded(ENCODER, texts) == list(map(plain_ids, texts))
 

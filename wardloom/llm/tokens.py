@@ -2,32 +2,41 @@
 
 from __future__ import annotations
 
+import codecs
 import os
 import string
-from itertools import chain, repeat
+from itertools import chain
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
 from wardloom.llm.arrays import offsets_of, ranges
 from wardloom.llm.text import utf8
 
-# An encoder forgets the pieces that it has seen once they take about this much memory.
-MEMORY_BYTES = 128 * 1024**2
-_BYTES_PER_ENTRY = 160
+# An encoder forgets the pieces that it has seen once they and their ids take this much memory.
+MEMORY_BYTES = 32 * 1024**2
 _INPUTS_AT_ONCE = 2048
 
 # Byte classes, as bit flags. No white-space character of Unicode starts with a byte that is _SOLID.
-_BLANK, _SOLID, _LETTER, _MARK = 1, 2, 4, 8
+_BLANK, _LINE_FEED, _LETTER = 1, 4, 16
+_SOLID, _MARK = 2 * (_BLANK | _LINE_FEED), 2 * _LETTER
 _MAY_START_WHITE_SPACE = b"\t\n\v\f\r\x1c\x1d\x1e\x1f \xc2\xe1\xe2\xe3"
 _FLAGS = bytes(
     _BLANK * (byte in b" \n")
+    + _LINE_FEED * (byte in b"\n")
     + _SOLID * (byte not in _MAY_START_WHITE_SPACE)
     + _LETTER * (chr(byte) in string.ascii_letters)
     + _MARK * (byte in b".,;:!?")
     for byte in range(256)
 )
+# A piece that a byte-level tokenizer does not split further: Latin, Greek or Cyrillic letters, perhaps after a space.
+_ONE_WORD = r"^ ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-џ]+$"
+# The character that such a tokenizer spells each byte with: itself if it is visible, or else the next from 256 on.
+_INVISIBLE = [byte for byte in range(256) if not chr(byte).isprintable() or byte == ord(" ")]
+_SPELLING = "".join(chr(256 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256))
 
 
 class Encoder:
@@ -35,9 +44,10 @@ class Encoder:
 
     The spelling of a special token inside a text is ordinary text. Nothing is truncated or padded.
 
-    A plain byte-level tokenizer never lets a token span the start of a blank that something solid follows, nor the gap
-    between a letter and a mark. Texts are then cut at those places and each distinct piece is encoded only once, which
-    gives the same ids several times faster. Other tokenizers are handed whole texts.
+    With a plain byte-level tokenizer a space that something solid follows starts a token, such a line feed is a token,
+    and no token spans a letter and a mark. Texts are then cut at those places and each distinct piece is encoded only
+    once, a single word directly by the tokenizer's model, which gives the same ids several times faster. Other
+    tokenizers are handed whole texts.
     """
 
     def __init__(self, description: str):
@@ -65,7 +75,7 @@ class Encoder:
         pairs = flags[:-1] & (flags[1:] >> 1)  # keeps a blank before something solid, and a letter before a mark
         pairs[bounds - 1] = 0
         is_cut = (pairs & _BLANK) > 0
-        is_cut[1:] |= (pairs[:-1] & _LETTER) > 0
+        is_cut[1:] |= (pairs[:-1] & (_LINE_FEED | _LETTER)) > 0
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
@@ -76,21 +86,32 @@ class Encoder:
         return self._ids[ranges(starts, sizes)], offsets_of(sizes)[np.searchsorted(cuts, bounds)]
 
     def _forget(self) -> None:
-        self._known, self._ids, self._offsets, self._memory = {}, np.empty(0, np.uint32), np.zeros(1, np.int64), 0
+        self._known = pa.array([], pa.large_string())
+        self._ids, self._offsets = np.empty(0, np.uint32), np.zeros(1, np.int64)
 
     def _entries(self, pieces: pa.Array) -> np.ndarray:
         """For each of some distinct pieces, its number among the known ones, once the new ones have joined them."""
-        if self._memory > MEMORY_BYTES:
+        if self._known.nbytes + self._ids.nbytes + self._offsets.nbytes > MEMORY_BYTES:
             self._forget()
-        entries = np.fromiter(map(self._known.get, pieces.to_numpy(False), repeat(-1)), np.int64, len(pieces))
-        unknown = pieces.filter(entries < 0)
-        new, numbers = unknown.to_numpy(False).tolist(), range(len(self._known), len(self._known) + len(unknown))
-        ids, offsets = self._ask_tokenizer(new)
-        entries[entries < 0] = numbers
-        self._known.update(zip(new, numbers))
-        self._offsets, self._ids = np.append(self._offsets, len(self._ids) + offsets[1:]), np.append(self._ids, ids)
-        self._memory += _BYTES_PER_ENTRY * len(new) + unknown.nbytes + ids.nbytes
-        return entries
+        entries = np.full(len(pieces) + 1, -1)
+        entries[pc.index_in(self._known, pieces).fill_null(len(pieces)).to_numpy()] = np.arange(len(self._known))
+        unknown = np.flatnonzero(entries[:-1] < 0)
+        is_word = pc.match_substring_regex(pieces.take(unknown), _ONE_WORD).to_numpy(zero_copy_only=False)
+        for places, ask in ((unknown[is_word], self._ask_model), (unknown[~is_word], self._ask_tokenizer)):
+            new = pieces.take(places)
+            ids, offsets = ask(new.to_numpy(zero_copy_only=False).tolist())
+            entries[places] = np.arange(len(new)) + len(self._known)
+            self._known = pa.concat_arrays([self._known, new])
+            self._offsets, self._ids = np.append(self._offsets, len(self._ids) + offsets[1:]), np.append(self._ids, ids)
+        return entries[:-1]
+
+    def _ask_model(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        spelled, _ = codecs.charmap_decode("\n".join([*words, ""]).encode(), "strict", _SPELLING)
+        ids, offsets, id_of = [], [0], attrgetter("id")
+        for tokens in map(self._tokenizer.model.tokenize, spelled.split(_SPELLING[ord("\n")])[:-1]):
+            ids += map(id_of, tokens)
+            offsets.append(len(ids))
+        return np.fromiter(ids, np.uint32, len(ids)), np.fromiter(offsets, np.int64, len(offsets))
 
     def _ask_tokenizer(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         some = (texts[at : at + _INPUTS_AT_ONCE] for at in range(0, len(texts), _INPUTS_AT_ONCE))
