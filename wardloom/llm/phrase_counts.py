@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 from wardloom.llm.arrays import GOLDEN, mix, offsets_of, pack, run_offsets, unpack
 from wardloom.llm.hat_trie import ID_BITS, MAX_WORDS, HatTrie, unpack_keys
 from wardloom.llm.text import Words, as_text, chunks, split_at_marks, utf8
+from wardloom.session import shuffle_partitions
 
 # No phrase reaches across one of these.
 PHRASE_ENDS = b".,;:!?\n\v\f\r"
@@ -36,6 +38,7 @@ MAX_CROWDED_PREFIXES = 100_000
 _RUNS = "partition long, n_entries long, spelling binary, lengths binary, ids binary, counts binary"
 _COUNTS = "lang string, phrase string, n_words int, count long"
 _SAMPLED_SHARE = 0.005
+_PARTITIONS_PER_TASK = 16
 _WORDS_AT_ONCE = 1 << 18
 _ENTRIES_PER_WORD = 4  # a word in a task's dictionary takes about as much memory as this many entries
 
@@ -45,7 +48,7 @@ class Limits:
     """Sizes that bound memory and never change a result."""
 
     burst_size: int = 1 << 15
-    trie_entries: int = 2_500_000
+    trie_entries: int = 1_400_000
     partition_bytes: int = 4 * 1024**2
     pass_bits: int = 10
 
@@ -69,10 +72,11 @@ def count_phrases(docs: DataFrame, *, min_count: int = 1, limits: Limits = Limit
         for nth, run in enumerate(_spills(batches, limits)):
             yield dealer.deal(run, task << 20 | nth, first_pass)
 
+    n_tasks = max((1 << dealer.bits) // _PARTITIONS_PER_TASK, shuffle_partitions(docs.sparkSession))
     runs = texts.mapInArrow(spill, _RUNS)
     for bits in later_passes:
-        runs = _merge(runs, limits, lambda run, sender, bits=bits: dealer.deal(run, sender, bits), _RUNS)
-    return _merge(runs, limits, lambda run, _: run.rows(min_count), _COUNTS)
+        runs = _merge(runs, n_tasks, limits, partial(dealer.deal, settled_bits=bits), _RUNS)
+    return _merge(runs, n_tasks, limits, lambda run, _: run.rows(min_count), _COUNTS)
 
 
 @dataclass(frozen=True)
@@ -230,7 +234,9 @@ class _Dealer:
         )
 
 
-def _merge(runs: DataFrame, limits: Limits, finish: Callable[[_Run, int], pa.RecordBatch], schema: str) -> DataFrame:
+def _merge(
+    runs: DataFrame, n_tasks: int, limits: Limits, finish: Callable[[_Run, int], pa.RecordBatch], schema: str
+) -> DataFrame:
     """Merge the runs of each partition as they stream in, and ``finish`` the result with the partition's number."""
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -243,4 +249,4 @@ def _merge(runs: DataFrame, limits: Limits, finish: Callable[[_Run, int], pa.Rec
                     held, n_waiting = [_Run.merged(held)], 0
         yield finish(_Run.merged(held), partition)
 
-    return runs.groupBy("partition").applyInArrow(merge, schema)
+    return runs.repartition(n_tasks, "partition").groupBy("partition").applyInArrow(merge, schema)
