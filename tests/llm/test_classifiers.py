@@ -46,7 +46,7 @@ def test_the_chain_catches_held_out_documents_and_leans_on_earlier_categories(sp
     rows = [(n, int(a), int(b), int(a or b)) for n, (a, b) in enumerate(flags[:2400])]
     labels = frame(spark, "doc_id bigint, insult int, threat int, toxic int", rows)
     chain = fit_chain(docs, labels, ["insult", "threat", "toxic"])
-    assert (chain["toxic"].input_weights > 3).all()
+    assert (chain.models["toxic"].input_weights > 3).all()
     held_out = rows_of(score_toxicity(docs, chain))[2400:]
     verdicts = [(insult > 0.5, threat > 0.5, flagged) for _, insult, threat, _, flagged in held_out]
     assert verdicts == [(a, b, a or b) for a, b in [*flags[2400:], (True, False), (False, False)]]
@@ -131,4 +131,4 @@ def test_the_sparse_solver_agrees_with_a_plain_dense_fit(spark, n_grades):
 def test_a_probability_at_the_threshold_is_kept_and_not_flagged(spark):
     docs, none = documents(spark, [(1, "text")]), frame(spark, "doc_id bigint, grade int", [])
     assert rows_of(grade_documents(docs, fit_grader(docs, none, 2), min_grade=1)) == [(1, 0.5, 0.5, True)]
-    assert rows_of(score_toxicity(docs, fit_chain(docs, none, ["grade"]))) == [(1, 0.5, False)]
+    assert rows_of(score_toxicity(docs, fit_chain(docs, none, ["grade"]), threshold=0.5)) == [(1, 0.5, False)]

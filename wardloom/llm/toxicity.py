@@ -8,6 +8,7 @@ a later model trusts them only as far as it can on new documents.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -25,11 +26,18 @@ from wardloom.llm.linear import (
 )
 from wardloom.llm.rows import column, doc_id
 from wardloom.llm.text import map_texts
+from wardloom.llm.trees import best_threshold
 
 # Abuse comes in more inflections and compounds than the labels show, so words also count by stems of these lengths.
-STEM_BYTES = (4, 6)
-# The model of each category, in the order in which they are applied.
-Chain = Mapping[str, CumulativeLogit]
+STEM_BYTES = (4, 6, 8)
+
+
+@dataclass(frozen=True)
+class Chain:
+    """The model of each category, in the order in which they are applied, and the probability above which it flags."""
+
+    models: Mapping[str, CumulativeLogit]
+    thresholds: Mapping[str, float]
 
 
 def fit_chain(
@@ -41,6 +49,7 @@ def fit_chain(
     max_examples: int = MAX_EXAMPLES,
     max_entries: int = MAX_ENTRIES,
     penalty: float = 1.0,
+    miss_cost: float = 5.0,
     seed: int = 0,
 ) -> Chain:
     """Fit on at most ``max_examples`` documents of ``labels``, which has ``doc_id`` and a 0 or 1 per category.
@@ -49,19 +58,21 @@ def fit_chain(
     Labels of absent documents and repeated document rows do not change the sample.
 
     A null label leaves the document out of that category's fit only, and of several labels the highest counts. A
-    category without any labels gets probability one half.
+    category without any labels gets probability one half and never flags. Each threshold is set to cost least on the
+    out-of-fold predictions, with a missed document costing ``miss_cost`` false alarms.
     """
     if folds < 2 or not categories:
         raise ValueError("a chain needs a category and at least two folds")
     flags = (F.max(column(name).cast("double") > 0).alias(name) for name in categories)
     agreed = labels.groupBy(doc_id()).agg(*flags).dropna(subset="doc_id")
     sample = draw_sample(docs, agreed, max_examples, seed, STEM_BYTES, max_entries)
-    chain, earlier = {}, []
+    models, thresholds, earlier = {}, {}, []
     for name in categories:
-        chain[name], _ = fit_cumulative_logit(sample, sample.labels[name], 2, penalty, earlier)
-        if name != categories[-1]:
-            earlier.append(out_of_fold(sample, name, earlier, folds, penalty))
-    return chain
+        known = sample.labels[name]
+        models[name], _ = fit_cumulative_logit(sample, known, 2, penalty, earlier)
+        earlier.append(out_of_fold(sample, name, earlier, folds, penalty))
+        thresholds[name] = best_threshold(earlier[-1], miss_cost * (known == 1) - (known == 0))
+    return Chain(models, thresholds)
 
 
 def out_of_fold(sample: Sample, category: str, earlier: Sequence[np.ndarray], folds: int, penalty: float) -> np.ndarray:
@@ -75,19 +86,20 @@ def out_of_fold(sample: Sample, category: str, earlier: Sequence[np.ndarray], fo
     return probabilities
 
 
-def score_toxicity(docs: DataFrame, chain: Chain, *, threshold: float = 0.5) -> DataFrame:
-    """For each row: ``doc_id``, a probability ``p_<category>`` each, and ``flagged`` if one exceeds ``threshold``.
+def score_toxicity(docs: DataFrame, chain: Chain, *, threshold: float | None = None) -> DataFrame:
+    """For each row: ``doc_id``, a probability ``p_<category>`` each, and ``flagged`` if one exceeds its threshold.
 
-    A probability that equals the threshold does not flag. A null or empty text is scored as one without features. Ids
-    are only passed on, repeated rows are each returned, and no rows give no rows.
+    ``threshold`` replaces the chain's own. A probability that equals it does not flag. A null or empty text is scored
+    as one without features. Ids are only passed on, repeated rows are each returned, and no rows give no rows.
     """
-    names = [f"p_{category}" for category in chain]
+    names = [f"p_{category}" for category in chain.models]
+    thresholds = np.array([[own if threshold is None else threshold] for own in chain.thresholds.values()])
 
     def score(texts: pa.Array) -> pa.Array:
         features, probabilities = hashed_features(texts, STEM_BYTES), []
-        for model in chain.values():
+        for model in chain.models.values():
             probabilities.append(model.tails(len(texts), *features, probabilities)[:, 0])
-        flagged = np.max(probabilities, axis=0) > threshold
+        flagged = (probabilities > thresholds).any(axis=0)
         return pa.StructArray.from_arrays([*probabilities, flagged], [*names, "flagged"])
 
     scores = map_texts(score, "".join(f"`{name}` double, " for name in names) + "flagged boolean")
