@@ -69,6 +69,8 @@ def fit_detector(annotated: DataFrame, *, max_candidates: int = 20_000, miss_cos
 
     A candidate is right if it equals a true span. On held-out texts, each kind's threshold is set to cost least, with
     a missed span costing ``miss_cost`` wrong ones. A kind without examples adds nothing to the base spans.
+
+    Null and empty texts have no candidates, null ``spans`` are none, and repeated rows each count, in the same part.
     """
     truth = F.expr("transform(spans, it -> struct(it.kind, bigint(it.start) AS start, bigint(it.end) AS end))")
     texts = annotated.select(F.xxhash64("text").alias("draw"), truth.alias("truth"), as_text().alias("text"))

@@ -46,14 +46,14 @@ _EVIDENT = {
     "phone": (
         "+1 ({n1}{d2}) {n1}{d2}-{d4}", "+{n1}{d1} {d2-3} {d3-4} {d4}", "+{n1}{d10}", "+33 {n1} {d2} {d2} {d2} {d2}",
         "({n1}{d2}) {n1}{d2}-{d4}", "{n1}{d2}-{n1}{d2}-{d4}", "{n1}{d2}.{n1}{d2}.{d4}", "0{n1} {d2} {d2} {d2} {d2}",
-        "0{n1}{d1} {d4} {d4}",
+        "0{n1}{d1} {d4} {d4}", "0{d3-4} {d6-7}",
     ),
     "ssn": ("{d3}-{d2}-{d4}",),
     "secret": ("AKIA{K16}", "ASIA{K16}", "AIza{w35}", "ghp_{w36}", "sk_live_{w24}", "xoxb-{w12}-{w24}"),
 }
-# Formats that are personal data only after a word that says so.
+# Formats that are personal data only next to a word that says so.
 _ANNOUNCED = {
-    "phone": ("{n1}{d8-9}", "{n1}{d2}-{d4}", "{n1}{d2} {d3} {d3-4}", "0{d3} {d6-7}"),
+    "phone": ("{n1}{d8-9}", "{n1}{d2}-{d4}", "{n1}{d2} {d3} {d3-4}"),
     "ssn": ("{d9}", "{d3} {d2} {d4}"),
     "secret": ("{x16-24}", "{x32}", "{x40}", "{x64}", "{w16-40}", "{p8-16}", "{a5-9}{d1-4}"),
 }
@@ -73,11 +73,15 @@ _LOOK_ALIKES = {
     "color name note type status": ("{a6-12}", "{a4-8}_{a4-8}", "{d3-4}px{a1-2}", "https://{a5-9}.{a3}/{a3-9}/{d1-4}"),
 }
 _LEAD_INS = ("{} ", "{}: ", "{}=", '{} = "', "{} is ")
+_FOLLOW_UPS = (" ({})", " is the {}", " was her {}")
 _SCHEMA = "text string, spans array<struct<kind: string, start: long, end: long>>"
 
 
 def planted_examples(docs: DataFrame, count: int = 4000, seed: int = 0) -> DataFrame:
-    """About ``count`` rows of ``text`` and true ``spans``, whose prose is from documents drawn evenly from ``docs``."""
+    """About ``count`` rows of ``text`` and true ``spans``, whose prose is from documents drawn evenly from ``docs``.
+
+    A null or empty text gives values without prose, repeated rows give repeated examples, and no rows give none.
+    """
     n_docs = max(docs.count(), 1)
     per_doc, schema = -(-count // n_docs), to_arrow_schema(T.StructType.fromDDL(_SCHEMA))
     is_drawn = F.pmod("draw", F.lit(n_docs * per_doc)) < count
@@ -97,11 +101,16 @@ def planted_examples(docs: DataFrame, count: int = 4000, seed: int = 0) -> DataF
 def _example(words: list[str], rng: random.Random) -> tuple[str, list[Span]]:
     text, spans = _prose(words, rng), []
     for _ in range(3):
-        kind, lead_in, value = _invent(rng)
+        kind, cue, value = _invent(rng)
+        if words and rng.random() < 0.15:  # a telling word is often followed by just more prose
+            kind, cue, value = None, rng.choice(CUES["secret"].split()), rng.choice(words)
+        lead_in, follow_up = (rng.choice(_LEAD_INS), "") if rng.random() < 0.75 else ("", rng.choice(_FOLLOW_UPS))
+        lead_in, follow_up = (frame.format(cue) if cue else "" for frame in (lead_in, follow_up))
         text += lead_in
         if kind:
             spans.append((kind, len(text), len(text) + len(value)))
-        text += value + '"' * lead_in.endswith('"') + rng.choice([" ", " ", " ", ". ", ", ", "\n"]) + _prose(words, rng)
+        text += value + follow_up + '"' * lead_in.endswith('"')
+        text += rng.choice([" ", " ", " ", ". ", ", ", "\n"]) + _prose(words, rng)
     return text.rstrip(), spans
 
 
@@ -116,7 +125,7 @@ def _is_prose(word: str) -> bool:
 
 
 def _invent(rng: random.Random) -> tuple[str | None, str, str]:
-    """A kind, or None for a look-alike, with the text that leads up to a value and the value."""
+    """A kind, or None for a look-alike, with the word that tells so, if any, and a value."""
     formats = rng.choices([_EVIDENT, _ANNOUNCED, _LOOK_ALIKES], [4, 2, 5])[0]
     name = rng.choice(list(formats))
     kind = None if formats is _LOOK_ALIKES else name
@@ -131,4 +140,4 @@ def _invent(rng: random.Random) -> tuple[str | None, str, str]:
         value = next(number for number in endings if passes_luhn(digits_of(number)) == (kind == "card"))
     is_announced = formats is _ANNOUNCED or rng.random() < 0.5
     cue = rng.choice((CUES[kind] if kind else name).split())
-    return kind, rng.choice(_LEAD_INS).format(cue) if is_announced else "", value
+    return kind, cue if is_announced else "", value

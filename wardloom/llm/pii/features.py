@@ -1,8 +1,9 @@
-"""What the trees see of a candidate: its format, its neighbouring characters, and how near telling words are."""
+"""What the trees see of a candidate: its format, its neighbouring characters, and telling words on either side."""
 
 from __future__ import annotations
 
 import re
+from itertools import product, starmap
 
 from wardloom.llm.pii.patterns import KEY_PREFIXES, KINDS, Span, is_ipv4, passes_luhn
 
@@ -28,10 +29,10 @@ _MARKS = " -.:()_/@["
 
 def features(text: str, span: Span) -> list[float]:
     kind, start, end = span
-    value, before, after = text[start:end], text[max(start - _CONTEXT, 0) : start], text[end : end + 2]
+    value, before, after = text[start:end], text[max(start - _CONTEXT, 0) : start], text[end : end + _CONTEXT]
     groups = _DIGITS.findall(value) or [""]
     sizes, digits = [len(group) for group in groups], "".join(groups)
-    words_before = _CONTEXT_WORD.findall(before.lower())[::-1]
+    words_before, words_after = _CONTEXT_WORD.findall(before.lower())[::-1], _CONTEXT_WORD.findall(after.lower())
     return [
         *(kind == other for other in KINDS),
         len(value),
@@ -55,9 +56,8 @@ def features(text: str, span: Span) -> list[float]:
         len(set(value)) / len(value),
         value.count("(") == value.count(")"),
         *(value.count(mark) for mark in _MARKS),
-        *map(_character_class, (before[-2:-1], before[-1:], after[:1], after[1:])),
-        _nearness(words_before, _CUE_WORDS[kind]),
-        _nearness(words_before, _HARMLESS_WORDS),
+        *map(_character_class, (before[-2:-1], before[-1:], after[:1], after[1:2])),
+        *starmap(_nearness, product((words_before, words_after), (_CUE_WORDS[kind], _HARMLESS_WORDS))),
     ]
 
 
@@ -67,5 +67,5 @@ def _character_class(character: str) -> int:
     return 1 if character.isalpha() else 4 if character.isdigit() else 3 if character in "+-.()" else 2
 
 
-def _nearness(words_before: list[str], cues: frozenset[str]) -> float:
-    return next((1 / distance for distance, word in enumerate(words_before, 1) if word in cues), 0.0)
+def _nearness(nearest_first: list[str], cues: frozenset[str]) -> float:
+    return next((1 / distance for distance, word in enumerate(nearest_first, 1) if word in cues), 0.0)
