@@ -83,8 +83,9 @@ def test_a_higher_target_or_budget_takes_more_walks():
 
 
 def test_further_blocks_of_the_benchmark_write_no_text(spark):
-    benchmark = benchmark_of(spark, [(n, prose(n, 20)) for n in range(9)])
-    docs = documents(spark, [*ODD_ROWS, *[(1, " ".join(prose(n, 20) for n in range(9)))] * 2, (2, prose(4, 20))])
+    items = [prose(10 + n, 20) for n in range(9)]
+    benchmark = benchmark_of(spark, list(enumerate(items)))
+    docs = documents(spark, [*ODD_ROWS, *[(1, " ".join(items))] * 2, (2, items[4])])
     with mock.patch.object(decontamination, "materialize", wraps=decontamination.materialize) as writing:
         clean, found = (job(docs, benchmark, block_bytes=500) for job in (drop_contaminated, find_contamination))
     assert writing.call_count > 4 and not any("text" in call.args[0].columns for call in writing.call_args_list)

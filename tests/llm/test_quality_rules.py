@@ -6,7 +6,7 @@ import pytest
 from tests.helpers import frame, rows_of
 from tests.llm.corpus import ODD_ROWS, documents, in_order, prose, words_of
 from wardloom.llm.quality_rules import drop_low_quality, judge_quality
-from wardloom.llm.queries import read_table
+from wardloom.llm.queries import quality_verdicts, read_table
 from wardloom.llm.trees import best_threshold, grow_isolation_forest
 
 BASE = "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed".split()
@@ -59,3 +59,28 @@ def test_an_outlier_has_the_shortest_paths():
 def test_a_threshold_lies_between_the_classes_and_never_splits_a_tie():
     assert best_threshold(np.array([0.2, 0.4, 0.8]), np.array([-1, -1, 1])) == pytest.approx(0.6)
     assert best_threshold(np.array([0.2, 0.8, 0.8]), np.array([-1, -2, 1])) == 1
+
+
+def test_path_lengths_are_those_of_plain_random_splitting():
+    rng = np.random.default_rng(0)
+    points = np.vstack([rng.normal(size=(15, 2)), [9, 9]])
+
+    def usual(size):
+        return 2 * sum(1 / rank for rank in range(1, size)) - 2 * (size - 1) / size
+
+    def path(point):
+        held, depth = points, 0
+        while len(held) > 1 and depth < 4:
+            feature = rng.integers(2)
+            cut = rng.uniform(held[:, feature].min(), held[:, feature].max())
+            held, depth = held[(held[:, feature] > cut) == (point[feature] > cut)], depth + 1
+        return (depth + usual(len(held))) / usual(16)
+
+    expected = [np.mean([path(point) for _ in range(1000)]) for point in points]
+    assert np.allclose(grow_isolation_forest(points, 1000, 16, rng).total(points), expected, atol=0.06)
+
+
+def test_the_query_leads_with_the_base_statistics_of_every_document(spark, corpus):
+    verdicts, docs = quality_verdicts(spark, corpus), rows_of(read_table(spark, corpus, "documents"), "doc_id", "text")
+    assert verdicts.columns[:8] == [*BASE, "kept"]
+    assert rows_of(verdicts, *BASE) == [(key, *base_statistics(text)) for key, text in docs]
