@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import itertools
 import math
+import re
+import uuid
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -15,7 +17,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -32,6 +34,8 @@ AS_IF_HUGE = {
     "spark.sql.session.timeZone": "America/Santiago",
 }
 
+WHOLE_PLANS = {"spark.sql.maxMetadataStringLength": "10000"}
+
 at = datetime.fromisoformat
 
 
@@ -50,6 +54,11 @@ def configured(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+def split_into(count: int) -> dict[str, str]:
+    """The settings under which any scan, however small, is cut into about this many byte ranges."""
+    return {"spark.sql.files.minPartitionNum": str(count), "spark.sql.files.openCostInBytes": "1"}
+
+
 def arrow_table(schema: T.StructType, rows: list) -> pa.Table:
     """Rows are dicts, or tuples in column order; columns that a row leaves out are null."""
     records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
@@ -135,3 +144,53 @@ def contents(spark: SparkSession, source: str, *names: str) -> dict[str, list[tu
     """The rows of the named tables, or of all that jobs have written."""
     tables = open_tables(spark, source)
     return {name: rows_of(tables[name]) for name in names or tables.manifest.tables}
+
+
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """Collects the physical plan of everything that is written or collected inside, temporary tables included."""
+    frames, plans = type(spark.range(0)), []
+    start_writing, collect = DataFrameWriter.__init__, frames.collect
+
+    def note_and_start(writer: DataFrameWriter, rows: DataFrame) -> None:
+        plans.append(plan_text(rows))
+        start_writing(writer, rows)
+
+    def note_and_collect(rows: DataFrame) -> list:
+        plans.append(plan_text(rows))
+        return collect(rows)
+
+    with (
+        mock.patch.object(DataFrameWriter, "__init__", note_and_start),
+        mock.patch.object(frames, "collect", note_and_collect),
+        configured(spark, WHOLE_PLANS),
+    ):
+        yield plans
+
+
+def plan_text(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffled_scans(plan: str) -> list[str]:
+    """The file scans of a plan that have a shuffle by key or range somewhere above them."""
+    scans, shuffle_depth = [], math.inf
+    for line in plan.splitlines():
+        depth = re.match(r"[ :+-]*", line).end()
+        if depth <= shuffle_depth:
+            shuffle_depth = depth if re.search("Exchange (hash|range)partitioning", line) else math.inf
+        elif "FileScan" in line:
+            scans.append(line)
+    return scans
+
+
+@contextmanager
+def counted_jobs(spark: SparkSession) -> Iterator[list[int]]:
+    """Once it ends, holds the ids of the Spark jobs that ran inside."""
+    context, group, jobs = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    jobs.extend(context.statusTracker().getJobIdsForGroup(group))

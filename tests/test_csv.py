@@ -1,5 +1,7 @@
 """The corrupted records here are made up for the tests."""
 
+import random
+import re
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -10,9 +12,11 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.helpers import at, configured, frame, rows_of
+from tests.helpers import at, configured, executed_plans, frame, rows_of, split_into
 from wardloom.schema import DATE, FLAG, ID, MONEY, TEXT, TIMESTAMP, Field
+from wardloom.sources import records as record_reader
 from wardloom.sources.csv import parse_records, read_csv, write_csv
+from wardloom.sources.records import read_records, records_before
 
 MALFORMED = object()
 ID_AND_TEXT = [Field("id", ID), Field("text", TEXT)]
@@ -79,8 +83,74 @@ def test_one_large_file_with_records_of_several_lines_is_read_by_many_tasks(spar
     assert len({record.task for record in records if not record.text}) > 4
 
 
-def test_a_stray_quote_makes_one_malformed_record_without_gathering_the_rest(spark, tmp_path):
-    (tmp_path / "stray.csv").write_text('1,a\n2,"b\n' + "3,c\n" * 20)
-    with mock.patch("wardloom.sources.csv.MAX_RECORD_LINES", 10):
+def scan(spark, folder):
+    return spark.read.text(str(folder), lineSep="\n")
+
+
+def plain_records(text):
+    """The first line's number and the text of each record, from reading the lines in turn."""
+    records, is_open = [], False
+    for number, line in enumerate(text.removesuffix("\n").split("\n"), start=1):
+        if not is_open:
+            records.append((number, []))
+        records[-1][1].append(line)
+        is_open ^= line.count('"') % 2
+    return [(number, "\n".join(lines)) for number, lines in records]
+
+
+@pytest.mark.parametrize(
+    ("n_splits", "batch_rows", "limits"),
+    [(1, 1000, {}), (48, 3, {}), (7, 2, {"MAX_HELD_BYTES": 0}), (20, 7, {"MAX_BROADCAST_SPLITS": 0})],
+)
+def test_any_lines_are_cut_as_a_sequential_reader_cuts_them(spark, tmp_path, n_splits, batch_rows, limits):
+    rng, expected = random.Random(n_splits), []
+    sound = ["a,b", "", '"x\ny",z', '"\n\n1,2\n""q""\n"', '"p\r\n","\nq"\r', '"' + "long\n" * 40 + '"']
+    pieces = [*sound * 9, '"', 'a"b']
+    for name in "abc":
+        text = "\n".join(rng.choices(pieces, k=50)) + rng.choice(["\n", "end"])
+        (tmp_path / name).write_text(text, newline="")
+        for nth, (line, record) in enumerate(plain_records(text), start=1):
+            is_sound = re.fullmatch(r'(("([^"]|"")*"|[^,"\r\n]*),)*', record.removesuffix("\r") + ",")
+            expected.append((name, nth, line, record if is_sound else record.partition("\n")[0], bool(is_sound)))
+
+    batching = {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}
+    with configured(spark, split_into(n_splits) | batching), mock.patch.dict(vars(record_reader), limits):
+        records = read_records(scan(spark, tmp_path))
+    files = records.selectExpr("file", "right(file, 1) AS name").distinct()
+    numbered = records.join(records_before(records, files, "name"), ["file", "split"])
+    found = rows_of(numbered.selectExpr("name", "before + nth_in_split", "line", "csv_line"))
+    assert [row[:3] for row in found] == [row[:3] for row in expected]
+    for (*_, text), (*_, wanted, is_sound) in zip(found, expected):
+        assert (text if is_sound else text.partition("\n")[0]) == wanted
+
+
+@pytest.mark.parametrize("n_splits", [4, 16])
+def test_only_records_that_cross_a_split_are_shuffled(spark, tmp_path, n_splits):
+    (tmp_path / "one.csv").write_text("".join(f'{key:05},"a\nb\nc"\n' for key in range(30_000)))
+    with configured(spark, split_into(n_splits)), executed_plans(spark) as plans:
+        with mock.patch.object(record_reader, "_gathered", wraps=record_reader._gathered) as gathering:
+            assert read_records(scan(spark, tmp_path)).count() == 30_000
+    assert 0 < gathering.call_args.args[0].count() <= 2 * (n_splits - 1)
+    (joining,) = [plan for plan in plans if "join_continued_lines" in plan]
+    assert "partitioning" not in joining
+
+
+def test_splits_that_move_between_the_two_scans_are_noticed(spark, tmp_path):
+    (tmp_path / "one.csv").write_text(text := '1,"a\nb"\n2,c\n' * 200)
+    number_lines, sizes = record_reader._numbered, iter([5, 5])
+
+    def lose_executors(*arguments):
+        spark.conf.set("spark.sql.files.minPartitionNum", next(sizes))
+        return number_lines(*arguments)
+
+    with configured(spark, split_into(8)):
+        with mock.patch.object(record_reader, "_numbered", lose_executors):
+            assert rows_of(read_records(scan(spark, tmp_path)), "line", "csv_line") == plain_records(text)
+
+
+@pytest.mark.parametrize("ending", ["", '4,d"e\n'], ids=["never_closed", "closed_by_another"])
+def test_a_stray_quote_makes_one_malformed_record_without_gathering_the_rest(spark, tmp_path, ending):
+    (tmp_path / "stray.csv").write_text('1,a\n2,"b\n' + "3,c\n" * 2000 + ending)
+    with configured(spark, split_into(8)):
         records = rows_of(read_csv(spark, ID_AND_TEXT, str(tmp_path)), "csv_line", "reason")
     assert records == [("1,a", None), ('2,"b', "malformed:quoting")]

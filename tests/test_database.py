@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from tests.helpers import add_file, contents, frame, rows_of, stopped_at_publication, write_database
 from wardloom.schema import APPOINTMENTS_ARCHIVE, ROOMS
 from wardloom.session import concurrently
-from wardloom.sources.database import PARTITION, Change, ConcurrentChangeError, Database, open_tables, register_views
+from wardloom.sources.database import Change, ConcurrentChangeError, Database, open_tables, register_views
 from wardloom.sources.files import RemotePath
+from wardloom.sources.layouts import PARTITION
 from wardloom.sources.scratch import materialize, shared_folder
 
 ROOM = (1, "R-1", "UCI", Decimal("10.00"))

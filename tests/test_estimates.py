@@ -3,7 +3,8 @@ from bisect import bisect_left, bisect_right
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import duck, rows_of
+from tests.helpers import duck, rows_of, write_database
+from wardloom.plans.analytics.diagnoses import approx_frequent_diagnosis_words
 from wardloom.plans.analytics.revenue import approx_stay_cost_quantiles
 from wardloom.plans.analytics.workload import approx_distinct_patients
 from wardloom.sources.database import Change, Database
@@ -52,3 +53,9 @@ def test_cost_percentiles_are_real_costs_close_to_their_rank(spark, request, dat
         assert count == len(costs) and estimate in costs
         assert bisect_left(costs, estimate) <= (level / 100 + 0.002) * count + 1
         assert bisect_right(costs, estimate) >= (level / 100 - 0.002) * count - 1
+
+
+def test_a_word_is_frequent_by_the_stays_that_have_it_from_exactly_the_share_on(spark, tmp_path):
+    texts = ["Fiebre, FIEBRE y tos", "fiebre", "tos seca", "", "dolor dolor dolor"]
+    source = write_database(tmp_path, admissions=[(key, None, None, text) for key, text in enumerate(texts)])
+    assert rows_of(approx_frequent_diagnosis_words(spark, source, min_share=0.4)) == [("fiebre", 2), ("tos", 2)]

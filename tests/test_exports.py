@@ -8,8 +8,19 @@ from itertools import count
 
 import pytest
 
-from tests.helpers import at, contents, duck, rows_of, stopped_at_publication, write_database
+from tests.helpers import (
+    add_file,
+    at,
+    configured,
+    contents,
+    duck,
+    rows_of,
+    split_into,
+    stopped_at_publication,
+    write_database,
+)
 from wardloom.plans.loading.appends import append_csv_files, append_csv_to_table
+from wardloom.plans.loading.copies import export_csv_round_trip
 from wardloom.plans.loading.exports import import_csv_export
 from wardloom.plans.maintenance.tables import truncate_tables
 from wardloom.sources.database import open_tables
@@ -65,7 +76,7 @@ def test_the_last_sound_export_replaces_everything_and_the_others_say_why_not(sp
     assert written["rooms"] == [(1, "R", "UCI", Decimal("1.01"))]
     assert written["export_refusals"] == [
         (3, "departments", "malformed", "quoting", 1),
-        (4, "departments", "malformed", "quoting", 1),
+        (4, "departments", "malformed", "line_break", 1),
         (5, "departments", "malformed", "column_list", 1),
         (6, "wards", "malformed", "column_list", 1),
         (7, "doctors", "foreign_key", "department_id", 1),
@@ -103,8 +114,9 @@ def test_folders_are_appended_in_turn_each_whole_or_not_at_all_and_only_once(spa
         (3, "departments", "is_active department_id name", 1, "NULL,10,Late"),
     )
     source = write_database(tmp_path / "source", **STORED, export_lines=lines)
-    with stopped_at_publication(7, just_after=True):
-        append_csv_to_table(spark, source, target)
+    for just_after in (False, True):
+        with stopped_at_publication(just_after=just_after):
+            append_csv_to_table(spark, source, target)
     refused = (False, None, None, None, None, None)
     assert rows_of(append_csv_to_table(spark, source, target)) == [
         (10, 1, "appointments", True, 1, None, None, "Programada", None),
@@ -118,13 +130,50 @@ def test_folders_are_appended_in_turn_each_whole_or_not_at_all_and_only_once(spa
         (100, 2, "wards", *refused),
         (110, 3, "departments", True, 10, None, None, None, None),
     ]
-    assert rows_of(open_tables(spark, target)["refused_csv_loads"]) == [
-        ("departments", "unique", "name", 1, "export 2"),
-        ("doctors", "foreign_key", "department_id", 1, "export 2"),
-        ("patients", "primary_key", "patient_id", 1, "export 2"),
+    assert rows_of(open_tables(spark, target)["csv_refusals"], "load", "reason", "example") == [
+        ("export_lines/2/departments", "unique:name", "Old"),
+        ("export_lines/2/doctors", "foreign_key:department_id", "10"),
+        ("export_lines/2/patients", "primary_key:patient_id", "5"),
+        ("export_lines/2/wards", "malformed:column_list", "line 1 of export_lines/2/wards/1"),
     ]
 
 
+def test_a_rerun_loads_a_new_file_and_does_not_pass_off_a_new_line_as_loaded(spark, tmp_path, target):
+    def department(line_id, export_id, file_id, name):
+        return line_id, export_id, "departments", ["name"], file_id, name
+
+    source = write_database(tmp_path / "source", export_lines=[department(1, 1, 1, "A"), department(5, 2, 1, "B")])
+    append_csv_to_table(spark, source, target)
+    add_file(source, "export_lines", [department(2, 1, 1, "Added line"), department(6, 2, 2, "Added file")])
+    for _ in range(2):
+        outcomes = rows_of(append_csv_to_table(spark, source, target), "line_id", "loaded", "row_id")
+        assert outcomes == [(1, True, 1), (2, False, None), (5, True, 2), (6, True, 3)]
+    tables = open_tables(spark, target)
+    assert rows_of(tables["departments"], "department_id", "name") == [(1, "A"), (2, "B"), (3, "Added file")]
+    assert rows_of(tables["csv_ledger"].where("outcome <> 'loaded'"), "path") == [("export_lines/1/departments/1",)]
+    assert tables.manifest.version == 2
+
+
+def test_a_record_of_over_a_million_lines_survives_export_import_and_append(spark, tmp_path):
+    diagnosis, person = "x\n" * 1_000_000 + "end", "5,D5,A,B,2000-01-01"
+    lines = export_lines(
+        (1, "departments", "department_id name", 1, "7,Old"),
+        (1, "doctors", "doctor_id first_name last_name license_number department_id", 1, "3,A,B,L3,7"),
+        (1, "patients", "patient_id dni first_name last_name birth_date", 1, person),
+        (1, "rooms", "room_number room_type daily_rate", 1, "R,UCI,1"),
+        (1, "admissions", "diagnosis patient_id room_id doctor_id", 1, f'"{diagnosis}",5,1,3'),
+    )
+    stays = [(1, NOW, None, diagnosis, 5, 1, 3)]
+    source = write_database(tmp_path / "source", **STORED, admissions=stays, export_lines=lines)
+    with configured(spark, split_into(4)):
+        assert rows_of(export_csv_round_trip(spark, source)) == stays
+        assert rows_of(import_csv_export(spark, source).where("table_name = 'admissions'"), "export_id", "label") == [
+            (1, diagnosis)
+        ]
+        append_csv_to_table(spark, source, source)
+    assert rows_of(open_tables(spark, source)["admissions"], "diagnosis") == [(diagnosis,)] * 2
+
+
 def test_a_file_is_loaded_once_after_it_is_mended_and_again_after_emptying_its_table(spark, tmp_path, target):
     source, file = write_database(tmp_path / "source", **STORED), tmp_path / "new.csv"
 

@@ -5,7 +5,13 @@ from types import SimpleNamespace
 import pytest
 
 from tests.helpers import add_file, at, contents, rows_of, stopped_at_publication, write_database
-from wardloom.plans.intake.jobs import admit_by_natural_key, process_intake_queue, register_and_book
+from wardloom.plans.intake.jobs import (
+    admit_by_natural_key,
+    admit_with_fallback,
+    process_intake_queue,
+    register_and_book,
+)
+from wardloom.plans.loading.inbound import inbound_run
 from wardloom.schema import INTAKE_REQUESTS
 from wardloom.sources.database import open_tables
 
@@ -132,3 +138,49 @@ def test_a_repeated_stored_dni_or_room_number_does_not_double_an_admission(spark
         intake_requests=[request(1, "by_natural_key", room_number="R")],
     )
     assert rows_of(admit_by_natural_key(spark, source), "patient_id", "room_id", "daily_rate") == [(1, 3, 9)]
+
+
+def test_a_new_patient_gets_the_preferred_room_or_else_a_general_one(spark, at_any_size, tmp_path):
+    asked = [("A", 2), ("B", 404), ("C", None), ("A", 2), (None, 2)]
+    requests = [request(n, "with_fallback", dni=dni, room_id=room) for n, (dni, room) in enumerate(asked, start=1)]
+    rooms = [(1, "R1", "General", Decimal(1)), (2, "R2", "Privada", Decimal(2))]
+    source = write_database(tmp_path, doctors=[DOCTOR], rooms=rooms, intake_requests=requests * 2)
+    assert rows_of(admit_with_fallback(spark, source, source), "request_id", "outcome", "room_id", "diagnosis") == [
+        (1, "preferred", 2, "Observación Preferencial"),
+        (2, "fallback", 1, "Observación Estándar (Fallback)"),
+        (3, "fallback", 1, "Observación Estándar (Fallback)"),
+        (4, "duplicate_dni", None, None),
+        (5, "invalid_patient", None, None),
+    ]
+    assert rows_of(open_tables(spark, source)["patients"], "dni") == [("A",), ("B",), ("C",)]
+
+
+def test_an_inbound_run_lets_requests_see_all_that_came_before_and_resumes_after_any_change(spark, tmp_path, target):
+    person, later = ("A", "B", date(2000, 1, 1)), at("2023-11-03")
+    source = write_database(
+        tmp_path / "source",
+        doctors=[DOCTOR],
+        patients=[(1, "First", *person), (2, "Second", *person)],
+        rooms=[(1, "R1", "General", Decimal(1))],
+        appointments=[(1, NOON, None, 1, 5), (2, NOON, None, 1, 5)],
+        admissions=[(10, NOON, None, "", 1, 1, 5)],
+        appointment_feed=[(1, NOON, NOON, "delete", 1), (2, NOON, NOON, "update", 2, NOON, None, 2, 5)],
+        staged_admissions=[(1, 10, None, later), (2, 11, None, later), (3, None, NOON, None, "", 2, 1, 5)],
+        room_changes=[(1, NOON, "R2", "UCI", Decimal(2))],
+        staged_patients=[(1, None, "Third", *person)],
+        intake_requests=[
+            *(request(n, "from_appointment", appointment_id=n) for n in (1, 2)),
+            request(3, "by_natural_key", dni="Third", room_number="R2"),
+        ],
+    )
+    for _ in range(6):
+        with stopped_at_publication(just_after=True):
+            inbound_run(spark, source, target)
+    assert rows_of(inbound_run(spark, source, target)) == [
+        ("request", 2, 12, NOON, None, "Second"),
+        ("request", 3, 13, NOON, None, "Third"),
+        ("staged", 3, 11, NOON, None, "Second"),
+        ("stored", 10, 10, NOON, later, "First"),
+    ]
+    tables = open_tables(spark, target)
+    assert tables.manifest.version == 6 and rows_of(tables["rejected_discharge_notices"], "row_id") == [(2,)]

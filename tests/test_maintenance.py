@@ -7,9 +7,11 @@ from tests.helpers import add_file, at, contents, rows_of, stopped_at_publicatio
 from wardloom.operators.validation import IntegrityError
 from wardloom.plans.maintenance import appointments, departments, patients, rooms
 from wardloom.plans.maintenance.run import maintenance_run
-from wardloom.plans.maintenance.tables import compact_tables, create_tables, truncate_tables
+from wardloom.plans.maintenance.storage import compact_tables
+from wardloom.plans.maintenance.tables import create_tables, rehearse_creation, rehearse_truncations, truncate_tables
 from wardloom.schema import TABLES
-from wardloom.sources.database import PARTITION, Change, Database, open_tables
+from wardloom.sources.database import Change, Database, open_tables
+from wardloom.sources.layouts import PARTITION
 
 ROOM = (7, "R-7", "General", Decimal("100.10"))
 DEAREST_ROOM = (8, "R-8", "UCI", Decimal("99999999.99"))
@@ -70,12 +72,30 @@ def test_one_bad_room_keeps_all_from_being_inserted(spark, tmp_path, target, sec
     assert [row.reason for row in open_tables(spark, target)["refused_new_rooms"].collect()] == reasons
 
 
-def test_listed_rooms_are_overwritten_or_inserted_unless_one_is_bad(spark, tmp_path):
-    source = write_database(tmp_path, rooms=[ROOM])
-    listed = [("R-7", "UCI", Decimal(1)), ("N-1", "UCI", Decimal(2)), ("R-7", "Privada", Decimal(3))]
-    merged = [(7, "R-7", "Privada", 3), (8, "N-1", "UCI", 2)]
-    assert rows_of(rooms.upsert_listed_rooms(spark, source, rooms=listed)) == merged
-    assert rows_of(rooms.upsert_listed_rooms(spark, source, rooms=[*listed, ("N-2", "Suite", Decimal(1))])) == [ROOM]
+def test_listed_rooms_are_overwritten_or_inserted_and_repeating_that_writes_nothing(spark, tmp_path, target):
+    source = write_database(tmp_path, rooms=[ROOM, DEAREST_ROOM])
+    listed = [("r-7", "UCI", Decimal("2.005")), ("R-7", "Privada", Decimal(3))]
+    for outcome in ("inserted", "updated"):
+        assert rows_of(rooms.upsert_listed_rooms(spark, source, target, rooms=listed)) == [
+            (7, "R-7", "Privada", 3, "updated"),
+            (*DEAREST_ROOM, "untouched"),
+            (9, "r-7", "UCI", Decimal("2.01"), outcome),
+        ]
+    assert open_tables(spark, target).manifest.version == 1
+
+
+@pytest.mark.parametrize(
+    ("second", "reasons"),
+    [
+        (("R-7", "UCI", Decimal(5)), ["unique:room_number"] * 2),
+        (("N-2", "Suite", Decimal(1)), ["check:room_type"]),
+        (("N-2", "UCI", Decimal("99999999.995")), ["bounds:daily_rate"]),
+    ],
+)
+def test_a_repeated_number_or_a_bad_room_refuses_the_whole_list(spark, tmp_path, target, second, reasons):
+    source, listed = write_database(tmp_path, rooms=[ROOM]), [("R-7", "UCI", Decimal(5)), second]
+    assert rows_of(rooms.upsert_listed_rooms(spark, source, target, rooms=listed)) == [(*ROOM, "untouched")]
+    assert [row.reason for row in open_tables(spark, target)["refused_listed_rooms"].collect()] == reasons
 
 
 def test_one_overlong_address_stops_the_whole_migration(spark, tmp_path, target):
@@ -107,6 +127,17 @@ def test_merging_duplicates_loses_no_row_and_leaves_no_orphan(spark, as_if_huge,
     assert rows_of(open_tables(spark, target)["merged_patients"], "patient_id", "survivor_id") == [(2, 1)]
 
 
+def test_a_merge_keeps_the_files_without_duplicates_and_a_second_one_publishes_nothing(spark, tmp_path, target):
+    source = write_database(tmp_path / "source", patients=[(3, "other")], appointments=[(1, None, None, 3)])
+    untouched = {name: open_tables(spark, source).files(name) for name in ("patients", "appointments", "admissions")}
+    add_file(source, "patients", [(1, "a-1"), (2, "A 1")])
+    add_file(source, "appointments", [(2, None, None, 2)])
+    first, second = (rows_of(patients.merge_duplicate_patients(spark, source, target)) for _ in range(2))
+    tables = open_tables(spark, target)
+    assert first == second and ("appointments", 2, 1, 2) in first and tables.manifest.version == 1
+    assert all(set(files) <= set(tables.files(name)) for name, files in untouched.items())
+
+
 def test_a_soft_deleted_department_stays_in_the_table(spark, tmp_path, target):
     source = write_database(tmp_path, departments=[(9, "A", None, True), (10, "B", None, True), (11, "C", None, None)])
     assert rows_of(departments.soft_delete_department(spark, source, target), "department_id") == [(9,)]
@@ -145,9 +176,43 @@ def test_a_maintenance_run_stopped_between_any_two_changes_ends_in_the_same_tabl
 
 def test_creating_tables_adds_only_the_missing_ones(spark, tmp_path):
     add_file(tmp_path, "rooms", [ROOM])
-    counts = dict(create_tables(spark, tmp_path, tmp_path).collect())
-    assert len(counts) == 9 and {name for name, count in counts.items() if count} == {"rooms"}
-    assert all(open_tables(spark, tmp_path)[name].schema == TABLES[name].schema for name in counts)
+    states = set(rows_of(create_tables(spark, tmp_path, tmp_path), "table_name", "created", "row_count"))
+    assert len(states) == 9 and {state for state in states if state[1:] != (True, 0)} == {("rooms", False, 1)}
+    assert all(open_tables(spark, tmp_path)[name].schema == TABLES[name].schema for name, _, _ in states)
+    assert create_tables(spark, tmp_path, tmp_path).where("created").count() == 0
+    assert open_tables(spark, tmp_path).manifest.version == 1
+
+
+def test_new_and_stored_tables_are_described_alike_by_their_declared_rules(spark, hospital):
+    described = rehearse_creation(spark, hospital)
+    sides = [described.where(f"start_state = '{state}'") for state in ("empty", "stored")]
+    new, stored = (rows_of(side.drop("start_state", "created", "row_count")) for side in sides)
+    assert new == stored and len(new) == 33
+    assert [row[1:] for row in new if row[0] == "doctors"] == [
+        ("department_id", 6, "bigint", True, False, None, "departments", False),
+        ("doctor_id", 1, "bigint", True, True, None, None, False),
+        ("first_name", 2, "string", True, False, 50, None, False),
+        ("hire_date", 5, "date", False, False, None, None, True),
+        ("last_name", 3, "string", True, False, 50, None, False),
+        ("license_number", 4, "string", True, True, 20, None, False),
+    ]
+    of_appointments = described.where("column_name = 'appointment_id'")
+    assert rows_of(of_appointments, "created", "row_count") == [(False, 40_000), (True, 0)]
+
+
+def test_rehearsed_truncations_each_start_from_the_source(spark, tmp_path):
+    source = write_database(tmp_path, rooms=[ROOM], patients=[(4,), (9,)], admissions=[(3,)], appointments=[(6,)])
+    rehearsed = rehearse_truncations(spark, source, requests=["rooms", "appointments"]).where("rows_before > 0")
+    assert rows_of(rehearsed) == [
+        ("appointments", "admissions", False, 1, 1, 4),
+        ("appointments", "appointments", True, 1, 0, 1),
+        ("appointments", "patients", False, 2, 2, 10),
+        ("appointments", "rooms", False, 1, 1, 8),
+        ("rooms", "admissions", True, 1, 0, 1),
+        ("rooms", "appointments", False, 1, 1, 7),
+        ("rooms", "patients", False, 2, 2, 10),
+        ("rooms", "rooms", True, 1, 0, 1),
+    ]
 
 
 def test_truncating_cascades_to_dependants_only(spark, awkward, target):

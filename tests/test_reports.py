@@ -4,7 +4,7 @@ import pytest
 
 from tests.helpers import assert_matches_sql, at, rows_of, write_database
 from wardloom.plans.reports.ad_hoc import run_sql
-from wardloom.plans.reports.appointments import busy_doctors, monthly_appointment_share
+from wardloom.plans.reports.appointments import busy_doctors, monthly_appointment_share, patient_visit_sequence
 from wardloom.plans.reports.departments import department_performance
 from wardloom.plans.reports.publishing import publish_reports
 from wardloom.plans.reports.rooms import room_lookup, rooms_above_type_average
@@ -79,3 +79,20 @@ def test_publishing_again_replaces_the_edition_and_keeps_empty_reports_typed(spa
 )
 def test_ad_hoc_sql(spark, awkward, query):
     assert_matches_sql(run_sql(spark, awkward, query=query), awkward, query)
+
+
+def test_visits_are_numbered_newest_first_with_ties_by_id_and_unknown_patients_left_out(spark, at_any_size, tmp_path):
+    early, late = at("2023-01-01 09:00"), at("2023-01-01 09:00:00.000001")
+    visits = [(30, early, None, 1), (-2, early, "Cancelada", 1), (2**40, late, None, 1), (5, late, None, 1)]
+    visits += [(6, early, None, 2), (7, late, None, 404)]
+    visits += [(100 + n, [early, late][n % 2], None, 77) for n in range(60)]
+    people = [(1, "a", "Ana", "Paz"), (2, "b", "Ana", "Paz"), (3, "c", "No", "Visit"), (77, "d", "Walk", "In")]
+    numbered = patient_visit_sequence(spark, write_database(tmp_path, appointments=visits, patients=people))
+    assert rows_of(numbered) == [
+        (-2, "Ana", "Paz", early, "Cancelada", 3),
+        (5, "Ana", "Paz", late, None, 1),
+        (6, "Ana", "Paz", early, None, 1),
+        (30, "Ana", "Paz", early, None, 4),
+        *((100 + n, "Walk", "In", [early, late][n % 2], None, [31, 1][n % 2] + n // 2) for n in range(60)),
+        (2**40, "Ana", "Paz", late, None, 2),
+    ]

@@ -7,7 +7,7 @@ from unittest import mock
 
 import pytest
 
-from tests.helpers import at, contents, duck, rows_of
+from tests.helpers import at, contents, counted_jobs, duck, executed_plans, rows_of
 from wardloom.operators.validation import IntegrityError
 from wardloom.plans.synthetic import jobs, tiers, vocabulary
 from wardloom.plans.synthetic.rows import Generator
@@ -146,3 +146,27 @@ def test_room_numbers_stay_unique_and_fit_at_any_count(spark):
         rooms = Generator(spark, tiers.MASSIVE.with_rows({"rooms": 10**12})).table(ROOMS)
     numbers = {row.room_number for row in rooms.collect()}
     assert len(numbers) == 500 and max(map(len, numbers)) == 10
+
+
+@pytest.mark.parametrize("rows", [0, 500])
+def test_row_rules_are_checked_during_the_write_without_reading_anything(spark, target, rows):
+    with counted_jobs(spark) as spark_jobs, executed_plans(spark) as plans:
+        patients = jobs.generate_patients(spark, target, target, rows=rows)
+    assert len(spark_jobs) == 1 and not any("FileScan" in plan for plan in plans) and patients.count() == rows
+
+
+def test_a_broken_row_rule_is_counted_and_publishes_nothing(spark, target, monkeypatch):
+    monkeypatch.setattr(vocabulary, "LAST_NAMES", ["x" * 51])
+    with pytest.raises(IntegrityError, match="patients:bounds:last_name is broken by 40 rows"):
+        jobs.generate_patients(spark, target, target, rows=40)
+    assert "patients" not in open_tables(spark, target)
+
+
+def test_each_tier_has_its_sizes_and_only_keys_are_read_back(spark, empty):
+    with executed_plans(spark) as plans:
+        summary = jobs.populate_by_tier(spark, empty, settings=["leve", "otro", "moderado"])
+    scans = [line for plan in plans for line in plan.splitlines() if "FileScan" in line and "/data/" in line]
+    read = {name for scan in scans for name in re.findall(r"(\w+):", scan.rpartition("struct<")[2])}
+    assert {name for name in read if not name.endswith("_id")} == {"name", "license_number", "dni", "room_number"}
+    totals = summary.groupBy("setting").sum("row_count", "max_id", "min_id", "violations")
+    assert rows_of(totals) == [("leve", 225, 225, 6, 0), ("moderado", 22_170, 22_170, 6, 0), ("otro", 225, 225, 6, 0)]

@@ -32,7 +32,7 @@ from wardloom.plans.loading.admissions import (
     assign_surrogate_keys,
     record_discharges,
 )
-from wardloom.plans.loading.appends import append_csv_files, append_csv_to_table
+from wardloom.plans.loading.appends import append_csv_files, append_csv_to_table, load_drop_folders
 from wardloom.plans.loading.copies import export_csv_round_trip, load_csv_export, sample_consistent_database
 from wardloom.plans.loading.deliveries import (
     bulk_load_all_or_nothing,
@@ -42,6 +42,7 @@ from wardloom.plans.loading.deliveries import (
     validate_database,
 )
 from wardloom.plans.loading.exports import import_csv_export
+from wardloom.plans.loading.inbound import inbound_run
 from wardloom.plans.loading.patients import append_patients, upsert_patients
 from wardloom.plans.maintenance.appointments import (
     archive_appointments,
@@ -62,14 +63,21 @@ from wardloom.plans.maintenance.rooms import (
     upsert_rooms,
 )
 from wardloom.plans.maintenance.run import maintenance_run
-from wardloom.plans.maintenance.tables import compact_tables, create_tables, rehearse_truncations, truncate_tables
+from wardloom.plans.maintenance.storage import compact_tables, organize_tables
+from wardloom.plans.maintenance.tables import create_tables, rehearse_creation, rehearse_truncations, truncate_tables
 from wardloom.plans.maintenance.versions import compare_databases, diff_database_versions
 from wardloom.plans.models.cancellations import predict_cancellation, score_cancellation
 from wardloom.plans.models.demand import forecast_department_demand
 from wardloom.plans.models.segments import segment_patients
 from wardloom.plans.models.stays import predict_readmission, predict_stay_length, score_readmission, score_stay_length
 from wardloom.plans.models.themes import diagnosis_themes
-from wardloom.plans.quality.staged import check_foreign_keys, check_primary_keys, check_row_rules, check_unique_dni
+from wardloom.plans.quality.staged import (
+    certainly_new_patients,
+    check_foreign_keys,
+    check_primary_keys,
+    check_row_rules,
+    check_unique_dni,
+)
 from wardloom.plans.quality.stored import check_delete_restrict, check_stored_tables
 from wardloom.plans.reports.ad_hoc import run_sql
 from wardloom.plans.reports.appointments import (
@@ -79,7 +87,7 @@ from wardloom.plans.reports.appointments import (
     patient_visit_sequence,
 )
 from wardloom.plans.reports.departments import active_departments, department_performance
-from wardloom.plans.reports.people import patient_age_groups, patient_email_domains, people_directory
+from wardloom.plans.reports.people import patient_age_groups, patient_email_domains, patient_lookup, people_directory
 from wardloom.plans.reports.publishing import publish_reports
 from wardloom.plans.reports.rooms import (
     admission_rate_by_room_type,
@@ -114,6 +122,7 @@ _ALL = (
     people_directory,
     patient_age_groups,
     patient_email_domains,
+    patient_lookup,
     publish_reports,
     rooms_above_type_average,
     room_lookup,
@@ -163,9 +172,11 @@ _ALL = (
     compare_databases,
     diff_database_versions,
     create_tables,
+    rehearse_creation,
     truncate_tables,
     rehearse_truncations,
     compact_tables,
+    organize_tables,
     # Intake requests
     admit_from_appointments,
     admit_with_fallback,
@@ -177,6 +188,7 @@ _ALL = (
     check_unique_dni,
     check_row_rules,
     check_foreign_keys,
+    certainly_new_patients,
     check_stored_tables,
     check_delete_restrict,
     # Loading and copying
@@ -189,6 +201,7 @@ _ALL = (
     import_csv_export,
     append_csv_files,
     append_csv_to_table,
+    load_drop_folders,
     sample_consistent_database,
     load_patients_csv,
     load_appointments_csv,
@@ -197,6 +210,7 @@ _ALL = (
     load_csv_deliveries,
     append_patients,
     upsert_patients,
+    inbound_run,
     # Invented data
     populate,
     populate_by_tier,

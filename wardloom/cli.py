@@ -73,6 +73,8 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
 def _parsing(hint: object) -> dict[str, object]:
     """How argparse reads a type. A list is several words, a mapping ``key=value`` words, and a tuple ``a,b,c``."""
     origin, parts = typing.get_origin(hint), typing.get_args(hint)
+    if hint is bool:
+        return {"action": argparse.BooleanOptionalAction}
     if origin in (types.UnionType, typing.Union):
         return _parsing(parts[0])
     if origin is Sequence:
@@ -85,8 +87,12 @@ def _parsing(hint: object) -> dict[str, object]:
 
 
 def _compound(parts: Sequence[type], separator: str) -> Callable[[str], tuple]:
+    def read(part: type, text: str) -> object:
+        parsing = _parsing(part)
+        return list(map(parsing["type"], text.split())) if "nargs" in parsing else parsing["type"](text)
+
     def compound(text: str) -> tuple:
-        return tuple(_parsing(part)["type"](value) for part, value in zip(parts, text.split(separator), strict=True))
+        return tuple(read(part, value) for part, value in zip(parts, text.split(separator), strict=True))
 
     return compound
 

@@ -101,10 +101,15 @@ def upsert(stored: DataFrame, incoming: DataFrame, table: Table, on: str) -> Dat
     next free ids. Returns the whole table, with each row's ``effect``: ``inserted``, ``changed``, ``confirmed`` if
     it was overwritten with equal values, or ``untouched``.
     """
-    values, new = F.struct(*table.value_columns), F.col("_new")
     incoming = materialize_if_large(conform(incoming.withColumn(table.key, F.lit(None)), table))
+    inserted = with_next_ids(lookup(incoming, {on: stored.select(on)}, "left_anti"), stored, table, [on])
+    return overwrite(stored, incoming, table, on).unionByName(inserted.withColumn("effect", F.lit("inserted")))
+
+
+def overwrite(stored: DataFrame, incoming: DataFrame, table: Table, on: str) -> DataFrame:
+    """The part of an ``upsert`` that concerns the stored rows."""
+    values, new = F.struct(*table.value_columns), F.col("_new")
     effect = F.when(new.isNull(), "untouched").when(new == values, "confirmed").otherwise("changed")
     matched = stored.join(incoming.select(on, values.alias("_new")), on, "left").withColumn("effect", effect)
-    updated = update(matched, new.isNotNull(), {name: new[name] for name in table.value_columns})
-    inserted = with_next_ids(lookup(incoming, {on: stored.select(on)}, "left_anti"), stored, table, [on])
-    return updated.select(*table.columns, "effect").unionByName(inserted.withColumn("effect", F.lit("inserted")))
+    updated = update(matched, new.isNotNull(), {name: new[name] for name in table.value_columns if name != on})
+    return updated.select(*table.columns, "effect")

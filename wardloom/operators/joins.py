@@ -21,6 +21,8 @@ JoinType = Literal["inner", "left", "left_semi", "left_anti"]
 
 # Only the heaviest keys are salted. Any other holds under a thousandth of the rows and is joined as usual.
 MAX_SALTED_KEYS = 1000
+# Beyond this many keys nearly every row group would pass its Bloom filter for one of them by chance.
+MAX_PUSHED_KEYS = 500
 _SAMPLES_PER_SLICE = 50
 _SALT = "_salt"
 
@@ -58,6 +60,17 @@ def lookup(
     return joined
 
 
+def with_few_keys(table: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+    """Thin out a large ``table`` before it is joined with ``keys`` on ``column``, if these have only a few rows.
+
+    Their values then reach the scan as a filter, and Parquet skips row groups by their statistics and Bloom filters.
+    """
+    if is_small(table):
+        return table
+    values = [value for (value,) in keys.select(column).dropna().take(MAX_PUSHED_KEYS + 1)]
+    return table if len(values) > MAX_PUSHED_KEYS else table.where(F.col(column).isin(sorted(set(values))))
+
+
 @dataclass(frozen=True)
 class Salting:
     """How a join on ``keys`` spreads hot keys. ``tasks`` gives a key's number of salts, or is None if none is hot."""

@@ -92,6 +92,7 @@ def with_running(
     order: Sequence[Column | str],
     *passes: Mapping[str, Running],
     joined_with: DataFrame | None = None,
+    min_slice_rows: int | None = None,
 ) -> DataFrame:
     """Add running aggregates over the rows of each group of ``keys``, taken in ascending ``order``.
 
@@ -100,10 +101,11 @@ def with_running(
     its hot groups, so materialize one that is costly to compute.
 
     ``joined_with`` is a table with the same ``keys`` to inner-join afterwards. It goes to where the groups and slices
-    already are, so the rows are not shuffled again.
+    already are, so the rows are not shuffled again. For wide rows, ``min_slice_rows`` replaces the session's limits on
+    what is worth slicing.
     """
     order = [F.col(column) if isinstance(column, str) else column for column in order]
-    cuts = [] if is_small(rows) else _cut_positions(rows, keys, order)
+    cuts = [] if not min_slice_rows and is_small(rows) else _cut_positions(rows, keys, order, min_slice_rows)
     if not cuts:
         for aggregates in passes:
             rows = rows.withColumns(
@@ -147,11 +149,13 @@ def _position(keys: Sequence[str], order: Sequence[Column]) -> Column:
     return F.struct(*(part.alias(f"p{index}") for index, part in enumerate(parts)))
 
 
-def _cut_positions(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> list[tuple[int, str]]:
+def _cut_positions(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], min_slice_rows: int | None
+) -> list[tuple[int, str]]:
     """Where to cut the hot groups: ascending pairs of group hash and position as JSON."""
     spark = rows.sparkSession
     count = rows.count()
-    slice_rows = max(MIN_SLICE_ROWS.get(spark), count / min(4 * shuffle_partitions(spark), MAX_SLICES))
+    slice_rows = max(min_slice_rows or MIN_SLICE_ROWS.get(spark), count / min(4 * shuffle_partitions(spark), MAX_SLICES))
     if count <= slice_rows:
         return []
     fraction = min(1.0, _SAMPLES_PER_SLICE / slice_rows)

@@ -7,10 +7,17 @@ equal each other and columns are matched by position.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardloom.operators.joins import lookup
+from wardloom.operators.sizes import materialize_if_large
+
 _LEFT, _RIGHT = 1, 2
+# Bounds the combinations of null columns that ``not_in`` collects.
+MAX_COMPARED_COLUMNS = 12
 
 
 def intersection(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -29,6 +36,40 @@ def _occurring_on(sides: int, left: DataFrame, right: DataFrame) -> DataFrame:
     return seen.where(F.col("_sides") == sides).drop("_sides")
 
 
+def not_in(rows: DataFrame, columns: Sequence[str], subquery: DataFrame) -> DataFrame:
+    """The rows for which SQL's ``(columns) NOT IN (subquery)`` is true, without broadcasting the subquery.
+
+    A null could be anything, so a row stays only if it differs from every row of the subquery in a column that is null
+    in neither. With one column, a null in the subquery leaves no row, and a null key stays only if it has no rows.
+
+    Spark plans this as a broadcast, and for several columns as a nested loop. Here the few combinations of null columns
+    on each side are listed first. A distinct value is then keyed once for each combination on the other side, by the
+    columns that both have, which makes it an equi-join.
+    """
+    if not 0 < len(columns) == len(subquery.columns) <= MAX_COMPARED_COLUMNS:
+        raise ValueError(f"give as many columns as the subquery has, from 1 to {MAX_COMPARED_COLUMNS}")
+    names = [f"_{at}" for at in range(len(columns))]
+    ours, theirs = (materialize_if_large(side.toDF(*names).distinct()) for side in (rows.select(*columns), subquery))
+    nulls = sum(F.isnull(name).cast("int") * (1 << at) for at, name in enumerate(names))
+    our_nulls, their_nulls = ([mask for (mask,) in side.select(nulls).distinct().collect()] for side in (ours, theirs))
+    if not our_nulls or not their_nulls:
+        return rows
+
+    def keyed(side: DataFrame, left: Column, right: Column) -> DataFrame:
+        shared = (f"IF(getbit(_left | _right, {at}) = 0, {name}, NULL) AS {name}" for at, name in enumerate(names))
+        key = F.expr(f"struct(_left, _right, {', '.join(shared)}) AS _key")
+        return side.select("*", left.alias("_left"), right.alias("_right")).select(*names, key)
+
+    unsure = theirs
+    if any(our_nulls + their_nulls):
+        their_keys = keyed(theirs, F.explode(F.lit(our_nulls)), nulls).select("_key").distinct()
+        our_keys = keyed(ours, nulls, F.explode(F.lit(their_nulls)))
+        unsure = materialize_if_large(lookup(our_keys, {"_key": their_keys}, "left_semi").select(*names).distinct())
+    value = F.struct(*(F.col(column).alias(name) for column, name in zip(columns, names)))
+    excluded = {"_value": unsure.select(F.struct(*names).alias("_value"))}
+    return lookup(rows.withColumn("_value", value), excluded, "left_anti").select(*rows.columns)
+
+
 def same_rows(left: DataFrame, right: DataFrame) -> bool:
     """Whether two tables of one schema hold the same rows equally often, decided without shuffling any row.
 

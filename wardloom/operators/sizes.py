@@ -27,6 +27,11 @@ def is_broadcastable(rows: DataFrame) -> bool:
     return estimate <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def split_bytes(spark: SparkSession) -> int:
+    """The most that one task reads of a table."""
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
 def materialize_if_large(rows: DataFrame) -> DataFrame:
     """Materialize a result unless its input is so small that computing it again is cheaper than writing it.
 

@@ -37,12 +37,13 @@ def asof_join(
     values: Sequence[str],
     forward: bool = False,
     strict: bool = False,
+    min_slice_rows: int | None = None,
 ) -> DataFrame:
     """Add to each row the ``values`` of the latest history entry of its key at or before its time.
 
     With ``forward`` it is the earliest entry at or after that time, and ``strict`` excludes the time itself. Among
     entries of equal time the highest ``preference``, a whole number, wins. Rows without a match, or with a null
-    key or time, are kept with nulls.
+    key or time, are kept with nulls. ``min_slice_rows`` is that of ``with_running``.
     """
     history_goes_first = forward == strict
     entries = history.dropna(subset=[key, history_time]).select(
@@ -51,7 +52,8 @@ def asof_join(
         F.struct(*values).alias("_entry"),
     )
     timeline = rows.select("*", *_event(row_time, 1, row_id)).unionByName(entries, allowMissingColumns=True)
-    swept = with_running(timeline, [key], _TIMELINE, {"_match": Nearest(F.col("_entry"), backward=forward)})
+    nearest = {"_match": Nearest(F.col("_entry"), backward=forward)}
+    swept = with_running(timeline, [key], _TIMELINE, nearest, min_slice_rows=min_slice_rows)
     match = F.when(F.col("_time").isNotNull(), F.col("_match"))
     return swept.where("_turn = 1").select(*rows.columns, *(match[name].alias(name) for name in values))
 

@@ -11,7 +11,7 @@ from collections.abc import Collection, Iterator, Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -107,24 +107,42 @@ def breaches(rows: DataFrame, rules: Sequence[Rule], keep: Sequence[str]) -> Dat
     return rows.where(_any_broken(rules)).selectExpr(*keep, f"inline(array({found}))").where("kind IS NOT NULL")
 
 
+class RuleWatch:
+    """Counts the breaches of a table's row rules as ``rows`` are written, so that nothing has to read them again."""
+
+    def __init__(self, rows: DataFrame, table: Table):
+        self._table, self._observation = table, Observation()
+        self._rules = [_id_is_given(table), *row_rules(table)]
+        counts = (F.expr(f"count_if({rule.broken}) AS rule_{at}") for at, rule in enumerate(self._rules))
+        self.rows = rows.observe(self._observation, *counts)
+
+    def breaches(self) -> dict[tuple[str, str, str], int]:
+        """Once ``rows`` have been written: how many break each rule that any does, by table, kind and column."""
+        counts = zip(self._rules, self._observation.get.values())
+        return {(self._table.name, rule.kind, rule.column): count for rule, count in counts if count}
+
+
+def _id_is_given(table: Table) -> Rule:
+    return Rule("primary_key", table.key, f"{table.key} IS NULL")
+
+
 def violations(
-    tables: Mapping[Table, DataFrame], keep: Sequence[str] = (), scope: Sequence[str] = (), *, references: bool = True
+    tables: Mapping[Table, DataFrame], keep: Sequence[str] = (), scope: Sequence[str] = (), *, only_keys: bool = False
 ) -> DataFrame:
     """Check every declared rule on a set of tables, and list each breach by each row.
 
     The result has the ``scope`` and ``keep`` columns, which all tables must have, then ``table_name``, ``kind``
     and ``column_name``. Keys are compared only among rows that agree in ``scope``, so many databases can be
     checked at once. Rows that have no id yet may lack that column. A foreign key whose parent is not among the
-    tables is not checked, and without ``references`` none is.
+    tables is not checked. With ``only_keys``, just the rules that depend on other rows are.
     """
     keep = [*scope, *keep, "table_name"]
     tables = {table: rows.withColumn("table_name", F.lit(table.name)) for table, rows in tables.items()}
     found = []
-    for table, rows in tables.items():
-        id_rules = [Rule("primary_key", table.key, f"{table.key} IS NULL")] if table.key in rows.columns else []
+    for table, rows in () if only_keys else tables.items():
+        id_rules = [_id_is_given(table)] if table.key in rows.columns else []
         found.append(breaches(rows, id_rules + row_rules(table), keep))
-    keys = [key for key in _declared_keys(tables) if references or key.kind != "foreign_key"]
-    return reduce(DataFrame.unionByName, [*found, _key_violations(tables, keys, keep, scope)])
+    return reduce(DataFrame.unionByName, [*found, _key_violations(tables, _declared_keys(tables), keep, scope)])
 
 
 def checked_rules(tables: Mapping[Table, DataFrame]) -> list[tuple[str, str, str]]:

@@ -23,7 +23,7 @@ def rank_doctors_in_department(spark: SparkSession, source: Source) -> DataFrame
     doctors = materialize_if_large(
         tables["doctors"]
         .select("doctor_id", "department_id")
-        .join(completed_per_doctor(tables["appointments"]), "doctor_id", "left")
+        .join(completed_per_doctor(tables), "doctor_id", "left")
         .fillna({"completed_count": 0})
     )
     busier = (

@@ -2,7 +2,8 @@
 
 All that a run writes is published together: the new patients, appointments and admissions, the rejected requests
 with their reasons, and the log. A request that is in the log is never taken again, so a job can be restarted, or run
-again when more requests have come in; without new ones it publishes nothing. Each job returns its part of the log.
+again when more requests have come in; without new ones it publishes nothing. Each job returns its part of the log,
+which has the ``status`` that a request left its appointment in, so no large table is read for the answer.
 """
 
 from __future__ import annotations
@@ -10,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardloom.operators.joins import lookup
 from wardloom.plans.intake import kinds
 from wardloom.plans.intake.queue import plan_intake
 from wardloom.plans.logs import INTAKE_LOG
@@ -24,11 +24,8 @@ def admit_from_appointments(spark: SparkSession, source: Source, target: Folder
 
     Outcomes: ``admitted``, ``unknown_appointment`` and ``no_room``.
     """
-    database = Database(spark, source, target)
-    log = _work_off(kinds.FROM_APPOINTMENT, database).withColumn("appointment_id", F.col("requested_appointment_id"))
-    return _with_status(log, database.tables).selectExpr(
-        "request_id", "appointment_id", "outcome", "status", *_ADMISSION
-    )
+    log = _work_off(kinds.FROM_APPOINTMENT, Database(spark, source, target))
+    return log.selectExpr("request_id", "requested_appointment_id AS appointment_id", "outcome", "status", *_ADMISSION)
 
 
 def admit_with_fallback(spark: SparkSession, source: Source, target: Folder | None = None) -> DataFrame:
@@ -54,9 +51,7 @@ def register_and_book(spark: SparkSession, source: Source, target: Folder | None
 
     Outcomes: ``booked``, ``invalid_patient``, ``duplicate_dni``, ``missing_doctor`` and ``unknown_doctor``.
     """
-    database = Database(spark, source, target)
-    log = _work_off(kinds.REGISTER_AND_BOOK, database)
-    return _with_status(log, database.tables).selectExpr(
+    return _work_off(kinds.REGISTER_AND_BOOK, Database(spark, source, target)).selectExpr(
         "request_id",
         "dni",
         "outcome",
@@ -95,10 +90,3 @@ def _work_off(kind: kinds.RequestKind, database: Database) -> DataFrame:
         return plan_intake(tables, tables["intake_requests"].where(of_kind), [kind])
 
     return database.apply(kind.name, plan)[INTAKE_LOG].where(of_kind)
-
-
-def _with_status(log: DataFrame, tables: Snapshot) -> DataFrame:
-    """Add the ``status`` that the appointment of each accepted request has in the written table."""
-    statuses = {"appointment_id": tables["appointments"].select("appointment_id", "status")}
-    accepted = lookup(log.where("accepted"), statuses, "left")
-    return accepted.unionByName(log.where("NOT accepted"), allowMissingColumns=True)

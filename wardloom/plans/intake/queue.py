@@ -8,6 +8,7 @@ those that could. That is an aggregation, and everything else is a lookup.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from wardloom.operators.sizes import materialize_if_large
 from wardloom.operators.validation import reason, row_rules
 from wardloom.plans.intake.kinds import BY_NATURAL_KEY, FROM_APPOINTMENT, REGISTRATION_OBSTACLES, RequestKind
 from wardloom.plans.logs import INTAKE_LOG, REJECTED_REQUESTS
-from wardloom.plans.rewrites import clustered, rewrite_appointments
+from wardloom.plans.rewrites import rewrite_appointments
 from wardloom.schema import (
     ADMISSIONS,
     APPOINTMENTS,
@@ -32,7 +33,8 @@ from wardloom.schema import (
     SCHEDULED,
     Table,
 )
-from wardloom.sources.database import CLUSTER, Change, Snapshot
+from wardloom.sources.database import Change, Snapshot
+from wardloom.sources.layouts import MONTH, by_month_and_status, in_statuses
 from wardloom.sources.scratch import materialize
 
 _ROOM = "struct(room_id, room_type, daily_rate)"
@@ -49,6 +51,7 @@ def plan_intake(tables: Snapshot, requests: DataFrame, kinds: Sequence[RequestKi
     resolved = _with_registrations(_resolve(pending.limit(0) if is_idle else pending, tables, kinds), kinds)
     decided = _with_ids(_decide(resolved, kinds), tables, kinds)
 
+    completes = f"accepted AND request_kind = '{FROM_APPOINTMENT.name}'"
     log = decided.selectExpr(
         "request_id",
         "request_kind",
@@ -59,6 +62,7 @@ def plan_intake(tables: Snapshot, requests: DataFrame, kinds: Sequence[RequestKi
         "registers",
         "IF(accepted, requested_at, NULL) AS effective_at",
         "new_appointment_id AS appointment_id",
+        f"IF({completes}, '{COMPLETED}', nvl2(new_appointment_id, '{SCHEDULED}', NULL)) AS status",
         "new_admission_id AS admission_id",
         "patient_id",
         "chosen.doctor_id",
@@ -69,11 +73,10 @@ def plan_intake(tables: Snapshot, requests: DataFrame, kinds: Sequence[RequestKi
     if is_idle:
         return Change(clear=[Table.like(INTAKE_LOG, log.schema), Table.like(REJECTED_REQUESTS, rejected.schema)])
 
-    scheduled = {"date_time": F.col("effective_at"), "status": F.lit(SCHEDULED)}
     opened = {"admission_date": F.col("effective_at"), "discharge_date": F.lit(None)}
     new_rows = {
         PATIENTS: decided.where("registers"),
-        APPOINTMENTS: log.where("appointment_id IS NOT NULL").withColumns(scheduled),
+        APPOINTMENTS: log.where("appointment_id IS NOT NULL").withColumn("date_time", F.col("effective_at")),
         ADMISSIONS: log.where("admission_id IS NOT NULL").withColumns(opened),
     }
     append = {table.name: conform(new_rows[table], table) for kind in kinds for table in kind.adds_to}
@@ -81,12 +84,14 @@ def plan_intake(tables: Snapshot, requests: DataFrame, kinds: Sequence[RequestKi
     if FROM_APPOINTMENT not in kinds:
         return Change(append=append)
 
-    closed = decided.where(f"accepted AND request_kind = '{FROM_APPOINTMENT.name}'").select("appointment_id").distinct()
-    is_open, done = ~F.col("status").eqNullSafe(COMPLETED), {"status": F.lit(COMPLETED)}
-    closing = rewrite_appointments(tables, is_open, closed, lambda rows: update_matching(rows, closed, is_open, done))
+    closed = decided.where(completes).select("appointment_id").distinct()
+    is_open = ~F.col("status").eqNullSafe(COMPLETED)
+    complete = partial(update_matching, keys=closed, where=is_open, values={"status": F.lit(COMPLETED)})
+    closing = rewrite_appointments(tables, ~in_statuses(COMPLETED), is_open, closed, complete)
     if "appointments" in append and "appointments" in closing.append:
         rewritten, booked = closing.append["appointments"], append["appointments"]
-        append["appointments"] = rewritten.unionByName(clustered(booked) if CLUSTER in rewritten.columns else booked)
+        booked = by_month_and_status(booked) if MONTH in rewritten.columns else booked
+        append["appointments"] = rewritten.unionByName(booked)
     return closing | Change(append=append)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,8 +13,10 @@ from wardloom.operators.numbering import highest_id, number_rows
 from wardloom.operators.sizes import materialize_if_large
 from wardloom.operators.validation import Rule, reason, row_rules, split_by_reason, with_reason
 from wardloom.plans.logs import ADMISSION_LOG, REJECTED_STAYS
+from wardloom.plans.rewrites import find_by_key, rewrite_by_key
 from wardloom.schema import ADMISSIONS
-from wardloom.sources.database import Change, Database, Folder, Snapshot, Source, open_tables
+from wardloom.sources.database import FILE, Change, Database, Folder, Snapshot, Source, open_tables
+from wardloom.sources.scratch import materialize
 
 REJECTED_NOTICES = "rejected_discharge_notices"
 
@@ -49,10 +53,12 @@ def append_admissions(spark: SparkSession, source: Source, target: Folder | None
     so it is these two tables that keep a later run from taking a row again.
     """
 
-    def plan(tables: Snapshot) -> Change:
+    def plan(tables: Snapshot) -> Change | None:
         taken = tables["staged_admissions"].where("admission_id IS NULL")
         for handled in (ADMISSION_LOG, REJECTED_STAYS):
             taken = tables.not_yet_in(handled, taken, "row_id")
+        if ADMISSION_LOG in tables and taken.isEmpty():
+            return None
         omitted_dates = F.array_intersect("omitted_columns", F.lit(["admission_date", "discharge_date"]))
         vetted = with_reason(fill_defaults(taken, ADMISSIONS, F.col("received_at"), omitted_dates), ADMISSIONS, tables)
         numbered = with_next_ids(vetted, tables["admissions"], ADMISSIONS, ["row_id"], where=F.col("reason").isNull())
@@ -74,21 +80,20 @@ def record_discharges(
     """Set each stay's discharge time to that of its last usable notice. Returns all admissions.
 
     A notice about an unknown stay, or one that would end a stay before it began, goes to
-    ``rejected_discharge_notices``.
+    ``rejected_discharge_notices``. Only the files of stays whose time differs are rewritten, and stays that are in
+    buckets are not shuffled. A run that finds nothing new writes nothing.
     """
 
     def plan(tables: Snapshot) -> Change:
-        stored = tables["admissions"]
         notices = tables["staged_admissions"].select("row_id", "admission_id", "discharge_date").dropna()
-        starts = stored.selectExpr("admission_id", "admission_date", "true AS is_stored")
-        rules = [Rule("foreign_key", "admission_id", "is_stored IS NULL"), *row_rules(ADMISSIONS, ["discharge_date"])]
-        matched = lookup(notices, {"admission_id": starts}, "left")
-        vetted = matched.select(*notices.columns, reason(rules).alias("reason"))
+        found = find_by_key(tables, ADMISSIONS, materialize_if_large(notices.select("admission_id").distinct()))
+        found = materialize(found.selectExpr("admission_id", "admission_date", "discharge_date AS stored_date", FILE))
+        rules = [Rule("foreign_key", "admission_id", f"{FILE} IS NULL"), *row_rules(ADMISSIONS, ["discharge_date"])]
+        vetted = lookup(notices, {"admission_id": found}, "left").withColumn("reason", reason(rules))
         usable, unusable = split_by_reason(materialize_if_large(vetted))
-        winners = latest_per_key(usable, ["admission_id"], ["row_id"]).drop("row_id")
-        return Change(
-            replace={"admissions": update_from(stored, winners, "admission_id")},
-            append={REJECTED_NOTICES: tables.not_yet_in(REJECTED_NOTICES, unusable, "row_id")},
-        )
+        winners = latest_per_key(usable, ["admission_id"], ["row_id"]).where("NOT discharge_date <=> stored_date")
+        changes = materialize(winners.select("admission_id", "discharge_date", FILE))
+        rejections = tables.gaining(REJECTED_NOTICES, unusable.select(*notices.columns, "reason"), "row_id")
+        return rewrite_by_key(tables, ADMISSIONS, changes, partial(update_from, key="admission_id")) | rejections
 
     return Database(spark, source, target).apply("record_discharges", plan, run_id)["admissions"]

@@ -1,40 +1,63 @@
-"""Appending CSV records with a column list to any of the six tables. One faulty record refuses its whole load."""
+"""Appending CSV files with a column list to any of the six tables. One faulty record refuses its whole load.
+
+However many files and folders a run has, it reads them in the same passes, scans each stored key column once and
+publishes one change. ``wardloom.plans.loading.ledger`` tells how every file comes to be loaded exactly once.
+"""
 
 from __future__ import annotations
 
 import os
+import re
+from collections import defaultdict
 from collections.abc import Sequence
 from datetime import datetime
-from functools import partial, reduce
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from wardloom.operators.changes import conform
 from wardloom.operators.joins import lookup
-from wardloom.operators.validation import orphans
-from wardloom.plans.loading.exports import FOLDER, export_records, folder_layouts, own_faults, table_rows, typed_records
-from wardloom.plans.logs import csv_loads
-from wardloom.schema import (
-    ADMISSIONS,
-    APPOINTMENTS,
-    CORE_TABLES,
-    DEFAULT_AS_OF,
-    DEPARTMENTS,
-    DOCTORS,
-    PATIENTS,
-    ROOMS,
-    TABLES,
-    Table,
-)
-from wardloom.sources.csv import read_records, without_final_return
-from wardloom.sources.database import Change, Database, Folder, Snapshot, Source
-from wardloom.sources.scratch import materialize
-
-REFUSALS = "refused_csv_loads"
-
-_LOAD_ORDER = (DEPARTMENTS, ROOMS, DOCTORS, PATIENTS, APPOINTMENTS, ADMISSIONS)
-_DEFAULTED = [field for table in CORE_TABLES for field in table.fields if field.default]
+from wardloom.plans.loading.csv_files import CsvFile, ExportFiles, typed_records
+from wardloom.plans.loading.ledger import Ledger
+from wardloom.plans.logs import LOADED_EXPORT_RECORDS
+from wardloom.schema import CORE_TABLES, DEFAULT_AS_OF, TABLES
+from wardloom.sources.database import Change, Database, Folder, Source, listed_rows
+from wardloom.sources.files import RemotePath, literal_path
+from wardloom.sources.scratch import materialize, temporary_scope
+
+# Where files arrive, the table that they are for, and the columns that their fields are.
+DropFolder = tuple[Folder, str, Sequence[str]]
+_Found = dict[CsvFile, list[Row]]
+
+_OUTCOME = """line_id bigint, export_id bigint, folder string, loaded boolean, row_id bigint,
+    is_active boolean, hire_date date, status string, admission_date timestamp_ntz"""
+
+
+def load_drop_folders(
+    spark: SparkSession,
+    source: Source,
+    target: Folder | None = None,
+    *,
+    folders: Sequence[DropFolder],
+    as_of: datetime = DEFAULT_AS_OF,
+    crlf: bool = True,
+    retry: bool = False,
+    reread: bool = False,
+) -> DataFrame:
+    """Append the CSV files that are new in ``folders``, each given as path, table and columns. Run it at any time.
+
+    Files are taken by folder, so list parents first, and then by name, 9 before 10. Each is loaded whole or refused,
+    judged against the stored rows and the files before it. A subfolder counts as one file that is stored in parts.
+    Empty files and names that start with a dot or an underscore are passed over, so upload under such a name first.
+    Omitted columns take their defaults, omitted ids continue after the largest, and with ``crlf`` a record may end in
+    a carriage return.
+
+    A refused file is tried again once it has been mended, or with ``retry``. A file whose size and time are as the
+    ledger has them is not opened, unless with ``reread``. Returns the ledger's entry for every file found, with its
+    ``outcome``: ``loaded``, ``refused``, ``skipped`` or ``changed``.
+    """
+    database = Database(spark, source, target)
+    return _load("load_drop_folders", database, _find_files(spark, folders), as_of, crlf, retry, reread)
 
 
 def append_csv_files(
@@ -46,102 +69,100 @@ def append_csv_files(
     columns: Sequence[str],
     files: Folder,
     as_of: datetime = DEFAULT_AS_OF,
+    crlf: bool = True,
+    reread: bool = False,
 ) -> DataFrame:
-    """Append the records of a CSV file or folder, whose fields are ``columns``, to a table; all of them or none.
+    """Append the records of a CSV file, or of a folder's new files, to a table; all of them or none.
 
-    Omitted columns take their defaults, and omitted ids continue after the largest. A load is known by its path, so
-    it is made once however often this is run; a refused one, see ``refused_csv_loads``, can be mended and run again.
-    Returns whether it is ``loaded``, and the table's ``row_count``.
+    This is ``load_drop_folders`` for one load, which is tried on every run until it succeeds. Returns the table's
+    ``row_count``, and whether all the files are ``loaded`` as they are now.
     """
     if TABLES.get(table) not in CORE_TABLES:
         raise ValueError(f"{table} is not one of the six tables")
-    stored, load = TABLES[table], os.fspath(files)
-
-    def plan(tables: Snapshot) -> Change | None:
-        if _loads(tables, stored).get(load) is not None:
-            return None
-        folder = {"export_id": F.lit(0), "folder": F.lit(table)}
-        texts = without_final_return(read_records(spark.read.text(load, lineSep="\n"))).withColumns(folder)
-        layout = spark.range(1).withColumns(folder | {"column_list": F.lit(list(columns)).cast("array<string>")})
-        records = typed_records(texts, layout.drop("id"))
-        return _append(load, stored, records, own_faults(records, [stored], as_of, references=False), as_of, tables)
-
-    after = Database(spark, source, target).apply("append_csv_files", plan)
-    return after.row_counts([table]).withColumn("loaded", F.lit(_loads(after, stored)[load] is not None))
+    database, found = Database(spark, source, target), _find_files(spark, [(files, table, columns)], together=True)
+    report = _load("append_csv_files", database, found, as_of, crlf, retry=True, reread=reread)
+    return database.tables.row_counts([table]).withColumn("loaded", F.lit(report.where("NOT is_loaded").isEmpty()))
 
 
 def append_csv_to_table(
     spark: SparkSession, source: Source, target: Folder | None = None, *, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Append each folder of ``export_lines`` to its table as ``append_csv_files`` would; by export, parents first.
+    """Append each folder of ``export_lines`` to its table, whole or not at all; by export, parents first.
 
-    A folder is judged against the stored rows and the folders loaded before it, and is tried only once per target.
-    Returns for every record its first ``line_id``, its folder, whether that was ``loaded``, and from the written
-    table its ``row_id`` and the columns that have defaults.
+    A folder is judged against the stored rows and the folders loaded before it. A later run into the same target loads
+    the files that a folder has gained, and tries a refused folder again only if it differs. Returns for every record
+    its first ``line_id``, its folder, whether it is ``loaded`` as it stands, and from the written table its ``row_id``
+    and the columns that have defaults.
     """
-    database = Database(spark, source, target)
-    lines = database.tables["export_lines"]
-    layouts = folder_layouts(lines)
-    records = typed_records(export_records(lines), layouts)
-    faults = materialize(own_faults(records, CORE_TABLES, as_of, references=False))
-    is_for_table = F.col("folder").isin([table.name for table in CORE_TABLES])
-
-    # Each folder is a change of its own that depends on those before it, so they are listed and taken in turn.
-    folders = {tuple(folder) for folder in layouts.where(is_for_table).select(*FOLDER).collect()}
-    for export_id in sorted({export_id for export_id, _ in folders}):
-        of_export, load = F.col("export_id") == export_id, f"export {export_id}"
-        for table in _LOAD_ORDER:
-            if (export_id, table.name) in folders and load not in _loads(database.tables, table):
-                plan = partial(_append, load, table, records.where(of_export), faults.where(of_export), as_of)
-                database.apply("append_csv_to_table", plan)
-    if not (strays := faults.where(~is_for_table)).isEmpty():
-        database.apply("append_csv_to_table", lambda tables: Change(replace={"refused_csv_folders": strays}))
-
-    unknown = records.where(~is_for_table).select("line_id", *FOLDER, F.lit(False).alias("loaded"))
-    outcomes = [*(_outcomes(database.tables, table, records) for table in CORE_TABLES), unknown]
+    database, outcomes = Database(spark, source, target), [listed_rows(spark, [], _OUTCOME)]
+    export = ExportFiles(database.tables["export_lines"])
+    if not export.files:
+        return outcomes[0]
+    records = typed_records(materialize(export.in_order().select("file", "line_id", "value")), export.files, as_of)
+    identity = ["line_id", "record_hash", "table_name"]
+
+    def remember_ids(rows: DataFrame) -> Change:
+        return Change(append={LOADED_EXPORT_RECORDS: rows.select(*identity, "row_id")})
+
+    every_file = range(len(export.files))
+    Ledger(database, export.files).append("append_csv_to_table", records, every_file, retry=False, beside=remember_ids)
+
+    tables, shown = database.tables, ["line_id", "export_id", "folder"]
+    sent = lookup(records, {"file": export.index})
+    if LOADED_EXPORT_RECORDS not in tables:
+        return outcomes[0].unionByName(sent.selectExpr(*shown, "false AS loaded"), allowMissingColumns=True)
+    sent = materialize(sent.join(tables[LOADED_EXPORT_RECORDS], identity, "left").select(*shown, "row_id"))
+    outcomes.append(sent.where("row_id IS NULL").withColumn("loaded", F.lit(False)))
+    for table in CORE_TABLES:
+        defaulted = (field.name for field in table.fields if field.default)
+        written = tables[table.name].selectExpr(f"{table.key} AS row_id", *defaulted)
+        appended = sent.where((F.col("folder") == table.name) & F.col("row_id").isNotNull())
+        outcomes.append(lookup(appended, {"row_id": written}, "left").withColumn("loaded", F.lit(True)))
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), outcomes)
 
 
-def _loads(tables: Snapshot, table: Table) -> dict[str, int | None]:
-    """By load that was tried on the table: its largest id before that load, or None if the load was refused."""
-    return tables.manifest.properties.get(csv_loads(table), {})
-
-
-def _append(
-    load: str, table: Table, records: DataFrame, faults: DataFrame, as_of: datetime, tables: Snapshot
-) -> Change:
-    """The change that appends a load, or that reports its own ``faults`` and its conflicts with the stored rows."""
-    stored = tables[table.name]
-    (largest_id,) = stored.agg(F.zeroifnull(F.max(table.key))).first()
-    rows = table_rows(records, table, as_of, largest_id)
-
-    def conflicts(kind: str, column: str, values: DataFrame) -> DataFrame:
-        involved = lookup(rows.select(column), {column: values.select(column)}, "left_semi")
-        return involved.selectExpr(f"'{table.name}'", f"'{kind}'", f"'{column}'", "count(*)")
-
-    missing = {column: orphans(rows, tables[key.parent], column) for column, key in table.foreign_keys.items()}
-    found = [
-        faults.where(F.col("folder") == table.name).select("folder", "kind", "column_name", "record_count"),
-        conflicts("primary_key", table.key, stored),
-        *(conflicts("unique", field.name, stored) for field in table.fields if field.unique),
-        *(conflicts("foreign_key", column, values) for column, values in missing.items()),
-    ]
-    found = materialize(reduce(DataFrame.union, found).where("record_count > 0").withColumn("load", F.lit(load)))
-    is_sound = found.isEmpty()
-    return Change(
-        append={table.name: conform(rows, table)} if is_sound else {REFUSALS: found},
-        properties={csv_loads(table): _loads(tables, table) | {load: largest_id if is_sound else None}},
-    )
-
-
-def _outcomes(tables: Snapshot, table: Table, records: DataFrame) -> DataFrame:
-    loaded = {load: largest_id for load, largest_id in _loads(tables, table).items() if largest_id is not None}
-    by_load = F.map_from_arrays(F.lit(list(loaded)), F.lit(list(loaded.values()))).cast("map<string, bigint>")
-    ids_after = F.try_element_at(by_load, F.concat(F.lit("export "), "export_id"))
-    row_id = F.when(ids_after.isNotNull(), F.coalesce(table.key, ids_after + F.col("nth")))
-    sent = records.where(F.col("folder") == table.name).select(
-        "line_id", *FOLDER, ids_after.isNotNull().alias("loaded"), row_id.alias(table.key)
-    )
-    shown = [field.name for field in _DEFAULTED if field in table.fields]
-    written = tables[table.name].select(table.key, F.col(table.key).alias("row_id"), *shown)
-    return lookup(sent, {table.key: written}, "left").drop(table.key)
+def _load(
+    job: str, database: Database, found: _Found, as_of: datetime, crlf: bool, retry: bool, reread: bool
+) -> DataFrame:
+    spark, files = database.spark, list(found)
+    ledger = Ledger(database, files)
+    read = [number for number in range(len(files)) if reread or ledger.must_read(number, retry=retry)]
+    if read:
+        parts = [(number, part) for number in read for part in found[files[number]]]
+        paths = [literal_path(part.path) for _, part in parts]
+        scan = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
+        numbers = listed_rows(spark, [(number, part.uri) for number, part in parts], "file int, path string")
+        with temporary_scope():
+            ledger.append(job, typed_records(scan, files, as_of, parts=numbers, crlf=crlf), read, retry=retry)
+    return ledger.report()
+
+
+def _find_files(spark: SparkSession, folders: Sequence[DropFolder], *, together: bool = False) -> _Found:
+    """The files in the order of loading, with their parts. Each is a load, or ``together`` those of a folder are."""
+    roots = {}
+    for folder, table, columns in folders:
+        root = RemotePath(spark, os.fspath(folder)).canonical()
+        if roots.setdefault(root, (table, tuple(columns))) != (table, tuple(columns)):
+            raise ValueError(f"{root} is given twice, with different tables or columns")
+    if not roots:
+        return {}
+
+    listing = spark.read.format("binaryFile").load([literal_path(root) for root in roots], recursiveFileLookup=True)
+    columns = "path", "_metadata.file_path AS uri", "length", "unix_millis(modificationTime) AS modified"
+    entries = {root: defaultdict(list) for root in roots}
+    for part in listing.selectExpr(*columns).collect():
+        entry = root = part.path
+        while root and root not in roots:
+            entry, root = root, root.rpartition("/")[0]
+        entries[root][entry].append(part)
+
+    found = {}
+    for root, (table, columns) in roots.items():
+        for path, parts in sorted(entries[root].items(), key=lambda entry: _natural_order(entry[0])):
+            stamp = f"{len(parts)}-{sum(part.length for part in parts)}-{max(part.modified for part in parts)}"
+            found[CsvFile(path, root if together else path, table, columns, stamp)] = parts
+    return found
+
+
+def _natural_order(name: str) -> tuple[list[str | int], str]:
+    return [int(piece) if at % 2 else piece for at, piece in enumerate(re.split(r"([0-9]+)", name))], name

@@ -48,7 +48,7 @@ def export_csv_round_trip(spark: SparkSession, source: Source, target: Folder |
 def read_exported(spark: SparkSession, export: Folder, table: Table) -> DataFrame:
     """One table of an export. A malformed record fails the job that reads it, naming the file and the fault."""
     records = read_csv(spark, table.fields, f"{os.fspath(export)}/{table.name}")
-    well_formed = F.assert_true(F.col("reason").isNull(), F.concat_ws(" in ", "reason", "position.path")).isNull()
+    well_formed = F.assert_true(F.col("reason").isNull(), F.concat_ws(" in ", "reason", "file")).isNull()
     return conform(records.where(well_formed), table)
 
 

@@ -20,9 +20,10 @@ from wardloom.operators.validation import split_by_reason, violations
 from wardloom.plans.logs import forget_loads
 from wardloom.schema import ADMISSIONS, APPOINTMENTS, CORE_FIELDS, CORE_TABLES, LOAD_LINES, PATIENTS, Field, Table
 from wardloom.session import concurrently
-from wardloom.sources.csv import RECORD, has_line_break, parse_mixed_records, parse_records, with_file_position
+from wardloom.sources.csv import has_line_break, parse_mixed_records, parse_records, with_file_position
 from wardloom.sources.database import Change, Database, Folder, Snapshot, Source, empty_table, open_tables
 from wardloom.sources.files import RemotePath
+from wardloom.sources.records import RECORD
 from wardloom.sources.scratch import materialize, temporary_folder, temporary_scope
 
 # Delivered without ids; their rows are numbered in file order.

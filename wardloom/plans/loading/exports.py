@@ -1,38 +1,31 @@
-"""Other sites' CSV exports, whose physical lines are in ``export_lines``, and replacing the database by one.
+"""Replacing the database by one of the CSV exports that other sites send to ``export_lines``.
 
 An export has a folder of files per table, and each folder a list that names the fields of its records. Columns that
 the list omits take their defaults, and an omitted id is the record's number. Quoted text may span lines. All exports
-are parsed and checked in the same passes, so a large one is spread like any other data.
+are parsed once and checked in the same passes, so a large one is spread like any other data.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardloom.functions.dates import timestamp
-from wardloom.operators.changes import conform, fill_defaults
-from wardloom.operators.joins import lookup
-from wardloom.operators.numbering import number_rows
-from wardloom.operators.running import Total, with_running
+from wardloom.operators.changes import conform
 from wardloom.operators.validation import violations
+from wardloom.plans.loading.csv_files import ExportFiles, rows_for, typed_records, with_row_ids
 from wardloom.plans.logs import forget_loads
-from wardloom.schema import CORE_FIELDS, CORE_TABLES, DEFAULT_AS_OF, Table
-from wardloom.sources.csv import RECORD, has_sound_quoting, join_continued_lines, parse_mixed_records, read_records
+from wardloom.schema import CORE_TABLES, DEFAULT_AS_OF
 from wardloom.sources.database import Change, Database, Folder, Snapshot, Source
-from wardloom.sources.files import RemotePath
 from wardloom.sources.scratch import materialize, temporary_folder
 
-FOLDER = ("export_id", "folder")
 REFUSALS = "export_refusals"
 
 _IMPORTED = "imported_export_id"
 # The column by which a row of each table is shown.
-_LABELS = dict(zip(CORE_TABLES, ("name", "last_name", "last_name", "room_number", "status", "diagnosis"), strict=True))
+LABELS = dict(zip(CORE_TABLES, ("name", "last_name", "last_name", "room_number", "status", "diagnosis"), strict=True))
 
 
 def import_csv_export(
@@ -45,80 +38,42 @@ def import_csv_export(
     database as written: ``table_name``, ``row_id``, the ``export_id`` that it came from, and a ``label``.
     """
 
-    def plan(tables: Snapshot) -> Change:
-        lines = tables["export_lines"]
-        layouts = folder_layouts(lines)
-        records = typed_records(_through_files(export_records(lines)), layouts)
-        refusals = materialize(own_faults(records, CORE_TABLES, as_of, references=True))
-        (chosen,) = layouts.join(refusals, "export_id", "left_anti").agg(F.max("export_id")).first()
+    def plan(tables: Snapshot) -> Change | None:
+        export = ExportFiles(tables["export_lines"])
+        if not export.files:
+            return None
+        records = _through_files(export, as_of)
+        refusals = materialize(_faults(records))
+        (chosen,) = export.index.join(refusals, "export_id", "left_anti").agg(F.max("export_id")).first()
         report = Change(replace={REFUSALS: refusals})
         if chosen is None:
             return report
         accepted = records.where(F.col("export_id") == chosen)
-        new_tables = {table.name: conform(table_rows(accepted, table, as_of), table) for table in CORE_TABLES}
+        new_tables = {table.name: conform(rows_for(table, accepted), table) for table in CORE_TABLES}
         return report | Change(replace=new_tables, properties={_IMPORTED: chosen}) | forget_loads(tables, CORE_TABLES)
 
     after = Database(spark, source, target).apply("import_csv_export", plan)
     export_id = F.lit(after.manifest.properties.get(_IMPORTED)).cast("bigint")
-    shown = (after[table.name].select(F.lit(table.name), table.key, export_id, _LABELS[table]) for table in CORE_TABLES)
+    shown = (after[table.name].select(F.lit(table.name), table.key, export_id, LABELS[table]) for table in CORE_TABLES)
     return reduce(DataFrame.union, shown).toDF("table_name", "row_id", "export_id", "label")
 
 
-def folder_layouts(lines: DataFrame) -> DataFrame:
-    """Each folder with its ``column_list``, which is that of its first line."""
-    return materialize(lines.groupBy(*FOLDER).agg(F.min_by("column_list", "line_id").alias("column_list")))
+def _through_files(export: ExportFiles, as_of: datetime) -> DataFrame:
+    """The typed records of all exports, with their ``export_id`` and ``row_id``, as read from files."""
+    spark = export.index.sparkSession
+    export.lay_out(folder := temporary_folder(spark))
+    scan = spark.read.schema("value string, load int, file int").text(folder, lineSep="\n")
+    scan = scan.withColumn("export_id", F.get(F.lit(export.export_ids).cast("array<bigint>"), "load"))
+    ids_after = {number: 0 if file.omits_id else None for number, file in enumerate(export.files)}
+    return with_row_ids(typed_records(scan, export.files, as_of), export.files, ids_after)
 
 
-def export_records(lines: DataFrame) -> DataFrame:
-    """Each record's folder, the ``line_id`` of its first line, its ``position`` in file order and its text."""
-    file = [*FOLDER, "file_id"]
-    numbered = number_rows(lines.select(*file, "line_id", F.col("line_text").alias(RECORD)), "line", [*file, "line_id"])
-    return join_continued_lines(numbered, file).select(*FOLDER, "line_id", F.col("line").alias("position"), RECORD)
-
-
-def typed_records(records: DataFrame, layouts: DataFrame) -> DataFrame:
-    """Parse records by their folders' lists, adding ``reason`` and ``nth``, their number in the folder."""
-    columns = " ".join(f"WHEN '{table.name}' THEN array{tuple(table.columns)}" for table in CORE_TABLES)
-    known = F.size(F.array_intersect("column_list", F.expr(f"CASE folder {columns} END")))
-    is_sound = ((known > 0) & (known == F.size("column_list"))).alias("has_sound_list")
-    places = {field: f"nullif(int(array_position(column_list, '{field.name}')), 0) - 1" for field in CORE_FIELDS}
-    listed = lookup(records, {FOLDER: layouts.select("*", is_sound)})
-    parsed = parse_mixed_records(listed, places, "size(column_list)", multiline=True)
-    parsed = parsed.withColumn("reason", F.expr("IF(has_sound_list, reason, 'malformed:column_list')"))
-    numbered = with_running(materialize(parsed.drop(RECORD)), FOLDER, ["position"], {"nth": Total(F.lit(1))})
-    return materialize(numbered.drop("position", "has_sound_list"))
-
-
-def table_rows(records: DataFrame, table: Table, as_of: datetime, ids_after: int = 0) -> DataFrame:
-    """The well-formed ``typed_records`` of one table, with defaults and ids where their lists omit them."""
-    rows = records.where((F.col("folder") == table.name) & F.isnull("reason"))
-    omitted = F.array_except(F.lit(table.columns), "column_list")
-    key = F.when(F.array_contains("column_list", table.key), F.col(table.key)).otherwise(F.col("nth") + ids_after)
-    return fill_defaults(rows, table, timestamp(as_of), omitted).withColumn(table.key, key)
-
-
-def own_faults(records: DataFrame, tables: Sequence[Table], as_of: datetime, *, references: bool) -> DataFrame:
-    """Per folder, ``kind`` and ``column_name``: the ``record_count`` of faults that an export has within itself."""
-    rows = {table: table_rows(records, table, as_of) for table in tables}
-    broken = violations(rows, scope=["export_id"], references=references).withColumnRenamed("table_name", "folder")
+def _faults(records: DataFrame) -> DataFrame:
+    """Per export, folder, ``kind`` and ``column_name``: the ``record_count`` of the faults within that export."""
+    well_formed = records.where("reason IS NULL")
+    broken = violations({table: rows_for(table, well_formed) for table in CORE_TABLES}, scope=["export_id"])
     malformed = records.where("reason IS NOT NULL").selectExpr(
-        *FOLDER, "'malformed' AS kind", "substring_index(reason, ':', -1) AS column_name"
+        "export_id", "table_name", "'malformed' AS kind", "substring_index(reason, ':', -1) AS column_name"
     )
-    return malformed.unionByName(broken).groupBy(*malformed.columns).agg(F.count("*").alias("record_count"))
-
-
-def _through_files(records: DataFrame) -> DataFrame:
-    """Write the records to files by folder, and read those. A lone quote stands in for any that no file can carry."""
-    spark, records = records.sparkSession, materialize(records)
-    folder = temporary_folder(spark)
-    portable = F.col("folder").isin([table.name for table in CORE_TABLES]) & has_sound_quoting()
-    # A reader would drop a byte order mark that happened to begin a file, but not one within quotes.
-    text = F.regexp_replace(RECORD, "^(\N{BYTE ORDER MARK}[^,]*)", '"$1"')
-    in_order = records.where(portable).orderBy(*FOLDER, "position").select(*FOLDER, text.alias(RECORD))
-    in_order.write.partitionBy(*FOLDER).mode("append").text(folder)
-
-    unfit = records.where(~portable).select(*FOLDER, F.lit('"').alias(RECORD))
-    if not any(name.startswith("export_id=") for name in RemotePath(spark, folder).list_names()):
-        return unfit.withColumn("position", F.lit(0))
-    scan = spark.read.schema("value string, export_id bigint, folder string").text(folder, lineSep="\n")
-    return read_records(scan).unionByName(unfit, allowMissingColumns=True)
+    counted = malformed.unionByName(broken).groupBy(*malformed.columns).agg(F.count("*").alias("record_count"))
+    return counted.withColumnRenamed("table_name", "folder")

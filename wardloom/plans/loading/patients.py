@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from wardloom.operators.changes import conform, latest_per_key, upsert, with_next_ids
+from wardloom.operators.changes import conform, latest_per_key, with_next_ids
 from wardloom.operators.joins import lookup
 from wardloom.operators.validation import split_by_reason, with_reason
 from wardloom.plans.logs import PATIENT_LOG, REJECTED_PATIENTS
-from wardloom.schema import PATIENTS
+from wardloom.plans.rewrites import upsert_by_key
+from wardloom.schema import PATIENTS, TEXT
 from wardloom.sources.database import Change, Database, Folder, Snapshot, Source
 
 
@@ -52,16 +54,22 @@ def upsert_patients(
     """Merge the staged patients into the stored ones by dni; the last valid row of a dni wins, nulls and all.
 
     Returns all patients with an ``outcome`` of ``inserted``, ``updated`` or ``unchanged``. Invalid rows go to
-    ``rejected_patient_records``. The ids that other sites send mean nothing here and are ignored.
+    ``rejected_patient_records``. The ids that other sites send mean nothing here and are ignored. Only the files of
+    updated patients are rewritten, and patients who are in buckets are not shuffled. A run that finds nothing new
+    writes nothing.
     """
 
     def plan(tables: Snapshot) -> Change:
         valid, invalid = split_by_reason(with_reason(tables["staged_patients"], PATIENTS))
-        merged = upsert(tables["patients"], latest_per_key(valid, ["dni"], ["row_id"]), PATIENTS, on="dni")
-        outcome = "CASE effect WHEN 'inserted' THEN effect WHEN 'changed' THEN 'updated' ELSE 'unchanged' END"
-        return Change(
-            replace={"patients": merged.selectExpr(*PATIENTS.columns, f"{outcome} AS outcome")},
-            append={"rejected_patient_records": tables.not_yet_in("rejected_patient_records", invalid, "row_id")},
-        )
+        merged = upsert_by_key(tables, PATIENTS, latest_per_key(valid, ["dni"], ["row_id"]))
+        return merged | tables.gaining("rejected_patient_records", invalid, "row_id")
 
-    return Database(spark, source, target).apply("upsert_patients", plan, run_id).annotated("patients")
+    database = Database(spark, source, target)
+    earlier_files = set(database.tables.files("patients"))
+    after = database.apply("upsert_patients", plan, run_id)
+    # The files that this run wrote say what it did to each row, so no join is needed to tell.
+    files = set(after.files("patients"))
+    outcome = "CASE effect WHEN 'inserted' THEN effect WHEN 'changed' THEN 'updated' ELSE 'unchanged' END AS outcome"
+    written = after.read("patients", sorted(files - earlier_files), T.StructField("effect", TEXT))
+    kept = after.read("patients", sorted(files & earlier_files))
+    return kept.unionByName(written, allowMissingColumns=True).selectExpr(*PATIENTS.columns, outcome)

@@ -15,6 +15,8 @@ ADMISSION_LOG, REJECTED_STAYS = "admission_append_log", "rejected_new_admissions
 # Every request that was ever decided, with its outcome and what it wrote.
 INTAKE_LOG, REJECTED_REQUESTS = "intake_log", "rejected_intake_requests"
 APPOINTMENT_VERSIONS = "appointment_versions"
+# What became of every CSV file, why loads were refused, and the id that each record of ``export_lines`` got.
+CSV_LEDGER, CSV_REFUSALS, LOADED_EXPORT_RECORDS = _CSV_LOGS = "csv_ledger", "csv_refusals", "loaded_export_records"
 
 _LOGS = {
     PATIENTS: (PATIENT_LOG, REJECTED_PATIENTS),
@@ -23,19 +25,15 @@ _LOGS = {
 }
 
 
-def csv_loads(table: Table) -> str:
-    """The manifest property that records, by their names, the CSV loads that were tried on a table."""
-    return f"{table.name}.csv_loads"
-
-
 def forget_loads(tables: Snapshot, renewed: Collection[Table]) -> Change:
     """The change to publish with emptying or wholly replacing tables, so that their inputs can be loaded again."""
     existing = tables.manifest.tables
     cleared = [tables.described(log) for table in renewed for log in _LOGS.get(table, ()) if log in existing]
     kinds = [kind.name for kind in ALL_KINDS if any(table in renewed for table in kind.adds_to)]
     of_requests = [log for log in (INTAKE_LOG, REJECTED_REQUESTS) if kinds and log in existing]
+    of_files, names = [log for log in _CSV_LOGS if log in existing], [table.name for table in renewed]
     return Change(
         clear=cleared,
-        replace={log: tables[log].where(~F.col("request_kind").isin(kinds)) for log in of_requests},
-        properties={name: {} for name in map(csv_loads, renewed) if name in tables.manifest.properties},
+        replace={log: tables[log].where(~F.col("request_kind").isin(kinds)) for log in of_requests}
+        | {log: tables[log].where(~F.col("table_name").isin(names)) for log in of_files},
     )

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardloom.functions.dates import timestamp
@@ -13,7 +14,7 @@ from wardloom.operators.changes import conform, delete, delete_matching, fill_de
 from wardloom.operators.joins import lookup
 from wardloom.operators.sizes import materialize_if_large
 from wardloom.operators.validation import IntegrityError, split_by_reason, with_reason
-from wardloom.plans.rewrites import rewrite_appointments
+from wardloom.plans.rewrites import appointments_in, rewrite_appointments
 from wardloom.schema import (
     APPOINTMENTS,
     APPOINTMENTS_ARCHIVE,
@@ -26,6 +27,7 @@ from wardloom.schema import (
     TIMESTAMP,
 )
 from wardloom.sources.database import FIRST_RUN, Change, Database, Folder, Snapshot, Source
+from wardloom.sources.layouts import in_months, in_statuses
 
 
 def cancel_building_appointments(
@@ -80,7 +82,8 @@ def purge_building_cancellations(
 
     def plan(tables: Snapshot) -> Change:
         doctors, cancelled = materialize_if_large(_doctors_at(tables, location)), F.col("status") == CANCELLED
-        return rewrite_appointments(tables, cancelled, doctors, lambda rows: delete_matching(rows, doctors, cancelled))
+        purge = partial(delete_matching, keys=doctors, where=cancelled)
+        return rewrite_appointments(tables, in_statuses(CANCELLED), cancelled, doctors, purge)
 
     return Database(spark, source, target).apply("purge_building_cancellations", plan, run_id)["appointments"]
 
@@ -94,7 +97,8 @@ def _doctors_at(tables: Snapshot, location: str) -> DataFrame:
 def _cancel_scheduled(tables: Snapshot, keys: DataFrame) -> Change:
     scheduled, cancelled = F.col("status") == SCHEDULED, {"status": F.lit(CANCELLED)}
     keys = materialize_if_large(keys.distinct())
-    return rewrite_appointments(tables, scheduled, keys, lambda rows: update_matching(rows, keys, scheduled, cancelled))
+    cancel = partial(update_matching, keys=keys, where=scheduled, values=cancelled)
+    return rewrite_appointments(tables, in_statuses(SCHEDULED), scheduled, keys, cancel)
 
 
 def remove_repeated_bookings(
@@ -136,7 +140,8 @@ def audit_cancelled_appointments(
             "patient_id": tables["patients"].select("patient_id", name.alias("patient_full_name")),
             "doctor_id": tables["doctors"].select("doctor_id", name.alias("doctor_full_name")),
         }
-        due = tables["appointments"].where((F.col("status") == CANCELLED) & (F.col("date_time") < timestamp(before)))
+        folders, is_due = _before(before, CANCELLED)
+        due = appointments_in(tables, folders).where(is_due)
         rows = lookup(due, names).selectExpr(
             "appointment_id AS original_appt_id", "patient_full_name", "doctor_full_name", "date_time AS scheduled_date"
         )
@@ -166,15 +171,20 @@ def archive_appointments(
     """
 
     def plan(tables: Snapshot) -> Change:
-        live, archive = tables["appointments"], APPOINTMENTS_ARCHIVE
-        due = (F.col("date_time") < timestamp(before)) & F.col("status").isin(COMPLETED, CANCELLED)
-        moved = fill_defaults(live.where(due), archive, timestamp(as_of))
+        archive, (folders, due) = APPOINTMENTS_ARCHIVE, _before(before, COMPLETED, CANCELLED)
+        moved = fill_defaults(appointments_in(tables, folders).where(due), archive, timestamp(as_of))
         clash = moved.join(tables[archive.name], archive.key, "left_semi").first()
         if clash:
             raise IntegrityError(f"appointment {clash.appointment_id} is already in {archive.name}")
-        removal = rewrite_appointments(tables, due, None, lambda rows: delete(rows, due))
+        removal = rewrite_appointments(tables, folders, due, None, lambda rows: delete(rows, due))
         return removal | Change(append={archive.name: conform(moved, archive)})
 
     after = Database(spark, source, target).apply("archive_appointments", plan, run_id)
     archived = after[APPOINTMENTS_ARCHIVE.name].withColumn("stored_in", F.lit("archive"))
     return after["appointments"].withColumn("stored_in", F.lit("live")).unionByName(archived, allowMissingColumns=True)
+
+
+def _before(time: datetime, *statuses: str) -> tuple[Column, Column]:
+    """The folders, and the rows, of the appointments with some statuses that are dated before a time."""
+    folders = in_months(last=time - timedelta.resolution) & in_statuses(*statuses)
+    return folders, (F.col("date_time") < timestamp(time)) & F.col("status").isin(*statuses)

@@ -12,10 +12,13 @@ from wardloom.operators.joins import lookup
 from wardloom.operators.validation import IntegrityError, with_reason
 from wardloom.plans.linkage.duplicates import duplicate_patient_clusters
 from wardloom.plans.maintenance.refusals import unless_refused
-from wardloom.schema import ADMISSIONS, APPOINTMENTS, PATIENTS
-from wardloom.sources.database import Change, Database, Folder, Snapshot, Source
+from wardloom.plans.rewrites import rewrite_files
+from wardloom.schema import ADMISSIONS, APPOINTMENTS, PATIENTS, Table
+from wardloom.sources.database import FILE, Change, Database, Folder, Snapshot, Source
 from wardloom.sources.scratch import materialize
 
+REASSIGNED = "reassigned_rows"
+
 
 def migrate_email_domain(
     spark: SparkSession,
@@ -59,37 +62,45 @@ def merge_duplicate_patients(
 ) -> DataFrame:
     """Keep only the lowest id of each of the ``duplicate_patient_clusters``, and give it the others' visits and stays.
 
-    Nothing else changes. Table ``merged_patients`` keeps every deleted record with its ``survivor_id``. Returns each
-    row of the three tables as ``table_name`` and ``row_id``, with its ``patient_id`` and ``previous_patient_id``.
+    Nothing else changes, and only the files that hold a deleted id are rewritten; without duplicates nothing is
+    published. Table ``merged_patients`` keeps every deleted record with its ``survivor_id``, and ``reassigned_rows``
+    the rows that the latest merge moved. Returns each row of the three tables as ``table_name`` and ``row_id``, with
+    its ``patient_id`` and the ``previous_patient_id`` before that merge.
     """
     facts = (APPOINTMENTS, ADMISSIONS)
 
-    def plan(tables: Snapshot) -> Change:
+    def plan(tables: Snapshot) -> Change | None:
         clusters = duplicate_patient_clusters(spark, tables).where("patient_id <> cluster_id")
         moves = materialize(clusters.selectExpr("patient_id", "cluster_id AS survivor_id"))
-        new_ids = {"patient_id": F.coalesce("survivor_id", "patient_id"), "previous_patient_id": F.col("patient_id")}
-        rewritten = {
-            table.name: lookup(tables[table.name], {"patient_id": moves}, "left")
-            .withColumns(new_ids)
-            .select(*table.columns, "previous_patient_id")
-            for table in facts
-        }
-        survivors = tables["patients"].join(moves, "patient_id", "left_anti")
+        if moves.isEmpty():
+            return None
+        deleted = materialize(tables.located("patients").join(moves, "patient_id"))
+        located = reduce(DataFrame.union, (_listed(tables.located(it.name), it, FILE) for it in facts))
+        moved = materialize(lookup(located, {"patient_id": moves}))
+
+        def reassign(rows: DataFrame) -> DataFrame:
+            new_id = F.coalesce("survivor_id", "patient_id")
+            return lookup(rows, {"patient_id": moves}, "left").withColumn("patient_id", new_id).select(*rows.columns)
 
         def verify(written: Snapshot) -> None:
-            used = reduce(DataFrame.union, (written[name].select("patient_id") for name in rewritten)).distinct()
-            if left_behind := used.join(moves, "patient_id", "left_semi").first():
+            used = reduce(DataFrame.union, (written[table.name].select("patient_id") for table in facts))
+            if left_behind := lookup(used, {"patient_id": moves}, "left_semi").first():
                 raise IntegrityError(f"a row still refers to the deleted patient {left_behind.patient_id}")
 
-        return Change(
-            replace=rewritten | {"patients": survivors.withColumn("previous_patient_id", F.col("patient_id"))},
-            append={"merged_patients": tables["patients"].join(moves, "patient_id")},
-            verify=verify,
-        )
+        log = moved.selectExpr("table_name", "row_id", "survivor_id AS patient_id", "patient_id AS previous_patient_id")
+        change = Change(replace={REASSIGNED: log}, append={"merged_patients": deleted.drop(FILE)}, verify=verify)
+        for table in facts:
+            change |= rewrite_files(tables, table, moved.where(F.col("table_name") == table.name), reassign)
+        return change | rewrite_files(tables, PATIENTS, deleted, lambda rows: rows.join(moves, "patient_id", "anti"))
 
     after = Database(spark, source, target).apply("merge_duplicate_patients", plan, run_id)
-    shown = (
-        after.annotated(table.name).select(F.lit(table.name), table.key, "patient_id", "previous_patient_id")
-        for table in (PATIENTS, *facts)
-    )
-    return reduce(DataFrame.union, (rows.toDF("table_name", "row_id", *rows.columns[2:]) for rows in shown))
+    rows = reduce(DataFrame.union, (_listed(after[table.name], table) for table in facts))
+    if REASSIGNED in after:
+        rows = rows.join(after[REASSIGNED], rows.columns, "left")
+    survivors = _listed(after["patients"], PATIENTS, "patient_id AS previous_patient_id")
+    rows = survivors.unionByName(rows, allowMissingColumns=True)
+    return rows.withColumn("previous_patient_id", F.coalesce("previous_patient_id", "patient_id"))
+
+
+def _listed(rows: DataFrame, table: Table, *more: str) -> DataFrame:
+    return rows.selectExpr(f"'{table.name}' AS table_name", f"{table.key} AS row_id", "patient_id", *more)

@@ -19,6 +19,7 @@ def unless_refused(tables: Snapshot, change: Change, vetted: DataFrame, report:
     """
     _, offenders = split_by_reason(vetted)
     if offenders.isEmpty():
-        return change | Change(clear=[tables.described(report)]) if report in tables.manifest.tables else change
+        is_stale = report in tables.manifest.tables and tables.stored(report).folders
+        return change | Change(clear=[tables.described(report)]) if is_stale else change
     log.warning("The change was refused; the rows at fault are in table %s", report)
     return Change(replace={report: offenders}, refusal=True)

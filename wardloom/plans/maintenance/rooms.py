@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from decimal import Decimal
 
@@ -14,6 +15,7 @@ from wardloom.operators.numbering import highest_id
 from wardloom.operators.validation import Rule, reason, row_rules, split_by_reason, with_reason
 from wardloom.plans.analytics.prices import split_price_list
 from wardloom.plans.maintenance.refusals import unless_refused
+from wardloom.plans.rewrites import upsert_by_key
 from wardloom.schema import BUDGET_PROJECTIONS, GENERAL, INTENSIVE_CARE, PRIVATE, ROOMS
 from wardloom.sources.database import FIRST_RUN, Change, Database, Folder, Snapshot, Source
 
@@ -92,19 +94,27 @@ def upsert_listed_rooms(
     rooms: Sequence[tuple[str, str, Decimal]],
     run_id: str | None = None,
 ) -> DataFrame:
-    """Set the type and rate of ``rooms``, given as number, type and rate, inserting new numbers. Returns all rooms.
+    """Set the type and rate of ``rooms``, given as number, type and rate, inserting new numbers; all of them or none.
 
-    Of two entries for a number the later counts. If one breaks a rule nothing changes; see ``refused_listed_rooms``.
+    A list that repeats a number or breaks a rule changes nothing; see ``refused_listed_rooms``. Only the files of rooms
+    that differ are rewritten. Returns all rooms with an ``outcome`` of ``inserted``, ``updated`` or ``untouched``.
     """
-    listed = _listed_rooms(spark, rooms)
+    listed, numbers = _listed_rooms(spark, rooms), Counter(number for number, _, _ in rooms)
+    repeats = F.col("room_number").isin([number for number, count in numbers.items() if count > 1])
+    rules, report = [*row_rules(ROOMS), Rule("unique", "room_number", "repeats")], "refused_listed_rooms"
+    vetted = listed.withColumn("repeats", repeats).select(*ROOMS.value_columns, reason(rules).alias("reason"))
 
     def plan(tables: Snapshot) -> Change:
-        vetted = with_reason(listed, ROOMS)
-        latest = latest_per_key(split_by_reason(vetted)[0], ["room_number"], ["room_id"])
-        change = Change(replace={"rooms": upsert(tables["rooms"], latest, ROOMS, on="room_number")})
-        return unless_refused(tables, change, vetted.drop("room_id"), "refused_listed_rooms")
-
-    return Database(spark, source, target).apply("upsert_listed_rooms", plan, run_id)["rooms"]
+        verdict = unless_refused(tables, Change(), vetted, report)
+        return verdict if verdict.refusal else verdict | upsert_by_key(tables, ROOMS, listed)
+
+    database = Database(spark, source, target)
+    earlier = database.tables["rooms"].where(F.col("room_number").isin(list(numbers)))
+    after = database.apply("upsert_listed_rooms", plan, run_id)
+    applied = [] if report in after and after.stored(report).folders else list(numbers)
+    known = [number for (number,) in earlier.select("room_number").distinct().collect()] if applied else []
+    outcome = F.when(F.col("room_number").isin(known), "updated").when(F.col("room_number").isin(applied), "inserted")
+    return after["rooms"].withColumn("outcome", outcome.otherwise("untouched"))
 
 
 def _listed_rooms(spark: SparkSession, rooms: Sequence[tuple[str, str, Decimal]]) -> DataFrame:

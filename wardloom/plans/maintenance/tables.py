@@ -1,8 +1,7 @@
-"""Creating, emptying and compacting whole tables. Unless it says otherwise, a job returns the rows per table."""
+"""Creating and emptying whole tables."""
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 from functools import reduce
 
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 from wardloom.plans.logs import forget_loads
 from wardloom.schema import CORE_TABLES, DERIVED_TABLES, Table
 from wardloom.session import concurrently
-from wardloom.sources.database import CLUSTER, PARTITION, Change, Database, Folder, Snapshot, Source, open_tables
+from wardloom.sources.database import Change, Database, Folder, Snapshot, Source, empty_table, listed_rows, open_tables
 from wardloom.sources.scratch import new_folder
 
 _STORED_TABLES = (*CORE_TABLES, *DERIVED_TABLES)
@@ -20,15 +19,55 @@ _STORED_TABLES = (*CORE_TABLES, *DERIVED_TABLES)
 ALL = "all"
 USUAL_TRUNCATIONS = ("departments", "rooms", "appointments", "doctors,patients", ALL)
 
+_COLUMN = """table_name string, column_name string, created boolean, column_position int, data_type string,
+    is_required boolean, is_unique boolean, max_length int, parent_table string, has_default boolean"""
 
-def create_tables(spark: SparkSession, source: Source, target: Folder | None = None) -> DataFrame:
-    """Create, empty and typed, those of the six tables and the audit, budget and archive tables that are missing."""
 
-    def plan(tables: Snapshot) -> Change:
-        return Change(clear=[table for table in _STORED_TABLES if table.name not in tables])
+def create_tables(
+    spark: SparkSession, source: Source, target: Folder | None = None, *, with_derived: bool = True
+) -> DataFrame:
+    """Create, empty and typed, those of the six tables that are missing. One that exists is never touched.
+
+    ``with_derived`` adds the audit, budget and archive tables. Returns a row per column of the tables as they are
+    stored, with its declared rules, whether its table was ``created`` now, and that table's ``row_count``.
+    """
+    database, wanted = Database(spark, source, target), _STORED_TABLES if with_derived else CORE_TABLES
+    missing = [table for table in wanted if table.name not in database.tables]
+    empty = Change(replace={table.name: empty_table(spark, table.schema) for table in missing})
+    after = database.apply("create_tables", lambda tables: empty)
+
+    described = concurrently(spark, lambda table: _describe(after, table, created=table in missing), wanted)
+    columns = listed_rows(spark, [column for table in described for column in table], _COLUMN)
+    sized = columns.join(after.row_counts(table.name for table in wanted), "table_name")
+    return sized.select(*columns.columns[:3], "row_count", *columns.columns[3:])
+
+
+def _describe(tables: Snapshot, table: Table, created: bool) -> list[tuple]:
+    """Names and types are those in the table's files, if it has any."""
+    files, declared, columns = tables.files(table.name), dict(zip(table.columns, table.fields)), []
+    schema = tables.spark.read.parquet(files[0]).schema if files else table.schema
+    for position, column in enumerate((column for column in schema if column.name in declared), start=1):
+        field, is_key = declared[column.name], column.name == table.key
+        rules = field.required or is_key, field.unique or is_key, field.max_length
+        parent, has_default = field.foreign_key and field.foreign_key.parent, field.default is not None
+        data_type = column.dataType.simpleString()
+        columns.append((table.name, column.name, created, position, data_type, *rules, parent, has_default))
+    return columns
+
+
+def rehearse_creation(spark: SparkSession, source: Source, target: Folder | None = None) -> DataFrame:
+    """Run ``create_tables`` from two values of ``start_state``: an ``empty`` place, and the ``stored`` source.
+
+    Each result is a database of its own in ``target``, so a new site's tables can be compared with those in use.
+    """
+    target = target or new_folder(spark, "database")
+    starts = {"empty": f"{target}/empty", "stored": source}
+
+    def rehearse(state: str) -> DataFrame:
+        described = create_tables(spark, starts[state], f"{target}/{state}", with_derived=False)
+        return described.select(F.lit(state).alias("start_state"), "*")
 
-    after = Database(spark, source, target).apply("create_tables", plan)
-    return after.row_counts(table.name for table in _STORED_TABLES)
+    return reduce(DataFrame.union, concurrently(spark, rehearse, starts))
 
 
 def truncate_tables(
@@ -36,7 +75,8 @@ def truncate_tables(
 ) -> DataFrame:
     """Empty the named tables, or ``all`` six, with all that refer to them, so that their ids start at 1 again.
 
-    What was loaded into them is forgotten in the same step, so a later append stores those rows again.
+    What was loaded into them is forgotten in the same step, so a later append stores those rows again. Returns the
+    rows per table.
     """
     emptied = with_dependants(names)
     database = Database(spark, source, target)
@@ -85,32 +125,3 @@ def rehearse_truncations(
         .join(sizes, "table_name")
         .selectExpr("request", "table_name", "truncated", "row_count AS rows_before", "rows_after", "next_id")
     )
-
-
-def compact_tables(
-    spark: SparkSession, source: Source, target: Folder | None = None, *, most_folders: int = 8
-) -> DataFrame:
-    """Rewrite as one each table, or partition of a table, that appends have spread over more than ``most_folders``.
-
-    Run this now and then beside a stream, each batch of which adds folders. No row changes.
-    """
-
-    def plan(tables: Snapshot) -> Change:
-        replace, append, drop = {}, {}, {}
-        for name, stored in tables.manifest.tables.items():
-            groups = stored.by_partition()
-            scattered = [value for value, folders in groups.items() if _count_writes(folders) > most_folders]
-            if scattered and None in groups:
-                replace[name] = tables[name].hint("rebalance")
-            elif scattered:
-                parts = (tables.partitions(name, [value]).withColumn(PARTITION, F.lit(value)) for value in scattered)
-                append[name], drop[name] = reduce(DataFrame.union, parts), scattered
-        return Change(replace=replace, append=append, drop_partitions=drop)
-
-    after = Database(spark, source, target).apply("compact_tables", plan)
-    return after.row_counts(after.names())
-
-
-def _count_writes(folders: Sequence[str]) -> int:
-    """The clusters and single files that are left of one write count as one folder."""
-    return len({re.sub(rf"(/{CLUSTER}=[^/]*)?(/[^/]*\.parquet)?$", "", folder) for folder in folders})

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardloom.operators.joins import lookup
+from wardloom.operators.joins import lookup, with_few_keys
+from wardloom.operators.sets import not_in
 from wardloom.operators.validation import breaches, row_rules, with_parents_marked
 from wardloom.schema import ADMISSIONS, PATIENTS, ROOM_CHANGES, ROOMS, STAGED_ADMISSIONS, STAGED_PATIENTS, Table
 from wardloom.sources.database import Source, open_tables
@@ -38,7 +40,7 @@ def check_unique_dni(spark: SparkSession, source: Source) -> DataFrame:
     staged = tables["staged_patients"].where("dni IS NOT NULL").select("row_id", "dni", "patient_id")
     documents = (
         staged.selectExpr("dni", "1 AS staged", "NULL AS stored_id")
-        .union(tables["patients"].selectExpr("dni", "0", "patient_id"))
+        .union(with_few_keys(tables["patients"], "dni", staged).selectExpr("dni", "0", "patient_id"))
         .groupBy("dni")
         .agg(F.sum("staged").alias("staged_count"), F.min("stored_id").alias("stored_patient_id"))
         .where("staged_count > 1 OR staged_count = 1 AND stored_patient_id IS NOT NULL")
@@ -51,6 +53,18 @@ def check_unique_dni(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def certainly_new_patients(
+    spark: SparkSession, source: Source, *, by: Sequence[str] = ("last_name", "birth_date", "gender", "email")
+) -> DataFrame:
+    """Find the staged patients who cannot be any stored one, whatever values are missing on either side.
+
+    Such a row differs from every stored patient in some column of ``by`` that both have a value for, as SQL's
+    ``NOT IN`` demands, so it can be registered without a search for duplicates.
+    """
+    tables = open_tables(spark, source)
+    return not_in(tables["staged_patients"], by, tables["patients"].select(*by))
+
+
 def check_row_rules(spark: SparkSession, source: Source) -> DataFrame:
     """List every missing, overlong, oversized or forbidden value in the staged patients, stays and price list."""
     tables = open_tables(spark, source)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardloom.operators.joins import lookup
-from wardloom.operators.validation import IntegrityError, breaches, checked_rules, row_rules, violations
+from wardloom.operators.validation import IntegrityError, checked_rules, violations
 from wardloom.schema import CORE_TABLES, Table
 from wardloom.sources.database import Change, Database, Folder, Snapshot, Source, open_tables
 
@@ -48,15 +48,10 @@ def require_valid(tables: Snapshot) -> None:
     raise_if_broken(count_breaches(tables))
 
 
-def require_row_rules(tables: Snapshot, table: Table) -> None:
-    """Raise ``IntegrityError`` unless one table keeps the rules that need only the row itself."""
-    if example := breaches(tables[table.name], row_rules(table), [table.key]).first():
-        raise IntegrityError(f"{table.name}:{example.kind}:{example.column_name} is broken by row {example[0]}")
-
-
-def count_breaches(tables: Snapshot) -> dict[tuple[str, str, str], int]:
+def count_breaches(tables: Snapshot, *, only_keys: bool = False) -> dict[tuple[str, str, str], int]:
     """The number of rows in breach, by the table name, kind and column name of each rule that has any."""
-    return {tuple(rule): count for *rule, count in violations(_keyed(tables)).groupBy(*_RULE).count().collect()}
+    counts = violations(_keyed(tables), only_keys=only_keys).groupBy(*_RULE).count()
+    return {tuple(rule): count for *rule, count in counts.collect()}
 
 
 def raise_if_broken(broken: Mapping[tuple[str, str, str], int]) -> None:

@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 from wardloom.functions.dates import month_name, timestamp
 from wardloom.operators.joins import lookup
 from wardloom.operators.running import Total, with_running
+from wardloom.plans.rewrites import appointments_in
 from wardloom.schema import COMPLETED
-from wardloom.sources.database import Source, open_tables
+from wardloom.sources.database import Snapshot, Source, open_tables
+from wardloom.sources.layouts import in_months, in_statuses
 
 
-def completed_per_doctor(appointments: DataFrame) -> DataFrame:
+def completed_per_doctor(tables: Snapshot) -> DataFrame:
     """``doctor_id`` and ``completed_count`` of the doctors who have completed an appointment."""
-    completed = appointments.where(F.col("status") == COMPLETED)
+    completed = appointments_in(tables, in_statuses(COMPLETED)).where(F.col("status") == COMPLETED)
     return completed.groupBy("doctor_id").agg(F.count("*").alias("completed_count"))
 
 
@@ -41,7 +43,7 @@ def appointment_details(spark: SparkSession, source: Source) -> DataFrame:
 def busy_doctors(spark: SparkSession, source: Source, *, threshold: int = 1700) -> DataFrame:
     """Find the doctors with more than ``threshold`` completed appointments, busiest first."""
     tables = open_tables(spark, source)
-    busy = completed_per_doctor(tables["appointments"]).where(F.col("completed_count") > threshold)
+    busy = completed_per_doctor(tables).where(F.col("completed_count") > threshold)
     return (
         busy.join(tables["doctors"], "doctor_id")
         .selectExpr("first_name", "last_name", "license_number", "completed_count AS total_citas_completadas")
@@ -77,7 +79,7 @@ def monthly_appointment_share(
     Both bounds are instants and both are included, so the default leaves out 31 December after midnight. A range
     longer than a year adds up the months of the same name.
     """
-    appointments = open_tables(spark, source)["appointments"]
+    appointments = appointments_in(open_tables(spark, source), in_months(start, end))
     months = (
         appointments.where(F.col("date_time").between(timestamp(start), timestamp(end)))
         .groupBy(F.month("date_time").alias("numero_mes"))

@@ -25,7 +25,7 @@ def department_performance(spark: SparkSession, source: Source, *, top: int = 15
         .agg(F.sum("amount").alias("revenue"))
     )
     totals = (
-        completed_per_doctor(tables["appointments"])
+        completed_per_doctor(tables)
         .unionByName(revenue, allowMissingColumns=True)
         .join(tables["doctors"], "doctor_id")
         .groupBy("department_id")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from wardloom.functions.dates import completed_years, timestamp
 from wardloom.functions.text import email_domain
+from wardloom.operators.joins import with_few_keys
 from wardloom.operators.numbering import number_rows
 from wardloom.schema import DEFAULT_AS_OF
 from wardloom.sources.database import Source, open_tables
@@ -42,3 +44,13 @@ def patient_email_domains(spark: SparkSession, source: Source) -> DataFrame:
     """Extract the domain of every patient's e-mail address: all that follows the first ``@``."""
     patients = open_tables(spark, source)["patients"]
     return patients.select("patient_id", "email", email_domain(F.col("email")).alias("dominio"))
+
+
+def patient_lookup(spark: SparkSession, source: Source, *, documents: Sequence[str] | None = None) -> DataFrame:
+    """Fetch the patients with some identity ``documents``; by default every patient that the intake queue names."""
+    tables = open_tables(spark, source)
+    patients = tables["patients"]
+    if documents is not None:
+        return patients.where(F.col("dni").isin(list(documents)))
+    asked = tables["intake_requests"].select("dni")
+    return with_few_keys(patients, "dni", asked).join(asked.distinct(), "dni", "left_semi").select(*patients.columns)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardloom.functions.dates import timestamp
-from wardloom.operators.joins import lookup
+from wardloom.operators.joins import lookup, with_few_keys
 from wardloom.operators.sizes import materialize_if_large
 from wardloom.schema import MONEY_TOTAL
 from wardloom.sources.database import Snapshot, Source, open_tables
@@ -35,7 +35,8 @@ def room_lookup(spark: SparkSession, source: Source, *, room_numbers: Sequence[s
     rooms = tables["rooms"].select("room_number", "room_id", "daily_rate")
     if room_numbers is not None:
         return rooms.where(F.col("room_number").isin(list(room_numbers)))
-    return rooms.join(tables["intake_requests"].select("room_number").distinct(), "room_number", "left_semi")
+    asked = tables["intake_requests"].select("room_number")
+    return with_few_keys(rooms, "room_number", asked).join(asked.distinct(), "room_number", "left_semi")
 
 
 def admission_rate_total(spark: SparkSession, source: Source, *, since: datetime = START_OF_YEAR) -> DataFrame:

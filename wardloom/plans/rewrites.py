@@ -1,40 +1,150 @@
-"""Changing some appointments without rewriting the largest table."""
+"""Reading and changing some rows of a large table without scanning, shuffling or rewriting the rest.
+
+A change rewrites only the files that hold a row which it alters; all others keep their paths. What it writes is laid
+out for the next change: appointments by month and status, and stays, patients and rooms, once a change is too large to
+broadcast, in buckets of the key that they are changed by.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardloom.operators.joins import lookup
-from wardloom.operators.sizes import is_small
-from wardloom.schema import STATUSES
-from wardloom.sources.database import CLUSTER, Change, Snapshot
+from wardloom.operators.changes import conform, overwrite, with_next_ids
+from wardloom.operators.joins import lookup, with_few_keys
+from wardloom.operators.sizes import input_bytes, is_broadcastable, is_small, materialize_if_large
+from wardloom.schema import ADMISSIONS, APPOINTMENTS, PATIENTS, ROOMS, Table
+from wardloom.sources.database import FILE, Change, Snapshot, with_file
+from wardloom.sources.layouts import Buckets, by_month_and_status, has_layout, monthly_scans
+from wardloom.sources.scratch import materialize
+
+BUCKET_KEYS = {ADMISSIONS: "admission_id", PATIENTS: "dni", ROOMS: "room_number"}
+
+Rewrite = Callable[[DataFrame], DataFrame]
+
+
+def appointments_in(tables: Snapshot, folders: Column) -> DataFrame:
+    """The appointments in the ``folders`` that ``in_months`` and ``in_statuses`` pick, and all loose ones."""
+    return _located_appointments(tables, folders).drop(FILE)
+
+
+def _located_appointments(tables: Snapshot, folders: Column) -> DataFrame:
+    scans, loose = monthly_scans(tables.spark, APPOINTMENTS.schema, tables.stored("appointments").folders)
+    if not scans:
+        return tables.located("appointments")
+    scans = [scan.where(folders) for scan in scans] + ([tables.read("appointments", loose)] if loose else [])
+    return reduce(DataFrame.union, (with_file(scan).select(*APPOINTMENTS.columns, FILE) for scan in scans))
 
 
 def rewrite_appointments(
-    tables: Snapshot, where: Column, keys: DataFrame | None, rewrite: Callable[[DataFrame], DataFrame]
+    tables: Snapshot, folders: Column, where: Column, keys: DataFrame | None, rewrite: Rewrite
 ) -> Change:
     """Pass through ``rewrite`` the files with a row that meets ``where`` and, if given, is among the distinct ``keys``.
 
-    All other files keep their paths. Changes pick appointments by status and time, so the rewritten rows are stored
-    by status and month, and the next change finds its rows in few files. A small table is just rewritten.
+    Only ``folders`` are searched. A small table without a layout is just rewritten.
     """
-    appointments = tables["appointments"]
-    if is_small(appointments):
-        return Change(append={"appointments": rewrite(appointments)}, keep={"appointments": []})
+    if not _is_for_months(tables):
+        return Change(append={"appointments": rewrite(tables["appointments"])}, keep={"appointments": []})
+    candidates = _located_appointments(tables, folders).where(where)
+    holders = lookup(candidates, {} if keys is None else {tuple(keys.columns): keys}, "left_semi")
+    return rewrite_files(tables, APPOINTMENTS, holders, rewrite)
 
-    def matching(rows: DataFrame) -> DataFrame:
-        return lookup(rows.where(where), {} if keys is None else {tuple(keys.columns): keys}, "left_semi")
 
-    touched, rest = tables.split_files("appointments", matching)
+def rewrite_files(tables: Snapshot, table: Table, holders: DataFrame, rewrite: Rewrite) -> Change:
+    """Pass through ``rewrite`` the rows of each ``FILE`` that ``holders`` names."""
+    touched, rest = tables.split_files(table.name, holders)
     if not touched:
         return Change()
-    rewritten = clustered(rewrite(tables.read("appointments", touched)))
-    return Change(append={"appointments": rewritten}, keep={"appointments": rest})
+    rows = rewrite(tables.read(table.name, touched))
+    if buckets := stored_buckets(tables, table):
+        rows = buckets.marked(buckets.dealt(rows))
+    elif table is APPOINTMENTS and _is_for_months(tables):
+        rows = by_month_and_status(rows)
+    return Change(append={table.name: rows}, keep={table.name: rest})
+
+
+def _is_for_months(tables: Snapshot) -> bool:
+    return any(map(has_layout, tables.stored("appointments").folders)) or not is_small(tables["appointments"])
+
+
+def find_by_key(tables: Snapshot, table: Table, keyed: DataFrame) -> DataFrame:
+    """Join the stored rows, with their ``FILE``, and ``keyed``, which has one row per value of the bucket key.
+
+    Only ``keyed`` and loose rows can be shuffled, and a few keys reach the scans as a filter.
+    """
+    key = BUCKET_KEYS[table]
+    if stored_buckets(tables, table):
+        parts = _parts(tables, table, tables.stored(table.name).folders)
+        located = [with_file(rows).select(*table.columns, FILE) for rows in parts if rows is not None]
+    else:
+        located = [tables.located(table.name)]
+    return reduce(DataFrame.union, (with_few_keys(rows, key, keyed).join(keyed, key) for rows in located))
+
+
+def rewrite_by_key(
+    tables: Snapshot,
+    table: Table,
+    changes: DataFrame,
+    apply: Callable[[DataFrame, DataFrame], DataFrame],
+    inserted: DataFrame | None = None,
+) -> Change:
+    """Rewrite each ``FILE`` in ``changes``, whose other columns ``apply`` joins to its rows by the bucket key.
+
+    Rows in buckets stay where they are, since the changes are sent to them. If ``inserted`` has rows they are added.
+    """
+    touched, rest = tables.split_files(table.name, changes)
+    buckets = stored_buckets(tables, table)
+    if touched and not buckets and not is_broadcastable(changes.drop(FILE)):
+        # The join has to shuffle these rows anyway, and after this once they are in buckets.
+        buckets = Buckets.for_size(BUCKET_KEYS[table], input_bytes(tables[table.name]))
+    dealt = buckets.dealt if buckets else lambda rows: rows
+
+    in_buckets, loose = _parts(tables, table, touched)
+    stored = [rows.select(*table.columns) for rows in (in_buckets, loose and dealt(loose)) if rows is not None]
+    parts = [apply(rows, changes.drop(FILE).distinct()) for rows in stored]
+    if inserted is not None and not inserted.isEmpty():
+        parts.append(dealt(inserted))
+    if not parts:
+        return Change()
+    rows = reduce(DataFrame.unionByName, parts)
+    return Change(append={table.name: buckets.marked(rows) if buckets else rows}, keep={table.name: rest})
+
+
+def upsert_by_key(tables: Snapshot, table: Table, incoming: DataFrame) -> Change:
+    """The change that merges ``incoming``, with one row per bucket key, as ``operators.changes.upsert`` does.
+
+    The rows that it writes have their ``effect``. It is empty if no value differs and no key is new.
+    """
+    key, values = BUCKET_KEYS[table], F.struct(*table.value_columns)
+    incoming = materialize(conform(incoming.withColumn(table.key, F.lit(None)), table))
+    found = find_by_key(tables, table, incoming.select(key, values.alias("new")))
+    found = materialize(found.select(key, F.when(F.col("new") != values, F.col("new")).alias("new"), FILE))
+    changes = materialize_if_large(found.where("new IS NOT NULL").select("new.*", FILE))
+    new = with_next_ids(incoming.join(found, key, "left_anti"), tables[table.name], table, [key])
+    inserted = conform(new, table).withColumn("effect", F.lit("inserted"))
+    return rewrite_by_key(tables, table, changes, partial(overwrite, table=table, on=key), inserted)
+
+
+def stored_buckets(tables: Snapshot, table: Table) -> Buckets | None:
+    return next(filter(None, map(Buckets.of_folder, tables.stored(table.name).folders)), None)
+
+
+def in_best_layout(tables: Snapshot, table: Table) -> DataFrame:
+    """All rows of a table, asking for the layout that suits its changes at its present size."""
+    rows = tables[table.name]
+    if table in BUCKET_KEYS:
+        buckets = Buckets.for_size(BUCKET_KEYS[table], input_bytes(rows))
+        return buckets.marked(buckets.dealt(rows))
+    return by_month_and_status(rows) if table is APPOINTMENTS else rows
 
 
-def clustered(appointments: DataFrame) -> DataFrame:
-    status = F.when(F.col("status").isin(*STATUSES), F.col("status"))
-    return appointments.withColumn(CLUSTER, F.concat_ws("-", F.year("date_time"), F.month("date_time"), status))
+def _parts(tables: Snapshot, table: Table, paths: list[str]) -> tuple[DataFrame | None, DataFrame | None]:
+    """The rows under ``paths`` that are in buckets, and the loose ones; None for those that there are none of."""
+    buckets = stored_buckets(tables, table)
+    folders = [path for path in paths if buckets and Buckets.of_folder(path) == buckets]
+    loose = sorted(set(paths) - set(folders))
+    in_buckets = buckets.read(tables.spark, table.schema, folders) if folders else None
+    return in_buckets, tables.read(table.name, loose) if loose else None

@@ -10,8 +10,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardloom.operators.validation import RuleWatch
 from wardloom.plans.logs import forget_loads
-from wardloom.plans.quality.stored import count_breaches, raise_if_broken, require_row_rules
+from wardloom.plans.quality.stored import count_breaches, raise_if_broken
 from wardloom.plans.synthetic.rows import Generator
 from wardloom.plans.synthetic.tiers import MASSIVE, choose_tier
 from wardloom.schema import (
@@ -43,18 +44,19 @@ def populate(
     """Replace all six tables by invented rows with ids from 1. ``source`` need not have any tables yet.
 
     ``tier`` is ``leve``, ``moderado`` or ``masivo``. Without it the environment variable ``WARDLOOM_TIER`` decides,
-    and anything else means ``leve``. ``scale`` multiplies the tier's row counts. The written tables are checked against
-    every declared rule and published only if they pass. Returns a summary of each.
+    and anything else means ``leve``. ``scale`` multiplies the tier's row counts. Row rules are checked while the
+    tables are written and keys afterwards, and they are published only if all hold. Returns a summary of each.
     """
     generator = Generator(spark, choose_tier(tier).scaled(scale), seed, as_of)
-    breaches = {}
+    watches, breaches = {table.name: RuleWatch(generator.table(table), table) for table in CORE_TABLES}, {}
 
     def verify(written: Snapshot) -> None:
-        breaches.update(count_breaches(written))
+        for found in (*(watch.breaches() for watch in watches.values()), count_breaches(written, only_keys=True)):
+            breaches.update(found)
         raise_if_broken(breaches)
 
     def plan(tables: Snapshot) -> Change:
-        invented = {table.name: generator.table(table) for table in CORE_TABLES}
+        invented = {name: watch.rows for name, watch in watches.items()}
         return Change(replace=invented, verify=verify) | forget_loads(tables, CORE_TABLES)
 
     database = Database(spark, source, target)
@@ -142,14 +144,14 @@ def _stand_in(table: Table, database: Database, rows: int | None, seed: int) ->
     """Replace one table by invented rows that refer to the ids 1 to n of parents as large as the stored ones.
 
     Running all six jobs into one target therefore gives a valid database of the source's size without its data.
-    The rows are published only if they keep the table's row rules.
+    The rows are published only if they keep the table's row rules, which are checked as they are written.
     """
 
     def plan(tables: Snapshot) -> Change:
         counted = [key.parent for key in table.foreign_keys.values()] + ([table.name] if rows is None else [])
         counts = {table.name: rows, **dict(tables.row_counts(counted).collect() if counted else [])}
-        invented = {table.name: Generator(database.spark, MASSIVE.with_rows(counts), seed).table(table)}
-        change = Change(replace=invented, verify=lambda written: require_row_rules(written, table))
+        watch = RuleWatch(Generator(database.spark, MASSIVE.with_rows(counts), seed).table(table), table)
+        change = Change(replace={table.name: watch.rows}, verify=lambda written: raise_if_broken(watch.breaches()))
         return change | forget_loads(tables, [table])
 
     return database.apply(f"generate_{table.name}", plan)[table.name]

@@ -12,21 +12,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardloom.operators.joins import lookup
-from wardloom.operators.running import Nearest, Total, with_running
 from wardloom.schema import DATE, FLAG, ID, MONEY, TEXT, TIMESTAMP, Field
-from wardloom.sources.scratch import materialize
-
-RECORD = "csv_line"
-
-# A record of more lines than this, which only a stray quote makes, is malformed; it is never gathered in one task.
-MAX_RECORD_LINES = 1_000_000
+from wardloom.sources.records import RECORD, has_odd_quotes, read_records
 
 _RECORDS_PER_FILE = 2_000_000
-_LINES_PER_PAGE = 64
 _FIELD_AND_COMMA = r'\G("(?:[^"]++|"")*+"|[^,"]*+),'
 _UNQUOTED_CELL = """IF(startswith(cell, '"'), replace(substr(cell, 2, char_length(cell) - 2), '""', '"'), cell)"""
 _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
@@ -47,15 +39,6 @@ def has_line_break() -> Column:
     return F.col(RECORD).contains("\n") | F.col(RECORD).contains("\r")
 
 
-def has_odd_quotes() -> Column:
-    return F.expr(f"(octet_length({RECORD}) - octet_length(replace({RECORD}, '\"'))) % 2 = 1")
-
-
-def has_sound_quoting() -> Column:
-    """Whether every field is either wholly quoted or free of quotes and line breaks."""
-    return F.concat(RECORD, F.lit(",")).rlike(r'\A(?:(?:"(?:[^"]++|"")*+"|[^,"\r\n]*+),)++\z')
-
-
 def parse_records(records: DataFrame, fields: Sequence[Field], *, multiline: bool = False) -> DataFrame:
     """Split and type column ``csv_line``, adding a column per field and a ``reason`` for malformed records.
 
@@ -124,9 +107,12 @@ def _formatted(field: Field) -> str:
 
 
 def read_csv(spark: SparkSession, fields: Sequence[Field], folder: str) -> DataFrame:
-    """Read CSV files whose quoted text may span lines: ``position``, ``csv_line``, the fields and ``reason``."""
-    records = without_final_return(read_records(spark.read.text(folder, lineSep="\n")))
-    return parse_records(records, fields, multiline=True)
+    """Read CSV files whose quoted text may span any number of lines: ``file``, ``csv_line``, the fields, ``reason``."""
+    scan = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
+    records = scan.selectExpr("_metadata.file_path AS file", f"value AS {RECORD}")
+    if not records.where(has_odd_quotes()).isEmpty():
+        records = read_records(scan).select(*records.columns)
+    return parse_records(without_final_return(records), fields, multiline=True)
 
 
 def without_final_return(records: DataFrame) -> DataFrame:
@@ -135,22 +121,6 @@ def without_final_return(records: DataFrame) -> DataFrame:
     return records.withColumn(RECORD, text)
 
 
-def read_records(scan: DataFrame) -> DataFrame:
-    """The records of a text scan, with their ``position``. A large file is read by many tasks, like any other text."""
-    lines = with_file_position(scan).withColumns({"_file": F.col("position.path"), "_block": F.col("position.block")})
-    splits = lines.groupBy("_file", "_block").agg(
-        F.min("position.line").alias("first"), F.count("*").alias("lines"), F.bool_or(has_odd_quotes()).alias("is_odd")
-    )
-    splits = materialize(splits)
-    if not splits.where("is_odd").isEmpty():
-        # A task numbers its lines from an arbitrary start. The sizes of the splits make that a number in the file.
-        lines_before = F.sum("lines").over(Window.partitionBy("_file").orderBy("_block")) - F.col("lines")
-        shifts = materialize(splits.select("_file", "_block", (lines_before - F.col("first")).alias("_shift")))
-        numbered = lookup(lines, {("_file", "_block"): shifts}).withColumn("line", F.expr("position.line + _shift"))
-        lines = join_continued_lines(numbered.drop("_shift"), ["_file"]).drop("line")
-    return lines.drop("_file", "_block")
-
-
 def with_file_position(lines: DataFrame) -> DataFrame:
     """Name the text of a text scan ``csv_line``, and add a ``position`` that sorts by file and then by line."""
     position = F.struct(
@@ -160,32 +130,3 @@ def with_file_position(lines: DataFrame) -> DataFrame:
         F.monotonically_increasing_id().alias("line"),
     )
     return lines.select(position.alias("position"), "*").withColumnRenamed("value", RECORD)
-
-
-def join_continued_lines(lines: DataFrame, file: Sequence[str]) -> DataFrame:
-    """Turn lines, numbered consecutively in ``line`` within each ``file``, into records with their first line's values.
-
-    The lines with an odd number of quotes take turns in opening and closing a record, and the end of a file closes
-    one too. Only those lines are sorted, and only the lines between them are gathered.
-    """
-    file = list(file)
-    marks = lines.groupBy(*file, F.when(has_odd_quotes(), F.col("line")).alias("odd")).agg(F.max("line").alias("line"))
-    turns = {"turn": Total(F.lit(1)), "next": Nearest(F.col("line"), exclusive=True, backward=True)}
-    pages = materialize(
-        with_running(materialize(marks), file, [F.isnull("odd"), "line"], turns)
-        .where("turn % 2 = 1 AND next > line")
-        .selectExpr("*", f"explode(sequence(line DIV {_LINES_PER_PAGE}, next DIV {_LINES_PER_PAGE})) AS _page")
-        .groupBy(*file, "_page")
-        .agg(F.expr("collect_list(struct(line AS first, next AS last)) AS _spans"))
-    )
-    placed = lookup(lines.withColumn("_page", F.expr(f"line DIV {_LINES_PER_PAGE}")), {(*file, "_page"): pages}, "left")
-    placed = placed.withColumn("_span", F.expr("get(filter(_spans, it -> line BETWEEN it.first AND it.last), 0)"))
-    joined = (
-        placed.where(f"line = _span.first OR _span.last - _span.first < {MAX_RECORD_LINES}")
-        .groupBy(*file, "_span.first")
-        .agg(
-            F.min_by(F.struct(*lines.drop(RECORD).columns), "line").alias("opening"),
-            F.array_join(F.sort_array(F.collect_list(F.struct("line", RECORD)))[RECORD], "\n").alias(RECORD),
-        )
-    )
-    return placed.where("_span IS NULL").select(*lines.columns).unionByName(joined.select("opening.*", RECORD))

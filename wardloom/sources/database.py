@@ -26,21 +26,22 @@ from functools import reduce
 from typing import Any
 from urllib.parse import unquote, urlsplit
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from wardloom.schema import DERIVED_TABLES, TABLES, Table
 from wardloom.session import concurrently
 from wardloom.sources.files import RemotePath
+from wardloom.sources.layouts import PARTITION, Buckets, write_table
 from wardloom.sources.scratch import new_folder, temporary_scope
 
 log = logging.getLogger(__name__)
 
-# Rows that have a column of this name are stored in one subfolder per value of it.
-PARTITION = "part"
-# Likewise, but only to keep similar rows in the same files; nothing is looked up by this value.
-CLUSTER = "cluster"
+# The column that tells where a row is stored.
+FILE = "_file"
 # The default run id of jobs that must not happen twice by accident.
 FIRST_RUN = "first"
 
@@ -51,10 +52,22 @@ class ConcurrentChangeError(RuntimeError):
 
 @dataclass(frozen=True)
 class StoredTable:
-    """The Parquet folders, or single files, that make up a table, and its schema as JSON."""
+    """The Parquet folders, or single files, that make up a table, and its schema as JSON.
+
+    After a rewrite that changed no row, the folders ``copies`` stand for the earlier folders ``originals``.
+    """
 
     schema: dict
     folders: list[str]
+    copies: list[str] = field(default_factory=list)
+    originals: list[str] = field(default_factory=list)
+
+    def as_appended(self) -> list[str]:
+        """The folders in which the rows were first written, by which a stream knows which it has seen."""
+        copies = set(self.copies)
+        if not copies or not copies <= set(self.folders):
+            return self.folders
+        return [*self.originals, *(folder for folder in self.folders if folder not in copies)]
 
     def by_partition(self) -> dict[str | None, list[str]]:
         """The folders of each partition value; under None, those that were written without one."""
@@ -116,9 +129,13 @@ class Snapshot:
                 self._listed[name] = self.read(name, self.stored(name).folders)
         return self._listed[name]
 
-    def read(self, name: str, paths: list[str]) -> DataFrame:
-        """The rows in some of a table's folders or files."""
-        return self._read(self._schema(name), paths)
+    def read(self, name: str, paths: list[str], *more: T.StructField) -> DataFrame:
+        """The rows in some of a table's folders or files, with ``more`` columns that these may have."""
+        return self._read(T.StructType([*self._schema(name), *more]), paths)
+
+    def located(self, name: str) -> DataFrame:
+        """A table with the ``FILE`` of each row."""
+        return with_file(self[name]) if self.stored(name).folders else self[name].withColumn(FILE, F.lit(""))
 
     def annotated(self, name: str) -> DataFrame:
         """A table with the extra columns, such as an outcome per row, that the last job to write it gave it."""
@@ -132,21 +149,23 @@ class Snapshot:
     def files(self, name: str) -> list[str]:
         return [unquote(uri) for uri in self[name].inputFiles()]
 
-    def split_files(self, name: str, select: Callable[[DataFrame], DataFrame]) -> tuple[list[str], list[str]]:
-        """The files of a table that hold a row which ``select`` keeps, and the folders and files of all the rest."""
-        rows = self[name]
-        files = {_path_of(uri): unquote(uri) for uri in rows.inputFiles()}
-        if not files:
-            return [], []
+    def split_files(self, name: str, holders: DataFrame) -> tuple[list[str], list[str]]:
+        """Each ``FILE`` of a table that ``holders`` names, or its whole bucket, and the paths of all the rest."""
         # At most one row per file is collected, and Spark holds a list of those already.
-        holders = select(rows.withColumn("_file", F.col("_metadata.file_path"))).select("_file").distinct().collect()
-        touched = [files.pop(_path_of(uri)) for (uri,) in holders]
-        split_folders = {file.rpartition("/")[0] for file in touched}
+        held = {_path_of(uri) for (uri,) in holders.select(FILE).distinct().collect()}
+        if not held:
+            return [], self.stored(name).folders
+        split_folders = {path.rpartition("/")[0] for path in held}
         whole = {urlsplit(folder).path: folder for folder in self.stored(name).folders}
-        rest = set()
-        for file in files.values():
-            folder = file.rpartition("/")[0]
-            rest.add(file if folder in split_folders else whole.get(urlsplit(folder).path, file))
+        touched, rest = set(), set()
+        for uri in self[name].inputFiles():
+            parent = _path_of(uri).rpartition("/")[0]
+            if parent not in split_folders:
+                rest.add(whole.get(parent, unquote(uri)))
+            elif parent in whole and Buckets.of_folder(parent):
+                touched.add(whole[parent])
+            else:
+                (touched if _path_of(uri) in held else rest).add(unquote(uri))
         return sorted(touched), sorted(rest)
 
     def described(self, name: str) -> Table:
@@ -157,6 +176,11 @@ class Snapshot:
         """Those of ``rows`` whose ``key`` is not in table ``name``, which need not exist."""
         return rows.join(self[name], key, "left_anti") if name in self else rows
 
+    def gaining(self, name: str, rows: DataFrame, key: str) -> Change:
+        """The change, if any is needed, after which table ``name`` exists and has a row for each ``key`` of these."""
+        new = self.not_yet_in(name, rows, key)
+        return Change() if name in self and new.isEmpty() else Change(append={name: new})
+
     def input_path(self, name: str) -> str:
         return f"{self.manifest.base}/{name}.parquet"
 
@@ -184,6 +208,11 @@ class Snapshot:
         return self.spark.read.schema(schema).parquet(*folders) if folders else empty_table(self.spark, schema)
 
 
+def with_file(scan: DataFrame) -> DataFrame:
+    """Add ``FILE`` to rows that come straight from files."""
+    return scan.withColumn(FILE, F.col("_metadata.file_path"))
+
+
 def _path_of(uri: str) -> str:
     return unquote(urlsplit(uri).path)
 
@@ -200,7 +229,8 @@ class Change:
     the only folders and files that stay, and ``drop_partitions`` takes out what ``Snapshot.partitions`` reads for
     those values. Tables in ``clear`` are emptied, or created empty. ``properties`` are small JSON values to keep in the
     manifest. ``verify`` sees the written state before anyone else does, and stops the change by raising. A change that
-    is a ``refusal`` only reports why the real one was not made, so its run does not count as finished.
+    is a ``refusal`` only reports why the real one was not made, so its run does not count as finished. Tables in
+    ``same_rows`` are replaced by the rows that they had.
     """
 
     replace: Mapping[str, DataFrame] = field(default_factory=dict)
@@ -211,6 +241,11 @@ class Change:
     properties: Mapping[str, Any] = field(default_factory=dict)
     verify: Callable[[Snapshot], None] | None = None
     refusal: bool = False
+    same_rows: Sequence[str] = ()
+
+    def __bool__(self) -> bool:
+        """Whether there is anything to publish."""
+        return bool(self.replace or self.append or self.clear or self.properties)
 
     def __or__(self, other: Change) -> Change:
         """Both changes as one. They concern different tables, and at most one has a ``verify``."""
@@ -220,6 +255,7 @@ class Change:
             clear=[*self.clear, *other.clear],
             verify=self.verify or other.verify,
             refusal=self.refusal or other.refusal,
+            same_rows=[*self.same_rows, *other.same_rows],
         )
 
 
@@ -263,7 +299,7 @@ class Database:
 
         with temporary_scope():
             change = plan(self.tables)
-            if change is None:
+            if change is None or (not change and run_id is None and batch is None):
                 return self.tables
             written = self._write(change)
             manifest = Manifest(
@@ -290,14 +326,15 @@ class Database:
         new_rows = {**change.replace, **change.append}
 
         def write(name: str) -> StoredTable:
-            kept = []
-            if name in change.append and name in self.tables:
-                before = self.tables.stored(name)
-                partitions = change.drop_partitions.get(name)
-                dropped = set() if partitions is None else set(before.folders_for(partitions))
-                kept = [folder for folder in change.keep.get(name, before.folders) if folder not in dropped]
-            added = _write_parquet(new_rows[name], f"{data}/{name}")
-            return StoredTable(new_rows[name].drop(PARTITION).schema.jsonValue(), kept + added)
+            schema, added = write_table(new_rows[name], f"{data}/{name}", TABLES.get(name))
+            if name in change.same_rows and name in TABLES:
+                return StoredTable(schema.jsonValue(), added, added, self.tables.stored(name).as_appended())
+            if name not in change.append or name not in self.tables:
+                return StoredTable(schema.jsonValue(), added)
+            before, partitions = self.tables.stored(name), change.drop_partitions.get(name)
+            dropped = set() if partitions is None else set(before.folders_for(partitions))
+            kept = [folder for folder in change.keep.get(name, before.folders) if folder not in dropped]
+            return replace(before, schema=schema.jsonValue(), folders=kept + added)
 
         cleared = {table.name: StoredTable(table.schema.jsonValue(), []) for table in change.clear}
         return cleared | dict(zip(new_rows, concurrently(self.spark, write, new_rows)))
@@ -333,20 +370,15 @@ def empty_table(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.range(0).selectExpr(*columns).limit(0)
 
 
-def _recorded(runs: dict[str, list[str]], job: str, run_id: str | None) -> dict[str, list[str]]:
-    return runs if run_id is None else runs | {job: list(dict.fromkeys([*runs.get(job, []), run_id]))}
+def listed_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """Some tuples as a table whose size Spark knows, and that needs no Python worker to read."""
+    struct = T.StructType.fromDDL(schema)
+    table = pa.Table.from_pylist([dict(zip(struct.names, row, strict=True)) for row in rows], to_arrow_schema(struct))
+    return spark.createDataFrame(table, struct) if len(table) else empty_table(spark, struct)
 
 
-def _write_parquet(rows: DataFrame, folder: str) -> list[str]:
-    """Write ``rows`` and return the folders that hold them: one, or one per partition or cluster."""
-    layout = next((name for name in (PARTITION, CLUSTER) if name in rows.columns), None)
-    if layout is None:
-        rows.write.parquet(folder)
-        return [folder]
-    # Unlike a plain repartition, rebalancing splits a partition value that holds a large share of the rows.
-    rows.hint("rebalance", layout).write.partitionBy(layout).parquet(folder)
-    names = RemotePath(rows.sparkSession, folder).list_names()
-    return [f"{folder}/{name}" for name in names if name.startswith(f"{layout}=")]
+def _recorded(runs: dict[str, list[str]], job: str, run_id: str | None) -> dict[str, list[str]]:
+    return runs if run_id is None else runs | {job: list(dict.fromkeys([*runs.get(job, []), run_id]))}
 
 
 def _newest_manifest(spark: SparkSession, root: str) -> Manifest:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -9,6 +10,11 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 
+def literal_path(path: str) -> str:
+    """A path as Spark's readers need it in order not to take some of its characters for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class RemotePath:
     """A file or folder, reached with the credentials and file systems of a Spark session."""
 
@@ -24,6 +30,13 @@ class RemotePath:
         """The absolute form of the path, with its scheme."""
         return self._fs.makeQualified(self._path).toString()
 
+    def canonical(self) -> str:
+        """The one spelling of the path: qualified, and on a local disk without symbolic links."""
+        uri = self._fs.makeQualified(self._path).toUri()
+        if uri.getScheme() != "file":
+            return self._fs.getFileStatus(self._path).getPath().toString().rstrip("/")
+        return f"file:{self._jvm.java.io.File(uri.getPath()).getCanonicalPath()}"
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardloom.sources.files import TemporaryFolder
 
-_made_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("made_in_scope")
+_clean_ups: ContextVar[list[Callable[[], object]]] = ContextVar("clean_ups")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,20 +39,24 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def temporary_folder(spark: SparkSession) -> str:
     """A new, empty folder that lasts until the enclosing ``temporary_scope``, or else the application, ends."""
     path = new_folder(spark, "temporary")
-    _made_in_scope.get([]).append(TemporaryFolder(spark, path))
+    on_leaving_scope(TemporaryFolder(spark, path).discard)
     return path
 
 
+def on_leaving_scope(clean_up: Callable[[], object]) -> None:
+    _clean_ups.get([]).append(clean_up)
+
+
 @contextmanager
 def temporary_scope() -> Iterator[None]:
     """Discard on leaving the temporary folders that were made inside, so that long runs do not pile them up."""
-    token = _made_in_scope.set(made := [])
+    token = _clean_ups.set(clean_ups := [])
     try:
         yield
     finally:
-        _made_in_scope.reset(token)
-        for folder in made:
-            folder.discard()
+        _clean_ups.reset(token)
+        for clean_up in clean_ups:
+            clean_up()
 
 
 def materialize(rows: DataFrame, **options: str) -> DataFrame:

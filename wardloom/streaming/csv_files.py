@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from wardloom.operators.validation import split_by_reason
 from wardloom.plans.loading.deliveries import delivered_fields, fits_on_a_line
 from wardloom.schema import ADMISSIONS
-from wardloom.sources.csv import RECORD, parse_records
+from wardloom.sources.csv import parse_records
 from wardloom.sources.database import Change, Database, Folder, Snapshot, Source, open_tables
 from wardloom.sources.files import RemotePath
+from wardloom.sources.records import RECORD
 from wardloom.sources.scratch import materialize
 from wardloom.streaming.runner import file_stream, run_stream
 

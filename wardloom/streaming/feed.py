@@ -14,7 +14,8 @@ from wardloom.operators.sizes import materialize_if_large
 from wardloom.operators.validation import split_by_reason, with_reason
 from wardloom.plans.logs import APPOINTMENT_VERSIONS
 from wardloom.schema import APPOINTMENT_FEED, APPOINTMENTS, CANCELLED, DEFAULT_AS_OF
-from wardloom.sources.database import PARTITION, Change, Database, Folder, Snapshot, Source
+from wardloom.sources.database import Change, Database, Folder, Snapshot, Source
+from wardloom.sources.layouts import PARTITION
 from wardloom.sources.scratch import materialize
 from wardloom.streaming.runner import input_stream, run_stream
 from wardloom.streaming.state import by_event_week, first_deliveries, touched_partitions, week_of

@@ -82,7 +82,7 @@ def run_stream(
 
 def _appended_folders(tables: Snapshot, table: Table, taken: list[str]) -> list[str]:
     """The folders that jobs have added to the source's files, apart from those ``taken`` already."""
-    known, folders = {tables.input_path(table.name), *taken}, tables.stored(table.name).folders
+    known, folders = {tables.input_path(table.name), *taken}, tables.stored(table.name).as_appended()
     if not known <= set(folders):
         raise ValueError(f"{table.name} was rewritten by a job, so its files no longer tell which rows are new")
     return [folder for folder in folders if folder not in known]

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from wardloom.operators.joins import lookup
 from wardloom.operators.sizes import materialize_if_large
-from wardloom.sources.database import PARTITION, Change, Snapshot
+from wardloom.sources.database import Change, Snapshot
+from wardloom.sources.layouts import PARTITION
 
 
 def week_of(time: Column) -> Column:
