@@ -2,7 +2,7 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables, from which it may
 read ``labels`` or ``benchmark``. All but the last return the columns that they were given, whatever these are called,
-and no documents give no documents.
+and no documents give no documents. Every stage reads texts whole, however long they are.
 """
 
 from __future__ import annotations
@@ -36,7 +36,10 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every row, with placeholders for personal data and secrets. ``n_chars`` follows a text that changed."""
+    """Keep every row, with placeholders for personal data and secrets. ``n_chars`` follows a text that changed.
+
+    Null and empty texts stay as they are, and repeated rows are each redacted alike.
+    """
     rows = docs.select(F.struct("*").alias("row"), "text")
     redacted = redact_pii(rows, fit_detector(materialize(planted_examples(docs))))
     row = F.col("row").withField("text", F.col("text"))
@@ -47,7 +50,10 @@ def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row once per ``epoch`` that takes it, with the ``n_words`` taken. Null and empty texts give none."""
+    """Give each row once per ``epoch`` that takes it, with the ``n_words`` taken; these replace any namesakes.
+
+    Null and empty texts give none. Null is a source like any other, and repeated rows each count.
+    """
     mixed = mix_sources(docs, **TRAINING_MIX)
     if "n_chars" not in docs.columns:
         return mixed
