@@ -1,10 +1,13 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import configured, rows_of
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, in_order, prose, words_of
 from wardloom.llm.mixing import mix_sources, plan_mix
+from wardloom.llm.queries import source_mix_plan
+from wardloom.llm.rows import draw
 
 SOURCES = ["a"] * 5 + ["B", "b", "😀", "\N{FULLWIDTH LATIN SMALL LETTER Z}", None]
 ROWS = ODD_ROWS + [(n, prose(n, 7 * n % 300), SOURCES[n % 10]) for n in range(300)] + [(999, "", "wordless")]
@@ -50,6 +53,28 @@ def test_the_mix_repeats_whole_epochs_and_cuts_the_last_text_after_a_word(spark)
     ]
 
 
+def test_plan_and_mix_agree_with_a_plain_sort_and_running_sum(spark, tmp_path):
+    rows = [*ROWS, *[(5000, prose(5000, 10), "zz copies")] * 900]
+    docs = documents(spark, rows).withColumns({"epoch": F.lit("replaced"), "n_words": F.lit("replaced")})
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    keyed, expected = sorted(docs.select(draw(0), "doc_id", "text", "source").collect(), key=lambda row: row[0]), []
+    for source, target in targets_by_hand(rows).items():
+        own = [(row.doc_id, len(words_of(row.text))) for row in keyed if row.source == source]
+        epochs, spare = divmod(int(target + 0.5), max(sum(size for _, size in own), 1))
+        for key, size in own:
+            expected.append((key, [size] * epochs + [min(size, max(spare, 0))]))
+            spare -= size
+    plan = source_mix_plan(spark, str(tmp_path))
+    assert rows_of(plan, "doc_id", "taken") == in_order([(key, sum(taken)) for key, taken in expected])
+    by_epoch = [(key, epoch, words) for key, taken in expected for epoch, words in enumerate(taken) if words]
+    assert rows_of(mix_sources(docs, **MIX), "doc_id", "epoch", "n_words") == in_order(by_epoch)
+
+
+def test_a_budget_can_end_among_the_copies_of_one_row(spark):
+    mixed = mix_sources(documents(spark, [(1, "a b c d", "only")] * 5), [1], share=0.5)
+    assert rows_of(mixed, "text") == [("a b",), ("a b c d",), ("a b c d",)]
+
+
 def test_the_seed_chooses_the_documents(spark):
     docs = documents(spark, [(n, "word", "only") for n in range(200)])
     first, second = (set(plan_mix(docs, [1], share=0.5, seed=seed).where("taken = 1").collect()) for seed in (0, 1))

@@ -1,4 +1,5 @@
 import random
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -6,6 +7,7 @@ import xxhash
 
 from tests.helpers import frame, rows_of
 from tests.llm.corpus import ODD_ROWS, documents, in_order, prose, shuffles_of, words_of
+from wardloom.llm.queries import simhash_groups
 from wardloom.llm.simhash import drop_near_duplicates, link_fingerprints, near_duplicate_groups
 
 
@@ -66,8 +68,18 @@ def test_groups_match_plain_python_and_one_row_of_each_stays(spark):
     assert rows_of(kept, "doc_id") == in_order([(lowest(min(members)),) for members in set(group.values())])
 
 
-def test_dropping_copies_shuffles_the_texts_once(spark, as_if_huge):
-    assert shuffles_of("row", drop_near_duplicates(documents(spark, [(1, "a")]))) == 1
+@pytest.mark.parametrize(("limit", "shuffles"), [(1, 0), (0, 1)])
+def test_texts_are_shuffled_only_if_very_many_are_dropped_and_then_once(spark, as_if_huge, limit, shuffles):
+    with mock.patch("wardloom.llm.simhash.MAX_BROADCAST_ROWS", limit):
+        kept = drop_near_duplicates(documents(spark, [(1, "a"), (2, "a")]))
+    assert shuffles_of("row", kept) == shuffles and rows_of(kept, "doc_id") == [(1,)]
+
+
+def test_the_query_spells_fingerprints_with_16_hex_digits(spark, tmp_path):
+    rows = [(0, None), *((key, prose(key, 9)) for key in range(1, 60))]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [(key, f"{fingerprint(text) % 2**64:016x}", key) for key, text in rows]
+    assert rows_of(simhash_groups(spark, str(tmp_path))) == expected
 
 
 def test_no_rows_give_no_rows(spark):

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from wardloom.llm.rows import doc_id, draw, tie_breaker
 from wardloom.llm.text import WORD
+from wardloom.operators.joins import lookup
 from wardloom.operators.numbering import number_rows
 from wardloom.session import shuffle_partitions
 from wardloom.sources.scratch import materialize
@@ -21,6 +22,8 @@ from wardloom.sources.scratch import materialize
 # Weights by source name, with 0 for the others; or a cycle of weights for the sources by code point, null last.
 Weights = Mapping[str | None, float] | Sequence[float]
 _RANGES_PER_PARTITION = 8
+# A row gives its whole ``epochs``, and of one more as much as the budget has to ``spare`` when the row's turn comes.
+_TAKEN = "epochs * size + greatest(least(spare, size), 0)"
 
 
 def plan_mix(
@@ -44,10 +47,20 @@ def mix_sources(
     """The mix that ``plan_mix`` describes: each row once per ``epoch``, from 0, that takes it, with its ``n_words``.
 
     The one row of a source in which its budget ends has its text cut after the last word taken. Other values are
-    unchanged, except that columns already named ``epoch`` or ``n_words`` are replaced.
+    unchanged, except that columns already named ``epoch`` or ``n_words`` are replaced. The texts stay where they are:
+    only the key at which each source's budget ends is sent back to them.
     """
-    allotted = _allot(_keyed(docs, seed, F.struct("*")), weights, share, max_epochs).where("taken > 0")
-    copies = allotted.withColumn("epoch", F.expr("explode(sequence(0, (taken - 1) DIV size))"))
+    rows = _keyed(docs, seed, F.struct("*"))
+    by_key = materialize(rows.groupBy("source_key", "key").agg(F.sum("size").alias("size"), F.lit(0).alias("tie")))
+    ends = _allot(by_key, weights, share, max_epochs).where("spare BETWEEN 0 AND size - 1")
+    ends = materialize(ends.selectExpr("source_key", "epochs", "key AS last_key", "spare"))
+    placed = lookup(rows, {"source_key": ends})
+    in_turn = Window.partitionBy("source_key").orderBy("tie").rowsBetween(Window.unboundedPreceding, -1)
+    spare = F.col("spare") - F.zeroifnull(F.sum("size").over(in_turn))
+    tied = placed.where("key = last_key").withColumn("spare", spare)
+    others = placed.where("key <> last_key").withColumn("spare", F.expr("IF(key < last_key, size, 0)"))
+    epoch = F.expr("explode(IF(taken > 0, sequence(0, (taken - 1) DIV size), NULL))")
+    copies = others.union(tied).withColumn("taken", F.expr(_TAKEN)).withColumn("epoch", epoch)
     n_words = F.expr("least(size, taken - epoch * size)")
     # Possessive repeats need no stack, however many words they take.
     first_words = F.regexp_substr("row.text", F.format_string(r"^(?:\s*+\S++){%d}+", n_words))
@@ -72,7 +85,7 @@ def _source_key(source: Column) -> Column:
 
 
 def _allot(rows: DataFrame, weights: Weights, share: float, max_epochs: float) -> DataFrame:
-    """Add ``source_size``, ``target`` and ``taken`` to keyed rows."""
+    """Add ``source_size``, ``target``, ``epochs``, ``spare`` and ``taken`` to keyed rows."""
     if min(share, max_epochs, *(weights.values() if isinstance(weights, Mapping) else weights)) < 0 or not weights:
         raise ValueError("weights must be given, and neither they, share nor max_epochs may be negative")
     range_bits = (_RANGES_PER_PARTITION * shuffle_partitions(rows.sparkSession)).bit_length()
@@ -87,9 +100,8 @@ def _allot(rows: DataFrame, weights: Weights, share: float, max_epochs: float) -
     in_range = Window.partitionBy("source_key", "range").orderBy("key", "tie")
     start = F.col("range_start") + F.zeroifnull(F.sum("size").over(in_range.rowsBetween(Window.unboundedPreceding, -1)))
     budget, whole = F.round("target").cast("long"), F.greatest("source_size", F.lit(1))
-    last_epoch = F.greatest(F.least(budget % whole - start, "size"), F.lit(0))
-    taken = F.call_function("div", budget, whole) * F.col("size") + last_epoch
-    return rows.join(ranges, ["source_key", "range"]).withColumn("taken", taken)
+    shares = {"epochs": F.call_function("div", budget, whole), "spare": budget % whole - start}
+    return rows.join(ranges, ["source_key", "range"]).withColumns(shares).withColumn("taken", F.expr(_TAKEN))
 
 
 def _weighed(sources: DataFrame, weights: Weights) -> DataFrame:

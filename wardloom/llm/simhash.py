@@ -18,10 +18,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardloom.llm.arrays import offsets_of, ranges, run_offsets
-from wardloom.llm.rows import doc_id, tie_breaker
+from wardloom.llm.rows import MAX_BROADCAST_ROWS, doc_id, tie_breaker
 from wardloom.llm.text import map_texts, split_words
 from wardloom.operators.graphs import connected_components
-from wardloom.operators.joins import lookup
+from wardloom.operators.joins import JoinType, lookup
 from wardloom.sources.scratch import materialize
 
 SHINGLE_SEED = 42
@@ -62,17 +62,32 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one unchanged row of each of the ``near_duplicate_groups``: that with the lowest id.
 
-    Null ids come last. Among equal ids a hash of the row decides, and of a repeated row one copy stays.
+    Null ids come last. Among equal ids a hash of the row decides, and of a repeated row one copy stays. Texts are
+    shuffled only if the list of rows to drop is too long to broadcast, and then once.
     """
     parts = {"lacks_id": F.isnull("doc_id"), "id": F.zeroifnull(doc_id()), "digest": F.xxhash64("text")}
-    keys = [part.alias(name) for name, part in parts.items()]
-    prints = docs.select(F.struct(*keys).alias("identity"), simhash("text", shingle_words).alias("fingerprint"))
-    survivors = _lowest_in_group(materialize(prints), "identity", max_distance, task_rows).where("own = lowest")
-    # With plain columns for keys, unlike with a struct, the window runs in the join's own shuffle.
-    rows = docs.select(F.struct("*").alias("row"), *keys, tie_breaker(docs).alias("tie"))
-    rows = rows.join(survivors.select("lowest.*"), list(parts), "left_semi")
-    copy = F.row_number().over(Window.partitionBy(*parts).orderBy("tie"))
-    return rows.withColumn("copy", copy).where("copy = 1").select("row.*")
+    identity = F.struct(*(part.alias(name) for name, part in parts.items())).alias("identity")
+    prints = materialize(docs.select(identity, simhash("text", shingle_words).alias("fingerprint")))
+    lowest = _lowest_in_group(prints, "identity", max_distance, task_rows).where("own = lowest")
+    contested = materialize(
+        prints.selectExpr("identity", "1 AS copies", "false AS survives")
+        .union(lowest.selectExpr("lowest", "0", "true"))
+        .groupBy("identity")
+        .agg(F.sum("copies").alias("copies"), F.bool_or("survives").alias("survives"))
+        .where("copies > 1 OR NOT survives")
+    )
+    rows = docs.select(F.struct("*").alias("row"), identity, tie_breaker(docs).alias("tie"))
+
+    def matched(identities: DataFrame, how: JoinType) -> DataFrame:
+        if identities.count() <= MAX_BROADCAST_ROWS:
+            return rows.join(F.broadcast(identities), "identity", how)
+        return lookup(rows, {"identity": identities}, how, skewed_like=prints)
+
+    kept, repeated = matched(contested, "left_anti").select("row"), contested.where("survives")
+    if not repeated.isEmpty():
+        one_copy = matched(repeated, "left_semi").groupBy("identity").agg(F.min_by("row", "tie"))
+        kept = kept.union(one_copy.drop("identity"))
+    return kept.select("row.*")
 
 
 def _lowest_in_group(prints: DataFrame, value: str, max_distance: int, task_rows: int) -> DataFrame:
