@@ -24,13 +24,15 @@ from tests.helpers import (
 from wardloom.catalog import JOBS
 from wardloom.plans.intake.jobs import admit_from_appointments, register_and_book
 from wardloom.plans.loading.admissions import append_admissions, record_discharges
-from wardloom.plans.loading.inbound import inbound_run
 from wardloom.plans.loading.patients import upsert_patients
+from wardloom.plans.maintenance.rooms import upsert_rooms
+from wardloom.plans.maintenance.run import maintenance_run
 from wardloom.plans.maintenance.storage import compact_tables, organize_tables
 from wardloom.plans.quality.staged import check_unique_dni
 from wardloom.plans.reports.people import patient_lookup
 from wardloom.plans.reports.rooms import room_lookup
 from wardloom.sources.database import Change, Database, open_tables
+from wardloom.sources.layouts import has_layout
 from wardloom.sql import equivalent_sql
 from wardloom.streaming.feed import stream_ingest_feed
 from wardloom.streaming.totals import stream_department_revenue
@@ -56,6 +58,18 @@ def test_jobs_that_change_several_tables_give_the_same_rows(spark, as_if_huge, a
     assert_matches_sql(JOBS[name](spark, organized), awkward, equivalent_sql(JOBS[name]))
 
 
+def test_a_maintenance_run_leaves_every_table_in_its_layout(spark, awkward, organized, target):
+    assert_matches_sql(maintenance_run(spark, organized, target), awkward, equivalent_sql(maintenance_run))
+    tables = open_tables(spark, target)
+    assert all(has_layout(file) for name in LAID_OUT for file in tables.files(name))
+
+
+def test_applying_a_price_list_again_writes_nothing(spark, awkward, target):
+    first, second = (rows_of(upsert_rooms(spark, awkward, target)) for _ in range(2))
+    assert second == [(*room, outcome.replace("inserted", "updated")) for *room, outcome in first] != first
+    assert open_tables(spark, target).manifest.version == 1
+
+
 @pytest.mark.parametrize(
     ("name", "pruning"),
     [

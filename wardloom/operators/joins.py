@@ -79,9 +79,14 @@ class Salting:
     tasks: Column | None
 
     @classmethod
-    def for_each(cls, rows: DataFrame, key_sets: Sequence[Sequence[str]]) -> list[Salting]:
-        """A salting for each join of ``rows``, from a single pass over them."""
-        hot = [{} for _ in key_sets] if not key_sets or is_small(rows) else _hot_keys(rows, key_sets)
+    def for_each(cls, rows: DataFrame, key_sets: Sequence[Sequence[str]], slice_rows: int = 0) -> list[Salting]:
+        """A salting for each join of ``rows``, from a single pass over them.
+
+        If the joined rows are wide, ``slice_rows`` replaces the session's limits on what is worth spreading.
+        """
+        is_plain = not key_sets or (not slice_rows and is_small(rows))
+        slice_rows = slice_rows or MIN_SLICE_ROWS.get(rows.sparkSession)
+        hot = [{} for _ in key_sets] if is_plain else _hot_keys(rows, key_sets, slice_rows)
         return [cls._of(rows, keys, tasks) for keys, tasks in zip(key_sets, hot)]
 
     @classmethod
@@ -116,10 +121,9 @@ class Salting:
         return scattered.join(self.replicate(table), self.join_keys, how).drop(_SALT)
 
 
-def _hot_keys(rows: DataFrame, key_sets: Sequence[Sequence[str]]) -> list[dict[int, int]]:
+def _hot_keys(rows: DataFrame, key_sets: Sequence[Sequence[str]], slice_rows: int) -> list[dict[int, int]]:
     """Estimate from a sample which keys are too large for one task. Per key set: key hash -> number of tasks to use."""
     spark = rows.sparkSession
-    slice_rows = MIN_SLICE_ROWS.get(spark)
     fraction = min(1.0, _SAMPLES_PER_SLICE / slice_rows)
     sampled_per_slice = fraction * slice_rows
     heaviest = (

@@ -155,7 +155,8 @@ def _cut_positions(
     """Where to cut the hot groups: ascending pairs of group hash and position as JSON."""
     spark = rows.sparkSession
     count = rows.count()
-    slice_rows = max(min_slice_rows or MIN_SLICE_ROWS.get(spark), count / min(4 * shuffle_partitions(spark), MAX_SLICES))
+    most_slices = min(4 * shuffle_partitions(spark), MAX_SLICES)
+    slice_rows = max(min_slice_rows or MIN_SLICE_ROWS.get(spark), count / most_slices)
     if count <= slice_rows:
         return []
     fraction = min(1.0, _SAMPLES_PER_SLICE / slice_rows)

@@ -1,6 +1,7 @@
 """CSV files with a column list: typing the records of any number of them, for any of the six tables, in one pass.
 
 ``export_lines`` holds such files line by line, by export and folder. Its files can be read in place or laid out.
+Lists with a row per file are collected and broadcast here; Spark itself holds one for every scan that it plans.
 """
 
 from __future__ import annotations
@@ -14,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardloom.functions.dates import timestamp
-from wardloom.operators.joins import lookup
 from wardloom.schema import (
     ADMISSIONS,
     APPOINTMENTS,
@@ -29,7 +29,6 @@ from wardloom.schema import (
 from wardloom.sources.csv import parse_mixed_records, without_final_return
 from wardloom.sources.database import listed_rows
 from wardloom.sources.records import RECORD, read_records, records_before
-from wardloom.sources.scratch import materialize
 
 _LOAD_ORDER = [table.name for table in (DEPARTMENTS, ROOMS, DOCTORS, PATIENTS, APPOINTMENTS, ADMISSIONS)]
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
@@ -85,7 +84,7 @@ def typed_records(
 
     def convert(records: DataFrame) -> DataFrame:
         hashed = records.withColumn("record_hash", F.xxhash64("line", RECORD))
-        listed = hashed.join(F.broadcast(layouts), "file", "left")  # no longer than Spark's own list of the files
+        listed = hashed.join(F.broadcast(layouts), "file", "left")
         parsed = parse_mixed_records(without_final_return(listed) if crlf else listed, places, "_count", multiline=True)
         return parsed.withColumns(derived).drop(RECORD, "_count", "_places")
 
@@ -103,7 +102,7 @@ def with_row_ids(records: DataFrame, files: Sequence[CsvFile], ids_after: dict[i
     chosen = [(number, loads[files[number].load], after) for number, after in ids_after.items()]
     chosen = listed_rows(records.sparkSession, chosen, "file int, load int, ids_after bigint")
     starts = records_before(records, chosen, "load").selectExpr("file", "split", "ids_after + before AS _last_id")
-    rows = records.join(materialize(starts), ["file", "split"])
+    rows = records.join(starts, ["file", "split"])
     return rows.withColumn("row_id", F.coalesce(F.expr("_last_id + nth_in_split"), "sent_id")).drop("_last_id")
 
 
@@ -135,7 +134,7 @@ class ExportFiles:
 
     def in_order(self, chosen: Column | str = "true") -> DataFrame:
         """The lines of the files that are ``chosen`` in the index, as ``value``, sorted by ``file`` and ``line_id``."""
-        numbered = lookup(self._lines, {("export_id", "folder", "file_id"): self.index.where(chosen)})
+        numbered = self._lines.join(F.broadcast(self.index.where(chosen)), ["export_id", "folder", "file_id"])
         lines = numbered.selectExpr("load", "file", "line_id", "line_id = first_line AS is_first", "line_text AS value")
         return lines.orderBy("load", "file", "line_id")
 

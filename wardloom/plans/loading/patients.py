@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from wardloom.operators.changes import conform, latest_per_key, with_next_ids
 from wardloom.operators.joins import lookup
 from wardloom.operators.validation import split_by_reason, with_reason
 from wardloom.plans.logs import PATIENT_LOG, REJECTED_PATIENTS
-from wardloom.plans.rewrites import upsert_by_key
-from wardloom.schema import PATIENTS, TEXT
+from wardloom.plans.rewrites import upsert_by_key, with_effects
+from wardloom.schema import PATIENTS
 from wardloom.sources.database import Change, Database, Folder, Snapshot, Source
 
 
@@ -65,11 +64,6 @@ def upsert_patients(
         return merged | tables.gaining("rejected_patient_records", invalid, "row_id")
 
     database = Database(spark, source, target)
-    earlier_files = set(database.tables.files("patients"))
-    after = database.apply("upsert_patients", plan, run_id)
-    # The files that this run wrote say what it did to each row, so no join is needed to tell.
-    files = set(after.files("patients"))
+    merged = with_effects(database.tables, database.apply("upsert_patients", plan, run_id), PATIENTS)
     outcome = "CASE effect WHEN 'inserted' THEN effect WHEN 'changed' THEN 'updated' ELSE 'unchanged' END AS outcome"
-    written = after.read("patients", sorted(files - earlier_files), T.StructField("effect", TEXT))
-    kept = after.read("patients", sorted(files & earlier_files))
-    return kept.unionByName(written, allowMissingColumns=True).selectExpr(*PATIENTS.columns, outcome)
+    return merged.selectExpr(*PATIENTS.columns, outcome)

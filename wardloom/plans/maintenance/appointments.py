@@ -14,7 +14,7 @@ from wardloom.operators.changes import conform, delete, delete_matching, fill_de
 from wardloom.operators.joins import lookup
 from wardloom.operators.sizes import materialize_if_large
 from wardloom.operators.validation import IntegrityError, split_by_reason, with_reason
-from wardloom.plans.rewrites import appointments_in, rewrite_appointments
+from wardloom.plans.rewrites import appointments_in, in_stored_layout, rewrite_appointments
 from wardloom.schema import (
     APPOINTMENTS,
     APPOINTMENTS_ARCHIVE,
@@ -114,8 +114,9 @@ def remove_repeated_bookings(
             tables["appointments"]
             .groupBy(*APPOINTMENTS.value_columns)
             .agg(F.min("appointment_id").alias("appointment_id"), (F.count("*") - 1).alias("copies_removed"))
+            .select(*APPOINTMENTS.columns, "copies_removed")
         )
-        return Change(replace={"appointments": survivors.select(*APPOINTMENTS.columns, "copies_removed")})
+        return Change(replace={"appointments": in_stored_layout(tables, APPOINTMENTS, survivors)})
 
     return Database(spark, source, target).apply("remove_repeated_bookings", plan, run_id).annotated("appointments")
 
@@ -186,5 +187,5 @@ def archive_appointments(
 
 def _before(time: datetime, *statuses: str) -> tuple[Column, Column]:
     """The folders, and the rows, of the appointments with some statuses that are dated before a time."""
-    folders = in_months(last=time - timedelta.resolution) & in_statuses(*statuses)
+    folders = in_months(None, time - timedelta.resolution) & in_statuses(*statuses)
     return folders, (F.col("date_time") < timestamp(time)) & F.col("status").isin(*statuses)

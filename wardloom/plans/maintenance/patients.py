@@ -12,7 +12,7 @@ from wardloom.operators.joins import lookup
 from wardloom.operators.validation import IntegrityError, with_reason
 from wardloom.plans.linkage.duplicates import duplicate_patient_clusters
 from wardloom.plans.maintenance.refusals import unless_refused
-from wardloom.plans.rewrites import rewrite_files
+from wardloom.plans.rewrites import in_stored_layout, rewrite_files
 from wardloom.schema import ADMISSIONS, APPOINTMENTS, PATIENTS, Table
 from wardloom.sources.database import FILE, Change, Database, Folder, Snapshot, Source
 from wardloom.sources.scratch import materialize
@@ -39,8 +39,8 @@ def migrate_email_domain(
         affected = F.col("email").endswith(f"@{old}")
         moved = F.replace(F.col("email"), F.lit(f"@{old}"), F.lit(f"@{new}"))
         vetted = with_reason(patients.where(affected).select("patient_id", moved.alias("email")), PATIENTS)
-        change = Change(replace={"patients": update(patients, affected, {"email": moved})})
-        return unless_refused(tables, change, vetted, "refused_emails")
+        updated = in_stored_layout(tables, PATIENTS, update(patients, affected, {"email": moved}), in_place=True)
+        return unless_refused(tables, Change(replace={"patients": updated}), vetted, "refused_emails")
 
     return Database(spark, source, target).apply("migrate_email_domain", plan, run_id)["patients"]
 
@@ -52,7 +52,8 @@ def delete_orphan_patients(
 
     def plan(tables: Snapshot) -> Change:
         in_use = tables["appointments"].select("patient_id").union(tables["admissions"].select("patient_id"))
-        return Change(replace={"patients": tables["patients"].join(in_use.distinct(), "patient_id", "left_semi")})
+        survivors = tables["patients"].join(in_use.distinct(), "patient_id", "left_semi")
+        return Change(replace={"patients": in_stored_layout(tables, PATIENTS, survivors)})
 
     return Database(spark, source, target).apply("delete_orphan_patients", plan, run_id)["patients"]
 

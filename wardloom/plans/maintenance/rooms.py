@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardloom.functions.money import exact, to_cents
-from wardloom.operators.changes import conform, latest_per_key, upsert, with_next_ids
+from wardloom.operators.changes import conform, latest_per_key, with_next_ids
 from wardloom.operators.numbering import highest_id
 from wardloom.operators.validation import Rule, reason, row_rules, split_by_reason, with_reason
 from wardloom.plans.analytics.prices import split_price_list
 from wardloom.plans.maintenance.refusals import unless_refused
-from wardloom.plans.rewrites import upsert_by_key
+from wardloom.plans.rewrites import in_stored_layout, upsert_by_key, with_effects
 from wardloom.schema import BUDGET_PROJECTIONS, GENERAL, INTENSIVE_CARE, PRIVATE, ROOMS
 from wardloom.sources.database import FIRST_RUN, Change, Database, Folder, Snapshot, Source
 
@@ -72,18 +72,19 @@ def upsert_rooms(
     """Merge the price list into rooms: the latest valid entry per number sets type and rate, or inserts the room.
 
     Returns all rooms with an ``outcome`` of ``inserted``, ``updated`` or ``untouched``. Invalid entries go to
-    ``rejected_room_changes``.
+    ``rejected_room_changes``. Only the files of rooms that differ are rewritten, so a rerun writes nothing.
     """
+    database = Database(spark, source, target)
+    valid, invalid = split_price_list(database.tables["room_changes"])
 
     def plan(tables: Snapshot) -> Change:
-        valid, invalid = split_price_list(tables["room_changes"])
-        latest = latest_per_key(valid, ["room_number"], ["changed_at", "change_id"])
-        outcome = "IF(effect IN ('changed', 'confirmed'), 'updated', effect) AS outcome"
-        merged = upsert(tables["rooms"], latest, ROOMS, on="room_number").selectExpr(*ROOMS.columns, outcome)
-        rejected = tables.not_yet_in("rejected_room_changes", invalid.distinct(), "change_id")
-        return Change(replace={"rooms": merged}, append={"rejected_room_changes": rejected})
+        merged = upsert_by_key(tables, ROOMS, latest_per_key(valid, ["room_number"], ["changed_at", "change_id"]))
+        return merged | tables.gaining("rejected_room_changes", invalid.distinct(), "change_id")
 
-    return Database(spark, source, target).apply("upsert_rooms", plan, run_id).annotated("rooms")
+    merged = with_effects(database.tables, database.apply("upsert_rooms", plan, run_id), ROOMS)
+    listed = valid.selectExpr("room_number", "true AS is_listed").distinct()
+    outcome = "CASE WHEN effect = 'inserted' THEN effect WHEN is_listed THEN 'updated' ELSE 'untouched' END AS outcome"
+    return merged.join(listed, "room_number", "left").selectExpr(*ROOMS.columns, outcome)
 
 
 def upsert_listed_rooms(
@@ -148,7 +149,7 @@ def reprice_rooms(
         rate = to_cents(F.col("daily_rate") * F.coalesce(*by_type, exact(other_factor)))
         repriced = tables["rooms"].withColumn("daily_rate", rate)
         fits = [rule for rule in row_rules(ROOMS, ["daily_rate"]) if rule.kind == "bounds"]
-        change = Change(replace={"rooms": conform(repriced, ROOMS)})
+        change = Change(replace={"rooms": in_stored_layout(tables, ROOMS, conform(repriced, ROOMS), in_place=True)})
         return unless_refused(tables, change, repriced.withColumn("reason", reason(fits)), "refused_room_rates")
 
     return Database(spark, source, target).apply("reprice_rooms", plan, run_id)["rooms"]

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
-from functools import reduce
+from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,7 +36,8 @@ def organize_tables(
         rewritten = {name: in_best_layout(tables, TABLES[name]) for name in names}
         return Change(replace=rewritten, same_rows=list(rewritten))
 
-    return _reported(Database(spark, source, target), "organize_tables", plan, names)
+    database = Database(spark, source, target)
+    return _report(database.tables, database.apply("organize_tables", plan), names)
 
 
 def compact_tables(
@@ -59,10 +60,14 @@ def compact_tables(
     if unknown := set(names) - set(database.tables.names()):
         raise ValueError(f"there are no tables {sorted(unknown)}")
 
-    def plan(tables: Snapshot) -> Change:
-        return reduce(Change.__or__, (_compaction(tables, name, file_bytes, most_folders) for name in names), Change())
+    def plan(tables: Snapshot, most: int) -> Change:
+        return reduce(Change.__or__, (_compaction(tables, name, file_bytes, most) for name in names), Change())
 
-    return _reported(database, "compact_tables", plan, names)
+    before = state = database.tables
+    # Very small files can shrink so much when they are merged that the new ones are still too small.
+    while database.apply("compact_tables", partial(plan, most=most_folders)) is not state:
+        state, most_folders = database.tables, max(most_folders, 1)
+    return _report(before, state, names)
 
 
 def _compaction(tables: Snapshot, name: str, file_bytes: int, most_folders: int) -> Change:
@@ -100,8 +105,7 @@ def _spread(tables: Snapshot, name: str) -> tuple[int, int]:
     return len({file.rpartition("/")[0] for file in files}), len(files)
 
 
-def _reported(database: Database, job: str, plan: Callable[[Snapshot], Change], names: Sequence[str]) -> DataFrame:
-    before, after = database.tables, database.apply(job, plan)
+def _report(before: Snapshot, after: Snapshot, names: Sequence[str]) -> DataFrame:
     rows = [(it, before.stored(it) != after.stored(it), *_spread(before, it), *_spread(after, it)) for it in names]
-    sizes = after.row_counts(names) if names else listed_rows(database.spark, [], "table_name string, row_count bigint")
-    return sizes.join(listed_rows(database.spark, rows, _REPORT), "table_name")
+    sizes = after.row_counts(names) if names else listed_rows(after.spark, [], "table_name string, row_count bigint")
+    return sizes.join(listed_rows(after.spark, rows, _REPORT), "table_name")

@@ -12,11 +12,12 @@ from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wardloom.operators.changes import conform, overwrite, with_next_ids
 from wardloom.operators.joins import lookup, with_few_keys
 from wardloom.operators.sizes import input_bytes, is_broadcastable, is_small, materialize_if_large
-from wardloom.schema import ADMISSIONS, APPOINTMENTS, PATIENTS, ROOMS, Table
+from wardloom.schema import ADMISSIONS, APPOINTMENTS, PATIENTS, ROOMS, TEXT, Table
 from wardloom.sources.database import FILE, Change, Snapshot, with_file
 from wardloom.sources.layouts import Buckets, by_month_and_status, has_layout, monthly_scans
 from wardloom.sources.scratch import materialize
@@ -59,10 +60,8 @@ def rewrite_files(tables: Snapshot, table: Table, holders: DataFrame, rewrite: R
     if not touched:
         return Change()
     rows = rewrite(tables.read(table.name, touched))
-    if buckets := stored_buckets(tables, table):
-        rows = buckets.marked(buckets.dealt(rows))
-    elif table is APPOINTMENTS and _is_for_months(tables):
-        rows = by_month_and_status(rows)
+    is_monthly = table is APPOINTMENTS and _is_for_months(tables)
+    rows = by_month_and_status(rows) if is_monthly else in_stored_layout(tables, table, rows)
     return Change(append={table.name: rows}, keep={table.name: rest})
 
 
@@ -128,10 +127,25 @@ def upsert_by_key(tables: Snapshot, table: Table, incoming: DataFrame) -> Change
     return rewrite_by_key(tables, table, changes, partial(overwrite, table=table, on=key), inserted)
 
 
+def with_effects(before: Snapshot, after: Snapshot, table: Table) -> DataFrame:
+    """A table after ``upsert_by_key``, with the ``effect`` that the files it wrote have; the rest is ``untouched``."""
+    earlier, files = set(before.files(table.name)), set(after.files(table.name))
+    written = after.read(table.name, sorted(files - earlier), T.StructField("effect", TEXT))
+    return after.read(table.name, sorted(files & earlier)).withColumn("effect", F.lit("untouched")).union(written)
+
+
 def stored_buckets(tables: Snapshot, table: Table) -> Buckets | None:
     return next(filter(None, map(Buckets.of_folder, tables.stored(table.name).folders)), None)
 
 
+def in_stored_layout(tables: Snapshot, table: Table, rows: DataFrame, *, in_place: bool = False) -> DataFrame:
+    """New rows for a table, asking for the layout that it has. Rows changed ``in_place`` are still by bucket."""
+    folders = tables.stored(table.name).folders
+    if buckets := stored_buckets(tables, table):
+        return buckets.marked(rows if in_place and all(map(has_layout, folders)) else buckets.dealt(rows))
+    return by_month_and_status(rows) if table is APPOINTMENTS and any(map(has_layout, folders)) else rows
+
+
 def in_best_layout(tables: Snapshot, table: Table) -> DataFrame:
     """All rows of a table, asking for the layout that suits its changes at its present size."""
     rows = tables[table.name]

@@ -65,7 +65,7 @@ class StoredTable:
     def as_appended(self) -> list[str]:
         """The folders in which the rows were first written, by which a stream knows which it has seen."""
         copies = set(self.copies)
-        if not copies or not copies <= set(self.folders):
+        if not copies <= set(self.folders):
             return self.folders
         return [*self.originals, *(folder for folder in self.folders if folder not in copies)]
 

@@ -77,9 +77,10 @@ def by_month_and_status(appointments: DataFrame) -> DataFrame:
     return appointments.withColumns({MONTH: F.year("date_time") * 100 + F.month("date_time"), STATUS: status})
 
 
-def in_months(first: datetime = datetime.min, last: datetime = datetime.max) -> Column:
-    """The folders that can hold an appointment from the ``first`` to the ``last`` time."""
-    return F.col(MONTH).between(first.year * 100 + first.month, last.year * 100 + last.month)
+def in_months(first: datetime | None, last: datetime) -> Column:
+    """The folders that can hold an appointment up to the ``last`` time, and from the ``first`` if that is given."""
+    until = F.col(MONTH) <= last.year * 100 + last.month
+    return until if first is None else (F.col(MONTH) >= first.year * 100 + first.month) & until
 
 
 def in_statuses(*statuses: str) -> Column:

@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardloom.operators.sizes import is_small
 from wardloom.sources.scratch import materialize
 
 RECORD = "csv_line"
@@ -83,7 +84,8 @@ def records_before(records: DataFrame, files: DataFrame, group: str) -> DataFram
     """
     sizes = records.groupBy("file", "split").count().join(files, "file")
     before = F.sum("count").over(Window.partitionBy(group).orderBy("file", "split")) - F.col("count")
-    return sizes.withColumn("before", before).drop("count")
+    splits = materialize(sizes.withColumn("before", before).drop("count"))
+    return F.broadcast(splits) if is_small(splits) or splits.count() <= MAX_BROADCAST_SPLITS else splits
 
 
 def _split_states(lines: DataFrame, key: list[str], parts: DataFrame | None) -> DataFrame:
@@ -186,14 +188,17 @@ def _gathered(pieces: DataFrame) -> DataFrame:
     """The records that ``pieces`` are of. Those that cannot be sound are cut to their first line instead of moved."""
     record, is_first = ["file", "line"], F.expr("_piece.line = line")
     quoted = F.concat(F.when(is_first, "").otherwise('"'), "_piece.text", F.expr("""IF(_piece.is_last, '', '"')"""))
-    is_sound = F.bool_and(quoted.rlike(_SOUND_QUOTING)) & F.bool_or("_piece.is_last")
-    judged = pieces.join(materialize(pieces.groupBy(*record).agg(is_sound.alias("is_sound"))), record)
+    # Every piece gets a verdict of its own, so that no join key brings those of a stray quote together.
+    pieces, of_record = pieces.withColumn("_at", F.col("_piece.line")), Window.partitionBy(*record)
+    checked = pieces.select(*record, "_at", "_piece.is_last", quoted.rlike(_SOUND_QUOTING).alias("is_sound"))
+    is_sound = F.bool_and("is_sound").over(of_record) & F.bool_or("is_last").over(of_record)
+    judged = pieces.join(materialize(checked.select(*record, "_at", is_sound.alias("is_sound"))), [*record, "_at"])
     text = F.expr("IF(is_sound, _piece.text, substring_index(_piece.text, chr(10), 1)) AS text")
     return (
         judged.where(F.col("is_sound") | is_first)
         .groupBy(*record)
         .agg(
-            F.min_by(F.struct(*pieces.drop("_piece").columns), "_piece.line").alias("opening"),
+            F.min_by(F.struct(*pieces.drop("_piece", "_at").columns), "_piece.line").alias("opening"),
             F.array_join(F.sort_array(F.collect_list(F.struct("_piece.line", text)))["text"], "\n").alias(RECORD),
         )
         .select("opening.*", RECORD)
