@@ -88,7 +88,6 @@ class CanonicalCode:
         four_bytes_at = np.ndarray(len(padded) - 3, ">u4", padded, strides=1).astype(np.uint32)
         at, entries = checkpoints.astype(np.int64), np.empty((n_steps, len(sizes)), np.uint32)
         for step in entries:
-            ahead = four_bytes_at[at >> 3] << (at & 7).astype(np.uint32)
-            step[:] = self._table[ahead >> (32 - self._longest)]
-            at += step & 0xFF
+            ahead = four_bytes_at.take(at >> 3) << (at & 7).astype(np.uint32)
+            at += self._table.take(ahead >> (32 - self._longest), out=step, mode="clip") & 0xFF
         return entries.T[np.arange(n_steps) < sizes[:, None]] >> 8

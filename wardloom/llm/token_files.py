@@ -37,6 +37,8 @@ from wardloom.sources.scratch import materialize, temporary_scope
 
 IDS_PER_CHECKPOINT = 256
 
+# Bytes of text. Tokenizing gains from the repeats in a large chunk, and coding from a chunk that stays in the cache.
+_TOKENIZED_AT_ONCE, _CODED_AT_ONCE = 5 * 1024**2, 256 * 1024
 _CODE = "token_id int, code_bits int"
 _SHARDS = "shard int, start long"
 _BLOCKS = """shard int, offset long, n_tokens long, doc_ids array<long>, sizes array<long>, checkpoints array<long>,
@@ -70,12 +72,17 @@ def write_token_files(
     n_ids = max(vocabulary_size(description), end_id + 1)
     if end_id < 0 or n_ids > 1 << 24:
         raise ValueError("token ids must be from 0 to under 2 ** 24")
-    shared = spark.sparkContext.broadcast(description)
+    shared = spark.sparkContext.broadcast({"description": description})
+
+    def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A worker keeps its copy of a broadcast for all its tasks of the stage, and so what its encoder has seen.
+        encoder = shared.value.pop("encoder", None) or Encoder(shared.value["description"])
+        yield from _tokenize(batches, encoder, end_id, n_ids)
+        shared.value["encoder"] = encoder
 
     with temporary_scope():
         texts = docs.select(doc_id(), as_text().alias("text"))
-        tokenized = texts.mapInArrow(lambda rows: _tokenize(rows, Encoder(shared.value), end_id, n_ids), _TOKENIZED)
-        tokenized = materialize(tokenized, compression="none", **_SMALL_ROW_GROUPS)
+        tokenized = materialize(texts.mapInArrow(tokenize, _TOKENIZED), compression="none", **_SMALL_ROW_GROUPS)
         counts = _global_counts(tokenized, n_ids)
         code = CanonicalCode(limited_lengths(counts, max_code_bits))
         used = np.flatnonzero(counts).astype(np.int32)
@@ -143,12 +150,14 @@ def read_token_range(spark: SparkSession, folder: str, start: int, stop: int) ->
 def _tokenize(batches: Iterable[pa.RecordBatch], encoder: Encoder, end_id: int, n_ids: int) -> Iterator[pa.RecordBatch]:
     """A row per chunk of documents with their packed ``ids``, and one with the task's ``counts`` of every id."""
     counts, no_list = np.zeros(n_ids, np.int64), pa.nulls(1, pa.list_(pa.int64()))
-    for rows in (batch[some] for batch in batches for some in chunks(batch["text"])):
-        ids, offsets = encoder.encode(rows["text"])
-        ids = np.insert(ids, offsets[1:], end_id)
-        counts += np.bincount(ids, minlength=n_ids)
-        documents = {"doc_ids": _one_list(rows["doc_id"]), "sizes": _one_list(np.diff(offsets) + 1)}
-        yield pa.record_batch(documents | {"ids": [pack(ids)], "counts": no_list})
+    for rows in (batch[some] for batch in batches for some in chunks(batch["text"], _TOKENIZED_AT_ONCE)):
+        all_ids, all_offsets = encoder.encode(rows["text"])
+        for some in chunks(rows["text"], _CODED_AT_ONCE):
+            offsets = all_offsets[some.start : some.stop + 1]
+            ids = np.insert(all_ids[offsets[0] : offsets[-1]], offsets[1:] - offsets[0], end_id)
+            counts += np.bincount(ids, minlength=n_ids)
+            documents = {"doc_ids": _one_list(rows["doc_id"][some]), "sizes": _one_list(np.diff(offsets) + 1)}
+            yield pa.record_batch(documents | {"ids": [pack(ids)], "counts": no_list})
     nothing = {"doc_ids": no_list, "sizes": no_list, "ids": pa.nulls(1, pa.binary())}
     yield pa.record_batch(nothing | {"counts": _one_list(np.trim_zeros(counts, "b"))})
 
