@@ -35,6 +35,8 @@ def test_spellings_of_a_url_share_a_key(spark):
         " HTTPS://user@WWW.Example.COM.:443?b=2&utm_source=x&a=1#top": "example.com/?a=1&b=2",
         "http://example.com:80/Path/ ": "example.com/Path/",
         "http://example.com:443/?": "example.com:443/",
+        **{f"http://h{path}": "h/~a" for path in ["/~a", "/%7Ea", "/%7e%61", "/x/../~a", "/./x/y/%2E%2e/../../~a"]},
+        "http://h/a%2fb%c3%a9%zz%25/..a//b/..?%71=%3d%": "h/a%2Fb%C3%A9%zz%25/..a//?q=%3D%",
         **dict.fromkeys(["dns:example.com", "http://", "", None]),
     }
     urls = frame(spark, "url string", [(url,) for url in keys])

@@ -23,7 +23,10 @@ PAYLOAD_HEADERS = (
     "content-digest", "content-encoding", "content-length", "content-md5", "content-range", "content-type", "digest",
 )
 _TRACKING_PARAMETER = r"(?i)^(utm_\w+|gclid|fbclid|msclkid)(=|$)"
+_ESCAPE = "%[0-9A-Fa-f]{2}"
 _URL_PARTS = r"(?is)^\s*(https?)://(?:[^/?#]*@)?([^/?#\s]+)([^?#]*?)(?:\?([^#]*?))?(?:#.*|\s*)$"
+# Captures carry headers or payloads, so those of a busy URL are cut into smaller slices than ordinary rows are.
+_SLICE_ROWS = 1000
 _BLANK_LINE = "\r\n\r\n"
 
 
@@ -32,7 +35,9 @@ def parse_records(raw: DataFrame) -> DataFrame:
 
     Returns ``record_id``, ``warc_type``, ``url``, ``date``, ``profile``, ``payload_digest`` and ``is_truncated``, and
     of the HTTP response in it ``status``, ``headers`` (a list of name and value) and ``payload``. A record that is
-    shorter than it declares is truncated. What is missing or malformed is null.
+    shorter than it declares is truncated. What is missing or malformed is null, as is all of a null or empty record.
+    Records of any length are taken whole, repeated ones are each returned, other columns are ignored, and no rows give
+    no rows.
     """
     # Searching the bytes as if they were text finds the blank lines without decoding the payload.
     warc_head, both_heads = (F.substring_index(F.col("record").cast("string"), _BLANK_LINE, count) for count in (1, 2))
@@ -65,14 +70,37 @@ def canonical_url(url: Column) -> Column:
     """The key under which archives file an HTTP or HTTPS URL, or null for anything else.
 
     It has no scheme, user, ``www.``, default port, fragment or tracking parameters. The host is in lower case, an
-    empty path is ``/``, and the other parameters are sorted.
+    empty path is ``/``, and the other parameters are sorted. Percent escapes and dot segments are normalised.
     """
     scheme, authority, path, query = (F.regexp_extract(url, _URL_PARTS, part) for part in range(1, 5))
+    is_plain = ~url.contains("%") & ~url.contains("/.")
+    path = F.when(~is_plain, _without_dot_segments(_with_plain_escapes(path))).when(path == "", "/").otherwise(path)
+    query = F.when(is_plain, query).otherwise(_with_plain_escapes(query))
     default_port = F.when(F.lower(scheme) == "https", r"^www\.|\.?(:443)?$").otherwise(r"^www\.|\.?(:80)?$")
     host = F.nullif(F.regexp_replace(F.lower(authority), default_port, F.lit("")), F.lit(""))
     parameters = F.filter(F.split(query, "&"), lambda it: (it != "") & ~it.rlike(_TRACKING_PARAMETER))
     query = F.concat(F.lit("?"), F.nullif(F.array_join(F.sort_array(parameters), "&"), F.lit("")))
-    return F.concat(host, F.when(path == "", "/").otherwise(path), F.ifnull(query, F.lit("")))
+    return F.concat(host, path, F.ifnull(query, F.lit("")))
+
+
+def _with_plain_escapes(part: Column) -> Column:
+    """Decode the escapes of unreserved characters, and write the others in upper case (RFC 3986, section 6.2.2)."""
+
+    def normalised(piece: Column) -> Column:
+        character = F.unhex(piece.substr(2, 2)).cast("string")
+        escape = F.when(character.rlike(r"[\w.~-]"), character).otherwise(F.upper(piece.substr(1, 3)))
+        return F.when(piece.rlike(f"^{_ESCAPE}"), F.concat(escape, F.substr(piece, F.lit(4)))).otherwise(piece)
+
+    return F.array_join(F.transform(F.split(part, f"(?={_ESCAPE})"), normalised), "")
+
+
+def _without_dot_segments(path: Column) -> Column:
+    def followed(kept: Column, segment: Column) -> Column:
+        parent = F.regexp_replace(kept, r"/[^/]*+\z", "")
+        return F.when(segment == "..", parent).when(segment == ".", kept).otherwise(F.concat_ws("/", kept, segment))
+
+    relative = F.regexp_replace(F.substr(path, F.lit(2)), r"(?<![^/])\.\.?\z", "$0/")
+    return F.aggregate(F.split(relative, "/"), F.lit(""), followed)
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
@@ -109,6 +137,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         preference=F.col("digest"),
         values=["stored"],
         strict=True,
+        min_slice_rows=_SLICE_ROWS,
     )
     is_resolved = F.col("outcome") == "resolved"
     judged = matched.withColumn("outcome", _outcome()).select(
@@ -129,7 +158,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 
 def _with_payloads(revisits: DataFrame, payloads: DataFrame) -> DataFrame:
     """Join on ``identity``, spreading a much revisited response. Repeats go in the join's own shuffle."""
-    (salting,) = Salting.for_each(revisits, [["identity"]])
+    (salting,) = Salting.for_each(revisits, [["identity"]], _SLICE_ROWS)
     copies = salting.replicate(payloads).dropDuplicates(salting.join_keys)
     return salting.scatter(revisits).join(copies, salting.join_keys, "left").drop(*salting.join_keys)
 
