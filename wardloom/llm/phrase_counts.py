@@ -68,9 +68,8 @@ def count_phrases(docs: DataFrame, *, min_count: int = 1, limits: Limits = Limit
     first_pass, *later_passes = (*range(limits.pass_bits, dealer.bits, limits.pass_bits), dealer.bits)
 
     def spill(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task = TaskContext.get().partitionId()
-        for nth, run in enumerate(_spills(batches, limits)):
-            yield dealer.deal(run, task << 20 | nth, first_pass)
+        # Where a count goes depends on its task but not on its spill, so a rerun task may see its rows in any order.
+        return (dealer.deal(run, TaskContext.get().partitionId(), first_pass) for run in _spills(batches, limits))
 
     n_tasks = max((1 << dealer.bits) // _PARTITIONS_PER_TASK, shuffle_partitions(docs.sparkSession))
     runs = texts.mapInArrow(spill, _RUNS)
