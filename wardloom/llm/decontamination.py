@@ -7,19 +7,20 @@ embedding make an LSH key. Walks are repeated until items edited to the full bud
 target recall. Each collision is then verified by exact edit distance.
 
 A window is embedded for an item unless it provably cannot match: an edit breaks at most two of the item's pairs of
-neighbouring words, so a match keeps some of its rarest ones, nearly in line (Ukkonen's q-gram bound). The work for a
-document thus depends on the items that it resembles, not on their number. The walks drift apart over many edits, so a
-very long item is indexed as consecutive pieces, one of which has at most its share of the edits, and verified whole.
+neighbouring words, so a match keeps some of its rarest ones, nearly in line, and most of its words (Ukkonen's q-gram
+bound). The work for a document thus depends on the items that it resembles, not on their number. The walks drift apart
+over many edits, so a very long item is indexed as consecutive pieces, one of which has at most its share of the edits,
+and verified whole.
 """
 
 from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cache
-from itertools import count, islice, pairwise, product
+from functools import cache, reduce
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -131,54 +132,55 @@ class BenchmarkIndex:
         terms, collisions = split_terms(texts), defaultdict(list)
         hashes = terms.hashes()
         for spans in self.pieces.possible_spans(hashes, terms.offsets):
-            for collided in islice(self.pieces.collisions(spans, hashes, terms.offsets, self.seed), self.n_walks):
-                for text, piece, *windows in collided.tolist():
-                    collisions[text, self.pieces.items[piece]].append(windows)
+            walks = self.pieces.walks_to_collide(spans, hashes, terms.offsets, self.n_walks, self.seed)
+            for text, piece, first, last in spans[walks > 0].tolist():
+                before = int(self.pieces.terms_before[piece])
+                collisions[text, self.pieces.items[piece]].append((first - before, last - before))
 
         found = [[] for _ in range(len(texts))]
-        for (text, item), windows in collisions.items():
+        for (text, item), starts in collisions.items():
             wanted = self.spellings[item].as_py().encode().split()
             text_start, text_end = terms.offsets[text : text + 2].tolist()
-            best = (len(wanted), 0)
-            for first, beyond in _surroundings(windows, 2 * len(wanted), text_start, text_end):
+            best, edits = (len(wanted), 0), int(self.max_edit_share * len(wanted))
+            for first, beyond in _united((first - edits, last + len(wanted) + edits) for first, last in starts):
+                first, beyond = max(first, text_start), min(beyond, text_end)
                 distance, end = closest_stretch(wanted, terms.between(first, beyond))
                 best = min(best, (distance, first + end - text_start))
-            if best[0] <= self.max_edit_share * len(wanted):
+            if best[0] <= edits:
                 found[text].append((self.item_ids[item].as_py(), *best))
         return found
 
 
-def _surroundings(windows: list[list[int]], margin: int, text_start: int, text_end: int) -> list[list[int]]:
-    """The separate stretches of a text that lie within ``margin`` of some ranges of windows."""
-    stretches = []
-    for first, last in sorted(windows):
-        if not stretches or first - margin > stretches[-1][1]:
-            stretches.append([max(first - margin, text_start), first])
-        stretches[-1][1] = max(stretches[-1][1], min(last + margin, text_end))
-    return stretches
+def _united(stretches: Iterable[tuple[int, int]]) -> list[list[int]]:
+    united = []
+    for first, beyond in sorted(stretches):
+        if not united or first > united[-1][1]:
+            united.append([first, beyond])
+        united[-1][1] = max(united[-1][1], beyond)
+    return united
 
 
-def cgk_keys(sequences: np.ndarray, lengths: np.ndarray, walk: np.random.Generator) -> np.ndarray:
-    """The LSH keys, by table and row, of rows of symbols under one random walk. Each row ends in at least one 0.
+def cgk_keys(sequences: np.ndarray, lengths: np.ndarray, walks: np.ndarray, seed: int) -> np.ndarray:
+    """The LSH keys of rows of symbols, by table, numbered random walk and row. Each row ends in at least one 0.
 
-    At every step the walk emits the symbol that it is on, and moves on if that step's coin for the symbol says so. It
+    At every step a walk emits the symbol that it is on, and moves on if that step's coin for the symbol says so. It
     stays two steps on a symbol on average, so keys sample the first ``2 * length`` steps.
     """
-    n_rows, width = sequences.shape
-    sampled_steps = (walk.random((_STEPS_PER_KEY, _KEYS_PER_WALK, 1)) * 2 * lengths).astype(np.int64)
-    symbols, at, embedding = sequences.ravel(), np.arange(n_rows) * width, np.empty((2 * width, n_rows), np.uint64)
-    for emitted, coin in zip(embedding, walk.integers(0, 2**64, 2 * width, np.uint64) | 1):
-        emitted[:] = symbols[at]
-        at += (emitted * coin >> 63).view(np.int64)
-    keys = np.zeros((_KEYS_PER_WALK, n_rows), np.uint64)
-    for steps in sampled_steps:
-        keys = keys * GOLDEN + embedding[steps, np.arange(n_rows)]
-    return keys
+    (n_rows, width), n_samples = sequences.shape, _STEPS_PER_KEY * _KEYS_PER_WALK
+    streams = mix(walks.astype(np.uint64) + mix(np.array([seed]).view(np.uint64)))
+    draws = mix(streams + GOLDEN * np.arange(1, n_samples + 2 * width + 1, dtype=np.uint64)[:, None])[..., None]
+    symbols, at = sequences.ravel(), np.tile(np.arange(n_rows) * width, (len(walks), 1))
+    embedding = np.empty((2 * width, *at.shape), np.uint64)
+    for emitted, coins in zip(embedding, draws[n_samples:] | 1):
+        at += (symbols.take(at, out=emitted, mode="clip") * coins >> 63).view(np.int64)
+    sampled_steps = (draws[:n_samples] >> 32).view(np.int64) * 2 * lengths >> 32
+    sampled = np.take_along_axis(embedding, sampled_steps, axis=0).reshape(_STEPS_PER_KEY, -1, *at.shape)
+    return reduce(lambda keys, symbols: keys * GOLDEN + symbols, sampled)
 
 
 @dataclass(frozen=True)
 class _Pieces:
-    """Each piece's item, its range of the term ``hashes``, its edit budget, and the grams of it that a match keeps.
+    """Each piece's place in its item and in the term ``hashes``, its edit budget, and how many grams a match keeps.
 
     ``grams`` has the rarest of every piece in ascending order, with their ``owners`` and ``places`` in them, and
     ``sieve`` says which low bits they have. They are word pairs, or words for a piece that might keep no pair.
@@ -186,6 +188,7 @@ class _Pieces:
 
     hashes: np.ndarray
     items: np.ndarray
+    terms_before: np.ndarray
     starts: np.ndarray
     lengths: np.ndarray
     edits: np.ndarray
@@ -219,7 +222,7 @@ class _Pieces:
         sieve = np.zeros(8 << len(grams).bit_length(), bool)
         sieve[grams.view(np.int64) & (len(sieve) - 1)] = True
         gram_sizes = np.unique(sizes).tolist()
-        return cls(hashes, items, starts, lengths, edits, needed, gram_sizes, grams, owners, places, sieve)
+        return cls(hashes, items, first, starts, lengths, edits, needed, gram_sizes, grams, owners, places, sieve)
 
     def possible_spans(self, hashes: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
         """In batches, rows of a text, a piece, and the first and last term at which a match of it could start."""
@@ -232,7 +235,9 @@ class _Pieces:
             for some in _batches(n_hits, _HITS_AT_ONCE):
                 some = slice(some.start, np.searchsorted(at, at[some.stop - 1] + 2 * MAX_WINDOW_TERMS))
                 spans = self._in_line(np.repeat(at[some], n_hits[some]), ranges(low[some], n_hits[some]), offsets)
-                yield from (spans[few] for few in _batches(spans[:, 3] - spans[:, 2] + 1, _WINDOWS_AT_ONCE))
+                for few in _batches(np.ones(len(spans), np.int64), _WINDOWS_AT_ONCE):
+                    kept = spans[few][self._has_enough_words(spans[few], hashes)]
+                    yield from (kept[batch] for batch in _batches(kept[:, 3] - kept[:, 2] + 1, _WINDOWS_AT_ONCE))
 
     def _in_line(self, at: np.ndarray, entries: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The spans near which enough hits agree, within the edit budget, on where their piece starts."""
@@ -243,30 +248,46 @@ class _Pieces:
         latest, edits = starts[np.arange(len(order)) + self.needed[pieces] - 1], self.edits[pieces]
         dense = np.flatnonzero(latest - starts[: len(order)] <= edits)
         first, last = (latest - edits)[dense], starts[dense] + edits[dense]
-        first[1:] = np.maximum(first[1:], last[:-1] + 1)
-        texts, shifts = texts[order[dense]], shifts[order[dense]]
-        return np.column_stack([texts, pieces[dense], first - shifts, last - shifts])[first <= last]
-
-    def collisions(self, spans: np.ndarray, hashes: np.ndarray, offsets: np.ndarray, seed: int) -> Iterator[np.ndarray]:
-        """Walk after walk, the spans in which a window shares a key with their piece for the first time."""
-        for walk in count():
-            texts, pieces, first, last = spans.T
-            owners = np.repeat(np.arange(len(spans)), last - first + 1)
+        overlapping = np.cumsum(first > np.roll(last, 1) + 1)
+        cuts = run_offsets(overlapping, first // _WINDOWS_AT_ONCE)
+        first, last, hits = first[cuts[:-1]], last[cuts[1:] - 1], order[dense[cuts[:-1]]]
+        return np.column_stack([texts[hits], self.owners[entries[hits]], first - shifts[hits], last - shifts[hits]])
+
+    def _has_enough_words(self, spans: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        """Whether the terms within reach of each span lack no more of its piece's words than edits could explain."""
+        _, pieces, first, last = spans.T
+        lengths, salts = self.lengths[pieces], GOLDEN * np.arange(len(spans), dtype=np.uint64)
+        reach = last - first + lengths + self.edits[pieces]
+        near = np.sort(hashes.take(ranges(first, reach), mode="clip") + np.repeat(salts, reach))
+        wanted = self.hashes[ranges(self.starts[pieces], lengths)] + np.repeat(salts, lengths)
+        is_missing = near.take(np.searchsorted(near, wanted), mode="clip") != wanted
+        return np.add.reduceat(is_missing, offsets_of(lengths)[:-1], dtype=np.int64) <= self.edits[pieces]
+
+    def walks_to_collide(
+        self, spans: np.ndarray, hashes: np.ndarray, offsets: np.ndarray, n_walks: float, seed: int
+    ) -> np.ndarray:
+        """For each span, how many walks it takes until a window shares a key with its piece; 0 if over ``n_walks``."""
+        needed, open_spans, done = np.zeros(len(spans), np.int64), np.arange(len(spans)), 0
+        while len(open_spans) and done < n_walks:
+            texts, pieces, first, last = spans[open_spans].T
+            n_windows = last - first + 1
+            owners = np.repeat(np.arange(len(pieces)), n_windows)
             lengths = self.lengths[np.append(pieces, pieces[owners])]
             steps = np.arange(lengths.max() + 1)
-            at = ranges(first, last - first + 1)[:, None] + steps
+            at = ranges(first, n_windows)[:, None] + steps
             # An item that has lost words lines up only with a window that juts out of its text.
             in_text = (at >= offsets[texts[owners], None]) & (at < offsets[texts[owners] + 1, None])
             filler = mix((at - offsets[texts[owners], None]).view(np.uint64) + GOLDEN)
             windows = np.where(in_text, hashes.take(at, mode="clip"), filler)
             items = self.hashes.take(self.starts[pieces, None] + steps, mode="clip")
-            sequences = np.vstack([items, windows]) * (steps < lengths[:, None])
-            keys = cgk_keys(sequences, lengths, np.random.default_rng([seed, walk]))
-            collided = np.unique(owners[(keys[:, len(spans) :] == keys[:, owners]).any(axis=0)])
-            yield spans[collided]
-            spans = np.delete(spans, collided, axis=0)
-            if not len(spans):
-                return
+
+            walks = np.arange(done, min(done + min(3 * done, _WINDOWS_AT_ONCE // len(lengths)) + 1, n_walks))
+            keys = cgk_keys(np.vstack([items, windows]) * (steps < lengths[:, None]), lengths, walks, seed)
+            by_window = (keys[..., len(pieces) :] == keys[..., owners]).any(axis=0)
+            collides = np.logical_or.reduceat(by_window, offsets_of(n_windows)[:-1], axis=1)
+            needed[open_spans] = collides.any(axis=0) * (walks[collides.argmax(axis=0)] + 1)
+            open_spans, done = np.flatnonzero(needed == 0), walks[-1] + 1
+        return needed
 
 
 def _occurrences(values: np.ndarray) -> np.ndarray:
@@ -283,7 +304,8 @@ def calibrate(max_edit_share: float, target_recall: float, seed: int) -> int:
     """The number of walks that finds items edited to the full budget at ``target_recall``. There is no upper limit.
 
     Invented items get words deleted, inserted, replaced or all three, at the head, at the tail, in a run and all over.
-    Walks are added until all hundred of each pattern are found. That is scaled to the target, and doubled for safety.
+    Walks are added until all twenty of every length and pattern are found. Counting that as a recall of only 0.95 for
+    the hardest, the number is scaled up to the target.
     """
     rng, items, texts = np.random.default_rng(seed), [], []
     for length, kinds, where, _ in product(_TRIAL_LENGTHS, ([0], [1], [2], [0, 1, 2]), range(4), range(_TRIALS)):
@@ -298,16 +320,10 @@ def calibrate(max_edit_share: float, target_recall: float, seed: int) -> int:
         texts.append(text)
 
     pieces = _Pieces.of(np.concatenate(items), offsets_of(list(map(len, items))), max_edit_share)
-    hashes, offsets, walks_needed = np.concatenate(texts), offsets_of(list(map(len, texts))), 1
-    spans = np.vstack(list(pieces.possible_spans(hashes, offsets)))
-    for some in np.split(spans, np.flatnonzero(np.diff(spans[:, 0] // (4 * _TRIALS))) + 1):
-        missing = set(some[:, 0].tolist())
-        for n_walks, collided in enumerate(pieces.collisions(some, hashes, offsets, seed), start=1):
-            missing.difference_update(collided[:, 0].tolist())
-            if not missing:
-                walks_needed = max(walks_needed, n_walks)
-                break
-    return math.ceil(2 * walks_needed * math.log(1 - target_recall, 0.01))
+    hashes, offsets, needed = np.concatenate(texts), offsets_of(list(map(len, texts))), np.full(len(texts), np.inf)
+    for spans in pieces.possible_spans(hashes, offsets):
+        np.minimum.at(needed, spans[:, 0], pieces.walks_to_collide(spans, hashes, offsets, math.inf, seed))
+    return math.ceil(needed.max() * max(math.log(1 - target_recall, 0.05), 1))
 
 
 def closest_stretch(wanted: Sequence, text: Sequence) -> tuple[int, int]:
@@ -327,5 +343,6 @@ def closest_stretch(wanted: Sequence, text: Sequence) -> tuple[int, int]:
         rises, falls = down | ~(level | up), up & level
         distance += bool(rises & last) - bool(falls & last)
         up, down = ((falls << 1) | ~(level | (rises << 1))) & every, (rises << 1) & level & every
-        best = min(best, (distance, end))
+        if distance < best[0]:
+            best = (distance, end)
     return best
