@@ -25,7 +25,7 @@ from wardloom.catalog import JOBS
 from wardloom.plans.intake.jobs import admit_from_appointments, register_and_book
 from wardloom.plans.loading.admissions import append_admissions, record_discharges
 from wardloom.plans.loading.patients import upsert_patients
-from wardloom.plans.maintenance.rooms import upsert_rooms
+from wardloom.plans.maintenance.rooms import NEW_WING, upsert_rooms
 from wardloom.plans.maintenance.run import maintenance_run
 from wardloom.plans.maintenance.storage import compact_tables, organize_tables
 from wardloom.plans.quality.staged import check_unique_dni
@@ -61,7 +61,9 @@ def test_jobs_that_change_several_tables_give_the_same_rows(spark, as_if_huge, a
 def test_a_maintenance_run_leaves_every_table_in_its_layout(spark, awkward, organized, target):
     assert_matches_sql(maintenance_run(spark, organized, target), awkward, equivalent_sql(maintenance_run))
     tables = open_tables(spark, target)
-    assert all(has_layout(file) for name in LAID_OUT for file in tables.files(name))
+    loose = {name: [file for file in tables.files(name) if not has_layout(file)] for name in LAID_OUT}
+    appended_rooms = rows_of(tables.read("rooms", loose.pop("rooms")), "room_number")
+    assert not any(loose.values()) and appended_rooms == [room[:1] for room in NEW_WING]
 
 
 def test_applying_a_price_list_again_writes_nothing(spark, awkward, target):
@@ -89,11 +91,13 @@ def test_jobs_read_only_the_months_and_statuses_that_concern_them(spark, awkward
     assert_matches_sql(result, awkward, equivalent_sql(JOBS[name]))
 
 
+@pytest.mark.parametrize("small_bytes", [0, 10**7], ids=["large_change", "small_change"])
 @pytest.mark.parametrize(("job", "table"), [(record_discharges, "admissions"), (upsert_patients, "patients")])
 def test_a_change_by_key_shuffles_no_stored_row_and_a_second_writes_nothing(
-    spark, as_if_huge, awkward, organized, target, job, table
+    spark, as_if_huge, awkward, organized, target, job, table, small_bytes
 ):
-    with executed_plans(spark) as plans:
+    more_partitions_than_buckets = {"spark.sql.shuffle.partitions": "11", "spark.wardloom.smallInputBytes": small_bytes}
+    with configured(spark, more_partitions_than_buckets), executed_plans(spark) as plans:
         result = job(spark, organized, target)
         plans.append(plan_text(result))
     assert sum("Bucketed: true" in plan and "SortMergeJoin" in plan for plan in plans) == 2

@@ -10,11 +10,11 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from wardloom.operators.changes import conform, update_matching
-from wardloom.operators.joins import lookup
+from wardloom.operators.joins import lookup, with_few_keys
 from wardloom.operators.numbering import highest_id, number_rows
 from wardloom.operators.sizes import materialize_if_large
 from wardloom.operators.validation import reason, row_rules
@@ -98,12 +98,17 @@ def plan_intake(tables: Snapshot, requests: DataFrame, kinds: Sequence[RequestKi
 def _resolve(requests: DataFrame, tables: Snapshot, kinds: Sequence[RequestKind]) -> DataFrame:
     """Add the stored rows that requests name, and the ``person_faults`` of those that want to register a person."""
     rooms, doctors = tables["rooms"], tables["doctors"]
+    asked = {column for kind in kinds for column in kind.looks_up}
+
+    def by_natural_key(table: DataFrame, column: str) -> GroupedData:
+        return (with_few_keys(table, column, requests) if column in asked else table).groupBy(column)
+
     # Should a stored dni or room number repeat, the lowest id is taken rather than the request carried out twice.
     sources = {
-        "dni": tables["patients"].groupBy("dni").agg(F.min("patient_id").alias("stored_patient_id")),
+        "dni": by_natural_key(tables["patients"], "dni").agg(F.min("patient_id").alias("stored_patient_id")),
         "appointment_id": tables["appointments"].selectExpr("appointment_id", "struct(patient_id, doctor_id) AS visit"),
         "room_id": rooms.selectExpr("room_id", f"{_ROOM} AS room_by_id"),
-        "room_number": rooms.groupBy("room_number").agg(F.expr(f"min({_ROOM}) AS room_by_number")),
+        "room_number": by_natural_key(rooms, "room_number").agg(F.expr(f"min({_ROOM}) AS room_by_number")),
         "doctor_id": doctors.selectExpr("doctor_id", "doctor_id AS named_doctor_id"),
     }
     needed = {column: sources[column] for kind in kinds for column in kind.looks_up}

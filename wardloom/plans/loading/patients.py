@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardloom.operators.changes import conform, latest_per_key, with_next_ids
-from wardloom.operators.joins import lookup
+from wardloom.operators.joins import lookup, with_few_keys
 from wardloom.operators.validation import split_by_reason, with_reason
 from wardloom.plans.logs import PATIENT_LOG, REJECTED_PATIENTS
 from wardloom.plans.rewrites import upsert_by_key, with_effects
@@ -28,7 +28,8 @@ def append_patients(spark: SparkSession, source: Source, target: Folder | None =
         checked = with_reason(taken, PATIENTS)
         valid, _ = split_by_reason(checked)
         earliest = valid.groupBy("dni").agg(F.min("row_id").alias("row_id"))
-        new = lookup(earliest, {"dni": stored.select("dni")}, "left_anti", skewed_like=taken)
+        documents = with_few_keys(stored.select("dni"), "dni", taken)
+        new = lookup(earliest, {"dni": documents}, "left_anti", skewed_like=taken)
         vetted = checked.join(new.selectExpr("row_id", "true AS is_new"), "row_id", "left").selectExpr(
             *taken.columns,
             "CASE WHEN is_new THEN 'appended' WHEN reason IS NULL THEN 'duplicate' ELSE 'invalid' END AS outcome",

@@ -20,7 +20,6 @@ from wardloom.operators.sizes import input_bytes, is_broadcastable, is_small, ma
 from wardloom.schema import ADMISSIONS, APPOINTMENTS, PATIENTS, ROOMS, TEXT, Table
 from wardloom.sources.database import FILE, Change, Snapshot, with_file
 from wardloom.sources.layouts import Buckets, by_month_and_status, has_layout, monthly_scans
-from wardloom.sources.scratch import materialize
 
 BUCKET_KEYS = {ADMISSIONS: "admission_id", PATIENTS: "dni", ROOMS: "room_number"}
 
@@ -74,13 +73,17 @@ def find_by_key(tables: Snapshot, table: Table, keyed: DataFrame) -> DataFrame:
 
     Only ``keyed`` and loose rows can be shuffled, and a few keys reach the scans as a filter.
     """
-    key = BUCKET_KEYS[table]
-    if stored_buckets(tables, table):
+    key, buckets, located = BUCKET_KEYS[table], stored_buckets(tables, table), [tables.located(table.name)]
+    if buckets:
         parts = _parts(tables, table, tables.stored(table.name).folders)
         located = [with_file(rows).select(*table.columns, FILE) for rows in parts if rows is not None]
-    else:
-        located = [tables.located(table.name)]
-    return reduce(DataFrame.union, (with_few_keys(rows, key, keyed).join(keyed, key) for rows in located))
+    sent = _sent_to(buckets, keyed)
+    return reduce(DataFrame.union, (with_few_keys(rows, key, keyed).join(sent, key) for rows in located))
+
+
+def _sent_to(buckets: Buckets | None, keyed: DataFrame) -> DataFrame:
+    """Spark would shuffle the stored side instead if ``keyed`` came by key already, but in more partitions."""
+    return buckets.dealt(keyed) if buckets and not is_broadcastable(keyed) else keyed
 
 
 def rewrite_by_key(
@@ -103,7 +106,7 @@ def rewrite_by_key(
 
     in_buckets, loose = _parts(tables, table, touched)
     stored = [rows.select(*table.columns) for rows in (in_buckets, loose and dealt(loose)) if rows is not None]
-    parts = [apply(rows, changes.drop(FILE).distinct()) for rows in stored]
+    parts = [apply(rows, _sent_to(buckets, changes.drop(FILE).distinct())) for rows in stored]
     if inserted is not None and not inserted.isEmpty():
         parts.append(dealt(inserted))
     if not parts:
@@ -118,12 +121,13 @@ def upsert_by_key(tables: Snapshot, table: Table, incoming: DataFrame) -> Change
     The rows that it writes have their ``effect``. It is empty if no value differs and no key is new.
     """
     key, values = BUCKET_KEYS[table], F.struct(*table.value_columns)
-    incoming = materialize(conform(incoming.withColumn(table.key, F.lit(None)), table))
+    incoming = materialize_if_large(conform(incoming.withColumn(table.key, F.lit(None)), table))
     found = find_by_key(tables, table, incoming.select(key, values.alias("new")))
-    found = materialize(found.select(key, F.when(F.col("new") != values, F.col("new")).alias("new"), FILE))
-    changes = materialize_if_large(found.where("new IS NOT NULL").select("new.*", FILE))
-    new = with_next_ids(incoming.join(found, key, "left_anti"), tables[table.name], table, [key])
-    inserted = conform(new, table).withColumn("effect", F.lit("inserted"))
+    found = found.select(key, FILE, (F.col("new") != values).alias("differs"))
+    due, is_new = materialize_if_large(incoming.join(found, key, "left").where("differs IS NOT FALSE")), F.isnull(FILE)
+    due = with_next_ids(due, tables[table.name], table, [key], where=is_new)
+    changes = due.where("differs").select(*table.value_columns, FILE)
+    inserted = conform(due.where(is_new), table).withColumn("effect", F.lit("inserted"))
     return rewrite_by_key(tables, table, changes, partial(overwrite, table=table, on=key), inserted)
 
 
