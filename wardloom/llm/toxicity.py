@@ -66,12 +66,17 @@ def fit_chain(
     flags = (F.max(column(name).cast("double") > 0).alias(name) for name in categories)
     agreed = labels.groupBy(doc_id()).agg(*flags).dropna(subset="doc_id")
     sample = draw_sample(docs, agreed, max_examples, seed, STEM_BYTES, max_entries)
-    models, thresholds, earlier = {}, {}, []
+    models, earlier = {}, []
     for name in categories:
-        known = sample.labels[name]
-        models[name], _ = fit_cumulative_logit(sample, known, 2, penalty, earlier)
+        models[name], _ = fit_cumulative_logit(sample, sample.labels[name], 2, penalty, earlier)
         earlier.append(out_of_fold(sample, name, earlier, folds, penalty))
-        thresholds[name] = best_threshold(earlier[-1], miss_cost * (known == 1) - (known == 0))
+
+    # One flag is enough, so a category gains only from the documents that the better informed later ones let pass.
+    thresholds, passes = dict.fromkeys(categories), np.ones(len(sample.draws), bool)
+    for name, probabilities in zip(categories[::-1], earlier[::-1]):
+        known = sample.labels[name]
+        thresholds[name] = best_threshold(probabilities, passes * (miss_cost * (known == 1) - (known == 0)))
+        passes &= probabilities <= thresholds[name]
     return Chain(models, thresholds)
 
 
