@@ -9,7 +9,7 @@ import pytest
 
 from tests.helpers import add_file, assert_matches_sql, at, configured, rows_of, stopped_at_publication, write_database
 from wardloom.plans.loading.admissions import append_admissions, record_discharges
-from wardloom.plans.maintenance.tables import compact_tables
+from wardloom.plans.maintenance.storage import compact_tables
 from wardloom.sources.database import Change, Database, open_tables
 from wardloom.sql import equivalent_sql
 from wardloom.streaming.csv_files import stream_load_admissions_csv, watch_admission_files
@@ -104,8 +104,8 @@ def test_stays_that_arrive_or_are_appended_rewrite_only_their_own_month(spark, t
         assert [row[-1] for row in rows_of(stream_department_revenue(spark, source, target))] == [40, 40]
 
 
-def test_a_rewritten_table_cannot_be_streamed(spark, empty, target):
-    record_discharges(spark, empty, target)
+def test_a_rewritten_table_cannot_be_streamed(spark, awkward, target):
+    record_discharges(spark, awkward, target)
     with pytest.raises(ValueError, match="rewritten"):
         stream_department_revenue(spark, target)
 

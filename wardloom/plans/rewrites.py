@@ -20,23 +20,24 @@ from wardloom.operators.sizes import input_bytes, is_broadcastable, is_small, ma
 from wardloom.schema import ADMISSIONS, APPOINTMENTS, PATIENTS, ROOMS, TEXT, Table
 from wardloom.sources.database import FILE, Change, Snapshot, with_file
 from wardloom.sources.layouts import Buckets, by_month_and_status, has_layout, monthly_scans
+from wardloom.sources.scratch import materialize
 
 BUCKET_KEYS = {ADMISSIONS: "admission_id", PATIENTS: "dni", ROOMS: "room_number"}
 
 Rewrite = Callable[[DataFrame], DataFrame]
 
 
-def appointments_in(tables: Snapshot, folders: Column) -> DataFrame:
-    """The appointments in the ``folders`` that ``in_months`` and ``in_statuses`` pick, and all loose ones."""
-    return _located_appointments(tables, folders).drop(FILE)
+def appointments_in(tables: Snapshot, folders: Column, *, located: bool = False) -> DataFrame:
+    """The appointments in the ``folders`` that ``in_months`` and ``in_statuses`` pick, and all loose ones.
 
-
-def _located_appointments(tables: Snapshot, folders: Column) -> DataFrame:
+    If ``located``, each has its ``FILE``.
+    """
     scans, loose = monthly_scans(tables.spark, APPOINTMENTS.schema, tables.stored("appointments").folders)
     if not scans:
-        return tables.located("appointments")
+        return tables.located("appointments") if located else tables["appointments"]
     scans = [scan.where(folders) for scan in scans] + ([tables.read("appointments", loose)] if loose else [])
-    return reduce(DataFrame.union, (with_file(scan).select(*APPOINTMENTS.columns, FILE) for scan in scans))
+    parts = (scan.select(*APPOINTMENTS.columns) for scan in scans)
+    return reduce(DataFrame.union, map(with_file, parts) if located else parts)
 
 
 def rewrite_appointments(
@@ -48,7 +49,7 @@ def rewrite_appointments(
     """
     if not _is_for_months(tables):
         return Change(append={"appointments": rewrite(tables["appointments"])}, keep={"appointments": []})
-    candidates = _located_appointments(tables, folders).where(where)
+    candidates = appointments_in(tables, folders, located=True).where(where)
     holders = lookup(candidates, {} if keys is None else {tuple(keys.columns): keys}, "left_semi")
     return rewrite_files(tables, APPOINTMENTS, holders, rewrite)
 
@@ -124,6 +125,8 @@ def upsert_by_key(tables: Snapshot, table: Table, incoming: DataFrame) -> Change
     incoming = materialize_if_large(conform(incoming.withColumn(table.key, F.lit(None)), table))
     found = find_by_key(tables, table, incoming.select(key, values.alias("new")))
     found = found.select(key, FILE, (F.col("new") != values).alias("differs"))
+    if stored_buckets(tables, table):
+        found = materialize(found)  # so that nothing after the probe can make Spark move the buckets
     due, is_new = materialize_if_large(incoming.join(found, key, "left").where("differs IS NOT FALSE")), F.isnull(FILE)
     due = with_next_ids(due, tables[table.name], table, [key], where=is_new)
     changes = due.where("differs").select(*table.value_columns, FILE)
