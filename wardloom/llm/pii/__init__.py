@@ -1,6 +1,6 @@
 """Finding and redacting personal data.
 
 Four strict ``patterns`` always count. Loose generators there propose many more, overlapping spans; boosted trees judge
-each by the ``features`` of its format and context, and the ``detector`` takes those above a calibrated threshold.
-``examples`` makes annotated training text for a corpus that has none.
+each by the ``features`` of its format and the learned weights of its ``context``, and the ``detector`` takes those
+above a calibrated threshold. ``examples`` makes annotated training text for a corpus that has none.
 """

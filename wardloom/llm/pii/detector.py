@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardloom.llm.arrays import sigmoid
+from wardloom.llm.pii.context import WORDS_PER_SIDE, ContextWeights, out_of_fold_evidence, word_slots
 from wardloom.llm.pii.features import features
 from wardloom.llm.pii.patterns import KINDS, TRIGGER, base_spans, candidate_spans
 from wardloom.llm.rows import doc_id, lowest_draws
@@ -21,10 +22,12 @@ from wardloom.llm.trees import Trees, best_threshold, boost_trees
 from wardloom.sources.scratch import materialize
 
 SPANS = "array<struct<kind: string, start: long, end: long, probability: double, is_base: boolean>>"
-_CANDIDATES = "array<struct<span: struct<kind: string, start: long, end: long>, features: array<double>>>"
+_CANDIDATES = """array<struct<
+    span: struct<kind: string, start: long, end: long>, features: array<double>, slots: array<int>>>"""
 _CANDIDATES_AT_ONCE = 5000
 # One text in this many is kept out of boosting, to calibrate the thresholds.
 _HELD_OUT = 4
+_CONTEXT_FOLDS = 5
 _Finding = tuple[str, int, int, float, bool]
 
 
@@ -32,6 +35,7 @@ _Finding = tuple[str, int, int, float, bool]
 class PiiDetector:
     """Boosted trees that give a candidate's log-odds, and for each of the ``KINDS`` the probability to exceed."""
 
+    context: ContextWeights
     trees: Trees
     thresholds: dict[str, float]
 
@@ -57,7 +61,9 @@ class PiiDetector:
         found = {row: [(*span, 1.0, True) for span in base_spans(text)] for row, text in suspects.items()}
         candidates = ((row, span) for row, text in suspects.items() for span in candidate_spans(text))
         while batch := list(islice(candidates, _CANDIDATES_AT_ONCE)):
-            points = np.array([features(suspects[row], span) for row, span in batch])
+            formats = np.array([features(suspects[row], span) for row, span in batch])
+            slots = np.array([word_slots(suspects[row], span) for row, span in batch])
+            points = np.hstack([formats, self.context.evidence(slots)])
             for (row, span), probability in zip(batch, sigmoid(self.trees.total(points)).tolist()):
                 if probability > self.thresholds[span[0]]:
                     found[row].append((*span, probability, False))
@@ -67,8 +73,9 @@ class PiiDetector:
 def fit_detector(annotated: DataFrame, *, max_candidates: int = 20_000, miss_cost: float = 2.0) -> PiiDetector:
     """Fit on at most ``max_candidates`` candidates of ``annotated``: ``text`` and true ``spans`` (kind, start, end).
 
-    A candidate is right if it equals a true span. On held-out texts, each kind's threshold is set to cost least, with
-    a missed span costing ``miss_cost`` wrong ones. A kind without examples adds nothing to the base spans.
+    A candidate is right if it equals a true span. Which words around it tell so is learned from these texts alone.
+    On held-out texts, each kind's threshold is set to cost least, with a missed span costing ``miss_cost`` wrong ones.
+    A kind without examples adds nothing to the base spans.
 
     Null and empty texts have no candidates, null ``spans`` are none, and repeated rows each count, in the same part.
     """
@@ -76,17 +83,24 @@ def fit_detector(annotated: DataFrame, *, max_candidates: int = 20_000, miss_cos
     texts = annotated.select(F.xxhash64("text").alias("draw"), truth.alias("truth"), as_text().alias("text"))
     candidates = texts.select("draw", "truth", F.inline(map_texts(_describe, _CANDIDATES)))
     is_right = F.array_contains("truth", F.col("span")).eqNullSafe(True).alias("is_right")
-    sample = lowest_draws(materialize(candidates.select("draw", "span", "features", is_right)), max_candidates, "span")
-    table = sample.select("draw", "span.kind", "is_right", "features").toArrow()
+    labelled = materialize(candidates.select("draw", "span", "features", "slots", is_right))
+    sample = lowest_draws(labelled, max_candidates, "span")
+    table = sample.select("draw", "span.kind", "is_right", "features", "slots").toArrow()
 
     draws, kinds, is_right = (table[name].to_numpy() for name in ("draw", "kind", "is_right"))
-    points = pc.list_flatten(table["features"]).to_numpy().reshape(len(table), -1 if len(table) else 1)
+    formats = pc.list_flatten(table["features"]).to_numpy().reshape(len(table), -1 if len(table) else 1)
+    slots = pc.list_flatten(table["slots"]).to_numpy().reshape(len(table), 2 * WORDS_PER_SIDE)
     held_out = draws % _HELD_OUT == 0
-    trees = boost_trees(points[~held_out], is_right[~held_out])
-    probabilities, gains = sigmoid(trees.total(points[held_out])), np.where(is_right[held_out], miss_cost, -1)
+    training = slots[~held_out], kinds[~held_out], is_right[~held_out]
+    context = ContextWeights.fit(*training)
+    evidence = out_of_fold_evidence(*training, draws[~held_out] % _CONTEXT_FOLDS)
+    trees = boost_trees(np.hstack([formats[~held_out], evidence]), is_right[~held_out])
+
+    points = np.hstack([formats[held_out], context.evidence(slots[held_out])])
+    probabilities, gains = sigmoid(trees.total(points)), np.where(is_right[held_out], miss_cost, -1)
     of_kind = {kind: kinds[held_out] == kind for kind in KINDS}
     thresholds = {kind: best_threshold(probabilities[rows], gains[rows]) for kind, rows in of_kind.items()}
-    return PiiDetector(trees, thresholds)
+    return PiiDetector(context, trees, thresholds)
 
 
 def find_pii(docs: DataFrame, detector: PiiDetector) -> DataFrame:
@@ -104,7 +118,7 @@ def redact_pii(docs: DataFrame, detector: PiiDetector) -> DataFrame:
 
 def _describe(texts: pa.Array) -> list[list[tuple]]:
     return [
-        [(span, list(map(float, features(text, span)))) for span in candidate_spans(text)]
+        [(span, list(map(float, features(text, span))), word_slots(text, span)) for span in candidate_spans(text)]
         for text in texts.fill_null("").to_pylist()
     ]
 

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from wardloom.llm.pii.features import CUES
 from wardloom.llm.pii.patterns import Span, digits_of, passes_luhn
 from wardloom.llm.rows import draw
 from wardloom.llm.text import as_text
@@ -33,6 +32,15 @@ _ALPHABETS = {
 }
 _FIELD = re.compile(r"\{(\w)(\d+)(?:-(\d+))?\}")
 
+# Words that announce each kind.
+_CUES = {
+    "email": "email e-mail mail contact write correo courriel",
+    "ip": "ip ipv6 host client address from",
+    "card": "card visa mastercard amex payment tarjeta carte karte",
+    "phone": "phone tel telephone call mobile cell fax teléfono téléphone telefon",
+    "ssn": "ssn social security taxpayer",
+    "secret": "password passwd pwd passphrase secret token key apikey bearer contraseña passwort",
+}
 # Formats that are personal data wherever they stand.
 _EVIDENT = {
     "email": (
@@ -103,7 +111,9 @@ def _example(words: list[str], rng: random.Random) -> tuple[str, list[Span]]:
     for _ in range(3):
         kind, cue, value = _invent(rng)
         if words and rng.random() < 0.15:  # a telling word is often followed by just more prose
-            kind, cue, value = None, rng.choice(CUES["secret"].split()), rng.choice(words)
+            kind, cue, value = None, rng.choice(_CUES["secret"].split()), rng.choice(words)
+        elif words and not cue and rng.random() < 0.3:  # so that only the word tells, not the frame around it
+            cue = rng.choice(words)
         lead_in, follow_up = (rng.choice(_LEAD_INS), "") if rng.random() < 0.75 else ("", rng.choice(_FOLLOW_UPS))
         lead_in, follow_up = (frame.format(cue) if cue else "" for frame in (lead_in, follow_up))
         text += lead_in
@@ -139,5 +149,5 @@ def _invent(rng: random.Random) -> tuple[str | None, str, str]:
         endings = (value[:-1] + last for last in string.digits)
         value = next(number for number in endings if passes_luhn(digits_of(number)) == (kind == "card"))
     is_announced = formats is _ANNOUNCED or rng.random() < 0.5
-    cue = rng.choice((CUES[kind] if kind else name).split())
+    cue = rng.choice((_CUES[kind] if kind else name).split())
     return kind, cue if is_announced else "", value

@@ -1,27 +1,12 @@
-"""What the trees see of a candidate: its format, its neighbouring characters, and telling words on either side."""
+"""What the trees see of a candidate itself: its format and its neighbouring characters."""
 
 from __future__ import annotations
 
+import ipaddress
 import re
-from itertools import product, starmap
 
 from wardloom.llm.pii.patterns import KEY_PREFIXES, KINDS, Span, is_ipv4, passes_luhn
 
-# Words that announce each kind, and words that announce something that only looks like one.
-CUES = {
-    "email": "email e-mail mail contact write correo courriel",
-    "ip": "ip ipv6 host client address from",
-    "card": "card visa mastercard amex payment tarjeta carte karte",
-    "phone": "phone tel telephone call mobile cell fax teléfono téléphone telefon",
-    "ssn": "ssn social security taxpayer",
-    "secret": "password passwd pwd passphrase secret token key apikey bearer contraseña passwort",
-}
-HARMLESS_CUES = "order invoice tracking serial isbn version build commit sha checksum id total population timestamp"
-
-_CONTEXT = 40
-_CUE_WORDS = {kind: frozenset(words.split()) for kind, words in CUES.items()}
-_HARMLESS_WORDS = frozenset(HARMLESS_CUES.split())
-_CONTEXT_WORD = re.compile(r"[^\W\d_]+|\d+")
 _DIGITS = re.compile("[0-9]+")
 _HEX = re.compile("[0-9A-Fa-f]+")
 _MARKS = " -.:()_/@["
@@ -29,10 +14,9 @@ _MARKS = " -.:()_/@["
 
 def features(text: str, span: Span) -> list[float]:
     kind, start, end = span
-    value, before, after = text[start:end], text[max(start - _CONTEXT, 0) : start], text[end : end + _CONTEXT]
+    value, before, after = text[start:end], text[max(start - 2, 0) : start], text[end : end + 2]
     groups = _DIGITS.findall(value) or [""]
     sizes, digits = [len(group) for group in groups], "".join(groups)
-    words_before, words_after = _CONTEXT_WORD.findall(before.lower())[::-1], _CONTEXT_WORD.findall(after.lower())
     return [
         *(kind == other for other in KINDS),
         len(value),
@@ -46,10 +30,11 @@ def features(text: str, span: Span) -> list[float]:
         max(sizes),
         int(digits[:1] or -1),
         kind == "card" and passes_luhn(digits),
-        kind == "ip" and is_ipv4(value),
+        kind == "ip" and not (is_ipv4(value) or _is_ipv6(value)),
         value.startswith("+"),
         value.startswith(KEY_PREFIXES),
         value[-1].isalpha(),
+        value.isalpha() and value[1:].islower(),
         value.islower(),
         value.isupper(),
         bool(_HEX.fullmatch(value)),
@@ -57,15 +42,18 @@ def features(text: str, span: Span) -> list[float]:
         value.count("(") == value.count(")"),
         *(value.count(mark) for mark in _MARKS),
         *map(_character_class, (before[-2:-1], before[-1:], after[:1], after[1:2])),
-        *starmap(_nearness, product((words_before, words_after), (_CUE_WORDS[kind], _HARMLESS_WORDS))),
     ]
 
 
+def _is_ipv6(value: str) -> bool:
+    try:
+        ipaddress.IPv6Address(value)
+    except ValueError:
+        return False
+    return True
+
+
 def _character_class(character: str) -> int:
     if not character or character.isspace():
         return 0
     return 1 if character.isalpha() else 4 if character.isdigit() else 3 if character in "+-.()" else 2
-
-
-def _nearness(nearest_first: list[str], cues: frozenset[str]) -> float:
-    return next((1 / distance for distance, word in enumerate(nearest_first, 1) if word in cues), 0.0)
