@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import rows_of
-from tests.llm.corpus import ODD_ROWS, documents, in_order
+from tests.llm.corpus import ODD_ROWS, documents, in_order, prose
 from wardloom.llm.cross_entropy import cross_entropy_difference
 from wardloom.llm.queries import cross_entropy_scores, read_table
 
@@ -55,3 +55,10 @@ def test_bad_documents_are_less_like_the_good_ones(spark, corpus):
     labelled = cross_entropy_scores(spark, corpus).join(read_table(spark, corpus, "labels"), "doc_id")
     bad, good = (score for _, score in rows_of(labelled.groupBy("quality").agg(F.avg("score"))))
     assert bad > good + 0.5
+
+
+def test_many_blocks_get_more_tasks_than_the_session_has_and_the_same_scores(spark):
+    docs, in_target = documents(spark, [(n, prose(n % 50, 9)) for n in range(400)]), F.col("doc_id") % 3 == 0
+    spread = cross_entropy_difference(docs, in_target, block_bytes=10)
+    assert np.allclose(rows_of(spread), rows_of(cross_entropy_difference(docs, in_target)))
+    assert spread.rdd.getNumPartitions() == 13

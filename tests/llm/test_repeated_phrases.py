@@ -1,10 +1,12 @@
 import random
+import re
 from unittest import mock
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
-from tests.helpers import rows_of
+from tests.helpers import plan_text, rows_of
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, in_order, prose, words_of
 from wardloom.llm import repeated_phrases
 from wardloom.llm.queries import repeated_phrase_removal
@@ -67,3 +69,12 @@ def test_the_query_matches_its_sql_and_shuffles_the_texts_once(spark, corpus):
     result = repeated_phrase_removal(spark, corpus)
     assert rows_of(result) == sorted(connection.sql(equivalent_sql(repeated_phrase_removal)).fetchall())
     assert result._jdf.queryExecution().executedPlan().toString().count("ReusedExchange") == 2
+
+
+def test_many_shards_get_more_tasks_than_the_session_has_and_share_one_shuffle_of_the_texts(spark):
+    rows = [(n, f"{prose(n % 40, 22)} {prose(n, 5)}") for n in range(400)]
+    cleaned = remove_repeated_phrases(documents(spark, rows), shard_bytes=250).select(*COLUMNS, F.spark_partition_id())
+    found = cleaned.collect()
+    assert in_order([row[:-1] for row in found]) == brute_force(rows, 20)
+    assert len({row[-1] for row in found}) > 8
+    assert len(re.findall(r"ReusedExchange \[doc_id#\w+, text#", plan_text(cleaned))) == 2

@@ -53,9 +53,9 @@ def test_invalid_utf8_is_repaired_on_the_way_in(spark):
     assert texts.select(map_texts(pc.utf8_lower, "string")).first()[0] == "a\N{REPLACEMENT CHARACTER}b"
 
 
-@pytest.mark.parametrize("hop_bits", [5, 2])
-def test_each_block_gets_the_corpus_wide_counts_of_its_keys_in_any_number_of_hops(spark, hop_bits):
-    tally, rng = Tally(bits=5, width=2, hop_bits=hop_bits), np.random.default_rng(0)
+@pytest.mark.parametrize(("bits", "hop_bits"), [(5, 5), (5, 2), (9, 5)])
+def test_each_block_gets_the_corpus_wide_counts_of_its_keys_in_any_number_of_hops(spark, bits, hop_bits):
+    tally, rng = Tally(bits=bits, width=2, hop_bits=hop_bits), np.random.default_rng(0)
     blocks = {number: np.unique(mix(rng.zipf(1.2, 300).astype(np.uint64))) for number in range(-6, 6)}
     requests = [tally.request(number, keys, np.array([keys % 7, keys % 1 + 1])) for number, keys in blocks.items()]
     answers = tally.answer(spark.createDataFrame(pa.concat_tables(requests))).toArrow()

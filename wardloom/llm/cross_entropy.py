@@ -18,12 +18,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardloom.llm.arrays import GOLDEN, mix, offsets_of, pack, pack_ascending, run_offsets, unpack, unpack_ascending
-from wardloom.llm.rows import doc_id
+from wardloom.llm.rows import doc_id, grouped_by
 from wardloom.llm.tally import REQUESTS, Tally
 from wardloom.llm.text import as_text, chunks, split_terms
 from wardloom.sources.scratch import materialize
 
 BLOCK_BYTES = 6 * 1024**2
+_BLOCKS_PER_TASK = 32
 _TOKENS_AT_ONCE = 100_000
 _END_OF_TEXT = GOLDEN
 _BLOCKS = """block long, doc_ids array<long>, in_target binary, sizes binary, vocabulary binary, tokens binary,
@@ -55,7 +56,8 @@ def cross_entropy_difference(
         raise ValueError("weights needs at least one entry, each from 0 up to but not including 1")
     texts = docs.select(doc_id(), as_text().alias("text"), in_target.eqNullSafe(True).alias("in_target"))
     blocks = materialize(texts.mapInArrow(lambda batches: _encode(batches, block_bytes), _BLOCKS))
-    n_target, n_tokens = blocks.agg(F.zeroifnull(F.sum("n_target")), F.zeroifnull(F.sum("n_tokens"))).first()
+    sums = (F.zeroifnull(F.sum(name)) for name in ("n_target", "n_tokens"))
+    n_target, n_tokens, n_tasks = blocks.agg(*sums, F.ceil(F.count("*") / _BLOCKS_PER_TASK)).first()
     tally = Tally.for_keys(n_tokens * len(weights), width=2)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,8 +71,8 @@ def cross_entropy_difference(
         losses = block.losses(tally.totals(answers), (n_target, n_tokens), weights)
         return pa.table([block.doc_ids, block.sizes, *losses], ["doc_id", "n_tokens", "target_bits", "background_bits"])
 
-    answers = tally.answer(blocks.mapInArrow(ask, REQUESTS))
-    losses = blocks.groupBy("block").cogroup(answers.groupBy("asker")).applyInArrow(score, _LOSSES)
+    answers = grouped_by(tally.answer(blocks.mapInArrow(ask, REQUESTS)), "asker", n_tasks)
+    losses = grouped_by(blocks, "block", n_tasks).cogroup(answers).applyInArrow(score, _LOSSES)
     return losses.withColumn("score", F.col("target_bits") - F.col("background_bits"))
 
 

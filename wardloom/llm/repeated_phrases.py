@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardloom.llm.arrays import gram_hashes, mix, offsets_of, ranges, run_offsets
-from wardloom.llm.rows import doc_id
+from wardloom.llm.rows import dealt_by, doc_id, grouped_by
 from wardloom.llm.tally import REQUESTS, Tally
 from wardloom.llm.text import as_text, split_words
 from wardloom.operators.joins import lookup
@@ -37,6 +37,7 @@ CROWDED_ANCHOR = 10_000
 # A shard with more phrase text than this compiles several automata in turn. One takes some 80 bytes per byte.
 AUTOMATON_BYTES = 1024**2
 _MAX_STITCHED_WORDS = 4096
+_SHARDS_PER_TASK = 32
 _ROW_BYTES = 64
 _BYTES_PER_ANCHOR = 16
 
@@ -92,9 +93,10 @@ def _clean_in_shards(
     texts: DataFrame, corpus_bytes: int, window: int, shard_bytes: int, crowded_anchor: int
 ) -> DataFrame:
     """The result for each row of ``texts``, with its ``digest``."""
-    shard = F.pmod("key", F.lit(corpus_bytes // shard_bytes + 1))
+    n_shards = corpus_bytes // shard_bytes + 1
+    shard, n_tasks = F.pmod("key", F.lit(n_shards)), n_shards // _SHARDS_PER_TASK
     # All three passes group by shard, so Spark shuffles the texts once and reads that shuffle three times.
-    shards = texts.select("doc_id", "text", "digest", shard.alias("shard")).groupBy("shard")
+    shards = grouped_by(texts.select("doc_id", "text", "digest", shard.alias("shard")), "shard", n_tasks)
     tally = Tally.for_keys(corpus_bytes // _BYTES_PER_ANCHOR)
 
     def count_anchors(rows: pa.Table) -> pa.Table:
@@ -109,11 +111,11 @@ def _clean_in_shards(
         shard = _Shard(rows, window)
         return shard.without(shard.repeated_words(_stitch(phrases)))
 
-    answers = tally.answer(shards.applyInArrow(count_anchors, REQUESTS))
-    passages = shards.cogroup(answers.groupBy("asker")).applyInArrow(propose, f"{_longs(_PASSAGES)}, passage binary")
-    in_order = passages.repartition("route").sortWithinPartitions("route", *_PLACE)
+    answers = grouped_by(tally.answer(shards.applyInArrow(count_anchors, REQUESTS)), "asker", n_tasks)
+    passages = shards.cogroup(answers).applyInArrow(propose, f"{_longs(_PASSAGES)}, passage binary")
+    in_order = dealt_by(passages, "route", n_tasks).sortWithinPartitions("route", *_PLACE)
     phrases = in_order.mapInArrow(lambda batches: _confirm(batches, window), _longs(_PHRASES))
-    return shards.cogroup(phrases.groupBy("home")).applyInArrow(locate, f"{_RESULT}, digest long")
+    return shards.cogroup(grouped_by(phrases, "home", n_tasks)).applyInArrow(locate, f"{_RESULT}, digest long")
 
 
 def _longs(names: tuple[str, ...]) -> str:

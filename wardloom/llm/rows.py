@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from wardloom.session import shuffle_partitions
+
 # Tables of ids and flags are broadcast up to this many rows.
 MAX_BROADCAST_ROWS = 2_000_000
 
@@ -38,6 +40,16 @@ def tie_breaker(docs: DataFrame) -> Column:
     return F.xxhash64(F.to_json(F.struct(*(column(name) for name in docs.columns if name != "text"))))
 
 
+def dealt_by(rows: DataFrame, key: str, n_tasks: int) -> DataFrame:
+    """Shuffle rows by ``key``: to ``n_tasks`` partitions if the session has fewer, and else as Spark sees fit."""
+    return rows.repartition(n_tasks, key) if n_tasks > shuffle_partitions(rows.sparkSession) else rows.repartition(key)
+
+
+def grouped_by(rows: DataFrame, key: str, n_tasks: int) -> GroupedData:
+    """Group rows by ``key``, in ``n_tasks`` partitions if the session has fewer, so that no task grows with them."""
+    return (dealt_by(rows, key, n_tasks) if n_tasks > shuffle_partitions(rows.sparkSession) else rows).groupBy(key)
+
+
 def broadcast_if_few(narrow: DataFrame) -> DataFrame:
     """Mark a table of fixed-width columns for broadcasting if it is short enough; otherwise joins shuffle it."""
     return F.broadcast(narrow) if narrow.count() <= MAX_BROADCAST_ROWS else narrow

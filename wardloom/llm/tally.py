@@ -20,10 +20,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from wardloom.llm.arrays import offsets_of, pack, pack_ascending, run_offsets, unpack, unpack_ascending
+from wardloom.llm.rows import grouped_by
 
 REQUESTS = "sender long, receiver long, keys binary, counts binary"
 _ANSWERS = "asker long, answerer long, totals binary"
 KEYS_PER_GROUP = 1 << 20
+_GROUPS_PER_TASK = 32
 
 
 @dataclass(frozen=True)
@@ -56,7 +58,8 @@ class Tally:
 
     def answer(self, requests: DataFrame, hop: int = 1) -> DataFrame:
         """The answers to all requests. Give the rows whose ``asker`` is a block to ``totals``."""
-        received = requests.groupBy("receiver")
+        n_tasks = 2**self.bits // _GROUPS_PER_TASK
+        received = grouped_by(requests, "receiver", n_tasks)
         if not self._open_bits(hop):
             return received.applyInArrow(lambda pieces: self._reply(pieces, None), _ANSWERS)
 
@@ -64,8 +67,8 @@ class Tally:
             keys, counts, _ = self._add_up(pieces)
             return self.request(pieces["receiver"][0].as_py(), keys, counts, hop + 1)
 
-        further = self.answer(received.applyInArrow(forward, REQUESTS), hop + 1)
-        return received.cogroup(further.groupBy("asker")).applyInArrow(lambda a, b: self._reply(a, b), _ANSWERS)
+        further = grouped_by(self.answer(received.applyInArrow(forward, REQUESTS), hop + 1), "asker", n_tasks)
+        return received.cogroup(further).applyInArrow(lambda a, b: self._reply(a, b), _ANSWERS)
 
     def totals(self, answers: pa.Table) -> np.ndarray:
         """The corpus-wide counts of one block's keys, shaped like the counts that it sent."""
