@@ -8,31 +8,34 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import (
+    AS_IF_HUGE,
     WHOLE_PLANS,
     add_file,
     assert_matches_sql,
     at,
     configured,
     contents,
+    executed_plans,
     plan_text,
     rows_of,
     shuffled_scans,
     stopped_at_publication,
     write_database,
-    executed_plans,
 )
 from wardloom.catalog import JOBS
 from wardloom.plans.intake.jobs import admit_from_appointments, register_and_book
 from wardloom.plans.loading.admissions import append_admissions, record_discharges
-from wardloom.plans.loading.patients import upsert_patients
+from wardloom.plans.loading.appends import append_csv_files
+from wardloom.plans.loading.patients import append_patients, upsert_patients
 from wardloom.plans.maintenance.rooms import NEW_WING, upsert_rooms
 from wardloom.plans.maintenance.run import maintenance_run
 from wardloom.plans.maintenance.storage import compact_tables, organize_tables
 from wardloom.plans.quality.staged import check_unique_dni
 from wardloom.plans.reports.people import patient_lookup
 from wardloom.plans.reports.rooms import room_lookup
+from wardloom.plans.rewrites import appointments_in
 from wardloom.sources.database import Change, Database, open_tables
-from wardloom.sources.layouts import has_layout
+from wardloom.sources.layouts import has_layout, in_months
 from wardloom.sql import equivalent_sql
 from wardloom.streaming.feed import stream_ingest_feed
 from wardloom.streaming.totals import stream_department_revenue
@@ -66,6 +69,46 @@ def test_a_maintenance_run_leaves_every_table_in_its_layout(spark, awkward, orga
     assert not any(loose.values()) and appended_rooms == [room[:1] for room in NEW_WING]
 
 
+@pytest.mark.parametrize(
+    ("append", "change", "table"),
+    [(append_admissions, record_discharges, "admissions"), (append_patients, upsert_patients, "patients")],
+)
+def test_a_large_append_lands_in_the_buckets_so_that_the_next_change_shuffles_none_of_it(
+    spark, organized, tmp_path, append, change, table
+):
+    small, large = f"{tmp_path}/small", f"{tmp_path}/large"
+    append(spark, organized, small)
+    assert not all(map(has_layout, open_tables(spark, small).files(table)))
+    change(spark, small, small)
+    with configured(spark, AS_IF_HUGE):
+        append(spark, organized, large)
+        files = set(open_tables(spark, large).files(table))
+        assert files > set(open_tables(spark, organized).files(table)) and all(map(has_layout, files))
+        with executed_plans(spark) as plans:
+            change(spark, large, large)
+    assert not [scan for plan in plans for scan in shuffled_scans(plan) if f"/{table}" in scan]
+    assert contents(spark, large, table) == contents(spark, small, table)
+
+
+def test_a_large_queue_leaves_its_patients_and_bookings_in_their_layouts(spark, as_if_huge, awkward, organized, target):
+    assert_matches_sql(register_and_book(spark, organized, target), awkward, equivalent_sql(register_and_book))
+    for name in ("patients", "appointments"):
+        files = set(open_tables(spark, target).files(name))
+        assert files > set(open_tables(spark, organized).files(name)) and all(map(has_layout, files))
+
+
+def test_a_large_csv_load_is_pruned_like_the_rest(spark, as_if_huge, organized, tmp_path, target):
+    patient, doctor = open_tables(spark, organized)["admissions"].select("patient_id", "doctor_id").first()
+    (visits := tmp_path / "visits.csv").write_text(
+        "".join(f"2031-0{month}-01 09:00:00,{patient},{doctor}\n" for month in (1, 1, 2))
+    )
+    columns = ["date_time", "patient_id", "doctor_id"]
+    append_csv_files(spark, organized, target, table="appointments", columns=columns, files=visits)
+    february = at("2031-02-01 09:00")
+    read = appointments_in(open_tables(spark, target), in_months(february, february))
+    assert rows_of(read, "date_time", "status") == [(february, "Programada")]
+
+
 def test_applying_a_price_list_again_writes_nothing(spark, awkward, target):
     first, second = (rows_of(upsert_rooms(spark, awkward, target)) for _ in range(2))
     assert second == [(*room, outcome.replace("inserted", "updated")) for *room, outcome in first] != first

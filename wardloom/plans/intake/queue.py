@@ -20,7 +20,7 @@ from wardloom.operators.sizes import materialize_if_large
 from wardloom.operators.validation import reason, row_rules
 from wardloom.plans.intake.kinds import BY_NATURAL_KEY, FROM_APPOINTMENT, REGISTRATION_OBSTACLES, RequestKind
 from wardloom.plans.logs import INTAKE_LOG, REJECTED_REQUESTS
-from wardloom.plans.rewrites import rewrite_appointments
+from wardloom.plans.rewrites import for_appending, rewrite_appointments
 from wardloom.schema import (
     ADMISSIONS,
     APPOINTMENTS,
@@ -79,7 +79,7 @@ def plan_intake(tables: Snapshot, requests: DataFrame, kinds: Sequence[RequestKi
         APPOINTMENTS: log.where("appointment_id IS NOT NULL").withColumn("date_time", F.col("effective_at")),
         ADMISSIONS: log.where("admission_id IS NOT NULL").withColumns(opened),
     }
-    append = {table.name: conform(new_rows[table], table) for kind in kinds for table in kind.adds_to}
+    append = {table.name: for_appending(tables, table, new_rows[table]) for kind in kinds for table in kind.adds_to}
     append |= {INTAKE_LOG: log, REJECTED_REQUESTS: rejected}
     if FROM_APPOINTMENT not in kinds:
         return Change(append=append)
@@ -89,7 +89,7 @@ def plan_intake(tables: Snapshot, requests: DataFrame, kinds: Sequence[RequestKi
     complete = partial(update_matching, keys=closed, where=is_open, values={"status": F.lit(COMPLETED)})
     closing = rewrite_appointments(tables, ~in_statuses(COMPLETED), is_open, closed, complete)
     if "appointments" in append and "appointments" in closing.append:
-        rewritten, booked = closing.append["appointments"], append["appointments"]
+        rewritten, booked = closing.append["appointments"], conform(new_rows[APPOINTMENTS], APPOINTMENTS)
         booked = by_month_and_status(booked) if MONTH in rewritten.columns else booked
         append["appointments"] = rewritten.unionByName(booked)
     return closing | Change(append=append)

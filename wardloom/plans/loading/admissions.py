@@ -7,13 +7,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardloom.operators.changes import conform, fill_defaults, latest_per_key, update_from, with_next_ids
+from wardloom.operators.changes import fill_defaults, latest_per_key, update_from, with_next_ids
 from wardloom.operators.joins import lookup
 from wardloom.operators.numbering import highest_id, number_rows
 from wardloom.operators.sizes import materialize_if_large
 from wardloom.operators.validation import Rule, reason, row_rules, split_by_reason, with_reason
 from wardloom.plans.logs import ADMISSION_LOG, REJECTED_STAYS
-from wardloom.plans.rewrites import find_by_key, rewrite_by_key
+from wardloom.plans.rewrites import find_by_key, for_appending, rewrite_by_key
 from wardloom.schema import ADMISSIONS
 from wardloom.sources.database import FILE, Change, Database, Folder, Snapshot, Source, open_tables
 from wardloom.sources.scratch import materialize
@@ -65,7 +65,7 @@ def append_admissions(spark: SparkSession, source: Source, target: Folder | None
         accepted, rejected = split_by_reason(numbered)
         return Change(
             append={
-                "admissions": conform(accepted, ADMISSIONS),
+                "admissions": for_appending(tables, ADMISSIONS, accepted),
                 ADMISSION_LOG: accepted.select("row_id", *ADMISSIONS.columns),
                 REJECTED_STAYS: rejected,
             }

@@ -25,11 +25,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from wardloom.operators.changes import conform
 from wardloom.operators.validation import reason, row_rules
 from wardloom.plans.loading.csv_files import CsvFile, rows_for, with_row_ids
 from wardloom.plans.loading.verdicts import Load, Verdict, judge_loads
 from wardloom.plans.logs import CSV_LEDGER, CSV_REFUSALS
+from wardloom.plans.rewrites import for_appending
 from wardloom.schema import CORE_TABLES
 from wardloom.sources.database import Change, Database, Snapshot, listed_rows
 
@@ -183,7 +183,8 @@ class Ledger:
         if not ids_after:
             return change
         rows, fed = with_row_ids(records, self._files, ids_after), {self._files[file].table for file in ids_after}
-        return change | Change(append={it.name: conform(rows_for(it, rows), it) for it in fed}) | beside(rows)
+        appended = {table.name: for_appending(tables, table, rows_for(table, rows)) for table in fed}
+        return change | Change(append=appended) | beside(rows)
 
     def _entries(self, outcomes: Mapping[int, _Outcome], step: int | None) -> DataFrame:
         files = ((self._files[file], outcome) for file, outcome in sorted(outcomes.items()))

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardloom.operators.changes import conform, latest_per_key, with_next_ids
+from wardloom.operators.changes import latest_per_key, with_next_ids
 from wardloom.operators.joins import lookup, with_few_keys
 from wardloom.operators.validation import split_by_reason, with_reason
 from wardloom.plans.logs import PATIENT_LOG, REJECTED_PATIENTS
-from wardloom.plans.rewrites import upsert_by_key, with_effects
+from wardloom.plans.rewrites import for_appending, upsert_by_key, with_effects
 from wardloom.schema import PATIENTS
 from wardloom.sources.database import Change, Database, Folder, Snapshot, Source
 
@@ -39,7 +39,7 @@ def append_patients(spark: SparkSession, source: Source, target: Folder | None =
         accepted, rejected = split_by_reason(numbered)
         return Change(
             append={
-                "patients": conform(accepted, PATIENTS),
+                "patients": for_appending(tables, PATIENTS, accepted),
                 REJECTED_PATIENTS: rejected,
                 PATIENT_LOG: numbered.select("row_id", "dni", "outcome", "patient_id"),
             }

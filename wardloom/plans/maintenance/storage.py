@@ -26,8 +26,8 @@ def organize_tables(
     """Store appointments by month and status, and stays, patients and rooms in buckets of the key they are changed by.
 
     Later jobs then read only the months and statuses that concern them, join on these keys without shuffling the
-    table, and find a few documents or room numbers by Bloom filters. Run it after a large load, and again when a table
-    has grown several times over. Returns each table's ``row_count`` and its folders and files before and after.
+    table, and find a few documents or room numbers by Bloom filters. Large appends keep the layout; run this again
+    when a table has grown severalfold. Returns each table's ``row_count`` and its folders and files before and after.
     """
     if unknown := set(names) - set(_WITH_LAYOUT):
         raise ValueError(f"only {', '.join(_WITH_LAYOUT)} have a layout, not {sorted(unknown)}")

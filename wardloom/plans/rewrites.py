@@ -2,7 +2,7 @@
 
 A change rewrites only the files that hold a row which it alters; all others keep their paths. What it writes is laid
 out for the next change: appointments by month and status, and stays, patients and rooms, once a change is too large to
-broadcast, in buckets of the key that they are changed by.
+broadcast, in buckets of the key that they are changed by. Large appends follow the layout that their table has.
 """
 
 from __future__ import annotations
@@ -18,11 +18,14 @@ from wardloom.operators.changes import conform, overwrite, with_next_ids
 from wardloom.operators.joins import lookup, with_few_keys
 from wardloom.operators.sizes import input_bytes, is_broadcastable, is_small, materialize_if_large
 from wardloom.schema import ADMISSIONS, APPOINTMENTS, PATIENTS, ROOMS, TEXT, Table
+from wardloom.session import SMALL_INPUT_BYTES
 from wardloom.sources.database import FILE, Change, Snapshot, with_file
 from wardloom.sources.layouts import Buckets, by_month_and_status, has_layout, monthly_scans
 from wardloom.sources.scratch import materialize
 
 BUCKET_KEYS = {ADMISSIONS: "admission_id", PATIENTS: "dni", ROOMS: "room_number"}
+# An append is dealt to buckets only if so many of them together get more than a small input.
+_BUCKETS_PER_SMALL_INPUT = 8
 
 Rewrite = Callable[[DataFrame], DataFrame]
 
@@ -153,6 +156,17 @@ def in_stored_layout(tables: Snapshot, table: Table, rows: DataFrame, *, in_plac
     return by_month_and_status(rows) if table is APPOINTMENTS and any(map(has_layout, folders)) else rows
 
 
+def for_appending(tables: Snapshot, table: Table, rows: DataFrame) -> DataFrame:
+    """New rows with a table's columns, and in its layout unless they are so few that this would make tiny files.
+
+    A large load thus needs no ``organize_tables`` after it: later jobs prune it and join it by bucket like the rest.
+    """
+    rows, buckets = conform(rows, table), stored_buckets(tables, table)
+    small_inputs = buckets.count / _BUCKETS_PER_SMALL_INPUT if buckets else 1
+    is_large = input_bytes(rows) > small_inputs * SMALL_INPUT_BYTES.get(tables.spark)
+    return in_stored_layout(tables, table, rows) if is_large else rows
+
+
 def in_best_layout(tables: Snapshot, table: Table) -> DataFrame:
     """All rows of a table, asking for the layout that suits its changes at its present size."""
     rows = tables[table.name]
