@@ -13,7 +13,7 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tests.helpers import rows_of
+from tests.helpers import WHOLE_PLANS, configured, plan_text, rows_of
 from tests.llm.corpus import ODD_ROWS, documents, in_order, prose
 from wardloom.llm import tokens
 from wardloom.llm.huffman import CanonicalCode, limited_lengths
@@ -156,3 +156,15 @@ def test_the_index_of_a_realistic_corpus_matches_plain_tokenizing(spark, corpus,
         start += len(ids)
     assert rows_of(token_file_index(spark, corpus, target=target)) == expected
     assert sum(file.stat().st_size for file in Path(target).rglob("part-*")) < 1.5 * start
+
+
+def test_a_range_is_read_from_its_own_shards_alone(spark, tmp_path):
+    folder = str(tmp_path / "tokens")
+    write_token_files(documents(spark, [(n, prose(n, 40)) for n in range(80)]), folder, BYTE_LEVEL, end_id=2)
+    stream = np.frombuffer(b"".join(ids for _, ids in rows_of(read_token_files(spark, folder), "start", "ids")), "<u4")
+    border = dict(spark.read.parquet(f"{folder}/shards").collect())[4]
+    pieces = read_token_range(spark, folder, border - 5, border + 7)
+    with configured(spark, WHOLE_PLANS):
+        assert "GreaterThanOrEqual(shard,3), LessThanOrEqual(shard,4)" in plan_text(pieces)
+        assert "LessThan(offset,7)" in plan_text(pieces)
+    assert [token for _, ids in rows_of(pieces) for token in ids] == stream[border - 5 : border + 7].tolist()

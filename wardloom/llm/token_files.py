@@ -24,7 +24,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardloom.llm.arrays import offsets_of, pack, ranges, unpack
@@ -127,7 +127,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 def read_token_range(spark: SparkSession, folder: str, start: int, stop: int) -> DataFrame:
     """The ids from position ``start`` of the stream to before ``stop``, in pieces of ``ids`` with their ``start``.
 
-    Only the stretches between the nearest checkpoints are decoded.
+    Only the shards that hold the range are read, and only the stretches between the nearest checkpoints are decoded.
     """
     code, blocks = _open(spark, folder)
 
@@ -143,10 +143,19 @@ def read_token_range(spark: SparkSession, folder: str, start: int, stop: int) ->
             yield pa.record_batch({"start": [first], "ids": _one_list(piece)})
 
     ends = F.col("start") + F.col("n_tokens")
-    overlapping = blocks.where(F.greatest("start", F.lit(start)) < F.least(ends, F.lit(stop)))
+    nearby = blocks.where(_in_shards_between(spark, folder, start, stop))
+    overlapping = nearby.where(F.greatest("start", F.lit(start)) < F.least(ends, F.lit(stop)))
     return overlapping.mapInArrow(pieces, "start long, ids array<int>")
 
 
+def _in_shards_between(spark: SparkSession, folder: str, start: int, stop: int) -> Column:
+    """A condition on stored values, by which Parquet skips the other shards, and the row groups after ``stop``."""
+    first = F.max(F.when(F.col("start") <= start, F.col("shard")))
+    shards = _read(spark, folder, "shards", _SHARDS).where(F.col("start") < stop)
+    first, last, last_start = (value or 0 for value in shards.agg(first, F.max("shard"), F.max("start")).first())
+    return F.col("shard").between(first, last) & ((F.col("shard") < last) | (F.col("offset") < stop - last_start))
+
+
 def _tokenize(batches: Iterable[pa.RecordBatch], encoder: Encoder, end_id: int, n_ids: int) -> Iterator[pa.RecordBatch]:
     """A row per chunk of documents with their packed ``ids``, and one with the task's ``counts`` of every id."""
     counts, no_list = np.zeros(n_ids, np.int64), pa.nulls(1, pa.list_(pa.int64()))
