@@ -2,11 +2,13 @@ import random
 from collections import Counter
 from datetime import timedelta
 from itertools import groupby
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import at, frame, rows_of
+from tests.helpers import at, frame, plan_text, rows_of
+from wardloom.operators import running
 from wardloom.operators.numbering import highest_id, number_rows
 from wardloom.operators.quantiles import describe_exactly
 from wardloom.operators.running import Maximum, Nearest, Total, with_running
@@ -57,6 +59,16 @@ def test_a_hot_key_is_spread_over_tasks_even_if_all_its_times_tie(spark, as_if_h
     assert max(Counter(row.task for row in placed).values()) < 20_000 / 3
 
 
+@pytest.mark.parametrize(("limit", "is_broadcast"), [(10**6, True), (5000, False)])
+def test_carried_texts_are_broadcast_only_while_their_bytes_fit(spark, limit, is_broadcast):
+    rows = spark.range(300).selectExpr("id", "IF(id < 290, NULL, id) AS key", "lpad(id, 1000, '0') AS text")
+    with mock.patch.object(running, "MAX_BROADCAST_BYTES", limit):
+        before = {"before": Nearest(F.col("text"), exclusive=True)}
+        result = with_running(rows, ["key"], ["id"], before, min_slice_rows=20)
+    assert ("BroadcastExchange" in plan_text(result)) == is_broadcast
+    assert rows_of(result, "id", "before") == [(n, f"{n - 1:01000}" if 0 < n < 290 else None) for n in range(300)]
+
+
 def test_number_rows_is_dense_and_ordered_across_partitions(spark, at_any_size):
     rows = spark.range(3000, numPartitions=5).selectExpr("id", "string(id * 7919 % 3001) AS text")
     numbered = number_rows(rows, "n", ["text"], after=2**40)

@@ -18,9 +18,12 @@ from pyspark.sql import types as T
 
 from wardloom.operators.sizes import is_small
 from wardloom.session import MIN_SLICE_ROWS, shuffle_partitions
+from wardloom.sources.scratch import materialize
 
 # Bounds the cut positions that are collected, and so the slice summaries that are broadcast.
 MAX_SLICES = 65_536
+# Summaries that hold texts or lists are measured, and shuffled if they are larger than this.
+MAX_BROADCAST_BYTES = 64 * 1024**2
 _SAMPLES_PER_SLICE = 20
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 _SLICE = "_slice"
@@ -193,11 +196,30 @@ def _run_sliced(
         for name, run in aggregates.items()
     }
     # Joining on a struct lets a null key match itself, as it does in a window.
-    slice_id = F.when(F.col(_SLICE) != _UNSLICED, F.struct(*slice_keys))
-    carried = summaries.withColumns(earlier_slices).select(slice_id.alias("_of"), *earlier_slices)
+    slice_id = F.struct(*slice_keys)
+    carried, fits = _measured(summaries.withColumns(earlier_slices).select(slice_id.alias("_of"), *earlier_slices))
+    if fits:
+        carried, slice_id = F.broadcast(carried), F.when(F.col(_SLICE) != _UNSLICED, slice_id)
     return (
         rows.withColumns({name: _within(run, slice_keys, order) for name, run in aggregates.items()})
-        .join(F.broadcast(carried), slice_id == F.col("_of"), "left")
+        .join(carried, slice_id == F.col("_of"), "left")
         .withColumns({name: run.combine(F.col(name), F.col(f"_before_{name}")) for name, run in aggregates.items()})
         .drop("_of", *earlier_slices)
     )
+
+
+def _measured(summaries: DataFrame) -> tuple[DataFrame, bool]:
+    """The summaries, and whether they fit a broadcast. Their number is bounded, but not the size of a text in them."""
+    if _has_fixed_width(summaries.schema):
+        return summaries, True
+    written = materialize(summaries)
+    (n_bytes,) = written.agg(F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct("*")))))).first()
+    fits = n_bytes <= MAX_BROADCAST_BYTES
+    # Spark would go by the size of the compressed files.
+    return (written if fits else written.hint("merge")), fits
+
+
+def _has_fixed_width(kind: T.DataType) -> bool:
+    if isinstance(kind, T.StructType):
+        return all(_has_fixed_width(field.dataType) for field in kind)
+    return isinstance(kind, (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType))
