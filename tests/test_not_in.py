@@ -1,9 +1,13 @@
 import random
+import re
+from unittest import mock
 
 import pytest
 
-from tests.helpers import frame, plan_text, rows_of, executed_plans
+from tests.helpers import frame, plan_text, rows_of, executed_plans, write_database
+from wardloom.operators import sets
 from wardloom.operators.sets import not_in
+from wardloom.plans.quality.staged import certainly_new_patients
 
 
 def brute_force(rows, subquery):
@@ -38,3 +42,54 @@ def test_several_columns_match_brute_force_without_a_broadcast(spark, as_if_huge
         result = not_in(ours, ["a", "b", "c"], frame(spark, theirs, subquery))
     assert rows_of(result) == brute_force(rows, subquery) != []
     assert not any("Broadcast" in plan or "Cartesian" in plan for plan in [*plans, plan_text(result)])
+
+
+def test_patients_are_not_broadcast_however_small_their_files_look(spark, tmp_path):
+    # These people are made up for the test.
+    def person(last_name, gender, email, **ids):
+        return {"last_name": last_name, "gender": gender, "email": email, **ids}
+
+    stored = [person("Alba", "F", "alba@example.com", patient_id=1), person("Bosc", "M", None, patient_id=2)]
+    staged = [
+        person("Alba", None, "alba@example.com", row_id=1),
+        person("Alba", "F", "other@example.com", row_id=2),
+        person(None, "M", "bosc@example.com", row_id=3),
+        person("Cruz", "M", None, row_id=4),
+    ]
+    with executed_plans(spark) as plans:
+        result = certainly_new_patients(spark, write_database(tmp_path, patients=stored, staged_patients=staged))
+        assert rows_of(result, "row_id") == [(2,), (4,)]
+    broadcasts = re.findall(r"BroadcastExchange.*\n(.*)", "\n".join(plans))
+    assert all("HashAggregate(keys=[_word" in source for source in broadcasts)
+
+
+def test_rare_combinations_of_nulls_do_not_multiply_the_keys_that_are_joined(spark):
+    rows = [(1, 1, 1, 1), (2, None, 2, 2), (3, 3, None, 4), (4, 5, 5, None), (5, None, None, -1)]
+    subquery = spark.range(2000).selectExpr("id AS x", "id AS y", "id AS z")
+    with mock.patch.object(sets, "lookup", wraps=sets.lookup) as join:
+        result = not_in(frame(spark, "id int, a int, b int, c int", rows), ["a", "b", "c"], subquery)
+    assert rows_of(result, "id") == [(3,), (5,)]
+    assert join.call_args_list[0].args[1]["_key"].count() < 20
+
+
+@pytest.mark.parametrize("words", [1, 32, 2**18])
+def test_the_size_of_the_filters_does_not_change_the_result(spark, monkeypatch, words):
+    monkeypatch.setattr(sets, "FILTER_WORDS", words)
+    rng = random.Random(1)
+
+    def values(null_share):
+        return tuple(None if rng.random() < null_share else rng.choice(some) for some in (range(30), "abcdef", "xyz"))
+
+    rows, subquery = [(key, *values(0.2)) for key in range(400)], [values(0.1) for _ in range(40)] * 2
+    ours, theirs = frame(spark, "id int, a int, b string, c string", rows), "x bigint, y string, z string"
+    assert rows_of(not_in(ours, ["a", "b", "c"], frame(spark, theirs, subquery))) == brute_force(rows, subquery) != []
+
+
+@pytest.mark.parametrize(
+    ("ours", "theirs"),
+    [("1", "1D"), ("0D", "-0D"), ("'a' COLLATE UTF8_LCASE", "'A' COLLATE UTF8_LCASE")],
+)
+def test_equal_values_match_however_they_are_stored(spark, ours, theirs):
+    rows = spark.range(3).selectExpr("id", f"{ours} AS a", "nullif(id, 0) AS b")
+    subquery = spark.range(1, 2).selectExpr(f"{theirs} AS x", "id AS y")
+    assert rows_of(not_in(rows, ["a", "b"], subquery), "id") == [(2,)]

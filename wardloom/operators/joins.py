@@ -33,6 +33,7 @@ def lookup(
     how: JoinType = "inner",
     *,
     skewed_like: DataFrame | None = None,
+    may_broadcast: bool = True,
 ) -> DataFrame:
     """Join ``rows`` with each table on the column or columns that it is listed under.
 
@@ -42,18 +43,27 @@ def lookup(
 
     If ``rows`` is costly to compute, pass a cheaper table with all the same keys as ``skewed_like``; hot keys
     are then looked for there.
+
+    Spark estimates sizes from compressed files and ignores the rows that ``explode`` adds. Where a side may be far
+    larger than that, ``may_broadcast=False`` has both sides shuffled.
     """
+
+    def fits(side: DataFrame) -> bool:
+        return may_broadcast and is_broadcastable(side)
+
     profiled = rows if skewed_like is None else skewed_like
     few_rows = is_small(profiled)
     tables = {(on,) if isinstance(on, str) else tuple(on): table for on, table in tables.items()}
-    large = [keys for keys, table in tables.items() if not ((few_rows and is_small(table)) or is_broadcastable(table))]
+    large = [keys for keys, table in tables.items() if not ((few_rows and is_small(table)) or fits(table))]
     saltings = dict(zip(large, Salting.for_each(profiled, large)))
     joined = rows
     for keys, table in tables.items():
+        if not may_broadcast:
+            table = table.hint("merge")
         if keys not in saltings:
             joined = joined.join(table, list(keys), how)
             continue
-        if how != "inner" and is_broadcastable(wanted := profiled.select(*keys)):
+        if how != "inner" and fits(wanted := profiled.select(*keys)):
             # The left side of such a join cannot be broadcast, but its keys can, which spares shuffling the table.
             table = table.join(wanted, list(keys), "left_semi")
         joined = saltings[keys].join(saltings[keys].scatter(joined), table, how)

@@ -7,17 +7,23 @@ equal each other and columns are matched by position.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardloom.operators.joins import lookup
-from wardloom.operators.sizes import materialize_if_large
+from wardloom.operators.sizes import broadcast_bytes, materialize_if_large
 
 _LEFT, _RIGHT = 1, 2
 # Bounds the combinations of null columns that ``not_in`` collects.
 MAX_COMPARED_COLUMNS = 12
+# A Bloom filter of ``not_in`` has at most this many words of 64 bits, whatever the size of the input.
+FILTER_WORDS = 2**18
+# A fuller filter would let more than about 3% of the absent keys pass.
+_KEYS_PER_WORD = 8
+_BITS_PER_KEY = 4
 
 
 def intersection(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -44,14 +50,17 @@ def not_in(rows: DataFrame, columns: Sequence[str], subquery: DataFrame) -> Data
 
     Spark plans this as a broadcast, and for several columns as a nested loop. Here the few combinations of null columns
     on each side are listed first. A distinct value is then keyed once for each combination on the other side, by the
-    columns that both have, which makes it an equi-join.
+    columns that both have, which makes it an equi-join. These keys take many times the room of the files that they come
+    from, so they are always shuffled. Only Bloom filters of bounded size are broadcast, to thin them out beforehand.
+    Both inputs are read several times, so materialize one that is costly to compute.
     """
     if not 0 < len(columns) == len(subquery.columns) <= MAX_COMPARED_COLUMNS:
         raise ValueError(f"give as many columns as the subquery has, from 1 to {MAX_COMPARED_COLUMNS}")
     names = [f"_{at}" for at in range(len(columns))]
-    ours, theirs = (materialize_if_large(side.toDF(*names).distinct()) for side in (rows.select(*columns), subquery))
+    ours = materialize_if_large(rows.select(*columns).toDF(*names).distinct())
+    theirs = subquery.toDF(*names)
     nulls = sum(F.isnull(name).cast("int") * (1 << at) for at, name in enumerate(names))
-    our_nulls, their_nulls = ([mask for (mask,) in side.select(nulls).distinct().collect()] for side in (ours, theirs))
+    our_nulls, their_nulls = (dict(side.groupBy(nulls).count().collect()) for side in (ours, theirs))
     if not our_nulls or not their_nulls:
         return rows
 
@@ -61,13 +70,44 @@ def not_in(rows: DataFrame, columns: Sequence[str], subquery: DataFrame) -> Data
         return side.select("*", left.alias("_left"), right.alias("_right")).select(*names, key)
 
     unsure = theirs
-    if any(our_nulls + their_nulls):
-        their_keys = keyed(theirs, F.explode(F.lit(our_nulls)), nulls).select("_key").distinct()
-        our_keys = keyed(ours, nulls, F.explode(F.lit(their_nulls)))
-        unsure = materialize_if_large(lookup(our_keys, {"_key": their_keys}, "left_semi").select(*names).distinct())
+    if any([*our_nulls, *their_nulls]):
+        their_keys = keyed(theirs, F.explode(F.lit(list(our_nulls))), nulls).select("_key")
+        our_keys = keyed(ours, nulls, F.explode(F.lit(list(their_nulls))))
+        candidates = _thinned(our_keys, their_keys, "_right", _rarest(their_nulls, len(our_nulls)))
+        partners = _thinned(their_keys, our_keys, "_left", _rarest(our_nulls, len(their_nulls))).distinct()
+        matched = lookup(candidates, {"_key": partners}, "left_semi", skewed_like=our_keys, may_broadcast=False)
+        unsure = materialize_if_large(matched.select(*names))
     value = F.struct(*(F.col(column).alias(name) for column, name in zip(columns, names)))
-    excluded = {"_value": unsure.select(F.struct(*names).alias("_value"))}
-    return lookup(rows.withColumn("_value", value), excluded, "left_anti").select(*rows.columns)
+    excluded = {"_value": unsure.select(F.struct(*names).alias("_value")).distinct()}
+    return lookup(rows.withColumn("_value", value), excluded, "left_anti", may_broadcast=False).select(*rows.columns)
+
+
+def _rarest(row_counts: Mapping[int, int], keys_per_row: int) -> list[int]:
+    """As many combinations of null columns, rarest first, as one Bloom filter has room for."""
+    masks = sorted(row_counts, key=row_counts.get)
+    totals = accumulate(row_counts[mask] * keys_per_row for mask in masks)
+    return [mask for mask, total in zip(masks, totals) if total <= FILTER_WORDS * _KEYS_PER_WORD]
+
+
+def _thinned(keys: DataFrame, others: DataFrame, field: str, masks: Sequence[int]) -> DataFrame:
+    """Drop most of the ``keys`` that have one of ``masks`` in ``field`` and are not among ``others``; keep the rest.
+
+    A single row with a new combination of null columns would otherwise cost another shuffle of the whole other side.
+    """
+    # Equal values hash alike only if they have the same type, and texts under a collation not even then.
+    kind = keys.select("_key").union(others.select("_key")).schema["_key"].dataType
+    if not masks or "collate" in kind.simpleString() or broadcast_bytes(keys.sparkSession) < 0:
+        return keys
+    is_covered = F.col("_key")[field].isin(*masks)
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(_hash, {6 * at}) & 63))" for at in range(_BITS_PER_KEY)))
+    word = F.shiftrightunsigned("_hash", 6 * _BITS_PER_KEY) % FILTER_WORDS
+
+    def hashed(side: DataFrame) -> DataFrame:
+        return side.withColumn("_hash", F.xxhash64(F.col("_key").cast(kind))).withColumn("_word", word)
+
+    bloom = hashed(others.where(is_covered)).groupBy("_word").agg(F.bit_or(bits).alias("_set"))
+    probed = hashed(keys).join(F.broadcast(bloom), "_word", "left")
+    return probed.where(~is_covered | (bits.bitwiseAND(F.col("_set")) == bits)).select(*keys.columns)
 
 
 def same_rows(left: DataFrame, right: DataFrame) -> bool:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from wardloom.session import SMALL_INPUT_BYTES, shuffle_partitions
 from wardloom.sources.scratch import materialize
@@ -24,7 +24,12 @@ def is_small(rows: DataFrame) -> bool:
 def is_broadcastable(rows: DataFrame) -> bool:
     """Whether Spark will broadcast ``rows`` of its own accord, going by ``spark.sql.autoBroadcastJoinThreshold``."""
     estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return estimate <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimate <= broadcast_bytes(rows.sparkSession)
+
+
+def broadcast_bytes(spark: SparkSession) -> int:
+    """The largest estimated size that Spark broadcasts; negative if broadcasts are turned off."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def split_bytes(spark: SparkSession) -> int:
